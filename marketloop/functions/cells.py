@@ -4,43 +4,48 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 @dataclass(frozen=True)
 class CellType:
-    """Two SQL templates over ``$cell``. Checking and typing are apart so that each row is matched only once."""
+    """SQL templates over ``$cell``. Checking and typing are apart so that a good cell is matched only once."""
 
-    fault_sql: str
+    check_sql: str
+    reason_sql: str
     value_sql: str
 
-    def fault(self, column: str) -> Column:
+    def accepts(self, column: str) -> str:
+        """A condition that is true for an acceptable cell, and false or null for any other."""
+        return _about(self.check_sql, column)
+
+    def fault(self, column: str) -> str:
         """Why the cell is unacceptable (``missing``, ``malformed`` or ``overflow``), or null."""
-        return F.expr(self.fault_sql.replace("$cell", f"`{column}`"))
+        return _about(f"if({self.check_sql}, NULL, {self.reason_sql})", column)
+
+    def value(self, column: str) -> str:
+        """The typed value of an acceptable cell."""
+        return _about(self.value_sql, column)
+
 
-    def value(self, column: str) -> Column:
-        """The typed value of a cell that has no fault."""
-        return F.expr(self.value_sql.replace("$cell", f"`{column}`"))
+def _about(template: str, column: str) -> str:
+    return f"({template})".replace("$cell", f"`{column}`")
 
 
 def _number(pattern: str, sql_type: str) -> CellType:
-    value = f"try_cast($cell AS {sql_type})"
-    fault = rf"""CASE WHEN coalesce($cell, '') = '' THEN 'missing'
-                      WHEN $cell NOT RLIKE r'\A *{pattern} *\z' THEN 'malformed'
-                      WHEN {value} IS NULL THEN 'overflow' END"""
-    return CellType(fault, value)
+    well_written, value = rf"$cell RLIKE r'\A *{pattern} *\z'", f"try_cast($cell AS {sql_type})"
+    reason = f"CASE WHEN nvl($cell, '') = '' THEN 'missing' WHEN {well_written} THEN 'overflow' ELSE 'malformed' END"
+    return CellType(f"{well_written} AND {value} IS NOT NULL", reason, value)
 
 
-REQUIRED_TEXT = CellType("CASE WHEN coalesce($cell, '') = '' THEN 'missing' END", "$cell")
+REQUIRED_TEXT = CellType("$cell <> ''", "'missing'", "$cell")
 
-AMOUNT = _number(r"-?\d+(\.\d+)?", "decimal(10,2)")
+AMOUNT = _number(r"-?\d+(?:\.\d+)?", "decimal(10,2)")
 
 WHOLE_NUMBER = _number(r"-?\d+", "int")
 
 # Counting seconds from the epoch on a zoneless clock reads the cell as UTC in any session time zone.
 OPTIONAL_TIME = CellType(
-    r"""CASE WHEN $cell <> '' AND ($cell NOT RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z'
-                                   OR try_cast($cell AS timestamp_ntz) IS NULL) THEN 'malformed' END""",
-    "timestamp_seconds(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', try_cast($cell AS timestamp_ntz)))",
+    r"""nvl($cell, '') = ''
+        OR $cell RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z' AND try_cast($cell AS timestamp_ntz) IS NOT NULL""",
+    "'malformed'",
+    "timestamp_seconds(bigint(try_cast($cell AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'))",
 )

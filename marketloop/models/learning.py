@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from typing import Any
+import json
+from typing import Any, ClassVar, Self
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloop.functions.text import or_default, tokens
+from marketloop.sources import files
 from marketloop.sources.scratch import materialize_measured
 
 # Words are hashed into this many slots, so a model's size does not grow with the vocabulary.
@@ -27,6 +30,32 @@ def training_set(examples: DataFrame, **measures: Column) -> tuple[DataFrame, di
     return materialize_measured(examples, size=F.count("*"), **measures)
 
 
+def fitted(learner: Estimator, examples: DataFrame) -> Model:
+    """Fit a model and let go of its training summary, which holds the session and cannot be sent to executors."""
+    model = learner.fit(examples)
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
+class WordModel:
+    """Saving and loading for a dataclass of plain values and an optional ``regression``."""
+
+    REGRESSION: ClassVar[type]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. It can be loaded only once it is complete."""
+        plain = dict(vars(self))
+        if (regression := plain.pop("regression")) is not None:
+            regression.save(f"{folder}/regression")
+        files.publish_line(spark, f"{folder}/model.json", json.dumps(plain))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a model that :meth:`save` wrote."""
+        plain, saved = json.loads(files.first_line(spark, f"{folder}/model.json")), f"{folder}/regression"
+        return cls(**plain, regression=cls.REGRESSION.load(saved) if files.exists(spark, saved) else None)
+
+
 def area_under_roc(scored: DataFrame, score: str, outcome: str) -> float | None:
     """The chance that a row with a true outcome outscores one with a false one; None unless both occur."""
     pairs = scored.selectExpr(f"double({score}) AS rawPrediction", f"double({outcome}) AS label")

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.models.learning import training_set, with_word_features
+from marketloop.models.learning import WordModel, fitted, training_set, with_word_features
 
 HAS_VALUE = "estimated_value > 0 AND estimated_value < double('inf')"
 FIGURES = {
@@ -33,9 +33,11 @@ def _described(opportunities: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class OpportunityWinModel:
+class OpportunityWinModel(WordModel):
     """The fitted regression, or just a smoothed win rate if the examples lack wins or losses."""
 
+    REGRESSION = LogisticRegressionModel
+
     win_rate: float
     regression: LogisticRegressionModel | None
 
@@ -48,7 +50,7 @@ class OpportunityWinModel:
         if seen["won"] in (0, seen["size"]):
             return cls(win_rate, None)
         learner = LogisticRegression(regParam=PRIOR_DEALS / seen["size"], standardization=False, maxIter=30, tol=1e-4)
-        return cls(win_rate, learner.fit(examples))
+        return cls(win_rate, fitted(learner, examples))
 
     def score(self, opportunities: DataFrame) -> DataFrame:
         """Add ``win_probability`` and ``expected_value``."""

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.models.learning import training_set, with_word_features
+from marketloop.models.learning import WordModel, fitted, training_set, with_word_features
 
 LOWEST_SCORE, HIGHEST_SCORE = 1.0, 5.0
 
@@ -26,9 +26,11 @@ def _described(reviews: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class ReviewScoreModel:
+class ReviewScoreModel(WordModel):
     """The fitted regression, or just the mean score if the examples did not differ."""
 
+    REGRESSION = LinearRegressionModel
+
     mean_score: float
     regression: LinearRegressionModel | None
 
@@ -40,7 +42,7 @@ class ReviewScoreModel:
         if not seen["varied"]:
             return cls(seen["mean"] or (LOWEST_SCORE + HIGHEST_SCORE) / 2, None)
         ridge = LinearRegression(regParam=PRIOR_REVIEWS / seen["size"], standardization=False, maxIter=30, tol=1e-4)
-        return cls(seen["mean"], ridge.fit(examples))
+        return cls(seen["mean"], fitted(ridge, examples))
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add ``predicted_score``, which stays on the scale."""

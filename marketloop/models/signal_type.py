@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.models.learning import training_set, with_word_features
+from marketloop.models.learning import WordModel, fitted, training_set, with_word_features
 
 # The penalty on word weights, in texts.
 PRIOR_TEXTS = 3
@@ -19,9 +19,11 @@ MAX_LABELS = 100
 
 
 @dataclass(frozen=True)
-class SignalTypeModel:
+class SignalTypeModel(WordModel):
     """The labels seen in training and, if there are several, a softmax regression over words."""
 
+    REGRESSION = LogisticRegressionModel
+
     labels: list[str]
     regression: LogisticRegressionModel | None
 
@@ -38,7 +40,7 @@ class SignalTypeModel:
         learner = LogisticRegression(
             family="multinomial", regParam=PRIOR_TEXTS / seen["size"], standardization=False, maxIter=30, tol=1e-3
         )
-        return cls(labels, learner.fit(examples.withColumn("label", label)))
+        return cls(labels, fitted(learner, examples.withColumn("label", label)))
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Add ``predicted_type`` and the model's ``confidence`` in it."""

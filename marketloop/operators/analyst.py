@@ -18,7 +18,7 @@ from marketloop.operators.delivery import is_delivered, is_on_time
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.loading import of_orders
 from marketloop.operators.ordering import top_per_group
-from marketloop.operators.sales import purchase_calendar, with_category
+from marketloop.operators.sales import UNLISTED_CATEGORY, purchase_calendar
 from marketloop.sources.scratch import materialize
 
 RANKING, SERIES, EXCESS = "ranking", "series", "excess"
@@ -106,8 +106,10 @@ def answer_business_questions(
     ``trend`` is the least-squares change of a series per month or week.
     """
     dated = purchase_calendar(orders)
+    named = categories.select("product_id", "category", _words("category").alias("subject"))
+    sold = lookup_join(lookup_join(items, dated, "order_id"), named, "product_id", "left")
     sources = {
-        "sales": with_category(lookup_join(items, dated, "order_id"), categories),
+        "sales": sold.fillna(UNLISTED_CATEGORY, ["category", "subject"]),
         "deliveries": dated.where(is_delivered()).withColumn("on_time", is_on_time()),
         "payments": of_orders(payments, orders),
         "insights": insights,
@@ -172,9 +174,7 @@ def _figures(topics: list[Topic], sources: dict[str, DataFrame]) -> DataFrame:
             if topic.source == source
             for subject in ("''", "nullif(subject, '')")[: 1 + topic.by_category]
         ]
-        rows = sources[source]
-        rows = rows.withColumn("subject", _words("category")) if "category" in rows.columns else rows
-        return rows.selectExpr(f"inline(array({', '.join(structs)}))")
+        return sources[source].selectExpr(f"inline(array({', '.join(structs)}))")
 
     everything = reduce(DataFrame.unionByName, map(entries, sorted({topic.source for topic in topics})))
     averaged = F.col("topic").isin([topic.name for topic in TOPICS if topic.averaged])

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloop.functions.text import or_default
-from marketloop.sources.datasets import small_frame
+from marketloop.operators.spreading import spread
 from marketloop.schemas import SIGNAL_RULES
+from marketloop.sources.datasets import small_frame
 
 # The general keywords of each signal type, in the order in which they are tried.
 GENERAL_KEYWORDS = {
@@ -57,7 +58,7 @@ def with_matches(rows: DataFrame, column: str, rules: DataFrame, key: str = "seq
     A rule table of ordinary size is tried against every text where it lies, without a shuffle.
     """
     text = F.lower(or_default(column))
-    rules = rules.select(*RULE_COLUMNS)
+    rows, rules = spread(rows, key), rules.select(*RULE_COLUMNS)
     few = rules.take(MAX_INLINE_RULES + 1)
     if len(few) <= MAX_INLINE_RULES:
         listed = json.dumps([rule.asDict() for rule in sorted(few)])

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.functions.cells import AMOUNT, OPTIONAL_TIME, REQUIRED_TEXT, WHOLE_NUMBER, CellType
-from marketloop.functions.text import or_default
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import first_per_key, number_rows
 
@@ -45,26 +44,27 @@ class Layout:
             raise ValueError(f"The {self.table} input lacks the columns {required}")
         return raw.withColumns({field.column: F.lit(field.if_absent) for field in absent}) if absent else raw
 
+    @property
+    def checks(self) -> str:
+        """The condition that a valid record meets, in a form that Spark can partly push into a scan."""
+        return " AND ".join(field.kind.accepts(field.column) for field in self.fields)
+
     def is_valid(self) -> Column:
-        """True for a record without a faulty cell."""
-        return F.isnull(F.coalesce(*(field.kind.fault(field.column) for field in self.fields)))
+        """True for a record without a faulty cell, else false."""
+        return F.expr(f"({self.checks}) IS TRUE")
 
     def faults(self) -> Column:
         """A record's faulty cells, each with ``column_name``, ``reason`` and the ``raw_value`` as it came."""
-        cells = (
-            F.struct(
-                F.lit(field.column).alias("column_name"),
-                field.kind.fault(field.column).alias("reason"),
-                or_default(field.column).alias("raw_value"),
-            )
-            for field in self.fields
+        cells = ", ".join(
+            f"struct('{name}' AS column_name, {field.kind.fault(name)} AS reason, nvl(`{name}`, '') AS raw_value)"
+            for name, field in zip(self.columns, self.fields)
         )
-        return F.filter(F.array(*cells), lambda cell: cell["reason"].isNotNull())
+        return F.expr(f"filter(array({cells}), cell -> cell.reason IS NOT NULL)")
 
     def typed(self, valid: DataFrame) -> DataFrame:
         """Valid records with their loaded column names and types."""
-        values = (field.kind.value(field.column).alias(field.loaded_as or field.column) for field in self.fields)
-        return valid.select("line_no", *values)
+        values = (f"{field.kind.value(field.column)} AS {field.loaded_as or field.column}" for field in self.fields)
+        return valid.selectExpr("line_no", *values)
 
 
 def order_layout(delivered_column: str = "order_delivered_carrier_date") -> Layout:
@@ -114,7 +114,7 @@ SURROGATE_COLUMNS = ("id", "line_no")
 
 def valid_records(raw: DataFrame, layout: Layout) -> DataFrame:
     """The records without a faulty cell, typed. Keys and references are not checked yet."""
-    return layout.typed(layout.complete(raw).where(layout.is_valid()))
+    return layout.typed(layout.complete(raw).where(layout.checks))
 
 
 def violations(raw: DataFrame, layout: Layout) -> DataFrame:

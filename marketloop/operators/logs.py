@@ -24,19 +24,20 @@ def _newest_first() -> list:
     return [F.desc(name) for name in OLDEST_FIRST]
 
 
-def calls_of_kind(calls: DataFrame, kind: str) -> DataFrame:
-    """The calls of one kind, each once: rows that share a ``call_id`` are copies."""
-    return calls.where(F.col("kind") == kind).dropDuplicates(["call_id"])
+def _once_per_call(calls: DataFrame) -> DataFrame:
+    """Rows that share a ``call_id`` are copies, so any of them will do."""
+    return calls.dropDuplicates(["call_id"])
 
 
 def questions(calls: DataFrame, kind: str = "advisor") -> DataFrame:
-    """The calls that ask something, with the question stripped."""
-    return calls_of_kind(calls.withColumn("question", strip("question")).where("question <> ''"), kind)
+    """The calls of a kind that ask something, each once and with the question stripped."""
+    stripped = calls.where(F.col("kind") == kind).withColumn("question", strip("question"))
+    return _once_per_call(stripped.where("question <> ''"))
 
 
 def blank_questions(calls: DataFrame, kind: str = "advisor") -> DataFrame:
     """The calls that :func:`questions` leaves out because there is nothing to answer."""
-    return calls_of_kind(calls.where(is_blank(strip("question"))), kind)
+    return _once_per_call(calls.where((F.col("kind") == kind) & is_blank(strip("question"))))
 
 
 def insight_entries(answered: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def insight_entries(answered: DataFrame) -> DataFrame:
 
 def result_entries(calls: DataFrame) -> DataFrame:
     """Log entries for the analyst calls whose reply is a JSON object without a top-level ``error``."""
-    succeeded = calls.where("question <> ''").where(~F.array_contains(object_keys("reply"), "error"))
+    asked = calls.where("kind = 'analyst' AND question <> ''")
+    succeeded = asked.where(~F.array_contains(object_keys("reply"), "error"))
     summary = template(
         "Q: {question} | A: {reply}",
         question=F.substring("question", 1, SUMMARY_QUESTION_LENGTH),
@@ -67,7 +69,7 @@ def result_entries(calls: DataFrame) -> DataFrame:
     )
     # The reply is spliced in as text, so its numbers keep every digit.
     opening = F.regexp_replace(F.to_json(F.struct("question")), r"\}\z", "")
-    return calls_of_kind(succeeded, "analyst").select(
+    return _once_per_call(succeeded).select(
         "call_id",
         F.col("called_at").alias("created_at"),
         F.lit("agent_query").alias("analysis_type"),

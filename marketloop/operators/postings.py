@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloop.functions.text import tokens
 from marketloop.operators.joins import lookup_join
+from marketloop.operators.spreading import spread
 from marketloop.sources.scratch import materialize_measured
 
 
@@ -39,13 +40,12 @@ class SearchIndex:
     def of(cls, documents: DataFrame) -> SearchIndex:
         """Index documents for this application only, in a single pass over them."""
         seen = Observation()
-        counted = documents.observe(seen, F.expr("count(*) AS documents"))
+        counted = spread(documents, "id").observe(seen, F.expr("count(*) AS documents"))
         postings, totals = materialize_measured(term_counts(counted), tokens=F.sum("tf"))
         vocabulary = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
         document_count = seen.get["documents"]
         return cls(postings, vocabulary, document_count, (totals["tokens"] or 0) / max(document_count, 1))
 
-    def postings_with_df(self, terms: DataFrame | None = None) -> DataFrame:
-        """The postings, or only those of ``terms``, each with its term's document frequency."""
-        vocabulary = self.vocabulary if terms is None else self.vocabulary.join(terms.distinct(), "term", "left_semi")
-        return lookup_join(self.postings, vocabulary.select("term", "df"), "term")
+    def postings_with_df(self) -> DataFrame:
+        """The postings, each with its term's document frequency."""
+        return lookup_join(self.postings, self.vocabulary.select("term", "df"), "term")

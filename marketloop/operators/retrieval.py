@@ -42,7 +42,7 @@ def top_hits(
 
     ``among`` restricts the hits to its ids, while term weights still come from the whole corpus.
     """
-    asked = question_terms(questions)
+    asked = asked_terms(index, questions)
     weights = _term_weights(index, asked, among)
     return _ranked(_candidates(asked, weights, limit, optimism=1.0), "call_id", limit)
 
@@ -56,7 +56,7 @@ def approximate_hits(
     weight. Here those terms are expected to add only the share ``optimism`` of that (Broder et al., 2003),
     which spares most postings of common words.
     """
-    asked = question_terms(questions)
+    asked = asked_terms(index, questions)
     weights = _term_weights(index, asked)
     chosen = _ranked(_candidates(asked, weights, limit, optimism), "call_id", limit)
     shared_terms = chosen.join(asked, "call_id").join(weights, ["term", "id"])
@@ -66,19 +66,19 @@ def approximate_hits(
 
 def facet_counts(index: SearchIndex, questions: DataFrame, documents: DataFrame, facet: str = "category") -> DataFrame:
     """For each question, how many documents of each ``facet`` value hold any of its terms."""
-    asked = question_terms(questions)
-    postings = materialize(index.postings.join(asked.select("term").distinct(), "term", "left_semi").select("term", "id"))
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("df"))
-    uses = _probe_uses(asked, frequencies.selectExpr("*", "0D AS best", "0D AS assured"))
+    asked = asked_terms(index, questions)
+    postings = materialize(_asked_postings(index, asked).select("term", "id"))
+    uses = _probe_uses(asked.selectExpr("*", "0D AS best", "0D AS assured"))
     held = postings.groupBy("id").agg(F.collect_list("term").alias("held")).join(documents.select("id", facet), "id")
     found = postings.join(_probes(uses), "term").join(held, "id").where("NOT arrays_overlap(held, commoner)")
     per_probe = found.select("probe", "id", facet).distinct().groupBy("probe", facet).count()
     return _per_question(uses, per_probe).groupBy("call_id", facet).agg(F.sum("count").alias("doc_count"))
 
 
-def question_terms(questions: DataFrame) -> DataFrame:
-    """One row per ``call_id`` and distinct ``term`` of its question."""
-    return questions.select("call_id", F.explode(F.array_distinct(tokens("question"))).alias("term"))
+def asked_terms(index: SearchIndex, questions: DataFrame) -> DataFrame:
+    """One row per ``call_id`` and distinct ``term`` of its question that the index knows, with the term's ``df``."""
+    terms = questions.select("call_id", F.explode(F.array_distinct(tokens("question"))).alias("term"))
+    return materialize(lookup_join(terms, index.vocabulary.select("term", "df"), "term"))
 
 
 def idf_sql(index: SearchIndex) -> str:
@@ -86,14 +86,18 @@ def idf_sql(index: SearchIndex) -> str:
     return f"ln(1 + ({index.document_count}D - df + 0.5D) / (df + 0.5D))"
 
 
+def _asked_postings(index: SearchIndex, asked: DataFrame) -> DataFrame:
+    return lookup_join(index.postings, asked.select("term", "df").distinct(), "term")
+
+
 def _term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """What each asked term adds to the relevance of each document that holds it."""
-    postings = index.postings_with_df(asked.select("term"))
+    postings = _asked_postings(index, asked)
     if among is not None:
         postings = postings.join(among.select("id"), "id", "left_semi")
     length_norm = f"{1 - BM25_B}D + {BM25_B}D * doc_length / {index.mean_length!r}D"
     weight = f"{idf_sql(index)} * tf * {BM25_K1 + 1}D / (tf + {BM25_K1}D * ({length_norm})) AS weight"
-    return materialize(postings.selectExpr("term", "id", "df", weight))
+    return materialize(postings.selectExpr("term", "id", weight))
 
 
 def _candidates(asked: DataFrame, weights: DataFrame, limit: int, optimism: float) -> DataFrame:
@@ -104,11 +108,10 @@ def _candidates(asked: DataFrame, weights: DataFrame, limit: int, optimism: floa
     """
     heaviest = top_per_group(weights, "term", [F.desc("weight")], limit).groupBy("term")
     bounds = heaviest.agg(
-        F.expr("max(df) AS df"),
         F.expr(f"max(weight) * {optimism!r}D AS best"),
         F.expr(f"max(if(position = {limit}, weight, 0)) AS assured"),
     )
-    uses = _probe_uses(asked, bounds)
+    uses = _probe_uses(lookup_join(asked, bounds, "term"))
     promising = weights.join(_probes(uses), "term").where("weight >= needed")
     held = weights.groupBy("id").agg(F.expr("map_from_entries(collect_list(struct(term, weight))) AS held"))
     score = "aggregate(commoner, 0D, (total, other) -> total + nvl(try_element_at(held, other), 0)) + weight"
@@ -117,15 +120,14 @@ def _candidates(asked: DataFrame, weights: DataFrame, limit: int, optimism: floa
     return offers.groupBy("call_id", "id").agg(F.max("relevance").alias("relevance"))
 
 
-def _probe_uses(asked: DataFrame, bounds: DataFrame) -> DataFrame:
+def _probe_uses(asked: DataFrame) -> DataFrame:
     """One row per question and known term: its ``probe``, the ``commoner`` terms and the weight ``needed``.
 
-    ``bounds`` gives each term's ``df``, its ``best`` weight, and the relevance that it has ``assured`` for
-    a full list of hits. A posting matters only if it can reach the question's greatest assured relevance
+    Each asked term comes with its ``best`` weight, and the relevance that it alone has ``assured`` for a
+    full list of hits. A posting matters only if it can reach the question's greatest assured relevance
     with the help of the commoner terms.
     """
-    by_question = lookup_join(asked, bounds, "term").groupBy("call_id")
-    lines = by_question.agg(
+    lines = asked.groupBy("call_id").agg(
         F.expr("sort_array(collect_list(struct(-df AS rarity, term, best))) AS line"),
         F.expr(f"max(assured) - 2E-{RANK_DECIMALS} AS threshold"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.postings import SearchIndex
-from marketloop.operators.retrieval import RANK_DECIMALS, idf_sql, question_terms
+from marketloop.operators.retrieval import RANK_DECIMALS, asked_terms, idf_sql
 from marketloop.sources.scratch import materialize
 
 # A term in a single document says nothing about which words belong together.
@@ -36,8 +36,7 @@ def semantic_rerank(
     matrix = materialize(index.postings_with_df().where(f"df >= {MIN_DOCUMENTS}").selectExpr("term", "id", strength))
     terms = _term_vectors(matrix, axes, passes)
 
-    asked = lookup_join(question_terms(questions), index.vocabulary, "term")
-    asked = asked.selectExpr("call_id", "term", f"{idf_sql(index)} AS strength")
+    asked = asked_terms(index, questions).selectExpr("call_id", "term", f"{idf_sql(index)} AS strength")
     found = matrix.join(hits.select("id").distinct(), "id", "left_semi")
     question_vectors = _product(asked, terms, "term", "call_id", axes).select("call_id", F.array(axes).alias("asked"))
     document_vectors = _product(found, terms, "term", "id", axes).select("id", F.array(axes).alias("found"))

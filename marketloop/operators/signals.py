@@ -11,6 +11,7 @@ from marketloop.functions.text import or_default, strip, template
 from marketloop.operators.keywords import first_keyword, with_matches
 from marketloop.operators.ordering import number_rows, number_within
 from marketloop.sources.datasets import small_frame
+from marketloop.sources.scratch import materialize
 
 # The signal types in reporting order. The last has no keywords.
 SIGNAL_TYPES = ("wins", "losses", "escalations", "compete", "products", "ip", "people", "others")
@@ -108,15 +109,20 @@ def all_signals(rules: DataFrame, opportunities: DataFrame | None = None, texts:
     return reduce(DataFrame.unionByName, sides)
 
 
+def _classified_once(signals: DataFrame) -> DataFrame:
+    """A sort reads its input twice, and matching the rules costs more than writing the signals down."""
+    return materialize(signals.drop("keyword"))
+
+
 def signal_report(signals: DataFrame) -> DataFrame:
     """:func:`all_signals` with each signal's ``position`` in the report."""
-    listed = signals.select(*REPORT_ORDER, "signal_type", "source", "summary", "confidence")
+    listed = _classified_once(signals)
     return number_rows(listed, REPORT_ORDER).select("position", *listed.drop("rule_ord").columns)
 
 
 def signals_by_type(signals: DataFrame) -> DataFrame:
     """The report regrouped by type: each signal's place within its type, and the type's size."""
-    listed = signals.drop("keyword")
+    listed = _classified_once(signals)
     numbered = number_within(listed, "signal_type", REPORT_ORDER, "position_in_type", "type_count")
     return numbered.select("signal_type", "position_in_type", "type_count", "summary", "source", "confidence")
 

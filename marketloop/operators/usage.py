@@ -20,19 +20,23 @@ def agent_interaction_stats(insights: DataFrame) -> DataFrame:
 
 
 def agent_usage_daily(insights: DataFrame) -> DataFrame:
-    """Questions per UTC day, agent and model, with how many were enriched and how many await sync."""
+    """Questions per UTC day, agent and model, with how many were enriched and how many await sync.
+
+    Rows are counted per metadata text first, so each text is parsed once a day and not once a row.
+    """
+    alike = insights.groupBy(utc_date("created_at").alias("usage_date"), "agent_name", "metadata")
+    counted = alike.agg(F.expr("count(*) AS queries"), F.expr("count_if(NOT synced) AS pending"))
     details = F.when(object_keys("metadata").isNotNull(), F.from_json("metadata", "model variant, enriched variant"))
-    calls = insights.withColumn("details", details).select(
-        utc_date("created_at").alias("usage_date"),
-        "agent_name",
-        or_default(typed_member("details.model", "string"), "unknown").alias("model"),
-        typed_member("details.enriched", "boolean").alias("enriched"),
-        "synced",
+    described = counted.withColumn("details", details).withColumns(
+        {
+            "model": or_default(typed_member("details.model", "string"), "unknown"),
+            "enriched": typed_member("details.enriched", "boolean"),
+        }
     )
-    return calls.groupBy("usage_date", "agent_name", "model").agg(
-        F.expr("count(*) AS total_queries"),
-        F.expr("count_if(enriched) AS enriched_count"),
-        F.expr("count_if(NOT synced) AS pending_count"),
+    return described.groupBy("usage_date", "agent_name", "model").agg(
+        F.expr("sum(queries) AS total_queries"),
+        F.expr("sum(if(enriched, queries, 0)) AS enriched_count"),
+        F.expr("sum(pending) AS pending_count"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloop.operators import corpus
 from marketloop.operators.postings import SearchIndex, term_counts
+from marketloop.operators.spreading import spread
 from marketloop.sources.csv_files import find_csv, read_records
 from marketloop.sources.datasets import small_frame
 from marketloop.sources.keyed import KeyedTable
@@ -84,7 +85,7 @@ class StoredIndex:
         return SearchIndex(postings, self.vocabulary.read().where("term IS NOT NULL"), document_count, mean_length)
 
     def _entries(self, documents: DataFrame) -> DataFrame:
-        entries = term_counts(documents).unionByName(documents.select("id"), allowMissingColumns=True)
+        entries = term_counts(spread(documents, "id")).unionByName(documents.select("id"), allowMissingColumns=True)
         return entries.selectExpr("*", f"{self.ledger.version().number + 1}L AS upload_no", "1 AS sign")
 
     def _live(self) -> DataFrame:

@@ -1,0 +1,39 @@
+"""Finding the ready-made queries by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketloop.queries import (
+    agents,
+    answers,
+    corpus,
+    delivery,
+    loading,
+    opportunities,
+    payments,
+    predictions,
+    sales,
+    search,
+    signals,
+    warehouse,
+)
+
+MODULES = (
+    loading, sales, delivery, payments, warehouse, corpus, search, answers, agents, opportunities, signals, predictions,
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of the query modules that takes ``(spark, data_dir)``."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -63,17 +63,18 @@ class Inputs:
     def store_with_logs(self) -> Store:
         """A scratch store whose two logs start from this folder's."""
         store = Store.temporary(self.spark)
-        logs_by_table = {"agent_insights": insight_log(store), "analytical_results": result_log(store)}
-        side_by_side(self.spark, lambda name: logs_by_table[name].start_from(dataset_path(self.data_dir, name)), logs_by_table)
+        both = [insight_log(store), result_log(store)]
+        side_by_side(self.spark, lambda log: log.start_from(dataset_path(self.data_dir, log.name)), both)
         return store
 
-    def write_order_tables(self, store: Store) -> None:
-        """Store the loaded orders, items and payments, without surrogate columns."""
+    def write_order_tables(self, store: Store, serial_ids: bool = False) -> None:
+        """Store the loaded orders, items and payments, the last two with surrogate columns only on request."""
         store[loading.ORDERS.table].replace(self.orders())
         orders = store[loading.ORDERS.table].read()
         records = {loading.ITEMS.table: self.valid_items(), loading.PAYMENTS.table: self.valid_payments()}
 
         def write(name: str) -> None:
-            store[name].replace(loading.of_orders(records[name], orders).drop("line_no"))
+            loaded = loading.of_orders(records[name], orders)
+            store[name].replace(loading.with_serial_ids(loaded) if serial_ids else loaded.drop("line_no"))
 
         side_by_side(self.spark, write, records)

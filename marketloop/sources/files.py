@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -31,6 +33,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its file system's scheme."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def size(spark: SparkSession, uri: str) -> int:
+    """A file's length in bytes."""
+    system, path = _resolve(spark, unquote(uri))
+    return system.getFileStatus(path).getLen()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted by name."""
     system, path = _resolve(spark, pattern)
@@ -47,7 +61,7 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
 def first_line(spark: SparkSession, location: str) -> str:
     """A UTF-8 file's first line, with its line ending."""
     system, path = _resolve(spark, location)
-    with closing(spark._jvm.java.util.Scanner(system.open(path), "UTF-8")) as scanner:
+    with closing(getattr(spark._jvm, "java.util.Scanner")(system.open(path), "UTF-8")) as scanner:
         line = scanner.findWithinHorizon(r"[^\r\n]*(\r\n|\r|\n)?", 0)
         if failure := scanner.ioException():
             raise OSError(f"Cannot read {location}: {failure.getMessage()}")
@@ -71,3 +85,14 @@ def create_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new folder under ``parent`` that is removed again when the block ends."""
+    folder = new_folder(parent, label)
+    try:
+        yield folder
+    finally:
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)

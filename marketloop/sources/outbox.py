@@ -18,6 +18,7 @@ class Outbox:
     """
 
     def __init__(self, store: Store, name: str, flag: str):
+        self.name = name
         self.flag = flag
         self.schema = f"{schemas.BY_TABLE[name]}, call_id bigint"
         self.log = store[name]

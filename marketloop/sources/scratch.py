@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -12,6 +15,8 @@ from marketloop.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local mode may do without one."""
@@ -29,9 +34,24 @@ def _application_folder(application_id: str, parent: str) -> str:
     return files.create_session_folder(SparkSession.active(), parent, f"marketloop-{application_id}")
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage that lasts until the application ends."""
-    return files.new_folder(_application_folder(spark.sparkContext.applicationId, shared_folder(spark)), label)
+    """An unused path on shared storage. It lasts until the application or the enclosing scope ends."""
+    return files.new_folder(_current_folder(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch data made in this block when it ends, so that a long-running job does not pile it up."""
+    with files.temporary_folder(spark, _current_folder(spark), "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

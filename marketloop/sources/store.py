@@ -19,7 +19,10 @@ from pyspark.sql.types import StructType
 
 from marketloop.sources import files
 from marketloop.sources.datasets import as_struct, small_frame
-from marketloop.sources.scratch import scratch_folder
+from marketloop.sources.scratch import materialize_measured, scratch_folder
+
+LARGE_TABLE_ROWS = 10_000_000
+MAX_PARTS = 30
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class Table:
 
     def version(self) -> Version:
         """The latest published version; number 0 if the table was never written."""
-        latest = files.last_matching(self.spark, f"{self.folder}/version-*.json")
+        latest = files.last_matching(self.spark, f"{files.literal_pattern(self.folder)}/version-*.json")
         return Version(**json.loads(files.first_line(self.spark, latest))) if latest else Version()
 
     def exists(self) -> bool:
@@ -58,7 +61,7 @@ class Table:
         if version.schema is None:
             raise FileNotFoundError(f"There is no table at {self.folder}")
         schema = StructType.fromJson(version.schema)
-        folders = list(version.parts if parts is None else parts)
+        folders = [self._located(part) for part in (version.parts if parts is None else parts)]
         return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
     def create(self, schema: StructType | str) -> Table:
@@ -70,7 +73,7 @@ class Table:
     def adopt(self, location: str, schema: StructType | str) -> None:
         """Start a new table from existing Parquet data without copying it. The data is only ever read."""
         rows = self.spark.read.schema(schema).parquet(location)
-        self._publish(Version(1, rows.schema.jsonValue(), {location: rows.count()}))
+        self._publish(Version(1, rows.schema.jsonValue(), {files.qualified(self.spark, location): rows.count()}))
 
     def replace(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> int:
         """Make ``rows`` the whole table and return their number. ``notes`` are published with them."""
@@ -87,28 +90,48 @@ class Table:
         schema = StructType.fromJson(base.schema)
         part, count = self._write(rows.select(schema.names).to(schema))
         if count:
-            self._publish(Version(base.number + 1, base.schema, {**base.parts, part: count}, base.notes))
+            parts = self._tidied({**base.parts, part: count})
+            self._publish(Version(base.number + 1, base.schema, parts, base.notes))
         return count
 
-    def missing(self, rows: DataFrame, key: str | list[str]) -> DataFrame:
+    def missing(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is not stored yet.
 
-        The stored keys are first narrowed to those on offer, so a small batch is checked against a large
-        table with one scan of the key column and without shuffling the table.
+        A large table is not shuffled for the sake of a small batch: its keys are first narrowed to the
+        batch's range, which skips most files when keys grow over time, and then to the batch's own keys.
         """
-        if not self.row_count():
+        size = self.row_count()
+        if not size:
             return rows
-        known = self.read().select(key).join(rows.select(key), key, "left_semi")
+        known = self.read().select(key)
+        if size > LARGE_TABLE_ROWS:
+            rows, span = materialize_measured(rows, low=F.min(key), high=F.max(key))
+            known = known.where(F.col(key).between(span["low"], span["high"])).join(rows, key, "left_semi")
         return rows.join(known, key, "left_anti").select(rows.columns)
 
-    def append_missing(self, rows: DataFrame, key: str | list[str]) -> int:
+    def append_missing(self, rows: DataFrame, key: str) -> int:
         """Append the rows whose key is new, which makes repeating a write harmless."""
         return self.append(self.missing(rows, key))
 
+    def _tidied(self, parts: dict[str, int]) -> dict[str, int]:
+        """Merge the small recent parts once there are many. Jobs tell the first and the last two apart, so those stay."""
+        if len(parts) <= MAX_PARTS:
+            return parts
+        first, *middle, previous, last = parts.items()
+        small = [middle.pop(), middle.pop()]
+        while middle and middle[-1][1] <= sum(count for _, count in small):
+            small.append(middle.pop())
+        merged = self._write(self.read([part for part, _ in small]).hint("rebalance"))
+        return dict([first, *middle, merged, previous, last])
+
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         part, written = files.new_folder(self.folder, "part"), Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.parquet(part)
-        return part, written.get["rows"]
+        return part.rpartition("/")[2], written.get["rows"]
+
+    def _located(self, part: str) -> str:
+        """The table's own parts are listed by bare name, so a store can be moved; adopted data by its path."""
+        return files.literal_pattern(part if "/" in part else f"{self.folder}/{part}")
 
     def _publish(self, version: Version) -> None:
         files.publish_line(self.spark, f"{self.folder}/version-{version.number:012d}.json", json.dumps(asdict(version)))
@@ -131,7 +154,7 @@ class Store:
 
     def names(self) -> list[str]:
         """The names of all tables, sorted."""
-        found = (path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.folder}/*"))
+        found = (path.rpartition("/")[2] for path in files.matching(self.spark, f"{files.literal_pattern(self.folder)}/*"))
         return [name for name in found if self[name].exists()]
 
     def register_views(self) -> list[str]:

@@ -36,7 +36,7 @@ def deliver_pending(log_rows: DataFrame, store: Store, queue: str, every: str |
     pending = log_rows.where(f"NOT {flag}").drop(flag)
     target = store[f"delivered_{queue}"].create(pending.schema)
 
-    def deliver(batch: DataFrame) -> None:
+    def deliver(batch: DataFrame, _: int) -> None:
         target.append_missing(batch.dropDuplicates(["id"]), "id")
 
     return start_batches(pending, store, f"delivered_{queue}", deliver, every)

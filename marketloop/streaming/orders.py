@@ -16,7 +16,7 @@ from marketloop.plans.marts import RUNNING_SUMMARY
 from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
 from marketloop.sources.totals import add_up
-from marketloop.streaming.runner import start_batches, writer
+from marketloop.streaming.runner import start_batches
 
 REJECTED_ORDERS = "rejected_orders"
 ORDER_DAYS = "order_days"
@@ -29,7 +29,7 @@ def load_orders(raw_orders: DataFrame, store: Store, every: str | None = None) -
     raw_orders = ORDERS.complete(raw_orders)
     orders = store[ORDERS.table].create(loading.load_orders(raw_orders).schema)
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, _: int) -> None:
         invalid = batch.where(~ORDERS.is_valid()).dropDuplicates(["line_no"])
         store[REJECTED_ORDERS].append_missing(invalid.withColumn("faults", ORDERS.faults()), "line_no")
         orders.append_missing(loading.load_orders(batch), "order_id")
@@ -64,7 +64,7 @@ def summarise_sales(
         waiting.replace(sums.join(known, "order_id", "left_anti"), {LAST_BATCH: batch_no})
 
     both = orders.unionByName(items, allowMissingColumns=True)
-    return writer(both, store, RUNNING_SUMMARY, every).foreachBatch(merge).start()
+    return start_batches(both, store, RUNNING_SUMMARY, merge, every)
 
 
 def _order_days(valid_orders: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketloop import schemas
+from marketloop.sources.scratch import scratch_scope
 from marketloop.sources.store import Store
 
 
@@ -28,7 +29,12 @@ def writer(stream: DataFrame, store: Store, job: str, every: str | None) -> Data
 
 
 def start_batches(
-    stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame], object], every: str | None
+    stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
-    """Call ``apply`` on each batch. Spark replays an unfinished batch, so ``apply`` must be safe to repeat."""
-    return writer(stream, store, job, every).foreachBatch(lambda batch, _: apply(batch)).start()
+    """Call ``apply`` with each batch and its number. Spark replays an unfinished batch, so that must be harmless."""
+
+    def apply_in_scope(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(store.spark):
+            apply(batch, batch_no)
+
+    return writer(stream, store, job, every).foreachBatch(apply_in_scope).start()

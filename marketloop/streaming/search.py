@@ -32,7 +32,7 @@ def index_reviews(raw_reviews: DataFrame, store: Store, every: str | None = None
 
     documents = _review_corpus(store)
     documents.table.create(rendered(raw_reviews).schema)
-    return start_batches(raw_reviews, store, REVIEW_CORPUS, lambda batch: documents.upsert(rendered(batch)), every)
+    return start_batches(raw_reviews, store, REVIEW_CORPUS, lambda batch, _: documents.upsert(rendered(batch)), every)
 
 
 def indexed_reviews(store: Store) -> DataFrame:
@@ -46,7 +46,7 @@ def serve_questions(
     """Append search context for each advisor question to ``question_contexts``, once per ``call_id``."""
     contexts = store[CONTEXTS].create(CONTEXT_SCHEMA)
 
-    def serve(batch: DataFrame) -> None:
+    def serve(batch: DataFrame, _: int) -> None:
         store[BLANK_QUESTIONS].append_missing(logs.blank_questions(batch), "call_id")
         new = materialize(contexts.missing(logs.questions(batch).select("call_id", "question"), "call_id"))
         if not new.isEmpty():

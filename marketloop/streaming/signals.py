@@ -37,7 +37,7 @@ def count_signals(texts: DataFrame, store: Store, rules: DataFrame, every: str |
         by_day = signals.groupBy(*COUNT_KEYS)
         return by_day.agg(F.count("*").alias("signal_count"), F.count_distinct("seq").alias("text_count"))
 
-    def classify(batch: DataFrame) -> None:
+    def classify(batch: DataFrame, _: int) -> None:
         new = ledger.missing(batch, "seq").dropDuplicates(["seq"]).withColumn("signal_date", utc_date("sent_at"))
         ledger.append(classify_texts(new, rules, keep=("signal_date",)))
         catch_up(counts, ledger, COUNT_KEYS, counted)
@@ -53,7 +53,7 @@ def track_opportunities(records: DataFrame, store: Store, rules: DataFrame, ever
     """Upsert each opportunity's state and signal. The record of highest ``seq`` wins whole, whenever it comes."""
     state = _state(store)
 
-    def upsert(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         state.upsert(with_signal(last_per_key(flatten(batch), "id", "seq"), rules))
 
     return start_batches(records, store, OPPORTUNITY_STATE, upsert, every)
