@@ -14,12 +14,16 @@ from marketloop import schemas
 from marketloop.sources.datasets import as_struct, small_frame
 
 
+class Stopped(BaseException):
+    """Stands for the process being killed: like that, it is not an error that a job could handle."""
+
+
 def utc(text: str) -> datetime:
     """An ISO date or time as a UTC instant."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def table(spark: SparkSession, name: str, records: Iterable[Mapping], **defaults) -> DataFrame:
+def table(spark: SparkSession, name: str, records: Iterable[Mapping], /, **defaults) -> DataFrame:
     """An input table. Cells that a record leaves out take ``defaults`` or null; the first column counts from 1."""
     schema = as_struct(schemas.BY_TABLE[name])
     filled = ({schema.names[0]: number, **defaults, **record} for number, record in enumerate(records, 1))
