@@ -20,7 +20,7 @@ from marketloop.plans.marts import build_marts, refresh_sales_summary
 from marketloop.plans.reload import reload_tables
 from marketloop.plans.sample import generate_sales
 from marketloop.plans.sync import sync_tables
-from marketloop.queries import catalog
+from marketloop.queries import registry
 from marketloop.session import build_session
 from marketloop.sources.csv_files import read_csv
 from marketloop.sources.database import Database
@@ -37,7 +37,7 @@ PARSERS = {int: int, date | None: date.fromisoformat}
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables, optionally writing it to a new Parquet folder."""
-    known = catalog.by_name()
+    known = registry.by_name()
     if name not in known:
         raise SystemExit(f"Unknown query {name!r}. Choose from: {', '.join(sorted(known))}")
     result = known[name](spark, data_dir)
@@ -157,7 +157,12 @@ def sample(
 
 
 def opportunities(
-    spark: SparkSession, pages: str, out: str, status: str = "open", accounts: Sequence[str] = (), top: int = USUAL_LISTING
+    spark: SparkSession,
+    pages: str,
+    out: str,
+    status: str = "open",
+    accounts: Sequence[str] = (),
+    top: int = USUAL_LISTING,
 ) -> sales_team.Export:
     """Export the first opportunities of a status from a folder of CRM pages."""
     return sales_team.export_opportunities(_from_pages(spark, pages), out, status, accounts, top)
@@ -193,7 +198,7 @@ def _parameters(command: Callable) -> list[inspect.Parameter]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="marketloop", description="Stores are folders; other tables are Parquet paths.")
+    parser = argparse.ArgumentParser("marketloop", description="Stores are folders; other tables are Parquet paths.")
     choices = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         own = choices.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)

@@ -45,7 +45,8 @@ WHOLE_NUMBER = _number(r"-?\d+", "int")
 # Counting seconds from the epoch on a zoneless clock reads the cell as UTC in any session time zone.
 OPTIONAL_TIME = CellType(
     r"""nvl($cell, '') = ''
-        OR $cell RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z' AND try_cast($cell AS timestamp_ntz) IS NOT NULL""",
+        OR $cell RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z'
+           AND try_cast($cell AS timestamp_ntz) IS NOT NULL""",
     "'malformed'",
     "timestamp_seconds(bigint(try_cast($cell AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'))",
 )

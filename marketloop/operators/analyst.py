@@ -78,6 +78,9 @@ TOPICS = (
           label="agent_name", amount="1"),
 )
 
+NAMED_CATEGORY = r"\bfor (?!the (?:last|past)\b)(.+?)(?: (?:for|in|over) the .*)?$"
+NAMED_NUMBER = r"\b\d+\b"
+
 REQUEST = ["topic", "subject", "number"]
 
 ANSWER_SQL = f"""CASE shape
@@ -136,14 +139,14 @@ def with_request(questions: DataFrame) -> DataFrame:
     text = F.lower("question")
 
     def described(topic: Topic) -> Column:
-        facts = {"topic": topic.name, "shape": topic.shape, "measure": topic.measure, "usual": USUAL_NUMBER[topic.shape]}
-        return F.when(text.rlike(topic.wording), F.named_struct(*(F.lit(x) for pair in facts.items() for x in pair)))
+        facts = f"'{topic.name}' AS topic, '{topic.shape}' AS shape, '{topic.measure}' AS measure"
+        return F.when(text.rlike(topic.wording), F.expr(f"struct({facts}, {USUAL_NUMBER[topic.shape]} AS usual)"))
 
     routed = questions.withColumns(
         {
             "_found": F.coalesce(*map(described, TOPICS)),
-            "subject": _words(F.regexp_extract(text, r"\bfor\s+(?!the (?:last|past)\b)([^\d]+?)\s*(?:\b(?:over|in) the .*)?\z", 1)),
-            "_named": F.regexp_substr(text, F.lit(r"\b\d+\b")).cast("double"),
+            "subject": F.regexp_extract(_words("question"), NAMED_CATEGORY, 1),
+            "_named": F.regexp_substr(text, F.lit(NAMED_NUMBER)).cast("double"),
         }
     )
     number = F.coalesce("_named", "_found.usual")

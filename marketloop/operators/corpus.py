@@ -14,7 +14,6 @@ from marketloop.functions.text import or_default, stable_id, template
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import last_per_key, number_rows
 
-DOCUMENT_COLUMNS = ("id", "title", "content", "doc_type", "category", "score", "source_file")
 SORTABLE_FIELDS = ("title", "score")
 
 # The product columns, each with the cell to assume if the input lacks the column.

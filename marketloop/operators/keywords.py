@@ -90,7 +90,8 @@ def keyword_hits(opportunities: DataFrame, texts: DataFrame, rules: DataFrame) -
     bodies = texts.selectExpr("struct(true AS is_text, seq) AS item", "text").unionByName(
         opportunities.selectExpr("struct(false AS is_text, seq) AS item", "notes AS text")
     )
-    fired = with_matches(bodies, "text", rules, "item").selectExpr("item.is_text", "explode(matches.rule_ord) AS rule_ord")
+    matched = with_matches(bodies.where("text IS NOT NULL"), "text", rules, "item")
+    fired = matched.selectExpr("item.is_text", "explode(matches.rule_ord) AS rule_ord")
     counts = fired.groupBy("rule_ord").agg(
         F.expr("count_if(is_text) AS text_count"), F.expr("count_if(NOT is_text) AS note_count")
     )

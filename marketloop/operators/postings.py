@@ -35,6 +35,7 @@ class SearchIndex:
     vocabulary: DataFrame
     document_count: int
     mean_length: float
+    sorted_by_term: bool = False
 
     @classmethod
     def of(cls, documents: DataFrame) -> SearchIndex:

@@ -34,17 +34,21 @@ RANK_DECIMALS = 6
 # therefore one probe, whose terms are looked up one by one and added per document.
 MAX_CHAINED_TERMS = 32
 
+# Up to this many asked terms become a filter on the scan, which then skips most of a sorted index.
+MAX_PUSHED_TERMS = 500
+
 
 def top_hits(
     index: SearchIndex, questions: DataFrame, limit: int = HITS_PER_QUESTION, among: DataFrame | None = None
 ) -> DataFrame:
     """Exactly the most relevant documents per question: ``call_id``, ``hit_rank``, ``id`` and ``relevance``.
 
-    ``among`` restricts the hits to its ids, while term weights still come from the whole corpus.
+    ``among`` restricts the hits to its ids, while term weights still come from the whole corpus. The hits
+    are written down, so that a later join knows when they are few and need not shuffle the corpus for them.
     """
     asked = asked_terms(index, questions)
     weights = _term_weights(index, asked, among)
-    return _ranked(_candidates(asked, weights, limit, optimism=1.0), "call_id", limit)
+    return materialize(_ranked(_candidates(asked, weights, limit, optimism=1.0), "call_id", limit))
 
 
 def approximate_hits(
@@ -87,7 +91,10 @@ def idf_sql(index: SearchIndex) -> str:
 
 
 def _asked_postings(index: SearchIndex, asked: DataFrame) -> DataFrame:
-    return lookup_join(index.postings, asked.select("term", "df").distinct(), "term")
+    postings, terms = index.postings, asked.select("term", "df").distinct()
+    if index.sorted_by_term and len(few := terms.take(MAX_PUSHED_TERMS + 1)) <= MAX_PUSHED_TERMS:
+        postings = postings.where(F.col("term").isin([row.term for row in few]))
+    return lookup_join(postings, terms, "term")
 
 
 def _term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -134,8 +141,10 @@ def _probe_uses(asked: DataFrame) -> DataFrame:
     chained = """transform(line, (entry, i) -> struct(
         entry.term AS term,
         slice(line.term, 1, i) AS commoner,
-        aggregate(slice(line.best, 1, i), threshold, (gap, best) -> gap - best) AS needed))"""
-    one_by_one = "transform(line, entry -> struct(entry.term AS term, array() AS commoner, 0D AS needed))"
+        aggregate(slice(line.best, 1, i), threshold, (gap, best) -> gap - best) AS needed,
+        true AS opens_probe))"""
+    one_by_one = """transform(line, (entry, i) -> struct(
+        entry.term AS term, array() AS commoner, 0D AS needed, i = 0 AS opens_probe))"""
     whole = f"if(size(line) > {MAX_CHAINED_TERMS}, sha1(concat_ws(' ', line.term)), NULL)"
     uses = lines.withColumn("whole", F.expr(whole)).selectExpr(
         "call_id", "whole", f"inline(if(whole IS NULL, {chained}, {one_by_one}))"
@@ -150,7 +159,9 @@ def _probes(uses: DataFrame) -> DataFrame:
 
 
 def _per_question(uses: DataFrame, per_probe: DataFrame) -> DataFrame:
-    return lookup_join(uses.select("call_id", "probe").distinct(), per_probe, "probe")
+    """Each probe's rows for every question that uses it, partitioned by question for the steps that follow."""
+    shared_out = lookup_join(uses.where("opens_probe").select("call_id", "probe"), per_probe, "probe")
+    return shared_out.repartition("call_id")
 
 
 def _ranked(scored: DataFrame, group: str, limit: int) -> DataFrame:

@@ -20,7 +20,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     tokenise or search them. Larger inputs are left as they are, so this adds no shuffle at scale.
     """
     spark = rows.sparkSession
-    cores, inputs = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
+    cores, inputs = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows._jdf.inputFiles()
     if len(inputs) >= cores:
         return rows
     size = sum(files.size(spark, uri) for uri in inputs)

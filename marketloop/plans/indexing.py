@@ -58,6 +58,7 @@ class StoredIndex:
     Postings are kept in a ledger. An upload appends, in one write, its documents' postings with ``sign`` 1
     and their earlier postings again with ``sign`` -1, so the vocabulary is a running sum over the ledger.
     Each document also has one entry without a term, by which documents are counted even if they have no words.
+    Every file is sorted by term, so a search for a few terms reads only their pages.
     """
 
     def __init__(self, store: Store, name: str = CORPUS):
@@ -67,7 +68,7 @@ class StoredIndex:
 
     def rebuild(self, documents: DataFrame) -> SearchIndex:
         """Index exactly these documents, dropping the history of earlier uploads."""
-        self.ledger.replace(self._entries(documents))
+        self.ledger.replace(self._entries(documents).sortWithinPartitions("term"))
         return self._summed()
 
     def upload(self, documents: DataFrame) -> SearchIndex:
@@ -75,14 +76,15 @@ class StoredIndex:
         if not self.ledger.exists():
             return self.rebuild(documents)
         withdrawn = self._live().join(documents.select("id"), "id", "left_semi").withColumn("sign", F.lit(-1))
-        self.ledger.append(self._entries(documents).unionByName(withdrawn))
+        self.ledger.append(self._entries(documents).unionByName(withdrawn).sortWithinPartitions("term"))
         return self._summed()
 
     def open(self) -> SearchIndex:
         """The index as stored, ready to search."""
         document_count, mean_length = self.statistics.read().first()
         postings = self._live().where("term IS NOT NULL").select("term", "id", "tf", "doc_length")
-        return SearchIndex(postings, self.vocabulary.read().where("term IS NOT NULL"), document_count, mean_length)
+        vocabulary = self.vocabulary.read().where("term IS NOT NULL")
+        return SearchIndex(postings, vocabulary, document_count, mean_length, sorted_by_term=True)
 
     def _entries(self, documents: DataFrame) -> DataFrame:
         entries = term_counts(spread(documents, "id")).unionByName(documents.select("id"), allowMissingColumns=True)

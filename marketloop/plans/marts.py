@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketloop.operators import delivery, loading, payments, sales, sellers, usage
 from marketloop.plans.sync import INSIGHTS, SYNCED_TABLES
 from marketloop.session import side_by_side
+from marketloop.sources.catalog import Catalog
 from marketloop.sources.store import Store, row_counts
 from marketloop.sources.totals import catch_up
 
@@ -28,7 +29,7 @@ RUNNING_SUMMARY = "running_sales_summary"
 PREVIEW_ROWS = 20
 
 
-def build_marts(store: Store) -> DataFrame:
+def build_marts(store: Store | Catalog) -> DataFrame:
     """Replace the six marts from the store's synced tables, and report the size of every table involved.
 
     Without an insight table, the agent statistics are left out. Previews of the marts go to the log.
@@ -44,17 +45,15 @@ def build_marts(store: Store) -> DataFrame:
     if store[INSIGHTS].exists():
         builders["agent_interaction_stats"] = lambda: usage.agent_interaction_stats(store[INSIGHTS].read())
     side_by_side(store.spark, lambda name: store[name].replace(builders[name]()), builders)
+    side_by_side(store.spark, _log_preview, previews(store).items())
 
-    if logger.isEnabledFor(logging.INFO):
-        for name, preview in previews(store).items():
-            logger.info("%s\n%s", name, "\n".join(str(row.asDict()) for row in preview.take(PREVIEW_ROWS)))
     involved = [name for name in SYNCED_TABLES if store[name].exists()] + list(builders)
     role = F.when(F.col("table_name").isin(*MARTS), "derived").otherwise("source")
     counts = row_counts({name: store[name].read() for name in involved})
     return counts.select("table_name", role.alias("table_role"), "row_count")
 
 
-def previews(store: Store) -> dict[str, DataFrame]:
+def previews(store: Store | Catalog) -> dict[str, DataFrame]:
     """A glance at the stored marts: newest sales and delivery rows, payment methods and the best products."""
     best_products = store["top_products"].read().where("revenue_rank <= 10").orderBy("revenue_rank")
     return {
@@ -65,6 +64,12 @@ def previews(store: Store) -> dict[str, DataFrame]:
     }
 
 
+def _log_preview(named: tuple[str, DataFrame]) -> None:
+    name, preview = named
+    lines = [preview.columns, *preview.take(PREVIEW_ROWS)]
+    logger.info("%s\n%s", name, "\n".join(" | ".join(map(str, line)) for line in lines))
+
+
 def refresh_sales_summary(store: Store, raw_items: DataFrame) -> DataFrame:
     """Merge one delivery of item records into the running daily summary, and return the summary.
 

@@ -145,7 +145,8 @@ SELECT id, (row_number() OVER (ORDER BY created_at DESC, id DESC))::INTEGER AS p
 FROM ({RESULTS_SQL}) WHERE NOT consumed AND analysis_type = 'agent_query' QUALIFY position <= 100"""
 
 APPEND_INSIGHTS_SQL = f"""
-SELECT call_id, (SELECT coalesce(max(id), 0) FROM agent_insights) + row_number() OVER (ORDER BY called_at, call_id) AS id,
+SELECT call_id,
+       (SELECT coalesce(max(id), 0) FROM agent_insights) + row_number() OVER (ORDER BY called_at, call_id) AS id,
        called_at AS created_at, agent_name, question, reply AS answer, []::VARCHAR[] AS source_docs,
        json_object('model', model, 'enriched', false)::VARCHAR AS metadata, false AS synced
 FROM ({QUESTIONS_SQL}) WHERE reply <> ''"""

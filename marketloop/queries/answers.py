@@ -68,7 +68,8 @@ def answer_analytics_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICHMENT_BLOCK_SQL = rf"""
 SELECT call_id, coalesce(list(id ORDER BY place) FILTER (id IS NOT NULL), []) AS result_ids,
        coalesce(E'\n\nRecent analytical insights:\n'
-                || string_agg('- [' || analysis_type || '] ' || result_summary || E'\n', '' ORDER BY place), '') AS block
+                || string_agg('- [' || analysis_type || '] ' || result_summary || E'\n', '' ORDER BY place),
+                '') AS block
 FROM (SELECT call_id, row_number() OVER (ORDER BY called_at, call_id) AS turn FROM ({QUESTIONS_SQL}))
 LEFT JOIN (SELECT *, row_number() OVER (ORDER BY created_at DESC, id DESC) AS place
            FROM analytical_results WHERE NOT consumed) ON place BETWEEN 5 * turn - 4 AND 5 * turn
@@ -76,7 +77,8 @@ GROUP BY call_id"""
 
 GROUNDED_PROMPTS_SQL = rf"""
 SELECT call_id, question,
-       printf(E'## Search Results (Knowledge Base)\n\n%s\n\n%s## User Question\n\n%s', context, block, question) AS prompt,
+       printf(E'## Search Results (Knowledge Base)\n\n%s\n\n%s## User Question\n\n%s',
+              context, block, question) AS prompt,
        block <> '' AS enriched
 FROM ({QUESTIONS_SQL}) JOIN ({SEARCH_CONTEXT_SQL}) USING (call_id) JOIN ({ENRICHMENT_BLOCK_SQL}) USING (call_id)"""
 

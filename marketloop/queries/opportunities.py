@@ -75,7 +75,8 @@ WHERE seq IN (SELECT seq FROM crm_opportunities
 QUALIFY position <= 50"""
 
 CLOSING_SOON_SQL = f"""
-SELECT seq, id, name, account, stage, estimated_value, close_date, (close_date - DATE '2025-01-01')::INTEGER AS days_left
+SELECT seq, id, name, account, stage, estimated_value, close_date,
+       (close_date - DATE '2025-01-01')::INTEGER AS days_left
 FROM ({OPPORTUNITIES_SQL}) WHERE status = 'open' AND close_date BETWEEN '2025-01-01' AND '2025-01-31'"""
 
 OUTCOME_TOTALS = """count(*) FILTER (status = 'open') AS open_count, count(*) FILTER (status = 'won') AS won_count,

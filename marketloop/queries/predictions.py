@@ -13,8 +13,10 @@ from marketloop.sources.store import Store
 
 def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """For each order purchased from ``cutoff`` on, the chance of being late as seen at purchase, and the outcome."""
-    inputs, store = Inputs(spark, data_dir), Store.temporary(spark)
-    return training.predict_late_deliveries(store, inputs.orders(), inputs.valid_items(), inputs["raw_products"], cutoff)
+    inputs = Inputs(spark, data_dir)
+    return training.predict_late_deliveries(
+        Store.temporary(spark), inputs.orders(), inputs.valid_items(), inputs["raw_products"], cutoff
+    )
 
 
 def review_score_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:

@@ -139,7 +139,8 @@ SELECT seller_id, count(*) AS items_sold, sum(price)::DOUBLE AS total_revenue,
 FROM ({LOAD_ORDER_ITEMS_SQL}) GROUP BY seller_id"""
 
 SELLER_SCORECARD_SQL = f"""
-SELECT seller_id, total_revenue, unique_orders, count(on_time) AS deliveries, count(*) FILTER (on_time) AS on_time_count,
+SELECT seller_id, total_revenue, unique_orders, count(on_time) AS deliveries,
+       count(*) FILTER (on_time) AS on_time_count,
        count(rating) AS rated_orders, avg(rating) AS avg_rating, avg(rating) FILTER (NOT on_time) AS avg_rating_late
 FROM ({TOP_SELLERS_SQL})
 JOIN (SELECT DISTINCT seller_id, order_id FROM ({LOAD_ORDER_ITEMS_SQL})) USING (seller_id)

@@ -58,7 +58,7 @@ def semantic_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's ten keyword hits, reordered by their closeness in meaning to the question."""
     inputs = Inputs(spark, data_dir)
     questions, index = materialize(inputs.questions()), SearchIndex.of(inputs.documents())
-    return semantics.semantic_rerank(index, questions, materialize(retrieval.top_hits(index, questions)))
+    return semantics.semantic_rerank(index, questions, retrieval.top_hits(index, questions))
 
 
 MATCHES_SQL = rf"""

@@ -30,7 +30,10 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_tables(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = (*sync.SYNCED_TABLES, "refunds"), runs: int = 2
 ) -> DataFrame:
-    """Sync the requested tables into an empty analytical store several times, and return every run's report."""
+    """Sync the requested tables into an empty analytical store several times, and return every run's report.
+
+    The default request includes a name that is not a synced table, which the reports show as skipped.
+    """
     inputs = Inputs(spark, data_dir)
     source, target = inputs.store_with_logs(), Store.temporary(spark)
     inputs.write_order_tables(source)
@@ -79,6 +82,8 @@ ORDER_TABLES_SQL = {
     "order_payments": loading.LOAD_PAYMENTS_SQL,
 }
 
+MART_SOURCES_SQL = {**ORDER_TABLES_SQL, "agent_insights": agents.INSIGHTS_SQL}
+
 MARTS_SQL = {
     "sales_summary": sales.SALES_SUMMARY_SQL,
     "delivery_performance": delivery.DELIVERY_PERFORMANCE_SQL,
@@ -90,7 +95,7 @@ MARTS_SQL = {
 
 BUILD_MARTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{role}' AS table_role, count(*) AS row_count FROM ({rows})"
-    for role, tables in (("source", {**ORDER_TABLES_SQL, "agent_insights": agents.INSIGHTS_SQL}), ("derived", MARTS_SQL))
+    for role, tables in (("source", MART_SOURCES_SQL), ("derived", MARTS_SQL))
     for name, rows in tables.items()
 )
 
@@ -111,7 +116,8 @@ FROM ({agents.INSIGHTS_SQL}) WHERE synced IS NOT NULL"""
 
 DRAIN_INSIGHT_BACKLOG_SQL = f"""
 SELECT id, (place // 5000 + 1)::INTEGER AS round_no, (place % 5000 + 1)::INTEGER AS position, created_at, agent_name
-FROM (SELECT *, row_number() OVER (ORDER BY created_at, id) - 1 AS place FROM ({agents.INSIGHTS_SQL}) WHERE NOT synced)"""
+FROM (SELECT *, row_number() OVER (ORDER BY created_at, id) - 1 AS place
+      FROM ({agents.INSIGHTS_SQL}) WHERE NOT synced)"""
 
 PRODUCT_DIMENSION_SQL = """
 SELECT printf('PRD-%03d', row_number() OVER (ORDER BY p_partkey)) AS product_id,

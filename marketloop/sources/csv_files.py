@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import csv
+import io
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from marketloop.operators.ordering import number_rows
 from marketloop.session import side_by_side
 from marketloop.sources import files
-from marketloop.sources.datasets import as_struct
+from marketloop.sources.datasets import as_struct, small_frame
 
 # Quotes are doubled, a backslash is an ordinary character and white space belongs to the cell.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -28,6 +29,8 @@ EXACT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 # How exports spell a missing number, date or time.
 MISSING_VALUES = ("", "None")
 
+FEW_FILES = 256
+
 
 def write_csv(rows: DataFrame, folder: str, null_text: str = "", time_format: str = EXACT_TIME_FORMAT) -> int:
     """Write rows to a new folder, a header in each file and times in UTC, and return their number."""
@@ -39,7 +42,8 @@ def write_csv(rows: DataFrame, folder: str, null_text: str = "", time_format: st
 
 def find_csv(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The CSV files of a dataset: ``<folder>/<prefix>*.csv``, or else ``<folder>/<prefix>/*.csv``."""
-    return files.matching(spark, f"{folder}/{prefix}*.csv") or files.matching(spark, f"{folder}/{prefix}/*.csv")
+    start = files.literal_pattern(f"{folder}/{prefix}")
+    return files.matching(spark, f"{start}*.csv") or files.matching(spark, f"{start}/*.csv")
 
 
 def read_csv(spark: SparkSession, folder: str, prefix: str = "", multiline: bool = True) -> DataFrame:
@@ -69,9 +73,8 @@ def read_typed(spark: SparkSession, folder: str, schema: StructType | str) -> Da
 
 def _read_placed(spark: SparkSession, folder: str, prefix: str, multiline: bool) -> DataFrame:
     """Spark would apply one file's column order to all, so each distinct header line gets its own scan."""
-    paths = find_csv(spark, folder, prefix)
     by_header = defaultdict(list)
-    for path, header in zip(paths, side_by_side(spark, partial(files.first_line, spark), paths)):
+    for path, header in _headers(spark, find_csv(spark, folder, prefix)):
         if header:
             by_header[header.removeprefix("\ufeff")].append(path)
     if not by_header:
@@ -80,6 +83,21 @@ def _read_placed(spark: SparkSession, folder: str, prefix: str, multiline: bool)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
+def _headers(spark: SparkSession, paths: Sequence[str]) -> Iterable[tuple[str, str]]:
+    """Each of a folder's files with its first line. Where there are many files, tasks fetch the lines."""
+    if len(paths) <= FEW_FILES:
+        return zip(paths, side_by_side(spark, partial(files.first_line, spark), paths))
+    system, folder = files.for_tasks(paths[0].rpartition("/")[0])
+
+    @F.udf("string", useArrow=True)
+    def header(path):
+        with system.open_input_stream(f"{folder}/{path.rpartition('/')[2]}") as stream:
+            return io.TextIOWrapper(stream, "utf-8", "replace", newline="").readline()
+
+    listing = small_frame(spark, zip(paths), "path string").repartition(spark.sparkContext.defaultParallelism)
+    return listing.select("path", header("path")).collect()
+
+
 def _scan(spark: SparkSession, header: str, paths: Sequence[str], multiline: bool) -> DataFrame:
     names = header.rstrip("\r\n")
     schema = StructType([StructField(name, StringType()) for name in next(csv.reader([names]))])

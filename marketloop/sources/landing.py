@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import shutil
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloop.sources import files
 from marketloop.sources.datasets import small_frame
 from marketloop.sources.scratch import materialize
 
@@ -25,8 +24,8 @@ def land_files(spark: SparkSession, drop_folder: str, landing_folder: str) -> Da
     Executors stream the files in blocks, so size is no limit. Each copy takes its name only when it is
     complete, replacing an older copy; a lost or repeated task therefore leaves no half file behind.
     """
-    source, source_dir = _open_folder(drop_folder)
-    target, target_dir = _open_folder(landing_folder)
+    source, source_dir = files.for_tasks(drop_folder)
+    target, target_dir = files.for_tasks(landing_folder)
     if source.get_file_info(source_dir).type != fs.FileType.Directory:
         raise FileNotFoundError(f"The drop folder {drop_folder} does not exist")
     target.create_dir(target_dir)
@@ -46,7 +45,3 @@ def land_files(spark: SparkSession, drop_folder: str, landing_folder: str) -> Da
     tasks = max(1, min(len(names), TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
     work = small_frame(spark, names, "file_name string").repartition(tasks)
     return materialize(work.mapInArrow(copy, "file_name string, bytes bigint"))
-
-
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location if urlparse(location).scheme else os.path.abspath(location))

@@ -114,7 +114,10 @@ class Table:
         return self.append(self.missing(rows, key))
 
     def _tidied(self, parts: dict[str, int]) -> dict[str, int]:
-        """Merge the small recent parts once there are many. Jobs tell the first and the last two apart, so those stay."""
+        """Merge the small recent parts once there are many.
+
+        The first part and the last two stay as they are: jobs read them as the base and the latest changes.
+        """
         if len(parts) <= MAX_PARTS:
             return parts
         first, *middle, previous, last = parts.items()
@@ -154,7 +157,8 @@ class Store:
 
     def names(self) -> list[str]:
         """The names of all tables, sorted."""
-        found = (path.rpartition("/")[2] for path in files.matching(self.spark, f"{files.literal_pattern(self.folder)}/*"))
+        folders = files.matching(self.spark, f"{files.literal_pattern(self.folder)}/*")
+        found = (folder.rpartition("/")[2] for folder in folders)
         return [name for name in found if self[name].exists()]
 
     def register_views(self) -> list[str]:

@@ -26,7 +26,8 @@ NEVER_NULL = {
 }
 
 # Cells made up to be awkward.
-ODD_TEXTS = ["", " ", "\xa0", "None", "NULL", "0", "-1", '"', "\\", "a,b\r\nc", "\r", "#", "%s{x}", "ÀÉ📦", "{}", "...", "unknown"]
+ODD_TEXTS = ["", " ", "\xa0", "None", "NULL", "0", "-1", '"', "\\", "a,b\r\nc", "\r", "#"]
+ODD_TEXTS += ["%s{x}", "ÀÉ📦", "{}", "...", "unknown"]
 
 
 def roughened(source: str, target: Path, seed: int = 1) -> str:

@@ -8,6 +8,7 @@ from marketloop.sources.datasets import small_frame
 from tests.support import table, utc
 
 NOON = utc("2024-07-01 12:00")
+DOCUMENT = "id string, title string, content string, doc_type string, category string, score double, source_file string"
 
 
 def raw_orders(spark: SparkSession, *records: dict) -> DataFrame:
@@ -50,9 +51,8 @@ def crm_records(spark: SparkSession, *records: dict) -> DataFrame:
 
 
 def documents(spark: SparkSession, texts: dict[str, str], categories: dict[str, str] | None = None) -> DataFrame:
-    schema = "id string, title string, content string, doc_type string, category string, score double, source_file string"
     listed = [(key, "", text, "review", (categories or {}).get(key, "review"), 4.0, "f") for key, text in texts.items()]
-    return small_frame(spark, listed, schema)
+    return small_frame(spark, listed, DOCUMENT)
 
 
 def questions(spark: SparkSession, *texts: str) -> DataFrame:

@@ -32,8 +32,10 @@ def seeded(spark, store, tmp_path):
 
 
 def test_a_prompt_is_context_then_results_then_question(spark, documents):
-    asked, pending = records.questions(spark, "Bright LAMP?", "sofa"), records.results(spark, {"result_summary": "Up\n2%"})
-    assert rows(advisor.grounded_prompts(asked, documents, SearchIndex.of(documents), pending), "enriched", "prompt") == [
+    asked = records.questions(spark, "Bright LAMP?", "sofa")
+    pending = records.results(spark, {"result_summary": "Up\n2%"})
+    written = advisor.grounded_prompts(asked, documents, SearchIndex.of(documents), pending)
+    assert rows(written, "enriched", "prompt") == [
         (False, "## Search Results (Knowledge Base)\n\nNo relevant documents found.\n\n## User Question\n\nsofa"),
         (
             True,
@@ -77,11 +79,14 @@ def test_the_advisor_finishes_after_stops_without_repeating_anything(spark, seed
 
 
 def test_a_model_answers_the_prompts_and_empty_replies_are_not_logged(spark, store, documents):
-    def connect_to_model():
-        return lambda instructions, texts: [None if "sofa" in text else f"{text.count('[review]')} sources" for text in texts]
+    def model(instructions, texts):
+        return [None if "sofa" in text else f"{text.count('[review]')} sources" for text in texts]
+
+    def respond(written):
+        return model_answers(written, lambda: model, tasks=1, prompts_per_request=2)
 
     calls = records.calls(spark, {"question": "lamp"}, {"question": "sofa"}, {"question": "late"})
-    advisor.answer_questions(store, calls, documents, respond=lambda written: model_answers(written, connect_to_model, 1, 2))
+    advisor.answer_questions(store, calls, documents, respond=respond)
     assert rows(insight_log(store).read(), "id", "call_id", "answer") == [(1, 1, "2 sources"), (2, 3, "1 sources")]
 
 

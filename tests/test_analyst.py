@@ -14,7 +14,7 @@ EXPECTED = {
     "What share of payments uses more than 2 instalments?": ("instalment_share", [("3", 1), ("12", 1)], 50, None),
     "How many pay in over 12 installments?": ("instalment_share", [], 0, None),
     "What is the payment mix?": ("payment_mix", [("voucher", 3), ("card", 1)], 100, None),
-    "How did on-time delivery change over the last 3 months?": ("delivery_trend", [("2024-02", 0), ("2024-04", 100)], None, 50),
+    "On-time delivery in the last 3 months?": ("delivery_trend", [("2024-02", 0), ("2024-04", 100)], None, 50),
     "Is freight rising for Desk  Lighting?": ("freight_trend", [("2024-01", 2), ("2024-02", 5)], None, 3),
     "Show weekly revenue for desk lighting": ("weekly_revenue", [("2024-01-29", 20), ("2024-02-05", 10)], None, -10),
     "Show revenue for the last 1 month": ("monthly_revenue", [("2024-04", 70)], None, None),
@@ -23,7 +23,11 @@ EXPECTED = {
     "Which categories sell best?": ("top_categories", [("unknown", 70), ("desk_lighting", 30)], 100, None),
     "Which agent is used most?": ("agent_usage", [("guide", 2)], 100, None),
 }
-UNANSWERED = {"Is freight rising for kites?": "no_data", "Xyqqz?": "not_understood", "Top 99999999999 sellers": "not_understood"}
+UNANSWERED = {
+    "Is freight rising for kites?": "no_data",
+    "Xyqqz?": "not_understood",
+    "Top 99999999999 sellers": "not_understood",
+}
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +77,9 @@ def test_wording(answered):
         "Monthly mean freight per unit for desk lighting went from 2.00 in 2024-01 to 5.00 in 2024-02. "
         "The trend is rising (+3.00 per period)."
     )
-    assert answered["How many pay in over 12 installments?"].answer == "0.0% of payments use more than 12 instalments (0 of 4)."
+    assert answered["How many pay in over 12 installments?"].answer == (
+        "0.0% of payments use more than 12 instalments (0 of 4)."
+    )
 
 
 def test_the_analysts_calls_are_answered_from_the_loaded_tables(spark, data_dir):

@@ -20,12 +20,14 @@ def test_absent_product_columns_get_defaults_but_blank_cells_stay_blank(spark):
             "Weight: 0g. Photos: 0. Dimensions: ?x?x? cm.",
         )
     ]
-    assert column(corpus.product_documents(raw, None), "content")[0].endswith("Weight: g. Photos: . Dimensions: x 7x cm.")
+    [content] = column(corpus.product_documents(raw, None), "content")
+    assert content.endswith("Weight: g. Photos: . Dimensions: x 7x cm.")
 
 
 def test_the_last_translation_wins_even_if_it_is_blank(spark):
     listed = [("a", "old"), ("a", "luz"), ("b", "som"), ("c", "LUZ"), (None, None)]
-    products = table(spark, "raw_products", [{"product_id": key, "product_category_name": name} for key, name in listed])
+    cells = [{"product_id": key, "product_category_name": name} for key, name in listed]
+    products = table(spark, "raw_products", cells)
     pairs = [("luz", "lamps"), ("luz", "light"), ("som", "audio"), ("som", None)]
     names = [{"product_category_name": raw, "product_category_name_english": english} for raw, english in pairs]
     translated = corpus.translate_categories(products, table(spark, "category_translations", names))
@@ -35,11 +37,13 @@ def test_the_last_translation_wins_even_if_it_is_blank(spark):
 def test_a_dropped_edit_leaves_the_earlier_review(spark):
     edits = [{}, {"review_comment_message": "No comment"}, {"review_comment_message": None}, {"review_score": "4\n"}]
     found = corpus.review_documents(records.raw_reviews(spark, *edits))
-    assert rows(found, "id", "content") == [("246d49c70ce3f74a9dafe3ceb6217504", "Review (score 5.0/5): No title. Good")]
+    assert column(found, "id") == ["246d49c70ce3f74a9dafe3ceb6217504"]
+    assert column(found, "content") == ["Review (score 5.0/5): No title. Good"]
 
 
 def test_only_the_title_of_a_review_is_cut(spark):
-    raw = records.raw_reviews(spark, {"review_comment_title": "📦" * 201, "review_comment_message": " ", "review_score": ""})
+    review = {"review_comment_title": "📦" * 201, "review_comment_message": " ", "review_score": ""}
+    raw = records.raw_reviews(spark, review)
     expected = ("📦" * 200, f"Review (score 0.0/5): {'📦' * 201}.  ", 0.0)
     assert rows(corpus.review_documents(raw), "title", "content", "score") == [expected]
 
@@ -68,7 +72,8 @@ def test_indexing_files_upserts_and_sets_bad_scores_aside(store, tmp_path):
 
     (tmp_path / "raw_reviews.csv").write_text(header + "a,o,1,Edited\n")
     index_shop_files(store, str(tmp_path), "shop")
-    assert rows(corpus_table(store, "shop").read(), "category", "score") == [("luz", 0.0), ("review", 1.0), ("review", 3.0)]
+    stored = corpus_table(store, "shop").read()
+    assert rows(stored, "category", "score") == [("luz", 0.0), ("review", 1.0), ("review", 3.0)]
 
 
 def test_an_upload_reports_what_it_does_to_each_document(spark):
@@ -81,13 +86,15 @@ def contents(index):
 
 
 def test_postings_count_repeats_and_wordless_documents_count_as_documents(spark):
-    postings, vocabulary, *figures = contents(SearchIndex.of(records.documents(spark, {"1": "b A b_b", "2": "a a", "3": "?"})))
+    documents = records.documents(spark, {"1": "b A b_b", "2": "a a", "3": "?"})
+    postings, vocabulary, *figures = contents(SearchIndex.of(documents))
     assert postings == [("a", "1", 1, 4, 2), ("a", "2", 2, 2, 2), ("b", "1", 3, 4, 1)]
     assert (vocabulary, figures) == ([("a", 2, 3), ("b", 1, 3)], [3, 2.0])
 
 
 def test_an_updated_index_equals_a_fresh_one_after_stops_and_repeats(spark, store, stop_before):
-    first, upload = {"1": "old lamp lamp", "2": "lamp", "3": "?", "4": "gone"}, {"1": "new lamp", "4": "", "5": "rug rug"}
+    first = {"1": "old lamp lamp", "2": "lamp", "3": "?", "4": "gone"}
+    upload = {"1": "new lamp", "4": "", "5": "rug rug"}
     index = StoredIndex(store)
     index.upload(records.documents(spark, first))
     stop_before("corpus_vocabulary")

@@ -24,7 +24,8 @@ from tests import records
 from tests.support import column, rows, utc
 
 # Text made up to trip a CSV reader.
-AWKWARD = ["a\r\nb", "\r", "x\n", " a ", "", None, '"', '""', "a\\", '\\"', "#x", "\ufeffa", "NULL", "None", '",', "📦\0"]
+AWKWARD = ["a\r\nb", "\r", "x\n", " a ", "", None, '"', '""', "a\\", '\\"', "#x"]
+AWKWARD += ["\ufeffa", "NULL", "None", '",', "📦\0"]
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -50,7 +51,9 @@ def test_types_survive_csv(spark, tmp_path):
     assert rows(read_typed(spark, str(tmp_path / "out"), frame.schema)) == rows(frame)
 
 
-def test_files_are_bound_by_their_own_headers_and_numbered_in_order(spark, tmp_path):
+@pytest.mark.parametrize("few_files", [1, 100])
+def test_files_are_bound_by_their_own_headers_and_numbered_in_order(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr("marketloop.sources.csv_files.FEW_FILES", few_files)
     (tmp_path / "data-1.csv").write_bytes('\ufeffa,b\r\n"x\r\ny",1\r\nshort\r\n'.encode())
     (tmp_path / "data-2 [late].csv").write_bytes(b'b,"a"\n2,z\n')
     (tmp_path / "data-3.csv").write_bytes(b"")
@@ -97,8 +100,8 @@ def test_crm_pages_give_records_in_page_order_with_defaults(spark, tmp_path):
 def test_markdown_files_are_indexed_whole_and_once(spark, store, tmp_path):
     folder = tmp_path / "notes"
     folder.mkdir()
-    texts = {"a b.md": "intro\r# no\n## no\n#  Título\xa0\r\n# later\n", "plain.md": "#no", "bare.md": "# \nx", "none.md": ""}
-    for name, text in {**texts, "other.txt": "# skip"}.items():
+    texts = {"a b.md": "intro\r# no\n## no\n#  Título\xa0\r\n# later\n", "plain.md": "#no", "bare.md": "# \nx"}
+    for name, text in {**texts, "empty.md": "", "other.txt": "# skip"}.items():
         (folder / name).write_bytes(text.encode())
     ids = column(index_markdown(store, str(folder)), "id")
     (folder / "plain.md").write_text("edited")

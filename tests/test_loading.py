@@ -26,9 +26,8 @@ def shop_files(tmp_path):
 
 
 def test_an_invalid_record_does_not_hide_a_later_valid_one(spark):
-    raw = records.raw_orders(
-        spark, {"order_approved_at": "n/a"}, {"order_status": " Shipped"}, {"order_status": "canceled"}, {"order_id": "O1"}
-    )
+    repeats = [{"order_approved_at": "n/a"}, {"order_status": " Shipped"}, {"order_status": "canceled"}]
+    raw = records.raw_orders(spark, *repeats, {"order_id": "O1"})
     assert rows(loading.load_orders(raw), "order_id", "order_status") == [("O1", "delivered"), ("o1", " Shipped")]
     assert rows(loading.repeated_orders(raw)) == [("o1", 3, "canceled", 2, " Shipped")]
 

@@ -10,6 +10,7 @@ from marketloop.plans import marts
 from marketloop.plans.sample import generate_sales
 from marketloop.queries import sales as sales_queries
 from marketloop.queries import warehouse
+from marketloop.sources.catalog import Catalog
 from marketloop.sources.datasets import small_frame
 from tests import records
 from tests.support import Stopped, column, connect, rows
@@ -47,13 +48,15 @@ def test_a_category_without_revenue_has_no_shares(spark):
     sold = items(spark, {"price": "5"}, {"product_id": "p2", "price": "-5"}, {"product_id": "unlisted"})
     categories = small_frame(spark, [("p1", ""), ("p2", "")], "product_id string, category string")
     leaders = sales.category_top_products(sold, categories, limit=1)
-    assert rows(leaders, "category", "product_id", "pct_of_category") == [("", "p1", None), ("unknown", "unlisted", 100.0)]
+    expected = [("", "p1", None), ("unknown", "unlisted", 100.0)]
+    assert rows(leaders, "category", "product_id", "pct_of_category") == expected
 
 
 def test_days_count_dates_while_punctuality_compares_instants(spark):
-    promise = {"order_purchase_timestamp": "2024-01-31 23:59:00", "order_estimated_delivery_date": "2024-02-01 00:00:00"}
+    times = {"order_purchase_timestamp": "2024-01-31 23:59:00", "order_estimated_delivery_date": "2024-02-01 00:00:00"}
     arrivals = {"a": "2024-02-01 00:00:00", "b": "2024-02-01 00:00:01", "c": ""}
-    placed = orders(spark, *({"order_id": key, "order_delivered_carrier_date": at, **promise} for key, at in arrivals.items()))
+    raw = [{"order_id": key, "order_delivered_carrier_date": at, **times} for key, at in arrivals.items()]
+    placed = orders(spark, *raw)
     assert rows(delivery.delivery_facts(placed), "order_id", "delivery_days", "on_time") == [
         ("a", 1, True),
         ("b", 1, False),
@@ -79,7 +82,8 @@ def test_reconciliation_does_not_multiply_items_and_payments(spark):
 
 
 def test_an_order_is_rated_once_by_its_last_whole_score(spark):
-    reviews = records.raw_reviews(spark, {}, {"review_score": "2", "review_comment_message": ""}, {"review_score": "3.5"})
+    wordless = {"review_score": "2", "review_comment_message": ""}
+    reviews = records.raw_reviews(spark, {}, wordless, {"review_score": "3.5"})
     card = sellers.seller_scorecard(orders(spark, {}), items(spark, {}, {}), reviews)
     assert rows(card) == [("s1", 20.0, 1, 1, 0, 1, 2.0, 2.0)]
 
@@ -112,6 +116,17 @@ def test_marts_are_built_without_insights_and_replaced_on_a_rerun(spark, store):
     assert rows(marts.previews(store)["top_products"]) == [(1, "p1", 12.5, 2)]
 
 
+def test_marts_can_be_built_from_and_into_the_spark_catalog(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE lake LOCATION '{tmp_path}'")
+    lake = Catalog(spark, "lake", str(tmp_path), "orc")
+    sources = {"orders": orders(spark, {}), "order_items": items(spark, {}), "order_payments": paid(spark, {})}
+    lake["top_sellers"].replace(spark.range(3))
+    for name, content in {**sources, "agent_insights": records.insights(spark, {})}.items():
+        lake[name].replace(content)
+    assert column(marts.build_marts(lake), "row_count") == [1] * 10
+    assert rows(spark.sql("SELECT seller_id, total_revenue FROM lake.top_sellers")) == [("s1", 10.0)]
+
+
 def test_deliveries_count_once_whether_they_overlap_repeat_or_stop(spark, store, stop_before):
     store["orders"].replace(orders(spark, {}, {"order_id": "old", "order_purchase_timestamp": "2020-05-05 00:00:00"}))
     first = records.raw_items(spark, {"line_no": 1}, {"line_no": 2}, {"line_no": 2})
@@ -145,7 +160,10 @@ def test_the_sample_depends_on_the_seed_and_not_on_partitioning(spark, store, mo
     monkeypatch.setattr(retail_sample, "ROWS_PER_TASK", 17)
     assert sample(42) == first != sample(43)
     for _, _, product, _, quantity, price, total, _, _ in first:
-        assert 90 <= price <= 110 and total == round(price * quantity, 2) if product == "lamp" else price is total is None
+        if product == "lamp":
+            assert 90 <= price <= 110 and total == round(price * quantity, 2)
+        else:
+            assert price is None and total is None
 
 
 def test_sample_draws_are_uniform_and_independent(spark, data_dir):

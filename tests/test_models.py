@@ -4,7 +4,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from marketloop.models.late_delivery import LateDeliveryModel, shipments
 from marketloop.models.opportunity_win import OpportunityWinModel
@@ -38,9 +37,11 @@ def test_the_stored_delivery_model_scores_alike_without_any_later_facts(spark, s
     saved = store[training.LATE_DELIVERY_MODEL]
     assert saved.version().notes["quality"]["area_under_roc"] > 0.7
 
-    at_purchase = orders.join(scored, "order_id").select("order_id", "order_purchase_timestamp", "order_estimated_delivery")
+    later = orders.join(scored, "order_id")
+    at_purchase = later.select("order_id", "order_purchase_timestamp", "order_estimated_delivery")
     again = LateDeliveryModel.load(saved).score(at_purchase, shipments(items, products))
-    assert column(again, "late_probability", "order_id") == pytest.approx(column(scored, "late_probability", "order_id"))
+    expected = column(scored, "late_probability", "order_id")
+    assert column(again, "late_probability", "order_id") == pytest.approx(expected)
 
 
 def test_review_scores_beat_the_mean(spark, data_dir):
@@ -89,4 +90,5 @@ def test_models_fall_back_when_there_is_nothing_to_tell_apart(spark, store):
     times = dict.fromkeys(["order_delivered_carrier_date", "order_estimated_delivery_date"], "2023-01-01 00:00:00")
     orders = loading.load_orders(records.raw_orders(spark, times))
     items, products = loading.valid_records(records.raw_items(spark), loading.ITEMS), table(spark, "raw_products", [])
-    assert rows(training.predict_late_deliveries(store, orders, items, products, date(2020, 1, 1))) == [("o1", False, 0.5)]
+    scored = training.predict_late_deliveries(store, orders, items, products, date(2020, 1, 1))
+    assert rows(scored) == [("o1", False, 0.5)]

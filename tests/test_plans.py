@@ -9,7 +9,8 @@ from marketloop.operators import retrieval
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import first_per_key, top_per_group
 from marketloop.operators.postings import SearchIndex, term_counts
-from marketloop.queries import catalog
+from marketloop.plans.indexing import StoredIndex
+from marketloop.queries import registry
 from tests import records
 
 # Reports that are one lazy plan, so that all of their work can be seen in it.
@@ -32,19 +33,19 @@ def nothing_is_small(configure):
 
 @pytest.mark.parametrize("name", SINGLE_PLAN)
 def test_no_forced_broadcast_no_single_task_and_no_python(spark, data_dir, nothing_is_small, name):
-    planned = plan(catalog.by_name()[name](spark, data_dir("sf0.001")))
+    planned = plan(registry.by_name()[name](spark, data_dir("sf0.001")))
     assert not re.findall("Broadcast|CartesianProduct|SinglePartition|EvalPython", planned)
 
 
 def test_the_sales_summary_reads_only_what_it_needs_and_shuffles_three_times(spark, data_dir, nothing_is_small):
-    planned = plan(catalog.by_name()["sales_summary"](spark, data_dir("sf0.001")))
+    planned = plan(registry.by_name()["sales_summary"](spark, data_dir("sf0.001")))
     assert planned.count("Exchange") == 3
     assert "order_delivered_customer_date" not in planned
     assert planned.count("Not(EqualTo(order_id,))") == 2
 
 
 def test_classifying_and_counting_terms_need_no_shuffle(spark, data_dir):
-    assert "Exchange" not in plan(catalog.by_name()["classify_texts"](spark, data_dir("sf0.001")))
+    assert "Exchange" not in plan(registry.by_name()["classify_texts"](spark, data_dir("sf0.001")))
     documents = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     planned = plan(term_counts(documents.selectExpr("doc_id AS id", "source AS title", "text AS content")))
     assert "Exchange" not in planned and planned.count("regexp_extract_all") == 1
@@ -71,6 +72,12 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregated_table(spark, nothing_is
     assert "skew=true" not in plan(plain) and "skew=true" in plan(guarded)
 
 
+def test_a_few_terms_are_pushed_into_the_scan_of_a_stored_index(spark, store, nothing_is_small):
+    index = StoredIndex(store).rebuild(records.documents(spark, {"a": "red lamp", "b": "blue rug"}))
+    asked = retrieval.asked_terms(index, records.questions(spark, "lamp or rug?"))
+    assert re.search(r"PushedFilters: .*In\(term, \[lamp,rug\]\)", plan(retrieval._asked_postings(index, asked)))
+
+
 def test_more_questions_with_common_words_cause_no_more_work_on_those_words(spark):
     index = SearchIndex.of(records.documents(spark, {str(n): f"the item rare{n}" for n in range(500)}))
     asked = retrieval.asked_terms(index, records.questions(spark, *(f"the item rare{n}" for n in range(500))))

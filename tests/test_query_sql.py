@@ -4,11 +4,11 @@ import inspect
 
 import pytest
 
-from marketloop.queries import catalog
+from marketloop.queries import registry
 from tests.datasets import run_ahead
 from tests.support import assert_matches_sql
 
-QUERIES = catalog.by_name()
+QUERIES = registry.by_name()
 SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
 

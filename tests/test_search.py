@@ -9,6 +9,7 @@ import pytest
 from marketloop.operators import retrieval
 from marketloop.operators.postings import SearchIndex
 from marketloop.operators.semantics import semantic_rerank
+from marketloop.plans.indexing import StoredIndex
 from marketloop.queries import search
 from tests import records
 from tests.support import column, connect, rows
@@ -76,9 +77,16 @@ def test_top_hits_are_exact(index, questions, limit):
     assert rows(retrieval.top_hits(index, questions, limit)) == hits_by_hand(limit)
 
 
+def test_a_stored_index_gives_the_same_hits_after_an_edit(spark, store, documents, questions):
+    stored = StoredIndex(store)
+    stored.rebuild(records.documents(spark, dict.fromkeys(list(TEXTS)[::2], "w0 stale")))
+    assert rows(retrieval.top_hits(stored.upload(documents), questions)) == hits_by_hand(10)
+
+
 def test_a_filter_applies_before_the_cut(index, questions, documents):
     allowed = [key for key, category in CATEGORIES.items() if category == "a"]
-    assert rows(retrieval.top_hits(index, questions, among=documents.where("category = 'a'"))) == hits_by_hand(10, allowed)
+    hits = retrieval.top_hits(index, questions, among=documents.where("category = 'a'"))
+    assert rows(hits) == hits_by_hand(10, allowed)
 
 
 def test_facets_count_each_matching_document_once(index, questions, documents):
@@ -112,7 +120,10 @@ def test_an_empty_corpus_has_no_hits(spark, questions):
 
 def test_reranking_finds_the_same_topic_in_another_language(spark):
     # Two made-up languages that never meet in a document and share only brand names.
-    topics = {"light": ["lamp bulb shade glow", "luz foco tela brilho"], "sound": ["speaker bass loud tone", "som grave alto tom"]}
+    topics = {
+        "light": ["lamp bulb shade glow", "luz foco tela brilho"],
+        "sound": ["speaker bass loud tone", "som grave alto tom"],
+    }
     draw, texts = random.Random(3), {}
     for topic, languages in topics.items():
         for number in range(80):

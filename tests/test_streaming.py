@@ -142,6 +142,7 @@ def test_late_texts_count_for_their_own_date_and_never_twice(spark, store, feed,
 
 def test_the_latest_crm_record_wins_whole(spark, store, feed, run):
     newest = records.crm_records(spark, {"seq": 9, "statecode": 2, "name": None}, {"seq": 8})
-    stream = feed("crm_opportunities").send(newest, records.crm_records(spark, {"seq": 1, "estimatedvalue": 5.0}), newest)
+    stale = records.crm_records(spark, {"seq": 1, "estimatedvalue": 5.0})
+    stream = feed("crm_opportunities").send(newest, stale, newest)
     run(lambda: signals.track_opportunities(stream, store, standard_rules(spark)), signals.OPPORTUNITY_STATE)
     assert rows(signals.opportunity_state(store)) == [("x", 9, "", "Unknown", "lost", 0.0, None, "losses", "Lost: ")]
