@@ -131,11 +131,11 @@ def knowledge_corpus(raw_products: DataFrame, translations: DataFrame | None, ra
     return product_documents(raw_products, translations).unionByName(review_documents(raw_reviews))
 
 
-def upload_changes(stored: DataFrame, upload: DataFrame) -> DataFrame:
-    """What an upload does to each id of either side: ``inserted``, ``replaced`` or ``kept``."""
-    both = stored.selectExpr("id", "true AS stored").join(upload.selectExpr("id", "true AS sent"), "id", "full")
-    change = "CASE WHEN stored AND sent THEN 'replaced' WHEN sent THEN 'inserted' ELSE 'kept' END AS change"
-    return both.selectExpr("id", change)
+def with_upload_change(after: DataFrame, before: DataFrame, upload: DataFrame) -> DataFrame:
+    """Add what an upload did to each document of the corpus: ``inserted``, ``replaced`` or ``kept`` it."""
+    sent = upload.select("id").join(before.selectExpr("id", "true AS known"), "id", "left")
+    changes = sent.selectExpr("id", "if(known, 'replaced', 'inserted') AS change")
+    return after.join(changes, "id", "left").fillna("kept", ["change"])
 
 
 @dataclass(frozen=True)

@@ -37,6 +37,10 @@ MAX_CHAINED_TERMS = 32
 # Up to this many asked terms become a filter on the scan, which then skips most of a sorted index.
 MAX_PUSHED_TERMS = 500
 
+# A term's postings meet its probes in slices of about this size. Adaptive execution cannot see that join's
+# skew, because it judges by input and a common term's postings are multiplied by its probes.
+POSTINGS_PER_SLICE = 20_000
+
 
 def top_hits(
     index: SearchIndex, questions: DataFrame, limit: int = HITS_PER_QUESTION, among: DataFrame | None = None
@@ -46,42 +50,43 @@ def top_hits(
     ``among`` restricts the hits to its ids, while term weights still come from the whole corpus. The hits
     are written down, so that a later join knows when they are few and need not shuffle the corpus for them.
     """
-    asked = asked_terms(index, questions)
-    weights = _term_weights(index, asked, among)
-    return materialize(_ranked(_candidates(asked, weights, limit, optimism=1.0), "call_id", limit))
+    return _search(index, questions, limit, among, optimism=1.0)
 
 
 def approximate_hits(
-    index: SearchIndex, questions: DataFrame, limit: int = HITS_PER_QUESTION, optimism: float = 0.5
+    index: SearchIndex, questions: DataFrame, limit: int = HITS_PER_QUESTION, optimism: float = 0.6
 ) -> DataFrame:
     """Nearly the best documents per question, as many as :func:`top_hits` gives and with their true relevance.
 
-    Exact search keeps a posting if it could reach the top when every commoner term adds its greatest
-    weight. Here those terms are expected to add only the share ``optimism`` of that (Broder et al., 2003),
-    which spares most postings of common words.
+    Exact search skips the probes of a question's commonest terms if their greatest weights together cannot
+    reach the top. Here those terms are expected to add only the share ``optimism`` of that (Broder et al.,
+    2003), so more of them are skipped. They still count towards the documents that rarer terms find.
     """
-    asked = asked_terms(index, questions)
-    weights = _term_weights(index, asked)
-    chosen = _ranked(_candidates(asked, weights, limit, optimism), "call_id", limit)
-    shared_terms = chosen.join(asked, "call_id").join(weights, ["term", "id"])
-    rescored = shared_terms.groupBy("call_id", "id").agg(F.sum("weight").alias("relevance"))
-    return _ranked(rescored, "call_id", limit)
+    return _search(index, questions, limit, None, optimism)
 
 
 def facet_counts(index: SearchIndex, questions: DataFrame, documents: DataFrame, facet: str = "category") -> DataFrame:
-    """For each question, how many documents of each ``facet`` value hold any of its terms."""
+    """For each question, how many documents of each ``facet`` value hold any of its terms.
+
+    A document is counted by the probe of the commonest asked term that it holds, so the counts add up.
+    """
     asked = asked_terms(index, questions)
-    postings = materialize(_asked_postings(index, asked).select("term", "id"))
+    postings = materialize(_asked_postings(index, asked).select("term", "slice", "id"))
     uses = _probe_uses(asked.selectExpr("*", "0D AS best", "0D AS assured"))
     held = postings.groupBy("id").agg(F.collect_list("term").alias("held")).join(documents.select("id", facet), "id")
-    found = postings.join(_probes(uses), "term").join(held, "id").where("NOT arrays_overlap(held, commoner)")
+    found = _probed(postings, uses).join(held, "id").where("NOT arrays_overlap(held, commoner)")
     per_probe = found.select("probe", "id", facet).distinct().groupBy("probe", facet).count()
     return _per_question(uses, per_probe).groupBy("call_id", facet).agg(F.sum("count").alias("doc_count"))
 
 
 def asked_terms(index: SearchIndex, questions: DataFrame) -> DataFrame:
-    """One row per ``call_id`` and distinct ``term`` of its question that the index knows, with the term's ``df``."""
-    terms = questions.select("call_id", F.explode(F.array_distinct(tokens("question"))).alias("term"))
+    """One row per ``call_id`` and distinct ``term`` of its question that the index knows, with the term's ``df``.
+
+    Questions made of the same terms have the same ``wording``.
+    """
+    worded = questions.select("call_id", F.sort_array(F.array_distinct(tokens("question"))).alias("terms"))
+    keyed = worded.withColumn("wording", F.expr("unhex(sha1(concat_ws(' ', terms)))"))
+    terms = keyed.select("call_id", "wording", F.explode_outer("terms").alias("term"))
     return materialize(lookup_join(terms, index.vocabulary.select("term", "df"), "term"))
 
 
@@ -90,72 +95,96 @@ def idf_sql(index: SearchIndex) -> str:
     return f"ln(1 + ({index.document_count}D - df + 0.5D) / (df + 0.5D))"
 
 
+def _search(
+    index: SearchIndex, questions: DataFrame, limit: int, among: DataFrame | None, optimism: float
+) -> DataFrame:
+    """Find each probe's best documents, and then each question's best among those of its probes.
+
+    A probe scores a document in full if the document holds none of the question's rarer terms, and too low
+    otherwise. So a document that misses its own probe's best ``limit`` cannot be among the question's.
+    """
+    asked = asked_terms(index, questions)
+    weights = _term_weights(index, asked, among)
+    uses = _probe_uses(lookup_join(asked, _term_bounds(weights, limit), "term"), optimism)
+
+    promising = _probed(weights, uses).where("weight >= needed")
+    scored = _with_commoner_weight(promising, weights).groupBy("probe", "id")
+    per_probe = _ranked(scored.agg(F.expr("max(from_commoner) + sum(weight) AS relevance")), "probe", limit)
+
+    offers = _per_question(uses, per_probe).groupBy("call_id", "id").agg(F.max("relevance").alias("relevance"))
+    return materialize(_ranked(offers, "call_id", limit))
+
+
 def _asked_postings(index: SearchIndex, asked: DataFrame) -> DataFrame:
     postings, terms = index.postings, asked.select("term", "df").distinct()
     if index.sorted_by_term and len(few := terms.take(MAX_PUSHED_TERMS + 1)) <= MAX_PUSHED_TERMS:
         postings = postings.where(F.col("term").isin([row.term for row in few]))
-    return lookup_join(postings, terms, "term")
+    in_slice = F.expr(f"pmod(xxhash64(id), df DIV {POSTINGS_PER_SLICE} + 1)")
+    return lookup_join(postings, terms, "term").withColumn("slice", in_slice)
 
 
-def _term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def _term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None) -> DataFrame:
     """What each asked term adds to the relevance of each document that holds it."""
     postings = _asked_postings(index, asked)
     if among is not None:
         postings = postings.join(among.select("id"), "id", "left_semi")
     length_norm = f"{1 - BM25_B}D + {BM25_B}D * doc_length / {index.mean_length!r}D"
     weight = f"{idf_sql(index)} * tf * {BM25_K1 + 1}D / (tf + {BM25_K1}D * ({length_norm})) AS weight"
-    return materialize(postings.selectExpr("term", "id", weight))
+    return materialize(postings.selectExpr("term", "slice", "id", weight))
 
 
-def _candidates(asked: DataFrame, weights: DataFrame, limit: int, optimism: float) -> DataFrame:
-    """A few documents per question, among them its best ones with their full relevance.
-
-    A probe scores a document in full if the document holds none of the question's rarer terms, and too low
-    otherwise. So a document that misses its own probe's best ``limit`` cannot be among the question's.
-    """
+def _term_bounds(weights: DataFrame, limit: int) -> DataFrame:
+    """Each term's ``best`` weight, and the relevance that it alone has ``assured`` for a full list of hits."""
     heaviest = top_per_group(weights, "term", [F.desc("weight")], limit).groupBy("term")
-    bounds = heaviest.agg(
-        F.expr(f"max(weight) * {optimism!r}D AS best"),
-        F.expr(f"max(if(position = {limit}, weight, 0)) AS assured"),
-    )
-    uses = _probe_uses(lookup_join(asked, bounds, "term"))
-    promising = weights.join(_probes(uses), "term").where("weight >= needed")
-    held = weights.groupBy("id").agg(F.expr("map_from_entries(collect_list(struct(term, weight))) AS held"))
-    score = "aggregate(commoner, 0D, (total, other) -> total + nvl(try_element_at(held, other), 0)) + weight"
-    scored = promising.join(held, "id").groupBy("probe", "id").agg(F.expr(f"sum({score}) AS relevance"))
-    offers = _per_question(uses, _ranked(scored, "probe", limit))
-    return offers.groupBy("call_id", "id").agg(F.max("relevance").alias("relevance"))
+    return heaviest.agg(F.max("weight").alias("best"), F.expr(f"max(if(position = {limit}, weight, 0)) AS assured"))
 
 
-def _probe_uses(asked: DataFrame) -> DataFrame:
-    """One row per question and known term: its ``probe``, the ``commoner`` terms and the weight ``needed``.
+def _probe_uses(asked: DataFrame, optimism: float = 1.0) -> DataFrame:
+    """One row per question and term worth probing: its ``probe``, the ``commoner`` terms and the weight ``needed``.
 
-    Each asked term comes with its ``best`` weight, and the relevance that it alone has ``assured`` for a
-    full list of hits. A posting matters only if it can reach the question's greatest assured relevance
-    with the help of the commoner terms.
+    The threshold is the greatest relevance that any of the question's terms has assured. The commonest terms
+    are skipped while they cannot reach it together, and a posting of any other term is needed only if it can
+    reach the threshold with their help.
     """
-    lines = asked.groupBy("call_id").agg(
-        F.expr("sort_array(collect_list(struct(-df AS rarity, term, best))) AS line"),
-        F.expr(f"max(assured) - 2E-{RANK_DECIMALS} AS threshold"),
+    question = "PARTITION BY call_id"
+    up_to_here = f"{question} ORDER BY df DESC, term"
+    lined_up = asked.selectExpr(
+        "*",
+        f"count(*) OVER ({question}) <= {MAX_CHAINED_TERMS} AS chained",
+        f"max(assured) OVER ({question}) - 2E-{RANK_DECIMALS} AS threshold",
+        f"row_number() OVER ({up_to_here}) AS place",
+        f"sum(best) OVER ({up_to_here}) AS reach",
+        f"max(assured) OVER ({up_to_here}) AS assured_so_far",
+    )
+    skipped = f"greatest({optimism!r}D * reach, assured_so_far) < threshold AND place <= {MAX_CHAINED_TERMS}"
+    before = f"{up_to_here} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    described = lined_up.withColumn("skipped", F.expr(skipped)).selectExpr(
+        "*", f"collect_list(if(chained OR skipped, term, NULL)) OVER ({before}) AS commoner"
     )
-    chained = """transform(line, (entry, i) -> struct(
-        entry.term AS term,
-        slice(line.term, 1, i) AS commoner,
-        aggregate(slice(line.best, 1, i), threshold, (gap, best) -> gap - best) AS needed,
-        true AS opens_probe))"""
-    one_by_one = """transform(line, (entry, i) -> struct(
-        entry.term AS term, array() AS commoner, 0D AS needed, i = 0 AS opens_probe))"""
-    whole = f"if(size(line) > {MAX_CHAINED_TERMS}, sha1(concat_ws(' ', line.term)), NULL)"
-    uses = lines.withColumn("whole", F.expr(whole)).selectExpr(
-        "call_id", "whole", f"inline(if(whole IS NULL, {chained}, {one_by_one}))"
+    uses = described.where("NOT skipped").selectExpr(
+        "call_id",
+        "if(chained, unhex(sha1(concat_ws(' ', commoner, term))), wording) AS probe",
+        "place = size(commoner) + 1 AS opens_probe",
+        "term",
+        "df",
+        "commoner",
+        "if(chained, threshold - (reach - best), 0) AS needed",
     )
-    probe = F.expr("unhex(coalesce(whole, sha1(concat_ws(' ', commoner, term))))")
-    return materialize(uses.withColumn("probe", probe).drop("whole"))
+    return materialize(uses)
 
 
-def _probes(uses: DataFrame) -> DataFrame:
-    """Each probe once, as demanding as the least demanding question that uses it."""
-    return uses.groupBy("probe", "term", "commoner").agg(F.min("needed").alias("needed"))
+def _probed(postings: DataFrame, uses: DataFrame) -> DataFrame:
+    """Pair postings with their term's probes. Each probe comes once, asking no more than any of its questions."""
+    probes = uses.groupBy("probe", "term", "df", "commoner").agg(F.min("needed").alias("needed"))
+    per_slice = probes.withColumn("slice", F.expr(f"explode(sequence(0, df DIV {POSTINGS_PER_SLICE}))"))
+    return postings.join(per_slice.drop("df"), ["term", "slice"])
+
+
+def _with_commoner_weight(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add what the probe's commoner terms weigh in the document, as ``from_commoner``."""
+    held = weights.groupBy("id").agg(F.expr("map_from_entries(collect_list(struct(term, weight))) AS held"))
+    total = "aggregate(commoner, 0D, (total, other) -> total + nvl(try_element_at(held, other), 0))"
+    return pairs.join(held, "id").withColumn("from_commoner", F.expr(total))
 
 
 def _per_question(uses: DataFrame, per_probe: DataFrame) -> DataFrame:

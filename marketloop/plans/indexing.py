@@ -45,10 +45,21 @@ def index_shop_files(
     return small_frame(spark, report, "doc_type string, documents bigint, rejected bigint")
 
 
+def upsert_documents(store: Store, upload: DataFrame, name: str = CORPUS) -> DataFrame:
+    """Merge documents with distinct ids into a corpus in one step; return it with the ``change`` to each."""
+    documents = corpus_table(store, name)
+    before = documents.read() if store[name].exists() else upload.limit(0)
+    documents.upsert(upload)
+    return corpus.with_upload_change(documents.read(), before, upload)
+
+
 def index_markdown(store: Store, folder: str, name: str = FILE_DOCUMENTS) -> DataFrame:
-    """Upsert a folder's Markdown files into a document table, and return that table."""
+    """Upsert a folder's Markdown files into a document table, and return that table.
+
+    The documents are rebalanced on the way, so that many small inputs do not become many small table files.
+    """
     documents = corpus_table(store, name)
-    documents.upsert(read_markdown(store.spark, folder))
+    documents.upsert(read_markdown(store.spark, folder).hint("rebalance"))
     return documents.read()
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloop.sources import files
+from marketloop.sources.csv_files import read_csv
 from marketloop.sources.datasets import small_frame
 from marketloop.sources.scratch import materialize
+from marketloop.sources.store import row_counts
 
 COPY_BLOCK_BYTES = 4 << 20
 TASKS_PER_CORE = 4
@@ -45,3 +48,13 @@ def land_files(spark: SparkSession, drop_folder: str, landing_folder: str) -> Da
     tasks = max(1, min(len(names), TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
     work = small_frame(spark, names, "file_name string").repartition(tasks)
     return materialize(work.mapInArrow(copy, "file_name string, bytes bigint"))
+
+
+def landing_report(manifest: DataFrame, landing_folder: str, datasets: Sequence[str]) -> DataFrame:
+    """What arrived of each dataset, whose name starts its files' names: files, bytes and records read back."""
+    dataset = F.coalesce(*(F.when(F.col("file_name").startswith(name), name) for name in datasets))
+    sizes = manifest.groupBy(dataset.alias("dataset")).agg(
+        F.count("*").alias("file_count"), F.sum("bytes").alias("total_bytes")
+    )
+    records = row_counts({name: read_csv(manifest.sparkSession, landing_folder, name) for name in datasets})
+    return sizes.join(records.withColumnRenamed("table_name", "dataset"), "dataset")

@@ -14,7 +14,8 @@ HEADING_LINE = r"(?md)^# .*"
 def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
     """One document per non-empty ``*.md`` file, titled by its first top-level heading or else its name.
 
-    The id comes from the file name, so it stays the same when the folder is read again or moved.
+    The id comes from the file name, so it stays the same when the folder is read again or moved. The
+    documents also have the fields of the shop corpus, so they can be filtered and put into prompts alike.
     """
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(folder).where("length > 0")
     texts = found.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS content", "path")
@@ -25,4 +26,8 @@ def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(strip(heading), "file_name").alias("title"),
         "content",
         F.col("path").alias("metadata_storage_path"),
+        F.lit("file").alias("doc_type"),
+        F.lit("file").alias("category"),
+        F.lit(0.0).alias("score"),
+        F.col("file_name").alias("source_file"),
     )

@@ -5,7 +5,7 @@ import pytest
 from marketloop.operators import corpus
 from marketloop.operators.corpus import DocumentFilter
 from marketloop.operators.postings import SearchIndex
-from marketloop.plans.indexing import StoredIndex, corpus_table, index_shop_files
+from marketloop.plans.indexing import StoredIndex, corpus_table, index_shop_files, upsert_documents
 from tests import records
 from tests.support import Stopped, column, rows, table
 
@@ -76,9 +76,15 @@ def test_indexing_files_upserts_and_sets_bad_scores_aside(store, tmp_path):
     assert rows(stored, "category", "score") == [("luz", 0.0), ("review", 1.0), ("review", 3.0)]
 
 
-def test_an_upload_reports_what_it_does_to_each_document(spark):
-    stored, upload = records.documents(spark, {"a": "x", "b": "x"}), records.documents(spark, {"b": "x", "c": "x"})
-    assert rows(corpus.upload_changes(stored, upload)) == [("a", "kept"), ("b", "replaced"), ("c", "inserted")]
+def test_an_upload_shows_whole_or_not_at_all_and_reports_each_change(spark, store, stop_before):
+    first, second = records.documents(spark, {"a": "x", "b": "x"}), records.documents(spark, {"b": "y", "c": "y"})
+    assert column(upsert_documents(store, first), "change") == ["inserted"] * 2
+    stop_before("corpus")
+    with pytest.raises(Stopped):
+        upsert_documents(store, second)
+    assert rows(corpus_table(store).read()) == rows(first)
+    merged = rows(upsert_documents(store, second), "id", "content", "change")
+    assert merged == [("a", "x", "kept"), ("b", "y", "replaced"), ("c", "y", "inserted")]
 
 
 def contents(index):

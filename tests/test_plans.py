@@ -81,5 +81,5 @@ def test_a_few_terms_are_pushed_into_the_scan_of_a_stored_index(spark, store, no
 def test_more_questions_with_common_words_cause_no_more_work_on_those_words(spark):
     index = SearchIndex.of(records.documents(spark, {str(n): f"the item rare{n}" for n in range(500)}))
     asked = retrieval.asked_terms(index, records.questions(spark, *(f"the item rare{n}" for n in range(500))))
-    probes = retrieval._probes(retrieval._probe_uses(asked.withColumns({"best": F.lit(0.0), "assured": F.lit(0.0)})))
-    assert index.postings.join(probes, "term").count() == index.postings.count()
+    unpruned = retrieval._probe_uses(asked.withColumns({"best": F.lit(0.0), "assured": F.lit(0.0)}))
+    assert retrieval._probed(retrieval._asked_postings(index, asked), unpruned).count() == index.postings.count()

@@ -57,6 +57,11 @@ def hits_by_hand(limit, allowed=TEXTS):
     ]
 
 
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    monkeypatch.setattr(retrieval, "POSTINGS_PER_SLICE", 50)
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     return records.documents(spark, TEXTS, CATEGORIES)
