@@ -3,17 +3,21 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloop import schemas
 from marketloop.operators import logs, retrieval
 from marketloop.operators.answers import quoted_answers
+from marketloop.operators.corpus import translate_categories
 from marketloop.operators.keywords import standard_rules
 from marketloop.operators.opportunities import USUAL_LISTING, flatten
 from marketloop.operators.retail_sample import product_dimension
-from marketloop.plans import advisor, indexing, sales_team
+from marketloop.plans import advisor, analyst, indexing, sales_team
 from marketloop.plans.cycle import run_cycle
 from marketloop.plans.extract import extract_order_tables
 from marketloop.plans.marts import build_marts, refresh_sales_summary
@@ -29,6 +33,12 @@ from marketloop.sources.json_files import read_crm_pages
 from marketloop.sources.landing import land_files
 from marketloop.sources.outbox import insight_log, result_log
 from marketloop.sources.store import Store, row_counts
+from marketloop.sources.views import current_tables, register_views
+from marketloop.streaming.agents import ingest_calls
+from marketloop.streaming.orders import load_orders
+from marketloop.streaming.runner import read_stream
+from marketloop.streaming.search import index_reviews
+from marketloop.streaming.signals import count_signals, track_opportunities
 
 SHOWN_ROWS = 100
 SHOWN_WIDTH = 100
@@ -89,7 +99,30 @@ def answer(spark: SparkSession, calls: DataFrame, store: Store, quote: bool = Fa
 
 def write_back(spark: SparkSession, calls: DataFrame, store: Store) -> str:
     """Log the successful analyst calls as analytical results."""
-    return f"{advisor.append_results(store, calls)} results logged"
+    return f"{analyst.append_results(store, calls)} results logged"
+
+
+def ask(spark: SparkSession, store: Store, question: str) -> str:
+    """Ask the advisor one question. The answer quotes the indexed corpus and is logged as an insight."""
+    call = _new_call(spark, "advisor", question)
+    answer(spark, call, store, quote=True)
+    return insight_log(store).logged_calls().join(call, "call_id", "left_semi").first().answer
+
+
+def analyse(
+    spark: SparkSession, transactional: Store, analytical: Store, question: str, data_folder: str | None = None
+) -> str:
+    """Ask the analyst one question and log the result. Categories come from the data folder's product files."""
+    categories = translate_categories(*indexing.read_product_files(spark, data_folder)) if data_folder else None
+    call = _new_call(spark, "analyst", question)
+    return analyst.answer_and_write_back(transactional, analytical, call, categories).first().answer
+
+
+def _new_call(spark: SparkSession, kind: str, question: str) -> DataFrame:
+    if not question.strip():
+        raise SystemExit("The question is blank")
+    call = (time.time_ns(), datetime.now(timezone.utc), kind, "command-line", question, None, None, None)
+    return small_frame(spark, [call], schemas.AGENT_CALLS)
 
 
 def recent_insights(spark: SparkSession, store: Store, limit: int = 20) -> DataFrame:
@@ -125,13 +158,13 @@ def refresh(spark: SparkSession, delivery_folder: str, store: Store) -> DataFram
 
 def tables(spark: SparkSession, store: Store) -> DataFrame | str:
     """List a store's tables with their sizes."""
-    names = store.names()
-    return row_counts({name: store[name].read() for name in names}) if names else "The store has no tables"
+    found = current_tables(store)
+    return row_counts(found) if found else "The store has no tables"
 
 
 def sql(spark: SparkSession, store: Store, statement: str) -> DataFrame:
     """Run Spark SQL over a store's tables."""
-    store.register_views()
+    register_views(store)
     return spark.sql(statement)
 
 
@@ -183,13 +216,31 @@ def digest(
     return sales_team.export_daily_digest(_from_pages(spark, pages), standard_rules(spark, rivals), out, day)
 
 
+def stream(
+    spark: SparkSession, table: str, folder: str, store: Store, every: str | None = None, rivals: Sequence[str] = ()
+) -> str:
+    """Take in the Parquet files of a table that have arrived in a folder, once or --every so often."""
+    rules = standard_rules(spark, rivals)
+    jobs = {
+        "agent_calls": ingest_calls,
+        "raw_orders": load_orders,
+        "raw_reviews": index_reviews,
+        "work_texts": partial(count_signals, rules=rules),
+        "crm_opportunities": partial(track_opportunities, rules=rules),
+    }
+    if table not in jobs:
+        raise SystemExit(f"No stream for {table!r}. Choose from: {', '.join(jobs)}")
+    jobs[table](read_stream(spark, folder, table), store, every=every).awaitTermination()
+    return f"{table} is up to date"
+
+
 def _from_pages(spark: SparkSession, folder: str) -> DataFrame:
     return flatten(read_crm_pages(spark, folder, page_per_file=True, numbered=False))
 
 
 COMMANDS = (
-    query, land, reload, index, index_markdown, search, answer, write_back, recent_insights, recent_results,
-    sync, extract, marts, refresh, tables, sql, cycle, sample, opportunities, signals, digest,
+    query, land, reload, index, index_markdown, search, answer, write_back, ask, analyse, recent_insights,
+    recent_results, sync, extract, marts, refresh, tables, sql, cycle, sample, opportunities, signals, digest, stream,
 )
 
 

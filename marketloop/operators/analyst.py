@@ -117,7 +117,7 @@ def answer_business_questions(
         "payments": of_orders(payments, orders),
         "insights": insights,
     }
-    asked = materialize(with_request(questions.select("call_id", "question")))
+    asked = materialize(_with_request(questions.select("call_id", "question")))
     requests = asked.where("topic IS NOT NULL").select(*REQUEST, "shape", "measure").distinct()
     names = {row.topic for row in requests.select("topic").distinct().collect()}
     figures = _figures([topic for topic in TOPICS if topic.name in names] or TOPICS[:1], sources)
@@ -134,7 +134,14 @@ def answer_business_questions(
     )
 
 
-def with_request(questions: DataFrame) -> DataFrame:
+def as_replies(answers: DataFrame) -> DataFrame:
+    """Each answer as the JSON ``reply`` of an analyst call. A question without an answer gets an ``error``."""
+    answered = F.to_json(F.struct("answer", "topic", "share_pct", "trend", "figures"))
+    failed = F.to_json(F.struct(F.col("status").alias("error")))
+    return answers.select("call_id", F.when(F.col("status") == "answered", answered).otherwise(failed).alias("reply"))
+
+
+def _with_request(questions: DataFrame) -> DataFrame:
     """Add what each question asks for: ``topic`` (null if none fits), category ``subject`` and ``number``."""
     text = F.lower("question")
 

@@ -1,4 +1,4 @@
-"""The advisor's and the analyst's work on the transactional logs.
+"""The advisor: from questions to prompts, and from answers to the insight log.
 
 Each job writes its output first and sets flags afterwards, and it skips the calls that its output already
 holds. Running it again after a stop therefore finishes the work without repeating any.
@@ -29,11 +29,6 @@ def append_insights(store: Store, calls: DataFrame) -> int:
     return insight_log(store).append(logs.insight_entries(logs.questions(calls)))
 
 
-def append_results(store: Store, calls: DataFrame) -> int:
-    """Log the analyst calls that succeeded, and return how many were new."""
-    return result_log(store).append(logs.result_entries(calls))
-
-
 def grounded_prompts(questions: DataFrame, documents: DataFrame, index: SearchIndex, pending: DataFrame) -> DataFrame:
     """The questions with their ``prompt``, the ``source_docs`` and ``result_ids`` in it, and ``enriched``."""
     steps = [lambda: top_hits(index, questions), lambda: prompts.enrichment_blocks(questions, pending)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloop.operators.loading import ORDER_TABLES
-from marketloop.plans import advisor
+from marketloop.plans import advisor, analyst
 from marketloop.plans.indexing import corpus_table, index_shop_files
 from marketloop.plans.marts import MARTS, build_marts
 from marketloop.plans.reload import reload_tables
@@ -40,7 +40,7 @@ def run_cycle(
     if failed := sync_tables(transactional, analytical).where("status = 'error'").collect():
         raise RuntimeError(f"Could not sync {[row.table_name for row in failed]}")
     build_marts(analytical)
-    advisor.append_results(transactional, calls)
+    analyst.append_results(transactional, calls)
 
     next_question = spark.range(cycle_no, cycle_no + 1).selectExpr("id AS call_id", "current_timestamp() AS called_at")
     put_by = advisor.consume_results(transactional, next_question, NEXT_ENRICHMENT).where(f"call_id = {cycle_no}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloop.operators import corpus
@@ -25,6 +25,14 @@ def corpus_table(store: Store, name: str = CORPUS) -> KeyedTable:
     return KeyedTable(store[name], "id")
 
 
+def read_product_files(
+    spark: SparkSession, folder: str, products: str = FILE_PREFIXES[0], translations: str = FILE_PREFIXES[1]
+) -> tuple[DataFrame, DataFrame | None]:
+    """A folder's raw products, and its category translations if it has any."""
+    translated = find_csv(spark, folder, translations)
+    return read_records(spark, folder, products), read_records(spark, folder, translations) if translated else None
+
+
 def index_shop_files(
     store: Store, input_folder: str, name: str = CORPUS, prefixes: tuple[str, str, str] = FILE_PREFIXES
 ) -> DataFrame:
@@ -33,9 +41,8 @@ def index_shop_files(
     The translation file is optional. Reviews whose score cannot be read are set aside in ``<name>_rejected``.
     """
     spark, (product_files, translation_files, review_files) = store.spark, prefixes
-    translated = find_csv(spark, input_folder, translation_files)
-    translations = read_records(spark, input_folder, translation_files) if translated else None
-    products, reviews = (read_records(spark, input_folder, prefix) for prefix in (product_files, review_files))
+    products, translations = read_product_files(spark, input_folder, product_files, translation_files)
+    reviews = read_records(spark, input_folder, review_files)
 
     documents = corpus_table(store, name)
     product_count = documents.upsert(corpus.product_documents(products, translations, f"{product_files}.csv"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloop.functions.dates import utc_date
 from marketloop.operators import logs, usage
-from marketloop.plans import advisor
+from marketloop.plans import advisor, analyst
 from marketloop.queries.corpus import CORPUS_SQL
 from marketloop.queries.inputs import Inputs
 from marketloop.sources.outbox import insight_log, result_log
@@ -68,7 +68,7 @@ def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the successful analyst calls, and return the rows that the result log gained."""
     inputs = Inputs(spark, data_dir)
     store = inputs.store_with_logs()
-    advisor.append_results(store, inputs["agent_calls"])
+    analyst.append_results(store, inputs["agent_calls"])
     return result_log(store).logged_calls()
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from marketloop.operators.analyst import answer_business_questions
 from marketloop.operators.answers import quoted_answers
-from marketloop.plans import advisor
+from marketloop.plans import advisor, analyst
 from marketloop.queries.agents import APPEND_INSIGHTS_SQL, QUESTIONS_SQL
 from marketloop.queries.inputs import Inputs
 from marketloop.queries.search import SEARCH_CONTEXT_SQL, SEARCH_TOPK_SQL, searchable
-from marketloop.sources.outbox import insight_log
+from marketloop.sources.outbox import insight_log, result_log
 from marketloop.sources.scratch import materialize
+from marketloop.sources.store import Store
 
 
 def enrichment_block(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,15 @@ def answer_analytics_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_back_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the analyst's questions from the tables, not from recorded replies, and return the results logged."""
+    inputs, analytical = Inputs(spark, data_dir), Store.temporary(spark)
+    transactional = inputs.store_with_logs()
+    inputs.write_mart_sources(analytical)
+    analyst.answer_and_write_back(transactional, analytical, inputs["agent_calls"], inputs.categories())
+    return result_log(transactional).logged_calls()
+
+
 ENRICHMENT_BLOCK_SQL = rf"""
 SELECT call_id, coalesce(list(id ORDER BY place) FILTER (id IS NOT NULL), []) AS result_ids,
        coalesce(E'\n\nRecent analytical insights:\n'

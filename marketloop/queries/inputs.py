@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloop import schemas
 from marketloop.operators import corpus, loading, logs
 from marketloop.operators.opportunities import flatten
 from marketloop.session import side_by_side
@@ -78,3 +79,8 @@ class Inputs:
             store[name].replace(loading.with_serial_ids(loaded) if serial_ids else loaded.drop("line_no"))
 
         side_by_side(self.spark, write, records)
+
+    def write_mart_sources(self, store: Store) -> None:
+        """Give an analytical store the three order tables and the whole insight log."""
+        self.write_order_tables(store)
+        store["agent_insights"].adopt(dataset_path(self.data_dir, "agent_insights"), schemas.AGENT_INSIGHTS)

@@ -9,12 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloop import schemas
 from marketloop.operators import retail_sample
 from marketloop.plans import marts, sample, sync
 from marketloop.queries import agents, delivery, loading, payments, sales
 from marketloop.queries.inputs import Inputs
-from marketloop.sources.datasets import dataset_path
 from marketloop.sources.outbox import insight_log
 from marketloop.sources.store import Store
 
@@ -22,8 +20,7 @@ from marketloop.sources.store import Store
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all six marts from the loaded tables and the insight log, and return the size of each table."""
     store = Store.temporary(spark)
-    Inputs(spark, data_dir).write_order_tables(store)
-    store[sync.INSIGHTS].adopt(dataset_path(data_dir, "agent_insights"), schemas.AGENT_INSIGHTS)
+    Inputs(spark, data_dir).write_mart_sources(store)
     return marts.build_marts(store)
 
 

@@ -43,6 +43,11 @@ class CatalogTable:
         return self.catalog.spark.table(self.full_name)
 
     def replace(self, rows: DataFrame) -> None:
-        """Write the rows to a new folder and make the name an external table over it."""
+        """Write the rows to a new folder and make the name an external table over it.
+
+        A managed table is refused, because Spark would delete its files before the new ones are written.
+        """
+        if self.exists() and self.catalog.spark.catalog.getTable(self.full_name).tableType == "MANAGED":
+            raise ValueError(f"{self.full_name} is a managed table; drop it first or choose another namespace")
         folder = new_folder(self.catalog.folder, self.name)
         rows.write.saveAsTable(self.full_name, self.catalog.file_format, "overwrite", path=folder)

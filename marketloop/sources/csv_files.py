@@ -87,7 +87,7 @@ def _headers(spark: SparkSession, paths: Sequence[str]) -> Iterable[tuple[str, s
     """Each of a folder's files with its first line. Where there are many files, tasks fetch the lines."""
     if len(paths) <= FEW_FILES:
         return zip(paths, side_by_side(spark, partial(files.first_line, spark), paths))
-    system, folder = files.for_tasks(paths[0].rpartition("/")[0])
+    system, folder = files.for_tasks(spark, paths[0].rpartition("/")[0])
 
     @F.udf("string", useArrow=True)
     def header(path):

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import datetime, timezone
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -19,13 +18,6 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def for_tasks(location: str) -> tuple[fs.FileSystem, str]:
-    """A location as an Arrow file system and a path on it, which Python tasks can use without the JVM."""
-    if "://" not in location:
-        return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def new_folder(parent: str, label: str) -> str:
     """A path under ``parent`` that no earlier run has used. Writing there never overwrites anything."""
     return f"{parent.rstrip('/')}/{label}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -48,6 +40,14 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def for_tasks(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
+    """A location as an Arrow file system and a path on it, which Python tasks can use without the JVM."""
+    scheme, _, rest = qualified(spark, location).partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """A file's length in bytes."""
     system, path = _resolve(spark, unquote(uri))

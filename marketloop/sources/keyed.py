@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketloop.operators.ordering import last_per_key
 from marketloop.sources.store import Table
 
 UPLOAD_NO = "upload_no"
+KEYED_BY = "keyed_by"
 MIN_PARTS_TO_COMPACT = 8
 
 
@@ -25,11 +27,16 @@ class KeyedTable:
         self.key = key
         self.newest_by = newest_by
 
+    def create(self, schema: StructType | str) -> KeyedTable:
+        """Make the table, empty, unless it exists. It notes how it is keyed, so that any reader can settle it."""
+        self.table.create(schema, {KEYED_BY: [self.key, self.newest_by]})
+        return self
+
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace rows, which must have distinct keys, and return their number."""
         if self.newest_by == UPLOAD_NO:
             rows = rows.withColumn(UPLOAD_NO, F.lit(self.table.version().number + 1).cast("bigint"))
-        count = self.table.append(rows)
+        count = self.create(rows.schema).table.append(rows)
         sizes = list(self.table.version().parts.values())
         if len(sizes) >= MIN_PARTS_TO_COMPACT and sum(sizes[1:]) >= sizes[0]:
             self.compact()
@@ -41,7 +48,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table without its superseded rows."""
-        self.table.replace(self._settled())
+        self.table.replace(self._settled(), self.table.version().notes)
 
     def _settled(self) -> DataFrame:
         parts = list(self.table.version().parts)

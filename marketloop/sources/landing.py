@@ -27,8 +27,8 @@ def land_files(spark: SparkSession, drop_folder: str, landing_folder: str) -> Da
     Executors stream the files in blocks, so size is no limit. Each copy takes its name only when it is
     complete, replacing an older copy; a lost or repeated task therefore leaves no half file behind.
     """
-    source, source_dir = files.for_tasks(drop_folder)
-    target, target_dir = files.for_tasks(landing_folder)
+    source, source_dir = files.for_tasks(spark, drop_folder)
+    target, target_dir = files.for_tasks(spark, landing_folder)
     if source.get_file_info(source_dir).type != fs.FileType.Directory:
         raise FileNotFoundError(f"The drop folder {drop_folder} does not exist")
     target.create_dir(target_dir)

@@ -64,10 +64,10 @@ class Table:
         folders = [self._located(part) for part in (version.parts if parts is None else parts)]
         return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
-    def create(self, schema: StructType | str) -> Table:
+    def create(self, schema: StructType | str, notes: Mapping[str, object] | None = None) -> Table:
         """Make the table, empty, unless it exists."""
         if not self.exists():
-            self._publish(Version(1, as_struct(schema).toNullable().jsonValue()))
+            self._publish(Version(1, as_struct(schema).toNullable().jsonValue(), notes=dict(notes or {})))
         return self
 
     def adopt(self, location: str, schema: StructType | str) -> None:
@@ -161,13 +161,6 @@ class Store:
         found = (folder.rpartition("/")[2] for folder in folders)
         return [name for name in found if self[name].exists()]
 
-    def register_views(self) -> list[str]:
-        """Make each table's current version available to ``spark.sql`` under its name."""
-        names = self.names()
-        for name in names:
-            self[name].read().createOrReplaceTempView(name)
-        return names
-
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named frame: ``table_name`` and ``row_count``."""

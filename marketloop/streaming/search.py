@@ -30,8 +30,7 @@ def index_reviews(raw_reviews: DataFrame, store: Store, every: str | None = None
     def rendered(reviews: DataFrame) -> DataFrame:
         return corpus.render_reviews(corpus.current_reviews(reviews))
 
-    documents = _review_corpus(store)
-    documents.table.create(rendered(raw_reviews).schema)
+    documents = _review_corpus(store).create(rendered(raw_reviews).schema)
     return start_batches(raw_reviews, store, REVIEW_CORPUS, lambda batch, _: documents.upsert(rendered(batch)), every)
 
 

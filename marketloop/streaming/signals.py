@@ -46,7 +46,7 @@ def count_signals(texts: DataFrame, store: Store, rules: DataFrame, every: str |
 
 
 def _state(store: Store) -> KeyedTable:
-    return KeyedTable(store[OPPORTUNITY_STATE].create(STATE_SCHEMA), "id", newest_by="seq")
+    return KeyedTable(store[OPPORTUNITY_STATE], "id", newest_by="seq").create(STATE_SCHEMA)
 
 
 def track_opportunities(records: DataFrame, store: Store, rules: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -7,7 +7,7 @@ import pytest
 from marketloop.operators import logs, prompts, usage
 from marketloop.operators.answers import model_answers, quoted_answers
 from marketloop.operators.postings import SearchIndex
-from marketloop.plans import advisor
+from marketloop.plans import advisor, analyst
 from marketloop.queries import answers as answer_queries
 from marketloop.queries.corpus import CORPUS_SQL
 from marketloop.sources.datasets import small_frame
@@ -116,7 +116,7 @@ def test_only_successful_analyst_replies_are_written_back_and_only_once(spark, s
     given = [{"question": question, "reply": reply}, {"reply": "{}", "called_at": utc("2024-01-01")}]
     given += [{"question": "", "reply": "{}"}, *({"reply": text} for text in failures)]
     calls = records.calls(spark, *({"kind": "analyst", **call} for call in given), {"reply": "{}"})
-    assert [advisor.append_results(seeded, calls.union(calls)) for _ in range(2)] == [2, 0]
+    assert [analyst.append_results(seeded, calls.union(calls)) for _ in range(2)] == [2, 0]
 
     logged = rows(result_log(seeded).logged_calls(), "call_id", "id", "workspace", "result_summary", "result_data")
     assert [entry[:4] for entry in logged] == [

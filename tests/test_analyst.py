@@ -1,5 +1,7 @@
 """Business questions, made up for these tests, against figures worked out by hand."""
 
+import json
+
 import pytest
 
 from marketloop.operators import loading
@@ -93,3 +95,11 @@ def test_the_analysts_calls_are_answered_from_the_loaded_tables(spark, data_dir)
     for question, share in shares:
         threshold = next(int(word) for word in question.split() if word.isdigit())
         assert share == pytest.approx(100 * (instalments > threshold).mean())
+
+
+def test_exactly_the_answered_questions_are_written_back(spark, data_dir):
+    folder = data_dir("sf0.01")
+    answered = answers.answer_analytics_questions(spark, folder).where("status = 'answered'")
+    logged = rows(answers.write_back_answers(spark, folder).where("NOT consumed"), "call_id", "result_data")
+    responses = [(call_id, json.loads(data)["response"]["answer"]) for call_id, data in logged]
+    assert responses == rows(answered, "call_id", "answer")

@@ -37,6 +37,18 @@ def test_from_dropped_files_to_marts_and_answers(spark, run, tmp_path):
     assert '"Bright lamp"' in run("sql", lake, "SELECT answer FROM agent_insights")
     assert "true" in run("recent-insights", shop, "--limit", 1)
 
+    assert "account for 12.50" in run("analyse", shop, lake, "Which sellers earn most?", "--data-folder", raw)
+    enriched = run("ask", shop, "Is the lamp bright?")
+    assert '"Bright lamp"' in enriched and "Q: Which sellers earn most?" in enriched
+    assert "true" in run("recent-results", shop)
+
+
+def test_a_stream_takes_in_what_has_arrived(spark, run, tmp_path):
+    records.raw_reviews(spark, {}, {"review_comment_message": "Edited"}).write.parquet(str(tmp_path / "in"))
+    run("stream", "raw_reviews", tmp_path / "in", tmp_path / "store")
+    assert "Edited" in run("sql", tmp_path / "store", "SELECT content FROM review_corpus")
+    assert "review_corpus" in run("tables", tmp_path / "store")
+
 
 def test_markdown_files_can_be_searched(run, tmp_path):
     (tmp_path / "returns.md").write_text("# Returns\nRefunds take a week.")

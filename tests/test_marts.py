@@ -126,6 +126,10 @@ def test_marts_can_be_built_from_and_into_the_spark_catalog(spark, tmp_path):
     assert column(marts.build_marts(lake), "row_count") == [1] * 10
     assert rows(spark.sql("SELECT seller_id, total_revenue FROM lake.top_sellers")) == [("s1", 10.0)]
 
+    spark.range(1).write.saveAsTable("lake.managed")
+    with pytest.raises(ValueError, match="managed table"):
+        lake["managed"].replace(spark.range(2))
+
 
 def test_deliveries_count_once_whether_they_overlap_repeat_or_stop(spark, store, stop_before):
     store["orders"].replace(orders(spark, {}, {"order_id": "old", "order_purchase_timestamp": "2020-05-05 00:00:00"}))

@@ -15,6 +15,7 @@ from marketloop.sources.outbox import result_log
 from marketloop.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from marketloop.sources.store import Store
 from marketloop.sources.totals import catch_up
+from marketloop.sources.views import register_views
 from tests import records
 from tests.support import Stopped, column, rows
 
@@ -50,10 +51,16 @@ def test_append_matches_columns_by_name_and_ignores_empty_batches(spark, store):
     assert (table.version(), rows(table.read())) == (version, [(1, "x")])
 
 
-def test_tables_are_listed_and_queried_by_name(spark, store):
+def test_sql_sees_each_table_by_name_in_its_current_state(spark, store):
     store["stock"].replace(spark.range(4))
-    assert store.register_views() == ["stock"]
-    assert spark.sql("SELECT sum(id) FROM stock").first()[0] == 6
+    for _ in range(2):
+        KeyedTable(store["shelves"], "id").upsert(spark.range(3))
+    result_log(store).append(records.results(spark, {}).withColumnRenamed("id", "call_id"))
+    result_log(store).mark(spark.range(2))
+    register_views(store)
+    assert store.names() == ["analytical_results", "analytical_results_consumed", "shelves", "stock"]
+    assert rows(spark.sql("SELECT sum(id) FROM stock JOIN shelves USING (id)")) == [(3,)]
+    assert rows(spark.sql("SELECT consumed FROM analytical_results")) == [(True,)]
     with pytest.raises(FileNotFoundError):
         store["absent"].read()
 
