@@ -66,13 +66,20 @@ def filter_opportunities(
 
 
 def search_opportunities(
-    records: DataFrame, state: str = "open", substrings: Sequence[str] = (), top: int = USUAL_LISTING
+    records: DataFrame,
+    state: str = "open",
+    substrings: Sequence[str] = (),
+    top: int = USUAL_LISTING,
+    account_field: str = "name",
 ) -> DataFrame:
-    """The CRM records of exactly that state code that close first, for accounts containing any substring."""
+    """The CRM records of exactly that state code that close first, for accounts containing any substring.
+
+    The substrings are sought literally, in the account's ``name`` or in its ``accountid``.
+    """
     if (state := _checked_status(state)) != ANY_STATUS:
         records = records.where(F.col("statecode") == STATE_CODES[state])
     if substrings:
-        records = records.where(reduce(or_, map(F.col("parentaccountid.name").contains, substrings)))
+        records = records.where(reduce(or_, map(F.col("parentaccountid")[account_field].contains, substrings)))
     return top_rows(flatten(records), [F.asc_nulls_last("close_date"), "seq"], top)
 
 

@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloop.operators.joins import lookup_join
 from marketloop.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -69,4 +68,4 @@ def number_within(rows: DataFrame, group: str, order: Order, name: str, size_nam
     """Number the rows of each non-null group from 1 and add the group's size. Large groups span many tasks."""
     numbered = number_rows(rows, [group, *order], name)
     extents = numbered.groupBy(group).agg(F.min(name).alias("_first"), F.count("*").alias(size_name))
-    return lookup_join(numbered, extents, group).withColumn(name, F.expr(f"{name} - _first + 1")).drop("_first")
+    return numbered.join(materialize(extents), group).withColumn(name, F.expr(f"{name} - _first + 1")).drop("_first")

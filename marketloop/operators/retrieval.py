@@ -1,15 +1,7 @@
 """Keyword search for a whole table of questions.
 
-Joining questions to postings by term pairs every question that says "the" with every document that does,
-which grows with the product of both tables. Instead, a question's terms are lined up from the commonest to
-the rarest and each becomes a *probe*: the term, together with the commoner terms before it. A probe looks
-only at the documents that hold its term, and every matching document is settled by exactly one of the
-question's probes, that of the rarest term it holds.
-
-A rare term's probe is cheap. A common term's probe mentions nothing but other common terms, so very many
-questions share it, and it is worked out once for all of them.
-
-Relevance is BM25 (Robertson and Zaragoza, 2009). The pruning follows MaxScore (Turtle and Flood, 1995).
+Relevance is BM25 (Robertson and Zaragoza, 2009). Questions share their work through
+:mod:`marketloop.operators.probes`, and score bounds prune it as in MaxScore (Turtle and Flood, 1995).
 """
 
 from __future__ import annotations
@@ -17,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.functions.text import tokens
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import top_per_group
 from marketloop.operators.postings import SearchIndex
+from marketloop.operators.probes import UP_TO_TERM, WHOLE_QUESTION, Probes, asked_postings, asked_terms
 from marketloop.sources.scratch import materialize
 
 BM25_K1 = 1.2
@@ -30,16 +22,11 @@ HITS_PER_QUESTION = 10
 # Relevance is compared at this many decimals, so that the order of additions cannot change a rank.
 RANK_DECIMALS = 6
 
-# Listing the commoner terms of every term is quadratic in a question's length. A longer question is
-# therefore one probe, whose terms are looked up one by one and added per document.
-MAX_CHAINED_TERMS = 32
+# A document this little below a bound may still tie with it after rounding.
+TIE_MARGIN = f"2E-{RANK_DECIMALS}"
 
-# Up to this many asked terms become a filter on the scan, which then skips most of a sorted index.
-MAX_PUSHED_TERMS = 500
-
-# A term's postings meet its probes in slices of about this size. Adaptive execution cannot see that join's
-# skew, because it judges by input and a common term's postings are multiplied by its probes.
-POSTINGS_PER_SLICE = 20_000
+# A scouting pass pays off once the probes would meet more postings than this share of the corpus's tokens.
+SCOUTING_FROM = 1.0
 
 
 def top_hits(
@@ -71,23 +58,12 @@ def facet_counts(index: SearchIndex, questions: DataFrame, documents: DataFrame,
     A document is counted by the probe of the commonest asked term that it holds, so the counts add up.
     """
     asked = asked_terms(index, questions)
-    postings = materialize(_asked_postings(index, asked).select("term", "slice", "id"))
-    uses = _probe_uses(asked.selectExpr("*", "0D AS best", "0D AS assured"))
+    postings = materialize(asked_postings(index, asked).select("term", "slice", "id"))
+    probes = Probes.of(asked.selectExpr("*", "false AS dispensable", "0D AS needed"))
     held = postings.groupBy("id").agg(F.collect_list("term").alias("held")).join(documents.select("id", facet), "id")
-    found = _probed(postings, uses).join(held, "id").where("NOT arrays_overlap(held, commoner)")
+    found = probes.meet(postings).join(held, "id").where("NOT arrays_overlap(held, commoner)")
     per_probe = found.select("probe", "id", facet).distinct().groupBy("probe", facet).count()
-    return _per_question(uses, per_probe).groupBy("call_id", facet).agg(F.sum("count").alias("doc_count"))
-
-
-def asked_terms(index: SearchIndex, questions: DataFrame) -> DataFrame:
-    """One row per ``call_id`` and distinct ``term`` of its question that the index knows, with the term's ``df``.
-
-    Questions made of the same terms have the same ``wording``.
-    """
-    worded = questions.select("call_id", F.sort_array(F.array_distinct(tokens("question"))).alias("terms"))
-    keyed = worded.withColumn("wording", F.expr("unhex(sha1(concat_ws(' ', terms)))"))
-    terms = keyed.select("call_id", "wording", F.explode_outer("terms").alias("term"))
-    return materialize(lookup_join(terms, index.vocabulary.select("term", "df"), "term"))
+    return probes.share_out(per_probe).groupBy("call_id", facet).agg(F.sum("count").alias("doc_count"))
 
 
 def idf_sql(index: SearchIndex) -> str:
@@ -98,39 +74,27 @@ def idf_sql(index: SearchIndex) -> str:
 def _search(
     index: SearchIndex, questions: DataFrame, limit: int, among: DataFrame | None, optimism: float
 ) -> DataFrame:
-    """Find each probe's best documents, and then each question's best among those of its probes.
-
-    A probe scores a document in full if the document holds none of the question's rarer terms, and too low
-    otherwise. So a document that misses its own probe's best ``limit`` cannot be among the question's.
-    """
+    """Prune by what single terms assure. If much work remains, first scout the rare terms for a higher bar."""
     asked = asked_terms(index, questions)
-    weights = _term_weights(index, asked, among)
-    uses = _probe_uses(lookup_join(asked, _term_bounds(weights, limit), "term"), optimism)
-
-    promising = _probed(weights, uses).where("weight >= needed")
-    scored = _with_commoner_weight(promising, weights).groupBy("probe", "id")
-    per_probe = _ranked(scored.agg(F.expr("max(from_commoner) + sum(weight) AS relevance")), "probe", limit)
-
-    offers = _per_question(uses, per_probe).groupBy("call_id", "id").agg(F.max("relevance").alias("relevance"))
-    return materialize(_ranked(offers, "call_id", limit))
-
-
-def _asked_postings(index: SearchIndex, asked: DataFrame) -> DataFrame:
-    postings, terms = index.postings, asked.select("term", "df").distinct()
-    if index.sorted_by_term and len(few := terms.take(MAX_PUSHED_TERMS + 1)) <= MAX_PUSHED_TERMS:
-        postings = postings.where(F.col("term").isin([row.term for row in few]))
-    in_slice = F.expr(f"pmod(xxhash64(id), df DIV {POSTINGS_PER_SLICE} + 1)")
-    return lookup_join(postings, terms, "term").withColumn("slice", in_slice)
+    weights = materialize(_term_weights(index, asked, among))
+    bounded = lookup_join(asked, _term_bounds(weights, limit), "term")
+    unscouted = bounded.withColumn("scouted", F.lit(0.0))
+    probes = _pruned_probes(unscouted, optimism)
+    if probes.postings_met > SCOUTING_FROM * index.document_count * index.mean_length:
+        first_hits = _best_hits(weights, _pruned_probes(unscouted, optimism=0.0), limit)
+        last_hits = first_hits.where(f"hit_rank = {limit}").selectExpr("call_id", "relevance AS scouted")
+        probes = _pruned_probes(bounded.join(last_hits, "call_id", "left"), optimism)
+    return _best_hits(weights, probes, limit)
 
 
 def _term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None) -> DataFrame:
     """What each asked term adds to the relevance of each document that holds it."""
-    postings = _asked_postings(index, asked)
+    postings = asked_postings(index, asked)
     if among is not None:
         postings = postings.join(among.select("id"), "id", "left_semi")
     length_norm = f"{1 - BM25_B}D + {BM25_B}D * doc_length / {index.mean_length!r}D"
     weight = f"{idf_sql(index)} * tf * {BM25_K1 + 1}D / (tf + {BM25_K1}D * ({length_norm})) AS weight"
-    return materialize(postings.selectExpr("term", "slice", "id", weight))
+    return postings.selectExpr("term", "slice", "id", weight)
 
 
 def _term_bounds(weights: DataFrame, limit: int) -> DataFrame:
@@ -139,58 +103,36 @@ def _term_bounds(weights: DataFrame, limit: int) -> DataFrame:
     return heaviest.agg(F.max("weight").alias("best"), F.expr(f"max(if(position = {limit}, weight, 0)) AS assured"))
 
 
-def _probe_uses(asked: DataFrame, optimism: float = 1.0) -> DataFrame:
-    """One row per question and term worth probing: its ``probe``, the ``commoner`` terms and the weight ``needed``.
+def _pruned_probes(bounded: DataFrame, optimism: float) -> Probes:
+    """The probes that can still add a hit.
 
-    The threshold is the greatest relevance that any of the question's terms has assured. The commonest terms
-    are skipped while they cannot reach it together, and a posting of any other term is needed only if it can
-    reach the threshold with their help.
+    The bar is a relevance that a full list of the question's hits is known to have. Its commonest terms are
+    dispensable while they cannot reach the bar together, and a posting of another term is needed only if it
+    can reach the bar with their help. Optimism never drops the term that assures a full list.
     """
-    question = "PARTITION BY call_id"
-    up_to_here = f"{question} ORDER BY df DESC, term"
-    lined_up = asked.selectExpr(
+    measured = bounded.selectExpr(
         "*",
-        f"count(*) OVER ({question}) <= {MAX_CHAINED_TERMS} AS chained",
-        f"max(assured) OVER ({question}) - 2E-{RANK_DECIMALS} AS threshold",
-        f"row_number() OVER ({up_to_here}) AS place",
-        f"sum(best) OVER ({up_to_here}) AS reach",
-        f"max(assured) OVER ({up_to_here}) AS assured_so_far",
+        f"greatest(max(assured) OVER ({WHOLE_QUESTION}), scouted) - {TIE_MARGIN} AS bar",
+        f"sum(best) OVER ({UP_TO_TERM}) AS reach",
+        f"max(assured) OVER ({UP_TO_TERM}) < max(assured) OVER ({WHOLE_QUESTION}) AS assured_later",
     )
-    skipped = f"greatest({optimism!r}D * reach, assured_so_far) < threshold AND place <= {MAX_CHAINED_TERMS}"
-    before = f"{up_to_here} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    described = lined_up.withColumn("skipped", F.expr(skipped)).selectExpr(
-        "*", f"collect_list(if(chained OR skipped, term, NULL)) OVER ({before}) AS commoner"
-    )
-    uses = described.where("NOT skipped").selectExpr(
-        "call_id",
-        "if(chained, unhex(sha1(concat_ws(' ', commoner, term))), wording) AS probe",
-        "place = size(commoner) + 1 AS opens_probe",
-        "term",
-        "df",
-        "commoner",
-        "if(chained, threshold - (reach - best), 0) AS needed",
-    )
-    return materialize(uses)
-
+    dispensable = f"reach * if(assured_later, {optimism!r}D, 1) < bar AS dispensable"
+    return Probes.of(measured.selectExpr("*", dispensable, "bar - (reach - best) AS needed"))
 
-def _probed(postings: DataFrame, uses: DataFrame) -> DataFrame:
-    """Pair postings with their term's probes. Each probe comes once, asking no more than any of its questions."""
-    probes = uses.groupBy("probe", "term", "df", "commoner").agg(F.min("needed").alias("needed"))
-    per_slice = probes.withColumn("slice", F.expr(f"explode(sequence(0, df DIV {POSTINGS_PER_SLICE}))"))
-    return postings.join(per_slice.drop("df"), ["term", "slice"])
 
+def _best_hits(weights: DataFrame, probes: Probes, limit: int) -> DataFrame:
+    """Find each probe's best documents, and then each question's best among those of its probes.
 
-def _with_commoner_weight(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add what the probe's commoner terms weigh in the document, as ``from_commoner``."""
+    A document is scored in full by the probe of the rarest asked term that it holds, and too low by any
+    other. So if it misses that probe's best ``limit``, it cannot be among the question's either.
+    """
     held = weights.groupBy("id").agg(F.expr("map_from_entries(collect_list(struct(term, weight))) AS held"))
-    total = "aggregate(commoner, 0D, (total, other) -> total + nvl(try_element_at(held, other), 0))"
-    return pairs.join(held, "id").withColumn("from_commoner", F.expr(total))
-
-
-def _per_question(uses: DataFrame, per_probe: DataFrame) -> DataFrame:
-    """Each probe's rows for every question that uses it, partitioned by question for the steps that follow."""
-    shared_out = lookup_join(uses.where("opens_probe").select("call_id", "probe"), per_probe, "probe")
-    return shared_out.repartition("call_id")
+    from_commoner = "aggregate(commoner, 0D, (total, other) -> total + nvl(try_element_at(held, other), 0))"
+    promising = probes.meet(weights).where("weight >= needed").join(held, "id")
+    scored = promising.withColumn("from_commoner", F.expr(from_commoner)).groupBy("probe", "id")
+    per_probe = _ranked(scored.agg(F.expr("max(from_commoner) + sum(weight) AS relevance")), "probe", limit)
+    offers = probes.share_out(per_probe).groupBy("call_id", "id").agg(F.max("relevance").alias("relevance"))
+    return materialize(_ranked(offers, "call_id", limit))
 
 
 def _ranked(scored: DataFrame, group: str, limit: int) -> DataFrame:

@@ -3,9 +3,8 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from marketloop.operators import retrieval
+from marketloop.operators import probes
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import first_per_key, top_per_group
 from marketloop.operators.postings import SearchIndex, term_counts
@@ -74,12 +73,12 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregated_table(spark, nothing_is
 
 def test_a_few_terms_are_pushed_into_the_scan_of_a_stored_index(spark, store, nothing_is_small):
     index = StoredIndex(store).rebuild(records.documents(spark, {"a": "red lamp", "b": "blue rug"}))
-    asked = retrieval.asked_terms(index, records.questions(spark, "lamp or rug?"))
-    assert re.search(r"PushedFilters: .*In\(term, \[lamp,rug\]\)", plan(retrieval._asked_postings(index, asked)))
+    asked = probes.asked_terms(index, records.questions(spark, "lamp or rug?"))
+    assert re.search(r"PushedFilters: .*In\(term, \[lamp,rug\]\)", plan(probes.asked_postings(index, asked)))
 
 
 def test_more_questions_with_common_words_cause_no_more_work_on_those_words(spark):
     index = SearchIndex.of(records.documents(spark, {str(n): f"the item rare{n}" for n in range(500)}))
-    asked = retrieval.asked_terms(index, records.questions(spark, *(f"the item rare{n}" for n in range(500))))
-    unpruned = retrieval._probe_uses(asked.withColumns({"best": F.lit(0.0), "assured": F.lit(0.0)}))
-    assert retrieval._probed(retrieval._asked_postings(index, asked), unpruned).count() == index.postings.count()
+    asked = probes.asked_terms(index, records.questions(spark, *(f"the item rare{n}" for n in range(500))))
+    unpruned = probes.Probes.of(asked.selectExpr("*", "false AS dispensable", "0D AS needed"))
+    assert unpruned.meet(probes.asked_postings(index, asked)).count() == unpruned.postings_met == index.postings.count()

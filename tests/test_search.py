@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from marketloop.operators import retrieval
+from marketloop.operators import probes, retrieval
 from marketloop.operators.postings import SearchIndex
 from marketloop.operators.semantics import semantic_rerank
 from marketloop.plans.indexing import StoredIndex
@@ -59,7 +59,12 @@ def hits_by_hand(limit, allowed=TEXTS):
 
 @pytest.fixture(autouse=True)
 def small_slices(monkeypatch):
-    monkeypatch.setattr(retrieval, "POSTINGS_PER_SLICE", 50)
+    monkeypatch.setattr(probes, "POSTINGS_PER_SLICE", 50)
+
+
+@pytest.fixture(params=[0, math.inf], ids=["scouted", "direct"])
+def either_route(request, monkeypatch):
+    monkeypatch.setattr(retrieval, "SCOUTING_FROM", request.param)
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +83,7 @@ def questions(spark):
 
 
 @pytest.mark.parametrize("limit", [1, 10])
-def test_top_hits_are_exact(index, questions, limit):
+def test_top_hits_are_exact(index, questions, limit, either_route):
     assert rows(retrieval.top_hits(index, questions, limit)) == hits_by_hand(limit)
 
 
@@ -88,7 +93,7 @@ def test_a_stored_index_gives_the_same_hits_after_an_edit(spark, store, document
     assert rows(retrieval.top_hits(stored.upload(documents), questions)) == hits_by_hand(10)
 
 
-def test_a_filter_applies_before_the_cut(index, questions, documents):
+def test_a_filter_applies_before_the_cut(index, questions, documents, either_route):
     allowed = [key for key, category in CATEGORIES.items() if category == "a"]
     hits = retrieval.top_hits(index, questions, among=documents.where("category = 'a'"))
     assert rows(hits) == hits_by_hand(10, allowed)
@@ -105,7 +110,7 @@ def share_of_good_hits(approximate, exact):
     return sum(relevance >= last[call_id] - 1e-6 for call_id, _, _, relevance in approximate) / len(approximate)
 
 
-def test_approximate_hits_are_complete_truly_scored_and_mostly_the_best(index, questions):
+def test_approximate_hits_are_complete_truly_scored_and_mostly_the_best(index, questions, either_route):
     found = rows(retrieval.approximate_hits(index, questions))
     assert len({(call_id, key) for call_id, _, key, _ in found}) == len(found)
     assert all(relevance == pytest.approx(RELEVANCE[call_id][key]) for call_id, _, key, relevance in found)
