@@ -32,6 +32,7 @@ from marketloop.sources.datasets import small_frame
 from marketloop.sources.json_files import read_crm_pages
 from marketloop.sources.landing import land_files
 from marketloop.sources.outbox import insight_log, result_log
+from marketloop.sources.shop_files import ShopFiles
 from marketloop.sources.store import Store, row_counts
 from marketloop.sources.views import current_tables, register_views
 from marketloop.streaming.agents import ingest_calls
@@ -42,7 +43,13 @@ from marketloop.streaming.signals import count_signals, track_opportunities
 
 SHOWN_ROWS = 100
 SHOWN_WIDTH = 100
-PARSERS = {int: int, date | None: date.fromisoformat}
+
+# How an option's text becomes a value of its parameter's type. File names are given as orders=...,items=...
+PARSERS = {
+    int: int,
+    date | None: date.fromisoformat,
+    ShopFiles: lambda text: ShopFiles(**dict(pair.split("=") for pair in text.split(","))),
+}
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,14 +69,18 @@ def land(spark: SparkSession, drop_folder: str, landing_folder: str) -> DataFram
     return land_files(spark, drop_folder, landing_folder)
 
 
-def reload(spark: SparkSession, data_folder: str, store: Store, strict: bool = False) -> DataFrame:
+def reload(
+    spark: SparkSession, data_folder: str, store: Store, strict: bool = False, names: ShopFiles = ShopFiles()
+) -> DataFrame:
     """Replace the order, item and payment tables from CSV files."""
-    return reload_tables(store, data_folder, strict)
+    return reload_tables(store, data_folder, strict, names)
 
 
-def index(spark: SparkSession, data_folder: str, store: Store, corpus: str = indexing.CORPUS) -> DataFrame:
+def index(
+    spark: SparkSession, data_folder: str, store: Store, corpus: str = indexing.CORPUS, names: ShopFiles = ShopFiles()
+) -> DataFrame:
     """Upsert the product and review files into a corpus and rebuild its search index."""
-    report = indexing.index_shop_files(store, data_folder, corpus)
+    report = indexing.index_shop_files(store, data_folder, corpus, names)
     indexing.StoredIndex(store, corpus).rebuild(indexing.corpus_table(store, corpus).read())
     return report
 
@@ -110,10 +121,15 @@ def ask(spark: SparkSession, store: Store, question: str) -> str:
 
 
 def analyse(
-    spark: SparkSession, transactional: Store, analytical: Store, question: str, data_folder: str | None = None
+    spark: SparkSession,
+    transactional: Store,
+    analytical: Store,
+    question: str,
+    data_folder: str | None = None,
+    names: ShopFiles = ShopFiles(),
 ) -> str:
     """Ask the analyst one question and log the result. Categories come from the data folder's product files."""
-    categories = translate_categories(*indexing.read_product_files(spark, data_folder)) if data_folder else None
+    categories = translate_categories(*names.read_catalogue(spark, data_folder)) if data_folder else None
     call = _new_call(spark, "analyst", question)
     return analyst.answer_and_write_back(transactional, analytical, call, categories).first().answer
 
@@ -169,10 +185,16 @@ def sql(spark: SparkSession, store: Store, statement: str) -> DataFrame:
 
 
 def cycle(
-    spark: SparkSession, data_folder: str, calls: DataFrame, transactional: Store, analytical: Store, cycle_no: int = 1
+    spark: SparkSession,
+    data_folder: str,
+    calls: DataFrame,
+    transactional: Store,
+    analytical: Store,
+    cycle_no: int = 1,
+    names: ShopFiles = ShopFiles(),
 ) -> DataFrame:
     """Run the whole loop from the shop files to the results for the next question."""
-    return run_cycle(transactional, analytical, data_folder, calls, cycle_no)
+    return run_cycle(transactional, analytical, data_folder, calls, cycle_no, names)
 
 
 def sample(

@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame
 
 from marketloop.operators.loading import ORDER_TABLES
 from marketloop.plans import advisor, analyst
-from marketloop.plans.indexing import corpus_table, index_shop_files
+from marketloop.plans.indexing import StoredIndex, corpus_table, index_shop_files
 from marketloop.plans.marts import MARTS, build_marts
 from marketloop.plans.reload import reload_tables
 from marketloop.plans.sync import INSIGHTS, create_copies, sync_tables
 from marketloop.session import side_by_side
 from marketloop.sources.outbox import insight_log, result_log
+from marketloop.sources.shop_files import ShopFiles
 from marketloop.sources.store import Store, row_counts
 
 NEXT_ENRICHMENT = "next_enrichment"
 
 
 def run_cycle(
-    transactional: Store, analytical: Store, data_folder: str, calls: DataFrame, cycle_no: int = 1
+    transactional: Store,
+    analytical: Store,
+    data_folder: str,
+    calls: DataFrame,
+    cycle_no: int = 1,
+    names: ShopFiles = ShopFiles(),
 ) -> DataFrame:
     """Run one cycle and return the final ``row_count`` of every ``item`` that it keeps.
 
@@ -30,11 +36,16 @@ def run_cycle(
     spark = transactional.spark
     documents = corpus_table(transactional)
 
+    def load_orders() -> None:
+        reload_tables(transactional, data_folder, names=names)
+
     def serve_advisor() -> None:
-        index_shop_files(transactional, data_folder)
-        advisor.answer_questions(transactional, calls, documents.read())
+        index_shop_files(transactional, data_folder, names=names)
+        documents.compact()
+        corpus = documents.read()
+        advisor.answer_questions(transactional, calls, corpus, StoredIndex(transactional).rebuild(corpus))
 
-    side_by_side(spark, lambda stage: stage(), [lambda: reload_tables(transactional, data_folder), serve_advisor])
+    side_by_side(spark, lambda stage: stage(), [load_orders, serve_advisor])
 
     create_copies(transactional, analytical)
     if failed := sync_tables(transactional, analytical).where("status = 'error'").collect():

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.operators import corpus
 from marketloop.operators.postings import SearchIndex, term_counts
 from marketloop.operators.spreading import spread
-from marketloop.sources.csv_files import find_csv, read_records
+from marketloop.sources.csv_files import read_records
 from marketloop.sources.datasets import small_frame
 from marketloop.sources.keyed import KeyedTable
 from marketloop.sources.markdown import read_markdown
+from marketloop.sources.shop_files import ShopFiles
 from marketloop.sources.store import Store
 from marketloop.sources.totals import catch_up
 
 CORPUS = "corpus"
 FILE_DOCUMENTS = "file_documents"
-FILE_PREFIXES = ("raw_products", "category_translations", "raw_reviews")
 
 
 def corpus_table(store: Store, name: str = CORPUS) -> KeyedTable:
@@ -25,28 +25,18 @@ def corpus_table(store: Store, name: str = CORPUS) -> KeyedTable:
     return KeyedTable(store[name], "id")
 
 
-def read_product_files(
-    spark: SparkSession, folder: str, products: str = FILE_PREFIXES[0], translations: str = FILE_PREFIXES[1]
-) -> tuple[DataFrame, DataFrame | None]:
-    """A folder's raw products, and its category translations if it has any."""
-    translated = find_csv(spark, folder, translations)
-    return read_records(spark, folder, products), read_records(spark, folder, translations) if translated else None
-
-
-def index_shop_files(
-    store: Store, input_folder: str, name: str = CORPUS, prefixes: tuple[str, str, str] = FILE_PREFIXES
-) -> DataFrame:
+def index_shop_files(store: Store, input_folder: str, name: str = CORPUS, names: ShopFiles = ShopFiles()) -> DataFrame:
     """Upsert the product and review files into a corpus, and report the documents of each type.
 
     The translation file is optional. Reviews whose score cannot be read are set aside in ``<name>_rejected``.
     """
-    spark, (product_files, translation_files, review_files) = store.spark, prefixes
-    products, translations = read_product_files(spark, input_folder, product_files, translation_files)
-    reviews = read_records(spark, input_folder, review_files)
+    spark = store.spark
+    products, translations = names.read_catalogue(spark, input_folder)
+    reviews = read_records(spark, input_folder, names.reviews)
 
     documents = corpus_table(store, name)
-    product_count = documents.upsert(corpus.product_documents(products, translations, f"{product_files}.csv"))
-    review_count = documents.upsert(corpus.review_documents(reviews, f"{review_files}.csv"))
+    product_count = documents.upsert(corpus.product_documents(products, translations, f"{names.products}.csv"))
+    review_count = documents.upsert(corpus.review_documents(reviews, f"{names.reviews}.csv"))
     rejected = store[f"{name}_rejected"].replace(corpus.badly_scored_reviews(reviews))
     report = [("product", product_count, 0), ("review", review_count, rejected)]
     return small_frame(spark, report, "doc_type string, documents bigint, rejected bigint")

@@ -16,9 +16,9 @@ from marketloop.session import side_by_side
 from marketloop.sources.csv_files import read_records
 from marketloop.sources.datasets import small_frame
 from marketloop.sources.scratch import materialize_measured
+from marketloop.sources.shop_files import ShopFiles
 from marketloop.sources.store import Store
 
-FILE_PREFIXES = ("raw_orders", "raw_order_items", "raw_payments")
 QUARANTINE = "rejected_records"
 REPORT_SCHEMA = """table_name string, rows_read bigint, rows_invalid bigint, rows_duplicate bigint,
     rows_orphan bigint, rows_loaded bigint"""
@@ -73,11 +73,12 @@ def reload_tables(
     store: Store,
     data_folder: str,
     strict: bool = False,
-    prefixes: tuple[str, str, str] = FILE_PREFIXES,
+    names: ShopFiles = ShopFiles(),
     multiline: bool = True,
     order_layout: Layout = ORDERS,
 ) -> DataFrame:
-    """Replace the order, item and payment tables from the CSV files whose names start with ``prefixes``."""
+    """Replace the order, item and payment tables from a folder of CSV files; see :func:`replace_order_tables`."""
+    prefixes = (names.orders, names.items, names.payments)
     raw = [read_records(store.spark, data_folder, prefix, multiline) for prefix in prefixes]
     return replace_order_tables(store, *raw, strict=strict, order_layout=order_layout)
 

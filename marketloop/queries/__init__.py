@@ -1,6 +1,6 @@
 """Ready-made reports and job runs over a folder of Parquet tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write do so
+Every query takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write do so
 in a fresh scratch store, so the data folder is never changed. The ``*_SQL`` constants state the same
 results in DuckDB SQL; the tests compare the two.
 """

@@ -10,7 +10,7 @@ from marketloop.operators.answers import quoted_answers
 from marketloop.plans import advisor, analyst
 from marketloop.queries.agents import APPEND_INSIGHTS_SQL, QUESTIONS_SQL
 from marketloop.queries.inputs import Inputs
-from marketloop.queries.search import SEARCH_CONTEXT_SQL, SEARCH_TOPK_SQL, searchable
+from marketloop.queries.search import SEARCH_CONTEXT_SQL, SEARCH_TOPK_SQL
 from marketloop.sources.outbox import insight_log, result_log
 from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
@@ -25,7 +25,7 @@ def enrichment_block(spark: SparkSession, data_dir: str) -> DataFrame:
 def grounded_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's model prompt: search context, its block of results and the question itself."""
     inputs = Inputs(spark, data_dir)
-    prompts = advisor.grounded_prompts(*searchable(inputs), inputs["analytical_results"].where("NOT consumed"))
+    prompts = advisor.grounded_prompts(*inputs.searchable(), inputs["analytical_results"].where("NOT consumed"))
     return prompts.select("call_id", "question", "prompt", "enriched")
 
 
@@ -45,7 +45,7 @@ def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     This needs no language model. To use one, see :func:`marketloop.operators.answers.model_answers`.
     """
     inputs = Inputs(spark, data_dir)
-    questions, documents, index = searchable(inputs)
+    questions, documents, index = inputs.searchable()
     pending = inputs["analytical_results"].where("NOT consumed")
     prompts = materialize(advisor.grounded_prompts(questions, documents, index, pending).drop("prompt"))
     answered = prompts.join(quoted_answers(prompts, documents), "call_id")

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloop import schemas
 from marketloop.operators import corpus, loading, logs
 from marketloop.operators.opportunities import flatten
+from marketloop.operators.postings import SearchIndex
 from marketloop.session import side_by_side
 from marketloop.sources.datasets import dataset_path, read_dataset
 from marketloop.sources.outbox import insight_log, result_log
+from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """``inputs[name]`` is a table as stored; the methods are lazy views over those tables."""
+    """``inputs[name]`` is a table as stored; the methods derive the rest from those tables."""
 
     spark: SparkSession
     data_dir: str
@@ -57,6 +59,11 @@ class Inputs:
         """The questions put to one kind of agent."""
         return logs.questions(self["agent_calls"], kind).select("call_id", "called_at", "question")
 
+    def searchable(self) -> tuple[DataFrame, DataFrame, SearchIndex]:
+        """The advisor's questions, the corpus and its index, each computed once."""
+        questions, documents = side_by_side(self.spark, materialize, [self.questions(), self.documents()])
+        return questions, documents, SearchIndex.of(documents)
+
     def opportunities(self) -> DataFrame:
         """The flattened CRM records."""
         return flatten(self["crm_opportunities"])

@@ -11,16 +11,9 @@ from marketloop.operators.postings import SearchIndex
 from marketloop.queries.agents import QUESTIONS_SQL
 from marketloop.queries.corpus import CORPUS_SQL, LOW_SCORED_REVIEWS, SEARCH_POSTINGS_SQL
 from marketloop.queries.inputs import Inputs
-from marketloop.session import side_by_side
 from marketloop.sources.scratch import materialize
 
 
-def searchable(inputs: Inputs) -> tuple[DataFrame, DataFrame, SearchIndex]:
-    """The questions, the corpus and its index, each computed once."""
-    questions, documents = side_by_side(inputs.spark, materialize, [inputs.questions(), inputs.documents()])
-    return questions, documents, SearchIndex.of(documents)
-
-
 def search_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant documents for every question, by BM25."""
     inputs = Inputs(spark, data_dir)
@@ -35,7 +28,7 @@ def approx_search_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_search(spark: SparkSession, data_dir: str, wanted: DocumentFilter = LOW_SCORED_REVIEWS) -> DataFrame:
     """The ten most relevant documents that pass a filter, by default low-scored reviews, with their score."""
-    questions, documents, index = searchable(Inputs(spark, data_dir))
+    questions, documents, index = Inputs(spark, data_dir).searchable()
     allowed = documents.where(wanted.condition()).select("id", "score")
     hits = retrieval.top_hits(index, questions, among=allowed)
     return lookup_join(hits, allowed, "id").select(*hits.columns, "score")
@@ -43,13 +36,13 @@ def filtered_search(spark: SparkSession, data_dir: str, wanted: DocumentFilter =
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every question, the number of matching documents per category."""
-    questions, documents, index = searchable(Inputs(spark, data_dir))
+    questions, documents, index = Inputs(spark, data_dir).searchable()
     return retrieval.facet_counts(index, questions, documents)
 
 
 def search_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's hits as the context text for a language model."""
-    questions, documents, index = searchable(Inputs(spark, data_dir))
+    questions, documents, index = Inputs(spark, data_dir).searchable()
     contexts = prompts.with_context(questions, retrieval.top_hits(index, questions), documents)
     return contexts.select("call_id", "hit_count", "context")
 

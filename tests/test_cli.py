@@ -22,13 +22,13 @@ def test_from_dropped_files_to_marts_and_answers(spark, run, tmp_path):
     drop.mkdir()
     (drop / "raw_orders.csv").write_text("order_id,customer_id,order_status\na,c,delivered\n")
     (drop / "raw_order_items.csv").write_text("order_id,product_id,seller_id,price\na,p,s,12.5\n")
-    (drop / "raw_payments.csv").write_text("order_id,payment_type\na,voucher\n")
+    (drop / "receipts-2024.csv").write_text("order_id,payment_type\na,voucher\n")
     (drop / "raw_products.csv").write_text("product_id\np\n")
     (drop / "raw_reviews.csv").write_text("review_id,order_id,review_comment_message\nr,a,Bright lamp\n")
     records.calls(spark, {}).write.parquet(str(calls))
 
     assert "raw_orders.csv" in run("land", drop, raw)
-    run("reload", raw, shop, "--strict")
+    run("reload", raw, shop, "--strict", "--names", "payments=receipts")
     run("index", raw, shop)
     assert run("answer", calls, shop, "--quote") == "1 insights logged\n"
     assert "error" not in run("sync", shop, lake)

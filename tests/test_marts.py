@@ -98,6 +98,17 @@ def test_seller_reach_is_close_to_the_exact_counts(spark, data_dir):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
+def test_repeating_items_changes_no_reach_estimate(spark):
+    sold = spark.range(30_000).selectExpr(
+        "if(id = 0, '', 'dominant') AS seller_id",
+        "string(id % 7) AS product_id",
+        "string(id) AS order_id",
+        "if(id % 2 = 0, 'c', 'C') AS customer_id",
+    )
+    once, twice = (rows(sellers.seller_reach(given).drop("items_sold")) for given in (sold, sold.union(sold)))
+    assert once == twice == [("", 1, 1, 1), ("dominant", 7, pytest.approx(29_999, rel=0.05), 2)]
+
+
 def test_marts_are_built_without_insights_and_replaced_on_a_rerun(spark, store):
     store["orders"].replace(orders(spark, {}))
     store["order_payments"].replace(paid(spark, {}))

@@ -64,6 +64,48 @@ def test_signal_types_are_learnt(spark, data_dir):
     assert (reviewed.predicted_type == reviewed.reviewed_type).mean() > 0.85
 
 
+def test_a_slow_seller_raises_the_chance_of_being_late(spark, store):
+    def order(key, year, days):
+        return {
+            "order_id": key,
+            "order_purchase_timestamp": f"{year}-01-01 00:00:00",
+            "order_estimated_delivery_date": f"{year}-01-10 00:00:00",
+            "order_delivered_carrier_date": f"{year}-01-{1 + days:02d} 00:00:00",
+        }
+
+    past = [(f"{seller}-{n}", 2023, days + n % 5) for seller, days in (("slow", 8), ("fast", 2)) for n in range(30)]
+    later = [(f"{seller}-new", 2025, 1) for seller in ("fast", "slow", "unseen")]
+    sold = [{"order_id": key, "seller_id": key.partition("-")[0], "freight_value": "-3"} for key, _, _ in past + later]
+    scored = training.predict_late_deliveries(
+        store,
+        loading.load_orders(records.raw_orders(spark, *(order(*o) for o in past + later), order("bare", 2025, 1))),
+        loading.valid_records(records.raw_items(spark, *sold), loading.ITEMS),
+        table(spark, "raw_products", [{"product_id": "p1", "product_weight_g": "NaN"}]),
+        date(2024, 1, 1),
+    )
+    chance = dict(rows(scored, "order_id", "late_probability"))
+    assert chance["fast-new"] < chance["unseen-new"] < chance["slow-new"] and 0 <= chance["bare"] <= 1
+
+
+def test_wording_decides_scores_and_wins_on_unseen_rows(spark):
+    def reviews(*given):
+        cells = ({"review_score": score, "review_comment_message": text} for score, text in given)
+        keyed = ({"review_id": str(n), **review} for n, review in enumerate(cells))
+        return current_reviews(records.raw_reviews(spark, *keyed))
+
+    def deals(*given):
+        names = ("statecode", "notes", "estimatedvalue")
+        return flatten(records.crm_records(spark, *(dict(zip(names, deal)) for deal in given)))
+
+    scorer = ReviewScoreModel.fit(reviews(*[("5", "lovely lamp"), ("1", "broken lamp")] * 50))
+    unseen = scorer.score(reviews(("5", "Broken rug"), ("", "📦"), ("1", "LOVELY rug")))
+    assert column(unseen, "predicted_score", "line_no") == pytest.approx([1, 3, 5], abs=0.5)
+
+    rater = OpportunityWinModel.fit(deals(*[(1, "budget approved", 9.0), (2, "budget frozen", 9.0)] * 50))
+    unseen = rater.score(deals((1, "frozen", float("nan")), (0, None, -5.0), (2, "approved", None)))
+    assert column(unseen, "seq", "win_probability") == [1, 2, 3]
+
+
 def test_a_saved_text_model_predicts_alike(spark, tmp_path):
     # Made-up chat messages.
     examples = [{"text": "we won", "reviewed_type": "wins"}, {"text": "system down", "reviewed_type": "escalations"}]

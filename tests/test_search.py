@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from marketloop.operators import probes, retrieval
@@ -147,6 +148,18 @@ def test_reranking_finds_the_same_topic_in_another_language(spark):
     assert rows(best, "call_id", "id", "keyword_rank") == [(1, "x-light", 1), (2, "x-sound", 2)]
 
 
+def test_with_enough_dimensions_similarity_is_the_cosine_in_the_span_of_the_documents(spark):
+    texts = {"a": "red red lamp", "b": "red rug wool", "c": "lamp rug wool unique", "d": "solitary", "e": ""}
+    index, asked = SearchIndex.of(records.documents(spark, texts)), records.questions(spark, "red rug solitary")
+    found = semantic_rerank(index, asked, retrieval.top_hits(index, asked), dimensions=12)
+
+    # Columns: red, lamp, rug, wool. Each is in two documents, so their idf cancels out.
+    matrix = np.array([[1 + math.log(2), 1, 0, 0], [1, 0, 1, 1], [0, 1, 1, 1]])
+    question = np.linalg.pinv(matrix) @ matrix @ [1, 0, 1, 0]
+    cosines = matrix @ question / np.linalg.norm(matrix, axis=1) / np.linalg.norm(question)
+    assert column(found, "similarity", "id") == pytest.approx([*cosines, 0], abs=1e-5)
+
+
 def test_reranking_keeps_every_hit(spark, data_dir):
     reranked = search.semantic_rerank(spark, data_dir("sf0.001"))
     with connect(data_dir("sf0.001")) as duck:
