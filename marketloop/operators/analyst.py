@@ -44,7 +44,7 @@ class Topic:
     measure: str
     source: str
     label: str
-    amount: str
+    amount: str = "1"
     step: str = "NULL"
     averaged: bool = False
     by_category: bool = False
@@ -52,33 +52,58 @@ class Topic:
 
 MONTH = {"label": "purchase_month", "step": "year(purchase_date) * 12 + month(purchase_date)"}
 WEEK = {"label": "trunc(purchase_date, 'week')", "step": "floor(unix_date(trunc(purchase_date, 'week')) / 7)"}
+REVENUE = {"source": "sales", "amount": "price", "by_category": True}
 INSTALMENTS = f"least(greatest(payment_installments, 0), {MAX_FIGURES})"
 
-# The first topic whose wording occurs in the lower-cased question applies.
+# The first topic whose wording occurs in the question, outside the category that it names, applies.
 TOPICS = (
-    Topic("instalment_share", r"(more than|over|above) \d+ instal", EXCESS, "payments", "payments",
-          label=INSTALMENTS, step=INSTALMENTS, amount="1"),
-    Topic("payment_mix", r"\bpayment (method|type|mix)", RANKING, "payment methods by number of payments", "payments",
-          label="payment_type", amount="1"),
-    Topic("delivery_trend", r"\bdeliver|\bon.time\b", SERIES, "The monthly on-time percentage", "deliveries",
-          **MONTH, amount="if(on_time, 100, 0)", averaged=True),
-    Topic("freight_trend", r"\bfreight\b", SERIES, "Monthly mean freight per unit", "sales",
-          **MONTH, amount="freight_value", averaged=True, by_category=True),
-    Topic("top_sellers", r"\bsellers?\b", RANKING, "sellers by revenue", "sales",
-          label="seller_id", amount="price", by_category=True),
-    Topic("top_categories", r"\bcategor(y|ies)\b", RANKING, "categories by revenue", "sales",
-          label="category", amount="price"),
-    Topic("top_products", r"\bproducts?\b", RANKING, "products by revenue", "sales",
-          label="product_id", amount="price", by_category=True),
-    Topic("weekly_revenue", r"\bweekly (revenue|sales)\b|\b(revenue|sales) (per|by) week\b", SERIES, "Weekly revenue",
-          "sales", **WEEK, amount="price", by_category=True),
-    Topic("monthly_revenue", r"\b(revenue|sales)\b", SERIES, "Monthly revenue", "sales",
-          **MONTH, amount="price", by_category=True),
-    Topic("agent_usage", r"\bagents?\b", RANKING, "agents by number of questions", "insights",
-          label="agent_name", amount="1"),
+    Topic(
+        name="instalment_share",
+        wording=r"(more than|over|above) \d+ instal",
+        shape=EXCESS,
+        measure="payments",
+        source="payments",
+        label=INSTALMENTS,
+        step=INSTALMENTS,
+    ),
+    Topic(
+        name="payment_mix",
+        wording=r"\bpayment (method|type|mix)",
+        shape=RANKING,
+        measure="payment methods by number of payments",
+        source="payments",
+        label="payment_type",
+    ),
+    Topic(
+        name="delivery_trend",
+        wording=r"\bdeliver|\bon time\b",
+        shape=SERIES,
+        measure="The monthly on-time percentage",
+        source="deliveries",
+        amount="if(on_time, 100, 0)",
+        averaged=True,
+        **MONTH,
+    ),
+    Topic(
+        name="freight_trend",
+        wording=r"\bfreight\b",
+        shape=SERIES,
+        measure="Monthly mean freight per unit",
+        source="sales",
+        amount="freight_value",
+        averaged=True,
+        by_category=True,
+        **MONTH,
+    ),
+    Topic("top_sellers", r"\bsellers?\b", RANKING, "sellers by revenue", label="seller_id", **REVENUE),
+    Topic("top_categories", r"\bcategor(y|ies)\b", RANKING, "categories by revenue", label="category", **REVENUE),
+    Topic("top_products", r"\bproducts?\b", RANKING, "products by revenue", label="product_id", **REVENUE),
+    Topic("weekly_revenue", r"\bweekly (revenue|sales)|\b(per|by) week\b", SERIES, "Weekly revenue", **WEEK, **REVENUE),
+    Topic("monthly_revenue", r"\b(revenue|sales)\b", SERIES, "Monthly revenue", **MONTH, **REVENUE),
+    Topic("agent_usage", r"\bagents?\b", RANKING, "agents by questions asked", source="insights", label="agent_name"),
 )
 
-NAMED_CATEGORY = r"\bfor (?!the (?:last|past)\b)(.+?)(?: (?:for|in|over) the .*)?$"
+NAMED_CATEGORY = r"\bfor (?!the (?:last|past)\b)(.+?)(?= (?:for|in|over) the |$)"
 NAMED_NUMBER = r"\b\d+\b"
 
 REQUEST = ["topic", "subject", "number"]
@@ -143,7 +168,7 @@ def as_replies(answers: DataFrame) -> DataFrame:
 
 def _with_request(questions: DataFrame) -> DataFrame:
     """Add what each question asks for: ``topic`` (null if none fits), category ``subject`` and ``number``."""
-    text = F.lower("question")
+    text = F.regexp_replace(_words("question"), NAMED_CATEGORY, "")
 
     def described(topic: Topic) -> Column:
         facts = f"'{topic.name}' AS topic, '{topic.shape}' AS shape, '{topic.measure}' AS measure"

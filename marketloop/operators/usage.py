@@ -55,8 +55,11 @@ def cited_documents(insights: DataFrame, documents: DataFrame) -> DataFrame:
 def frequent_questions(insights: DataFrame, one_in: int = 200) -> DataFrame:
     """Questions that make up at least one in ``one_in`` rows, ignoring case and outer white space.
 
-    Every task counts its own rows first, so a recurring question crosses the shuffle once per task.
+    A frequent-items sketch of fixed size names candidates, among which all such questions are sure to be.
+    Only those are then counted, exactly, so the long tail of rare questions is never shuffled.
     """
-    counts = insights.groupBy(F.lower(strip("question")).alias("question")).agg(F.count("*").alias("approx_count"))
+    asked = insights.select(F.lower(strip("question")).alias("question")).withColumn("key", F.xxhash64("question"))
+    [candidates] = asked.freqItems(["key"], 1 / (one_in + 1)).first()
+    counts = asked.where(F.col("key").isin(candidates)).groupBy("question").agg(F.count("*").alias("approx_count"))
     total = insights.agg(F.count("*")).scalar()
     return counts.withColumn("total_queries", total).where(F.col("approx_count") * one_in >= F.col("total_queries"))

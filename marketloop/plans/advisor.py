@@ -14,13 +14,19 @@ from marketloop.operators import logs, prompts
 from marketloop.operators.postings import SearchIndex
 from marketloop.operators.retrieval import top_hits
 from marketloop.session import side_by_side
+from marketloop.sources.datasets import small_frame
 from marketloop.sources.outbox import Outbox, insight_log, result_log
+from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store, Table
 
 PROMPTS = "prompts"
 BLOCKS = "enrichment_blocks"
+NEXT_ENRICHMENT = "next_enrichment"
 BLANK_QUESTIONS = "blank_questions"
 
+# The tables whose rows use up analytical results.
+CONSUMERS = (PROMPTS, BLOCKS, NEXT_ENRICHMENT)
+
 CALL_COLUMNS = ("call_id", "called_at", "agent_name", "model", "question")
 
 
@@ -36,10 +42,16 @@ def grounded_prompts(questions: DataFrame, documents: DataFrame, index: SearchIn
     return prompts.with_prompt(prompts.with_context(questions, hits, documents), blocks).drop("context", "hit_count")
 
 
-def consume_results(store: Store, questions: DataFrame, name: str = BLOCKS) -> DataFrame:
+def consume_results(store: Store, questions: DataFrame) -> DataFrame:
     """Give each new question its block of pending results, and return all stored blocks."""
-    _consume_into(store[name], result_log(store), questions, prompts.enrichment_blocks)
-    return store[name].read()
+    return _consume_into(store, BLOCKS, questions, prompts.enrichment_blocks)
+
+
+def put_by_results(store: Store, cycle_no: int) -> DataFrame:
+    """Consume the newest results for the first question after a cycle, once per cycle, and return their block."""
+    next_question = small_frame(store.spark, [(cycle_no, None)], "call_id bigint, called_at timestamp")
+    blocks = _consume_into(store, NEXT_ENRICHMENT, next_question, prompts.enrichment_blocks)
+    return blocks.where(f"call_id = {cycle_no}")
 
 
 def answer_questions(
@@ -54,32 +66,33 @@ def answer_questions(
     ``respond`` turns prompts into ``call_id`` and ``reply``; without it, the calls' own replies are the
     answers. Without an ``index``, the documents are indexed on the way.
     """
-    questions, insights = logs.questions(calls), insight_log(store)
-    index = index or SearchIndex.of(documents)
+    questions, insights = materialize(logs.questions(calls)), insight_log(store)
     store[BLANK_QUESTIONS].append_missing(logs.blank_questions(calls), "call_id")
-    _consume_into(
-        store[PROMPTS],
-        result_log(store),
-        questions.select(*CALL_COLUMNS),
-        lambda new, pending: grounded_prompts(new, documents, index, pending),
-    )
-    unlogged = insights.log.missing(store[PROMPTS].read().join(questions, "call_id", "left_semi"), "call_id")
+
+    def ground(new: DataFrame, pending: DataFrame) -> DataFrame:
+        return grounded_prompts(new, documents, index or SearchIndex.of(documents), pending)
+
+    written = _consume_into(store, PROMPTS, questions.select(*CALL_COLUMNS), ground)
+    unlogged = insights.log.missing(written.join(questions, "call_id", "left_semi"), "call_id")
     replies = respond(unlogged) if respond else questions
     return insights.append(logs.insight_entries(unlogged.join(replies.select("call_id", "reply"), "call_id")))
 
 
 def _consume_into(
-    table: Table, results: Outbox, questions: DataFrame, build: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Append ``build(new questions, pending results)`` and flag the ``result_ids`` in it.
+    store: Store, name: str, questions: DataFrame, build: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Append ``build(new questions, pending results)`` to a table, flag the results in it, and return the table.
 
-    Flagging also comes first, in case an earlier run stopped between its write and its flags.
+    Any job that consumes results may have stopped between its write and its flags, so those are set first.
     """
+    results, table = result_log(store), store[name]
+    for consumer in CONSUMERS:
+        _flag_last_write(store[consumer], results)
+    if table.append(build(table.missing(questions, "call_id"), results.pending())):
+        _flag_last_write(table, results)
+    return table.read()
 
-    def flag_last_write() -> None:
-        if parts := list(table.version().parts):
-            results.mark(table.read(parts[-1:]).selectExpr("explode(result_ids) AS id"))
 
-    flag_last_write()
-    if table.append(build(table.missing(questions, "call_id"), results.pending())):
-        flag_last_write()
+def _flag_last_write(table: Table, results: Outbox) -> None:
+    if parts := list(table.version().parts):
+        results.mark(table.read(parts[-1:]).selectExpr("explode(result_ids) AS id"))

@@ -15,8 +15,6 @@ from marketloop.sources.outbox import insight_log, result_log
 from marketloop.sources.shop_files import ShopFiles
 from marketloop.sources.store import Store, row_counts
 
-NEXT_ENRICHMENT = "next_enrichment"
-
 
 def run_cycle(
     transactional: Store,
@@ -52,9 +50,7 @@ def run_cycle(
         raise RuntimeError(f"Could not sync {[row.table_name for row in failed]}")
     build_marts(analytical)
     analyst.append_results(transactional, calls)
-
-    next_question = spark.range(cycle_no, cycle_no + 1).selectExpr("id AS call_id", "current_timestamp() AS called_at")
-    put_by = advisor.consume_results(transactional, next_question, NEXT_ENRICHMENT).where(f"call_id = {cycle_no}")
+    put_by = advisor.put_by_results(transactional, cycle_no)
 
     insights, results = insight_log(transactional), result_log(transactional)
     items = {

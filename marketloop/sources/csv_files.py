@@ -20,15 +20,16 @@ from marketloop.sources.datasets import as_struct, small_frame
 # Quotes are doubled, a backslash is an ordinary character and white space belongs to the cell.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Spark reads a quoted empty cell as null unless null is given some other spelling. Unicode reserves
-# these two code points for such internal use.
-UNUSED_NULL_SPELLING = "\uffff\ufffe"
+# Left to its defaults, the reader takes a quoted empty cell for null and a NUL character for an escape.
+# Null gets a spelling from code points that Unicode reserves for such internal use.
+LOSSLESS_READING = {"nullValue": "\uffff\ufffe", "charToEscapeQuoteEscaping": '"'}
 
 EXACT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
 # How exports spell a missing number, date or time.
 MISSING_VALUES = ("", "None")
 
+# The header lines of up to this many files are read without starting a job.
 FEW_FILES = 256
 
 
@@ -101,7 +102,7 @@ def _headers(spark: SparkSession, paths: Sequence[str]) -> Iterable[tuple[str, s
 def _scan(spark: SparkSession, header: str, paths: Sequence[str], multiline: bool) -> DataFrame:
     names = header.rstrip("\r\n")
     schema = StructType([StructField(name, StringType()) for name in next(csv.reader([names]))])
-    reader = spark.read.schema(schema).options(**DIALECT, nullValue=UNUSED_NULL_SPELLING)
+    reader = spark.read.schema(schema).options(**DIALECT, **LOSSLESS_READING)
     if multiline:
         reader = reader.options(multiLine=True, lineSep=header[len(names) :] or "\n")
     place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS record)"

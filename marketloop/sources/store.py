@@ -21,7 +21,10 @@ from marketloop.sources import files
 from marketloop.sources.datasets import as_struct, small_frame
 from marketloop.sources.scratch import materialize_measured, scratch_folder
 
+# Above this size, a table is narrowed down before a batch is checked against it.
 LARGE_TABLE_ROWS = 10_000_000
+
+# Above this many folders, an append also merges the small ones.
 MAX_PARTS = 30
 
 

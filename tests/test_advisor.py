@@ -62,6 +62,13 @@ def test_no_result_goes_to_two_questions_after_a_stop(spark, seeded, stop_before
     assert column(result_log(seeded).read(), "consumed", "id") == [*[True] * 7, None, True]
 
 
+def test_one_job_does_not_take_the_results_of_another_that_stopped(spark, seeded, stop_before):
+    stop_before("analytical_results_consumed")
+    with pytest.raises(Stopped):
+        advisor.put_by_results(seeded, 1)
+    assert column(advisor.consume_results(seeded, records.questions(spark, "one")), "result_ids") == [[2, 1]]
+
+
 def test_the_advisor_finishes_after_stops_without_repeating_anything(spark, seeded, documents, stop_before):
     call = {"call_id": 1, "question": "\xa0bright lamp\n", "reply": " ", "model": None}
     calls = records.calls(spark, call, call, {"question": " \t"}, {"kind": "probe"})
@@ -132,6 +139,13 @@ def test_pending_results_can_be_listed_for_all_types(spark):
     assert column(logs.unconsumed_results(log, "agent_query"), "id") == [1]
 
 
+def test_a_question_right_at_the_threshold_is_found_in_a_long_tail(spark):
+    question = """CASE WHEN id % 3 = 1 THEN ' Hot?' WHEN id < 300 AND id % 3 = 0 THEN if(id % 2 = 0, '', ' ')
+                       WHEN id < 297 THEN 'one short' ELSE string(id) END AS question"""
+    found = usage.frequent_questions(spark.range(20_000).selectExpr(question))
+    assert rows(found) == [("", 100, 20_000), ("hot?", 6667, 20_000)]
+
+
 def test_usage_reads_only_well_typed_top_level_metadata(spark):
     unknown = [None, "[]", '{"model":"m"} x', '{"model":7,"enriched":"true"}', '{"in":{"model":"m","enriched":true}}']
     texts = ['{"model":"m","enriched":true}', '{"model":"","enriched":1}', '{"Model":"m","enriched":true}', *unknown]

@@ -27,6 +27,7 @@ EXPECTED = {
 }
 UNANSWERED = {
     "Is freight rising for kites?": "no_data",
+    "Show revenue for seller 5000 products over the last 2 months": "no_data",
     "Xyqqz?": "not_understood",
     "Top 99999999999 sellers": "not_understood",
 }
@@ -74,6 +75,10 @@ def test_nothing_is_made_up(answered, question):
     assert (answered[question].status, answered[question].figures) == (UNANSWERED[question], [])
 
 
+def test_a_category_name_does_not_decide_the_topic(answered):
+    assert answered["Show revenue for seller 5000 products over the last 2 months"].topic == "monthly_revenue"
+
+
 def test_wording(answered):
     assert answered["Is freight rising for Desk  Lighting?"].answer == (
         "Monthly mean freight per unit for desk lighting went from 2.00 in 2024-01 to 5.00 in 2024-02. "

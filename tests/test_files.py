@@ -25,11 +25,11 @@ from tests.support import column, rows, utc
 
 # Text made up to trip a CSV reader.
 AWKWARD = ["a\r\nb", "\r", "x\n", " a ", "", None, '"', '""', "a\\", '\\"', "#x"]
-AWKWARD += ["\ufeffa", "NULL", "None", '",', "📦\0"]
+AWKWARD += ["\ufeffa", "NULL", "None", '",', "📦\0", "a,\0b"]
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text('a,"\\\r\n #é\t', max_size=6), min_size=100, max_size=100))
+@given(st.lists(st.text('a,"\\\r\n #é\t\0', max_size=6), min_size=100, max_size=100))
 @example(AWKWARD)
 def test_text_survives_csv_and_other_readers_agree(spark, tmp_path_factory, texts):
     folder = tmp_path_factory.mktemp("csv") / "out"
