@@ -33,8 +33,11 @@ MAX_CHAINED_TERMS = 32
 # Up to this many asked terms become a filter on the scan, which then skips most of a sorted index.
 MAX_PUSHED_TERMS = 500
 
-# A term's postings meet its probes in slices of about this size. Adaptive execution cannot see that join's
-# skew, because it judges by input and a common term's postings are multiplied by its probes.
+# Probes that measure no more than this are broadcast, and the postings stay where they are.
+MAX_BROADCAST_BYTES = 32 << 20
+
+# Otherwise a term's postings meet its probes in slices of about this size. Adaptive execution cannot see that
+# join's skew, because it judges by input and a common term's postings are multiplied by its probes.
 POSTINGS_PER_SLICE = 20_000
 
 
@@ -50,7 +53,7 @@ def asked_terms(index: SearchIndex, questions: DataFrame) -> DataFrame:
 
 
 def asked_postings(index: SearchIndex, asked: DataFrame) -> DataFrame:
-    """The postings of the :func:`asked_terms`, with ``df`` and the ``slice`` of the term that each belongs to.
+    """The postings of the :func:`asked_terms`, each with its term's ``df``.
 
     The distinct terms are written down first. If they prove few, the index is filtered without a shuffle.
     """
@@ -58,11 +61,7 @@ def asked_postings(index: SearchIndex, asked: DataFrame) -> DataFrame:
     postings = index.postings
     if index.sorted_by_term and seen["size"] <= MAX_PUSHED_TERMS:
         postings = postings.where(F.col("term").isin([row.term for row in terms.collect()]))
-    return postings.join(terms, "term").withColumn("slice", F.expr(f"pmod(xxhash64(id), {_slices()})"))
-
-
-def _slices() -> str:
-    return f"df DIV {POSTINGS_PER_SLICE} + 1"
+    return postings.join(terms, "term")
 
 
 @dataclass(frozen=True)
@@ -72,6 +71,7 @@ class Probes:
     distinct: DataFrame
     uses: DataFrame
     postings_met: int
+    size_in_bytes: int
 
     @classmethod
     def of(cls, asked: DataFrame) -> Probes:
@@ -101,13 +101,20 @@ class Probes:
             )
         )
         shared = terms.groupBy("probe", "term", "df", "commoner").agg(F.min("needed").alias("needed"))
-        distinct, seen = materialize_measured(shared, postings=F.sum("df"))
-        return cls(distinct, terms.where("opens_probe").select("call_id", "probe"), seen["postings"] or 0)
+        row_bytes = "128 + 16 * size(commoner) + octet_length(concat_ws('', commoner, term))"
+        distinct, seen = materialize_measured(shared, postings=F.sum("df"), size=F.expr(f"sum({row_bytes})"))
+        uses = terms.where("opens_probe").select("call_id", "probe")
+        return cls(distinct, uses, seen["postings"] or 0, seen["size"] or 0)
 
     def meet(self, postings: DataFrame) -> DataFrame:
         """Pair each of the :func:`asked_postings` with the ``probe``, ``commoner`` and ``needed`` of its term."""
-        per_slice = self.distinct.withColumn("slice", F.expr(f"explode(sequence(0, {_slices()} - 1))"))
-        return postings.join(per_slice.drop("df"), ["term", "slice"])
+        if self.size_in_bytes <= MAX_BROADCAST_BYTES:
+            return postings.join(F.broadcast(self.distinct.drop("df")), "term")
+        last_slice = f"df DIV {POSTINGS_PER_SLICE}"
+        sliced = postings.withColumn("slice", F.expr(f"pmod(xxhash64(id), {last_slice} + 1)"))
+        per_slice = self.distinct.withColumn("slice", F.expr(f"explode(sequence(0, {last_slice}))")).drop("df")
+        # Spark's size estimate ignores the explode, so without the hint it might broadcast all the slices.
+        return sliced.join(per_slice.hint("merge"), ["term", "slice"]).drop("slice")
 
     def share_out(self, per_probe: DataFrame) -> DataFrame:
         """Each probe's rows for every question that uses it, partitioned by question for the steps that follow."""

@@ -58,7 +58,7 @@ def facet_counts(index: SearchIndex, questions: DataFrame, documents: DataFrame,
     A document is counted by the probe of the commonest asked term that it holds, so the counts add up.
     """
     asked = asked_terms(index, questions)
-    postings = materialize(asked_postings(index, asked).select("term", "slice", "id"))
+    postings = materialize(asked_postings(index, asked).select("term", "df", "id"))
     probes = Probes.of(asked.selectExpr("*", "false AS dispensable", "0D AS needed"))
     held = postings.groupBy("id").agg(F.collect_list("term").alias("held")).join(documents.select("id", facet), "id")
     found = probes.meet(postings).join(held, "id").where("NOT arrays_overlap(held, commoner)")
@@ -94,7 +94,7 @@ def _term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None)
         postings = postings.join(among.select("id"), "id", "left_semi")
     length_norm = f"{1 - BM25_B}D + {BM25_B}D * doc_length / {index.mean_length!r}D"
     weight = f"{idf_sql(index)} * tf * {BM25_K1 + 1}D / (tf + {BM25_K1}D * ({length_norm})) AS weight"
-    return postings.selectExpr("term", "slice", "id", weight)
+    return postings.selectExpr("term", "df", "id", weight)
 
 
 def _term_bounds(weights: DataFrame, limit: int) -> DataFrame:

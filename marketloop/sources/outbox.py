@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marketloop import schemas
 from marketloop.operators.ordering import number_rows
-from marketloop.sources.store import Store
+from marketloop.sources.scratch import materialize_measured
+from marketloop.sources.store import LARGE_TABLE_ROWS, Store
 
 
 class Outbox:
@@ -38,9 +39,16 @@ class Outbox:
         return flagged.withColumn(self.flag, F.coalesce("_done", self.flag)).drop("_done")
 
     def pending(self) -> DataFrame:
-        """The rows whose flag is false. A null flag does not make a row pending."""
-        rows = self._rows().where(f"NOT {self.flag}")
-        return rows.join(self.done.read(), "id", "left_anti") if self.done.row_count() else rows
+        """The rows whose flag is false. A null flag does not make a row pending.
+
+        In a log with a long history, the pending ids are found first, so that the text of settled rows is
+        not shuffled and old files are skipped.
+        """
+        rows, done = self._rows().where(f"NOT {self.flag}"), self.done.row_count()
+        if done <= LARGE_TABLE_ROWS:
+            return rows.join(self.done.read(), "id", "left_anti") if done else rows
+        ids, seen = materialize_measured(rows.select("id").join(self.done.read(), "id", "left_anti"), low=F.min("id"))
+        return rows.where(F.col("id") >= seen["low"]).join(ids, "id", "left_semi")
 
     def logged_calls(self) -> DataFrame:
         """The rows that were added through :meth:`append`, with ``call_id`` first."""

@@ -10,6 +10,7 @@ from marketloop.operators.ordering import first_per_key, top_per_group
 from marketloop.operators.postings import SearchIndex, term_counts
 from marketloop.plans.indexing import StoredIndex
 from marketloop.queries import registry
+from marketloop.sources.scratch import materialize
 from tests import records
 
 # Reports that are one lazy plan, so that all of their work can be seen in it.
@@ -82,3 +83,13 @@ def test_more_questions_with_common_words_cause_no_more_work_on_those_words(spar
     asked = probes.asked_terms(index, records.questions(spark, *(f"the item rare{n}" for n in range(500))))
     unpruned = probes.Probes.of(asked.selectExpr("*", "false AS dispensable", "0D AS needed"))
     assert unpruned.meet(probes.asked_postings(index, asked)).count() == unpruned.postings_met == index.postings.count()
+
+
+def test_probes_are_broadcast_only_while_they_measure_little(spark, monkeypatch):
+    index = SearchIndex.of(records.documents(spark, {"a": "red lamp"}))
+    asked = probes.asked_terms(index, records.questions(spark, "red lamp"))
+    planned = probes.Probes.of(asked.selectExpr("*", "false AS dispensable", "0D AS needed"))
+    postings = materialize(probes.asked_postings(index, asked))
+    assert "Broadcast" in plan(planned.meet(postings))
+    monkeypatch.setattr(probes, "MAX_BROADCAST_BYTES", planned.size_in_bytes - 1)
+    assert "Broadcast" not in plan(planned.meet(postings))

@@ -58,14 +58,13 @@ def hits_by_hand(limit, allowed=TEXTS):
     ]
 
 
-@pytest.fixture(autouse=True)
-def small_slices(monkeypatch):
-    monkeypatch.setattr(probes, "POSTINGS_PER_SLICE", 50)
-
-
-@pytest.fixture(params=[0, math.inf], ids=["scouted", "direct"])
+@pytest.fixture(params=[True, False], ids=["scouted and sliced", "direct and broadcast"])
 def either_route(request, monkeypatch):
-    monkeypatch.setattr(retrieval, "SCOUTING_FROM", request.param)
+    """The route that a very large search takes, and the one for an ordinary search."""
+    large = request.param
+    monkeypatch.setattr(retrieval, "SCOUTING_FROM", 0 if large else math.inf)
+    monkeypatch.setattr(probes, "MAX_BROADCAST_BYTES", 0 if large else math.inf)
+    monkeypatch.setattr(probes, "POSTINGS_PER_SLICE", 50)
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +99,7 @@ def test_a_filter_applies_before_the_cut(index, questions, documents, either_rou
     assert rows(hits) == hits_by_hand(10, allowed)
 
 
-def test_facets_count_each_matching_document_once(index, questions, documents):
+def test_facets_count_each_matching_document_once(index, questions, documents, either_route):
     counts = Counter((call_id, CATEGORIES[key]) for call_id, scores in RELEVANCE.items() for key in scores)
     assert rows(retrieval.facet_counts(index, questions, documents)) == sorted((*key, n) for key, n in counts.items())
 

@@ -113,7 +113,9 @@ def test_the_newest_record_wins_whatever_the_upload_order(spark, store):
     assert rows(keyed.read()) == [("a", 5, None)]
 
 
-def test_flags_survive_reopening_and_ignore_unknown_and_repeated_ids(spark, store, tmp_path):
+@pytest.mark.parametrize("large_from", [0, 1000])
+def test_flags_survive_reopening_and_ignore_unknown_and_repeated_ids(spark, store, tmp_path, monkeypatch, large_from):
+    monkeypatch.setattr("marketloop.sources.outbox.LARGE_TABLE_ROWS", large_from)
     flags = [False, None, True, False, None]
     records.results(spark, *({"consumed": flag} for flag in flags)).write.parquet(str(tmp_path / "log"))
     log = result_log(store).start_from(str(tmp_path / "log"))
@@ -123,6 +125,8 @@ def test_flags_survive_reopening_and_ignore_unknown_and_repeated_ids(spark, stor
     log.append(records.results(spark, {}).withColumnRenamed("id", "call_id"))
     assert column(result_log(store).read(), "consumed", "id") == [True, True, True, False, None, False]
     assert column(result_log(store).pending(), "id") == [4, 6]
+    log.mark(log.pending())
+    assert rows(log.pending()) == []
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
