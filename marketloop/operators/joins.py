@@ -13,6 +13,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | list[str], how:
     a shuffle. Spark would instead run the join inside the lookup's aggregation stage, and the hot key would
     stay in one task. Restating the key as an equal expression gives the lookup a shuffle of its own. Spark
     then also knows its true size, and broadcasts it only if that is small.
+
+    Use a plain join where the lookup is read from a table, or where the facts have one row per key.
     """
     keys = [key] if isinstance(key, str) else key
     return facts.join(lookup.withColumns({name: F.greatest(name, name) for name in keys}), keys, how)

@@ -15,6 +15,7 @@ from marketloop.functions.text import or_default
 from marketloop.operators.components import component_roots
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import top_rows
+from marketloop.sources.scratch import materialize
 
 # The CRM's state codes.
 STATE_CODES = {"open": 0, "won": 1, "lost": 2}
@@ -141,14 +142,15 @@ def account_groups(records: DataFrame) -> DataFrame:
     """
     owned = records.withColumn("account_id", F.col("parentaccountid.accountid")).where("account_id IS NOT NULL")
     listed = owned.selectExpr("account_id", "explode(opportunity_customer_contacts.contactid) AS contactid")
-    listed = listed.where("contactid IS NOT NULL").distinct()
+    listed = materialize(listed.where("contactid IS NOT NULL").distinct())
     hubs = listed.groupBy("contactid").agg(F.min("account_id").alias("hub"), F.count("*").alias("accounts"))
     links = lookup_join(listed, hubs.where("accounts > 1"), "contactid").select("account_id", "hub")
     roots = component_roots(links).withColumnRenamed("node", "account_id")
 
     accounts = owned.withColumn("status", status_of_state()).groupBy("account_id")
     values = accounts.agg(F.expr("sum(if(status = 'open', nvl(estimatedvalue, 0), 0)) AS open_value"))
-    members = values.join(roots, "account_id", "left").withColumn("group_id", F.coalesce("root", "account_id"))
+    rooted = values.join(roots, "account_id", "left")
+    members = materialize(rooted.selectExpr("account_id", "coalesce(root, account_id) AS group_id", "open_value"))
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("open_value").alias("group_open_value")
     )

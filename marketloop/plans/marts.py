@@ -85,5 +85,5 @@ def refresh_sales_summary(store: Store, raw_items: DataFrame) -> DataFrame:
 
 
 def running_sales_summary(store: Store) -> DataFrame:
-    """The daily summary that deliveries or streams keep current."""
+    """The daily summary that is kept current in this store, either by deliveries or by streams."""
     return sales.summary_figures(store[RUNNING_SUMMARY].read())
