@@ -4,9 +4,10 @@ Vectors are only ever compared in *meetings*: small sets that are brought to one
 the leaves of random hyperplane trees. After that each node hosts one for its neighbours in both directions,
 which joins neighbours of neighbours while a vector is shuffled once per meeting rather than once per pair.
 
-A list whose entries all reach the threshold is saturated, and doubles until it has room to spare, so no link
-that was found is ever dropped. Nodes of a dense region have nearly the same long list. Each pass therefore
-elects a few of them to host their whole lists; the others host only their nearest neighbours.
+A list is saturated once half of it reaches the threshold, and then doubles. So no link that was found is ever
+dropped, and there is room for the near misses that lead to more. Nodes of a dense region have nearly the same
+long list. Each pass therefore elects a few of them to host their whole lists; the others host only their
+nearest neighbours.
 """
 
 from __future__ import annotations
@@ -98,8 +99,8 @@ class Descent:
         """Meetings of each host with its neighbours. A large one is held in tiles, one for each two of its parts."""
         links, nearest = graph.where(F.col("cosine") >= self.threshold), F.col("place") <= self.neighbours
         votes = links.groupBy("node").agg(F.count("*"), F.min_by("other", F.xxhash64("other", F.lit(seed))))
-        saturated = votes.toDF("voter", "links", "node").where(F.col("links") >= self.neighbours)
-        further = lookup_join(links.where(~nearest), saturated.select("node").distinct(), "node")
+        saturated = votes.toDF("voter", "links", "node").where(2 * F.col("links") >= self.neighbours)
+        further = lookup_join(graph.where(~nearest), saturated.select("node").distinct(), "node")
         ends = F.explode(F.array("node", "other"))
         mutual = graph.where(nearest).withColumn("meeting", ends).select("meeting", ends.alias("node"))
         guests = self._in_parts(mutual.union(further.select("node", "other")).distinct())
@@ -123,7 +124,7 @@ class Descent:
         is_link = F.col("cosine") >= self.threshold
         best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
         links_so_far = F.count_if(is_link).over(best_first.rowsBetween(Window.unboundedPreceding, 0))
-        doublings = F.greatest(F.ceil(F.log2((links_so_far + 1) / self.neighbours)), F.lit(0))
+        doublings = F.greatest(F.ceil(F.log2((2 * links_so_far + 1) / self.neighbours)), F.lit(0))
         listed = known.withColumns({"place": F.row_number().over(best_first), "room": self.neighbours * 2**doublings})
         graph, seen = measured(listed.where("place <= room").drop("room"), links=F.count_if(is_link))
         return graph, seen["links"]
