@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloop.llm.contraction import linked_roots
 from marketloop.llm.nn_descent import Descent
 from marketloop.llm.steps import one_per_id, stored
-from marketloop.operators.components import component_roots
 
 LINKABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x <> 0)
@@ -43,7 +43,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, **options: floa
 
     weighted = links.join(nodes.select(F.col("node").alias("other"), "copies"), "other")
     degrees = weighted.groupBy("node").agg(F.sum("copies").alias("degree"))
-    roots = component_roots(links.where("node > other").select("node", "other"))
+    roots = linked_roots(links.where("node > other").select("node", "other"))
     classes = nodes.join(degrees, "node", "left").join(roots, "node", "left").selectExpr(
         "digest", "copies - 1 + coalesce(degree, 0) AS n_links", "coalesce(root, node) AS component_id"
     )
