@@ -8,6 +8,9 @@ its own term, and checks the commoner terms within each of them.
 
 A rare term's probe is cheap. A common term's probe mentions nothing but other common terms, so very many
 questions share it, and it is worked out once for all of them.
+
+Listing the commoner terms of every term would be quadratic in a question's length. Far down the line, a probe
+therefore stands for a run of terms, and each run is twice as long as the one before.
 """
 
 from __future__ import annotations
@@ -26,9 +29,8 @@ from marketloop.sources.scratch import materialize, materialize_measured
 WHOLE_QUESTION = "PARTITION BY call_id"
 UP_TO_TERM = "PARTITION BY call_id ORDER BY df DESC, term"
 
-# Listing the commoner terms of every term is quadratic in a question's length. A longer question is
-# therefore one probe, whose terms are looked up one by one and added per document.
-MAX_CHAINED_TERMS = 32
+# This many of a question's commonest terms are each a probe of their own. Results do not depend on it.
+SINGLE_TERMS = 32
 
 # Up to this many asked terms become a filter on the scan, which then skips most of a sorted index.
 MAX_PUSHED_TERMS = 500
@@ -42,13 +44,8 @@ POSTINGS_PER_SLICE = 20_000
 
 
 def asked_terms(index: SearchIndex, questions: DataFrame) -> DataFrame:
-    """One row per ``call_id`` and distinct ``term`` of its question that the index knows, with the term's ``df``.
-
-    Questions made of the same terms have the same ``wording``.
-    """
-    worded = questions.select("call_id", F.sort_array(F.array_distinct(tokens("question"))).alias("terms"))
-    keyed = worded.withColumn("wording", F.expr("unhex(sha1(concat_ws(' ', terms)))"))
-    terms = keyed.select("call_id", "wording", F.explode_outer("terms").alias("term"))
+    """One row per ``call_id`` and distinct ``term`` of its question that the index knows, with the term's ``df``."""
+    terms = questions.select("call_id", F.explode_outer(F.array_distinct(tokens("question"))).alias("term"))
     return materialize(lookup_join(terms, index.vocabulary.select("term", "df"), "term"))
 
 
@@ -75,47 +72,61 @@ class Probes:
 
     @classmethod
     def of(cls, asked: DataFrame) -> Probes:
-        """The probes of :func:`asked_terms` that have two more columns.
+        """The probes of :func:`asked_terms`, which may have three more columns that prune them.
 
-        A term that is ``dispensable`` gets no probe, but stays a commoner term of the others; that must
-        hold for the commonest terms only. ``needed`` is the least weight of a posting that is of use to the
-        question. A shared probe needs no more than any of its questions does.
+        A term that is ``dispensable`` gets no probe, but stays a commoner term of the others; that must hold for
+        the commonest terms only. A document is of use only if it can reach the question's ``bar``, where each
+        term adds its ``best`` weight at most. A shared probe needs no more than any of its questions does.
         """
-        placed = asked.selectExpr(
+        unpruned = {"dispensable": F.lit(False), "bar": F.lit(0.0), "best": F.lit(0.0)}
+        complete = asked.select("*", *(unpruned[name].alias(name) for name in unpruned if name not in asked.columns))
+        placed = complete.selectExpr(
             "*",
-            f"count(*) OVER ({WHOLE_QUESTION}) <= {MAX_CHAINED_TERMS} AS chained",
             f"row_number() OVER ({UP_TO_TERM}) AS place",
-        ).withColumn("skipped", F.expr(f"dispensable AND place <= {MAX_CHAINED_TERMS}"))
-        before = f"{UP_TO_TERM} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        commoner = F.expr(f"collect_list(if(chained OR skipped, term, NULL)) OVER ({before})")
-        probed = placed.withColumn("commoner", commoner).where("NOT skipped")
-        terms = materialize(
-            probed.selectExpr(
-                "call_id",
-                "if(chained, unhex(sha1(concat_ws(' ', commoner, term))), wording) AS probe",
-                "place = size(commoner) + 1 AS opens_probe",
-                "term",
-                "df",
-                "commoner",
-                "if(chained, needed, 0) AS needed",
-            )
+            f"bar - (sum(best) OVER ({UP_TO_TERM}) - best) AS needed",
+        )
+        run = F.expr(f"if(place <= {SINGLE_TERMS}, -place, ceil(log2(place)))")
+        runs = placed.where("NOT dispensable").groupBy("call_id", run).agg(
+            F.expr("sort_array(collect_list(struct(term, df, best))) AS own"),
+            F.expr("min(place) AS opening"),
+            F.expr("max(needed) AS needed"),
+            F.expr("sum(best) AS reach"),
+            F.expr("sum(df) AS postings"),
         )
-        shared = terms.groupBy("probe", "term", "df", "commoner").agg(F.min("needed").alias("needed"))
-        row_bytes = "128 + 16 * size(commoner) + octet_length(concat_ws('', commoner, term))"
-        distinct, seen = materialize_measured(shared, postings=F.sum("df"), size=F.expr(f"sum({row_bytes})"))
-        uses = terms.where("opens_probe").select("call_id", "probe")
-        return cls(distinct, uses, seen["postings"] or 0, seen["size"] or 0)
+        lines = placed.groupBy("call_id").agg(F.expr("sort_array(collect_list(struct(place, term))).term AS line"))
+        lined = runs.join(lines, "call_id").withColumn("commoner", F.expr("slice(line, 1, opening - 1)"))
+        probe = "unhex(sha1(concat_ws(' ', commoner, '|', own.term))) AS probe"
+        uses = materialize(lined.selectExpr("call_id", probe, "own", "commoner", "needed", "reach", "postings"))
+        alike = (F.first(name).alias(name) for name in ("own", "commoner", "reach", "postings"))
+        shared = uses.groupBy("probe").agg(F.min("needed").alias("needed"), *alike)
+        row_bytes = "128 * size(own) + 16 * size(commoner) + octet_length(concat_ws('', commoner, own.term))"
+        distinct, seen = materialize_measured(shared, postings=F.sum("postings"), size=F.expr(f"sum({row_bytes})"))
+        return cls(distinct, uses.select("call_id", "probe"), seen["postings"] or 0, seen["size"] or 0)
 
     def meet(self, postings: DataFrame) -> DataFrame:
-        """Pair each of the :func:`asked_postings` with the ``probe``, ``commoner`` and ``needed`` of its term."""
+        """Pair each of the :func:`asked_postings` with every ``probe`` of its term, and the weight ``needed`` there."""
+        own = self.distinct.selectExpr("probe", "needed", "reach", "inline(own)")
+        terms = own.selectExpr("probe", "term", "df", "needed - (reach - best) AS needed")
         if self.size_in_bytes <= MAX_BROADCAST_BYTES:
-            return postings.join(F.broadcast(self.distinct.drop("df")), "term")
+            return postings.join(F.broadcast(terms.drop("df")), "term")
         last_slice = f"df DIV {POSTINGS_PER_SLICE}"
         sliced = postings.withColumn("slice", F.expr(f"pmod(xxhash64(id), {last_slice} + 1)"))
-        per_slice = self.distinct.withColumn("slice", F.expr(f"explode(sequence(0, {last_slice}))")).drop("df")
+        per_slice = terms.withColumn("slice", F.expr(f"explode(sequence(0, {last_slice}))")).drop("df")
         # Spark's size estimate ignores the explode, so without the hint it might broadcast all the slices.
         return sliced.join(per_slice.hint("merge"), ["term", "slice"]).drop("slice")
 
+    def describe(self, candidates: DataFrame, documents: DataFrame, condition: str = "true") -> DataFrame:
+        """Add to pairs of ``probe`` and ``id`` the probe's ``commoner`` terms and the document's columns.
+
+        Only pairs that meet ``condition`` are looked up. It may use the weight ``needed`` from the probe's own terms.
+        While the probes are small, their term lists are attached last, so that they are never shuffled.
+        """
+        if self.size_in_bytes > MAX_BROADCAST_BYTES:
+            described = candidates.join(self.distinct.select("probe", "commoner", "needed"), "probe")
+            return lookup_join(described.where(condition), documents, "id")
+        needs, lists = (F.broadcast(self.distinct.select("probe", name)) for name in ("needed", "commoner"))
+        return lookup_join(candidates.join(needs, "probe").where(condition), documents, "id").join(lists, "probe")
+
     def share_out(self, per_probe: DataFrame) -> DataFrame:
         """Each probe's rows for every question that uses it, partitioned by question for the steps that follow."""
         return lookup_join(self.uses, per_probe, "probe").repartition("call_id")

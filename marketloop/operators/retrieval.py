@@ -28,6 +28,9 @@ TIE_MARGIN = f"2E-{RANK_DECIMALS}"
 # A scouting pass pays off once the probes would meet more postings than this share of the corpus's tokens.
 SCOUTING_FROM = 1.0
 
+# Scouting looks under the terms that carry this share of a question's inverse document frequency.
+SCOUTED_SHARE = 0.25
+
 
 def top_hits(
     index: SearchIndex, questions: DataFrame, limit: int = HITS_PER_QUESTION, among: DataFrame | None = None
@@ -36,20 +39,33 @@ def top_hits(
 
     ``among`` restricts the hits to its ids, while term weights still come from the whole corpus. The hits
     are written down, so that a later join knows when they are few and need not shuffle the corpus for them.
+
+    Pruning starts from what single terms assure. If much work remains, the rarest terms are scouted first for a
+    higher bar, which changes the work but not the hits.
     """
-    return _search(index, questions, limit, among, optimism=1.0)
+    asked = asked_terms(index, questions)
+    weights = materialize(_term_weights(index, asked, among))
+    bounded = lookup_join(asked, _term_bounds(weights, limit), "term")
+    unscouted = bounded.withColumn("scouted", F.lit(0.0))
+    probes = Probes.of(_pruned(unscouted))
+    if probes.postings_met > SCOUTING_FROM * index.document_count * index.mean_length:
+        first_hits = _best_hits(weights, _rarest_probes(index, asked, limit, SCOUTED_SHARE), limit)
+        last_hits = first_hits.where(f"hit_rank = {limit}").selectExpr("call_id", "relevance AS scouted")
+        probes = Probes.of(_pruned(bounded.join(last_hits, "call_id", "left")))
+    return _best_hits(weights, probes, limit)
 
 
 def approximate_hits(
-    index: SearchIndex, questions: DataFrame, limit: int = HITS_PER_QUESTION, optimism: float = 0.6
+    index: SearchIndex, questions: DataFrame, limit: int = HITS_PER_QUESTION, share: float = 0.4
 ) -> DataFrame:
     """Nearly the best documents per question, as many as :func:`top_hits` gives and with their true relevance.
 
-    Exact search skips the probes of a question's commonest terms if their greatest weights together cannot
-    reach the top. Here those terms are expected to add only the share ``optimism`` of that (Broder et al.,
-    2003), so more of them are skipped. They still count towards the documents that rarer terms find.
+    Documents are looked for only under the rarest terms, which together carry ``share`` of the question's
+    inverse document frequency. The other terms still count towards the documents found. The rule is the same at
+    every size and needs only the vocabulary, so no score bounds are worked out and nothing is scouted.
     """
-    return _search(index, questions, limit, None, optimism)
+    asked = asked_terms(index, questions)
+    return _best_hits(_term_weights(index, asked, None), _rarest_probes(index, asked, limit, share), limit)
 
 
 def facet_counts(index: SearchIndex, questions: DataFrame, documents: DataFrame, facet: str = "category") -> DataFrame:
@@ -58,10 +74,10 @@ def facet_counts(index: SearchIndex, questions: DataFrame, documents: DataFrame,
     A document is counted by the probe of the commonest asked term that it holds, so the counts add up.
     """
     asked = asked_terms(index, questions)
-    postings = materialize(asked_postings(index, asked).select("term", "df", "id"))
-    probes = Probes.of(asked.selectExpr("*", "false AS dispensable", "0D AS needed"))
+    postings, probes = materialize(asked_postings(index, asked).select("term", "df", "id")), Probes.of(asked)
     held = postings.groupBy("id").agg(F.collect_list("term").alias("held")).join(documents.select("id", facet), "id")
-    found = probes.meet(postings).join(held, "id").where("NOT arrays_overlap(held, commoner)")
+    candidates = probes.meet(postings).select("probe", "id")
+    found = probes.describe(candidates, held).where("NOT arrays_overlap(held, commoner)")
     per_probe = found.select("probe", "id", facet).distinct().groupBy("probe", facet).count()
     return probes.share_out(per_probe).groupBy("call_id", facet).agg(F.sum("count").alias("doc_count"))
 
@@ -71,22 +87,6 @@ def idf_sql(index: SearchIndex) -> str:
     return f"ln(1 + ({index.document_count}D - df + 0.5D) / (df + 0.5D))"
 
 
-def _search(
-    index: SearchIndex, questions: DataFrame, limit: int, among: DataFrame | None, optimism: float
-) -> DataFrame:
-    """Prune by what single terms assure. If much work remains, first scout the rare terms for a higher bar."""
-    asked = asked_terms(index, questions)
-    weights = materialize(_term_weights(index, asked, among))
-    bounded = lookup_join(asked, _term_bounds(weights, limit), "term")
-    unscouted = bounded.withColumn("scouted", F.lit(0.0))
-    probes = _pruned_probes(unscouted, optimism)
-    if probes.postings_met > SCOUTING_FROM * index.document_count * index.mean_length:
-        first_hits = _best_hits(weights, _pruned_probes(unscouted, optimism=0.0), limit)
-        last_hits = first_hits.where(f"hit_rank = {limit}").selectExpr("call_id", "relevance AS scouted")
-        probes = _pruned_probes(bounded.join(last_hits, "call_id", "left"), optimism)
-    return _best_hits(weights, probes, limit)
-
-
 def _term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None) -> DataFrame:
     """What each asked term adds to the relevance of each document that holds it."""
     postings = asked_postings(index, asked)
@@ -103,34 +103,35 @@ def _term_bounds(weights: DataFrame, limit: int) -> DataFrame:
     return heaviest.agg(F.max("weight").alias("best"), F.expr(f"max(if(position = {limit}, weight, 0)) AS assured"))
 
 
-def _pruned_probes(bounded: DataFrame, optimism: float) -> Probes:
-    """The probes that can still add a hit.
+def _pruned(bounded: DataFrame) -> DataFrame:
+    """Add the ``bar``, a relevance that a full list of the question's hits is known to have.
 
-    The bar is a relevance that a full list of the question's hits is known to have. Its commonest terms are
-    dispensable while they cannot reach the bar together, and a posting of another term is needed only if it
-    can reach the bar with their help. Optimism never drops the term that assures a full list.
+    Its commonest terms, however many, are ``dispensable`` while they cannot reach the bar together.
     """
-    measured = bounded.selectExpr(
-        "*",
-        f"greatest(max(assured) OVER ({WHOLE_QUESTION}), scouted) - {TIE_MARGIN} AS bar",
-        f"sum(best) OVER ({UP_TO_TERM}) AS reach",
-        f"max(assured) OVER ({UP_TO_TERM}) < max(assured) OVER ({WHOLE_QUESTION}) AS assured_later",
-    )
-    dispensable = f"reach * if(assured_later, {optimism!r}D, 1) < bar AS dispensable"
-    return Probes.of(measured.selectExpr("*", dispensable, "bar - (reach - best) AS needed"))
+    bar = f"greatest(max(assured) OVER ({WHOLE_QUESTION}), scouted) - {TIE_MARGIN}"
+    return bounded.selectExpr("*", f"{bar} AS bar", f"sum(best) OVER ({UP_TO_TERM}) < {bar} AS dispensable")
+
+
+def _rarest_probes(index: SearchIndex, asked: DataFrame, limit: int, share: float) -> Probes:
+    """Probes for the rarest terms, until they carry ``share`` of the question and one of them can fill its list."""
+    idf = idf_sql(index)
+    outweighed = f"sum({idf}) OVER ({UP_TO_TERM}) <= {1 - share!r}D * sum({idf}) OVER ({WHOLE_QUESTION})"
+    filled = f"lead(df, 1, 0) OVER ({UP_TO_TERM}) >= {limit}"
+    return Probes.of(asked.selectExpr("*", f"{outweighed} AND {filled} AS dispensable"))
 
 
 def _best_hits(weights: DataFrame, probes: Probes, limit: int) -> DataFrame:
     """Find each probe's best documents, and then each question's best among those of its probes.
 
     A document is scored in full by the probe of the rarest asked term that it holds, and too low by any
-    other. So if it misses that probe's best ``limit``, it cannot be among the question's either.
+    other. So if it misses that probe's best ``limit``, it cannot be among the question's either. Commoner terms
+    are looked up only for the documents whose other terms give them a chance.
     """
     held = weights.groupBy("id").agg(F.expr("map_from_entries(collect_list(struct(term, weight))) AS held"))
-    from_commoner = "aggregate(commoner, 0D, (total, other) -> total + nvl(try_element_at(held, other), 0))"
-    promising = probes.meet(weights).where("weight >= needed").join(held, "id")
-    scored = promising.withColumn("from_commoner", F.expr(from_commoner)).groupBy("probe", "id")
-    per_probe = _ranked(scored.agg(F.expr("max(from_commoner) + sum(weight) AS relevance")), "probe", limit)
+    own = probes.meet(weights).where("weight >= needed").groupBy("probe", "id").agg(F.sum("weight").alias("weight"))
+    relevance = "aggregate(commoner, weight, (total, other) -> total + nvl(try_element_at(held, other), 0))"
+    scored = probes.describe(own, held, "weight >= needed").withColumn("relevance", F.expr(relevance))
+    per_probe = _ranked(scored, "probe", limit)
     offers = probes.share_out(per_probe).groupBy("call_id", "id").agg(F.max("relevance").alias("relevance"))
     return materialize(_ranked(offers, "call_id", limit))
 

@@ -5,6 +5,9 @@ links the reviews' languages, through the brands, headings and scores that they
 leading singular subspace of the term-document matrix, found by randomised subspace iteration (Halko,
 Martinsson and Tropp, 2011): each matrix product is a join and a sum, and only a square of the vector length
 is ever collected.
+
+A few dozen dimensions cannot tell one brand or product code from another. Meaning is therefore weighed term
+by term: a document that holds an asked term covers it fully, and one that only comes close covers it in part.
 """
 
 from __future__ import annotations
@@ -23,30 +26,48 @@ from marketloop.sources.scratch import materialize
 # A term in a single document says nothing about which words belong together.
 MIN_DOCUMENTS = 2
 
+# A term in more than this share of the documents belongs to their template, and says nothing about meaning either.
+TEMPLATE_SHARE = 0.2
+
+# What closeness in meaning earns at most, where the term itself earns 1.
+MEANING_CREDIT = 0.5
+
+# The weight of keyword relevance, relative to the question's best hit, beside the share of the question covered.
+KEYWORD_WEIGHT = 0.2
+
 
 def semantic_rerank(
     index: SearchIndex, questions: DataFrame, hits: DataFrame, dimensions: int = 32, passes: int = 1
 ) -> DataFrame:
-    """Each question's ``hits`` in order of ``similarity``, the cosine between question and document.
+    """Each question's ``hits`` in a new order, mainly by ``similarity``: the share of the question that they cover.
 
-    The keyword rank is kept as ``keyword_rank`` and decides ties. ``similarity`` is 0 where either side has
-    no term with a vector.
+    Terms weigh by the square of their inverse document frequency, so the subject of a question leads. A term that
+    a document lacks is covered by the cosine between their vectors. The keyword rank is kept as ``keyword_rank``.
     """
     axes = [f"axis_{number}" for number in range(dimensions)]
+    telling = index.postings_with_df().where(F.col("df").between(MIN_DOCUMENTS, TEMPLATE_SHARE * index.document_count))
     strength = f"(1 + ln(tf)) * {idf_sql(index)} / sqrt(doc_length) AS strength"
-    matrix = materialize(index.postings_with_df().where(f"df >= {MIN_DOCUMENTS}").selectExpr("term", "id", strength))
+    matrix = materialize(telling.selectExpr("term", "id", strength))
     terms = _term_vectors(matrix, axes, passes)
 
-    asked = asked_terms(index, questions).selectExpr("call_id", "term", f"{idf_sql(index)} AS strength")
-    found = matrix.join(hits.select("id").distinct(), "id", "left_semi")
-    question_vectors = _product(asked, terms, "term", "call_id", axes).select("call_id", F.array(axes).alias("asked"))
-    document_vectors = _product(found, terms, "term", "id", axes).select("id", F.array(axes).alias("found"))
-
-    paired = lookup_join(hits, document_vectors, "id", "left").join(question_vectors, "call_id", "left")
-    compared = paired.withColumn("similarity", F.round(_cosine(_gram(terms, axes), "asked", "found"), RANK_DECIMALS))
-    return compared.withColumnRenamed("hit_rank", "keyword_rank").selectExpr(
+    ids = hits.select("id").distinct()
+    found = _product(matrix.join(ids, "id", "left_semi"), terms, "term", "id", axes)
+    held = index.postings.join(ids, "id", "left_semi").select("term", "id", "tf")
+    pairs = hits.join(asked_terms(index, questions), "call_id").join(held, ["term", "id"], "left")
+    pairs = lookup_join(pairs, found.select("id", F.array(axes).alias("found")), "id", "left")
+    pairs = pairs.join(terms.select("term", F.array(axes).alias("asked")), "term", "left")
+    closeness = MEANING_CREDIT * _cosine(_gram(terms, axes), "asked", "found")
+    weighed = pairs.withColumns({
+        "covered": F.when(F.col("tf").isNotNull(), 1.0).otherwise(closeness),
+        "weight": F.expr(f"pow({idf_sql(index)}, 2)"),
+    })
+    compared = weighed.groupBy("call_id", "id", F.col("hit_rank").alias("keyword_rank"), "relevance").agg(
+        F.expr(f"round(sum(weight * covered) / sum(weight), {RANK_DECIMALS}) AS similarity")
+    )
+    merit = f"similarity + {KEYWORD_WEIGHT}D * relevance / max(relevance) OVER (PARTITION BY call_id)"
+    return compared.selectExpr("*", f"round({merit}, {RANK_DECIMALS}) AS merit").selectExpr(
         "call_id",
-        "row_number() OVER (PARTITION BY call_id ORDER BY similarity DESC, keyword_rank) AS hit_rank",
+        "row_number() OVER (PARTITION BY call_id ORDER BY merit DESC, keyword_rank) AS hit_rank",
         "id",
         "similarity",
         "keyword_rank",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloop.operators import prompts, retrieval, semantics
+from marketloop.operators import assessment, prompts, retrieval, semantics
 from marketloop.operators.corpus import DocumentFilter
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.postings import SearchIndex
@@ -21,7 +21,7 @@ def search_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_search_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the best ten documents for every question, scoring fewer documents for common words."""
+    """Nearly the best ten documents for every question, looked for only under its rarest words."""
     inputs = Inputs(spark, data_dir)
     return retrieval.approximate_hits(SearchIndex.of(inputs.documents()), inputs.questions())
 
@@ -54,6 +54,18 @@ def semantic_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return semantics.semantic_rerank(index, questions, retrieval.top_hits(index, questions))
 
 
+def search_quality(spark: SparkSession, data_dir: str, reranked: bool = False) -> DataFrame:
+    """For each question, how well its hits agree with the assessors' grades; on request, after reordering them."""
+    inputs = Inputs(spark, data_dir)
+    calls, documents, index = inputs.searchable()
+    questions = assessment.distinct_questions(calls)
+    hits = retrieval.top_hits(index, questions)
+    if reranked:
+        hits = semantics.semantic_rerank(index, questions, hits)
+    relevant = assessment.relevant_documents(inputs["relevance_labels"], documents)
+    return assessment.ranking_quality(questions, hits, relevant)
+
+
 MATCHES_SQL = rf"""
 WITH postings AS MATERIALIZED ({SEARCH_POSTINGS_SQL}),
      sized AS (SELECT *, (SELECT count(*) FROM ({CORPUS_SQL})) AS n, sum(tf) OVER () AS tokens FROM postings),
@@ -83,3 +95,20 @@ LEFT JOIN (SELECT call_id, hit_rank,
                   printf(E'[%s] %s | category=%s | score=%.1f\n%s', doc_type, title, category, score, content) AS hit
            FROM ({SEARCH_TOPK_SQL}) JOIN ({CORPUS_SQL}) USING (id)) USING (call_id)
 GROUP BY call_id"""
+
+SEARCH_QUALITY_SQL = f"""
+WITH asked AS (SELECT lower(question) AS question, min(call_id) AS call_id, count(*) AS call_count
+               FROM ({QUESTIONS_SQL}) GROUP BY 1),
+     graded AS (SELECT question, document_id AS id, arg_max(grade, label_id) AS grade FROM relevance_labels
+                WHERE grade IS NOT NULL GROUP BY ALL),
+     relevant AS (SELECT *, row_number() OVER (PARTITION BY question ORDER BY grade DESC) AS ideal_rank
+                  FROM graded WHERE grade > 0 AND id IN (SELECT id FROM ({CORPUS_SQL}))),
+     hits AS MATERIALIZED ({SEARCH_TOPK_SQL})
+SELECT question, call_count, count(*) AS relevant_count,
+       (SELECT count(*) FROM hits WHERE call_id = asked.call_id)::INTEGER AS hit_count,
+       count(hit_rank)::INTEGER AS relevant_hits, count(hit_rank) / count(*) AS recall,
+       coalesce(1 / min(hit_rank), 0) AS reciprocal_rank,
+       coalesce(sum(grade / log2(hit_rank + 1)), 0) / sum(grade / log2(ideal_rank + 1)) FILTER (ideal_rank <= 10)
+           AS ndcg
+FROM asked JOIN relevant USING (question) LEFT JOIN hits USING (call_id, id)
+GROUP BY question, call_count, asked.call_id"""

@@ -45,6 +45,8 @@ WORK_TEXTS = "seq bigint, sent_at timestamp, source string, text string, reviewe
 
 SIGNAL_RULES = "rule_ord bigint, signal_type string, keyword string"
 
+RELEVANCE_LABELS = "label_id bigint, judged_at timestamp, question string, document_id string, grade int"
+
 BY_TABLE = {
     "raw_orders": RAW_ORDERS,
     "raw_order_items": RAW_ORDER_ITEMS,
@@ -58,4 +60,5 @@ BY_TABLE = {
     "crm_opportunities": CRM_OPPORTUNITIES,
     "work_texts": WORK_TEXTS,
     "signal_rules": SIGNAL_RULES,
+    "relevance_labels": RELEVANCE_LABELS,
 }

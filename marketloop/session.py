@@ -13,12 +13,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# The jobs leave the splitting of hot join keys to adaptive execution.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+SETTINGS = {
+    **SKEW_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -36,6 +41,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere those of the skew settings that it does not set itself."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on each item concurrently, so that one job's last tasks do not leave the cluster idle.
 

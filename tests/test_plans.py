@@ -10,6 +10,7 @@ from marketloop.operators.ordering import first_per_key, top_per_group
 from marketloop.operators.postings import SearchIndex, term_counts
 from marketloop.plans.indexing import StoredIndex
 from marketloop.queries import registry
+from marketloop.session import split_hot_keys
 from marketloop.sources.scratch import materialize
 from tests import records
 
@@ -81,14 +82,35 @@ def test_a_few_terms_are_pushed_into_the_scan_of_a_stored_index(spark, store, no
 def test_more_questions_with_common_words_cause_no_more_work_on_those_words(spark):
     index = SearchIndex.of(records.documents(spark, {str(n): f"the item rare{n}" for n in range(500)}))
     asked = probes.asked_terms(index, records.questions(spark, *(f"the item rare{n}" for n in range(500))))
-    unpruned = probes.Probes.of(asked.selectExpr("*", "false AS dispensable", "0D AS needed"))
+    unpruned = probes.Probes.of(asked)
     assert unpruned.meet(probes.asked_postings(index, asked)).count() == unpruned.postings_met == index.postings.count()
 
 
+def test_long_questions_share_their_common_words_and_skip_any_number_of_them(spark):
+    common = " ".join(f"common{n}" for n in range(64))
+    index = SearchIndex.of(records.documents(spark, {str(n): f"{common} rare{n}" for n in range(50)}))
+    asked = probes.asked_terms(index, records.questions(spark, *(f"{common} rare{n}" for n in range(50))))
+    assert probes.Probes.of(asked).postings_met == index.postings.count()
+    assert probes.Probes.of(asked.selectExpr("*", "df > 1 AS dispensable")).postings_met == 50
+
+
+def test_a_stored_index_is_searched_without_rebuilding_its_vocabulary(spark, store):
+    stored = StoredIndex(store)
+    stored.rebuild(records.documents(spark, {"a": "red lamp"}))
+    assert "Aggregate" not in plan(stored.open().vocabulary)
+
+
+def test_another_session_gets_the_skew_settings_that_it_lacks(spark, configure):
+    forced, enabled = (f"spark.sql.adaptive.{name}" for name in ("forceOptimizeSkewedJoin", "skewJoin.enabled"))
+    configure({forced: "false", enabled: "false"})
+    spark.conf.unset(forced)
+    assert [split_hot_keys(spark).conf.get(name) for name in (forced, enabled)] == ["true", "false"]
+
+
 def test_probes_are_broadcast_only_while_they_measure_little(spark, monkeypatch):
     index = SearchIndex.of(records.documents(spark, {"a": "red lamp"}))
     asked = probes.asked_terms(index, records.questions(spark, "red lamp"))
-    planned = probes.Probes.of(asked.selectExpr("*", "false AS dispensable", "0D AS needed"))
+    planned = probes.Probes.of(asked)
     postings = materialize(probes.asked_postings(index, asked))
     assert "Broadcast" in plan(planned.meet(postings))
     monkeypatch.setattr(probes, "MAX_BROADCAST_BYTES", planned.size_in_bytes - 1)

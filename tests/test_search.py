@@ -6,12 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketloop.operators import probes, retrieval
 from marketloop.operators.postings import SearchIndex
 from marketloop.operators.semantics import semantic_rerank
 from marketloop.plans.indexing import StoredIndex
 from marketloop.queries import search
+from marketloop.queries.inputs import Inputs
 from tests import records
 from tests.support import column, connect, rows
 
@@ -65,6 +67,7 @@ def either_route(request, monkeypatch):
     monkeypatch.setattr(retrieval, "SCOUTING_FROM", 0 if large else math.inf)
     monkeypatch.setattr(probes, "MAX_BROADCAST_BYTES", 0 if large else math.inf)
     monkeypatch.setattr(probes, "POSTINGS_PER_SLICE", 50)
+    monkeypatch.setattr(probes, "SINGLE_TERMS", 2 if large else probes.SINGLE_TERMS)
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +121,13 @@ def test_approximate_hits_are_complete_truly_scored_and_mostly_the_best(index, q
     assert share_of_good_hits(found, exact) >= 0.9
 
 
+def test_approximate_hits_are_the_same_on_every_route(index, questions, monkeypatch):
+    usual = rows(retrieval.approximate_hits(index, questions), "call_id", "hit_rank", "id")
+    monkeypatch.setattr(retrieval, "SCOUTING_FROM", 0)
+    monkeypatch.setattr(probes, "SINGLE_TERMS", 2)
+    assert rows(retrieval.approximate_hits(index, questions), "call_id", "hit_rank", "id") == usual
+
+
 def test_approximate_hits_on_the_shop_corpus(spark, data_dir):
     with connect(data_dir("sf0.01")) as duck:
         exact = sorted(duck.sql(search.SEARCH_TOPK_SQL).fetchall())
@@ -129,34 +139,45 @@ def test_an_empty_corpus_has_no_hits(spark, questions):
 
 
 def test_reranking_finds_the_same_topic_in_another_language(spark):
-    # Two made-up languages that never meet in a document and share only brand names.
-    topics = {
-        "light": ["lamp bulb shade glow", "luz foco tela brilho"],
-        "sound": ["speaker bass loud tone", "som grave alto tom"],
-    }
-    draw, texts = random.Random(3), {}
-    for topic, languages in topics.items():
-        for number in range(80):
-            words = [*draw.sample(languages[number % 2].split(), 3), f"{topic}brand", f"{topic}maker"]
-            texts[f"{topic}{number}"] = " ".join(words)
-    texts |= {"x-light": "pedido luz foco", "x-sound": "pedido som grave"}
-    index = SearchIndex.of(records.documents(spark, texts))
-    asked = records.questions(spark, "pedido lamp bulb", "pedido speaker bass")
-    hits = retrieval.top_hits(index, asked, among=records.documents(spark, {"x-light": "", "x-sound": ""}))
-    best = semantic_rerank(index, asked, hits, dimensions=2, passes=3).where("hit_rank = 1")
-    assert rows(best, "call_id", "id", "keyword_rank") == [(1, "x-light", 1), (2, "x-sound", 2)]
-
-
-def test_with_enough_dimensions_similarity_is_the_cosine_in_the_span_of_the_documents(spark):
-    texts = {"a": "red red lamp", "b": "red rug wool", "c": "lamp rug wool unique", "d": "solitary", "e": ""}
-    index, asked = SearchIndex.of(records.documents(spark, texts)), records.questions(spark, "red rug solitary")
+    # Two made-up languages that never meet in a document and share only brand names and a template.
+    draw, texts, topics = random.Random(3), {}, range(40)
+    for topic in topics:
+        for number in range(30):
+            words = draw.sample([f"{'ab'[number % 2]}{topic}w{word}" for word in range(8)], 3)
+            texts[f"{topic}-{number}"] = f"review score {' '.join(words)} brand{topic} maker{topic}"
+    candidates = {f"x{topic}": f"review score pedido b{topic}w0 b{topic}w1" for topic in topics[:10]}
+    index = SearchIndex.of(records.documents(spark, texts | candidates))
+    asked = records.questions(spark, *(f"pedido a{topic}w2 a{topic}w3" for topic in topics[:10]))
+    hits = retrieval.top_hits(index, asked, among=records.documents(spark, candidates))
+    right = semantic_rerank(index, asked, hits).where("id = 'x' || (call_id - 1)").collect()
+    assert sum(hit.keyword_rank == 1 for hit in right) == 1
+    assert sum(hit.hit_rank == 1 for hit in right) >= 8
+
+
+def test_a_held_term_counts_fully_and_another_by_its_cosine_in_the_span_of_the_documents(spark):
+    texts = {"a": "red red lamp", "b": "red rug wool", "c": "lamp rug wool unique", **dict.fromkeys("defghij", "")}
+    index, asked = SearchIndex.of(records.documents(spark, texts)), records.questions(spark, "red rug")
     found = semantic_rerank(index, asked, retrieval.top_hits(index, asked), dimensions=12)
 
     # Columns: red, lamp, rug, wool. Each is in two documents, so their idf cancels out.
     matrix = np.array([[1 + math.log(2), 1, 0, 0], [1, 0, 1, 1], [0, 1, 1, 1]])
-    question = np.linalg.pinv(matrix) @ matrix @ [1, 0, 1, 0]
-    cosines = matrix @ question / np.linalg.norm(matrix, axis=1) / np.linalg.norm(question)
-    assert column(found, "similarity", "id") == pytest.approx([*cosines, 0], abs=1e-5)
+    cosines = matrix / np.linalg.norm(matrix, axis=1)[:, None] / np.linalg.norm(np.linalg.pinv(matrix) @ matrix, axis=0)
+    expected = [(1 + 0.5 * cosines[0, 2]) / 2, 1, (1 + 0.5 * cosines[2, 0]) / 2]
+    assert column(found, "similarity", "id") == pytest.approx(expected, abs=1e-5)
+
+
+def test_reranking_keeps_the_named_brand_first_more_often_than_keywords_do(spark, data_dir):
+    folder = data_dir("sf0.01")
+    questions, _, index = Inputs(spark, folder).searchable()
+    rarest = probes.asked_terms(index, questions).groupBy("call_id").agg(F.min(F.struct("df", "term")).alias("rarest"))
+    hits = search.semantic_rerank(spark, folder).join(rarest.select("call_id", "rarest.term"), "call_id")
+    naming = rows(hits.join(index.postings, ["term", "id"]), "hit_rank", "keyword_rank")
+    assert sum(new == 1 for new, _ in naming) > sum(old == 1 for _, old in naming)
+
+
+def test_reranking_agrees_better_with_the_assessors(spark, data_dir):
+    plain, reranked = (search.search_quality(spark, data_dir("sf0.01"), reranked) for reranked in (False, True))
+    assert sum(column(reranked, "ndcg")) > sum(column(plain, "ndcg"))
 
 
 def test_reranking_keeps_every_hit(spark, data_dir):
