@@ -103,5 +103,10 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
     try:
         yield folder
     finally:
-        system, path = _resolve(spark, folder)
-        system.delete(path, True)
+        discard(spark, folder)
+
+
+def discard(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that this process made itself."""
+    system, path = _resolve(spark, own_path)
+    system.delete(path, True)

@@ -2,13 +2,14 @@
 
 Plain Parquet cannot be overwritten safely: a reader, or a job that stops halfway, sees a table that is
 partly gone. Here Spark writes every change to a new folder, and a small version file then lists the
-folders that make up the table. Nothing is changed in place or deleted. Each table takes one writer at a
-time.
+folders that make up the table. Nothing is changed in place, and nothing is deleted unless the store is
+told to keep only some versions. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -24,6 +25,9 @@ from marketloop.sources.scratch import materialize_measured, scratch_folder
 # Above this size, a table is narrowed down before a batch is checked against it.
 LARGE_TABLE_ROWS = 10_000_000
 
+# Up to this many of a batch's keys become a filter on the scan, which then skips most pages of sorted files.
+MAX_PUSHED_KEYS = 1000
+
 # Above this many folders, an append also merges the small ones.
 MAX_PARTS = 30
 
@@ -38,12 +42,32 @@ class Version:
     notes: dict[str, object] = field(default_factory=dict)
 
 
+@dataclass
+class Retention:
+    """Remembers what one table's writer has made, in order to free it again after ``keep`` newer versions."""
+
+    keep: int
+    own_folders: set[str] = field(default_factory=set)
+    own_versions: list[tuple[str, set[str]]] = field(default_factory=list)
+
+    def expired_by(self, version_file: str, folders: set[str]) -> list[str]:
+        """Note a new version with its folders, and return the paths of our own that nothing kept needs any more."""
+        self.own_versions.append((version_file, folders))
+        if len(self.own_versions) <= self.keep:
+            return []
+        oldest_file, oldest_folders = self.own_versions.pop(0)
+        unused = (oldest_folders & self.own_folders).difference(*(listed for _, listed in self.own_versions))
+        self.own_folders -= unused
+        return [oldest_file, *unused]
+
+
 class Table:
     """A table whose readers always see a complete version."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, retention: Retention | None = None):
         self.spark = spark
         self.folder = folder
+        self.retention = retention
 
     def version(self) -> Version:
         """The latest published version; number 0 if the table was never written."""
@@ -85,36 +109,43 @@ class Table:
         self._publish(Version(base.number + 1, rows.schema.toNullable().jsonValue(), {part: count}, dict(notes or {})))
         return count
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows, matched by column name, and return their number. Adding none changes nothing."""
+    def append(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> int:
+        """Add rows, matched by column name, and ``notes``; return the number of rows. Adding none changes nothing."""
         base = self.version()
         if base.schema is None:
-            return self.replace(rows)
+            return self.replace(rows, notes)
         schema = StructType.fromJson(base.schema)
         part, count = self._write(rows.select(schema.names).to(schema))
         if count:
             parts = self._tidied({**base.parts, part: count})
-            self._publish(Version(base.number + 1, base.schema, parts, base.notes))
+            self._publish(Version(base.number + 1, base.schema, parts, {**base.notes, **(notes or {})}))
         return count
 
-    def missing(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key is not stored yet.
+    def matching(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose key occurs in a batch.
 
-        A large table is not shuffled for the sake of a small batch: its keys are first narrowed to the
-        batch's range, which skips most files when keys grow over time, and then to the batch's own keys.
+        A large table is not shuffled for the sake of a small batch. Its scan is narrowed to the batch's keys if
+        they are few, and else to their range, which skips most files when keys grow over time.
         """
+        stored, keys = self.read(), rows.select(key)
+        if self.row_count() > LARGE_TABLE_ROWS:
+            keys, seen = materialize_measured(keys.distinct(), low=F.min(key), high=F.max(key), size=F.count("*"))
+            if seen["size"] <= MAX_PUSHED_KEYS:
+                return stored.where(F.col(key).isin([value for (value,) in keys.collect()]))
+            stored = stored.where(F.col(key).between(seen["low"], seen["high"]))
+        return stored.join(keys, key, "left_semi").select(stored.columns)
+
+    def missing(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key is not stored yet."""
         size = self.row_count()
         if not size:
             return rows
-        known = self.read().select(key)
-        if size > LARGE_TABLE_ROWS:
-            rows, span = materialize_measured(rows, low=F.min(key), high=F.max(key))
-            known = known.where(F.col(key).between(span["low"], span["high"])).join(rows, key, "left_semi")
-        return rows.join(known, key, "left_anti").select(rows.columns)
+        known = self.matching(rows, key) if size > LARGE_TABLE_ROWS else self.read()
+        return rows.join(known.select(key), key, "left_anti").select(rows.columns)
 
     def append_missing(self, rows: DataFrame, key: str) -> int:
-        """Append the rows whose key is new, which makes repeating a write harmless."""
-        return self.append(self.missing(rows, key))
+        """Append the rows whose key is new, in files sorted by it. Repeating the write is harmless."""
+        return self.append(self.missing(rows, key).sortWithinPartitions(key))
 
     def _tidied(self, parts: dict[str, int]) -> dict[str, int]:
         """Merge the small recent parts once there are many.
@@ -133,6 +164,8 @@ class Table:
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         part, written = files.new_folder(self.folder, "part"), Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.parquet(part)
+        if self.retention:
+            self.retention.own_folders.add(part)
         return part.rpartition("/")[2], written.get["rows"]
 
     def _located(self, part: str) -> str:
@@ -140,15 +173,27 @@ class Table:
         return files.literal_pattern(part if "/" in part else f"{self.folder}/{part}")
 
     def _publish(self, version: Version) -> None:
-        files.publish_line(self.spark, f"{self.folder}/version-{version.number:012d}.json", json.dumps(asdict(version)))
+        version_file = f"{self.folder}/version-{version.number:012d}.json"
+        files.publish_line(self.spark, version_file, json.dumps(asdict(version)))
+        if self.retention:
+            for path in self.retention.expired_by(version_file, {f"{self.folder}/{part}" for part in version.parts}):
+                files.discard(self.spark, path)
 
 
 class Store:
-    """A folder of named tables."""
+    """A folder of named tables.
+
+    With ``keep_versions``, a long-running job frees a table's files once that many newer versions exist. It frees
+    only what was written through this very object, so never adopted data or the files of an earlier run. A reader
+    must be done before its version falls that far behind.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int | None = None):
+        if keep_versions is not None and keep_versions < 2:
+            raise ValueError("Keep at least two versions, as jobs read one while they write the next")
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._retentions = defaultdict(lambda: Retention(keep_versions) if keep_versions else None)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -156,7 +201,7 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+        return Table(self.spark, f"{self.folder}/{name}", self._retentions[name])
 
     def names(self) -> list[str]:
         """The names of all tables, sorted."""

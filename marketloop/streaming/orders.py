@@ -12,15 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketloop.operators import loading, sales
 from marketloop.operators.loading import ITEMS, ORDERS
-from marketloop.plans.marts import RUNNING_SUMMARY
 from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
 from marketloop.sources.totals import add_up
 from marketloop.streaming.runner import start_batches
 
 REJECTED_ORDERS = "rejected_orders"
-ORDER_DAYS = "order_days"
-WAITING_ITEMS = "waiting_items"
+ORDER_LEDGER = "order_ledger"
+STREAMED_SUMMARY = "streamed_sales_summary"
 LAST_BATCH = "last_batch"
 
 
@@ -40,31 +39,57 @@ def load_orders(raw_orders: DataFrame, store: Store, every: str | None = None) -
 def summarise_sales(
     raw_orders: DataFrame, raw_items: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the running daily sales summary current from separate streams of orders and items.
+    """Keep a daily sales summary current from separate streams of orders and items.
 
-    Items are summed per order, and a sum whose order has not come yet waits in ``waiting_items``. That table
-    and the summary each note the last batch that they hold, so a replayed batch counts nothing twice.
+    A ledger holds each order's day and status, and the item sums that came before their order. It is only ever
+    appended to: a sum is settled by the arrival of its order's row. A batch looks its own orders up there once,
+    and touches no others. The ledger and the summary each note their last batch, so a replay counts nothing twice.
     """
     orders = loading.valid_records(raw_orders, ORDERS)
     items = loading.valid_records(raw_items, ITEMS)
-    days = store[ORDER_DAYS].create(_order_days(orders).schema)
-    waiting = store[WAITING_ITEMS].create(sales.order_sums(items).schema)
-    no_sums = waiting.read([]).join(days.read([]), "order_id")
-    summary = store[RUNNING_SUMMARY].create(sales.with_summary_figures(sales.daily_sums(no_sums)).schema)
+    ledger = store[ORDER_LEDGER].create(_order_days(orders).join(sales.order_sums(items), "order_id").schema)
+    summary = store[STREAMED_SUMMARY].create(sales.with_summary_figures(sales.daily_sums(ledger.read([]))).schema)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        if waiting.version().notes.get(LAST_BATCH, -1) >= batch_no:
+        if ledger.version().notes.get(LAST_BATCH, -1) >= batch_no:
             return
-        days.append_missing(_order_days(batch.where("order_status IS NOT NULL")), "order_id")
-        sums = materialize(add_up(waiting.read(), sales.order_sums(batch.where("price IS NOT NULL")), ["order_id"]))
-        known = days.read().join(sums, "order_id", "left_semi")
+        days, sums = _order_days(batch.where("price IS NULL")), sales.order_sums(batch.where("price IS NOT NULL"))
+        states = materialize(_order_states(ledger.matching(batch, "order_id"), days, sums))
         if summary.version().notes.get(LAST_BATCH, -1) < batch_no:
-            totals = add_up(summary.read(), sales.daily_sums(sums.join(known, "order_id")), sales.SUMMARY_KEYS)
+            due = states.where("order_status IS NOT NULL AND due.order_count > 0").select(*sales.SUMMARY_KEYS, "due.*")
+            totals = add_up(summary.read(), sales.daily_sums(due), sales.SUMMARY_KEYS)
             summary.replace(sales.with_summary_figures(totals), {LAST_BATCH: batch_no})
-        waiting.replace(sums.join(known, "order_id", "left_anti"), {LAST_BATCH: batch_no})
+        news = states.where("NOT known").withColumn("fresh", F.expr("if(order_status IS NULL, fresh, NULL)"))
+        entries = news.select("order_id", *sales.SUMMARY_KEYS, "fresh.*")
+        ledger.append(entries.sortWithinPartitions("order_id"), {LAST_BATCH: batch_no})
 
     both = orders.unionByName(items, allowMissingColumns=True)
-    return start_batches(both, store, RUNNING_SUMMARY, merge, every)
+    return start_batches(both, store, STREAMED_SUMMARY, merge, every)
+
+
+def streamed_sales_summary(store: Store) -> DataFrame:
+    """The daily summary that :func:`summarise_sales` keeps current in this store."""
+    return sales.summary_figures(store[STREAMED_SUMMARY].read())
+
+
+def waiting_items(store: Store) -> DataFrame:
+    """Units, revenue and freight per order that :func:`summarise_sales` has not seen yet."""
+    ledger = store[ORDER_LEDGER].read()
+    waiting = ledger.join(ledger.where("order_status IS NOT NULL").select("order_id"), "order_id", "left_anti")
+    return waiting.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in sales.ITEM_SUMS))
+
+
+def _order_states(stored: DataFrame, days: DataFrame, sums: DataFrame) -> DataFrame:
+    """Per order: its first day and status, whether it was ``known`` before, its ``fresh`` sums and all not counted."""
+    arrived = days.unionByName(sums, allowMissingColumns=True).withColumn("is_new", F.lit(True))
+    entries = stored.withColumn("is_new", F.lit(False)).unionByName(arrived)
+    states = entries.groupBy("order_id").agg(
+        *(F.expr(f"min_by({name}, if(order_status IS NULL, NULL, is_new)) AS {name}") for name in sales.SUMMARY_KEYS),
+        F.expr("bool_or(order_status IS NOT NULL AND NOT is_new) AS known"),
+        F.struct(*(F.expr(f"sum({name}) FILTER (WHERE is_new) AS {name}") for name in sales.ITEM_SUMS)).alias("fresh"),
+        F.struct(*(F.sum(name).alias(name) for name in sales.ITEM_SUMS)).alias("due"),
+    )
+    return states.withColumn("due", F.expr("if(known, fresh, due)"))
 
 
 def _order_days(valid_orders: DataFrame) -> DataFrame:

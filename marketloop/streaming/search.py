@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloop.operators import corpus, logs
-from marketloop.operators.postings import SearchIndex
 from marketloop.operators.prompts import with_context
 from marketloop.operators.retrieval import top_hits
 from marketloop.plans.advisor import BLANK_QUESTIONS
+from marketloop.plans.indexing import StoredIndex
 from marketloop.sources.keyed import KeyedTable
 from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
@@ -40,10 +40,13 @@ def indexed_reviews(store: Store) -> DataFrame:
 
 
 def serve_questions(
-    calls: DataFrame, store: Store, documents: DataFrame, index: SearchIndex, every: str | None = None
+    calls: DataFrame, store: Store, documents: DataFrame, stored: StoredIndex, every: str | None = None
 ) -> StreamingQuery:
-    """Append search context for each advisor question to ``question_contexts``, once per ``call_id``."""
-    contexts = store[CONTEXTS].create(CONTEXT_SCHEMA)
+    """Append search context for each advisor question to ``question_contexts``, once per ``call_id``.
+
+    The index is a stored one, so a batch only reads the vocabulary, and the postings of the terms that it asks for.
+    """
+    contexts, index = store[CONTEXTS].create(CONTEXT_SCHEMA), stored.open()
 
     def serve(batch: DataFrame, _: int) -> None:
         store[BLANK_QUESTIONS].append_missing(logs.blank_questions(batch), "call_id")

@@ -145,3 +145,30 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_retention_frees_only_what_the_same_writer_made(spark, store, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "given"))
+    Store(spark, store.folder, keep_versions=2)["t"].adopt(str(tmp_path / "given"), "id bigint")
+    Store(spark, store.folder, keep_versions=2)["t"].append(spark.range(5, 6))
+    earlier, restarted = set(Path(store["t"].folder).glob("[pv]*")), Store(spark, store.folder, keep_versions=2)
+    for number in range(6, 9):
+        restarted["t"].append(spark.range(number, number + 1))
+    assert column(store["t"].read(), "id") == list(range(9))
+    for number in range(3):
+        restarted["t"].replace(restarted["t"].read().where(f"id > {number}"))
+    left = set(Path(store["t"].folder).glob("[pv]*"))
+    assert earlier <= left and len(left - earlier) == 4
+    assert column(store["t"].read(), "id") == list(range(3, 9))
+    assert spark.read.parquet(str(tmp_path / "given")).count() == 5
+
+
+@pytest.mark.parametrize("pushed_keys, pushed", [(10, "In(id"), (1, "GreaterThanOrEqual(id,3)")])
+def test_a_batch_narrows_the_scan_of_a_large_table(spark, store, monkeypatch, configure, pushed_keys, pushed):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr(store_module, "LARGE_TABLE_ROWS", 0)
+    monkeypatch.setattr(store_module, "MAX_PUSHED_KEYS", pushed_keys)
+    store["t"].replace(spark.range(50))
+    found = store["t"].matching(small_frame(spark, [(3,), (3,), (40,), (77,)], "id bigint"), "id")
+    assert pushed in found._jdf.queryExecution().executedPlan().toString()
+    assert column(found, "id") == [3, 40]

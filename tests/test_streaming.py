@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketloop.operators import loading
 from marketloop.operators.keywords import standard_rules
-from marketloop.operators.postings import SearchIndex
 from marketloop.plans.advisor import BLANK_QUESTIONS
-from marketloop.plans.marts import RUNNING_SUMMARY, running_sales_summary
+from marketloop.plans.indexing import StoredIndex
+from marketloop.plans.marts import refresh_sales_summary, running_sales_summary
+from marketloop.sources.store import Store, Table
 from marketloop.streaming import agents, orders, search, signals
 from marketloop.streaming.runner import read_stream
 from tests import records
@@ -88,20 +90,34 @@ def test_orders_are_inserted_once_and_faulty_records_set_aside_once(spark, store
 
 
 def test_an_item_counts_once_whether_it_comes_before_or_after_its_order(spark, store, feed, run):
-    placed, sold = feed("raw_orders"), feed("raw_order_items")
+    placed, sold, new_year = feed("raw_orders"), feed("raw_order_items"), date(2024, 1, 1)
 
     def start():
-        return orders.summarise_sales(placed.stream, sold.stream, store)
+        return orders.summarise_sales(placed.stream, sold.stream, Store(spark, store.folder, keep_versions=2))
 
     sold.send(records.raw_items(spark, {}, {"order_id": "never"}))
     run(start)
-    assert rows(running_sales_summary(store)) == []
+    assert rows(orders.streamed_sales_summary(store)) == []
+
+    store["orders"].replace(loading.load_orders(records.raw_orders(spark, {})))
+    refresh_sales_summary(store, records.raw_items(spark, {"price": "7"}))
 
     placed.send(records.raw_orders(spark, {}), records.raw_orders(spark, {"line_no": 2, "order_status": "repeat"}))
     sold.send(records.raw_items(spark, {"line_no": 3}), records.raw_items(spark, {"line_no": 4, "price": "40"}))
-    run(start, RUNNING_SUMMARY, orders.WAITING_ITEMS)
-    assert rows(running_sales_summary(store)) == [(date(2024, 1, 1), "delivered", 3, 60.0, 3.0, 20.0)]
-    assert column(store[orders.WAITING_ITEMS].read(), "order_id") == ["never"]
+    run(start, orders.STREAMED_SUMMARY, orders.ORDER_LEDGER)
+    assert rows(orders.streamed_sales_summary(store)) == [(new_year, "delivered", 3, 60.0, 3.0, 20.0)]
+    assert rows(running_sales_summary(store)) == [(new_year, "delivered", 1, 7.0, 1.0, 7.0)]
+    assert rows(orders.waiting_items(store), "order_id", "order_count") == [("never", 1)]
+
+
+def test_a_batch_looks_orders_up_once_and_leaves_other_waiting_items_alone(spark, store, feed, run, monkeypatch):
+    lookups, matching = [], Table.matching
+    monkeypatch.setattr(Table, "matching", lambda *arguments: lookups.append(1) or matching(*arguments))
+    waiting = records.raw_items(spark, *({"order_id": f"early{number}"} for number in range(20)))
+    sold = feed("raw_order_items").send(waiting, records.raw_items(spark, {"line_no": 21}))
+    run(lambda: orders.summarise_sales(feed("raw_orders").stream, sold, store))
+    assert len(lookups) == 2
+    assert list(store[orders.ORDER_LEDGER].version().parts.values()) == [20, 1]
 
 
 def test_the_last_edit_of_a_review_wins_whenever_it_arrives(spark, store, feed, run):
@@ -114,7 +130,8 @@ def test_the_last_edit_of_a_review_wins_whenever_it_arrives(spark, store, feed,
 
 def test_a_question_is_served_once(spark, store, feed, run):
     documents = records.documents(spark, {"a": "A lamp"})
-    index = SearchIndex.of(documents)
+    index = StoredIndex(store)
+    index.rebuild(documents)
     first = records.calls(spark, {"question": " lamp "}, {"question": "\t"}, {"question": "sofa"})
     stream = feed("agent_calls").send(first, first)
     run(lambda: search.serve_questions(stream, store, documents, index), search.CONTEXTS)
