@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloop.functions.text import stable_id, strip
+from marketloop.sources import files
+from marketloop.sources.datasets import small_frame
 
 # (?d) makes the line feed the only line ending.
 HEADING_LINE = r"(?md)^# .*"
@@ -17,7 +22,10 @@ def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
     The id comes from the file name, so it stays the same when the folder is read again or moved. The
     documents also have the fields of the shop corpus, so they can be filtered and put into prompts alike.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(folder).where("length > 0")
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(files.literal_pattern(folder))
+    found = listed.where("length > 0").select("path", "content")
+    if hidden := files.matching(spark, f"{files.literal_pattern(folder)}/[_.]*.md"):
+        found = found.union(_read_hidden(spark, folder, hidden))
     texts = found.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS content", "path")
     heading = F.substr(F.regexp_substr("content", F.lit(HEADING_LINE)), F.lit(3))
     return texts.select(
@@ -31,3 +39,20 @@ def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(0.0).alias("score"),
         F.col("file_name").alias("source_file"),
     )
+
+
+def _read_hidden(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """Spark's readers skip names that start with an underscore or a dot, such as ``_index.md``, so tasks read those."""
+    system, directory = files.for_tasks(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                entry = system.get_file_info(f"{directory}/{path.rpartition('/')[2]}")
+                if entry.is_file and entry.size:
+                    with system.open_input_file(entry.path) as source:
+                        yield pa.record_batch({"path": [path], "content": [source.read()]})
+
+    tasks = min(len(paths), spark.sparkContext.defaultParallelism)
+    work = small_frame(spark, zip(paths), "path string").repartition(tasks)
+    return work.mapInArrow(read, "path string, content binary")

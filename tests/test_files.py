@@ -5,12 +5,13 @@ import json
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from marketloop.operators.opportunities import flatten
-from marketloop.plans.extract import extract_order_tables, fill_database
+from marketloop.plans.extract import extract_order_tables, reload_database
 from marketloop.plans.indexing import index_markdown
 from marketloop.plans.reload import replace_order_tables
 from marketloop.plans.sync import load_csv_table
@@ -133,8 +134,8 @@ def test_order_tables_survive_a_database(spark, store, tmp_path):
     # Derby runs inside the Spark process and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     database = Database("jdbc:derby:memory:orders;create=true", connections=3, text_type="VARCHAR(100)")
-    fill_database(database, store)
-    fill_database(database, store)
+    reload_database(database, store)
+    reload_database(database, store)
     snapshots = Store(spark, str(tmp_path / "snapshots"))
     assert rows(extract_order_tables(database, snapshots)) == [
         ("order_items", 25, 1, 0.25, None),
@@ -143,3 +144,35 @@ def test_order_tables_survive_a_database(spark, store, tmp_path):
     ]
     assert rows(snapshots["orders"].read()) == rows(store["orders"].read())
     assert rows(snapshots["order_items"].read()) == rows(store["order_items"].read().drop("id", "line_no"))
+
+
+def test_a_database_reload_keeps_the_keys_in_force_and_is_all_or_nothing(spark, store, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    database = Database("jdbc:derby:memory:keyed;create=true", connections=2, text_type="VARCHAR(100)", pads_text=True)
+    orders = records.raw_orders(spark, {}, {"order_id": "o1 "}, {"order_id": "O1"})
+    replace_order_tables(store, orders, records.raw_items(spark, {}, {"order_id": "o1 "}), records.raw_payments(spark))
+    loaded = [("order_items", 0, 2, 2, 20.0), ("order_payments", 0, 0, 0, None), ("orders", 0, 3, 3, None)]
+    assert rows(reload_database(database, store)) == loaded
+    for breach in ("DELETE FROM orders", "INSERT INTO order_items SELECT * FROM order_items"):
+        with pytest.raises(Py4JJavaError, match="constraint"):
+            database.execute(spark, [breach])
+
+    # This rule fails the swap at its end, after the old rows were deleted.
+    database.execute(spark, ['ALTER TABLE order_payments ADD CHECK ("payment_value" < 0)'])
+    replace_order_tables(store, orders, records.raw_items(spark, {}), records.raw_payments(spark, {}))
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        reload_database(database, store)
+    store["orders"].replace(store["orders"].read().where("order_id <> 'o1'"))
+    with pytest.raises(ValueError, match="order_items refers to an unknown order"):
+        reload_database(database, store)
+    assert database.row_count(spark, "order_items") == 2
+    assert database.row_count(spark, "SYS.SYSTABLES WHERE TABLETYPE = 'T'") == 3
+
+
+def test_markdown_files_with_names_that_spark_hides_are_indexed_too(spark, store, tmp_path):
+    folder = tmp_path / "my notes"
+    (folder / "_folder.md").mkdir(parents=True)
+    texts = {".draft.md": "dot", "_index 1.md": "# Start", "a.md": "plain"}
+    for name, text in {**texts, "_empty.md": "", "_other.txt": "no"}.items():
+        (folder / name).write_text(text)
+    assert dict(rows(index_markdown(store, str(folder)), "file_name", "content")) == texts
