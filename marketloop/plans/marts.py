@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.operators import delivery, loading, payments, sales, sellers, usage
+from marketloop.operators import delivery, loading, metrics, payments, sales, sellers, usage
 from marketloop.plans.sync import INSIGHTS, SYNCED_TABLES
 from marketloop.session import side_by_side
 from marketloop.sources.catalog import Catalog
@@ -24,6 +24,7 @@ MARTS = (
     "top_products",
     "agent_interaction_stats",
 )
+BUSINESS_METRICS = "business_metrics"
 DELIVERED_ITEMS = "delivered_items"
 RUNNING_SUMMARY = "running_sales_summary"
 PREVIEW_ROWS = 20
@@ -53,6 +54,12 @@ def build_marts(store: Store | Catalog) -> DataFrame:
     return counts.select("table_name", role.alias("table_role"), "row_count")
 
 
+def publish_metrics(store: Store | Catalog, orders: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
+    """Replace the table of comparisons by period, status, category, seller and product, and return it."""
+    store[BUSINESS_METRICS].replace(metrics.business_metrics(orders, items, categories))
+    return store[BUSINESS_METRICS].read()
+
+
 def previews(store: Store | Catalog) -> dict[str, DataFrame]:
     """A glance at the stored marts: newest sales and delivery rows, payment methods and the best products."""
     best_products = store["top_products"].read().where("revenue_rank <= 10").orderBy("revenue_rank")
@@ -85,5 +92,5 @@ def refresh_sales_summary(store: Store, raw_items: DataFrame) -> DataFrame:
 
 
 def running_sales_summary(store: Store) -> DataFrame:
-    """The daily summary that is kept current in this store, either by deliveries or by streams."""
+    """The daily summary that :func:`refresh_sales_summary` keeps current in this store."""
     return sales.summary_figures(store[RUNNING_SUMMARY].read())

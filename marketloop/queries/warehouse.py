@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloop.operators import retail_sample
 from marketloop.plans import marts, sample, sync
-from marketloop.queries import agents, delivery, loading, payments, sales
+from marketloop.queries import agents, corpus, delivery, loading, payments, sales
 from marketloop.queries.inputs import Inputs
 from marketloop.sources.outbox import insight_log
 from marketloop.sources.store import Store
@@ -24,6 +24,12 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.build_marts(store)
 
 
+def business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish revenue, orders and delivery per period and member, with shares, last year's revenue and ranks."""
+    inputs = Inputs(spark, data_dir)
+    return marts.publish_metrics(Store.temporary(spark), inputs.orders(), inputs.valid_items(), inputs.categories())
+
+
 def sync_tables(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = (*sync.SYNCED_TABLES, "refunds"), runs: int = 2
 ) -> DataFrame:
@@ -120,3 +126,26 @@ PRODUCT_DIMENSION_SQL = """
 SELECT printf('PRD-%03d', row_number() OVER (ORDER BY p_partkey)) AS product_id,
        p_name AS name, p_type AS category, p_retailprice AS base_price
 FROM part"""
+
+BUSINESS_METRICS_SQL = f"""
+WITH sold AS (SELECT order_id, order_status, purchase_month, price, 'all' AS "all", seller_id, product_id,
+                     if(price IS NULL, NULL, coalesce(category, 'unknown')) AS category
+              FROM ({sales.PURCHASE_CALENDAR_SQL}) LEFT JOIN ({loading.VALID_ITEMS_SQL}) USING (order_id)
+              LEFT JOIN ({corpus.TRANSLATE_CATEGORIES_SQL}) USING (product_id)),
+     entries AS (SELECT *, unnest(['all', purchase_month[:4], purchase_month]) AS period
+                 FROM sold UNPIVOT (member FOR dimension IN ("all", order_status, category, seller_id, product_id))),
+     shares AS (SELECT dimension, member, period, order_id, coalesce(sum(price), 0) AS price FROM entries
+                WHERE period IS NOT NULL GROUP BY ALL),
+     sums AS MATERIALIZED (
+         SELECT dimension, member, period, sum(price) AS revenue, count(*) AS order_count, count(on_time) AS deliveries,
+                avg(delivery_days) AS avg_delivery_days, avg(100 * on_time::INTEGER) AS on_time_pct
+         FROM shares LEFT JOIN ({delivery.DELIVERY_FACTS_SQL}) USING (order_id) GROUP BY ALL)
+SELECT dimension, member, period, revenue::DOUBLE AS total_revenue, order_count, deliveries, avg_delivery_days,
+       on_time_pct,
+       100 * revenue::DOUBLE / (SELECT nullif(revenue, 0) FROM sums WHERE dimension = 'all' AND period = s.period)
+           AS revenue_pct,
+       (SELECT revenue::DOUBLE FROM sums WHERE dimension = s.dimension AND member = s.member
+        AND period = printf('%04d', try_cast(s.period[:4] AS INTEGER) - 1) || s.period[5:]) AS revenue_year_before,
+       row_number() OVER (PARTITION BY dimension, period ORDER BY revenue DESC, member) AS top_rank,
+       row_number() OVER (PARTITION BY dimension, period ORDER BY revenue, member) AS bottom_rank
+FROM sums s"""

@@ -35,7 +35,9 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder of the tables at a scale such as ``sf0.01``."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return lambda scale: os.path.join(folder, scale)
 
 
 @pytest.fixture
