@@ -2,35 +2,31 @@
 
 A task lays the distinct pieces of its texts end to end and maps each mergeable pair to all its positions. It
 then takes the ranks that occur in ascending order, merges all positions of a rank at once, and enters only
-the pairs that those merges created. The tokenizer file's own normaliser and pre-tokeniser cut the pieces.
+the pairs that those merges created.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
-import re
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.llm.arrays import code_points, flattened, joined, offsets_of, packed_ids, run_bounds, sized_chunks
 from marketloop.llm.steps import mapped, whole_text
-from marketloop.llm.tokenizing import WordwiseEncoder, ignores_spacing, load_tokenizer
+from marketloop.llm.tokenizing import BYTE_OF, PieceCutter, load_tokenizer
 
 # One index covers this much text, which bounds a task's memory however large its partition is.
 INDEXED_BYTES = 8 << 20
 DECODED_BYTES = 2 << 20
 
-# Byte-level vocabularies spell these bytes as themselves, and the others, in order, as U+0100 onwards.
-PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-BYTE_OF = {byte: byte for byte in PRINTABLE} | dict(enumerate(sorted({*range(256)} - {*PRINTABLE}), 0x100))
-
 NO_SYMBOL = -1
 
 
@@ -100,31 +96,21 @@ class BytePairCodec:
     def __init__(self, path: str):
         tokenizer = load_tokenizer(path)
         settings, known = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
-        _check_supported(settings)
-        model = settings["model"]
+        self._cutter, model = PieceCutter(tokenizer), settings["model"]
+        _check_supported(settings, self._cutter)
         merges = [[known[left], known[right], known[left + right]] for left, right in model["merges"]]
         self._merges = np.array(merges, np.int64).reshape(-1, 3)
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._wordwise = ignores_spacing(tokenizer)
-
-        # An added token becomes a piece of one character from beyond the byte alphabet.
-        added = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
-        self._stand_ins = {token: chr(point) for point, token in enumerate(added, max(BYTE_OF) + 1)}
-        self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
-        alphabet = [chr(point) for point in range(max(BYTE_OF) + 1)]
         self._inner, self._final = (
-            np.array([known.get(letter + suffix, NO_SYMBOL) for letter in alphabet] + [*map(known.get, added)])
+            np.array([known.get(chr(point) + suffix, NO_SYMBOL) for point in range(max(BYTE_OF) + 1)])
             for suffix in ("", model["end_of_word_suffix"] or "")
         )
-
         tokens = [tokenizer.id_to_token(number) or "" for number in range(max(known.values()) + 1)]
         self._separator = b"" if settings["decoder"] else b" "
         self._spellings = pa.array(map(_token_bytes if settings["decoder"] else str.encode, tokens), pa.binary())
 
     def encoded(self, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The packed ids of a task's texts."""
-        encode = WordwiseEncoder(self._encode) if self._wordwise else self._encode
-        return map(encode, sized_chunks(arrays, INDEXED_BYTES))
+        return map(self._cutter.encoder(self._merged), sized_chunks(arrays, INDEXED_BYTES))
 
     def decoded(self, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Packed ``ids`` beside the text ``decoded`` from them."""
@@ -135,25 +121,11 @@ class BytePairCodec:
             texts = pa.array([text.decode(errors="replace") for text in spelt.to_pylist()], pa.string())
             yield pa.StructArray.from_arrays([packed, texts], ["ids", "decoded"])
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        numbers, picks, ends = {}, [], [0]
-        for text in texts.to_numpy(False):
-            picks += [numbers.setdefault(piece, len(numbers)) for piece in self._pieces(text)]
-            ends.append(len(picks))
-        letters, offsets = code_points("".join(numbers)), offsets_of(list(map(len, numbers)))
+    def _merged(self, pieces: pa.Array) -> pa.Array:
+        letters, offsets = code_points("".join(pieces.to_numpy(False))), offsets_of(pc.utf8_length(pieces).to_numpy())
         symbols, last = self._inner[letters], offsets[1:] - 1
         symbols[last] = self._final[letters[last]]
-        pieces = packed_ids(*PairIndex(symbols, offsets, self._merges).merged())
-        return joined(pieces, np.array(picks, np.int32), np.array(ends))
-
-    def _pieces(self, text: str) -> Iterator[str]:
-        for part in self._added.split(text):
-            if part in self._stand_ins:
-                yield self._stand_ins[part]
-            elif part:
-                normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-                for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal):
-                    yield piece
+        return packed_ids(*PairIndex(symbols, offsets, self._merges).merged())
 
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec, *, decode: bool = False) -> DataFrame:
@@ -180,15 +152,14 @@ def _token_bytes(token: str) -> bytes:
     return token.translate(BYTE_OF).encode("latin-1") if {*map(ord, token)} <= BYTE_OF.keys() else token.encode()
 
 
-def _check_supported(settings: dict) -> None:
+def _check_supported(settings: dict, cutter: PieceCutter) -> None:
     """Refuse a file whose ids would differ from the library's, rather than encode it wrongly."""
     model, cutting = settings["model"], settings["pre_tokenizer"] or {}
     steps = {step.get("type") for step in cutting.get("pretokenizers", [cutting])}
     if model["type"] != "BPE" or "ByteLevel" not in steps:
         raise ValueError("Only byte-level BPE tokenizers are supported")
     options = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model[name]]
-    flags = ["single_word", "lstrip", "rstrip"] + (["normalized"] if settings["normalizer"] else [])
-    options += [flag for flag in flags if any(token[flag] for token in settings["added_tokens"])]
+    options += cutter.unsupported
     if settings["decoder"] and settings["decoder"]["type"] != "ByteLevel":
         options.append("decoder")
     if options:

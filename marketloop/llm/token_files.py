@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from marketloop.llm.arrays import compressed, decompressed, each_row, flattened, offsets_of, packed_ids, sized_batches
 from marketloop.llm.huffman import CanonicalCode, code_lengths
 from marketloop.llm.steps import range_start, stored, task_count, whole_text
-from marketloop.llm.tokenizing import library_encoder, load_tokenizer
+from marketloop.llm.tokenizing import PieceCutter, library_encoder, load_tokenizer
 from marketloop.sources import files
 
 MAGIC = b"HUFTOK01"
@@ -69,7 +69,7 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ranged = texts.repartitionByRange(task_count(docs, docs.count(), documents_per_task), "doc_id")
     ordered = ranged.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
-    frames = stored(ordered.mapInArrow(partial(_tokenised, tokenizer, end_id), FRAMES))
+    frames = stored(ordered.mapInArrow(partial(_tokenised, tokenizer, PieceCutter(tokenizer), end_id), FRAMES))
 
     totals = frames.select(F.inline("counts")).groupBy("id").agg(F.sum("times").alias("times")).toArrow()
     counts = np.zeros(max(end_id, *tokenizer.get_vocab().values()) + 1, np.int64)
@@ -93,9 +93,11 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
-def _tokenised(tokenizer: Tokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenised(
+    tokenizer: Tokenizer, cutter: PieceCutter, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One row per frame, with its ids, their counts and the number of ids before it in this task."""
-    encode, offset = library_encoder(tokenizer), 0
+    encode, offset = library_encoder(tokenizer, cutter), 0
     for batch in sized_batches(batches, "text", FRAME_TEXT_BYTES):
         ended = pc.binary_join_element_wise(encode(batch["text"]), struct.pack("<I", end_id), b"")
         ids, offsets = flattened(ended, "<u4")

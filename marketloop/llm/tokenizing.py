@@ -1,4 +1,4 @@
-"""Tokenizer files, and encoding each distinct word only once per task.
+"""Tokenizer files, cutting texts into the pieces that a BPE model sees, and encoding each word once per task.
 
 Token ids travel as one binary value per document, of little-endian unsigned 32-bit integers. That is what
 training code maps into memory, and Spark moves it without touching each id.
@@ -6,26 +6,40 @@ training code maps into memory, and Spark moves it without touching each id.
 
 from __future__ import annotations
 
+import codecs
+import json
 import os
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-from marketloop.llm.arrays import joined, offsets_of, packed_ids, split_words
+from marketloop.llm.arrays import joined, sized_chunks, split_words
 
 # A task remembers the ids of this many words. The first ones it meets include all frequent ones.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
 
-TEXTS_PER_CALL = 1024
+# This much text is cut into pieces at a time.
+CUT_BYTES = 1 << 20
 
 # Letters, digits, punctuation and a contraction, next to every kind of ASCII white space.
 SPACING_PROBE = " The\tcat  's\n\n12 3\x0b.\x0c,\r\né of the "
 
+# Byte-level vocabularies spell these bytes as themselves, and the others, in order, as U+0100 onwards.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {byte: byte for byte in PRINTABLE} | dict(enumerate(sorted({*range(256)} - {*PRINTABLE}), 0x100))
+SPELLINGS = "".join(map(chr, sorted(BYTE_OF, key=BYTE_OF.get)))
+
+# Latin words without combining marks are composed already, and every Unicode version classes and cases them alike.
+LATIN_WORD = r"\A[\x21-\x7E\xA1-\x{17F}]+\z"
+
 Encoder = Callable[[pa.Array], pa.Array]
 
 
@@ -44,15 +58,6 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words, one after the other."""
-    whole, *words = (
-        tokenizer.encode(text, add_special_tokens=False).ids for text in [SPACING_PROBE, *SPACING_PROBE.split()]
-    )
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return whole == list(chain(*words)) and all(token.split() == [token] for token in added)
-
-
 class WordwiseEncoder:
     """Encodes texts by passing only the words that it has not met yet to another encoder."""
 
@@ -71,17 +76,99 @@ class WordwiseEncoder:
         return joined(ids.take(places), words.indexes, words.offsets)
 
 
-def library_encoder(tokenizer: Tokenizer) -> Encoder:
-    """An encoder for one task that leaves the work to the tokenizers library, on the task's own core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-    def calls(texts: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[start : start + TEXTS_PER_CALL].to_numpy(False).tolist()
-            lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            yield packed_ids(np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(list(map(len, lists))))
+class PieceCutter:
+    """Cuts texts as a tokenizer does before its model: at added tokens, then by its normaliser and pre-tokeniser.
+
+    Those two track every character's origin, which costs several times more than the model. Where they amount to
+    lower-casing and one pattern, Latin words are therefore cut in bulk by that pattern.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        settings = json.loads(tokenizer.to_str())
+        added = sorted(settings["added_tokens"], key=lambda token: -len(token["content"]))
+        flags = ["single_word", "lstrip", "rstrip"] + (["normalized"] if settings["normalizer"] else [])
+        self.unsupported = [flag for flag in flags if any(token[flag] for token in added)]
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._added = {token["content"]: token["id"] for token in added}
+        self._splitter = regex.compile(f"({'|'.join(map(regex.escape, self._added)) or '(?!)'})")
+
+        probes = [SPACING_PROBE, *SPACING_PROBE.split()]
+        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in probes)
+        self.ignores_spacing = whole == list(chain(*words)) and all(token.split() == [token] for token in self._added)
+        self.pattern = _bulk_pattern(settings) if self.ignores_spacing and not self.unsupported else None
+
+    def encoder(self, encode_pieces: Encoder) -> Encoder:
+        """An encoder of texts for one task, from one of distinct, non-empty pieces in byte-level spelling."""
+        encode = partial(self._encoded, encode_pieces)
+        return WordwiseEncoder(encode) if self.ignores_spacing else encode
+
+    def _encoded(self, encode_pieces: Encoder, texts: pa.Array) -> pa.Array:
+        """An empty piece closes each text, and an added token is set off by a space, which no spelling has."""
+        in_bulk = self._in_bulk(texts)
+        lists = chain(
+            [["", *(f" {token}" for token in self._added)]],
+            map(self._bulk_pieces, sized_chunks([texts.filter(in_bulk)], CUT_BYTES)),
+            map(self._pieces, sized_chunks([texts.filter(~in_bulk)], CUT_BYTES)),
+        )
+        coded = pa.concat_arrays([pa.array(pieces, pa.string()) for pieces in lists]).dictionary_encode()
+        fixed = packed([[], *([number] for number in self._added.values())])
+        ids = pa.concat_arrays([fixed, encode_pieces(coded.dictionary[len(fixed) :])])
+        picks = coded.indices.to_numpy()[len(fixed) :]
+        places = np.where(in_bulk, np.cumsum(in_bulk), in_bulk.sum() + np.cumsum(~in_bulk)) - 1
+        return joined(ids, picks, np.append(0, np.flatnonzero(picks == 0) + 1)).take(places)
+
+    def _in_bulk(self, texts: pa.Array) -> np.ndarray:
+        if self.pattern is None:
+            return np.zeros(len(texts), bool)
+        chosen = pc.match_substring_regex(texts, LATIN_WORD)
+        if self._added:
+            chosen = pc.and_not(chosen, pc.match_substring_regex(texts, self._splitter.pattern))
+        return chosen.to_numpy(False)
+
+    def _bulk_pieces(self, words: pa.Array) -> list[str]:
+        pieces = self.pattern.findall("\n".join(words.to_numpy(False)).lower() + "\n")
+        return codecs.charmap_decode(" ".join(pieces).encode(), "strict", SPELLINGS)[0].split(SPELLINGS[ord(" ")])
+
+    def _pieces(self, texts: pa.Array) -> Iterator[str]:
+        for text in texts.to_numpy(False):
+            for part in filter(None, self._splitter.split(text)):
+                if part in self._added:
+                    yield f" {part}"
+                else:
+                    normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
+                    yield from (piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal))
+            yield ""
+
+
+def packed(lists: Iterable[list[int]]) -> pa.Array:
+    """One binary value per list of ids."""
+    return pa.array((struct.pack(f"<{len(ids)}I", *ids) for ids in lists), pa.binary())
+
+
+def library_encoder(tokenizer: Tokenizer, cutter: PieceCutter) -> Encoder:
+    """An encoder for one task whose ids come from the tokenizers library, for any kind of tokenizer."""
+    model = tokenizer.model
+
+    def encode_pieces(pieces: pa.Array) -> pa.Array:
+        return packed([token.id for token in model.tokenize(piece)] for piece in pieces.to_numpy(False))
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array(list(calls(texts)), pa.binary()).combine_chunks()
-
-    return WordwiseEncoder(encode) if ignores_spacing(tokenizer) else encode
+        return packed(tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_numpy(False))
+
+    if cutter.pattern is not None:
+        return cutter.encoder(encode_pieces)
+    return WordwiseEncoder(encode) if cutter.ignores_spacing else encode
+
+
+def _bulk_pattern(settings: dict) -> regex.Pattern | None:
+    """If pieces are just a pattern's matches in the lower-cased text: that pattern, or a line feed as empty."""
+    match (settings["normalizer"] or {}).get("normalizers"), (settings["pre_tokenizer"] or {}).get("pretokenizers"):
+        case (
+            [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}}, {"type": "Lowercase"}],
+            [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ],
+        ) if not regex.compile(pattern).groups:
+            return regex.compile(f"({pattern})|\n")
+    return None
