@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from marketloop.sources.scratch import scratch_folder
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored, tasks get their rows in small batches, and its shuffle files are freed at its end.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # Some steps store megabytes per row. By default Parquet would gather 100 rows before it first looks at their size.
 ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
@@ -24,12 +28,14 @@ BROADCAST_IDS = 1_000_000
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared storage, free the shuffle files behind it, and go on from the copy."""
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    folder, before = scratch_folder(spark, "step"), {name: spark.conf.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         rows.write.options(**ROW_GROUPS).parquet(folder)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

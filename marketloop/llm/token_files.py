@@ -38,7 +38,7 @@ MAGIC = b"HUFTOK01"
 FILE_HEAD, FRAME_HEAD = "<8sII", "<QIIII"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 
-FRAME_TEXT_BYTES = 8 << 20
+FRAME_TEXT_BYTES = 4 << 20
 
 FRAMES = (
     "part int, offset long, n_tokens long, documents binary, ids binary, counts array<struct<id: int, times: long>>"
