@@ -11,7 +11,7 @@ import heapq
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.llm.steps import measured, stored
@@ -31,23 +31,25 @@ def assign_shards(docs: DataFrame, shards: int, *, lot_groups: int = LOT_GROUPS)
     slot of its own, also if its id is repeated or null. A group is never divided, so one that is larger than
     a fair share makes its shard larger. Other columns are ignored, and no rows give no rows.
     """
-    if shards < 1:
-        raise ValueError("At least one shard is needed")
-    content = F.col("text").cast("binary")
-    rows = stored(
-        docs.select(
-            "doc_id",
-            (F.coalesce(F.octet_length(content), F.lit(0)).cast("long") + 1).alias("size"),
-            F.crc32(content).alias("text_crc32"),
-            F.coalesce(F.unhex(F.sha2(content, 256)), F.lit(b"")).alias("digest"),
-        )
-    )
-    placed = _placed(rows.groupBy("digest").agg(F.sum("size").alias("bytes")), shards, lot_groups)
-    sharded = stored(rows.join(placed, "digest").drop("digest", "bytes"))
+    checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    rows = stored(docs.select("doc_id", checksum, *_size_and_digest(docs)))
+    sharded = stored(rows.join(_group_shards(rows, shards, lot_groups), "digest").drop("digest"))
     numbered = number_within(sharded, "shard", ["doc_id", "text_crc32"], "place", "places")
     return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "place - 1 AS slot")
 
 
+def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
+    """Write the rows, with all their columns, as :func:`assign_shards` places them: to ``shard=N`` in a new folder.
+
+    A shard is as many Parquet files as its size takes, in the order of the ids. A column ``shard`` is replaced.
+    """
+    size, digest = _size_and_digest(docs)
+    placed = _group_shards(docs.select(size, digest), shards, LOT_GROUPS)
+    sharded = docs.drop("shard").join(placed, digest == placed["digest"]).drop(placed["digest"])
+    ranged = sharded.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id")
+    ranged.write.partitionBy("shard").parquet(folder)
+
+
 def differencing(weights: Sequence[float], loads: Sequence[float]) -> list[int]:
     """The part that each weight joins, for parts that already carry ``loads``.
 
@@ -75,6 +77,17 @@ def differencing(weights: Sequence[float], loads: Sequence[float]) -> list[int]:
     return [side - count for side in joins[:count]]
 
 
+def _size_and_digest(docs: DataFrame) -> tuple[Column, Column]:
+    size = F.coalesce(F.octet_length(docs["text"]), F.lit(0)).cast("long") + 1
+    return size.alias("size"), F.coalesce(F.unhex(F.sha2(docs["text"], 256)), F.lit(b"")).alias("digest")
+
+
+def _group_shards(rows: DataFrame, shards: int, lot_groups: int) -> DataFrame:
+    if shards < 1:
+        raise ValueError("At least one shard is needed")
+    return _placed(rows.groupBy("digest").agg(F.sum("size").alias("bytes")), shards, lot_groups).drop("bytes")
+
+
 def _placed(groups: DataFrame, shards: int, lot_groups: int) -> DataFrame:
     """Add a ``shard`` to each group's ``digest`` and ``bytes``."""
     groups, seen = measured(groups, total=F.sum("bytes"), largest=F.max("bytes"))
