@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.llm.arrays import extended, fingerprints, offsets_of, run_bounds, sized_batches, split_words
-from marketloop.llm.set_overlap import bridging_pairs, similar_pairs
+from marketloop.llm.set_overlap import merged_roots, similar_pairs
 from marketloop.llm.steps import id_set, measured, one_per_id, stored
 from marketloop.operators.components import component_roots
 from marketloop.operators.joins import lookup_join
@@ -143,7 +143,4 @@ def _with_remaining_links(roots: DataFrame, members: DataFrame, sets: DataFrame,
     placed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
     unsettled, seen = measured(lookup_join(placed, mixed, "bucket").select("node", "root").distinct())
-    if not seen["rows"]:
-        return roots
-    links, seen = measured(similar_pairs(bridging_pairs(sets.join(unsettled, "node"), min_percent), sets, min_percent))
-    return component_roots(roots.union(links)) if seen["rows"] else roots
+    return merged_roots(roots, sets.join(unsettled, "node"), min_percent) if seen["rows"] else roots

@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloop.llm.steps import stored
+from marketloop.llm.contraction import linked_roots
+from marketloop.llm.steps import measured, stored
 from marketloop.operators.joins import lookup_join
+from marketloop.operators.ordering import top_per_group
+
+# This many candidates cost less than another pass that might save them.
+FEW_PAIRS = 1_000_000
+
+# The number of pivots per item grows by this factor with each pass.
+PIVOT_GROWTH = 8
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -17,16 +25,51 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
     return both.where((100 + min_percent) * shared >= min_percent * sizes).select("node", "other")
 
 
-def bridging_pairs(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Candidates that include every similar pair of sets with a different ``root``.
+def merged_roots(roots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """``roots`` after also linking every similar pair of ``sets``, each of which names its present ``root``.
+
+    A large and loose group of copies would still give very many candidates. Its sets are then compared with a
+    growing number of its most typical members first. That merges most of it, and what is merged gives no more
+    candidates. Whatever is left is compared in the end, so the passes change the work but not the result.
+    """
+    leading, tried = leading_items(sets, min_percent), 0
+    while True:
+        hosts, pivots = leading.where("size <= reach"), max(tried, 1) * PIVOT_GROWTH
+        entries, pairs = _work(leading)
+        if not (last := pairs <= max(FEW_PAIRS, entries * pivots)):
+            typical = top_per_group(hosts, "item", [F.expr("size - reach"), "node"], pivots)
+            hosts = typical.where(F.col("position") > tried).drop("position")
+        links, seen = measured(similar_pairs(bridging_pairs(leading, hosts), sets.drop("root"), min_percent))
+        roots = linked_roots(roots.union(links)) if seen["rows"] else roots
+        if last:
+            return roots
+        rerooted = leading.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        leading, tried = stored(rerooted.select(leading.columns)), pivots
+
+
+def leading_items(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The items that can be a similar pair's rarest common one, with the largest partner size (``reach``) for each.
 
     This is prefix and positional filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection", 2008). With items ordered rarest first, two sets can share no more than what follows their first
-    common item. Sets that have only a widespread passage in common therefore never meet. A set first meets the
-    components that hold one of its leading items, so pairs within a component are not formed at all.
+    common item. Sets that have only a widespread passage in common therefore never meet.
+    """
+    entries = sets.select("node", "root", F.size("items").cast("long").alias("size"), F.explode("items").alias("item"))
+    shared = entries.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
+    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "item")).cast("long")
+    ranked = lookup_join(entries, shared, "item").withColumn("remaining", remaining)
+    leading = ranked.where(f"100 * remaining >= {min_percent} * size")
+    reach = f"{100 + min_percent} * remaining div {min_percent} - size AS reach"
+    return stored(leading.selectExpr("item", "node", "root", "size", reach))
+
+
+def bridging_pairs(leading: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Candidates that include every similar pair with different roots whose smaller set is among ``hosts``.
+
+    Both are :func:`leading_items`. A set first meets the components that hold one of its items, so pairs within a
+    component are not formed at all.
     """
-    leading = _leading_items(sets, min_percent)
-    smaller = leading.where("size <= reach").toDF("item", "other", "other_root", "other_size", "other_reach")
+    smaller = hosts.toDF("item", "other", "other_root", "other_size", "other_reach")
     components = smaller.groupBy("item", "other_root").agg(
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
@@ -36,12 +79,12 @@ def bridging_pairs(sets: DataFrame, min_percent: int) -> DataFrame:
     return pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct()
 
 
-def _leading_items(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The items that can be a similar pair's rarest common one, with the largest partner size (``reach``) for each."""
-    entries = sets.select("node", "root", F.size("items").cast("long").alias("size"), F.explode("items").alias("item"))
-    shared = entries.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
-    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "item")).cast("long")
-    ranked = lookup_join(entries, shared, "item").withColumn("remaining", remaining)
-    leading = ranked.where(f"100 * remaining >= {min_percent} * size")
-    reach = f"{100 + min_percent} * remaining div {min_percent} - size AS reach"
-    return stored(leading.selectExpr("item", "node", "root", "size", reach))
+def _work(leading: DataFrame) -> tuple[float, float]:
+    """The number of leading items, and a bound on the candidates that they give."""
+    components = leading.groupBy("item", "root").agg(
+        F.expr("double(count(*)) AS entries"), F.expr("count_if(size <= reach) AS hosts")
+    )
+    items = components.groupBy("item").agg(
+        F.expr("sum(entries) AS entries"), F.expr("sum(entries) * sum(hosts) - sum(entries * hosts) AS pairs")
+    )
+    return items.selectExpr("nvl(sum(entries), 0)", "nvl(sum(pairs), 0)").first()

@@ -6,8 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marketloop.llm import minhash, steps
-from marketloop.llm.set_overlap import bridging_pairs
+from marketloop.llm import minhash, set_overlap, steps
 from marketloop.sources.datasets import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, prose, words
 from tests.support import rows
@@ -48,6 +47,11 @@ def similar(one, other):
     return bool(small) and 5 * len(small) >= 4 * len(large) and 5 * len(one & other) >= 4 * len(one | other)
 
 
+def candidates(spark, listed):
+    leading = set_overlap.leading_items(small_frame(spark, listed, SETS), 80)
+    return set(rows(set_overlap.bridging_pairs(leading, leading)))
+
+
 def test_components_equal_those_of_all_pairs(spark):
     texts = made_up_texts()
     sets = [shingles(text, 4) for text in texts]
@@ -82,7 +86,7 @@ def test_the_prefix_filter_loses_no_pair_between_components(spark):
     draw = random.Random(4)
     sets = [set(draw.sample(range(14), draw.randint(1, 13))) for _ in range(150)]
     listed = [(node, node % 40, list(items)) for node, items in enumerate(sets)]
-    found = set(rows(bridging_pairs(small_frame(spark, listed, SETS), 80)))
+    found = candidates(spark, listed)
     apart = {(high, low) for low, high in combinations(range(len(sets)), 2) if (high - low) % 40}
     assert {pair for pair in apart if similar(sets[pair[0]], sets[pair[1]])} <= found <= apart
 
@@ -90,4 +94,21 @@ def test_the_prefix_filter_loses_no_pair_between_components(spark):
 def test_neither_a_widespread_passage_nor_a_large_component_makes_pairs(spark):
     sharing = [(node, node, [*range(70), *range(1000 + 10 * node, 1010 + 10 * node)]) for node in range(300)]
     settled = [(node, 300, [*range(100, 200), -node]) for node in range(300, 600)]
-    assert rows(bridging_pairs(small_frame(spark, sharing + settled, SETS), 80)) == []
+    assert not candidates(spark, sharing + settled)
+
+
+def test_a_loose_group_is_merged_through_its_typical_members(spark, monkeypatch):
+    """Each copy is similar to the original, which has the greatest id, but hardly to another copy."""
+    draw, compared, confirm = random.Random(5), [], set_overlap.similar_pairs
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(set_overlap, "FEW_PAIRS", 0)
+    monkeypatch.setattr(set_overlap, "similar_pairs", counting)
+    copies = [[*draw.sample(range(100), 92), *range(100 + 8 * node, 108 + 8 * node)] for node in range(500)]
+    sets = small_frame(spark, [(node, node, items) for node, items in enumerate([*copies, list(range(100))])], SETS)
+    roots = set_overlap.merged_roots(small_frame(spark, [], "node long, root long"), sets, 80)
+    assert rows(roots) == [(node, 0) for node in range(1, 501)]
+    assert sum(compared) < 25 * len(copies)
