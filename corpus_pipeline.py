@@ -15,11 +15,11 @@ from marketloop.llm.decontamination import drop_contaminated
 from marketloop.llm.language import fit_language_model, keep_identified
 from marketloop.llm.minhash import drop_near_duplicates
 from marketloop.llm.queries import TOKENIZER, held_out
-from marketloop.llm.steps import stored
 from marketloop.llm.tokenizing import tokenizer_file
 from marketloop.operators.spreading import spread
 from marketloop.session import build_session
 from marketloop.sources.datasets import read_dataset
+from marketloop.sources.scratch import scratch_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. No documents give no rows."""
+    """Apply all stages to the folder's ``documents``, freeing each stage's own steps when it ends.
+
+    Extra columns reach the last stage unchanged, whatever their names. No documents give no rows.
+    """
     docs = read_dataset(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
