@@ -9,8 +9,8 @@ its own term, and checks the commoner terms within each of them.
 A rare term's probe is cheap. A common term's probe mentions nothing but other common terms, so very many
 questions share it, and it is worked out once for all of them.
 
-Listing the commoner terms of every term would be quadratic in a question's length. Far down the line, a probe
-therefore stands for a run of terms, and each run is twice as long as the one before.
+Listing the commoner terms of every term would be quadratic in a question's length. The terms of a long
+question therefore form one probe together, and are added up per document.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from marketloop.sources.scratch import materialize, materialize_measured
 WHOLE_QUESTION = "PARTITION BY call_id"
 UP_TO_TERM = "PARTITION BY call_id ORDER BY df DESC, term"
 
-# This many of a question's commonest terms are each a probe of their own. Results do not depend on it.
+# Up to this many of a question's terms are each a probe of their own. Results do not depend on it.
 SINGLE_TERMS = 32
 
 # Up to this many asked terms become a filter on the scan, which then skips most of a sorted index.
@@ -71,21 +71,23 @@ class Probes:
     size_in_bytes: int
 
     @classmethod
-    def of(cls, asked: DataFrame) -> Probes:
+    def of(cls, asked: DataFrame, share_commonest: bool = False) -> Probes:
         """The probes of :func:`asked_terms`, which may have three more columns that prune them.
 
         A term that is ``dispensable`` gets no probe, but stays a commoner term of the others; that must hold for
         the commonest terms only. A document is of use only if it can reach the question's ``bar``, where each
         term adds its ``best`` weight at most. A shared probe needs no more than any of its questions does.
+        With ``share_commonest``, a long question's commonest terms stay probes of their own, as in a short one.
         """
         unpruned = {"dispensable": F.lit(False), "bar": F.lit(0.0), "best": F.lit(0.0)}
         complete = asked.select("*", *(unpruned[name].alias(name) for name in unpruned if name not in asked.columns))
         placed = complete.selectExpr(
             "*",
             f"row_number() OVER ({UP_TO_TERM}) AS place",
+            f"count(*) OVER ({WHOLE_QUESTION}) AS places",
             f"bar - (sum(best) OVER ({UP_TO_TERM}) - best) AS needed",
         )
-        run = F.expr(f"if(place <= {SINGLE_TERMS}, -place, ceil(log2(place)))")
+        run = F.when(F.col("place" if share_commonest else "places") <= SINGLE_TERMS, F.col("place"))
         runs = placed.where("NOT dispensable").groupBy("call_id", run).agg(
             F.expr("sort_array(collect_list(struct(term, df, best))) AS own"),
             F.expr("min(place) AS opening"),
@@ -115,17 +117,17 @@ class Probes:
         # Spark's size estimate ignores the explode, so without the hint it might broadcast all the slices.
         return sliced.join(per_slice.hint("merge"), ["term", "slice"]).drop("slice")
 
-    def describe(self, candidates: DataFrame, documents: DataFrame, condition: str = "true") -> DataFrame:
+    def describe(self, candidates: DataFrame, documents: DataFrame, condition: str) -> DataFrame:
         """Add to pairs of ``probe`` and ``id`` the probe's ``commoner`` terms and the document's columns.
 
-        Only pairs that meet ``condition`` are looked up. It may use the weight ``needed`` from the probe's own terms.
-        While the probes are small, their term lists are attached last, so that they are never shuffled.
+        Only pairs that meet ``condition`` are looked up. It may use ``commoner`` and the weight ``needed`` from the
+        probe's own terms. While the probes are small, their term lists are broadcast and never shuffled.
         """
+        details = self.distinct.select("probe", "commoner", "needed")
         if self.size_in_bytes > MAX_BROADCAST_BYTES:
-            described = candidates.join(self.distinct.select("probe", "commoner", "needed"), "probe")
-            return lookup_join(described.where(condition), documents, "id")
-        needs, lists = (F.broadcast(self.distinct.select("probe", name)) for name in ("needed", "commoner"))
-        return lookup_join(candidates.join(needs, "probe").where(condition), documents, "id").join(lists, "probe")
+            return lookup_join(candidates.join(details, "probe").where(condition), documents, "id")
+        promising = candidates.join(F.broadcast(details), "probe").where(condition).select(candidates.columns)
+        return lookup_join(promising, documents, "id").join(F.broadcast(details), "probe")
 
     def share_out(self, per_probe: DataFrame) -> DataFrame:
         """Each probe's rows for every question that uses it, partitioned by question for the steps that follow."""

@@ -28,8 +28,10 @@ TIE_MARGIN = f"2E-{RANK_DECIMALS}"
 # A scouting pass pays off once the probes would meet more postings than this share of the corpus's tokens.
 SCOUTING_FROM = 1.0
 
-# Scouting looks under the terms that carry this share of a question's inverse document frequency.
-SCOUTED_SHARE = 0.25
+# Scouting looks under the terms that carry this share of a question's inverse document frequency, and scores
+# this many of a probe's documents in full for each hit that is wanted.
+SCOUTED_SHARE = 0.4
+SCOUTED_PER_HIT = 3
 
 
 def top_hits(
@@ -49,7 +51,7 @@ def top_hits(
     unscouted = bounded.withColumn("scouted", F.lit(0.0))
     probes = Probes.of(_pruned(unscouted))
     if probes.postings_met > SCOUTING_FROM * index.document_count * index.mean_length:
-        first_hits = _best_hits(weights, _rarest_probes(index, asked, limit, SCOUTED_SHARE), limit)
+        first_hits = _best_hits(weights, _rarest_probes(index, asked, limit, SCOUTED_SHARE), limit, scouting=True)
         last_hits = first_hits.where(f"hit_rank = {limit}").selectExpr("call_id", "relevance AS scouted")
         probes = Probes.of(_pruned(bounded.join(last_hits, "call_id", "left")))
     return _best_hits(weights, probes, limit)
@@ -71,13 +73,17 @@ def approximate_hits(
 def facet_counts(index: SearchIndex, questions: DataFrame, documents: DataFrame, facet: str = "category") -> DataFrame:
     """For each question, how many documents of each ``facet`` value hold any of its terms.
 
-    A document is counted by the probe of the commonest asked term that it holds, so the counts add up.
+    A document is counted by the probe of the commonest asked term that it holds, so the counts add up. Most
+    other probes can tell from the document's one commonest term that it is not theirs, before any shuffle.
     """
     asked = asked_terms(index, questions)
-    postings, probes = materialize(asked_postings(index, asked).select("term", "df", "id")), Probes.of(asked)
-    held = postings.groupBy("id").agg(F.collect_list("term").alias("held")).join(documents.select("id", facet), "id")
-    candidates = probes.meet(postings).select("probe", "id")
-    found = probes.describe(candidates, held).where("NOT arrays_overlap(held, commoner)")
+    postings = materialize(asked_postings(index, asked).select("term", "df", "id"))
+    probes = Probes.of(asked, share_commonest=True)
+    summary = F.collect_list("term").alias("held"), F.max_by("term", "df").alias("commonest")
+    held = materialize(postings.groupBy("id").agg(*summary).join(documents.select("id", facet), "id"))
+    candidates = probes.meet(postings.join(held.select("id", "commonest"), "id")).select("probe", "id", "commonest")
+    unsettled = probes.describe(candidates, held.drop("commonest"), "NOT array_contains(commoner, commonest)")
+    found = unsettled.where("NOT arrays_overlap(held, commoner)")
     per_probe = found.select("probe", "id", facet).distinct().groupBy("probe", facet).count()
     return probes.share_out(per_probe).groupBy("call_id", facet).agg(F.sum("count").alias("doc_count"))
 
@@ -120,16 +126,20 @@ def _rarest_probes(index: SearchIndex, asked: DataFrame, limit: int, share: floa
     return Probes.of(asked.selectExpr("*", f"{outweighed} AND {filled} AS dispensable"))
 
 
-def _best_hits(weights: DataFrame, probes: Probes, limit: int) -> DataFrame:
+def _best_hits(weights: DataFrame, probes: Probes, limit: int, scouting: bool = False) -> DataFrame:
     """Find each probe's best documents, and then each question's best among those of its probes.
 
     A document is scored in full by the probe of the rarest asked term that it holds, and too low by any
     other. So if it misses that probe's best ``limit``, it cannot be among the question's either. Commoner terms
-    are looked up only for the documents whose other terms give them a chance.
+    are looked up only for the documents whose other terms give them a chance, and when ``scouting`` only for
+    those that lead by them.
     """
-    held = weights.groupBy("id").agg(F.expr("map_from_entries(collect_list(struct(term, weight))) AS held"))
+    commonest_first = "transform(sort_array(collect_list(struct(df, term, weight)), false), x -> (x.term, x.weight))"
+    held = weights.groupBy("id").agg(F.expr(f"map_from_entries({commonest_first}) AS held"))
     own = probes.meet(weights).where("weight >= needed").groupBy("probe", "id").agg(F.sum("weight").alias("weight"))
-    relevance = "aggregate(commoner, weight, (total, other) -> total + nvl(try_element_at(held, other), 0))"
+    if scouting:
+        own = top_per_group(own, "probe", [F.desc("weight"), "id"], SCOUTED_PER_HIT * limit).drop("position")
+    relevance = "aggregate(array_intersect(map_keys(held), commoner), weight, (total, term) -> total + held[term])"
     scored = probes.describe(own, held, "weight >= needed").withColumn("relevance", F.expr(relevance))
     per_probe = _ranked(scored, "probe", limit)
     offers = probes.share_out(per_probe).groupBy("call_id", "id").agg(F.max("relevance").alias("relevance"))

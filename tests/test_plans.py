@@ -90,7 +90,7 @@ def test_long_questions_share_their_common_words_and_skip_any_number_of_them(spa
     common = " ".join(f"common{n}" for n in range(64))
     index = SearchIndex.of(records.documents(spark, {str(n): f"{common} rare{n}" for n in range(50)}))
     asked = probes.asked_terms(index, records.questions(spark, *(f"{common} rare{n}" for n in range(50))))
-    assert probes.Probes.of(asked).postings_met == index.postings.count()
+    assert probes.Probes.of(asked, share_commonest=True).postings_met == index.postings.count()
     assert probes.Probes.of(asked.selectExpr("*", "df > 1 AS dispensable")).postings_met == 50
 
 
