@@ -1,123 +1,80 @@
-"""Answers to plain-language business questions, with the figures behind them.
+"""Answers to plain-language business questions, with the figures behind them as rows.
 
-A question is assigned to a topic by its wording. It may name a number ("the last 6 months", "which 5
-sellers") and a product category ("... for desk lighting"). The tables are aggregated once for all the topics
-that were asked about, and equal requests share one answer, so more questions cause no more passes.
+The tables are aggregated once for everything that was asked, and equal requests share their figures and their
+answer, so more questions cause no more passes. No list of figures is cut short or gathered in one row.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.functions.text import tokens
-from marketloop.operators.delivery import is_delivered, is_on_time
+from marketloop.functions.dates import utc_date
+from marketloop.operators.delivery import days_after_purchase, is_delivered, is_on_time
 from marketloop.operators.joins import lookup_join
-from marketloop.operators.loading import of_orders
-from marketloop.operators.ordering import top_per_group
+from marketloop.operators.ordering import number_within
+from marketloop.operators.requests import (
+    DIMENSIONS,
+    MEASURES,
+    REQUEST,
+    SCOPE,
+    TIME_UNITS,
+    category_words,
+    with_requests,
+)
 from marketloop.operators.sales import UNLISTED_CATEGORY, purchase_calendar
 from marketloop.sources.scratch import materialize
 
-RANKING, SERIES, EXCESS = "ranking", "series", "excess"
-
-# The number that applies when a question names none.
-USUAL_NUMBER = {RANKING: 10, SERIES: 12, EXCESS: 1}
-
-# An answer lists its figures, so it is refused rather than cut when it would need more than this.
-MAX_FIGURES = 1000
-
-
-@dataclass(frozen=True)
-class Topic:
-    """A kind of question, and the SQL over one source that gives a figure per ``label``.
-
-    A ranking reports the labels with the largest figures, a series those with the latest ``step``, and an
-    excess those whose ``step`` is above the question's number.
+CUT = ["measure", "dimension", "subject", "of_status", "dated"]
+OF_ITEMS = ("category", "seller", "product")
+
+# The first day that a scope covers. A period of more steps than there are days on record covers them all.
+SINCE_SQL = """greatest(first_day, CASE recent_unit
+    WHEN 'day' THEN date_sub(last_day, steps - 1)
+    WHEN 'week' THEN date_sub(trunc(last_day, 'week'), 7 * (steps - 1))
+    WHEN 'month' THEN add_months(trunc(last_day, 'month'), 1 - steps)
+    WHEN 'year' THEN add_months(trunc(last_day, 'month'), 1 - 12 * steps)
+    ELSE named_start END)"""
+UNTIL_SQL = "least(last_day, date_sub(add_months(named_start, if(month = 0, 12, 1)), 1))"
+
+PERIOD_END_SQL = """CASE dimension WHEN 'day' THEN start WHEN 'week' THEN date_add(start, 6)
+    WHEN 'month' THEN last_day(start) ELSE last_day(add_months(start, 11)) END"""
+STEP_SQL = """CASE dimension WHEN 'day' THEN unix_date(start) WHEN 'week' THEN unix_date(start) / 7
+    WHEN 'month' THEN 12 * year(start) + month(start) ELSE year(start) END"""
+
+TREND_SQL = """if(whole < 2, format_string('There are too few whole %ss for a trend.', dimension), format_string(
+    'The least-squares line through the %d whole %ss is %s (%+,.2f per %s).', whole, dimension,
+    CASE sign(round(trend, 2)) WHEN 1 THEN 'rising' WHEN -1 THEN 'falling' ELSE 'flat' END, trend, dimension))
+    || if(first_part IS NULL, '', format_string(' Only partly covered, and left out of the trend: %s.',
+        concat_ws(' and ', first_part, nullif(last_part, first_part))))"""
+EXTREMES_SQL = """format_string('The highest is %,.2f (%s) and the lowest %,.2f (%s).',
+    -high.figure, high.label, low.figure, low.label)"""
+ANSWER_SQL = f"""CASE
+    WHEN shape = 'total' THEN format_string('The %s is %,.2f.', matter, low.figure)
+    WHEN shape = 'share' THEN format_string('Of the %s, %.1f%% use more than %.0f instalments.',
+        replace(matter, 'number of ', ''), low.figure, number)
+    WHEN shape IN ('series', 'newest') THEN format_string('The %s by %s has %,d figure%s, from %s to %s. %s %s',
+        matter, dimension, figures, plural, first_label, last_label, {EXTREMES_SQL}, {TREND_SQL})
+    WHEN shape = 'breakdown' THEN format_string('The %s by %s has %,d figure%s. %s',
+        matter, dimension, figures, plural, {EXTREMES_SQL})
+    ELSE format_string('The %s by %s: the %,d %s of %,d%s. %s', matter, dimension, figures, shape, members,
+        if(share IS NULL, '', format_string(', with %.1f%% of the total', share)), {EXTREMES_SQL}) END"""
+
+
+class Answers(NamedTuple):
+    """``texts`` has one row per call: ``question``, ``status``, ``answer``, ``figure_count`` and ``trend``.
+
+    ``figures`` has one row per call and ``label``, with ``status``, ``figure``, its ``share_pct`` of the total and
+    whether it is of a ``part_period``. A call without figures has one row, without a label. ``status`` is
+    ``answered``, ``no_data`` if the tables hold nothing on the matter, or ``not_understood``.
     """
 
-    name: str
-    wording: str
-    shape: str
-    measure: str
-    source: str
-    label: str
-    amount: str = "1"
-    step: str = "NULL"
-    averaged: bool = False
-    by_category: bool = False
-
-
-MONTH = {"label": "purchase_month", "step": "year(purchase_date) * 12 + month(purchase_date)"}
-WEEK = {"label": "trunc(purchase_date, 'week')", "step": "floor(unix_date(trunc(purchase_date, 'week')) / 7)"}
-REVENUE = {"source": "sales", "amount": "price", "by_category": True}
-INSTALMENTS = f"least(greatest(payment_installments, 0), {MAX_FIGURES})"
-
-# The first topic whose wording occurs in the question, outside the category that it names, applies.
-TOPICS = (
-    Topic(
-        name="instalment_share",
-        wording=r"(more than|over|above) \d+ instal",
-        shape=EXCESS,
-        measure="payments",
-        source="payments",
-        label=INSTALMENTS,
-        step=INSTALMENTS,
-    ),
-    Topic(
-        name="payment_mix",
-        wording=r"\bpayment (method|type|mix)",
-        shape=RANKING,
-        measure="payment methods by number of payments",
-        source="payments",
-        label="payment_type",
-    ),
-    Topic(
-        name="delivery_trend",
-        wording=r"\bdeliver|\bon time\b",
-        shape=SERIES,
-        measure="The monthly on-time percentage",
-        source="deliveries",
-        amount="if(on_time, 100, 0)",
-        averaged=True,
-        **MONTH,
-    ),
-    Topic(
-        name="freight_trend",
-        wording=r"\bfreight\b",
-        shape=SERIES,
-        measure="Monthly mean freight per unit",
-        source="sales",
-        amount="freight_value",
-        averaged=True,
-        by_category=True,
-        **MONTH,
-    ),
-    Topic("top_sellers", r"\bsellers?\b", RANKING, "sellers by revenue", label="seller_id", **REVENUE),
-    Topic("top_categories", r"\bcategor(y|ies)\b", RANKING, "categories by revenue", label="category", **REVENUE),
-    Topic("top_products", r"\bproducts?\b", RANKING, "products by revenue", label="product_id", **REVENUE),
-    Topic("weekly_revenue", r"\bweekly (revenue|sales)|\b(per|by) week\b", SERIES, "Weekly revenue", **WEEK, **REVENUE),
-    Topic("monthly_revenue", r"\b(revenue|sales)\b", SERIES, "Monthly revenue", **MONTH, **REVENUE),
-    Topic("agent_usage", r"\bagents?\b", RANKING, "agents by questions asked", source="insights", label="agent_name"),
-)
-
-NAMED_CATEGORY = r"\bfor (?!the (?:last|past)\b)(.+?)(?= (?:for|in|over) the |$)"
-NAMED_NUMBER = r"\b\d+\b"
-
-REQUEST = ["topic", "subject", "number"]
-
-ANSWER_SQL = f"""CASE shape
-    WHEN '{RANKING}' THEN format_string('The %d leading %s%s account for %,.2f, or %.1f%% of the total. First is %s.',
-        size(figures), measure, scope, amount, share_pct, get(figures, 0).label)
-    WHEN '{EXCESS}' THEN format_string('%.1f%% of %s use more than %d instalments (%,.0f of %,.0f).',
-        share_pct, measure, number, amount, total)
-    ELSE format_string('%s%s went from %,.2f in %s to %,.2f in %s. The trend is %s (%+,.2f per period).',
-        measure, scope, get(figures, 0).value, get(figures, 0).label, try_element_at(figures, -1).value,
-        try_element_at(figures, -1).label,
-        CASE sign(round(trend, 2)) WHEN 1 THEN 'rising' WHEN -1 THEN 'falling' ELSE 'flat' END, nvl(trend, 0D))
-    END"""
+    texts: DataFrame
+    figures: DataFrame
 
 
 def answer_business_questions(
@@ -127,114 +84,163 @@ def answer_business_questions(
     payments: DataFrame,
     categories: DataFrame,
     insights: DataFrame,
-) -> DataFrame:
-    """One row per question with its ``topic``, ``status``, ``answer``, ``figures``, ``share_pct`` and ``trend``.
+) -> Answers:
+    """Answer each ``call_id``'s ``question``; :mod:`marketloop.operators.requests` lists what can be asked.
 
-    ``status`` is ``answered``, ``no_data`` if the tables hold nothing on the matter, or ``not_understood``.
-    ``trend`` is the least-squares change of a series per month or week.
+    Periods such as "the last 3 months" end with the newest day on record. A ranking without a number has ten
+    places. ``trend`` is the least-squares change per step of a series, over the steps that are wholly covered.
     """
-    dated = purchase_calendar(orders)
-    named = categories.select("product_id", "category", _words("category").alias("subject"))
-    sold = lookup_join(lookup_join(items, dated, "order_id"), named, "product_id", "left")
-    sources = {
-        "sales": sold.fillna(UNLISTED_CATEGORY, ["category", "subject"]),
-        "deliveries": dated.where(is_delivered()).withColumn("on_time", is_on_time()),
-        "payments": of_orders(payments, orders),
-        "insights": insights,
-    }
-    asked = materialize(_with_request(questions.select("call_id", "question")))
-    requests = asked.where("topic IS NOT NULL").select(*REQUEST, "shape", "measure").distinct()
-    names = {row.topic for row in requests.select("topic").distinct().collect()}
-    figures = _figures([topic for topic in TOPICS if topic.name in names] or TOPICS[:1], sources)
-    status = "CASE WHEN topic IS NULL THEN 'not_understood' WHEN answer IS NULL THEN 'no_data' ELSE 'answered' END"
-    return lookup_join(asked, _answers(requests, figures), REQUEST, "left").selectExpr(
-        "call_id",
-        "question",
-        "topic",
-        f"{status} AS status",
-        "coalesce(answer, 'The tables cannot answer this question.') AS answer",
-        "coalesce(figures, array()) AS figures",
-        "share_pct",
-        "trend",
+    asked = with_requests(questions, categories)
+    requests = asked.where("understood").select(REQUEST).distinct()
+    sources = _sources(orders, items, payments, categories, insights)
+    figures = materialize(_chosen(requests, _scope_figures(requests.select(SCOPE).distinct(), sources)))
+    status = "CASE WHEN NOT understood THEN 'not_understood' WHEN answer IS NULL THEN 'no_data' ELSE 'answered' END"
+    asked = asked.withColumn("shape", F.expr("if(understood, shape, '')"))
+    calls = materialize(lookup_join(asked, _texts(figures), REQUEST, "left").withColumn("status", F.expr(status)))
+    return Answers(
+        calls.selectExpr(
+            "call_id",
+            "question",
+            "status",
+            "nvl(answer, 'The tables cannot answer this question.') AS answer",
+            "nvl(figure_count, 0) AS figure_count",
+            "trend",
+        ),
+        calls.join(figures, REQUEST, "left").select("call_id", "status", "label", "figure", "share_pct", "part_period"),
     )
 
 
-def as_replies(answers: DataFrame) -> DataFrame:
+def as_replies(texts: DataFrame) -> DataFrame:
     """Each answer as the JSON ``reply`` of an analyst call. A question without an answer gets an ``error``."""
-    answered = F.to_json(F.struct("answer", "topic", "share_pct", "trend", "figures"))
+    answered = F.to_json(F.struct("answer", "figure_count", "trend"))
     failed = F.to_json(F.struct(F.col("status").alias("error")))
-    return answers.select("call_id", F.when(F.col("status") == "answered", answered).otherwise(failed).alias("reply"))
-
+    return texts.select("call_id", F.when(F.col("status") == "answered", answered).otherwise(failed).alias("reply"))
+
+
+def _sources(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, categories: DataFrame, insights: DataFrame
+) -> dict[str, DataFrame]:
+    dated = purchase_calendar(orders).select(
+        "order_id",
+        "order_status",
+        F.col("purchase_date").alias("day"),
+        is_delivered().alias("delivered"),
+        is_on_time().alias("on_time"),
+        days_after_purchase("order_delivered_timestamp").alias("delivery_days"),
+    )
+    named = categories.selectExpr("product_id", "category", f"{category_words('category')} AS subject")
+    sold = lookup_join(lookup_join(items, named, "product_id", "left"), dated, "order_id")
+    return {
+        "orders": dated,
+        "sales": sold.fillna(UNLISTED_CATEGORY, ["category"]),
+        "payments": lookup_join(payments, dated, "order_id"),
+        "insights": insights.withColumn("day", utc_date("created_at")),
+    }
 
-def _with_request(questions: DataFrame) -> DataFrame:
-    """Add what each question asks for: ``topic`` (null if none fits), category ``subject`` and ``number``."""
-    text = F.regexp_replace(_words("question"), NAMED_CATEGORY, "")
 
-    def described(topic: Topic) -> Column:
-        facts = f"'{topic.name}' AS topic, '{topic.shape}' AS shape, '{topic.measure}' AS measure"
-        return F.when(text.rlike(topic.wording), F.expr(f"struct({facts}, {USUAL_NUMBER[topic.shape]} AS usual)"))
+def _cells(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """The sums behind every scope, per label and, where time matters, per day.
 
-    routed = questions.withColumns(
-        {
-            "_found": F.coalesce(*map(described, TOPICS)),
-            "subject": F.regexp_extract(_words("question"), NAMED_CATEGORY, 1),
-            "_named": F.regexp_substr(text, F.lit(NAMED_NUMBER)).cast("double"),
-        }
+    The kinds of scope are collected; there are no more of them than measures, dimensions and filters can combine to.
+    """
+    kinds = scopes.selectExpr("measure", "dimension", "subject <> ''", "of_status <> ''", "dated").distinct().collect()
+    entries = defaultdict(list)
+    for name, dimension, by_subject, by_status, dated in kinds or [("orders", "", False, False, False)]:
+        source = MEASURES[name].source
+        once_per_order = source == "orders" and (by_subject or dimension in OF_ITEMS)
+        entries["sales" if once_per_order else source, once_per_order].append(f"""struct(
+            '{name}' AS measure, '{dimension}' AS dimension, {"nullif(subject, '')" if by_subject else "''"} AS subject,
+            {"order_status" if by_status else "''"} AS of_status, {dated} AS dated, if({dated}, day, NULL) AS day,
+            string({DIMENSIONS[dimension].label if dimension else "'total'"}) AS label,
+            cast({MEASURES[name].amount} AS decimal(12, 2)) AS amount)""")
+
+    def listed(source: str, once_per_order: bool) -> DataFrame:
+        every = f"inline(array({', '.join(entries[source, once_per_order])}))"
+        if once_per_order:
+            return sources[source].selectExpr("order_id", every).distinct().drop("order_id")
+        return sources[source].selectExpr(every)
+
+    amounts = reduce(DataFrame.union, (listed(*key) for key in entries)).dropna(subset=["subject", "label", "amount"])
+    return amounts.groupBy(*CUT, "label", "day").agg(F.sum("amount").alias("amount"), F.count("*").alias("rows"))
+
+
+def _scope_figures(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of every scope."""
+    spans = [
+        sources[name].selectExpr(f"{name == 'insights'} AS of_agents", "min(day) AS first_day", "max(day) AS last_day")
+        for name in ("orders", "insights")
+    ]
+    spanned = scopes.selectExpr("*", "measure = 'questions' AS of_agents").join(spans[0].union(spans[1]), "of_agents")
+    bounded = materialize(
+        spanned.selectExpr(
+            "*",
+            "int(least(recent, nvl(datediff(last_day, first_day), 0) + 1)) AS steps",
+            "make_date(nullif(year, 0), greatest(month, 1), 1) AS named_start",
+            f"recent_unit <> '' OR year > 0 OR dimension IN {TIME_UNITS} AS dated",
+        ).selectExpr(*SCOPE, "dated", f"{SINCE_SQL} AS since", f"{UNTIL_SQL} AS until")
     )
-    number = F.coalesce("_named", "_found.usual")
-    listable = number < MAX_FIGURES
-    return routed.select(
-        *questions.columns,
-        F.when(listable, F.col("_found.topic")).alias("topic"),
-        "subject",
-        F.when(listable, number).cast("int").alias("number"),
-        "_found.shape",
-        "_found.measure",
+    covered = _cells(bounded, sources).join(bounded, CUT).where("NOT dated OR day BETWEEN since AND until")
+    sums = covered.groupBy(*SCOPE, "since", "until", "label").agg(F.sum("amount"), F.sum("rows"))
+    amount, mean = F.col("sum(amount)"), F.col("sum(amount)").cast("double") / F.col("sum(rows)")
+    averaged = F.col("measure").isin([name for name, measure in MEASURES.items() if measure.averaged])
+    figure = F.when(F.col("measure") == "on_time", F.round(mean * 100, 1)).when(averaged, mean).otherwise(amount)
+    valued = sums.withColumns({
+        "figure": figure,
+        "amount": F.when(~averaged, amount),
+        "start": F.expr(f"date(if(dimension IN {TIME_UNITS}, label, NULL))"),
+    })
+    return materialize(
+        valued.selectExpr(
+            *SCOPE,
+            "if(recent_unit <> '' OR year > 0, ' from ' || since || ' to ' || until, '') AS period",
+            "CASE dimension WHEN 'month' THEN left(label, 7) WHEN 'year' THEN left(label, 4) ELSE label END AS label",
+            "figure",
+            "amount",
+            f"{STEP_SQL} AS step",
+            f"nvl(start < since OR {PERIOD_END_SQL} > until, false) AS part_period",
+        )
     )
 
 
-def _words(text: Column | str) -> Column:
-    """Text reduced to its words, so that "desk lighting" names the category ``desk_lighting``."""
-    return F.array_join(tokens(text), " ")
-
-
-def _figures(topics: list[Topic], sources: dict[str, DataFrame]) -> DataFrame:
-    """Every figure of the topics, overall (subject '') and per category, from one scan of each source."""
-
-    def entries(source: str) -> DataFrame:
-        structs = [
-            f"""struct('{topic.name}' AS topic, {subject} AS subject, string({topic.label}) AS label,
-                       bigint({topic.step}) AS step, cast({topic.amount} AS decimal(12, 2)) AS amount)"""
-            for topic in topics
-            if topic.source == source
-            for subject in ("''", "nullif(subject, '')")[: 1 + topic.by_category]
-        ]
-        return sources[source].selectExpr(f"inline(array({', '.join(structs)}))")
-
-    everything = reduce(DataFrame.unionByName, map(entries, sorted({topic.source for topic in topics})))
-    averaged = F.col("topic").isin([topic.name for topic in TOPICS if topic.averaged])
-    value = F.sum("amount").cast("double") / F.when(averaged, F.count("*")).otherwise(1)
-    labelled = everything.where("label IS NOT NULL AND subject IS NOT NULL")
-    return materialize(labelled.groupBy("topic", "subject", "label", "step").agg(value.alias("value")))
-
-
-def _answers(requests: DataFrame, figures: DataFrame) -> DataFrame:
-    matter = ["topic", "subject"]
-    totals = figures.groupBy(matter).agg(F.sum("value").alias("total"), F.max("step").alias("last_step"))
-    leading = top_per_group(figures, matter, [F.desc("step"), F.desc("value"), "label"], MAX_FIGURES)
-    wanted = f"""CASE shape WHEN '{RANKING}' THEN position <= number
-                            WHEN '{SERIES}' THEN step > last_step - number
-                            ELSE step > number END"""
-    offered = requests.join(totals, matter).join(leading, matter).withColumn("wanted", F.expr(wanted))
-    gathered = offered.groupBy(*REQUEST, "shape", "measure", "total").agg(
-        F.expr("sort_array(collect_list(struct(step, position, label, value)) FILTER (WHERE wanted)) AS listed"),
-        F.expr("sum(if(wanted, value, 0)) AS amount"),
-        F.expr(f"regr_slope(value, step) FILTER (WHERE wanted AND shape = '{SERIES}') AS trend"),
+def _chosen(requests: DataFrame, figures: DataFrame) -> DataFrame:
+    """The figures that each request asks for. A scope is ranked once per direction, over as many tasks as it takes."""
+    totals = figures.groupBy(SCOPE).agg(F.sum("amount").cast("double").alias("total"), F.count("*").alias("members"))
+    is_ranking = F.col("shape").isin("highest", "lowest", "newest")
+    rankings = requests.where(is_ranking).groupBy(*SCOPE, "shape").agg(F.max("number").alias("places"))
+    contest = lookup_join(figures, rankings, SCOPE).withColumn("ranking", F.xxhash64(*SCOPE, "shape"))
+    order = F.expr("CASE shape WHEN 'highest' THEN -figure WHEN 'lowest' THEN figure ELSE -step END")
+    ranked = number_within(contest, "ranking", [order, "label"], "place", "size").where("place <= places")
+    leading = ranked.join(requests, [*SCOPE, "shape"]).where("place <= number")
+
+    everything = requests.where(~is_ranking).join(figures, SCOPE)
+    shares = everything.where("shape = 'share'").groupBy(*REQUEST, "period").agg(
+        F.expr("100 * sum(if(try_cast(label AS double) > number, figure, 0)) / sum(figure) AS figure")
     )
-    described = gathered.where(f"size(listed) > 0 OR shape = '{EXCESS}'").selectExpr(
-        "*",
-        "transform(listed, figure -> struct(figure.label AS label, figure.value AS value)) AS figures",
-        f"if(shape = '{SERIES}', NULL, nvl(try_divide(100 * amount, total), 0)) AS share_pct",
-        "if(subject = '', '', ' for ' || subject) AS scope",
+    single = shares.selectExpr("*", "'share' AS label", "NULL AS amount", "NULL AS step", "false AS part_period")
+    listed = everything.where("shape <> 'share'")
+    parts = (part.select("shape", "number", *figures.columns) for part in (leading, listed, single))
+    chosen = lookup_join(reduce(DataFrame.union, parts), totals, SCOPE)
+    return chosen.withColumn("share_pct", F.expr("try_divide(100 * double(amount), total)"))
+
+
+def _texts(figures: DataFrame) -> DataFrame:
+    """Each request's ``answer``, made of nothing but aggregates of its figures."""
+    summed = figures.groupBy(*REQUEST, "period", "members").agg(
+        F.expr("count(*) AS figures"),
+        F.expr("min(struct(-figure AS figure, label)) AS high"),
+        F.expr("min(struct(figure, label)) AS low"),
+        F.expr("sum(share_pct) AS share"),
+        F.expr("min(label) AS first_label"),
+        F.expr("max(label) AS last_label"),
+        F.expr("min(label) FILTER (WHERE part_period) AS first_part"),
+        F.expr("max(label) FILTER (WHERE part_period) AS last_part"),
+        F.expr("count_if(NOT part_period) AS whole"),
+        F.expr("regr_slope(figure, step) FILTER (WHERE NOT part_period) AS trend"),
     )
-    return described.selectExpr(*REQUEST, f"{ANSWER_SQL} AS answer", "figures", "share_pct", "trend")
+    title = F.create_map(*(F.lit(part) for name, measure in MEASURES.items() for part in (name, measure.title)))
+    filters = "if(of_status = '', '', ' (status ' || of_status || ')') || if(subject = '', '', ' for ' || subject)"
+    described = summed.withColumns({
+        "matter": F.concat(title[F.col("measure")], F.expr(filters), "period"),
+        "plural": F.expr("if(figures = 1, '', 's')"),
+    })
+    return described.selectExpr(*REQUEST, f"{ANSWER_SQL} AS answer", "figures AS figure_count", "trend")

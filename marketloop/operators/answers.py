@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloop.functions.text import computed_once, or_default, strip, template, tokens
@@ -18,12 +18,16 @@ LanguageModel = Callable[[str, Sequence[str]], Sequence[str | None]]
 
 INSTRUCTIONS = (
     "Advise the staff of an online marketplace. Rely only on the search results and analytical insights in "
-    "the message, name the documents that you rely on, and keep to short answers with figures."
+    "the message, cite each search result that you rely on by its place, as in [2], and keep to short answers "
+    "with figures."
 )
 
 QUOTE = '"{sentence}" [{id}]'
 SENTENCE_BREAK = r"(?<=[.!?])\s+|[\r\n]+"
-QUOTED_SOURCES = 3
+
+# A question worded thus asks what went badly, and is answered from the reviews that score no more than this.
+COMPLAINT_WORDING = r"(?i)\b(complain\w*|problems?|wrong|worst|dislike\w*|disappoint\w*)\b"
+LOW_SCORE = 2
 
 
 def model_answers(
@@ -48,27 +52,44 @@ def model_answers(
     return materialize(requests.mapInArrow(ask, "call_id bigint, reply string"))
 
 
+def cited_answers(prompts: DataFrame, connect: Callable[[], LanguageModel], tasks: int) -> DataFrame:
+    """:func:`model_answers` with ``cited_docs``: the ids of the hits whose place the reply names in brackets."""
+    answered = model_answers(prompts, connect, tasks).join(prompts.select("call_id", "source_docs"), "call_id")
+    cited = "filter(source_docs, (id, place) -> contains(reply, '[' || (place + 1) || ']')) AS cited_docs"
+    return answered.selectExpr("call_id", "reply", cited)
+
+
 def quoted_answers(prompts: DataFrame, documents: DataFrame) -> DataFrame:
     """Answer from the prompt's own material: ``call_id``, ``reply`` and the ids it cites as ``cited_docs``.
 
-    The reply says what the hits are, quotes from each of the best ones the sentence that shares most words
-    with the question, and passes on the analytical insights. It states nothing that the prompt does not.
+    The reply says what the hits are, quotes from every hit the sentence that shares most words with the question,
+    closest first and none twice, and passes on the analytical insights. A question about complaints gets quotes
+    from the low-scored hits only. The reply states nothing that the prompt does not.
     """
     hits = prompts.select("call_id", "question", F.posexplode("source_docs").alias("place", "id"))
-    is_quoted = F.col("place") < QUOTED_SOURCES
-    quote = F.when(is_quoted, F.struct("place", "id", template(QUOTE, sentence=_closest_sentence()).alias("text")))
-    by_question = lookup_join(hits, documents, "id").groupBy("call_id")
-    evidence = by_question.agg(
+    weighed = lookup_join(hits, documents, "id").withColumns({
+        "closest": _closest_sentence(),
+        "complaints": F.col("question").rlike(COMPLAINT_WORDING),
+        "low": F.expr(f"doc_type = 'review' AND score > 0 AND score <= {LOW_SCORE}"),
+    })
+    quotable = F.expr("low OR NOT complaints")
+    same_words = Window.partitionBy("call_id", quotable, tokens("closest.sentence")).orderBy("place")
+    marked = weighed.repartition("call_id").withColumn("quoted", quotable & (F.row_number().over(same_words) == 1))
+    text = template(QUOTE, sentence=strip("closest.sentence")).alias("text")
+    quote = F.when(F.col("quoted"), F.struct("closest.distance", "place", "id", text))
+    evidence = marked.groupBy("call_id", "complaints").agg(
         F.sort_array(F.collect_list(quote)).alias("quotes"),
         F.expr("count_if(doc_type = 'product') AS products"),
         F.expr("min_by(category, place) FILTER (WHERE doc_type = 'product' AND category <> '') AS first_category"),
         F.expr("count_if(doc_type = 'review') AS reviews"),
+        F.expr("count_if(low) AS low_reviews"),
         F.expr("round(avg(cast(score AS decimal(9, 1))) FILTER (WHERE score > 0), 1) AS mean_score"),
     )
-    findings = F.expr("""concat_ws(' ',
-        if(reviews > 0, 'Matching reviews: ' || reviews || nvl(', mean score ' || mean_score, '') || '.', NULL),
-        if(products > 0, 'Matching products: ' || products || nvl(', led by ' || first_category, '') || '.', NULL),
-        array_join(quotes.text, ' '))""")
+    findings = F.expr(f"""concat_ws(' ',
+        if(reviews > 0, 'Review hits: ' || reviews || nvl(', mean score ' || mean_score, '') || '.', NULL),
+        if(products > 0, 'Product hits: ' || products || nvl(', led by ' || first_category, '') || '.', NULL),
+        if(complaints, 'Hits that score {LOW_SCORE} or less: ' || low_reviews || '.', NULL),
+        quotes.text)""")
     return prompts.join(evidence, "call_id", "left").select(
         "call_id",
         F.concat(or_default(F.nullif(findings, F.lit("")), NO_HITS), "block").alias("reply"),
@@ -77,10 +98,13 @@ def quoted_answers(prompts: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _closest_sentence() -> Column:
+    """The first ``sentence`` of the content that shares most words with the question, and its ``distance`` from it."""
+
     def closest_to(asked: Column) -> Column:
         def rated(sentence: Column, place: Column) -> Column:
-            return F.struct(-F.size(F.array_intersect(tokens(sentence), asked)), place, sentence.alias("sentence"))
+            distance = F.size(F.array_except(asked, tokens(sentence)))
+            return F.struct(distance.alias("distance"), place, sentence.alias("sentence"))
 
-        return F.array_min(F.transform(F.split("content", SENTENCE_BREAK), rated))["sentence"]
+        return F.array_min(F.transform(F.split("content", SENTENCE_BREAK), rated))
 
-    return strip(computed_once(tokens("question"), closest_to))
+    return computed_once(tokens("question"), closest_to)

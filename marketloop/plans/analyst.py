@@ -5,35 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloop.operators import logs
-from marketloop.operators.analyst import answer_business_questions, as_replies
+from marketloop.operators.analyst import Answers, answer_business_questions, as_replies
 from marketloop.operators.loading import ORDER_TABLES
 from marketloop.plans.sync import INSIGHTS
 from marketloop.sources.datasets import small_frame
 from marketloop.sources.outbox import result_log
-from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
 
+ANSWERS = "analyst_answers"
+FIGURES = "analyst_figures"
+
 
 def append_results(store: Store, calls: DataFrame) -> int:
     """Log the analyst calls whose recorded reply succeeded, and return how many were new."""
     return result_log(store).append(logs.result_entries(calls))
 
 
+def store_answers(store: Store, answers: Answers) -> None:
+    """Keep each new call's figures and then its answer, so that a stored answer always has its figures."""
+    store[FIGURES].append_missing(answers.figures, "call_id")
+    store[ANSWERS].append_missing(answers.texts, "call_id")
+
+
 def answer_and_write_back(
     transactional: Store, analytical: Store, calls: DataFrame, categories: DataFrame | None = None
 ) -> DataFrame:
     """Answer the analyst calls from the analytical store, log those that have an answer, and return all answers.
 
-    Without ``categories`` (``product_id``, ``category``), questions about a category find no data.
+    The answers and their figures are also kept in the analytical store. Without ``categories`` (``product_id``,
+    ``category``), questions about a category are not answered.
     """
     spark = analytical.spark
     if categories is None:
         categories = small_frame(spark, [], "product_id string, category string")
     copy = analytical[INSIGHTS]
-    insights = copy.read() if copy.exists() else small_frame(spark, [], "agent_name string")
+    insights = copy.read() if copy.exists() else small_frame(spark, [], "agent_name string, created_at timestamp")
     orders, items, payments = (analytical[name].read() for name in ORDER_TABLES)
 
     asked = logs.questions(calls, "analyst").drop("reply")
-    answers = materialize(answer_business_questions(asked, orders, items, payments, categories, insights))
-    append_results(transactional, asked.join(as_replies(answers), "call_id"))
-    return answers
+    answers = answer_business_questions(asked, orders, items, payments, categories, insights)
+    store_answers(analytical, answers)
+    append_results(transactional, asked.join(as_replies(answers.texts), "call_id"))
+    return answers.texts

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloop.operators.analyst import answer_business_questions
-from marketloop.operators.answers import quoted_answers
+from marketloop.operators.answers import LanguageModel, cited_answers, quoted_answers
 from marketloop.plans import advisor, analyst
 from marketloop.queries.agents import APPEND_INSIGHTS_SQL, QUESTIONS_SQL
+from marketloop.queries.corpus import TRANSLATE_CATEGORIES_SQL
+from marketloop.queries.delivery import DELIVERY_TREND_SQL
 from marketloop.queries.inputs import Inputs
+from marketloop.queries.loading import LOAD_PAYMENTS_SQL
+from marketloop.queries.sales import SOLD_UNITS_SQL, TOP_SELLERS_SQL
 from marketloop.queries.search import SEARCH_CONTEXT_SQL, SEARCH_TOPK_SQL
+from marketloop.session import side_by_side
 from marketloop.sources.outbox import insight_log, result_log
 from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
@@ -39,31 +46,32 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpacked.select(["metadata.*" if name == "metadata" else name for name in logged.columns])
 
 
-def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An answer to every question that quotes and cites its hits.
+def generate_answers(
+    spark: SparkSession, data_dir: str, connect: Callable[[], LanguageModel] | None = None, tasks: int = 8
+) -> DataFrame:
+    """An answer to every grounded prompt, with the hits that it cites.
 
-    This needs no language model. To use one, see :func:`marketloop.operators.answers.model_answers`.
+    ``connect`` opens a language model in each of ``tasks`` tasks. Without one, the answers quote the hits.
     """
     inputs = Inputs(spark, data_dir)
     questions, documents, index = inputs.searchable()
     pending = inputs["analytical_results"].where("NOT consumed")
-    prompts = materialize(advisor.grounded_prompts(questions, documents, index, pending).drop("prompt"))
-    answered = prompts.join(quoted_answers(prompts, documents), "call_id")
+    prompts = materialize(advisor.grounded_prompts(questions, documents, index, pending))
+    replies = cited_answers(prompts, connect, tasks) if connect else quoted_answers(prompts, documents)
+    answered = prompts.join(replies, "call_id")
     return answered.selectExpr("call_id", "question", "reply AS answer", "cited_docs", "enriched")
 
 
 def answer_analytics_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An answer with figures to each business question put to the analyst."""
-    inputs = Inputs(spark, data_dir)
-    orders = materialize(inputs.orders())
-    return answer_business_questions(
-        inputs.questions("analyst"),
-        orders,
-        inputs.valid_items(),
-        inputs.valid_payments(),
-        inputs.categories(),
-        inputs["agent_insights"],
+    """Answer each business question put to the analyst, store the answers, and return their figures by label."""
+    inputs, store = Inputs(spark, data_dir), Store.temporary(spark)
+    tables = [inputs.questions("analyst"), inputs.orders(), inputs.categories()]
+    questions, orders, categories = side_by_side(spark, materialize, tables)
+    answers = answer_business_questions(
+        questions, orders, inputs.valid_items(), inputs.valid_payments(), categories, inputs["agent_insights"]
     )
+    analyst.store_answers(store, answers)
+    return store[analyst.FIGURES].read().select("call_id", "status", "label", "figure")
 
 
 def write_back_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +105,34 @@ SELECT call_id, id, created_at, agent_name, question, answer, coalesce(hit_ids,
        metadata ->> 'model' AS model, block <> '' AS enriched, synced
 FROM ({APPEND_INSIGHTS_SQL}) JOIN ({ENRICHMENT_BLOCK_SQL}) USING (call_id)
 LEFT JOIN (SELECT call_id, list(id ORDER BY hit_rank) AS hit_ids FROM ({SEARCH_TOPK_SQL}) GROUP BY 1) USING (call_id)"""
+
+STANDARD_QUESTION_FIGURES_SQL = rf"""
+WITH asked AS (SELECT call_id, lower(question) AS text FROM ({QUESTIONS_SQL.replace("'advisor'", "'analyst'")})),
+     forms AS MATERIALIZED (
+         SELECT call_id, try_cast(regexp_extract(text, '[0-9]+') AS DOUBLE) AS n,
+                text[strpos(text, ' for') + 5:] AS tail,
+                CASE WHEN regexp_matches(text, '^how did on-time delivery change over the last [0-9]+ months') THEN 1
+                     WHEN regexp_matches(text, '^which [0-9]+ sellers earn most') THEN 2
+                     WHEN regexp_matches(text, '^what share of payments uses more than [0-9]+ instalments') THEN 3
+                     WHEN regexp_matches(text, '^show weekly revenue for\b') THEN 4
+                     WHEN regexp_matches(text, '^is freight rising for\b') THEN 5 END AS form
+         FROM asked WHERE form > 0),
+     named AS (SELECT product_id, replace(lower(category), '_', ' ') AS name FROM ({TRANSLATE_CATEGORIES_SQL})),
+     subjects AS (SELECT call_id, form, arg_max(name, length(name)) AS name
+                  FROM forms, (SELECT DISTINCT name FROM named)
+                  WHERE form >= 4 AND name <> '' AND starts_with(tail, name)
+                        AND NOT regexp_matches(tail[length(name) + 1], '[\pL\pN]') GROUP BY ALL),
+     figures AS (
+         SELECT call_id, month AS label, on_time_pct AS figure FROM forms, ({DELIVERY_TREND_SQL}) WHERE form = 1
+         QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY month DESC) <= n
+         UNION ALL SELECT call_id, seller_id, total_revenue FROM forms, ({TOP_SELLERS_SQL}) WHERE form = 2
+         QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY total_revenue DESC, seller_id) <= n
+         UNION ALL SELECT call_id, 'share', 100 * count(*) FILTER (payment_installments > n) / count(*)
+         FROM forms, ({LOAD_PAYMENTS_SQL}) WHERE form = 3 GROUP BY 1
+         UNION ALL SELECT call_id,
+                          if(form = 4, strftime(date_trunc('week', purchase_date), '%Y-%m-%d'), purchase_month),
+                          if(form = 4, sum(price)::DOUBLE, avg(freight_value))
+         FROM subjects JOIN named USING (name) JOIN ({SOLD_UNITS_SQL}) USING (product_id)
+         WHERE purchase_date IS NOT NULL GROUP BY 1, 2, form)
+SELECT call_id, if(label IS NULL, 'no_data', 'answered') AS status, label, figure
+FROM forms LEFT JOIN figures USING (call_id)"""

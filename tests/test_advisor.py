@@ -10,6 +10,7 @@ from marketloop.operators.postings import SearchIndex
 from marketloop.plans import advisor, analyst
 from marketloop.queries import answers as answer_queries
 from marketloop.queries.corpus import CORPUS_SQL
+from marketloop.queries.search import SEARCH_TOPK_SQL
 from marketloop.sources.datasets import small_frame
 from marketloop.sources.outbox import insight_log, result_log
 from tests import records
@@ -101,11 +102,35 @@ def test_a_quoted_answer_cites_the_closest_sentences(spark, documents):
     written = [(1, "Is the lamp bright?", ["a", "b"], "\n- more"), (2, "sofa", [], "")]
     schema = "call_id bigint, question string, source_docs array<string>, block string"
     assert rows(quoted_answers(small_frame(spark, written, schema), documents)) == [
-        (1, 'Matching reviews: 2, mean score 4.0. "The lamp is bright!" [a] "A lamp" [b]\n- more', ["a", "b"]),
+        (1, 'Review hits: 2, mean score 4.0. "The lamp is bright!" [a] "A lamp" [b]\n- more', ["a", "b"]),
         (2, "No relevant documents found.", []),
     ]
 
 
+def test_quotes_come_from_all_hits_without_repeats_and_complaints_from_the_low_scored(spark):
+    reviews = [("Top marks!", 5.0), ("top marks", 5.0), ("Fine", 4.0), ("Unscored", 0.0), ("Late. The lamp broke", 1.0)]
+    listed = [(key, "", text, "review", "review", score, "f") for key, (text, score) in zip("abcde", reviews)]
+    written = [(1, "lamp?", list("abcde"), ""), (2, "COMPLAINTS?", list("abcde"), ""), (3, "Complaints?", ["a"], "")]
+    asked = small_frame(spark, written, "call_id bigint, question string, source_docs array<string>, block string")
+    assert column(quoted_answers(asked, small_frame(spark, listed, records.DOCUMENT)), "reply", "call_id") == [
+        'Review hits: 5, mean score 3.8. "The lamp broke" [e] "Top marks!" [a] "Fine" [c] "Unscored" [d]',
+        'Review hits: 5, mean score 3.8. Hits that score 2 or less: 1. "Late." [e]',
+        "Review hits: 1, mean score 5.0. Hits that score 2 or less: 0.",
+    ]
+
+
+def test_generated_answers_come_from_a_model_if_one_is_given(spark, data_dir):
+    def open_model():
+        """A stand-in for a model, which cites the second hit and repeats the prompt's question."""
+        return lambda _, asked: [f"[2] {prompt.rpartition('## User Question')[2].strip()}" for prompt in asked]
+
+    answered = answer_queries.generate_answers(spark, data_dir("sf0.001"), open_model, tasks=2)
+    with connect(data_dir("sf0.001")) as duck:
+        second = dict(duck.sql(f"SELECT call_id, [id] FROM ({SEARCH_TOPK_SQL}) WHERE hit_rank = 2").fetchall())
+    for call_id, question, answer, cited in rows(answered, "call_id", "question", "answer", "cited_docs"):
+        assert (answer, cited) == (f"[2] {question}", second.get(call_id, []))
+
+
 def test_generated_answers_quote_their_sources_word_for_word(spark, data_dir):
     with connect(data_dir("sf0.001")) as duck:
         contents = dict(duck.sql(f"SELECT id, content FROM ({CORPUS_SQL})").fetchall())

@@ -1,43 +1,83 @@
 """Business questions, made up for these tests, against figures worked out by hand."""
 
 import json
+from collections import defaultdict
 
 import pytest
 
 from marketloop.operators import loading
 from marketloop.operators.analyst import answer_business_questions
 from marketloop.queries import answers
-from marketloop.queries.loading import LOAD_PAYMENTS_SQL
 from marketloop.sources.datasets import small_frame
 from tests import records
-from tests.support import connect, rows
+from tests.support import assert_matches_sql, rows
+
+SMALL_SELLERS = {f"small{number:04d}": 0.01 for number in range(1100)}
+ALL_MONTHS = {"2022-01": 11, "2024-01": 20, "2024-02": 10, "2024-04": 70}
 
 EXPECTED = {
-    "What share of payments uses more than 2 instalments?": ("instalment_share", [("3", 1), ("12", 1)], 50, None),
-    "How many pay in over 12 installments?": ("instalment_share", [], 0, None),
-    "What is the payment mix?": ("payment_mix", [("voucher", 3), ("card", 1)], 100, None),
-    "On-time delivery in the last 3 months?": ("delivery_trend", [("2024-02", 0), ("2024-04", 100)], None, 50),
-    "Is freight rising for Desk  Lighting?": ("freight_trend", [("2024-01", 2), ("2024-02", 5)], None, 3),
-    "Show weekly revenue for desk lighting": ("weekly_revenue", [("2024-01-29", 20), ("2024-02-05", 10)], None, -10),
-    "Show revenue for the last 1 month": ("monthly_revenue", [("2024-04", 70)], None, None),
-    "WHICH 1 SELLERS EARN MOST?": ("top_sellers", [("s2", 70)], 70, None),
-    "Best products for desk lighting": ("top_products", [("p1", 30)], 100, None),
-    "Which categories sell best?": ("top_categories", [("unknown", 70), ("desk_lighting", 30)], 100, None),
-    "Which agent is used most?": ("agent_usage", [("guide", 2)], 100, None),
+    "What share of payments uses more than 2 instalments?": {"share": 50},
+    "What share of payments uses more than 1500 instalments, in 2022 say?": {"share": 25},
+    "How many pay in over 5000 installments?": {"share": 0},
+    "Payments by instalments": {"0": 1, "2": 1, "3": 1, "2000": 1},
+    "What is the payment mix?": {"voucher": 3, "card": 1},
+    "How did on-time delivery change over the last 3 months?": {"2024-01": 100, "2024-02": 0, "2024-04": 100},
+    "On-time delivery trend in the last 3 months?": {"2024-02": 0, "2024-04": 100},
+    "What are the delivery performance trends by month?": {"2024-01": 100, "2024-02": 0, "2024-04": 100},
+    "What is the average delivery time?": {"total": 60.5},
+    "Which sellers deliver late most often?": {"s1": 1, "s2": 0},
+    "Which 1 seller has the best delivery time?": {"s2": 30},
+    "Is freight rising for Desk Lighting? Kindly elaborate for sellers in 2022.": {"2024-01": 2, "2024-02": 5},
+    "Is freight rising for desk, lighting aside?": {"2022-01": 1},
+    "Show weekly revenue for desk lighting": {"2024-01-29": 20, "2024-02-05": 10},
+    "Show weekly revenue over the last 3 months": {"2024-02-05": 10, "2024-04-01": 70},
+    "Show revenue": ALL_MONTHS,
+    "Show revenue over the last 99999999999999999999 weeks by month": ALL_MONTHS,
+    "Show revenue over the last 2 years": {"2024-01": 20, "2024-02": 10, "2024-04": 70},
+    "Show revenue over the last 57 days": {"2024-02-05": 10, "2024-04-01": 70},
+    "Show revenue for the last 1 month": {"2024-04": 70},
+    "What was revenue in 2024?": {"total": 100},
+    "What was revenue for desk lighting in January 2024?": {"total": 20},
+    "Yearly orders": {"2022": 1, "2024": 3},
+    "How many orders were cancelled?": {"total": 2},
+    "Orders by status": {"delivered": 3, "canceled": 2},
+    "How many orders for desk lighting?": {"total": 2},
+    "WHICH 1 SELLERS EARN MOST?": {"s2": 70},
+    "Which 2 sellers earn least?": {"small0000": 0.01, "small0001": 0.01},
+    "Which 99999999999 sellers earn most?": {"s2": 70, "s1": 30, **SMALL_SELLERS},
+    "Best products for desk lighting": {"p1": 30},
+    "Which categories sell best?": {"unknown": 70, "desk_lighting": 30, "Desk": 11},
+    "Which agent is used most?": {"guide": 2},
 }
 UNANSWERED = {
     "Is freight rising for kites?": "no_data",
-    "Show revenue for seller 5000 products over the last 2 months": "no_data",
+    "Show weekly revenue for desks": "no_data",
+    "Which 0 sellers earn most?": "no_data",
+    "What was revenue in 2023?": "no_data",
     "Xyqqz?": "not_understood",
-    "Top 99999999999 sellers": "not_understood",
+    "Which products have the worst reviews?": "not_understood",
+    "What is the median delivery time?": "not_understood",
+    "What is the average revenue?": "not_understood",
+    "Revenue by region": "not_understood",
+    "Revenue by agent": "not_understood",
+    "Monthly revenue by seller": "not_understood",
+    "Which sellers have rising revenue?": "not_understood",
+    "Revenue in 2022 in 2024": "not_understood",
+    "Revenue in the last quarter": "not_understood",
+    "How many orders were not delivered?": "not_understood",
+    "What share of orders were canceled?": "not_understood",
+    "Payments for desk lighting": "not_understood",
 }
 
 
 @pytest.fixture(scope="module")
 def answered(spark):
+    """Each question's text row and figure rows. Purchases run from 2022-01-01 to Monday, 2024-04-01."""
     punctual = dict.fromkeys(["order_delivered_carrier_date", "order_estimated_delivery_date"], "2024-05-01 00:00:00")
     orders = records.raw_orders(
         spark,
+        {"order_id": "old", "order_purchase_timestamp": "2022-01-01 00:00:00", "order_status": "canceled"},
+        {"order_id": "undated", "order_purchase_timestamp": None, "order_status": "canceled"},
         {"order_id": "jan", "order_purchase_timestamp": "2024-01-31 10:00:00", **punctual},
         {"order_id": "feb", "order_purchase_timestamp": "2024-02-05 00:00:00"},
         {"order_id": "apr", "order_purchase_timestamp": "2024-04-01 00:00:00", **punctual},
@@ -49,62 +89,70 @@ def answered(spark):
         {"order_id": "feb", "freight_value": "5"},
         {"order_id": "apr", "product_id": "unlisted", "seller_id": "s2", "price": "70"},
         {"order_id": "orphan"},
+        *({"order_id": "old", "product_id": "p2", "seller_id": name, "price": "0.01"} for name in SMALL_SELLERS),
     )
-    plans = [("voucher", "0"), ("voucher", "2"), ("voucher", "3"), ("card", "12")]
+    plans = [("voucher", "0"), ("voucher", "2"), ("voucher", "3"), ("card", "2000")]
     paid = ({"order_id": "jan", "payment_type": kind, "payment_installments": count} for kind, count in plans)
     result = answer_business_questions(
         records.questions(spark, *EXPECTED, *UNANSWERED),
         loading.load_orders(orders),
         loading.valid_records(items, loading.ITEMS),
         loading.valid_records(records.raw_payments(spark, *paid, {"order_id": "orphan"}), loading.PAYMENTS),
-        small_frame(spark, [("p1", "desk_lighting")], "product_id string, category string"),
+        small_frame(spark, [("p1", "desk_lighting"), ("p2", "Desk")], "product_id string, category string"),
         records.insights(spark, {}, {}),
     )
-    return {row.question: row for row in result.collect()}
+    figures = defaultdict(list)
+    for row in result.figures.collect():
+        figures[row.call_id].append(row)
+    return {text.question: (text, figures[text.call_id]) for text in result.texts.collect()}
 
 
 @pytest.mark.parametrize("question", EXPECTED)
 def test_figures(answered, question):
-    row, (topic, figures, *measures) = answered[question], EXPECTED[question]
-    assert (row.status, row.topic, row.figures) == ("answered", topic, figures)
-    assert [row.share_pct, row.trend] == pytest.approx(measures)
+    text, figures = answered[question]
+    assert (text.status, text.figure_count) == ("answered", len(figures))
+    assert {row.label: row.figure for row in figures} == pytest.approx(EXPECTED[question])
 
 
 @pytest.mark.parametrize("question", UNANSWERED)
 def test_nothing_is_made_up(answered, question):
-    assert (answered[question].status, answered[question].figures) == (UNANSWERED[question], [])
-
-
-def test_a_category_name_does_not_decide_the_topic(answered):
-    assert answered["Show revenue for seller 5000 products over the last 2 months"].topic == "monthly_revenue"
+    _, figures = answered[question]
+    assert [(row.status, row.label, row.figure) for row in figures] == [(UNANSWERED[question], None, None)]
+
+
+def test_a_trend_rests_on_whole_periods_and_says_so(answered):
+    text, figures = answered["Show revenue over the last 2 years"]
+    assert [row.label for row in figures if row.part_period] == ["2024-04"]
+    assert text.trend == pytest.approx(-10)
+    assert text.answer == (
+        "The revenue from 2022-05-01 to 2024-04-01 by month has 3 figures, from 2024-01 to 2024-04. "
+        "The highest is 70.00 (2024-04) and the lowest 10.00 (2024-02). "
+        "The least-squares line through the 2 whole months is falling (-10.00 per month). "
+        "Only partly covered, and left out of the trend: 2024-04."
+    )
+    assert "too few whole weeks" in answered["Show weekly revenue over the last 3 months"][0].answer
 
 
 def test_wording(answered):
-    assert answered["Is freight rising for Desk  Lighting?"].answer == (
-        "Monthly mean freight per unit for desk lighting went from 2.00 in 2024-01 to 5.00 in 2024-02. "
-        "The trend is rising (+3.00 per period)."
-    )
-    assert answered["How many pay in over 12 installments?"].answer == (
-        "0.0% of payments use more than 12 instalments (0 of 4)."
-    )
+    wordings = {
+        "What is the average delivery time?": "The mean of delivery days is 60.50.",
+        "How many pay in over 5000 installments?": "Of the payments, 0.0% use more than 5000 instalments.",
+        "WHICH 1 SELLERS EARN MOST?": "The revenue by seller: the 1 highest of 1,102, with 63.1% of the total.",
+    }
+    for question, wording in wordings.items():
+        assert answered[question][0].answer.startswith(wording)
 
 
-def test_the_analysts_calls_are_answered_from_the_loaded_tables(spark, data_dir):
-    folder = data_dir("sf0.01")
-    answered = rows(answers.answer_analytics_questions(spark, folder), "question", "topic", "status", "share_pct")
-    assert sum(status == "answered" for _, _, status, _ in answered) > 0.75 * len(answered)
-    with connect(folder) as duck:
-        instalments = duck.sql(f"SELECT payment_installments FROM ({LOAD_PAYMENTS_SQL})").df().payment_installments
-    shares = [(question, share) for question, topic, _, share in answered if topic == "instalment_share"]
-    assert shares
-    for question, share in shares:
-        threshold = next(int(word) for word in question.split() if word.isdigit())
-        assert share == pytest.approx(100 * (instalments > threshold).mean())
+@pytest.mark.parametrize("dataset", ["given", "rough"])
+def test_the_standard_questions_are_answered_from_the_loaded_tables(spark, datasets, dataset):
+    figures = answers.answer_analytics_questions(spark, datasets[dataset])
+    understood = figures.where("status <> 'not_understood'")
+    assert_matches_sql(understood, answers.STANDARD_QUESTION_FIGURES_SQL, datasets[dataset])
 
 
 def test_exactly_the_answered_questions_are_written_back(spark, data_dir):
     folder = data_dir("sf0.01")
-    answered = answers.answer_analytics_questions(spark, folder).where("status = 'answered'")
     logged = rows(answers.write_back_answers(spark, folder).where("NOT consumed"), "call_id", "result_data")
-    responses = [(call_id, json.loads(data)["response"]["answer"]) for call_id, data in logged]
-    assert responses == rows(answered, "call_id", "answer")
+    counts = [(call_id, json.loads(data)["response"]["figure_count"]) for call_id, data in logged]
+    stated = f"SELECT call_id, count(label) AS figures FROM ({answers.STANDARD_QUESTION_FIGURES_SQL}) GROUP BY 1"
+    assert_matches_sql(small_frame(spark, counts, "call_id long, figures long"), f"{stated} HAVING figures > 0", folder)
