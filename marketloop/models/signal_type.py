@@ -14,9 +14,6 @@ from marketloop.models.learning import WordModel, fitted, training_set, with_wor
 # The penalty on word weights, in texts.
 PRIOR_TEXTS = 3
 
-# More distinct labels than this are not signal types but a wrong column.
-MAX_LABELS = 100
-
 
 @dataclass(frozen=True)
 class SignalTypeModel(WordModel):
@@ -31,9 +28,7 @@ class SignalTypeModel(WordModel):
     def fit(cls, reviewed: DataFrame) -> SignalTypeModel:
         """Learn from texts that have a ``reviewed_type``."""
         examples, seen = training_set(with_word_features(reviewed, "text").select("features", "reviewed_type"))
-        labels = sorted(label for (label,) in examples.select("reviewed_type").distinct().take(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"reviewed_type holds more than {MAX_LABELS} different labels")
+        labels = sorted(label for (label,) in examples.select("reviewed_type").distinct().collect())
         if len(labels) < 2:
             return cls(labels, None)
         label = (F.array_position(F.lit(labels), F.col("reviewed_type")) - 1).cast("double")

@@ -134,3 +134,9 @@ def test_models_fall_back_when_there_is_nothing_to_tell_apart(spark, store):
     items, products = loading.valid_records(records.raw_items(spark), loading.ITEMS), table(spark, "raw_products", [])
     scored = training.predict_late_deliveries(store, orders, items, products, date(2020, 1, 1))
     assert rows(scored) == [("o1", False, 0.5)]
+
+
+def test_signal_types_can_be_many(spark):
+    texts = table(spark, "work_texts", 3 * [{"text": f"word{n}", "reviewed_type": f"type{n}"} for n in range(101)])
+    model = SignalTypeModel.fit(texts.coalesce(1))
+    assert column(model.score(table(spark, "work_texts", [{"text": "word100"}])), "predicted_type") == ["type100"]
