@@ -19,7 +19,7 @@ from marketloop.operators.opportunities import USUAL_LISTING, flatten
 from marketloop.operators.retail_sample import product_dimension
 from marketloop.plans import advisor, analyst, indexing, sales_team
 from marketloop.plans.cycle import run_cycle
-from marketloop.plans.extract import extract_order_tables
+from marketloop.plans.extract import extract_order_tables, reload_database
 from marketloop.plans.marts import build_marts, refresh_sales_summary
 from marketloop.plans.reload import reload_tables
 from marketloop.plans.sample import generate_sales
@@ -47,6 +47,7 @@ SHOWN_WIDTH = 100
 # How an option's text becomes a value of its parameter's type. File names are given as orders=...,items=...
 PARSERS = {
     int: int,
+    int | None: int,
     date | None: date.fromisoformat,
     ShopFiles: lambda text: ShopFiles(**dict(pair.split("=") for pair in text.split(","))),
 }
@@ -58,10 +59,10 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     if name not in known:
         raise SystemExit(f"Unknown query {name!r}. Choose from: {', '.join(sorted(known))}")
     result = known[name](spark, data_dir)
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return spark.read.parquet(output)
+    if output is not None:
+        result.write.parquet(output)
+        result = spark.read.parquet(output)
+    return registry.in_display_order(name, result)
 
 
 def land(spark: SparkSession, drop_folder: str, landing_folder: str) -> DataFrame:
@@ -70,10 +71,15 @@ def land(spark: SparkSession, drop_folder: str, landing_folder: str) -> DataFram
 
 
 def reload(
-    spark: SparkSession, data_folder: str, store: Store, strict: bool = False, names: ShopFiles = ShopFiles()
+    spark: SparkSession,
+    data_folder: str,
+    store: Store,
+    strict: bool = False,
+    names: ShopFiles = ShopFiles(),
+    single_line: bool = False,
 ) -> DataFrame:
-    """Replace the order, item and payment tables from CSV files."""
-    return reload_tables(store, data_folder, strict, names)
+    """Replace the order tables from CSV files. With --single-line no cell may span lines, and large files are split."""
+    return reload_tables(store, data_folder, strict, names, multiline=not single_line)
 
 
 def index(
@@ -161,6 +167,11 @@ def extract(spark: SparkSession, jdbc_url: str, store: Store, connections: int =
     return extract_order_tables(Database(jdbc_url, connections=connections), store)
 
 
+def load_database(spark: SparkSession, store: Store, jdbc_url: str, connections: int = 8) -> DataFrame:
+    """Replace the order tables of a relational database with the store's, keeping their keys in force."""
+    return reload_database(Database(jdbc_url, connections=connections), store)
+
+
 def marts(spark: SparkSession, store: Store) -> DataFrame:
     """Rebuild the six analytical tables."""
     return build_marts(store)
@@ -192,9 +203,10 @@ def cycle(
     analytical: Store,
     cycle_no: int = 1,
     names: ShopFiles = ShopFiles(),
+    single_line: bool = False,
 ) -> DataFrame:
     """Run the whole loop from the shop files to the results for the next question."""
-    return run_cycle(transactional, analytical, data_folder, calls, cycle_no, names)
+    return run_cycle(transactional, analytical, data_folder, calls, cycle_no, names, multiline=not single_line)
 
 
 def sample(
@@ -223,26 +235,50 @@ def opportunities(
     return sales_team.export_opportunities(_from_pages(spark, pages), out, status, accounts, top)
 
 
+def rules(spark: SparkSession, out: str, rivals: Sequence[str] = (), rival_products: Sequence[str] = ()) -> DataFrame:
+    """Write the standard signal rules with your own competitors as a Parquet table, to edit and pass as --rules."""
+    table = standard_rules(spark, rivals, rival_products)
+    table.coalesce(1).write.parquet(out)
+    return table
+
+
 def signals(
-    spark: SparkSession, out: str, pages: str | None = None, texts: DataFrame | None = None, rivals: Sequence[str] = ()
+    spark: SparkSession,
+    out: str,
+    pages: str | None = None,
+    texts: DataFrame | None = None,
+    rivals: Sequence[str] = (),
+    rules: DataFrame | None = None,
 ) -> sales_team.Export:
     """Export the signal report of CRM pages, work texts or both."""
     deals = _from_pages(spark, pages) if pages else None
-    return sales_team.export_signal_report(standard_rules(spark, rivals), out, deals, texts)
+    return sales_team.export_signal_report(_chosen_rules(spark, rivals, rules), out, deals, texts)
 
 
 def digest(
-    spark: SparkSession, pages: str, out: str, day: date | None = None, rivals: Sequence[str] = ()
+    spark: SparkSession,
+    pages: str,
+    out: str,
+    day: date | None = None,
+    rivals: Sequence[str] = (),
+    rules: DataFrame | None = None,
 ) -> sales_team.Export:
     """Export the daily digest of a folder of CRM pages."""
-    return sales_team.export_daily_digest(_from_pages(spark, pages), standard_rules(spark, rivals), out, day)
+    return sales_team.export_daily_digest(_from_pages(spark, pages), _chosen_rules(spark, rivals, rules), out, day)
 
 
 def stream(
-    spark: SparkSession, table: str, folder: str, store: Store, every: str | None = None, rivals: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    store: Store,
+    every: str | None = None,
+    rivals: Sequence[str] = (),
+    rules: DataFrame | None = None,
+    keep_versions: int | None = None,
 ) -> str:
     """Take in the Parquet files of a table that have arrived in a folder, once or --every so often."""
-    rules = standard_rules(spark, rivals)
+    rules, store = _chosen_rules(spark, rivals, rules), Store(spark, store.folder, keep_versions)
     jobs = {
         "agent_calls": ingest_calls,
         "raw_orders": load_orders,
@@ -256,13 +292,20 @@ def stream(
     return f"{table} is up to date"
 
 
+def _chosen_rules(spark: SparkSession, rivals: Sequence[str], table: DataFrame | None) -> DataFrame:
+    if table is not None and rivals:
+        raise SystemExit("A rule table names its own rivals, so give either --rules or --rivals")
+    return standard_rules(spark, rivals) if table is None else table
+
+
 def _from_pages(spark: SparkSession, folder: str) -> DataFrame:
     return flatten(read_crm_pages(spark, folder, page_per_file=True, numbered=False))
 
 
 COMMANDS = (
     query, land, reload, index, index_markdown, search, answer, write_back, ask, analyse, recent_insights,
-    recent_results, sync, extract, marts, refresh, tables, sql, cycle, sample, opportunities, signals, digest, stream,
+    recent_results, sync, extract, load_database, marts, refresh, tables, sql, cycle, sample, opportunities, rules,
+    signals, digest, stream,
 )
 
 

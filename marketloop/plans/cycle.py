@@ -23,19 +23,21 @@ def run_cycle(
     calls: DataFrame,
     cycle_no: int = 1,
     names: ShopFiles = ShopFiles(),
+    multiline: bool = True,
 ) -> DataFrame:
     """Run one cycle and return the final ``row_count`` of every ``item`` that it keeps.
 
     The shop files are loaded and indexed, the advisor's questions are answered, orders and insights are
     synced, the marts are rebuilt and the analyst's results are written back. Last, the newest results are
     put by for the next question. Every stage reads what the earlier ones stored and is safe to repeat, so
-    after a stop the cycle is simply run again under the same ``cycle_no``.
+    after a stop the cycle is simply run again under the same ``cycle_no``. Turn ``multiline`` off if no cell of
+    the order files spans lines; each file can then be read by many tasks.
     """
     spark = transactional.spark
     documents = corpus_table(transactional)
 
     def load_orders() -> None:
-        reload_tables(transactional, data_folder, names=names)
+        reload_tables(transactional, data_folder, names=names, multiline=multiline)
 
     def serve_advisor() -> None:
         index_shop_files(transactional, data_folder, names=names)

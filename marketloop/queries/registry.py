@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloop.queries import (
     agents,
@@ -26,6 +27,37 @@ MODULES = (
     loading, sales, delivery, payments, warehouse, corpus, search, answers, agents, opportunities, signals, predictions,
 )
 
+# How results that have a natural order are sorted for display. A leading minus means descending.
+DISPLAY_ORDER = {
+    "sales_summary": "purchase_date order_status",
+    "monthly_sales": "month category order_status",
+    "monthly_sales_by_region": "month category region",
+    "product_revenue": "-total_revenue product_id",
+    "top_products": "revenue_rank",
+    "category_top_products": "category category_rank",
+    "top_sellers": "-total_revenue seller_id",
+    "seller_scorecard": "-total_revenue seller_id",
+    "business_metrics": "dimension -period top_rank",
+    "delivery_performance": "month",
+    "delivery_trend": "month",
+    "delivery_percentiles": "month",
+    "payment_analysis": "-total_value payment_type",
+    "payment_distribution": "payment_type payment_installments",
+    "payment_trend": "month payment_type",
+    "agent_interaction_stats": "-total_queries agent_name",
+    "category_facets": "facet_rank",
+    "search_topk": "call_id hit_rank",
+    "search_quality": "ndcg -call_count question",
+    "signal_counts": "type_ord",
+    "competitor_mentions": "-total_signals keyword",
+}
+
+
+def in_display_order(name: str, result: DataFrame) -> DataFrame:
+    """A query's result as a reader expects it. The queries themselves never sort, as stored tables have no order."""
+    keys = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in DISPLAY_ORDER.get(name, "").split()]
+    return result.orderBy(keys) if keys else result
+
 
 def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of the query modules that takes ``(spark, data_dir)``."""

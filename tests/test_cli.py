@@ -28,7 +28,7 @@ def test_from_dropped_files_to_marts_and_answers(spark, run, tmp_path):
     records.calls(spark, {}).write.parquet(str(calls))
 
     assert "raw_orders.csv" in run("land", drop, raw)
-    run("reload", raw, shop, "--strict", "--names", "payments=receipts")
+    run("reload", raw, shop, "--strict", "--single-line", "--names", "payments=receipts")
     run("index", raw, shop)
     assert run("answer", calls, shop, "--quote") == "1 insights logged\n"
     assert "error" not in run("sync", shop, lake)
@@ -37,7 +37,7 @@ def test_from_dropped_files_to_marts_and_answers(spark, run, tmp_path):
     assert '"Bright lamp"' in run("sql", lake, "SELECT answer FROM agent_insights")
     assert "true" in run("recent-insights", shop, "--limit", 1)
 
-    assert "account for 12.50" in run("analyse", shop, lake, "Which sellers earn most?", "--data-folder", raw)
+    assert "highest is 12.50 (s)" in run("analyse", shop, lake, "Which sellers earn most?", "--data-folder", raw)
     enriched = run("ask", shop, "Is the lamp bright?")
     assert '"Bright lamp"' in enriched and "Q: Which sellers earn most?" in enriched
     assert "true" in run("recent-results", shop)
@@ -68,3 +68,18 @@ def test_queries_run_by_name(run, data_dir):
     assert "win_loss_ratio" in run("query", "opportunity_health", data_dir("sf0.001"))
     with pytest.raises(SystemExit, match="sales_summary"):
         run("query", "nonsense", data_dir("sf0.001"))
+
+
+def test_a_rule_table_brings_rival_products(run, tmp_path):
+    (tmp_path / "pages").mkdir()
+    page = {"value": [{"opportunityid": "1", "name": "Depot", "statecode": 0, "notes": "They run Globomart."}]}
+    (tmp_path / "pages" / "1.json").write_text(json.dumps(page))
+    run("rules", tmp_path / "rules", "--rival-products", "Globomart")
+    printed = run("digest", tmp_path / "pages", tmp_path / "out", "--rules", tmp_path / "rules")
+    assert "Review competitive signal: Depot" in printed
+
+
+def test_results_are_shown_in_their_natural_order(run, data_dir):
+    lines = [line.split("|") for line in run("query", "top_sellers", data_dir("sf0.01")).splitlines() if "|" in line]
+    revenues = [float(cells[3]) for cells in lines[1:]]
+    assert len(revenues) > 10 and revenues == sorted(revenues, reverse=True)

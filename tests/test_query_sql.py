@@ -15,7 +15,8 @@ SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for
 @pytest.fixture(scope="module")
 def comparisons(request, spark, datasets):
     def compare(name, dataset):
-        assert_matches_sql(QUERIES[name](spark, datasets[dataset]), SQL[name], datasets[dataset])
+        shown = registry.in_display_order(name, QUERIES[name](spark, datasets[dataset]))
+        assert_matches_sql(shown, SQL[name], datasets[dataset])
 
     yield from run_ahead(request, compare)
 
