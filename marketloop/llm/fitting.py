@@ -9,16 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloop.llm.steps import stored
 from marketloop.operators.ordering import top_per_group
 
 
 def balanced_sample(examples: DataFrame, label: str, per_label: int, limit: int) -> pa.Table:
-    """Collect up to ``per_label`` examples of each label and up to ``limit`` in all.
+    """Collect up to ``per_label`` distinct examples of each label and up to ``limit`` in all.
 
-    A hash of their content picks and orders them, so the sample does not depend on partitioning.
+    A hash of their content picks and orders them, so the sample does not depend on partitioning. Each label's
+    count tells which hashes can be among its least, and only those rows are shuffled, however common the label is.
     """
-    drawn = examples.withColumn("draw", F.xxhash64(*examples.columns))
-    leading = top_per_group(drawn, label, ["draw"], per_label, "place")
+    counts = stored(examples.groupBy(label).agg(F.approx_count_distinct(F.xxhash64(*examples.columns)).alias("kinds")))
+    drawn = examples.withColumn("draw", F.xxhash64(*examples.columns)).join(counts, label)
+    possible = drawn.where((F.col("draw") / 2.0**64 + 0.5) * F.col("kinds") <= 2 * per_label + 50).drop("kinds")
+    leading = top_per_group(possible.distinct(), label, ["draw"], per_label, "place")
     return leading.orderBy("place", "draw").limit(limit).drop("place", "draw").toArrow().combine_chunks()
 
 

@@ -58,7 +58,7 @@ def fit_url_model(
     """
     host, path, _ = url_parts("url")
     examples = labelled.select(F.concat(host, path).alias("address"), "blocked")
-    usable = examples.where("blocked IS NOT NULL AND address <> ''").distinct()
+    usable = examples.where("blocked IS NOT NULL AND address <> ''")
     sample = balanced_sample(usable, "blocked", examples_per_label, 2 * examples_per_label)
     weights = np.zeros(2 << SLOT_BITS, np.float32)
     if not len(sample):
