@@ -77,7 +77,8 @@ class Probes:
         A term that is ``dispensable`` gets no probe, but stays a commoner term of the others; that must hold for
         the commonest terms only. A document is of use only if it can reach the question's ``bar``, where each
         term adds its ``best`` weight at most. A shared probe needs no more than any of its questions does.
-        With ``share_commonest``, a long question's commonest terms stay probes of their own, as in a short one.
+        With ``share_commonest``, a long question's commonest terms stay probes of their own, as in a short one,
+        and the others form runs of doubling length.
         """
         unpruned = {"dispensable": F.lit(False), "bar": F.lit(0.0), "best": F.lit(0.0)}
         complete = asked.select("*", *(unpruned[name].alias(name) for name in unpruned if name not in asked.columns))
@@ -87,7 +88,8 @@ class Probes:
             f"count(*) OVER ({WHOLE_QUESTION}) AS places",
             f"bar - (sum(best) OVER ({UP_TO_TERM}) - best) AS needed",
         )
-        run = F.when(F.col("place" if share_commonest else "places") <= SINGLE_TERMS, F.col("place"))
+        single = F.when(F.col("place" if share_commonest else "places") <= SINGLE_TERMS, -F.col("place"))
+        run = single.otherwise(F.ceil(F.log2("place")) if share_commonest else 0)
         runs = placed.where("NOT dispensable").groupBy("call_id", run).agg(
             F.expr("sort_array(collect_list(struct(term, df, best))) AS own"),
             F.expr("min(place) AS opening"),
