@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.operators.opportunities import is_closing_soon, opportunity_summary, outcome_totals
+from marketloop.operators.opportunities import is_closing_soon, outcome_totals
 from marketloop.operators.ordering import number_rows, top_rows
-from marketloop.operators.signals import signal_totals
+from marketloop.operators.signals import type_counts, type_totals
 
 
 class Action(NamedTuple):
@@ -62,14 +62,15 @@ def priority_actions(signals: DataFrame) -> DataFrame:
 def daily_digest(signalled: DataFrame, digest_date: date) -> DataFrame:
     """One row: opportunity totals, signal counts and the leading actions. The date is only a label."""
     listed = F.expr("sort_array(collect_list(struct(position, struct(priority, action, source) AS entry))).entry")
-    summary = opportunity_summary(signalled)
-    digest = summary.withColumns(
-        {
-            "_signals": signal_totals(signalled).select(F.struct("*")).scalar(),
-            "top_actions": top_actions(signalled).agg(listed).scalar(),
-        }
+    by_type = type_counts(signalled, *outcome_totals())
+    outcomes = by_type.drop("signal_type", "type_ord", "signal_count").columns
+    totals = by_type.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in outcomes), *type_totals())
+    return totals.select(
+        F.lit(digest_date).alias("digest_date"),
+        F.col("total_signals").alias("total_opportunities"),
+        "*",
+        top_actions(signalled).agg(listed).scalar().alias("top_actions"),
     )
-    return digest.select(F.lit(digest_date).alias("digest_date"), *summary.columns, "_signals.*", "top_actions")
 
 
 def account_briefing(signalled: DataFrame, as_of: date) -> DataFrame:

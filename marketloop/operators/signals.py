@@ -127,11 +127,11 @@ def signals_by_type(signals: DataFrame) -> DataFrame:
     return numbered.select("signal_type", "position_in_type", "type_count", "summary", "source", "confidence")
 
 
-def type_counts(signals: DataFrame) -> DataFrame:
-    """Signals per type that occurs, with the type's place in reporting order (null for a custom type)."""
-    counts = signals.groupBy("signal_type").agg(F.count("*").alias("signal_count"))
+def type_counts(signals: DataFrame, *more: Column) -> DataFrame:
+    """Signals and ``more`` aggregates per type that occurs, with its place in reporting order (null if custom)."""
+    counts = signals.groupBy("signal_type").agg(F.count("*").alias("signal_count"), *more)
     place = f"int(nullif(array_position(array{SIGNAL_TYPES}, signal_type), 0)) AS type_ord"
-    return counts.selectExpr("signal_type", place, "signal_count")
+    return counts.selectExpr("signal_type", place, *counts.columns[1:])
 
 
 def signal_counts(signals: DataFrame) -> DataFrame:
@@ -139,13 +139,18 @@ def signal_counts(signals: DataFrame) -> DataFrame:
     return type_counts(signals).withColumn("total_signals", F.expr("sum(signal_count) OVER ()"))
 
 
-def signal_totals(signals: DataFrame) -> DataFrame:
-    """One row: ``total_signals`` and the list ``by_type``, with one entry per type that occurs."""
+def type_totals() -> list[Column]:
+    """Aggregates of :func:`type_counts`: ``total_signals`` and the list ``by_type``, with one entry per type."""
     entry = "struct(type_ord IS NULL, type_ord, struct(signal_type, signal_count) AS entry)"
-    return type_counts(signals).agg(
+    return [
         F.expr("coalesce(sum(signal_count), 0) AS total_signals"),
         F.expr(f"sort_array(collect_list({entry})).entry AS by_type"),
-    )
+    ]
+
+
+def signal_totals(signals: DataFrame) -> DataFrame:
+    """One row of :func:`type_totals`."""
+    return type_counts(signals).agg(*type_totals())
 
 
 def competitor_mentions(opportunities: DataFrame, texts: DataFrame, rules: DataFrame) -> DataFrame:
