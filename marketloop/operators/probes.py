@@ -52,13 +52,12 @@ def asked_terms(index: SearchIndex, questions: DataFrame) -> DataFrame:
 def asked_postings(index: SearchIndex, asked: DataFrame) -> DataFrame:
     """The postings of the :func:`asked_terms`, each with its term's ``df``.
 
-    The distinct terms are written down first. If they prove few, the index is filtered without a shuffle.
+    The asked terms were written down, so if they are few, the index is filtered without a shuffle.
     """
-    terms, seen = materialize_measured(asked.select("term", "df").distinct(), size=F.count("*"))
-    postings = index.postings
-    if index.sorted_by_term and seen["size"] <= MAX_PUSHED_TERMS:
-        postings = postings.where(F.col("term").isin([row.term for row in terms.collect()]))
-    return postings.join(terms, "term")
+    terms, postings = asked.select("term", "df").distinct(), index.postings
+    if index.sorted_by_term and len(few := terms.take(MAX_PUSHED_TERMS + 1)) <= MAX_PUSHED_TERMS:
+        postings = postings.where(F.col("term").isin(sorted(row.term for row in few)))
+    return lookup_join(postings, terms, "term")
 
 
 @dataclass(frozen=True)
@@ -90,15 +89,16 @@ class Probes:
         )
         single = F.when(F.col("place" if share_commonest else "places") <= SINGLE_TERMS, -F.col("place"))
         run = single.otherwise(F.ceil(F.log2("place")) if share_commonest else 0)
-        runs = placed.where("NOT dispensable").groupBy("call_id", run).agg(
+        runs = placed.groupBy("call_id", "dispensable", run).agg(
             F.expr("sort_array(collect_list(struct(term, df, best))) AS own"),
             F.expr("min(place) AS opening"),
             F.expr("max(needed) AS needed"),
             F.expr("sum(best) AS reach"),
             F.expr("sum(df) AS postings"),
         )
-        lines = placed.groupBy("call_id").agg(F.expr("sort_array(collect_list(struct(place, term))).term AS line"))
-        lined = runs.join(lines, "call_id").withColumn("commoner", F.expr("slice(line, 1, opening - 1)"))
+        earlier = f"{WHOLE_QUESTION} ORDER BY opening ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        commoner = F.expr(f"flatten(collect_list(own.term) OVER ({earlier}))")
+        lined = runs.withColumn("commoner", commoner).where("NOT dispensable")
         probe = "unhex(sha1(concat_ws(' ', commoner, '|', own.term))) AS probe"
         uses = materialize(lined.selectExpr("call_id", probe, "own", "commoner", "needed", "reach", "postings"))
         alike = (F.first(name).alias(name) for name in ("own", "commoner", "reach", "postings"))
