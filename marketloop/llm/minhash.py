@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.llm.arrays import extended, fingerprints, offsets_of, run_bounds, sized_batches, split_words
+from marketloop.llm.contraction import linked_roots
 from marketloop.llm.set_overlap import merged_roots, similar_pairs
 from marketloop.llm.steps import id_set, measured, one_per_id, stored
-from marketloop.operators.components import component_roots
 from marketloop.operators.joins import lookup_join
 
 CHUNK_BYTES = 4 << 20
@@ -60,7 +60,7 @@ def near_duplicates(
     involved = id_set(members.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct())
     compared = texts.join(involved, "doc_id", "left_semi")
     sets = stored(compared.mapInArrow(partial(_full_sets, shingle_words), "node long, items array<long>"))
-    roots = component_roots(similar_pairs(members.select("node", "other").distinct(), sets, min_percent))
+    roots = linked_roots(similar_pairs(members.select("node", "other").distinct(), sets, min_percent))
     roots = _with_remaining_links(roots, members, sets, min_percent)
 
     classes = distinct.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
