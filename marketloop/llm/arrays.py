@@ -64,7 +64,10 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def sized_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Recut batches to about ``size`` bytes of one column each. A longer value stays whole."""
+    """Recut batches to about ``size`` bytes of one column each. A longer value stays whole.
+
+    Workers outlive their tasks, so what the work on each batch has freed is given back to the system.
+    """
     pending, room = [], size
     for batch in batches:
         offsets, start = offsets_of(byte_lengths(batch[column]) + ROW_BYTES), 0
@@ -75,8 +78,15 @@ def sized_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) ->
             if room <= 0:
                 yield pa.concat_batches(pending)
                 pending, room = [], size
+                _release_freed_memory()
     if pending:
         yield pa.concat_batches(pending)
+        _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sized_chunks(arrays: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:

@@ -24,8 +24,8 @@ from marketloop.llm.steps import mapped, whole_text
 from marketloop.llm.tokenizing import BYTE_OF, PieceCutter, load_tokenizer
 
 # One index covers this much text, which bounds a task's memory however large its partition is.
-INDEXED_BYTES = 8 << 20
-DECODED_BYTES = 2 << 20
+INDEXED_BYTES = 4 << 20
+DECODED_BYTES = 1 << 20
 
 NO_SYMBOL = -1
 
