@@ -8,35 +8,46 @@ A list is saturated once half of it reaches the threshold, and then doubles. So
 dropped, and there is room for the near misses that lead to more. Nodes of a dense region have nearly the same
 long list. Each pass therefore elects a few of them to host their whole lists; the others host only their
 nearest neighbours.
+
+Vectors within half the threshold's angle of one point are all linked to each other. The middle of each large
+cluster is such a *core*, and its links are counted without being listed. A core hosts one meeting for all nodes
+that have a member among their neighbours.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloop.llm.arrays import run_bounds, whole_groups
-from marketloop.llm.steps import mapped, measured
+from marketloop.llm.contraction import linked_roots
+from marketloop.llm.steps import mapped, measured, stored
+from marketloop.llm.vector_tasks import TREE_DEPTH, paired_cosines, plane_sides, proposals, true_links, unit_vectors
 from marketloop.operators.joins import lookup_join
 from marketloop.sources.datasets import small_frame
 
 EDGES = "node long, other long, cosine double"
+CORES = "node long, core long"
+
+# Keeps rounding from admitting a vector at the very edge of a core.
+CORE_MARGIN = 1e-9
+
 
-TREE_DEPTH = 40
-EDGES_PER_BATCH = 100_000
-VECTORS_PER_PRODUCT = 2048
+class Links(NamedTuple):
+    """``pairs`` of ``node`` and ``other`` with their ``cosine``, in both directions, and the audited ``recall``.
 
-# Less than any cosine.
-NO_SIMILARITY = -2.0
+    The nodes of each ``core`` in ``cores`` are linked to each other too. A core is named by a node of its component.
+    """
+
+    pairs: DataFrame
+    cores: DataFrame
+    recall: float
 
 
 @dataclass(frozen=True)
@@ -46,12 +57,14 @@ class Descent:
     An attempt plants new trees and refines the graph until a pass adds less than ``settled_share`` to the links.
     Then ``audit_size`` nodes are compared with all others by brute force. While the recall of their links is below
     ``min_recall``, another attempt follows with twice the trees. Falling short after the last one gives a warning.
+    The first trees give a node up to ``cluster_size`` links each, and clusters larger than that get a core.
     """
 
     threshold: float
     neighbours: int = 8
     trees: int = 8
     leaf_size: int = 128
+    cluster_size: int = 64
     tile_size: int = 512
     settled_share: float = 0.001
     max_passes: int = 10
@@ -59,153 +72,127 @@ class Descent:
     min_recall: float = 0.98
     max_attempts: int = 5
 
-    def links(self, nodes: DataFrame) -> tuple[DataFrame, float]:
-        """The pairs of ``node`` and ``other`` found, in both directions, with their ``cosine``; and the audited recall.
+    def links(self, nodes: DataFrame) -> Links:
+        """Search a stored table of distinct ``node``, ``block`` and ``vector``.
 
-        ``nodes`` is a stored table of distinct ``node``, ``block`` and ``vector``. Vectors are finite and not zero,
-        and are compared only within a block, where they have one length.
+        Vectors are finite and not zero, and are compared only within a block, where they have one length.
         """
         probes = nodes.orderBy(F.xxhash64("node")).limit(self.audit_size).toArrow().combine_chunks()
-        graph = small_frame(nodes.sparkSession, [], f"{EDGES}, place int")
+        graph, cores = (small_frame(nodes.sparkSession, [], schema) for schema in (f"{EDGES}, place int", CORES))
         if not len(probes):
-            return graph.drop("place"), 1.0
-        centres = {units.shape[1]: units.mean(0) for _, units in _unit_vectors(probes["vector"].chunk(0))}
-        counted = nodes.mapInArrow(partial(_true_links, probes, self.threshold), "node long, links long")
+            return Links(graph.drop("place"), cores, 1.0)
+        centres = {units.shape[1]: units.mean(0) for _, units in unit_vectors(probes["vector"].chunk(0))}
+        counted = nodes.mapInArrow(partial(true_links, probes, self.threshold), "node long, links long")
         expected = dict(counted.groupBy("node").sum("links").collect())
+
+        graph, found = self._refined(graph, nodes, cores, self._leaves(nodes, centres, 0), self.cluster_size)
+        cores = self._cores(graph, nodes) if found else cores
+        graph = _with_cores(graph, cores)
         for attempt in range(self.max_attempts):
-            graph, found = self._refined(graph, nodes, self._leaves(nodes, centres, attempt))
+            if attempt:
+                graph, found = self._refined(graph, nodes, cores, self._leaves(nodes, centres, attempt))
             for turn in range(attempt * self.max_passes, (attempt + 1) * self.max_passes):
                 before = found
-                graph, found = self._refined(graph, nodes, self._neighbourhoods(graph, turn))
+                graph, found = self._refined(graph, nodes, cores, self._neighbourhoods(graph, cores, turn))
                 if found - before <= self.settled_share * found:
                     break
-            links = graph.where(F.col("cosine") >= self.threshold).drop("place")
-            if (recall := _recall(links, expected)) >= self.min_recall:
-                return links, recall
-        warnings.warn(f"The neighbour graph reached a recall of only {recall:.3f}", stacklevel=2)
-        return links, recall
+            pairs = graph.where(F.col("cosine") >= self.threshold).where("nvl(core <> other_core, true)")
+            if (recall := _recall(pairs, cores, expected)) >= self.min_recall:
+                break
+        else:
+            warnings.warn(f"The neighbour graph reached a recall of only {recall:.3f}", stacklevel=2)
+        return Links(pairs.select("node", "other", "cosine"), cores, recall)
+
+    def _cores(self, graph: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The members of each large cluster that lie within half the threshold's angle of its mean."""
+        roots = linked_roots(graph.where(F.col("cosine") >= self.threshold).select("node", "other"))
+        large, seen = measured(roots.groupBy("root").count().where(F.col("count") >= self.cluster_size).select("root"))
+        if not seen["rows"]:
+            return small_frame(nodes.sparkSession, [], CORES)
+        members = stored(roots.join(large, "root").union(large.select("root", "root")).join(nodes, "node"))
+        axes = members.select("root", F.posexplode("vector")).groupBy("root", "pos").agg(F.avg("col").alias("col"))
+        means = axes.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("mean"))
+        closeness = F.arrow_udf(paired_cosines, "double")("vector", "mean")
+        inside = closeness >= math.cos(math.acos(self.threshold) / 2) + CORE_MARGIN
+        return stored(lookup_join(members, means, "root").where(inside).select("node", F.col("root").alias("core")))
 
     def _leaves(self, nodes: DataFrame, centres: dict[int, np.ndarray], attempt: int) -> DataFrame:
         """Meetings of the nodes that lie on the same sides of random planes. Overfull leaves are split by hash."""
         depth = F.greatest(F.ceil(F.log2(F.count("*") / self.leaf_size)), F.lit(0)).cast("int")
         sized = lookup_join(nodes, nodes.groupBy("block").agg(depth.alias("depth")), "block")
-        sides = mapped(partial(_plane_sides, centres, self.trees << attempt, attempt), "array<long>", F.col("vector"))
+        sides = mapped(partial(plane_sides, centres, self.trees << attempt, attempt), "array<long>", F.col("vector"))
         paths = sized.select("node", "block", "depth", F.posexplode(sides).alias("tree", "sides"))
-        leaf = F.expr(f"xxhash64(block, tree, shiftright(sides, {TREE_DEPTH} - depth))")
-        guests = self._in_parts(paths.where("depth > 0 OR tree = 0").select(leaf.alias("meeting"), "node"))
+        leaf = f"xxhash64(block, tree, shiftright(sides, {TREE_DEPTH} - depth)) AS meeting"
+        guests = self._in_parts(paths.where("depth > 0 OR tree = 0").selectExpr(leaf, "node", "false AS at_home"))
         return guests.select(F.xxhash64("meeting", "part").alias("meeting"), "node", "part")
 
-    def _neighbourhoods(self, graph: DataFrame, seed: int) -> DataFrame:
+    def _neighbourhoods(self, graph: DataFrame, cores: DataFrame, seed: int) -> DataFrame:
         """Meetings of each host with its neighbours. A large one is held in tiles, one for each two of its parts."""
-        links, nearest = graph.where(F.col("cosine") >= self.threshold), F.col("place") <= self.neighbours
-        votes = links.groupBy("node").agg(F.count("*"), F.min_by("other", F.xxhash64("other", F.lit(seed))))
+        free, nearest = graph.where("core IS NULL AND other_core IS NULL"), F.col("place") <= self.neighbours
+        choice = F.min_by("other", F.xxhash64("other", F.lit(seed)))
+        votes = free.where(F.col("cosine") >= self.threshold).groupBy("node").agg(F.max("place"), choice)
         saturated = votes.toDF("voter", "links", "node").where(2 * F.col("links") >= self.neighbours)
-        further = lookup_join(graph.where(~nearest), saturated.select("node").distinct(), "node")
+        further = lookup_join(free.where(~nearest), saturated.select("node").distinct(), "node").select("node", "other")
         ends = F.explode(F.array("node", "other"))
-        mutual = graph.where(nearest).withColumn("meeting", ends).select("meeting", ends.alias("node"))
-        guests = self._in_parts(mutual.union(further.select("node", "other")).distinct())
-        tiled = guests.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("opposite"))
+        mutual = free.where(nearest).withColumn("meeting", ends).select("meeting", ends.alias("node"))
+
+        within_reach = F.col("cosine") >= math.cos(min(2 * math.acos(self.threshold), math.pi))
+        visitors = graph.where(within_reach).where("other_core IS NOT NULL AND NOT core <=> other_core")
+        away = mutual.union(further).union(visitors.select(F.xxhash64("other_core"), "node")).distinct()
+        at_home = cores.selectExpr("xxhash64(core)", "node", "true")
+        guests = self._in_parts(away.withColumn("at_home", F.lit(False)).union(at_home))
+        tiled = guests.where("met > 0").selectExpr("*", "explode(sequence(0, met - 1)) AS opposite")
         tile = F.xxhash64("meeting", F.least("part", "opposite"), F.greatest("part", "opposite"))
         return tiled.select(tile.alias("meeting"), "node", "part")
 
     def _in_parts(self, guests: DataFrame) -> DataFrame:
-        """Deal the guests of each meeting into ``parts`` of about ``tile_size`` at most."""
-        sizes = guests.groupBy("meeting").agg(F.ceil(F.count("node") / self.tile_size).cast("int").alias("parts"))
-        sized = lookup_join(guests, sizes.where("parts > 1"), "meeting", "left").fillna(1, ["parts"])
-        return sized.withColumn("part", F.pmod(F.hash("meeting", "node"), "parts"))
+        """Deal each meeting's guests into parts of about ``tile_size``, and say how many parts are ``met`` by each.
 
-    def _refined(self, graph: DataFrame, nodes: DataFrame, guests: DataFrame) -> tuple[DataFrame, int]:
-        """Hold the meetings and merge their proposals into the lists. Also returns the number of links."""
+        The members of the hosting core, who are ``at_home``, fill the last parts and meet only those before them.
+        """
+        sizes = guests.groupBy("meeting").agg(
+            F.expr(f"int(ceil(count_if(NOT at_home) / {self.tile_size})) AS parts"),
+            F.expr(f"int(ceil(count_if(at_home) / {self.tile_size})) AS home_parts"),
+        )
+        sized = lookup_join(guests, sizes.where("parts > 1 OR home_parts > 0"), "meeting", "left")
+        return sized.fillna({"parts": 1, "home_parts": 0}).selectExpr(
+            "meeting",
+            "node",
+            "if(at_home, parts, 0) + pmod(hash(meeting, node), if(at_home, home_parts, parts)) AS part",
+            "parts + if(at_home, 0, home_parts) AS met",
+        )
+
+    def _refined(
+        self, graph: DataFrame, nodes: DataFrame, cores: DataFrame, guests: DataFrame, first_links: int | None = None
+    ) -> tuple[DataFrame, int]:
+        """Hold the meetings and merge their proposals into the lists. Also returns the number of links listed."""
         bars = graph.where(F.col("place") == self.neighbours).select("node", F.col("cosine").alias("bar"))
-        seated = guests.join(nodes.select("node", "vector"), "node").join(bars, "node", "left")
+        described = nodes.drop("block").join(bars, "node", "left").join(cores, "node", "left")
+        seated = guests.join(described, "node").withColumn("core", F.coalesce("core", F.xxhash64("node")))
         gathered = seated.repartition("meeting").sortWithinPartitions("meeting", "node")
-        proposals = gathered.mapInArrow(partial(_proposals, self.threshold, self.neighbours), EDGES)
-        known = graph.drop("place").union(proposals).groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
-        is_link = F.col("cosine") >= self.threshold
+        proposed = gathered.mapInArrow(partial(proposals, self.threshold, self.neighbours, first_links), EDGES)
+        pairs = proposed.union(graph.select(proposed.columns)).groupBy("node", "other")
+        known, is_link = pairs.agg(F.max("cosine").alias("cosine")), F.col("cosine") >= self.threshold
         best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
         links_so_far = F.count_if(is_link).over(best_first.rowsBetween(Window.unboundedPreceding, 0))
         doublings = F.greatest(F.ceil(F.log2((2 * links_so_far + 1) / self.neighbours)), F.lit(0))
         listed = known.withColumns({"place": F.row_number().over(best_first), "room": self.neighbours * 2**doublings})
-        graph, seen = measured(listed.where("place <= room").drop("room"), links=F.count_if(is_link))
+        graph, seen = measured(_with_cores(listed.where("place <= room"), cores), links=F.count_if(is_link))
         return graph, seen["links"]
 
 
-def _recall(links: DataFrame, expected: dict[int, int]) -> float:
+def _with_cores(graph: DataFrame, cores: DataFrame) -> DataFrame:
+    edges = graph.select("node", "other", "cosine", "place")
+    return edges.join(cores, "node", "left").join(cores.toDF("other", "other_core"), "other", "left")
+
+
+def _recall(pairs: DataFrame, cores: DataFrame, expected: dict[int, int]) -> float:
     """The share of the probes' true links that were found, over all links or per probe, whichever is less."""
     if not expected:
         return 1.0
-    found = dict(links.where(f"node IN ({', '.join(map(str, expected))})").groupBy("node").count().collect())
+    implied = lookup_join(cores, cores.groupBy("core").count(), "core").selectExpr("node", "count - 1 AS links")
+    links = implied.union(pairs.selectExpr("node", "1L")).where(f"node IN ({', '.join(map(str, expected))})")
+    found = dict(links.groupBy("node").sum("links").collect())
     hits = {node: min(found.get(node, 0), count) for node, count in expected.items()}
     per_probe = sum(hits[node] / count for node, count in expected.items()) / len(expected)
     return min(per_probe, sum(hits.values()) / sum(expected.values()))
-
-
-def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs: the rows that have it, and their vectors at unit length in double precision."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
-        matrix /= np.abs(matrix).max(1, keepdims=True)
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _plane_sides(
-    centres: dict[int, np.ndarray], trees: int, seed: int, arrays: Iterator[pa.Array]
-) -> Iterator[pa.Array]:
-    """For each vector and tree, one bit per plane. The planes pass through the centre, so leaves fill evenly."""
-    for vectors in arrays:
-        sides = np.zeros((len(vectors), trees), np.int64)
-        for rows, units in _unit_vectors(vectors):
-            centred, draws = units - centres.get(units.shape[1], 0), np.random.default_rng(seed)
-            for tree in range(trees):
-                above = centred @ draws.normal(size=(units.shape[1], TREE_DEPTH)) > 0
-                sides[rows, tree] = above @ (1 << np.arange(TREE_DEPTH))
-        yield pa.ListArray.from_arrays(trees * np.arange(len(vectors) + 1), sides.ravel())
-
-
-def _proposals(threshold: float, neighbours: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each guest: all its links in the meeting, and those of its nearest that beat the last in its list."""
-    edges, held = [], 0
-    for nodes, bars, cosines in _meetings(batches):
-        if len(nodes) > neighbours:
-            bars = np.maximum(bars, np.partition(cosines, -neighbours - 1)[:, -neighbours - 1])
-        guests, mates = np.nonzero((cosines >= threshold) | (cosines > bars[:, None]))
-        edges.append((nodes[guests], nodes[mates], cosines[guests, mates]))
-        if (held := held + len(guests) + 1) >= EDGES_PER_BATCH:
-            yield _edge_batch(edges)
-            edges, held = [], 0
-    if edges:
-        yield _edge_batch(edges)
-
-
-def _edge_batch(edges: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return pa.record_batch(list(map(np.concatenate, zip(*edges))), ["node", "other", "cosine"])
-
-
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each meeting's nodes, their bars and their cosines. A tile of two parts compares only across them."""
-    for batch in whole_groups(batches, "meeting"):
-        columns = batch["meeting"], batch["node"], batch["part"], batch["bar"].fill_null(NO_SIMILARITY)
-        for rows, units in _unit_vectors(batch["vector"]):
-            meetings, nodes, parts, bars = (column.to_numpy()[rows] for column in columns)
-            for start, stop in pairwise(run_bounds(meetings).tolist()):
-                own, part = units[start:stop], parts[start:stop]
-                cosines, same = own @ own.T, part[:, None] == part
-                cosines[np.eye(len(own), dtype=bool) if same.all() else same] = NO_SIMILARITY
-                yield nodes[start:stop], bars[start:stop], cosines
-
-
-def _true_links(probes: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's nodes each probe is linked to, by brute force."""
-    by_length = {units.shape[1]: (rows, units) for rows, units in _unit_vectors(probes["vector"].chunk(0))}
-    ids, blocks, counts = probes["node"].to_numpy(), probes["block"].to_numpy(), np.zeros(len(probes), np.int64)
-    for whole in batches:
-        for start in range(0, len(whole), VECTORS_PER_PRODUCT):
-            batch = whole[start : start + VECTORS_PER_PRODUCT]
-            for rows, units in _unit_vectors(batch["vector"]):
-                asking, asked = by_length.get(units.shape[1], (rows[:0], units[:0]))
-                comparable = blocks[asking, None] == batch["block"].to_numpy()[rows]
-                comparable &= ids[asking, None] != batch["node"].to_numpy()[rows]
-                counts[asking] += (comparable & (asked @ units.T >= threshold)).sum(1)
-    yield pa.record_batch({"node": ids[counts > 0], "links": counts[counts > 0]})

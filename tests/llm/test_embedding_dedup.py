@@ -12,6 +12,13 @@ from marketloop.sources.datasets import small_frame
 from tests.llm.corpus import cluttered, least_reachable
 from tests.support import rows
 
+FEW_TREES = {"trees": 2, "leaf_size": 16, "max_attempts": 1}
+
+
+def as_nodes(spark, vectors):
+    listed = [(key, 0, vector) for key, vector in enumerate(vectors.tolist())]
+    return stored(small_frame(spark, listed, "node long, block long, vector array<double>").coalesce(1))
+
 
 def linked(vectors, labels, threshold):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -49,15 +56,13 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
 def cloud(spark):
     """Points on a sphere of few dimensions, where a neighbour's neighbour is near, and their true links."""
     vectors = np.random.default_rng(2).normal(size=(600, 4))
-    listed = [(key, 0, vector) for key, vector in enumerate(vectors.tolist())]
-    nodes = stored(small_frame(spark, listed, "node long, block long, vector array<double>").coalesce(1))
-    return nodes, set(map(tuple, np.argwhere(linked(vectors, np.zeros(600), 0.93)).tolist()))
+    return as_nodes(spark, vectors), set(map(tuple, np.argwhere(linked(vectors, np.zeros(600), 0.93)).tolist()))
 
 
 def test_the_audit_measures_what_trees_alone_miss(cloud):
     nodes, true = cloud
     with pytest.warns(UserWarning, match="recall of only"):
-        links, recall = Descent(0.93, trees=2, leaf_size=16, max_passes=0, max_attempts=1).links(nodes)
+        links, _, recall = Descent(0.93, **FEW_TREES, max_passes=0).links(nodes)
     found = set(rows(links, "node", "other"))
     assert found < true and recall < 0.9
     assert recall == pytest.approx(len(found) / len(true), abs=0.03)
@@ -65,6 +70,19 @@ def test_the_audit_measures_what_trees_alone_miss(cloud):
 
 def test_neighbours_of_neighbours_find_the_rest(cloud):
     nodes, true = cloud
-    links, recall = Descent(0.93, trees=2, leaf_size=16, max_attempts=1).links(nodes)
+    links, _, recall = Descent(0.93, **FEW_TREES).links(nodes)
     found = set(rows(links, "node", "other"))
     assert found <= true and len(found) >= 0.98 * len(true) and recall >= 0.98
+
+
+def test_a_core_stands_for_its_links_and_its_fringe_is_linked_exactly(spark):
+    draws = np.random.default_rng(3)
+    spreads = np.concatenate([np.full(500, 0.08), np.linspace(0.15, 0.5, 40)])[:, None]
+    vectors = np.vstack([1 + spreads * draws.normal(size=(540, 24)), draws.normal(size=(200, 24))])
+    pairs, cores, recall = Descent(0.93, tile_size=30).links(as_nodes(spark, vectors))
+    listed, (members, names) = rows(pairs, "node", "other"), zip(*rows(cores))
+    found = np.zeros((740, 740), bool)
+    found[np.ix_(members, members)] = ~np.eye(len(members), dtype=bool)
+    assert len(set(names)) == 1 and len(members) >= 500 and not found[*zip(*listed)].any()
+    found[*zip(*listed)] = True
+    assert (found == linked(vectors, np.zeros(740), 0.93)).all() and recall == 1
