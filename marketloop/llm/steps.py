@@ -7,16 +7,15 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketloop.sources.scratch import scratch_folder
 
-# While a step is stored, tasks get their rows in small batches, and its shuffle files are freed at its end.
-STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# A batch on its way to Python is held several times over, outside the heap. Spark's default is 64 MB.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 # Some steps store megabytes per row. By default Parquet would gather 100 rows before it first looks at their size.
 ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
@@ -28,14 +27,13 @@ BROADCAST_IDS = 1_000_000
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared storage, free the shuffle files behind it, and go on from the copy."""
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark, "step"), {name: spark.conf.get(name) for name in STEP_SETTINGS}
+    folder, before = scratch_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP)
+    _limit_batches(spark)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        for name, value in STEP_SETTINGS.items():
-            spark.conf.set(name, value)
         rows.write.options(**ROW_GROUPS).parquet(folder)
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -75,6 +73,7 @@ def mapped(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_
     def per_task(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return function(arrays)
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(per_task, result_type)(column)
 
 
@@ -90,3 +89,9 @@ def range_start(rows: DataFrame, key: str, amount: Column) -> Column:
 def task_count(rows: DataFrame, amount: int, per_task: int) -> int:
     """Enough tasks that none gets more than ``per_task`` of ``amount``, and no core is idle."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-amount // per_task))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Results are computed later, so the limit stays with the session. One that the session sets itself holds."""
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
