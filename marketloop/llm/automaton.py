@@ -40,30 +40,12 @@ class BackoffAutomaton:
         self, tokens: np.ndarray, counts: np.ndarray, chances: np.ndarray, unseen: float, levels: Iterable[Level]
     ):
         """``counts`` and ``chances`` are those of single words; ``unseen`` is the chance of a word without a count."""
-        self._words, self._unseen, self._memory = len(counts), np.log10(unseen), 0
-        begins = np.concatenate([[True], tokens[:-1] == END])
-        texts, arcs, fallbacks, penalties = counts[END], [], [[ROOT]], [[0.0]]
-        grams, words, start, first = tokens, np.arange(len(counts)), ROOT, ROOT + 1
-        sources = suffixes = np.full(len(counts), ROOT)
-        for level in levels:
-            # The shorter n-grams become states, followed by one state for the beginning of a text.
-            totals = np.append(counts, texts)
-            arcs.append(self._arcs(counts, sources, words, first + np.arange(len(counts)), chances))
-            fallbacks.append(np.append(suffixes, start))
-            penalties.append(np.log10(level.prior / (totals + level.prior)))
-            at = np.empty(len(level.counts), np.int64)
-            at[level.grams] = np.arange(len(tokens))
-            histories = np.where(begins[at], len(counts), grams[at - 1])
-            chances = (level.counts + level.prior * chances[grams[at]]) / (totals[histories] + level.prior)
-            sources, suffixes, words = first + histories, first + grams[at], tokens[at]
-            start = first + len(counts)
-            grams, counts, first, self._memory = level.grams, level.counts, start + 1, self._memory + 1
-        arcs.append(self._arcs(counts, sources, words, suffixes, chances))
-
-        labels, self._targets, self._weights = map(np.concatenate, zip(*arcs))
+        self._words, self._unseen = len(counts), np.log10(unseen)
+        *tables, start, self._memory = _tables(tokens, counts, chances, levels)
+        joined = [np.concatenate(tables.pop(0)) for _ in range(len(tables))]
+        labels, self._targets, self._weights, self._fallbacks, self._penalties = joined
         self._targets[labels % self._words == END] = start
         self._labels = pd.Index(labels)
-        self._fallbacks, self._penalties = np.concatenate(fallbacks), np.concatenate(penalties)
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's log10 probability, from one pass from left to right over texts that each close with ``END``.
@@ -91,9 +73,35 @@ class BackoffAutomaton:
             states[waiting] = self._fallbacks[states[waiting]]
         return weights
 
-    def _arcs(
-        self, counts: np.ndarray, sources: np.ndarray, words: np.ndarray, targets: np.ndarray, chances: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _tables(tokens: np.ndarray, counts: np.ndarray, chances: np.ndarray, levels: Iterable[Level]) -> tuple:
+    """Level by level: the arcs' labels, targets and weights, and the states' failure targets and weights.
+
+    They are followed by the state in which a text begins, and the number of tokens that a state remembers.
+    """
+    labels, targets, weights, fallbacks, penalties = [], [], [], [np.zeros(1, np.int32)], [np.zeros(1)]
+    size, texts, start, first = len(counts), counts[END], ROOT, ROOT + 1
+    grams, words, begins = tokens, np.arange(size), np.concatenate([[True], tokens[:-1] == END])
+    sources = suffixes = np.full(size, ROOT, np.int32)
+
+    def add_arcs(leading_to: np.ndarray) -> None:
         seen = counts > 0
-        labels = sources[seen].astype(np.int64) * self._words + words[seen]
-        return labels, targets[seen].astype(np.int32), np.log10(chances[seen])
+        labels.append(sources[seen] * np.int64(size) + words[seen])
+        targets.append(leading_to[seen])
+        weights.append(np.log10(chances[seen]))
+
+    for level in levels:
+        # The shorter n-grams become states, followed by one state for the beginning of a text.
+        totals = np.append(counts, texts)
+        add_arcs(np.arange(first, first + len(counts), dtype=np.int32))
+        fallbacks.append(np.append(suffixes, np.int32(start)))
+        penalties.append(np.log10(level.prior / (totals + level.prior)))
+        at = np.empty(len(level.counts), np.int32)
+        at[level.grams] = np.arange(len(tokens), dtype=np.int32)
+        histories = np.where(begins[at], len(counts), grams[at - 1])
+        chances = (level.counts + level.prior * chances[grams[at]]) / (totals[histories] + level.prior)
+        sources, suffixes, words = first + histories, first + grams[at], tokens[at]
+        start = first + len(counts)
+        grams, counts, first = level.grams, level.counts, start + 1
+    add_arcs(suffixes)
+    return labels, targets, weights, fallbacks, penalties, start, len(labels) - 1

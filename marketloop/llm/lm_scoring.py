@@ -49,7 +49,7 @@ def score_documents(
     *,
     priors: Sequence[float] = (1000.0, 300.0),
     added_count: float = 0.1,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 4 << 20,
     shard_grams: int = 2_000_000,
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and give every whole ``text`` its log10 probability.
