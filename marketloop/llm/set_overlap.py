@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloop.llm.contraction import linked_roots
-from marketloop.llm.steps import measured, stored
+from marketloop.llm.steps import id_set, measured, stored
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import top_per_group
 
@@ -16,15 +16,39 @@ FEW_PAIRS = 1_000_000
 # The number of pivots per item grows by this factor with each pass.
 PIVOT_GROWTH = 8
 
+# A set that is in more pairs than this is sent to one more task for each such number of them.
+PAIRS_PER_SALT = 5_000
+
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose sets share at least ``min_percent`` of their union."""
-    both = pairs.join(sets.toDF("other", "other_items"), "other").join(sets, "node")
+    pairs, seen = measured(pairs)
+    salts = salt_counts(pairs) if seen["rows"] > PAIRS_PER_SALT else None
+    both = with_items(with_items(pairs, "other", sets.toDF("other", "other_items"), salts), "node", sets, salts)
     shared = F.size(F.array_intersect("items", "other_items")).cast("long")
     sizes = F.size("items").cast("long") + F.size("other_items")
     return both.where((100 + min_percent) * shared >= min_percent * sizes).select("node", "other")
 
 
+def salt_counts(pairs: DataFrame) -> DataFrame:
+    """The ``id`` of each set that is in very many pairs, and the number of ``salts`` to deal those pairs over."""
+    ends = pairs.select(F.explode(F.array("node", "other")).alias("id"))
+    return id_set(ends.groupBy("id").agg(F.ceil(F.count("*") / PAIRS_PER_SALT).alias("salts")).where("salts > 1"))
+
+
+def with_items(pairs: DataFrame, end: str, sets: DataFrame, salts: DataFrame | None) -> DataFrame:
+    """Give each pair the set at one ``end``, dealing the pairs of a set over as many tasks as it has ``salts``.
+
+    Adaptive execution would not split such a key: its pairs are small, and become large only by this join.
+    """
+    if salts is None:
+        return pairs.join(sets, end)
+    counted, ways = salts.toDF(end, "salts"), F.coalesce("salts", F.lit(1))
+    dealt = pairs.join(counted, end, "left").withColumn("salt", F.pmod(F.xxhash64("node", "other"), ways))
+    copied = sets.join(counted, end, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.drop("salts").join(copied.drop("salts"), [end, "salt"]).drop("salt")
+
+
 def merged_roots(roots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """``roots`` after also linking every similar pair of ``sets``, each of which names its present ``root``.
 

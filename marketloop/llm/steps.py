@@ -20,7 +20,7 @@ BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 # Some steps store megabytes per row. By default Parquet would gather 100 rows before it first looks at their size.
 ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
-# A table of bare ids is broadcast up to this many rows, and joined by a shuffle beyond.
+# A table of ids is broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_IDS = 1_000_000
 
 
@@ -45,7 +45,7 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str,
 
 
 def id_set(ids: DataFrame) -> DataFrame:
-    """One column of distinct ids, ready to select rows of a wide table without shuffling it if they are few."""
+    """Distinct ids, bare or with a number, ready to meet a wide table without shuffling it if they are few."""
     copy, seen = measured(ids)
     return F.broadcast(copy) if seen["rows"] <= BROADCAST_IDS else copy
 
