@@ -1,8 +1,8 @@
 """Merging the sorted capture runs of many archives into one index, ordered by URL key and time.
 
 Spark cuts the key space into ranges of bounded size and brings each run's share of a range to one task, which
-merges those shares with a loser tree. The cuts use the time and the page id too, so a URL with very many
-captures spans several tasks.
+merges those shares with a loser tree. The cuts use the time, the page id and the place in the runs too, so a URL
+with very many captures spans several tasks, even if nothing else tells them apart.
 """
 
 from __future__ import annotations
@@ -69,11 +69,12 @@ def loser_tree_merge(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
 def merge_runs(runs: DataFrame, *, captures_per_task: int = 250_000) -> DataFrame:
     """All captures with their ``position``, from 0, by ``url_key``, ``captured_at`` and ``page_id``.
 
-    In ``runs``, the rows of each ``archive`` are numbered in that order by ``rank``. Other columns pass through.
+    In ``runs``, the rows of each ``archive`` are numbered in that order by ``rank``. Ties are ordered by those
+    two. Other columns pass through.
     """
     runs, seen = measured(runs)
     tasks = task_count(runs, seen["rows"], captures_per_task)
-    ranged = runs.repartitionByRange(tasks, "url_key", "captured_at", "page_id")
+    ranged = runs.repartitionByRange(tasks, "url_key", "captured_at", "page_id", "archive", "rank")
     shares = ranged.sortWithinPartitions("archive", "rank").withColumn("part", F.spark_partition_id())
     merged = stored(shares.mapInArrow(_merged, shares.schema))
     return merged.withColumn("position", range_start(merged, "part", F.lit(1)) + F.col("rank")).drop("part", "rank")

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketloop.llm import warc
-from marketloop.llm.capture_index import capture_histories, loser_tree_merge, url_key
+from marketloop.llm.capture_index import capture_histories, loser_tree_merge, merge_runs, url_key
 from marketloop.sources.datasets import small_frame
 from tests.llm.corpus import ODD_TEXTS, cluttered
 from tests.support import rows, utc
@@ -112,3 +112,12 @@ def test_odd_ids_urls_and_times(spark, tmp_path):
     ]
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, str(tmp_path))
+
+
+def test_captures_that_tie_on_everything_are_merged_by_several_tasks(spark):
+    tied = "'org,example)/' AS url_key", "timestamp_micros(0) AS captured_at", "bigint(NULL) AS page_id"
+    runs = spark.range(900).selectExpr("id", *tied, "string(id div 300) AS archive", "id % 300 AS rank")
+    merged = merge_runs(runs, captures_per_task=100)
+    assert rows(merged, "position", "id") == [(number, number) for number in range(900)]
+    per_task = merged.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert per_task.groupBy().max("count").first()[0] <= 200
