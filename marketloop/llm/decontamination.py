@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from marketloop.llm.arrays import code_points, gram_slots, offsets_of, run_bounds, sized_chunks, spans
 from marketloop.llm.steps import mapped, measured, stored, whole_text
 
-MATCHES = "array<struct<item_id: long, part: int, chars: int, edits: int>>"
+MATCHES = "array<struct<item_id: long, start: int, chars: int, edits: int>>"
 
 CHUNK_BYTES = 1 << 20
 HITS_PER_PASS = 1 << 20
@@ -39,10 +40,11 @@ def match_benchmark(
     min_chars: int = 30,
     index_chars: int = 2_000_000,
 ) -> DataFrame:
-    """Add ``matches`` to every row: the ``item_id``, ``part``, ``chars`` and least ``edits`` of each passage found.
+    """Add ``matches`` to every row: the ``item_id``, ``start``, ``chars`` and least ``edits`` of each passage found.
 
-    Texts are compared case-folded, with each run of white space as one space. A benchmark item is cut into equal
-    passages of at least ``passage_chars`` characters, so quoting a long item in part counts too. A passage is
+    Texts are compared case-folded, with each run of white space as one space; ``start`` is a passage's place in
+    its item in that form. An item is cut into overlapping passages (see :func:`passage_spans`), so quoting any
+    stretch of one and a half times ``passage_chars`` characters counts, wherever it begins. A passage is
     found if some stretch of the text is within ``edit_percent`` of its length in edits; one too short to keep
     a q-gram under that many edits gets as many as do keep one. Items below ``min_chars`` would match by chance
     and are not searched for. A benchmark beyond ``index_chars`` is searched in parts of about that size.
@@ -52,8 +54,8 @@ def match_benchmark(
     """
     if not 0 <= edit_percent * gram_chars < 100 or not 0 < gram_chars <= min(min_chars, passage_chars):
         raise ValueError("gram_chars must fit into every passage, and gram_chars * edit_percent stay below 100")
-    cuts = mapped(partial(_cut, passage_chars, min_chars), "array<string>", whole_text())
-    listed = benchmark.select(F.col("item_id").cast("long"), F.posexplode(cuts).alias("part", "passage")).distinct()
+    cuts = mapped(partial(_cut, passage_chars, min_chars), "array<struct<start: int, passage: string>>", whole_text())
+    listed = benchmark.select(F.col("item_id").cast("long"), F.inline(cuts)).distinct()
     passages, seen = measured(listed, chars=F.sum(F.length("passage")))
     indexes = -(-(seen["chars"] or 0) // index_chars)
 
@@ -77,11 +79,37 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return match_benchmark(wrapped, benchmark, **options).where("size(matches) = 0").select("row.*")
 
 
+def matched_chars(matches: Column | str = "matches") -> Column:
+    """How many characters of benchmark items the matches cover. Where passages overlap, each counts once."""
+
+    def add(seen: Column, match: Column) -> Column:
+        covered = F.when(seen["item_id"].eqNullSafe(match["item_id"]), seen["stop"]).otherwise(0)
+        stop = F.greatest(covered, match["start"] + match["chars"])
+        total = seen["total"] + stop - F.greatest(covered, match["start"])
+        return F.struct(match["item_id"].alias("item_id"), stop.alias("stop"), total.alias("total"))
+
+    nothing = F.expr("struct(bigint(NULL) AS item_id, 0 AS stop, 0L AS total)")
+    return F.aggregate(matches, nothing, add, lambda seen: seen["total"])
+
+
 def normalised(text: str) -> str:
     """The form in which texts are compared."""
     return " ".join(text.casefold().split())
 
 
+def passage_spans(length: int, passage_chars: int) -> list[tuple[int, int]]:
+    """Where the passages of an item start and stop.
+
+    Equal parts of at least ``passage_chars`` share out the edits of a whole item, however those are placed.
+    Windows of just that length, at most half of it apart, catch the quotations that hold no such part.
+    """
+    parts, slack = max(length // passage_chars, 1), length - passage_chars
+    cuts = [part * length // parts for part in range(parts + 1)]
+    steps = -(-2 * slack // passage_chars)
+    starts = [step * slack // steps for step in range(steps + 1)] if slack > 0 else []
+    return sorted({*pairwise(cuts), *((start, start + passage_chars) for start in starts)})
+
+
 class PassageIndex:
     """Where each q-gram occurs in some normalised passages. Colliding hashes only add candidates."""
 
@@ -163,12 +191,13 @@ class PassageIndex:
 
 
 def _cut(passage_chars: int, min_chars: int, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    def passages(text: str) -> list[str]:
-        count = max(len(text) // passage_chars, 1) if len(text) >= min_chars else 0
-        return [text[part * len(text) // count : (part + 1) * len(text) // count] for part in range(count)]
+    def passages(text: str) -> list[tuple[int, str]]:
+        bounds = passage_spans(len(text), passage_chars) if len(text) >= min_chars else []
+        return [(start, text[start:stop]) for start, stop in bounds]
 
+    listed = pa.list_(pa.struct({"start": pa.int32(), "passage": pa.string()}))
     for texts in arrays:
-        yield pa.array([passages(normalised(text)) for text in texts.to_pylist()], pa.list_(pa.string()))
+        yield pa.array([passages(normalised(text)) for text in texts.to_pylist()], listed)
 
 
 def _search(passages: pa.Table, gram_chars: int, edit_percent: int, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloop.llm.bpe import BytePairCodec, encode_texts
-from marketloop.llm.decontamination import match_benchmark
+from marketloop.llm.decontamination import match_benchmark, matched_chars
 from marketloop.llm.embedding_dedup import near_duplicate_vectors
 from marketloop.llm.language import fit_language_model, identify_languages
 from marketloop.llm.lm_scoring import score_documents
@@ -141,13 +141,13 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark passages, of which items, and how many of their characters."""
-    return match_benchmark(_documents(spark, data_dir), read_dataset(spark, data_dir, "benchmark")).selectExpr(
+    return match_benchmark(_documents(spark, data_dir), read_dataset(spark, data_dir, "benchmark")).select(
         "doc_id",
-        "size(matches) > 0 AS contaminated",
-        "size(matches) AS n_passages",
-        "aggregate(matches.chars, 0L, (total, chars) -> total + chars) AS matched_chars",
-        "array_min(matches.edits) AS least_edits",
-        "array_distinct(matches.item_id) AS benchmark_items",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").alias("n_passages"),
+        matched_chars().alias("matched_chars"),
+        F.array_min("matches.edits").alias("least_edits"),
+        F.array_distinct("matches.item_id").alias("benchmark_items"),
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from marketloop.llm import decontamination
-from marketloop.llm.decontamination import PassageIndex, drop_contaminated, match_benchmark
+from marketloop.llm.decontamination import PassageIndex, drop_contaminated, match_benchmark, matched_chars
 from marketloop.sources.datasets import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows
@@ -61,7 +61,7 @@ def test_items_are_found_whole_in_part_and_restyled(spark, index_chars):
         f"{filler} {short}": [(1, 0, 80, 0)],
         short.upper().replace(" ", " \n"): [(1, 0, 80, 0)],
         short[:20] + "##" + short[22:]: [(1, 0, 80, 2)],
-        f"{long[100:200]} {short}": [(None, 1, 100, int(long[100] == " ")), (1, 0, 80, 0)],
+        f"{long[100:200]} {short}": [(None, 100, 100, int(long[100] == " ")), (1, 0, 80, 0)],
     }
     clean = [short[:50], filler, *ODD_TEXTS, *ODD_TEXTS]
     docs, benchmark = documents(spark, [*planted, *clean]), small_frame(spark, items, BENCHMARK)
@@ -70,6 +70,27 @@ def test_items_are_found_whole_in_part_and_restyled(spark, index_chars):
     assert rows(drop_contaminated(docs, benchmark, index_chars=index_chars)) == rows(docs)[len(planted) :]
 
 
+def test_every_stretch_of_one_and_a_half_passages_holds_a_passage():
+    for length in range(1, 120):
+        bounds = decontamination.passage_spans(length, 20)
+        assert (bounds[0][0], bounds[-1][1]) == (0, length)
+        assert all(min(length, 20) <= stop - start < 40 for start, stop in bounds)
+        for first in range(length - 29):
+            assert any(first <= start and stop <= first + 30 for start, stop in bounds)
+
+
+def test_a_quotation_is_found_wherever_it_begins_and_overlaps_count_once(spark):
+    draw = random.Random(3)
+    short, long = ("".join(prose(draw, chars))[:chars] for chars in (199, 290))
+    benchmark = small_frame(spark, [(1, short), (2, long)], BENCHMARK)
+    quotations = [f"see {item[at : at + 150]} here" for item in (short, long) for at in range(len(item) - 149)]
+    assert rows(drop_contaminated(documents(spark, quotations), benchmark)) == []
+
+    matched = match_benchmark(documents(spark, [long, f"{long} {short} {long}", long[:100], "clean", None]), benchmark)
+    covered = matched.select("doc_id", matched_chars().alias("covered"))
+    assert rows(covered) == list(enumerate([290, 489, 100, 0, 0]))
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, ["a", "a", None], [1, 1, None])
     assert rows(drop_contaminated(docs, small_frame(spark, [], BENCHMARK))) == rows(docs)
