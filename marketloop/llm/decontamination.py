@@ -176,17 +176,22 @@ class PassageIndex:
     def _aligned(
         self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each passage's least edit distance within its band, widened by the budget, and where that alignment ends."""
+        """Each passage's least edit distance within its band, widened by the budget, and where that alignment ends.
+
+        A run of inserted characters is made of jumps by powers of two, which reach as far as any budget does.
+        """
         width, lowest, lengths = 4 * self._stripe, diagonals - self._stripe, self._lengths[passages]
         text = characters.take(lowest + np.arange(lengths.max() + width)[:, None], mode="clip")
         wanted = self._characters.take(self._starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
-        shifts = np.arange(width, dtype=np.int32)[:, None]
-        costs, final = np.zeros((2, width, len(passages)), np.int32)
+        jumps = [1 << power for power in range(self._stripe.bit_length())]
+        costs, final = np.zeros((2, width, len(passages)), np.min_scalar_type(self._longest + self._stripe))
         for row, letters in enumerate(wanted):
-            moved = costs + (text[row : row + width] != letters)
-            np.minimum(moved[:-1], costs[1:] + 1, out=moved[:-1])
-            costs = np.minimum.accumulate(moved - shifts) + shifts
-            np.copyto(final, costs, where=lengths == row + 1)
+            above, costs = costs, costs + (text[row : row + width] != letters)
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            for jump in jumps:
+                np.minimum(costs[jump:], costs[:-jump] + jump, out=costs[jump:])
+            ended = np.flatnonzero(lengths == row + 1)
+            final[:, ended] = costs[:, ended]
         return final.min(0), lowest + lengths + final.argmin(0)
 
 
