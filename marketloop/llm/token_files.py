@@ -28,7 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketloop.llm.arrays import compressed, decompressed, each_row, flattened, offsets_of, packed_ids, sized_batches
+from marketloop.llm.arrays import (
+    ROW_BYTES,
+    compressed,
+    decompressed,
+    each_row,
+    flattened,
+    offsets_of,
+    packed_ids,
+    sized_batches,
+)
 from marketloop.llm.huffman import CanonicalCode, code_lengths
 from marketloop.llm.steps import range_start, stored, task_count, whole_text
 from marketloop.llm.tokenizing import PieceCutter, library_encoder, load_tokenizer
@@ -55,20 +64,20 @@ def write_token_files(
     *,
     max_bits: int = 18,
     block_ids: int = 1024,
-    documents_per_task: int = 50_000,
+    task_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Encode each whole ``text``, append ``end_id``, write all ids to a new folder, and return its manifest.
 
+    There is a task for each ``task_bytes`` of text, and very many rows with one ``doc_id`` span several tasks.
+
     A null text counts as empty and gives just the end id. Every row is written: those without a ``doc_id``
-    come first, and those that share one are ordered by their text. Other columns are ignored. No rows give
-    no files and an empty manifest. Only one count per id and one per task are collected.
+    come first, and those that share one are ordered by the ``xxhash64`` of their text. Other columns are ignored.
+    No rows give no files and an empty manifest. Only one count per id and one per task are collected.
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_path)
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ranged = texts.repartitionByRange(task_count(docs, docs.count(), documents_per_task), "doc_id")
-    ordered = ranged.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
+    ordered = _in_ranges(docs, task_bytes)
     frames = stored(ordered.mapInArrow(partial(_tokenised, tokenizer, PieceCutter(tokenizer), end_id), FRAMES))
 
     totals = frames.select(F.inline("counts")).groupBy("id").agg(F.sum("times").alias("times")).toArrow()
@@ -93,6 +102,16 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
+def _in_ranges(docs: DataFrame, task_bytes: int) -> DataFrame:
+    """Ids and texts in order, with their range as ``part``. Equal rows are cut by the partition they come from."""
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    keyed = texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranged = keyed.repartitionByRange(task_count(docs, size, task_bytes), "doc_id", "digest", "origin")
+    ordered = ranged.sortWithinPartitions("doc_id", "digest")
+    return ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
+
+
 def _tokenised(
     tokenizer: Tokenizer, cutter: PieceCutter, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from itertools import accumulate, product
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
@@ -14,7 +15,11 @@ from marketloop.llm import token_files
 from marketloop.llm.huffman import CanonicalCode, code_lengths
 from marketloop.llm.tokenizing import load_tokenizer, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import rows
+from tests.support import column, rows
+
+
+def signed_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), signed=True)
 
 
 @settings(deadline=None, max_examples=40)
@@ -52,7 +57,8 @@ def test_files_give_back_all_ids_in_document_order(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(token_files, "FRAME_TEXT_BYTES", 3000)
     draw, path, folder = random.Random(2), tokenizer_file(name), str(tmp_path / "tokens")
     texts = [" ".join(prose(draw, length)) for length in [150] * 60 + [20_000]] + ODD_TEXTS
-    ordered = [(None, "first"), (-4, "a"), (-4, "a"), (-4, "b"), *((7 * key, text) for key, text in enumerate(texts))]
+    tied = [(-4, text) for text in sorted("aabcd", key=signed_hash)]
+    ordered = [(None, "first"), *tied, *((7 * key, text) for key, text in enumerate(texts))]
     keys, shuffled = zip(*draw.sample(ordered, len(ordered)))
     manifest = token_files.write_token_files(documents(spark, shuffled, keys), folder, path, 2, block_ids=100)
 
@@ -68,6 +74,16 @@ def test_files_give_back_all_ids_in_document_order(spark, tmp_path, monkeypatch,
     assert manifest.groupBy().sum("n_documents", "n_tokens").first() == (len(ordered), starts[-1])
 
 
+@pytest.mark.parametrize("key, text", [("NULL", "string(id)"), ("7", "'same'")], ids=["no ids", "equal rows"])
+def test_rows_with_one_id_are_written_by_several_tasks(spark, tmp_path, key, text):
+    docs = spark.range(0, 600, 1, 6).selectExpr(f"bigint({key}) AS doc_id", f"{text} AS text")
+    path = tokenizer_file("word_bpe_49k.json")
+    counts = column(token_files.write_token_files(docs, str(tmp_path), path, 2, task_bytes=7000), "n_documents")
+    assert sum(counts) == 600 and max(counts) <= 200
+    starts, lengths = zip(*rows(token_files.read_token_files(spark, str(tmp_path)), "start", "n_tokens"))
+    assert list(starts) == list(accumulate(lengths[:-1], initial=0))
+
+
 def test_damage_is_noticed_and_a_folder_is_not_overwritten(spark, tmp_path):
     arguments = documents(spark, ["some words"]), str(tmp_path), tokenizer_file("word_bpe_49k.json"), 2
     file = tmp_path / token_files.write_token_files(*arguments).first().file
