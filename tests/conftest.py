@@ -14,14 +14,17 @@ from tests.support import Stopped
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any result that depends on the session's time zone shows up."""
+    """A session far from UTC, so that any result that depends on the session's time zone shows up.
+
+    A failed task gets a second attempt, as it would on a cluster.
+    """
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
