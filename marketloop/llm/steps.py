@@ -47,19 +47,24 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str,
 def id_set(ids: DataFrame) -> DataFrame:
     """Distinct ids, bare or with a number, ready to meet a wide table without shuffling it if they are few."""
     copy, seen = measured(ids)
-    return F.broadcast(copy) if seen["rows"] <= BROADCAST_IDS else copy
+    return _broadcast_if_few(copy, seen["rows"])
 
 
 def one_per_id(rows: DataFrame, key: str, rank: Column) -> DataFrame:
     """Of rows that share an id, keep the one with the greatest ``rank``. Rows without an id all stay.
 
-    The ids alone are looked at first, so a table without repeats is not shuffled.
+    A hash of the whole row settles ties, so a repeated task picks the same row. The ids alone are looked at first,
+    and while few of them repeat, only their rows are shuffled.
     """
-    named = rows.where(F.col(key).isNotNull())
-    if not named.groupBy(key).agg(F.count("*")).toDF("id", "times").where("times > 1").count():
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*")).toDF("id", "times")
+    repeated, seen = measured(counts.where("times > 1").select("id"))
+    if not seen["rows"]:
         return rows
-    picks = named.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(rank)).alias("row"))
-    return picks.select("row.*").union(rows.where(F.col(key).isNull()))
+    ids = _broadcast_if_few(repeated, seen["rows"])
+    single, contested = (rows.join(ids, rows[key] == ids["id"], how) for how in ("left_anti", "left_semi"))
+    row = F.struct("*")
+    picks = contested.groupBy(key).agg(F.max_by(row, F.struct(rank, F.xxhash64(F.to_json(row)))).alias("row"))
+    return single.union(picks.select("row.*"))
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -91,6 +96,10 @@ def task_count(rows: DataFrame, amount: int, per_task: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-amount // per_task))
 
 
+def _broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Results are computed later, so the limit stays with the session. One that the session sets itself holds."""
     if spark.conf.get(BATCH_LIMIT, None) is None:
