@@ -20,6 +20,7 @@ class KeyedTable:
     A batch is only appended, and reading settles the keys that several batches hold. The row with the
     greatest ``newest_by`` wins, whichever came first; by default the later upload wins. The table is
     rewritten once the later batches outweigh the first, so each row is rewritten only a few times.
+    Every file is sorted by the key, so a lookup of a few keys reads only their pages.
     """
 
     def __init__(self, table: Table, key: str, newest_by: str = UPLOAD_NO):
@@ -36,7 +37,7 @@ class KeyedTable:
         """Insert or replace rows, which must have distinct keys, and return their number."""
         if self.newest_by == UPLOAD_NO:
             rows = rows.withColumn(UPLOAD_NO, F.lit(self.table.version().number + 1).cast("bigint"))
-        count = self.create(rows.schema).table.append(rows)
+        count = self.create(rows.schema).table.append(rows.sortWithinPartitions(self.key))
         sizes = list(self.table.version().parts.values())
         if len(sizes) >= MIN_PARTS_TO_COMPACT and sum(sizes[1:]) >= sizes[0]:
             self.compact()
@@ -48,7 +49,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table without its superseded rows."""
-        self.table.replace(self._settled(), self.table.version().notes)
+        self.table.replace(self._settled().sortWithinPartitions(self.key), self.table.version().notes)
 
     def _settled(self) -> DataFrame:
         parts = list(self.table.version().parts)

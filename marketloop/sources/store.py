@@ -122,18 +122,8 @@ class Table:
         return count
 
     def matching(self, rows: DataFrame, key: str) -> DataFrame:
-        """The stored rows whose key occurs in a batch.
-
-        A large table is not shuffled for the sake of a small batch. Its scan is narrowed to the batch's keys if
-        they are few, and else to their range, which skips most files when keys grow over time.
-        """
-        stored, keys = self.read(), rows.select(key)
-        if self.row_count() > LARGE_TABLE_ROWS:
-            keys, seen = materialize_measured(keys.distinct(), low=F.min(key), high=F.max(key), size=F.count("*"))
-            if seen["size"] <= MAX_PUSHED_KEYS:
-                return stored.where(F.col(key).isin([value for (value,) in keys.collect()]))
-            stored = stored.where(F.col(key).between(seen["low"], seen["high"]))
-        return stored.join(keys, key, "left_semi").select(stored.columns)
+        """The stored rows whose key occurs in a batch; see :func:`matching_rows`."""
+        return matching_rows(self.read(), self.row_count(), rows, key)
 
     def missing(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is not stored yet."""
@@ -210,6 +200,21 @@ class Store:
         return [name for name in found if self[name].exists()]
 
 
+def matching_rows(stored: DataFrame, row_count: int, batch: DataFrame, key: str) -> DataFrame:
+    """Of ``row_count`` stored rows, those whose key occurs in a batch.
+
+    A large table is not shuffled for the sake of a small batch. Its scan is narrowed to the batch's keys if
+    they are few, and else to their range, which skips most files when keys grow over time.
+    """
+    keys = batch.select(key)
+    if row_count > LARGE_TABLE_ROWS:
+        keys, seen = materialize_measured(keys.distinct(), low=F.min(key), high=F.max(key), size=F.count("*"))
+        if seen["size"] <= MAX_PUSHED_KEYS:
+            return stored.where(F.col(key).isin([value for (value,) in keys.collect()]))
+        stored = stored.where(F.col(key).between(seen["low"], seen["high"]))
+    return stored.join(keys, key, "left_semi").select(stored.columns)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named frame: ``table_name`` and ``row_count``."""
     counts = (

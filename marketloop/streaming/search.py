@@ -12,7 +12,7 @@ from marketloop.plans.advisor import BLANK_QUESTIONS
 from marketloop.plans.indexing import StoredIndex
 from marketloop.sources.keyed import KeyedTable
 from marketloop.sources.scratch import materialize
-from marketloop.sources.store import Store
+from marketloop.sources.store import Store, matching_rows
 from marketloop.streaming.runner import start_batches
 
 REVIEW_CORPUS = "review_corpus"
@@ -45,6 +45,7 @@ def serve_questions(
     """Append search context for each advisor question to ``question_contexts``, once per ``call_id``.
 
     The index is a stored one, so a batch only reads the vocabulary, and the postings of the terms that it asks for.
+    If the files of a large corpus are sorted by ``id``, a small batch reads only the pages that hold its hits.
     """
     contexts, index = store[CONTEXTS].create(CONTEXT_SCHEMA), stored.open()
 
@@ -52,6 +53,7 @@ def serve_questions(
         store[BLANK_QUESTIONS].append_missing(logs.blank_questions(batch), "call_id")
         new = materialize(contexts.missing(logs.questions(batch).select("call_id", "question"), "call_id"))
         if not new.isEmpty():
-            contexts.append(with_context(new, top_hits(index, new), documents))
+            hits = top_hits(index, new)
+            contexts.append(with_context(new, hits, matching_rows(documents, index.document_count, hits, "id")))
 
     return start_batches(calls, store, CONTEXTS, serve, every)

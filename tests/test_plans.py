@@ -8,10 +8,11 @@ from marketloop.operators import probes
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import first_per_key, top_per_group
 from marketloop.operators.postings import SearchIndex, term_counts
-from marketloop.plans.indexing import StoredIndex
+from marketloop.plans.indexing import StoredIndex, corpus_table
 from marketloop.queries import registry
 from marketloop.session import split_hot_keys
 from marketloop.sources.scratch import materialize
+from marketloop.sources.store import matching_rows
 from tests import records
 
 # Reports that are one lazy plan, so that all of their work can be seen in it.
@@ -79,6 +80,14 @@ def test_a_few_terms_are_pushed_into_the_scan_of_a_stored_index(spark, store, no
     assert re.search(r"PushedFilters: .*In\(term, \[lamp,rug\]\)", plan(probes.asked_postings(index, asked)))
 
 
+def test_a_few_hits_are_pushed_into_the_scan_of_a_large_sorted_corpus(spark, store, nothing_is_small):
+    corpus = corpus_table(store)
+    corpus.upsert(records.documents(spark, {"c": "sofa", "a": "lamp", "b": "rug"}).coalesce(1))
+    wanted = matching_rows(corpus.read(), 10**9, spark.sql("VALUES 'b', 'b' AS hits(id)"), "id")
+    assert [row.id for row in corpus.read().collect()] == ["a", "b", "c"]
+    assert re.search(r"PushedFilters: .*EqualTo\(id,b\)", plan(wanted)) and wanted.count() == 1
+
+
 def test_more_questions_with_common_words_cause_no_more_work_on_those_words(spark):
     index = SearchIndex.of(records.documents(spark, {str(n): f"the item rare{n}" for n in range(500)}))
     asked = probes.asked_terms(index, records.questions(spark, *(f"the item rare{n}" for n in range(500))))

@@ -14,7 +14,7 @@ from marketloop.operators.keywords import standard_rules
 from marketloop.plans.advisor import BLANK_QUESTIONS
 from marketloop.plans.indexing import StoredIndex
 from marketloop.plans.marts import refresh_sales_summary, running_sales_summary
-from marketloop.sources.store import Store, Table
+from marketloop.sources.store import LARGE_TABLE_ROWS, Store, Table
 from marketloop.streaming import agents, orders, search, signals
 from marketloop.streaming.runner import read_stream
 from tests import records
@@ -128,7 +128,9 @@ def test_the_last_edit_of_a_review_wins_whenever_it_arrives(spark, store, feed,
     assert column(search.indexed_reviews(store), "content") == ["Review (score 5.0/5): No title. Newest"]
 
 
-def test_a_question_is_served_once(spark, store, feed, run):
+@pytest.mark.parametrize("large_from", [LARGE_TABLE_ROWS, 0], ids=["small corpus", "large corpus"])
+def test_a_question_is_served_once(spark, store, feed, run, monkeypatch, large_from):
+    monkeypatch.setattr("marketloop.sources.store.LARGE_TABLE_ROWS", large_from)
     documents = records.documents(spark, {"a": "A lamp"})
     index = StoredIndex(store)
     index.rebuild(documents)
