@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marketloop.llm.contraction import linked_roots
 from marketloop.llm.nn_descent import Descent
 from marketloop.llm.steps import one_per_id, stored
-from marketloop.operators.joins import lookup_join
 
 LINKABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x <> 0)
@@ -40,14 +39,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, **options: floa
         F.first("embedding").alias("vector"),
     )
     nodes = stored(distinct)
-    pairs, cores, recall = Descent(threshold, **options).links(nodes.select("node", "block", "vector"))
+    pairs, cores, recall = Descent(threshold, **options).links(nodes.drop("digest"))
 
     listed = pairs.join(nodes.select(F.col("node").alias("other"), "copies"), "other").select("node", "copies")
-    members = cores.join(nodes.select("node", "copies"), "node")
-    implied = lookup_join(members, members.groupBy("core").agg(F.sum("copies").alias("size")), "core")
-    partners = listed.union(implied.selectExpr("node", "size - copies"))
+    partners = listed.union(cores.select("node", "linked_copies"))
     degrees = partners.groupBy("node").agg(F.sum("copies").alias("degree"))
-    roots = linked_roots(pairs.select("node", "other").union(cores))
+    roots = linked_roots(pairs.select("node", "other").union(cores.select("node", "core")))
     classes = nodes.join(degrees, "node", "left").join(roots, "node", "left").selectExpr(
         "digest", "copies - 1 + coalesce(degree, 0) AS n_links", "coalesce(root, node) AS component_id"
     )

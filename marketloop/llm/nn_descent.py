@@ -9,8 +9,9 @@ dropped, and there is room for the near misses that lead to more. Nodes of a den
 long list. Each pass therefore elects a few of them to host their whole lists; the others host only their
 nearest neighbours.
 
-Vectors within half the threshold's angle of one point are all linked to each other. The middle of each large
-cluster is such a *core*, and its links are counted without being listed. A core hosts one meeting for all nodes
+The members of a large cluster that lie within the threshold's angle of its mean are its *core*. They are known to
+be connected, so the links among them are counted without being listed. Those within half that angle are all linked
+to each other and need no comparison; the others are counted tile by tile. A core hosts one meeting for all nodes
 that have a member among their neighbours.
 """
 
@@ -28,21 +29,31 @@ from pyspark.sql import functions as F
 
 from marketloop.llm.contraction import linked_roots
 from marketloop.llm.steps import mapped, measured, stored
-from marketloop.llm.vector_tasks import TREE_DEPTH, paired_cosines, plane_sides, proposals, true_links, unit_vectors
+from marketloop.llm.vector_tasks import (
+    TREE_DEPTH,
+    link_counts,
+    paired_cosines,
+    plane_sides,
+    proposals,
+    true_links,
+    unit_vectors,
+)
 from marketloop.operators.joins import lookup_join
 from marketloop.sources.datasets import small_frame
 
 EDGES = "node long, other long, cosine double"
-CORES = "node long, core long"
+LINK_COUNTS = "node long, links long, linked_copies long"
+CORES = f"{LINK_COUNTS}, core long"
 
-# Keeps rounding from admitting a vector at the very edge of a core.
+# Keeps rounding from admitting a vector at the very edge of a core's tight middle.
 CORE_MARGIN = 1e-9
 
 
 class Links(NamedTuple):
     """``pairs`` of ``node`` and ``other`` with their ``cosine``, in both directions, and the audited ``recall``.
 
-    The nodes of each ``core`` in ``cores`` are linked to each other too. A core is named by a node of its component.
+    Links within a ``core`` are not among the pairs. For each ``node`` of one, ``cores`` gives the number of those
+    ``links`` and the ``linked_copies`` at their other ends. A core is named by a node of its component.
     """
 
     pairs: DataFrame
@@ -73,7 +84,7 @@ class Descent:
     max_attempts: int = 5
 
     def links(self, nodes: DataFrame) -> Links:
-        """Search a stored table of distinct ``node``, ``block`` and ``vector``.
+        """Search a stored table of distinct ``node``, ``block`` and ``vector``, with the ``copies`` of each.
 
         Vectors are finite and not zero, and are compared only within a block, where they have one length.
         """
@@ -104,7 +115,7 @@ class Descent:
         return Links(pairs.select("node", "other", "cosine"), cores, recall)
 
     def _cores(self, graph: DataFrame, nodes: DataFrame) -> DataFrame:
-        """The members of each large cluster that lie within half the threshold's angle of its mean."""
+        """The members of each large cluster that lie within the threshold's angle of its mean, with their links."""
         roots = linked_roots(graph.where(F.col("cosine") >= self.threshold).select("node", "other"))
         large, seen = measured(roots.groupBy("root").count().where(F.col("count") >= self.cluster_size).select("root"))
         if not seen["rows"]:
@@ -113,8 +124,21 @@ class Descent:
         axes = members.select("root", F.posexplode("vector")).groupBy("root", "pos").agg(F.avg("col").alias("col"))
         means = axes.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("mean"))
         closeness = F.arrow_udf(paired_cosines, "double")("vector", "mean")
-        inside = closeness >= math.cos(math.acos(self.threshold) / 2) + CORE_MARGIN
-        return stored(lookup_join(members, means, "root").where(inside).select("node", F.col("root").alias("core")))
+        placed = lookup_join(members, means, "root").withColumns({"core": F.col("root"), "closeness": closeness})
+        tight = F.col("closeness") >= math.cos(math.acos(self.threshold) / 2) + CORE_MARGIN
+        inside = placed.where(F.col("closeness") >= self.threshold)
+        return self._with_inner_links(stored(inside.select("node", "core", tight.alias("tight"), "copies", "vector")))
+
+    def _with_inner_links(self, members: DataFrame) -> DataFrame:
+        """Count each member's links within its core. A tile returns one row per member, however many it links."""
+        tight = members.where("tight").drop("vector")
+        sizes = tight.groupBy("core").agg(F.count("*").alias("size"), F.sum("copies").alias("total"))
+        implied = lookup_join(tight, sizes, "core").selectExpr("node", "size - 1", "total - copies")
+        guests = self._in_tiles(members.selectExpr("core AS meeting", "node", "tight AS at_home"))
+        gathered = _gathered(guests.join(members.select("node", "copies", "vector"), "node"))
+        counted = gathered.mapInArrow(partial(link_counts, self.threshold), LINK_COUNTS).union(implied)
+        sums = counted.groupBy("node").sum("links", "linked_copies").toDF(*counted.columns)
+        return stored(sums.join(members.select("node", "core"), "node"))
 
     def _leaves(self, nodes: DataFrame, centres: dict[int, np.ndarray], attempt: int) -> DataFrame:
         """Meetings of the nodes that lie on the same sides of random planes. Overfull leaves are split by hash."""
@@ -136,14 +160,17 @@ class Descent:
         ends = F.explode(F.array("node", "other"))
         mutual = free.where(nearest).withColumn("meeting", ends).select("meeting", ends.alias("node"))
 
-        within_reach = F.col("cosine") >= math.cos(min(2 * math.acos(self.threshold), math.pi))
+        within_reach = F.col("cosine") >= math.cos(min(3 * math.acos(self.threshold), math.pi))
         visitors = graph.where(within_reach).where("other_core IS NOT NULL AND NOT core <=> other_core")
         away = mutual.union(further).union(visitors.select(F.xxhash64("other_core"), "node")).distinct()
         at_home = cores.selectExpr("xxhash64(core)", "node", "true")
-        guests = self._in_parts(away.withColumn("at_home", F.lit(False)).union(at_home))
-        tiled = guests.where("met > 0").selectExpr("*", "explode(sequence(0, met - 1)) AS opposite")
+        return self._in_tiles(away.withColumn("at_home", F.lit(False)).union(at_home)).drop("opposite")
+
+    def _in_tiles(self, guests: DataFrame) -> DataFrame:
+        """Replace each meeting by its tiles, in each of which a guest's ``part`` meets an ``opposite`` one."""
+        tiled = self._in_parts(guests).where("met > 0").selectExpr("*", "explode(sequence(0, met - 1)) AS opposite")
         tile = F.xxhash64("meeting", F.least("part", "opposite"), F.greatest("part", "opposite"))
-        return tiled.select(tile.alias("meeting"), "node", "part")
+        return tiled.select(tile.alias("meeting"), "node", "part", "opposite")
 
     def _in_parts(self, guests: DataFrame) -> DataFrame:
         """Deal each meeting's guests into parts of about ``tile_size``, and say how many parts are ``met`` by each.
@@ -167,9 +194,9 @@ class Descent:
     ) -> tuple[DataFrame, int]:
         """Hold the meetings and merge their proposals into the lists. Also returns the number of links listed."""
         bars = graph.where(F.col("place") == self.neighbours).select("node", F.col("cosine").alias("bar"))
-        described = nodes.drop("block").join(bars, "node", "left").join(cores, "node", "left")
-        seated = guests.join(described, "node").withColumn("core", F.coalesce("core", F.xxhash64("node")))
-        gathered = seated.repartition("meeting").sortWithinPartitions("meeting", "node")
+        barred = nodes.select("node", "vector").join(bars, "node", "left")
+        described = barred.join(cores.select("node", "core"), "node", "left")
+        gathered = _gathered(guests.join(described, "node").withColumn("core", F.coalesce("core", F.xxhash64("node"))))
         proposed = gathered.mapInArrow(partial(proposals, self.threshold, self.neighbours, first_links), EDGES)
         pairs = proposed.union(graph.select(proposed.columns)).groupBy("node", "other")
         known, is_link = pairs.agg(F.max("cosine").alias("cosine")), F.col("cosine") >= self.threshold
@@ -181,8 +208,12 @@ class Descent:
         return graph, seen["links"]
 
 
+def _gathered(guests: DataFrame) -> DataFrame:
+    return guests.repartition("meeting").sortWithinPartitions("meeting", "node")
+
+
 def _with_cores(graph: DataFrame, cores: DataFrame) -> DataFrame:
-    edges = graph.select("node", "other", "cosine", "place")
+    edges, cores = graph.select("node", "other", "cosine", "place"), cores.select("node", "core")
     return edges.join(cores, "node", "left").join(cores.toDF("other", "other_core"), "other", "left")
 
 
@@ -190,9 +221,8 @@ def _recall(pairs: DataFrame, cores: DataFrame, expected: dict[int, int]) -> flo
     """The share of the probes' true links that were found, over all links or per probe, whichever is less."""
     if not expected:
         return 1.0
-    implied = lookup_join(cores, cores.groupBy("core").count(), "core").selectExpr("node", "count - 1 AS links")
-    links = implied.union(pairs.selectExpr("node", "1L")).where(f"node IN ({', '.join(map(str, expected))})")
-    found = dict(links.groupBy("node").sum("links").collect())
+    links = cores.select("node", "links").union(pairs.selectExpr("node", "1L"))
+    found = dict(links.where(f"node IN ({', '.join(map(str, expected))})").groupBy("node").sum("links").collect())
     hits = {node: min(found.get(node, 0), count) for node, count in expected.items()}
     per_probe = sum(hits[node] / count for node, count in expected.items()) / len(expected)
     return min(per_probe, sum(hits.values()) / sum(expected.values()))

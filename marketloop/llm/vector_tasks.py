@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,20 @@ def proposals(
         yield _edge_batch(edges)
 
 
+def link_counts(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each guest of a tile: how many nodes of the opposite part it is linked to, and the copies of those."""
+    for batch in whole_groups(batches, "meeting"):
+        columns = batch.select(["meeting", "node", "part", "opposite", "copies"]).columns
+        for rows, units in unit_vectors(batch["vector"]):
+            meetings, nodes, parts, opposites, copies = (column.to_numpy()[rows] for column in columns)
+            links, linked_copies = np.zeros((2, len(rows)), np.int64)
+            for tile in starmap(slice, pairwise(run_bounds(meetings))):
+                linked = (units[tile] @ units[tile].T >= threshold) & (opposites[tile, None] == parts[tile])
+                np.fill_diagonal(linked, False)
+                links[tile], linked_copies[tile] = linked.sum(1), linked @ copies[tile]
+            yield pa.record_batch({"node": nodes, "links": links, "linked_copies": linked_copies})
+
+
 def true_links(probes: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's nodes each probe is linked to, by brute force."""
     by_length = {units.shape[1]: (rows, units) for rows, units in unit_vectors(probes["vector"].chunk(0))}

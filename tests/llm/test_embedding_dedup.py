@@ -16,8 +16,8 @@ FEW_TREES = {"trees": 2, "leaf_size": 16, "max_attempts": 1}
 
 
 def as_nodes(spark, vectors):
-    listed = [(key, 0, vector) for key, vector in enumerate(vectors.tolist())]
-    return stored(small_frame(spark, listed, "node long, block long, vector array<double>").coalesce(1))
+    listed = [(key, 0, 1 + key % 3, vector) for key, vector in enumerate(vectors.tolist())]
+    return stored(small_frame(spark, listed, "node long, block long, copies long, vector array<double>").coalesce(1))
 
 
 def linked(vectors, labels, threshold):
@@ -75,14 +75,17 @@ def test_neighbours_of_neighbours_find_the_rest(cloud):
     assert found <= true and len(found) >= 0.98 * len(true) and recall >= 0.98
 
 
-def test_a_core_stands_for_its_links_and_its_fringe_is_linked_exactly(spark):
+@pytest.mark.parametrize("spread", [0.08, 0.24], ids=["all linked", "partly linked"])
+def test_a_core_counts_its_links_without_listing_them_and_its_fringe_is_linked_exactly(spark, spread):
     draws = np.random.default_rng(3)
-    spreads = np.concatenate([np.full(500, 0.08), np.linspace(0.15, 0.5, 40)])[:, None]
+    spreads = np.concatenate([np.full(500, spread), np.linspace(0.15, 0.5, 40)])[:, None]
     vectors = np.vstack([1 + spreads * draws.normal(size=(540, 24)), draws.normal(size=(200, 24))])
     pairs, cores, recall = Descent(0.93, tile_size=30).links(as_nodes(spark, vectors))
-    listed, (members, names) = rows(pairs, "node", "other"), zip(*rows(cores))
-    found = np.zeros((740, 740), bool)
-    found[np.ix_(members, members)] = ~np.eye(len(members), dtype=bool)
-    assert len(set(names)) == 1 and len(members) >= 500 and not found[*zip(*listed)].any()
-    found[*zip(*listed)] = True
-    assert (found == linked(vectors, np.zeros(740), 0.93)).all() and recall == 1
+    members, names = zip(*rows(cores, "node", "core"))
+    assert len(set(names)) == 1 and len(members) >= 500 and recall == 1
+
+    true, inside, copies = linked(vectors, np.zeros(740), 0.93), np.isin(range(740), members), 1 + np.arange(740) % 3
+    inner = true & inside & inside[:, None]
+    counts = [(node, inner[node].sum(), inner[node] @ copies) for node in members]
+    assert rows(cores, "node", "links", "linked_copies") == counts
+    assert rows(pairs, "node", "other") == list(map(tuple, np.argwhere(true & ~inner).tolist()))
