@@ -4,6 +4,9 @@ Vectors are only ever compared in *meetings*: small sets that are brought to one
 the leaves of random hyperplane trees. After that each node hosts one for its neighbours in both directions,
 which joins neighbours of neighbours while a vector is shuffled once per meeting rather than once per pair.
 
+A pair without other neighbours is found by the trees or not at all. A plane through the origin parts two vectors with
+a probability of their angle over pi (Charikar, 2002), so each block gets as many trees as their depth calls for.
+
 A list is saturated once half of it reaches the threshold, and then doubles. So no link that was found is ever
 dropped, and there is room for the near misses that lead to more. Nodes of a dense region have nearly the same
 long list. Each pass therefore elects a few of them to host their whole lists; the others host only their
@@ -48,17 +51,24 @@ CORES = f"{LINK_COUNTS}, core long"
 # Keeps rounding from admitting a vector at the very edge of a core's tight middle.
 CORE_MARGIN = 1e-9
 
+# Even shallow trees are planted in this number, which gives the lists near misses to start from.
+MIN_TREES = 8
+
+# The audit's draws grow until their vectors, which travel to every task, take about this much room.
+PROBE_BYTES = 16 << 20
+
 
 class Links(NamedTuple):
     """``pairs`` of ``node`` and ``other`` with their ``cosine``, in both directions, and the audited ``recall``.
 
     Links within a ``core`` are not among the pairs. For each ``node`` of one, ``cores`` gives the number of those
     ``links`` and the ``linked_copies`` at their other ends. A core is named by a node of its component.
+    The recall is ``None`` if the audit met no link to measure it on.
     """
 
     pairs: DataFrame
     cores: DataFrame
-    recall: float
+    recall: float | None
 
 
 @dataclass(frozen=True)
@@ -66,20 +76,24 @@ class Descent:
     """The settings of a search for all pairs with a cosine of at least ``threshold``.
 
     An attempt plants new trees and refines the graph until a pass adds less than ``settled_share`` to the links.
-    Then ``audit_size`` nodes are compared with all others by brute force. While the recall of their links is below
-    ``min_recall``, another attempt follows with twice the trees. Falling short after the last one gives a warning.
+    Unless ``trees`` fixes their number, a pair at the threshold shares a leaf with a probability of ``min_recall``.
+    About ``audit_size`` nodes are compared with all others by brute force, and then more, until ``audit_linked``
+    of those outside the cores have a link or none is left. While the recall of the first draw, or that of the
+    probes outside the cores, is below ``min_recall``, another attempt follows with twice the trees. Falling short
+    after the last one gives a warning.
     The first trees give a node up to ``cluster_size`` links each, and clusters larger than that get a core.
     """
 
     threshold: float
     neighbours: int = 8
-    trees: int = 8
+    trees: int | None = None
     leaf_size: int = 128
     cluster_size: int = 64
     tile_size: int = 512
     settled_share: float = 0.001
     max_passes: int = 10
     audit_size: int = 2000
+    audit_linked: int = 200
     min_recall: float = 0.98
     max_attempts: int = 5
 
@@ -88,32 +102,58 @@ class Descent:
 
         Vectors are finite and not zero, and are compared only within a block, where they have one length.
         """
-        probes = nodes.orderBy(F.xxhash64("node")).limit(self.audit_size).toArrow().combine_chunks()
         graph, cores = (small_frame(nodes.sparkSession, [], schema) for schema in (f"{EDGES}, place int", CORES))
-        if not len(probes):
-            return Links(graph.drop("place"), cores, 1.0)
-        centres = {units.shape[1]: units.mean(0) for _, units in unit_vectors(probes["vector"].chunk(0))}
-        counted = nodes.mapInArrow(partial(true_links, probes, self.threshold), "node long, links long")
-        expected = dict(counted.groupBy("node").sum("links").collect())
+        forests, seen = measured(self._forests(nodes), nodes=F.sum("count"), trees=F.max("trees"))
+        if not seen["rows"]:
+            return Links(graph.drop("place"), cores, None)
 
-        graph, found = self._refined(graph, nodes, cores, self._leaves(nodes, centres, 0), self.cluster_size)
+        # Overfull leaves meet only in parts until the cores are known, which spares a cluster most of its tiles.
+        leaves = stored(_leaves(nodes, forests, seen["trees"], 0))
+        parts = self._in_parts(leaves.withColumn("at_home", F.lit(False)))
+        guests = parts.select(F.xxhash64("meeting", "part").alias("meeting"), "node", "part")
+        graph, found = self._refined(graph, nodes, cores, guests, self.cluster_size)
         cores = self._cores(graph, nodes) if found else cores
         graph = _with_cores(graph, cores)
+        overfull, split = measured(leaves.groupBy("meeting").count().where(F.col("count") > self.tile_size))
+        if split["rows"]:
+            guests = self._whole_leaves(lookup_join(leaves, overfull.select("meeting"), "meeting"), cores)
+            graph, found = self._refined(graph, nodes, cores, guests)
+
+        audits = self._audits(nodes, cores, seen["nodes"])
         for attempt in range(self.max_attempts):
             if attempt:
-                graph, found = self._refined(graph, nodes, cores, self._leaves(nodes, centres, attempt))
+                guests = self._whole_leaves(_leaves(nodes, forests, seen["trees"], attempt), cores)
+                graph, found = self._refined(graph, nodes, cores, guests)
             for turn in range(attempt * self.max_passes, (attempt + 1) * self.max_passes):
                 before = found
                 graph, found = self._refined(graph, nodes, cores, self._neighbourhoods(graph, cores, turn))
                 if found - before <= self.settled_share * found:
                     break
             pairs = graph.where(F.col("cosine") >= self.threshold).where("nvl(core <> other_core, true)")
-            if (recall := _recall(pairs, cores, expected)) >= self.min_recall:
+            recall = min((_recall(pairs, cores, expected) for expected in audits if expected), default=None)
+            if recall is None or recall >= self.min_recall:
                 break
         else:
             warnings.warn(f"The neighbour graph reached a recall of only {recall:.3f}", stacklevel=2)
         return Links(pairs.select("node", "other", "cosine"), cores, recall)
 
+    def _audits(self, nodes: DataFrame, cores: DataFrame, count: int) -> tuple[dict[int, int], dict[int, int]]:
+        """The true number of links of each probe that has any: in the first draw, and outside the cores in all draws."""
+        placed, ticket = nodes.join(cores.select("node", "core"), "node", "left"), F.pmod(F.xxhash64("node"), count)
+        first, outside, start, size = {}, {}, 0, self.audit_size
+        while start < count and (not start or len(outside) < self.audit_linked):
+            drawn = placed.where(ticket.between(start, start + size - 1))
+            probes = (drawn.where("core IS NULL") if start else drawn).toArrow().combine_chunks()
+            drawn_before, start, size = start, start + size, 4 * size
+            if len(probes):
+                counted = nodes.mapInArrow(partial(true_links, probes, self.threshold), "node long, links long")
+                links = dict(counted.groupBy("node").sum("links").collect())
+                free = probes["node"].filter(probes["core"].is_null()).to_pylist()
+                first = first if drawn_before else links
+                outside |= {node: links[node] for node in free if node in links}
+                size = min(size, max(PROBE_BYTES * len(probes) // probes.nbytes, self.audit_size))
+        return first, outside
+
     def _cores(self, graph: DataFrame, nodes: DataFrame) -> DataFrame:
         """The members of each large cluster that lie within the threshold's angle of its mean, with their links."""
         roots = linked_roots(graph.where(F.col("cosine") >= self.threshold).select("node", "other"))
@@ -140,15 +180,36 @@ class Descent:
         sums = counted.groupBy("node").sum("links", "linked_copies").toDF(*counted.columns)
         return stored(sums.join(members.select("node", "core"), "node"))
 
-    def _leaves(self, nodes: DataFrame, centres: dict[int, np.ndarray], attempt: int) -> DataFrame:
-        """Meetings of the nodes that lie on the same sides of random planes. Overfull leaves are split by hash."""
-        depth = F.greatest(F.ceil(F.log2(F.count("*") / self.leaf_size)), F.lit(0)).cast("int")
-        sized = lookup_join(nodes, nodes.groupBy("block").agg(depth.alias("depth")), "block")
-        sides = mapped(partial(plane_sides, centres, self.trees << attempt, attempt), "array<long>", F.col("vector"))
-        paths = sized.select("node", "block", "depth", F.posexplode(sides).alias("tree", "sides"))
-        leaf = f"xxhash64(block, tree, shiftright(sides, {TREE_DEPTH} - depth)) AS meeting"
-        guests = self._in_parts(paths.where("depth > 0 OR tree = 0").selectExpr(leaf, "node", "false AS at_home"))
-        return guests.select(F.xxhash64("meeting", "part").alias("meeting"), "node", "part")
+    def _forests(self, nodes: DataFrame) -> DataFrame:
+        """Each block's ``count`` of nodes, and the ``depth`` and number of its ``trees``.
+
+        Where the trees needed would send a vector to more meetings than tiles of all pairs, the block is one leaf.
+        """
+        depth = F.greatest(F.ceil(F.log2(F.col("count") / self.leaf_size)), F.lit(0)).cast("int")
+        trees, one_leaf = F.lit(self.trees), depth == 0
+        if self.trees is None:
+            trees = F.lit([self._trees_needed(planes) for planes in range(TREE_DEPTH + 1)])[depth]
+            one_leaf |= trees > F.greatest(F.col("count") / self.tile_size, F.lit(MIN_TREES))
+        shape = {"depth": F.when(one_leaf, 0).otherwise(depth), "trees": F.when(one_leaf, 1).otherwise(F.ceil(trees))}
+        return nodes.groupBy("block").count().withColumns(shape)
+
+    def _trees_needed(self, depth: int) -> float:
+        """So many trees put a pair at the threshold into one leaf with a probability of at least ``min_recall``."""
+        together = (1 - math.acos(self.threshold) / math.pi) ** depth
+        if together >= self.min_recall:
+            return float(MIN_TREES)
+        if self.min_recall >= 1 or not together:
+            return math.inf
+        return max(math.log1p(-self.min_recall) / math.log1p(-together), float(MIN_TREES))
+
+    def _whole_leaves(self, leaves: DataFrame, cores: DataFrame) -> DataFrame:
+        """Tiles in which each two nodes of a leaf meet, unless both belong to its largest core."""
+        placed = stored(leaves.join(cores.select("node", "core"), "node", "left"))
+        shares = placed.where("core IS NOT NULL").groupBy("meeting", "core").count()
+        hosts = shares.groupBy("meeting").agg(F.max_by("core", F.struct("count", "core")).alias("host"))
+        hosted = lookup_join(placed, hosts, "meeting", "left")
+        guests = hosted.selectExpr("meeting", "node", "nvl(core = host, false) AS at_home")
+        return self._in_tiles(guests).drop("opposite")
 
     def _neighbourhoods(self, graph: DataFrame, cores: DataFrame, seed: int) -> DataFrame:
         """Meetings of each host with its neighbours. A large one is held in tiles, one for each two of its parts."""
@@ -208,6 +269,15 @@ class Descent:
         return graph, seen["links"]
 
 
+def _leaves(nodes: DataFrame, forests: DataFrame, most_trees: int, attempt: int) -> DataFrame:
+    """Meetings of the nodes that lie on the same sides of random planes. Each attempt doubles a block's trees."""
+    sides = mapped(partial(plane_sides, most_trees << attempt, attempt), "array<long>", F.col("vector"))
+    sized = lookup_join(nodes, forests, "block")
+    paths = sized.select("node", "block", "depth", "trees", F.posexplode(sides).alias("tree", "sides"))
+    leaf = f"xxhash64(block, tree, shiftright(sides, {TREE_DEPTH} - depth)) AS meeting"
+    return paths.where(f"tree < if(depth > 0, shiftleft(trees, {attempt}), 1)").selectExpr(leaf, "node")
+
+
 def _gathered(guests: DataFrame) -> DataFrame:
     return guests.repartition("meeting").sortWithinPartitions("meeting", "node")
 
@@ -219,8 +289,6 @@ def _with_cores(graph: DataFrame, cores: DataFrame) -> DataFrame:
 
 def _recall(pairs: DataFrame, cores: DataFrame, expected: dict[int, int]) -> float:
     """The share of the probes' true links that were found, over all links or per probe, whichever is less."""
-    if not expected:
-        return 1.0
     links = cores.select("node", "links").union(pairs.selectExpr("node", "1L"))
     found = dict(links.where(f"node IN ({', '.join(map(str, expected))})").groupBy("node").sum("links").collect())
     hits = {node: min(found.get(node, 0), count) for node, count in expected.items()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise, starmap
+from itertools import pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +37,14 @@ def paired_cosines(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(np.nan_to_num(cosines, nan=NO_SIMILARITY))
 
 
-def plane_sides(
-    centres: dict[int, np.ndarray], trees: int, seed: int, arrays: Iterator[pa.Array]
-) -> Iterator[pa.Array]:
-    """For each vector and tree, one bit per plane. The planes pass through the centre, so leaves fill evenly."""
+def plane_sides(trees: int, seed: int, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each vector and tree, one bit per plane. The planes pass through the origin, so only angles matter."""
     for vectors in arrays:
         sides = np.zeros((len(vectors), trees), np.int64)
         for rows, units in unit_vectors(vectors):
-            centred, draws = units - centres.get(units.shape[1], 0), np.random.default_rng(seed)
+            draws = np.random.default_rng(seed)
             for tree in range(trees):
-                above = centred @ draws.normal(size=(units.shape[1], TREE_DEPTH)) > 0
+                above = units @ draws.normal(size=(units.shape[1], TREE_DEPTH)) > 0
                 sides[rows, tree] = above @ (1 << np.arange(TREE_DEPTH))
         yield pa.ListArray.from_arrays(trees * np.arange(len(vectors) + 1), sides.ravel())
 
@@ -88,19 +86,31 @@ def link_counts(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def true_links(probes: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's nodes each probe is linked to, by brute force."""
-    by_length = {units.shape[1]: (rows, units) for rows, units in unit_vectors(probes["vector"].chunk(0))}
-    ids, blocks, counts = probes["node"].to_numpy(), probes["block"].to_numpy(), np.zeros(len(probes), np.int64)
+    by_block = {block: (rows, units) for block, rows, units in _blocks(probes.to_batches()[0])}
+    ids, counts = probes["node"].to_numpy(), np.zeros(len(probes), np.int64)
     for whole in batches:
-        for start in range(0, len(whole), VECTORS_PER_PRODUCT):
-            batch = whole[start : start + VECTORS_PER_PRODUCT]
-            for rows, units in unit_vectors(batch["vector"]):
-                asking, asked = by_length.get(units.shape[1], (rows[:0], units[:0]))
-                comparable = blocks[asking, None] == batch["block"].to_numpy()[rows]
-                comparable &= ids[asking, None] != batch["node"].to_numpy()[rows]
-                counts[asking] += (comparable & (asked @ units.T >= threshold)).sum(1)
+        batch = whole.filter(pc.is_in(whole["block"], probes["block"]))
+        for block, rows, units in _blocks(batch):
+            (asking, asked), nodes = by_block[block], batch["node"].to_numpy()[rows]
+            for some, others in product(_portions(len(asking)), _portions(len(rows))):
+                linked = (asked[some] @ units[others].T >= threshold) & (ids[asking[some], None] != nodes[others])
+                counts[asking[some]] += linked.sum(1)
     yield pa.record_batch({"node": ids[counts > 0], "links": counts[counts > 0]})
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each block that occurs, with its rows and their vectors at unit length."""
+    for rows, units in unit_vectors(batch["vector"]):
+        blocks = batch["block"].to_numpy()[rows]
+        order = np.argsort(blocks)
+        for own in np.split(order, run_bounds(blocks[order])[1:-1]):
+            yield int(blocks[own[0]]), rows[own], units[own]
+
+
+def _portions(count: int) -> list[slice]:
+    return [slice(start, start + VECTORS_PER_PRODUCT) for start in range(0, count, VECTORS_PER_PRODUCT)]
+
+
 def _edge_batch(edges: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.record_batch(list(map(np.concatenate, zip(*edges))), ["node", "other", "cosine"])
 

@@ -89,3 +89,40 @@ def test_a_core_counts_its_links_without_listing_them_and_its_fringe_is_linked_e
     counts = [(node, inner[node].sum(), inner[node] @ copies) for node in members]
     assert rows(cores, "node", "links", "linked_copies") == counts
     assert rows(pairs, "node", "other") == list(map(tuple, np.argwhere(true & ~inner).tolist()))
+
+
+def with_partners(vectors, count, cosine):
+    """The vectors at unit length, followed by a partner at the given cosine for each of the first ``count``."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = np.random.default_rng(4).normal(size=units[:count].shape)
+    aside -= (aside * units[:count]).sum(1, keepdims=True) * units[:count]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.vstack([units, cosine * units[:count] + math.sqrt(1 - cosine**2) * aside])
+
+
+@pytest.mark.parametrize(
+    "offset, options",
+    [(0, {"leaf_size": 1, "tile_size": 64}), (1, {"leaf_size": 512, "tile_size": 128})],
+    ids=["deep trees", "overfull leaves"],
+)
+def test_the_first_trees_find_isolated_pairs_at_the_threshold(spark, offset, options):
+    vectors = with_partners(offset + np.random.default_rng(5).normal(size=(1800, 64)), 500, 0.931)
+    pairs = Descent(0.93, **options, max_passes=0, max_attempts=1).links(as_nodes(spark, vectors)).pairs
+    assert pairs.where("other = node + 1800").count() >= 0.97 * 500
+
+
+def test_the_audit_draws_until_it_has_met_rare_pairs_and_a_core_does_not_hide_their_loss(spark):
+    draws = np.random.default_rng(6)
+    lone = with_partners(draws.normal(size=(600, 24)), 10, 0.935)
+    nodes = as_nodes(spark, np.vstack([lone, 1 + draws.normal(0, 0.02, (1200, 24))]))
+    with pytest.warns(UserWarning, match="recall of only"):
+        pairs, cores, recall = Descent(0.93, **FEW_TREES, max_passes=0, audit_size=20).links(nodes)
+    assert cores.count() >= 1100
+    assert recall == pytest.approx(pairs.where("other = node + 600 AND node < 10").count() / 10)
+
+
+def test_there_is_no_recall_without_a_link_to_measure_it_on(spark):
+    listed = [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)]
+    table = small_frame(spark, listed, "vec_id long, embedding array<double>, label int")
+    found = stored(near_duplicate_vectors(table, 0.93))
+    assert rows(found, "vec_id", "audited_recall") == [(1, None), (2, None)]
