@@ -127,10 +127,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_REVISITS_SQL = """
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
-        if(page_id = min(page_id) OVER copies, 'response', 'revisit') AS record_type,
-        nullif(min(page_id) OVER copies, page_id) AS refers_to
-    FROM pages WINDOW copies AS (PARTITION BY coalesce(html, ''))
+    SELECT page_id, strlen(html) AS payload_bytes,
+        if(row_number() OVER copies = 1, 'response', 'revisit') AS record_type,
+        if(row_number() OVER copies > 1, min(page_id) OVER copies, NULL) AS refers_to
+    FROM (SELECT DISTINCT page_id, coalesce(url, '') AS url, coalesce(html, '') AS html FROM pages)
+    WINDOW copies AS (PARTITION BY html ORDER BY page_id, url)
 """
 
 

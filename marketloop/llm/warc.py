@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketloop.llm.arrays import each_row, sized_batches
 from marketloop.llm.capture_index import merge_runs, sort_keys, url_key
-from marketloop.llm.steps import one_per_id, stored, task_count, whole_text
+from marketloop.llm.steps import id_set, stored, task_count, whole_text
 from marketloop.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -72,30 +72,31 @@ def write_archives(
 ) -> DataFrame:
     """Write one record for each ``page_id``, ``url`` and ``html`` to a new folder, and return the index.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the least id is a response and
-    the others are revisits of it. An optional column ``captured_at`` gives the time, else it is the start of
-    1970. ``level`` is gzip's; a new archive begins after ``archive_bytes``.
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the least id, then time and URL, is
+    a response and the others are revisits of it. An optional column ``captured_at`` gives the time, else it is the
+    start of 1970. ``level`` is gzip's; a new archive begins after ``archive_bytes``.
 
     Null html and a null URL count as empty. White space and characters beyond ASCII in URLs are percent-encoded.
-    A page without an id is written, and can revisit but not be revisited. Of rows that share an id, the one with
-    the greatest html and URL counts. Other columns are ignored, and no rows give no archives and an empty index.
+    A page without an id is written, and can revisit but not be revisited. Rows that share an id each get a record,
+    unless URL, time and html are equal too. Other columns are ignored, and no rows give no archives and an empty index.
     """
     spark = pages.sparkSession
     if files.exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds archives")
     time = F.unix_micros(F.col("captured_at").try_cast("timestamp")) if "captured_at" in pages.columns else F.lit(0)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    captures = one_per_id(pages, "page_id", F.struct("html", "url")).select(
+    given = pages.select(
         F.col("page_id").cast("long"),
         whole_text("url").alias("url"),
-        url_key("url").alias("url_key"),
         F.coalesce(time, F.lit(0)).cast("long").alias("captured_at"),
         payload.alias("payload"),
-        F.unhex(F.sha2(payload, 256)).alias("content"),
     )
+    derived = {"url_key": url_key("url"), "content": F.unhex(F.sha2("payload", 256))}
+    captures = _without_repeats(given).withColumns(derived)
     large = captures.where(F.octet_length("payload") >= min_revisit_bytes)
-    contents = large.groupBy("content").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-    decided = captures.join(stored(contents.where("copies > 1").drop("copies")), "content", "left").drop("content")
+    original = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "captured_at", "url")))
+    contents = large.groupBy("content").agg(original.alias("original"), F.count("*").alias("copies"))
+    decided = captures.join(stored(contents.where("copies > 1").drop("copies")), "content", "left")
     write = partial(_archived, *files.for_tasks(spark, f"{folder}/archives"), uuid.uuid4(), archive_bytes, level)
     runs = decided.mapInArrow(write, from_arrow_schema(CAPTURE).add("rank", "long"))
     merge_runs(runs).write.parquet(f"{folder}/index")
@@ -125,14 +126,26 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _without_repeats(captures: DataFrame) -> DataFrame:
+    """Wholly equal rows with an id count once. Only the rows whose id repeats are compared."""
+    counts = captures.where("page_id IS NOT NULL").groupBy("page_id").count()
+    repeated = id_set(counts.where("count > 1").select("page_id"))
+    if repeated.isEmpty():
+        return captures
+    single, shared = (captures.join(repeated, "page_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(shared.distinct())
+
+
 def _member(headers: dict[str, object], block: bytes, level: int) -> bytes:
     fields = {**headers, "Content-Length": len(block)}
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     return zlib.compress(head.encode() + BLANK_LINE + block + BLANK_LINE, level, GZIP)
 
 
-def _record_id(crawl: uuid.UUID, page_id: int | None) -> str:
-    return f"<{(uuid.uuid4() if page_id is None else uuid.uuid5(crawl, str(page_id))).urn}>"
+def _record_id(crawl: uuid.UUID, capture: dict, content: bytes) -> str:
+    """Follows from a capture's page id, time, URL and payload hash, so that a revisit can name its response."""
+    name = f"{capture['page_id']} {capture['captured_at']} {content.hex()} {capture['url']}"
+    return f"<{(uuid.uuid4() if capture['page_id'] is None else uuid.uuid5(crawl, name)).urn}>"
 
 
 def _date(microseconds: int) -> str:
@@ -141,15 +154,17 @@ def _date(microseconds: int) -> str:
 
 def _page_record(page: dict, crawl: uuid.UUID, level: int) -> tuple[bytes, dict]:
     """A page's gzip member, and what the index says about its content."""
-    revisits, digest = page["original"] not in (None, page["page_id"]), payload_digest(page["payload"])
+    record_id, digest = _record_id(crawl, page, page["content"]), payload_digest(page["payload"])
+    original_id = _record_id(crawl, page["original"], page["content"]) if page["original"] else record_id
+    revisits = original_id != record_id
     headers = {
         "WARC-Type": "revisit" if revisits else "response",
-        "WARC-Record-ID": _record_id(crawl, page["page_id"]),
+        "WARC-Record-ID": record_id,
         "WARC-Date": _date(page["captured_at"]),
         "WARC-Target-URI": quote(page["url"], safe=punctuation),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Profile": REVISIT_PROFILE if revisits else None,
-        "WARC-Refers-To": _record_id(crawl, page["original"]) if revisits else None,
+        "WARC-Refers-To": original_id if revisits else None,
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }

@@ -114,6 +114,26 @@ def test_odd_ids_urls_and_times(spark, tmp_path):
         warc.write_archives(pages, str(tmp_path))
 
 
+def test_every_recrawl_of_a_page_gets_its_own_record(spark, tmp_path):
+    home, moved = "http://example.org/", "http://example.org/moved"
+    first, second, third = (utc(f"2024-01-0{day}") for day in (1, 2, 3))
+    listed = [(1, home, "a", first), (1, home, "b", first), (1, home, "a", second), (1, moved, "a", first)]
+    pages = small_frame(spark, [*listed, listed[0], (2, home, "b", third)], PAGES)
+    index = warc.write_archives(cluttered(pages), str(tmp_path))
+    read = warc.read_records(index, str(tmp_path))
+    records = rows(read, "page_id", "url", "captured_at", "payload", "refers_to_id", "record_id")
+    ids = [record[-1] for record in records]
+    assert len(set(ids)) == 5
+    assert [record[:-1] for record in records] == [
+        (1, home, first, b"a", None),
+        (1, home, first, b"b", None),
+        (1, home, second, b"", ids[0]),
+        (1, moved, first, b"", ids[0]),
+        (2, home, third, b"", ids[1]),
+    ]
+    assert rows(capture_histories(index), "n_captures", "capture_no") == [(1, 1), (4, 1), (4, 2), (4, 3), (4, 4)]
+
+
 def test_captures_that_tie_on_everything_are_merged_by_several_tasks(spark):
     tied = "'org,example)/' AS url_key", "timestamp_micros(0) AS captured_at", "bigint(NULL) AS page_id"
     runs = spark.range(900).selectExpr("id", *tied, "string(id div 300) AS archive", "id % 300 AS rank")
