@@ -2,21 +2,23 @@
 
 A text within ``k`` edits of a passage of ``m`` characters shares at least ``m - q + 1 - k * q`` of its q-grams,
 and all of those lie on ``k + 1`` neighbouring diagonals (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters
-for Finding All Epsilon-Matches over a Given Length", 2006). Shared q-grams are therefore counted in overlapping
-bands of diagonals, and only the bands that reach the bound are aligned. The filter loses no match.
+for Finding All Epsilon-Matches over a Given Length", 2006). Each item is therefore indexed once, the count of
+shared q-grams slides along overlapping bands of diagonals, and only the passages that reach the bound in a band are
+aligned there. The filter loses no match.
 
 The benchmark's index travels to the documents, which are not shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,13 @@ MATCHES = "array<struct<item_id: long, start: int, chars: int, edits: int>>"
 
 CHUNK_BYTES = 1 << 20
 HITS_PER_PASS = 1 << 20
+OPENINGS_PER_PASS = 4096
 BANDS_PER_PASS = 2048
+ROWS_PER_PRUNING = 16
+
+# Thai, Lao, Japanese and Chinese are written without spaces, so each of their characters counts as a word.
+LETTER = r"[^\W\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]"
+WORD, INSIDE_WORD = re.compile(rf"{LETTER}+|\S"), re.compile(rf"(?<={LETTER}){LETTER}")
 
 
 def match_benchmark(
@@ -37,31 +45,34 @@ def match_benchmark(
     edit_percent: int = 10,
     gram_chars: int = 8,
     passage_chars: int = 100,
+    quote_chars: int = 59,
     min_chars: int = 30,
     index_chars: int = 2_000_000,
 ) -> DataFrame:
-    """Add ``matches`` to every row: the ``item_id``, ``start``, ``chars`` and least ``edits`` of each passage found.
+    """Add ``matches`` to every row: the ``item_id``, ``start``, ``chars`` and least ``edits`` of passages found.
 
     Texts are compared case-folded, with each run of white space as one space; ``start`` is a passage's place in
-    its item in that form. An item is cut into overlapping passages (see :func:`passage_spans`), so quoting any
-    stretch of one and a half times ``passage_chars`` characters counts, wherever it begins. A passage is
-    found if some stretch of the text is within ``edit_percent`` of its length in edits; one too short to keep
-    a q-gram under that many edits gets as many as do keep one. Items below ``min_chars`` would match by chance
-    and are not searched for. A benchmark beyond ``index_chars`` is searched in parts of about that size.
+    its item in that form. An item's passages are its equal parts and every stretch of ``passage_chars`` or
+    ``quote_chars`` characters, wherever it begins (see :func:`passage_spans`). A passage is found if some stretch
+    of the text is within ``edit_percent`` of its length in edits; one too short to keep a q-gram under that many
+    edits gets as many as do keep one. Of the overlapping passages found, a few that cover the quotation are listed.
+    Items below ``min_chars`` would match by chance with edits, so they must occur exactly and as whole words.
+    A benchmark beyond ``index_chars`` is searched in parts of about that size.
 
     Null and empty texts match nothing, and nothing matches an empty benchmark. Repeated documents stay
     repeated, repeated items count once, and ids may be null. Other columns pass through; ``matches`` is replaced.
     """
-    if not 0 <= edit_percent * gram_chars < 100 or not 0 < gram_chars <= min(min_chars, passage_chars):
+    if not 0 <= edit_percent * gram_chars < 100 or not 0 < gram_chars <= min(min_chars, passage_chars, quote_chars):
         raise ValueError("gram_chars must fit into every passage, and gram_chars * edit_percent stay below 100")
-    cuts = mapped(partial(_cut, passage_chars, min_chars), "array<struct<start: int, passage: string>>", whole_text())
-    listed = benchmark.select(F.col("item_id").cast("long"), F.inline(cuts)).distinct()
-    passages, seen = measured(listed, chars=F.sum(F.length("passage")))
+    forms = benchmark.select(F.col("item_id").cast("long"), mapped(_normalised, "string", whole_text()).alias("text"))
+    items, seen = measured(forms.distinct(), chars=F.sum(F.length("text")))
     indexes = -(-(seen["chars"] or 0) // index_chars)
+    cut = partial(passage_spans, passage_chars=passage_chars, quote_chars=quote_chars)
+    indexed = partial(PassageIndex, gram_chars=gram_chars, edit_percent=edit_percent, cut=cut)
 
     def search(number: int) -> Column:
-        own = passages.where(F.pmod(F.xxhash64(*passages.columns), F.lit(indexes)) == number).toArrow()
-        return mapped(partial(_search, own, gram_chars, edit_percent), MATCHES, whole_text())
+        own = items.where("text <> ''").where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number).toArrow()
+        return mapped(partial(_search, own, min_chars, indexed), MATCHES, whole_text())
 
     if indexes <= 1:
         return docs.withColumn("matches", F.sort_array(search(0)) if indexes else F.array().cast(MATCHES))
@@ -97,35 +108,46 @@ def normalised(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
-def passage_spans(length: int, passage_chars: int) -> list[tuple[int, int]]:
-    """Where the passages of an item start and stop.
+def passage_spans(length: int, passage_chars: int, quote_chars: int | None = None) -> np.ndarray:
+    """Where the passages of an item start and stop, in order.
 
     Equal parts of at least ``passage_chars`` share out the edits of a whole item, however those are placed.
-    Windows of just that length, at most half of it apart, catch the quotations that hold no such part.
+    Windows of just that length and of ``quote_chars`` begin at every character, and catch partial quotations.
     """
-    parts, slack = max(length // passage_chars, 1), length - passage_chars
-    cuts = [part * length // parts for part in range(parts + 1)]
-    steps = -(-2 * slack // passage_chars)
-    starts = [step * slack // steps for step in range(steps + 1)] if slack > 0 else []
-    return sorted({*pairwise(cuts), *((start, start + passage_chars) for start in starts)})
+    parts = max(length // passage_chars, 1)
+    cuts = np.arange(parts + 1) * length // parts
+    keys = [cuts[:-1] << 32 | cuts[1:]]
+    for chars in filter(None, (passage_chars, quote_chars)):
+        starts = np.arange(length - chars + 1)
+        keys.append(starts << 32 | starts + chars)
+    return np.column_stack(np.divmod(np.unique(np.concatenate(keys)), 1 << 32)).astype(np.int32)
 
 
 class PassageIndex:
-    """Where each q-gram occurs in some normalised passages. Colliding hashes only add candidates."""
-
-    def __init__(self, passages: list[str], gram_chars: int, edit_percent: int):
-        self._gram_chars, self._lengths = gram_chars, np.array(list(map(len, passages)))
-        self._budgets = np.minimum(self._lengths * edit_percent // 100, self._lengths // gram_chars - 1)
-        grams = self._lengths - gram_chars + 1
-        self._needed = grams - self._budgets * gram_chars
-        self._stripe, self._longest = max(int(self._budgets.max()), 1), int(self._lengths.max())
-        self._characters, self._starts = code_points("".join(passages)), offsets_of(self._lengths)[:-1]
-
-        self._bits = min(int(grams.sum()).bit_length() + 4, 23)
-        places, owners = spans(self._starts, grams), np.repeat(np.arange(len(passages)), grams)
+    """Where each q-gram occurs in some normalised items. Colliding hashes only add candidates.
+
+    ``cut`` gives the ordered spans of the passages for an item's length; without it each item is one passage.
+    Passages are numbered through all items, and described by their ``owners``, ``starts`` and ``lengths``.
+    """
+
+    def __init__(
+        self, items: list[str], gram_chars: int, edit_percent: int, cut: Callable[[int], np.ndarray] | None = None
+    ):
+        sizes = np.array(list(map(len, items)))
+        offsets, bounds = offsets_of(sizes)[:-1], [cut(size) if cut else [(0, size)] for size in sizes.tolist()]
+        counts, bounds = list(map(len, bounds)), np.concatenate(bounds)
+        self.owners = np.repeat(np.arange(len(items), dtype=np.int32), counts)
+        self.starts, self.lengths = bounds[:, 0].copy(), bounds[:, 1] - bounds[:, 0]
+        self._budgets = np.minimum(self.lengths * edit_percent // 100, self.lengths // gram_chars - 1)
+        self._gram_chars, self._needed = gram_chars, self.lengths - gram_chars + 1 - self._budgets * gram_chars
+        self._least_needed = np.repeat(np.minimum.reduceat(self._needed, offsets_of(counts)[:-1]), sizes)
+        self._stripe, self._longest = max(int(self._budgets.max()), 1), int(self.lengths.max())
+        self._characters, self._firsts = code_points("".join(items)), offsets[self.owners] + self.starts
+
+        places = spans(offsets, sizes - gram_chars + 1)
+        self._bits = min(len(places).bit_length() + 4, 23)
         slots = gram_slots(self._characters, gram_chars, self._bits)[places]
-        order = np.argsort(slots)
-        self._owners, self._places = owners[order], (places - self._starts[owners])[order]
+        self._places = places[np.argsort(slots)]
         self._slot_starts = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
         self._occupied = np.diff(self._slot_starts) > 0
 
@@ -139,7 +161,10 @@ class PassageIndex:
         borders = offsets_of([len(gap) + len(text) for text in texts])[1:] + len(gap) // 2
         found = {}
         for passages, diagonals in self._promising_bands(characters):
-            edits, ends = self._aligned(characters, passages, diagonals)
+            unsure, ends = self._compared(characters, passages, diagonals)
+            edits = np.zeros(len(passages), np.int64)
+            if unsure.any():
+                edits[unsure], ends[unsure] = self._aligned(characters, passages[unsure], diagonals[unsure])
             close = edits <= self._budgets[passages]
             pairs = zip(np.searchsorted(borders, ends[close]).tolist(), passages[close].tolist())
             for pair, count in zip(pairs, edits[close].tolist()):
@@ -147,19 +172,36 @@ class PassageIndex:
         return found
 
     def _promising_bands(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band, two stripes wide, that holds enough shared q-grams."""
-        for owners, diagonals in self._hits(characters):
-            cells = np.sort(owners << 32 | (diagonals + self._longest) // self._stripe)
-            bounds = run_bounds(cells)
-            cells, counts = cells[bounds[:-1]], np.diff(bounds)
-            counts[:-1] += counts[1:] * (np.diff(cells) == 1)
-            bands = cells[counts >= self._needed[cells >> 32]]
-            for start in range(0, len(bands), BANDS_PER_PASS):
-                some = bands[start : start + BANDS_PER_PASS]
-                yield some >> 32, (some & 0xFFFFFFFF) * self._stripe - self._longest
+        """The passage and first diagonal of each band, two stripes wide, that holds enough of the passage's q-grams."""
+        shift = len(self._characters) + self._stripe
+        for places, diagonals in self._hits(characters):
+            cells = (diagonals + shift) // self._stripe << 32 | places
+            for passages, bands in self._slid(np.sort(np.concatenate([cells, cells - (1 << 32)]))):
+                order = np.argsort(self.lengths[passages], kind="stable")
+                for start in range(0, len(order), BANDS_PER_PASS):
+                    some = order[start : start + BANDS_PER_PASS]
+                    yield passages[some], bands[some] * self._stripe - shift + self._firsts[passages[some]]
+
+    def _slid(self, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages and bands that reach the bound, given the hits as sorted cells of band and place.
+
+        A hit opens the passages that begin after the hit before it. One of those has enough hits if the hit
+        that lies the needed number further on is still in its band and within its length.
+        """
+        places, padded = cells & 0xFFFFFFFF, np.append(cells, 1 << 62)
+        reach = padded.take(np.arange(len(cells)) + self._least_needed[places] - 1, mode="clip") - cells
+        openings = np.flatnonzero(reach <= self._longest - self._gram_chars)
+        for start in range(0, len(openings), OPENINGS_PER_PASS):
+            hits = openings[start : start + OPENINGS_PER_PASS]
+            behind = np.minimum(np.where(hits > 0, cells[hits] - cells[hits - 1], self._longest), self._longest)
+            first, stop = np.searchsorted(self._firsts, [places[hits] - behind, places[hits]], "right")
+            passages, hits = spans(first, stop - first), np.repeat(hits, stop - first)
+            room = self._firsts[passages] + self.lengths[passages] - self._gram_chars - places[hits]
+            enough = padded.take(hits + self._needed[passages] - 1, mode="clip") - cells[hits] <= room
+            yield passages[enough], cells[hits[enough]] >> 32
 
     def _hits(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and diagonal of every shared q-gram, in portions that overlap by the longest match."""
+        """The place in the items and diagonal of every shared q-gram, in portions that overlap by the longest match."""
         slots = gram_slots(characters, self._gram_chars, self._bits)
         positions = np.flatnonzero(self._occupied[slots])
         slots = slots[positions].astype(np.intp)
@@ -169,48 +211,115 @@ class PassageIndex:
         while start < len(positions):
             stop = min(np.searchsorted(before, before[start] + HITS_PER_PASS), len(positions))
             part = slice(start, np.searchsorted(positions, positions[stop - 1] + self._longest + self._stripe))
-            entries = spans(firsts[part], counts[part])
-            yield self._owners[entries], np.repeat(positions[part], counts[part]) - self._places[entries]
+            places = self._places[spans(firsts[part], counts[part])]
+            yield places, np.repeat(positions[part], counts[part]) - places
             start = stop
 
+    def _compared(
+        self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each passage differs from the text where its first q-gram lies in its band, and where it ends there.
+
+        Most passages of a quotation do not, and need no alignment.
+        """
+        width, lengths = 2 * self._stripe, self.lengths[passages]
+        rows = np.arange(lengths.max())[:, None]
+        wanted = self._characters.take(self._firsts[passages] + rows, mode="clip")
+        text = characters.take(diagonals + np.arange(width + self._gram_chars)[:, None], mode="clip")
+        fits = np.all([text[row : row + width] == wanted[row] for row in range(self._gram_chars)], 0)
+        starts = diagonals + fits.argmax(0)
+        return ((characters.take(starts + rows, mode="clip") != wanted) & (rows < lengths)).any(0), starts + lengths
+
     def _aligned(
         self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's least edit distance within its band, widened by the budget, and where that alignment ends.
 
         A run of inserted characters is made of jumps by powers of two, which reach as far as any budget does.
+        Costs never fall, so an alignment that exceeds every budget on all diagonals is not carried on.
         """
-        width, lowest, lengths = 4 * self._stripe, diagonals - self._stripe, self._lengths[passages]
+        budget, lengths = int(self._budgets[passages].max()), self.lengths[passages]
+        width, lowest = 2 * (self._stripe + budget), diagonals - budget
         text = characters.take(lowest + np.arange(lengths.max() + width)[:, None], mode="clip")
-        wanted = self._characters.take(self._starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
-        jumps = [1 << power for power in range(self._stripe.bit_length())]
+        wanted = self._characters.take(self._firsts[passages] + np.arange(lengths.max())[:, None], mode="clip")
+        jumps = [1 << power for power in range(budget.bit_length())]
         costs, final = np.zeros((2, width, len(passages)), np.min_scalar_type(self._longest + self._stripe))
-        for row, letters in enumerate(wanted):
-            above, costs = costs, costs + (text[row : row + width] != letters)
+        final, live = final + budget + 1, np.arange(len(passages))
+        for row in range(lengths.max()):
+            above, costs = costs, costs + (text[row : row + width] != wanted[row])
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
             for jump in jumps:
                 np.minimum(costs[jump:], costs[:-jump] + jump, out=costs[jump:])
-            ended = np.flatnonzero(lengths == row + 1)
-            final[:, ended] = costs[:, ended]
+            ended = np.flatnonzero(lengths[live] == row + 1)
+            final[:, live[ended]] = costs[:, ended]
+            if (row + 1) % ROWS_PER_PRUNING == 0:
+                hopeful = np.flatnonzero((costs.min(0) <= budget) & (lengths[live] > row + 1))
+                if not len(hopeful):
+                    break
+                live, costs, text, wanted = (array.take(hopeful, -1) for array in (live, costs, text, wanted))
         return final.min(0), lowest + lengths + final.argmin(0)
 
 
-def _cut(passage_chars: int, min_chars: int, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    def passages(text: str) -> list[tuple[int, str]]:
-        bounds = passage_spans(len(text), passage_chars) if len(text) >= min_chars else []
-        return [(start, text[start:stop]) for start, stop in bounds]
+class PhraseIndex:
+    """Short normalised items, filed under their longest word."""
+
+    def __init__(self, phrases: list[str]):
+        self._by_word = defaultdict(list)
+        for number, phrase in enumerate(phrases):
+            self._by_word[max(WORD.findall(phrase), key=len)].append((number, phrase))
+
+    def find(self, text: str) -> Iterator[int]:
+        """The phrases that occur in the text exactly, neither beginning nor ending inside a word."""
+        for word in self._by_word.keys() & WORD.findall(text) if self._by_word else ():
+            for number, phrase in self._by_word[word]:
+                start = text.find(phrase)
+                while start >= 0 and (INSIDE_WORD.match(text, start) or INSIDE_WORD.match(text, start + len(phrase))):
+                    start = text.find(phrase, start + 1)
+                if start >= 0:
+                    yield number
 
-    listed = pa.list_(pa.struct({"start": pa.int32(), "passage": pa.string()}))
+
+def _covering(starts: np.ndarray, lengths: np.ndarray, edits: np.ndarray) -> Iterator[int]:
+    """Of one item's passages in one text, pick again and again the one that adds most.
+
+    A window may hang over the end of a quotation at the price of edits, so each edit counts against two characters.
+    """
+    starts = starts - starts.min()
+    uncovered, gains = np.ones((starts + lengths).max(), bool), np.maximum(lengths - 2 * edits, 1)
+    while gains[best := int(gains.argmax())] > 0:
+        yield best
+        uncovered[starts[best] : starts[best] + lengths[best]] = False
+        before = offsets_of(uncovered)
+        gains = before[starts + lengths] - before[starts] - 2 * edits
+
+
+def _quotations(index: PassageIndex, texts: list[str]) -> Iterator[list[int]]:
+    """The text, item, start, length and edits of the passages that cover what is quoted."""
+    found = index.find(texts)
+    pairs, edits = np.array(list(found), np.int64).reshape(-1, 2), np.fromiter(found.values(), np.int64)
+    order = np.lexsort(pairs.T[::-1])
+    rows, picks = pairs[order].T
+    matches = np.column_stack([rows, index.owners[picks], index.starts[picks], index.lengths[picks], edits[order]])
+    for start, stop in pairwise(run_bounds(rows << 32 | index.owners[picks])):
+        yield from (matches[start + best].tolist() for best in _covering(*matches[start:stop, 2:].T))
+
+
+def _normalised(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in arrays:
-        yield pa.array([passages(normalised(text)) for text in texts.to_pylist()], listed)
-
-
-def _search(passages: pa.Table, gram_chars: int, edit_percent: int, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    index = PassageIndex(passages["passage"].to_pylist(), gram_chars, edit_percent) if len(passages) else None
-    described = passages.drop_columns("passage").append_column("chars", pc.utf8_length(passages["passage"]))
-    for texts in sized_chunks(arrays, CHUNK_BYTES):
-        found = index.find(list(map(normalised, texts.to_pylist()))) if index else {}
-        rows, picks, edits = np.array([(*pair, found[pair]) for pair in sorted(found)], np.int32).reshape(-1, 3).T
-        fields = [column.take(picks).combine_chunks() for column in described.columns]
-        matches = pa.StructArray.from_arrays([*fields, pa.array(edits)], [*described.column_names, "edits"])
-        yield pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), matches)
+        yield pa.array(map(normalised, texts.to_pylist()), pa.string())
+
+
+def _search(
+    items: pa.Table, min_chars: int, indexed: Callable[[list[str]], PassageIndex], arrays: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
+    short, long = [], []
+    for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
+        (short if len(text) < min_chars else long).append((item_id, text))
+    phrases, passages = PhraseIndex([text for _, text in short]), indexed([text for _, text in long]) if long else None
+    match = pa.struct({"item_id": pa.int64(), "start": pa.int32(), "chars": pa.int32(), "edits": pa.int32()})
+    for chunk in sized_chunks(arrays, CHUNK_BYTES):
+        texts = list(map(normalised, chunk.to_pylist()))
+        matches = [{(short[item][0], 0, len(short[item][1]), 0) for item in phrases.find(text)} for text in texts]
+        for row, item, *described in _quotations(passages, texts) if passages else ():
+            matches[row].add((long[item][0], *described))
+        yield pa.array(map(list, matches), pa.list_(match))

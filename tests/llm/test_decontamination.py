@@ -62,8 +62,10 @@ def test_items_are_found_whole_in_part_and_restyled(spark, index_chars):
         short.upper().replace(" ", " \n"): [(1, 0, 80, 0)],
         short[:20] + "##" + short[22:]: [(1, 0, 80, 2)],
         f"{long[100:200]} {short}": [(None, 100, 100, int(long[100] == " ")), (1, 0, 80, 0)],
+        "one": [(3, 0, 3, 0)],
+        "ONE": [(3, 0, 3, 0)],
     }
-    clean = [short[:50], filler, *ODD_TEXTS, *ODD_TEXTS]
+    clean = [short[:50], filler, *(text for text in 2 * ODD_TEXTS if text not in planted)]
     docs, benchmark = documents(spark, [*planted, *clean]), small_frame(spark, items, BENCHMARK)
     matched = match_benchmark(docs, benchmark, index_chars=index_chars)
     assert rows(matched, "doc_id", "matches") == list(enumerate([*planted.values(), *[[]] * len(clean)]))
@@ -91,6 +93,48 @@ def test_a_quotation_is_found_wherever_it_begins_and_overlaps_count_once(spark):
     assert rows(covered) == list(enumerate([290, 489, 100, 0, 0]))
 
 
+@pytest.mark.parametrize("gram_chars, percent, alphabet", [(8, 10, "abcdef"), (4, 20, "ab")])
+def test_the_sliding_count_finds_exactly_the_windows_within_the_budget(monkeypatch, gram_chars, percent, alphabet):
+    monkeypatch.setattr(decontamination, "HITS_PER_PASS", 4000 if alphabet == "ab" else 100)
+    monkeypatch.setattr(decontamination, "OPENINGS_PER_PASS", 70)
+    draw = random.Random(4)
+
+    def cut(length):
+        return decontamination.passage_spans(length, 50, 30)
+
+    items = ["".join(draw.choices(alphabet, k=length)) for length in (35, 70, 110)]
+    quoted = [item[draw.randrange(len(item) - 30) :][: draw.randint(30, 70)] for item in 5 * items]
+    texts = [corrupted(draw, text, draw.randint(0, 6), ["drop", "swap", "add"]) for text in quoted]
+    passages = [item[start:stop] for item in items for start, stop in cut(len(item))]
+    distances = {(t, p): least_edits(part, text) for t, text in enumerate(texts) for p, part in enumerate(passages)}
+    budgets = [min(len(passage) * percent // 100, len(passage) // gram_chars - 1) for passage in passages]
+    expected = {pair: edits for pair, edits in distances.items() if edits <= budgets[pair[1]]}
+    assert len(expected) > 100
+    assert PassageIndex(items, gram_chars, percent, cut).find(texts) == expected
+
+
+def test_a_short_quotation_is_found_wherever_it_begins(spark):
+    draw = random.Random(5)
+    item = "".join(prose(draw, 290))[:290]
+    benchmark = small_frame(spark, [(1, item)], BENCHMARK)
+    quoted = [item[at : at + chars] for chars in (59, 95, 130) for at in range(len(item) - chars + 1)]
+    matched = match_benchmark(documents(spark, [f"... {text} ..." for text in quoted]), benchmark)
+    # A quotation of 95 characters is within five edits of a passage of 100, which counts whole.
+    covered = [100 if len(text) == 95 else len(text) for text in quoted]
+    assert rows(matched.select("doc_id", matched_chars().alias("covered"))) == list(enumerate(covered))
+
+    edited = [corrupted(draw, item[at : at + 59], 5, ["drop", "swap", "add"]) for at in range(len(item) - 58)]
+    assert rows(drop_contaminated(documents(spark, edited), benchmark)) == []
+
+
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    benchmark = small_frame(spark, [(1, "What is 7 x 8?"), (2, "red fox"), (3, "漢字")], BENCHMARK)
+    quoting = ["so WHAT is\n7 x 8?56", "a bred fox, a (red fox)", "これは漢字です"]
+    clean = ["somewhat is 7 x 8?", "what is 7 x 9?", "red foxes, a bred fox", "漢 字"]
+    kept = drop_contaminated(documents(spark, clean + quoting), benchmark)
+    assert rows(kept, "doc_id", "text") == list(enumerate(clean))
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, ["a", "a", None], [1, 1, None])
     assert rows(drop_contaminated(docs, small_frame(spark, [], BENCHMARK))) == rows(docs)
