@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import hashlib
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloop.llm.bpe import BytePairCodec, encode_texts
+from marketloop.llm.clustering import assign_clusters, cluster_sizes, fit_centroids
 from marketloop.llm.decontamination import match_benchmark, matched_chars
 from marketloop.llm.embedding_dedup import near_duplicate_vectors
 from marketloop.llm.language import fit_language_model, identify_languages
 from marketloop.llm.lm_scoring import score_documents
 from marketloop.llm.minhash import near_duplicates
+from marketloop.llm.secret_rules import BASE_RULES
+from marketloop.llm.secret_scan import scan_secrets
 from marketloop.llm.sharding import assign_shards
 from marketloop.llm.steps import stored
 from marketloop.llm.token_files import read_token_files, write_token_files
 from marketloop.llm.tokenizing import tokenizer_file
+from marketloop.llm.vectors import quantised
 from marketloop.llm.warc import read_records, write_archives
+from marketloop.llm.whitening import fit_whitening, whiten
 from marketloop.operators.spreading import spread
 from marketloop.sources.datasets import read_dataset
 from marketloop.sources.scratch import scratch_folder
+from marketloop.sources.store import Store
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -157,3 +164,127 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     folder, docs = scratch_folder(spark, "tokens"), read_dataset(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_file(TOKENIZER, tokenizer_dir), end_id=2)
     return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def _grid_points(spark: SparkSession, data_dir: str, origin: int = 0) -> DataFrame:
+    """The embeddings whose entries are all finite, as a ``point`` in whole steps of 1/64."""
+    given = read_dataset(spark, data_dir, "embeddings")
+    return stored(given.select("vec_id", quantised("embedding", 64, origin).alias("point"))).where("point IS NOT NULL")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's coordinate on the 16 leading components, fitted on a grid that lies far from the origin.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of the ``n`` distinct points; it is
+    null where a long cannot hold it. A vector of an unusual length has neither that nor coordinates.
+    """
+    points = _grid_points(spark, data_dir, origin=1_000_000)
+    model = fit_whitening(points, "point", components=16)
+    n, sums = F.lit(model.count).cast("long"), F.lit(list(model.sums)).cast("array<long>")
+    gaps = F.zip_with("point", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    described = whiten(points, model, "point").withColumns({"n": n, "deviation": deviation})
+    each = described.select("vec_id", "n", "deviation", "whitened", F.posexplode(explained))
+    return each.selectExpr(
+        "vec_id",
+        "pos + 1 AS component",
+        "n",
+        "deviation",
+        "whitened[pos] AS whitened",
+        "col AS explained",
+        f"{model.identity_error!r}D AS identity_error",
+    )
+
+
+GRID_POINTS_SQL = """
+    SELECT vec_id, [try_cast(floor(64 * x::DOUBLE) AS BIGINT) FOR x IN embedding] AS point FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+"""
+
+EMBEDDING_DEVIATIONS_SQL = f"""
+    WITH points AS MATERIALIZED (FROM ({GRID_POINTS_SQL}) WHERE len(point) = 64), axes AS (
+        SELECT axis, count(*) AS n, sum(point[axis]) AS total
+        FROM (SELECT DISTINCT point FROM points), range(1, 65) axes(axis) GROUP BY axis
+    )
+    SELECT vec_id, n, sum((n * point[axis] - total) * (n * point[axis] - total))::BIGINT AS deviation
+    FROM points, axes GROUP BY ALL
+"""
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three rounds of exact k-means, with the inertia and its centroid."""
+    points = _grid_points(spark, data_dir)
+    centroids = fit_centroids(points, "point", 64, clusters=16, rounds=3, seed=1)
+    assigned = stored(assign_clusters(points, centroids, "point").drop("point")).where("cluster IS NOT NULL")
+    by_cluster = dict(cluster_sizes(assigned).drop("members").collect())
+    inertias = F.lit([by_cluster.get(number, 0) for number in range(len(centroids))]).cast("array<long>")
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return assigned.withColumns({
+        "cluster_inertia": inertias[F.col("cluster")],
+        "inertia": F.aggregate(inertias, F.lit(0).cast("long"), F.try_add),
+        "centroid_sha256": F.lit(digests).cast("array<string>")[F.col("cluster")],
+    })
+
+
+NEAREST_CENTROIDS_SQL = """
+    SELECT *, list_sum([(x[1] - x[2]) * (x[1] - x[2]) FOR x IN list_zip(point, centroid)])::BIGINT AS distance
+    FROM points, {centroids} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+"""
+
+MOVED_CENTROIDS_SQL = f"""
+    SELECT cluster, coalesce(moved, centroid) AS centroid FROM {{centroids}} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY axis) AS moved FROM (
+            SELECT cluster, axis, floor(sum(point[axis]) / count(*))::BIGINT AS mean
+            FROM ({NEAREST_CENTROIDS_SQL}), range(1, 65) axes(axis) GROUP BY ALL
+        ) GROUP BY cluster
+    ) USING (cluster)
+"""
+
+EMBEDDING_CLUSTERS_SQL = f"""
+    WITH points AS MATERIALIZED (FROM ({GRID_POINTS_SQL}) WHERE len(point) = 64),
+    seeds AS MATERIALIZED (
+        SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INTEGER AS cluster, point AS centroid
+        FROM points QUALIFY cluster < 16
+    ),
+    once AS MATERIALIZED ({MOVED_CENTROIDS_SQL.format(centroids="seeds")}),
+    twice AS MATERIALIZED ({MOVED_CENTROIDS_SQL.format(centroids="once")}),
+    thrice AS MATERIALIZED ({MOVED_CENTROIDS_SQL.format(centroids="twice")})
+    SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+        (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+    FROM ({NEAREST_CENTROIDS_SQL.format(centroids="thrice")})
+"""
+
+
+def document_secrets(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that the three base rules find.
+
+    With a ``store``, the ledger outlasts the run, and the next one scans only the texts that are new.
+    """
+    ledger = (store or Store.temporary(spark))["secret_ledger"]
+    scanned = scan_secrets(_documents(spark, data_dir), ledger).rows
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed("findings").alias("spans"),
+    )
+
+
+SECRET_COUNTS_SQL = r"""
+    SELECT doc_id,
+        len([value FOR value IN regexp_extract_all(
+            body, '(?i)(password|passwd|secret|token|api_?key)["'']?\x20*[:=]\x20*["'']?([A-Za-z0-9+/_.=-]+)', 2
+        ) IF length(value) >= 6]) AS n_assign,
+        len([value FOR value IN regexp_extract_all(body, 'AKIA[A-Z0-9]+') IF length(value) >= 20]) AS n_access,
+        len([value FOR value IN regexp_extract_all(body, '[0-9a-f]+') IF length(value) >= 24]) AS n_hex
+    FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+"""

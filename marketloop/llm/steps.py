@@ -23,6 +23,9 @@ ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.
 # A table of ids is broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_IDS = 1_000_000
 
+# The rows of one key are dealt over up to this many tasks of a salted join.
+SALTS = 1024
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared storage, free the shuffle files behind it, and go on from the copy."""
@@ -67,6 +70,16 @@ def one_per_id(rows: DataFrame, key: str, rank: Column) -> DataFrame:
     return single.union(picks.select("row.*"))
 
 
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, salt: Column) -> DataFrame:
+    """Left-join stored facts to a table with one row per key, however many of the facts share a key.
+
+    ``salt`` is a hash that differs between those. A row of the lookup is copied only for the salts that occur.
+    """
+    dealt = facts.withColumn("salt", F.pmod(salt, F.lit(SALTS)))
+    copies = dealt.select(key, "salt").distinct().join(lookup, key)
+    return dealt.join(copies, [key, "salt"], "left").drop("salt")
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """A text as tasks can take it: null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))

@@ -32,6 +32,7 @@ ODD_TEXTS = [
 CLASHING = """
     a.b block bucket chars content count digest draw group ids item_id kept matches n_shingles n_tokens node offset
     other part payload place position rank root row rule score shard size slot start training verdict
+    blob cluster col distance due findings holder key point pos salt whitened
 """.split()
 
 
@@ -45,6 +46,19 @@ def words(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 
 
+def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    """The kind, start and end of what the three base rules find, by taking every match and dropping the short ones."""
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    spans = [
+        (kind, *match.span(group))
+        for kind, pattern, group, least in rules
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
 def cluttered(rows: DataFrame) -> DataFrame:
     """The rows with extra columns whose names clash."""
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
