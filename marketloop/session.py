@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -43,12 +44,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def split_hot_keys(spark: SparkSession) -> SparkSession:
     """Give a session that was built elsewhere those of the skew settings that it does not set itself."""
-    for name, value in SKEW_SETTINGS.items():
+    return with_defaults(spark, SKEW_SETTINGS)
+
+
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Give a session those of the settings that it does not set itself."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Make a module's code travel with the tasks that use it, so that executors need no copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on each item concurrently, so that one job's last tasks do not leave the cluster idle.
 

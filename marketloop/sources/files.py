@@ -7,12 +7,26 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import datetime, timezone
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+class Status(NamedTuple):
+    """A file's path, its size in bytes and the millisecond of its last change."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        """The name without its folder."""
+        return self.path.rpartition("/")[2]
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -40,6 +54,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """A qualified location with its special characters escaped, as Spark names the file that a row came from."""
+    return _resolve(spark, location)[1].toUri().toString()
+
+
 def for_tasks(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
     """A location as an Arrow file system and a path on it, which Python tasks can use without the JVM."""
     scheme, _, rest = qualified(spark, location).partition(":")
@@ -48,9 +67,9 @@ def for_tasks(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def size(spark: SparkSession, uri: str) -> int:
+def size(spark: SparkSession, file_uri: str) -> int:
     """A file's length in bytes."""
-    system, path = _resolve(spark, unquote(uri))
+    system, path = _resolve(spark, unquote(file_uri))
     return system.getFileStatus(path).getLen()
 
 
@@ -60,6 +79,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def statuses(spark: SparkSession, pattern: str) -> list[Status]:
+    """The files that match a glob pattern, sorted by name."""
+    system, path = _resolve(spark, pattern)
+    found = (entry for entry in system.globStatus(path) or [] if entry.isFile())
+    return [Status(entry.getPath().toString(), entry.getLen(), entry.getModificationTime()) for entry in found]
+
+
 def last_matching(spark: SparkSession, pattern: str) -> str | None:
     """The matching path whose name sorts last."""
     system, path = _resolve(spark, pattern)
@@ -87,6 +113,12 @@ def publish_line(spark: SparkSession, location: str, line: str) -> None:
         raise FileExistsError(f"{location} was published by another writer")
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder unless it is there."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
 def create_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new folder under ``parent`` that is removed again when the application ends."""
     folder = new_folder(parent, label)

@@ -102,10 +102,15 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(location)
         self._publish(Version(1, rows.schema.jsonValue(), {files.qualified(self.spark, location): rows.count()}))
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> int:
-        """Make ``rows`` the whole table and return their number. ``notes`` are published with them."""
+    def replace(
+        self, rows: DataFrame, notes: Mapping[str, object] | None = None, partition_by: Sequence[str] | None = None
+    ) -> int:
+        """Make ``rows`` the whole table and return their number. ``notes`` are published with them.
+
+        A table that is written with ``partition_by`` can only be replaced, not appended to.
+        """
         base = self.version()
-        part, count = self._write(rows)
+        part, count = self._write(rows, partition_by)
         self._publish(Version(base.number + 1, rows.schema.toNullable().jsonValue(), {part: count}, dict(notes or {})))
         return count
 
@@ -121,6 +126,11 @@ class Table:
             self._publish(Version(base.number + 1, base.schema, parts, {**base.notes, **(notes or {})}))
         return count
 
+    def annotate(self, notes: Mapping[str, object]) -> None:
+        """Add ``notes`` to the table as it is."""
+        base = self.version()
+        self._publish(Version(base.number + 1, base.schema, base.parts, {**base.notes, **notes}))
+
     def matching(self, rows: DataFrame, key: str) -> DataFrame:
         """The stored rows whose key occurs in a batch; see :func:`matching_rows`."""
         return matching_rows(self.read(), self.row_count(), rows, key)
@@ -151,9 +161,9 @@ class Table:
         merged = self._write(self.read([part for part, _ in small]).hint("rebalance"))
         return dict([first, *middle, merged, previous, last])
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> tuple[str, int]:
         part, written = files.new_folder(self.folder, "part"), Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(part)
+        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(part, partitionBy=partition_by)
         if self.retention:
             self.retention.own_folders.add(part)
         return part.rpartition("/")[2], written.get["rows"]

@@ -1,39 +1,45 @@
 """Streams of raw orders and items.
 
-An order can repeat, and an item can wait for its order, for any length of time. No watermark could bound
-that state, so it lives in stored tables rather than in the executors.
+An order can repeat, and an item can wait for its order, for any length of time. What must be remembered of each order
+is looked up in :mod:`marketloop.streaming.state`, so no batch reads the rows that earlier ones have stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloop.operators import loading, sales
 from marketloop.operators.loading import ITEMS, ORDERS
+from marketloop.sources.datasets import small_frame
 from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
 from marketloop.sources.totals import add_up
-from marketloop.streaming.runner import start_batches
+from marketloop.streaming.state import Insert, start_inserts, start_stateful
 
 REJECTED_ORDERS = "rejected_orders"
+ORDER_INSERTS = "order_inserts"
 ORDER_LEDGER = "order_ledger"
 STREAMED_SUMMARY = "streamed_sales_summary"
 LAST_BATCH = "last_batch"
 
 
 def load_orders(raw_orders: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Insert each order's first valid record into ``orders``, and set invalid records aside with their faults."""
-    raw_orders = ORDERS.complete(raw_orders)
-    orders = store[ORDERS.table].create(loading.load_orders(raw_orders).schema)
+    """Insert each order's first valid record into ``orders``, and set invalid records aside with their faults.
 
-    def load(batch: DataFrame, _: int) -> None:
-        invalid = batch.where(~ORDERS.is_valid()).dropDuplicates(["line_no"])
-        store[REJECTED_ORDERS].append_missing(invalid.withColumn("faults", ORDERS.faults()), "line_no")
-        orders.append_missing(loading.load_orders(batch), "order_id")
+    Within a batch the lowest ``line_no`` is the first. Orders that the table already holds, say from a reload, count
+    as inserted.
+    """
+
+    def with_faults(invalid: DataFrame) -> DataFrame:
+        return invalid.dropDuplicates(["line_no"]).withColumn("faults", ORDERS.faults())
 
-    return start_batches(raw_orders, store, ORDERS.table, load, every)
+    inserts = [
+        Insert(ORDERS.table, "order_id", ORDERS.is_valid(), loading.load_orders),
+        Insert(REJECTED_ORDERS, "line_no", ~ORDERS.is_valid(), with_faults),
+    ]
+    return start_inserts(ORDERS.complete(raw_orders), store, ORDER_INSERTS, inserts, every)
 
 
 def summarise_sales(
@@ -41,30 +47,32 @@ def summarise_sales(
 ) -> StreamingQuery:
     """Keep a daily sales summary current from separate streams of orders and items.
 
-    A ledger holds each order's day and status, and the item sums that came before their order. It is only ever
-    appended to: a sum is settled by the arrival of its order's row. A batch looks its own orders up there once,
-    and touches no others. The ledger and the summary each note their last batch, so a replay counts nothing twice.
+    The state holds one row per order, however many items it has: its first day and status, and its sums so far. The
+    batch that brings an order counts all of those, and each later one only its own items. A ledger, which the job
+    only appends to, shows what is still waiting. It and the summary note their last batch, so a replay counts nothing.
     """
-    orders = loading.valid_records(raw_orders, ORDERS)
-    items = loading.valid_records(raw_items, ITEMS)
-    ledger = store[ORDER_LEDGER].create(_order_days(orders).join(sales.order_sums(items), "order_id").schema)
+    orders = sales.purchase_calendar(loading.valid_records(raw_orders, ORDERS))
+    items = loading.valid_records(raw_items, ITEMS).select("order_id", "price", "freight_value")
+    placed = F.struct(F.current_timestamp().alias("batch_time"), "line_no", *sales.SUMMARY_KEYS).alias("placed")
+    arrivals = orders.select("order_id", placed).unionByName(items, allowMissingColumns=True)
+    ever = arrivals.groupBy("order_id").agg(F.struct(F.min("placed").alias("placed"), *_order_sums()).alias("ever"))
+    both = arrivals.unionByName(ever, allowMissingColumns=True)
+
+    no_states = _order_states(small_frame(store.spark, [], both.schema))
+    ledger = store[ORDER_LEDGER].create(_ledger_entries(no_states).schema)
     summary = store[STREAMED_SUMMARY].create(sales.with_summary_figures(sales.daily_sums(ledger.read([]))).schema)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         if ledger.version().notes.get(LAST_BATCH, -1) >= batch_no:
             return
-        days, sums = _order_days(batch.where("price IS NULL")), sales.order_sums(batch.where("price IS NOT NULL"))
-        states = materialize(_order_states(ledger.matching(batch, "order_id"), days, sums))
+        states = materialize(_order_states(batch))
         if summary.version().notes.get(LAST_BATCH, -1) < batch_no:
             due = states.where("order_status IS NOT NULL AND due.order_count > 0").select(*sales.SUMMARY_KEYS, "due.*")
             totals = add_up(summary.read(), sales.daily_sums(due), sales.SUMMARY_KEYS)
             summary.replace(sales.with_summary_figures(totals), {LAST_BATCH: batch_no})
-        news = states.where("NOT known").withColumn("fresh", F.expr("if(order_status IS NULL, fresh, NULL)"))
-        entries = news.select("order_id", *sales.SUMMARY_KEYS, "fresh.*")
-        ledger.append(entries.sortWithinPartitions("order_id"), {LAST_BATCH: batch_no})
+        ledger.append(_ledger_entries(states), {LAST_BATCH: batch_no})
 
-    both = orders.unionByName(items, allowMissingColumns=True)
-    return start_batches(both, store, STREAMED_SUMMARY, merge, every)
+    return start_stateful(both, store, STREAMED_SUMMARY, merge, every)
 
 
 def streamed_sales_summary(store: Store) -> DataFrame:
@@ -79,19 +87,24 @@ def waiting_items(store: Store) -> DataFrame:
     return waiting.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in sales.ITEM_SUMS))
 
 
-def _order_states(stored: DataFrame, days: DataFrame, sums: DataFrame) -> DataFrame:
-    """Per order: its first day and status, whether it was ``known`` before, its ``fresh`` sums and all not counted."""
-    arrived = days.unionByName(sums, allowMissingColumns=True).withColumn("is_new", F.lit(True))
-    entries = stored.withColumn("is_new", F.lit(False)).unionByName(arrived)
-    states = entries.groupBy("order_id").agg(
-        *(F.expr(f"min_by({name}, if(order_status IS NULL, NULL, is_new)) AS {name}") for name in sales.SUMMARY_KEYS),
-        F.expr("bool_or(order_status IS NOT NULL AND NOT is_new) AS known"),
-        F.struct(*(F.expr(f"sum({name}) FILTER (WHERE is_new) AS {name}") for name in sales.ITEM_SUMS)).alias("fresh"),
-        F.struct(*(F.sum(name).alias(name) for name in sales.ITEM_SUMS)).alias("due"),
+def _order_sums() -> list[Column]:
+    """Aggregates of an order's arrivals: the number of its own ``records``, and the ``sums`` of its items."""
+    sums = "struct(count(price) AS order_count, sum(price) AS revenue, sum(freight_value) AS freight) AS sums"
+    return [F.count("placed").alias("records"), F.expr(sums)]
+
+
+def _order_states(batch: DataFrame) -> DataFrame:
+    """Per order: its first day and status, whether it was ``known`` before, its ``fresh`` sums and all that are due."""
+    return batch.groupBy("order_id").agg(F.max("ever").alias("ever"), *_order_sums()).selectExpr(
+        "order_id",
+        *(f"ever.placed.{name}" for name in sales.SUMMARY_KEYS),
+        "ever.records > records AS known",
+        "sums AS fresh",
+        "if(ever.records > records, sums, ever.sums) AS due",
     )
-    return states.withColumn("due", F.expr("if(known, fresh, due)"))
 
 
-def _order_days(valid_orders: DataFrame) -> DataFrame:
-    by_order = sales.purchase_calendar(valid_orders).groupBy("order_id")
-    return by_order.agg(*(F.min_by(name, "line_no").alias(name) for name in sales.SUMMARY_KEYS))
+def _ledger_entries(states: DataFrame) -> DataFrame:
+    """A row for each order that has just come, and one for the sums that came without theirs."""
+    news = states.where("NOT known").withColumn("fresh", F.expr("if(order_status IS NULL, fresh, NULL)"))
+    return news.select("order_id", *sales.SUMMARY_KEYS, "fresh.*")

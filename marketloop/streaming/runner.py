@@ -18,6 +18,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def progress_folder(store: Store, job: str) -> str:
+    """Where a job keeps its checkpoint."""
+    return f"{store.folder}/_progress/{job}"
+
+
 def writer(stream: DataFrame, store: Store, job: str, every: str | None) -> DataStreamWriter:
     """A writer whose progress is kept in the store, beside the tables that it describes.
 
@@ -25,11 +30,16 @@ def writer(stream: DataFrame, store: Store, job: str, every: str | None) -> Data
     arrived and stops; the next start carries on from there.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{store.folder}/_progress/{job}").trigger(**trigger)
+    return stream.writeStream.option("checkpointLocation", progress_folder(store, job)).trigger(**trigger)
 
 
 def start_batches(
-    stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame, int], object], every: str | None
+    stream: DataFrame,
+    store: Store,
+    job: str,
+    apply: Callable[[DataFrame, int], object],
+    every: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its number. Spark replays an unfinished batch, so that must be harmless."""
 
@@ -37,4 +47,4 @@ def start_batches(
         with scratch_scope(store.spark):
             apply(batch, batch_no)
 
-    return writer(stream, store, job, every).foreachBatch(apply_in_scope).start()
+    return writer(stream, store, job, every).outputMode(output_mode).foreachBatch(apply_in_scope).start()
