@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloop import schemas
 from marketloop.operators import loading
 from marketloop.queries.inputs import Inputs
-from marketloop.sources.csv_files import read_records, write_csv
+from marketloop.sources.csv_files import SPLIT_BYTES, find_csv, read_records, write_csv
 from marketloop.sources.scratch import scratch_folder
 from marketloop.sources.store import Store, row_counts
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the reviews as CSV and read them back, to show that free text survives. Null comes back as ''."""
+    """Export the reviews as CSV and read them back, to show that free text survives. Null comes back as ''.
+
+    Where the files are fewer than the cores, each is cut at its record borders and read by several tasks.
+    """
     folder = scratch_folder(spark, "reviews")
     write_csv(Inputs(spark, data_dir)["raw_reviews"], folder)
-    return read_records(spark, folder).fillna("")
+    per_core = sum(file.size for file in find_csv(spark, folder)) // spark.sparkContext.defaultParallelism
+    return read_records(spark, folder, split_bytes=min(per_core + 1, SPLIT_BYTES)).fillna("")
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from marketloop.operators.ordering import number_rows
 from marketloop.session import side_by_side
 from marketloop.sources import files
+from marketloop.sources.csv_ranges import split_records
 from marketloop.sources.datasets import as_struct, small_frame
 
 # Quotes are doubled, a backslash is an ordinary character and white space belongs to the cell.
@@ -32,6 +33,8 @@ MISSING_VALUES = ("", "None")
 # The header lines of up to this many files are read without starting a job.
 FEW_FILES = 256
 
+SPLIT_BYTES = 32 << 20
+
 
 def write_csv(rows: DataFrame, folder: str, null_text: str = "", time_format: str = EXACT_TIME_FORMAT) -> int:
     """Write rows to a new folder, a header in each file and times in UTC, and return their number."""
@@ -41,27 +44,32 @@ def write_csv(rows: DataFrame, folder: str, null_text: str = "", time_format: st
     return written.get["rows"]
 
 
-def find_csv(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+def find_csv(spark: SparkSession, folder: str, prefix: str = "") -> list[files.Status]:
     """The CSV files of a dataset: ``<folder>/<prefix>*.csv``, or else ``<folder>/<prefix>/*.csv``."""
     start = files.literal_pattern(f"{folder}/{prefix}")
-    return files.matching(spark, f"{start}*.csv") or files.matching(spark, f"{start}/*.csv")
+    return files.statuses(spark, f"{start}*.csv") or files.statuses(spark, f"{start}/*.csv")
 
 
-def read_csv(spark: SparkSession, folder: str, prefix: str = "", multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, prefix: str = "", multiline: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Read a dataset's files as text columns, bound by name.
 
-    An unquoted empty cell is null and a quoted one is ''. Files that may hold quoted line breaks cannot be
-    split; ``multiline=False`` lets several tasks share one large file.
+    An unquoted empty cell is null and a quoted one is ''. A file of more than ``split_bytes`` is shared by one task per
+    such range, with the same rows; :mod:`marketloop.sources.csv_ranges` finds their borders in a first pass over it.
+    If no cell spans lines, ``multiline=False`` saves that pass.
     """
-    return _read_placed(spark, folder, prefix, multiline).drop("_place")
+    return _read_placed(spark, folder, prefix, multiline, split_bytes).drop("_place")
 
 
-def read_records(spark: SparkSession, folder: str, prefix: str = "", multiline: bool = True) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, prefix: str = "", multiline: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """:func:`read_csv` with a ``line_no`` that orders the records.
 
     Files that carry no such column are numbered by file name and place in the file.
     """
-    cells = _read_placed(spark, folder, prefix, multiline)
+    cells = _read_placed(spark, folder, prefix, multiline, split_bytes)
     if "line_no" in cells.columns:
         return cells.withColumn("line_no", F.col("line_no").cast("bigint")).drop("_place")
     return number_rows(cells, ["_place"], "line_no").drop("_place")
@@ -72,15 +80,24 @@ def read_typed(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return read_csv(spark, folder).select([_typed(field) for field in as_struct(schema)])
 
 
-def _read_placed(spark: SparkSession, folder: str, prefix: str, multiline: bool) -> DataFrame:
+def _read_placed(spark: SparkSession, folder: str, prefix: str, multiline: bool, split_bytes: int) -> DataFrame:
     """Spark would apply one file's column order to all, so each distinct header line gets its own scan."""
-    by_header = defaultdict(list)
-    for path, header in _headers(spark, find_csv(spark, folder, prefix)):
+    found, by_header = {file.path: file for file in find_csv(spark, folder, prefix)}, defaultdict(list)
+    for path, header in _headers(spark, list(found)):
         if header:
             by_header[header.removeprefix("\ufeff")].append(path)
     if not by_header:
         raise FileNotFoundError(f"No headed CSV file matches {folder}/{prefix}*.csv")
-    scans = (_scan(spark, header, group, multiline) for header, group in by_header.items())
+
+    scans = []
+    for header, paths in by_header.items():
+        large = [found[path] for path in paths if found[path].size > split_bytes]
+        if large and multiline and header.endswith("\n"):
+            records, refused = split_records(spark, large, header, split_bytes)
+            scans.append(_parsed(records, header))
+            paths = [path for path in paths if found[path].size <= split_bytes or path in refused]
+        if paths:
+            scans.append(_scan(spark, header, paths, multiline))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
@@ -99,10 +116,21 @@ def _headers(spark: SparkSession, paths: Sequence[str]) -> Iterable[tuple[str, s
     return listing.select("path", header("path")).collect()
 
 
+def _columns(header: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in next(csv.reader([header.rstrip("\r\n")]))])
+
+
+def _parsed(records: DataFrame, header: str) -> DataFrame:
+    """Each record is given a first cell to spare, as the parser treats the beginning of its input specially."""
+    options = {name: str(value) for name, value in {**DIALECT, **LOSSLESS_READING, "header": False}.items()}
+    cells = F.from_csv(F.expr("'0,' || string(record)"), _columns(f"_spare,{header}").toDDL(), options)
+    place = F.expr("struct(uri AS file_path, start AS file_block_start, 0L AS record) AS _place")
+    return records.select(cells.alias("cells"), place).select("cells.*", "_place").drop("_spare")
+
+
 def _scan(spark: SparkSession, header: str, paths: Sequence[str], multiline: bool) -> DataFrame:
     names = header.rstrip("\r\n")
-    schema = StructType([StructField(name, StringType()) for name in next(csv.reader([names]))])
-    reader = spark.read.schema(schema).options(**DIALECT, **LOSSLESS_READING)
+    reader = spark.read.schema(_columns(header)).options(**DIALECT, **LOSSLESS_READING)
     if multiline:
         reader = reader.options(multiLine=True, lineSep=header[len(names) :] or "\n")
     place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS record)"
