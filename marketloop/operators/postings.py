@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marketloop.functions.text import tokens
+from marketloop.functions.text import or_default, tokens
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.spreading import spread
 from marketloop.sources.scratch import materialize_measured
@@ -27,6 +27,25 @@ def term_counts(documents: DataFrame) -> DataFrame:
     return postings.selectExpr("term", "id", "bigint(tf) AS tf", "bigint(doc_length) AS doc_length")
 
 
+def term_places(documents: DataFrame) -> DataFrame:
+    """:func:`term_counts` with each posting's ``places``: the term's ``position`` and the word ``following`` there.
+
+    A gap stands between title and content, so that no word of one follows a word of the other.
+    """
+    title, content = (tokens(or_default(name)) for name in ("title", "content"))
+    words = documents.select("id", F.concat(title, F.array(F.lit(None)), content).alias("words"))
+    entry = "struct(word AS term, struct(i AS position, get(words, i + 1) AS following) AS place)"
+    placed = words.selectExpr("id", f"sort_array(transform(words, (word, i) -> {entry})) AS placed")
+    run_ends = "array_compact(transform(placed, (x, i) -> if(x.term <=> get(placed, i + 1).term, NULL, i))) AS run_ends"
+    before = "nvl(get(run_ends, i - 1), -1)"
+    runs = f"transform(run_ends, (last, i) -> slice(placed, {before} + 2, last - {before})) AS runs"
+    grouped = placed.selectExpr("*", run_ends).selectExpr("id", "size(placed) - 1L AS doc_length", runs)
+    postings = grouped.selectExpr("id", "doc_length", "explode_outer(runs) AS run").where("run[0].term IS NOT NULL")
+    return postings.selectExpr(
+        "run[0].term AS term", "id", "bigint(size(run)) AS tf", "doc_length", "run.place AS places"
+    )
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """Postings, the vocabulary (``term``, ``df``, ``total_tf``) and the two corpus figures that BM25 needs."""

@@ -9,15 +9,15 @@ its own term, and checks the commoner terms within each of them.
 A rare term's probe is cheap. A common term's probe mentions nothing but other common terms, so very many
 questions share it, and it is worked out once for all of them.
 
-Listing the commoner terms of every term would be quadratic in a question's length. The terms of a long
-question therefore form one probe together, and are added up per document.
+Listing the commoner terms of every term is quadratic in a question's length, and long questions have few probes in
+common. Those are left to :mod:`marketloop.operators.block_search`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.functions.text import tokens
@@ -29,8 +29,8 @@ from marketloop.sources.scratch import materialize, materialize_measured
 WHOLE_QUESTION = "PARTITION BY call_id"
 UP_TO_TERM = "PARTITION BY call_id ORDER BY df DESC, term"
 
-# Up to this many of a question's terms are each a probe of their own. Results do not depend on it.
-SINGLE_TERMS = 32
+# A question with more distinct terms than this is long.
+SHORT_TERMS = 16
 
 # Up to this many asked terms become a filter on the scan, which then skips most of a sorted index.
 MAX_PUSHED_TERMS = 500
@@ -43,10 +43,14 @@ MAX_BROADCAST_BYTES = 32 << 20
 POSTINGS_PER_SLICE = 20_000
 
 
-def asked_terms(index: SearchIndex, questions: DataFrame) -> DataFrame:
-    """One row per ``call_id`` and distinct ``term`` of its question that the index knows, with the term's ``df``."""
-    terms = questions.select("call_id", F.explode_outer(F.array_distinct(tokens("question"))).alias("term"))
-    return materialize(lookup_join(terms, index.vocabulary.select("term", "df"), "term"))
+def asked_terms(index: SearchIndex, questions: DataFrame, terms: Column | None = None) -> DataFrame:
+    """One row per ``call_id`` and distinct ``term`` of its question that the index knows, with the term's ``df``.
+
+    The rows also tell whether the question ``is_long``. Its ``terms`` are by default its tokens.
+    """
+    listed = questions.withColumn("terms", F.array_distinct(tokens("question") if terms is None else terms))
+    each = listed.selectExpr("call_id", f"size(terms) > {SHORT_TERMS} AS is_long", "explode_outer(terms) AS term")
+    return materialize(lookup_join(each, index.vocabulary.select("term", "df"), "term"))
 
 
 def asked_postings(index: SearchIndex, asked: DataFrame) -> DataFrame:
@@ -70,47 +74,31 @@ class Probes:
     size_in_bytes: int
 
     @classmethod
-    def of(cls, asked: DataFrame, share_commonest: bool = False) -> Probes:
+    def of(cls, asked: DataFrame) -> Probes:
         """The probes of :func:`asked_terms`, which may have three more columns that prune them.
 
         A term that is ``dispensable`` gets no probe, but stays a commoner term of the others; that must hold for
         the commonest terms only. A document is of use only if it can reach the question's ``bar``, where each
         term adds its ``best`` weight at most. A shared probe needs no more than any of its questions does.
-        With ``share_commonest``, a long question's commonest terms stay probes of their own, as in a short one,
-        and the others form runs of doubling length.
         """
         unpruned = {"dispensable": F.lit(False), "bar": F.lit(0.0), "best": F.lit(0.0)}
         complete = asked.select("*", *(unpruned[name].alias(name) for name in unpruned if name not in asked.columns))
-        placed = complete.selectExpr(
+        lined = complete.selectExpr(
             "*",
-            f"row_number() OVER ({UP_TO_TERM}) AS place",
-            f"count(*) OVER ({WHOLE_QUESTION}) AS places",
+            f"collect_list(term) OVER ({UP_TO_TERM} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS commoner",
             f"bar - (sum(best) OVER ({UP_TO_TERM}) - best) AS needed",
-        )
-        single = F.when(F.col("place" if share_commonest else "places") <= SINGLE_TERMS, -F.col("place"))
-        run = single.otherwise(F.ceil(F.log2("place")) if share_commonest else 0)
-        runs = placed.groupBy("call_id", "dispensable", run).agg(
-            F.expr("sort_array(collect_list(struct(term, df, best))) AS own"),
-            F.expr("min(place) AS opening"),
-            F.expr("max(needed) AS needed"),
-            F.expr("sum(best) AS reach"),
-            F.expr("sum(df) AS postings"),
-        )
-        earlier = f"{WHOLE_QUESTION} ORDER BY opening ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        commoner = F.expr(f"flatten(collect_list(own.term) OVER ({earlier}))")
-        lined = runs.withColumn("commoner", commoner).where("NOT dispensable")
-        probe = "unhex(sha1(concat_ws(' ', commoner, '|', own.term))) AS probe"
-        uses = materialize(lined.selectExpr("call_id", probe, "own", "commoner", "needed", "reach", "postings"))
-        alike = (F.first(name).alias(name) for name in ("own", "commoner", "reach", "postings"))
+        ).where("NOT dispensable")
+        probe = "unhex(sha1(concat_ws(' ', commoner, term))) AS probe"
+        uses = materialize(lined.selectExpr("call_id", probe, "term", "df", "commoner", "needed"))
+        alike = (F.first(name).alias(name) for name in ("term", "df", "commoner"))
         shared = uses.groupBy("probe").agg(F.min("needed").alias("needed"), *alike)
-        row_bytes = "128 * size(own) + 16 * size(commoner) + octet_length(concat_ws('', commoner, own.term))"
-        distinct, seen = materialize_measured(shared, postings=F.sum("postings"), size=F.expr(f"sum({row_bytes})"))
+        row_bytes = "128 + 16 * size(commoner) + octet_length(concat_ws('', commoner, term))"
+        distinct, seen = materialize_measured(shared, postings=F.sum("df"), size=F.expr(f"sum({row_bytes})"))
         return cls(distinct, uses.select("call_id", "probe"), seen["postings"] or 0, seen["size"] or 0)
 
     def meet(self, postings: DataFrame) -> DataFrame:
         """Pair each of the :func:`asked_postings` with every ``probe`` of its term, and the weight ``needed`` there."""
-        own = self.distinct.selectExpr("probe", "needed", "reach", "inline(own)")
-        terms = own.selectExpr("probe", "term", "df", "needed - (reach - best) AS needed")
+        terms = self.distinct.select("probe", "term", "df", "needed")
         if self.size_in_bytes <= MAX_BROADCAST_BYTES:
             return postings.join(F.broadcast(terms.drop("df")), "term")
         last_slice = f"df DIV {POSTINGS_PER_SLICE}"
@@ -119,17 +107,15 @@ class Probes:
         # Spark's size estimate ignores the explode, so without the hint it might broadcast all the slices.
         return sliced.join(per_slice.hint("merge"), ["term", "slice"]).drop("slice")
 
-    def describe(self, candidates: DataFrame, documents: DataFrame, condition: str) -> DataFrame:
+    def describe(self, candidates: DataFrame, documents: DataFrame) -> DataFrame:
         """Add to pairs of ``probe`` and ``id`` the probe's ``commoner`` terms and the document's columns.
 
-        Only pairs that meet ``condition`` are looked up. It may use ``commoner`` and the weight ``needed`` from the
-        probe's own terms. While the probes are small, their term lists are broadcast and never shuffled.
+        While the probes are small, their term lists are broadcast and never shuffled.
         """
-        details = self.distinct.select("probe", "commoner", "needed")
+        details = self.distinct.select("probe", "commoner")
         if self.size_in_bytes > MAX_BROADCAST_BYTES:
-            return lookup_join(candidates.join(details, "probe").where(condition), documents, "id")
-        promising = candidates.join(F.broadcast(details), "probe").where(condition).select(candidates.columns)
-        return lookup_join(promising, documents, "id").join(F.broadcast(details), "probe")
+            return lookup_join(candidates.join(details, "probe"), documents, "id")
+        return lookup_join(candidates, documents, "id").join(F.broadcast(details), "probe")
 
     def share_out(self, per_probe: DataFrame) -> DataFrame:
         """Each probe's rows for every question that uses it, partitioned by question for the steps that follow."""

@@ -1,60 +1,57 @@
 """Keyword search for a whole table of questions.
 
-Relevance is BM25 (Robertson and Zaragoza, 2009). Questions share their work through
-:mod:`marketloop.operators.probes`, and score bounds prune it as in MaxScore (Turtle and Flood, 1995).
+Relevance is BM25 (Robertson and Zaragoza, 2009). Short questions share their work through
+:mod:`marketloop.operators.probes`, and score bounds prune it as in MaxScore (Turtle and Flood, 1995). Long ones need
+the tighter bounds of :mod:`marketloop.operators.block_search`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloop.operators.block_search import SCOUTED_PER_HIT, block_hits
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import top_per_group
 from marketloop.operators.postings import SearchIndex
 from marketloop.operators.probes import UP_TO_TERM, WHOLE_QUESTION, Probes, asked_postings, asked_terms
+from marketloop.operators.ranking import TIE_MARGIN, ranked
+from marketloop.session import side_by_side
 from marketloop.sources.scratch import materialize
 
 BM25_K1 = 1.2
 BM25_B = 0.75
 HITS_PER_QUESTION = 10
 
-# Relevance is compared at this many decimals, so that the order of additions cannot change a rank.
-RANK_DECIMALS = 6
-
-# A document this little below a bound may still tie with it after rounding.
-TIE_MARGIN = f"2E-{RANK_DECIMALS}"
-
 # A scouting pass pays off once the probes would meet more postings than this share of the corpus's tokens.
 SCOUTING_FROM = 1.0
 
-# Scouting looks under the terms that carry this share of a question's inverse document frequency, and scores
-# this many of a probe's documents in full for each hit that is wanted.
+# Scouting looks under the terms that carry this share of a question's inverse document frequency.
 SCOUTED_SHARE = 0.4
-SCOUTED_PER_HIT = 3
+
+# The approximate search must find this share of the exact hits of this many questions. Nine in ten over all questions
+# then lie more than four standard errors below what was measured.
+AUDITED_RECALL = 0.95
+AUDITED_QUESTIONS = 400
 
 
 def top_hits(
-    index: SearchIndex, questions: DataFrame, limit: int = HITS_PER_QUESTION, among: DataFrame | None = None
+    index: SearchIndex,
+    questions: DataFrame,
+    limit: int = HITS_PER_QUESTION,
+    among: DataFrame | None = None,
+    terms: Column | None = None,
 ) -> DataFrame:
     """Exactly the most relevant documents per question: ``call_id``, ``hit_rank``, ``id`` and ``relevance``.
 
-    ``among`` restricts the hits to its ids, while term weights still come from the whole corpus. The hits
-    are written down, so that a later join knows when they are few and need not shuffle the corpus for them.
-
-    Pruning starts from what single terms assure. If much work remains, the rarest terms are scouted first for a
-    higher bar, which changes the work but not the hits.
+    ``among`` restricts the hits to its ids, while term weights still come from the whole corpus. ``terms`` are asked
+    in place of the question's tokens. The hits are written down, so that a later join knows when they are few and
+    need not shuffle the corpus for them.
     """
-    asked = asked_terms(index, questions)
-    weights = materialize(_term_weights(index, asked, among))
-    bounded = lookup_join(asked, _term_bounds(weights, limit), "term")
-    unscouted = bounded.withColumn("scouted", F.lit(0.0))
-    probes = Probes.of(_pruned(unscouted))
-    if probes.postings_met > SCOUTING_FROM * index.document_count * index.mean_length:
-        first_hits = _best_hits(weights, _rarest_probes(index, asked, limit, SCOUTED_SHARE), limit, scouting=True)
-        last_hits = first_hits.where(f"hit_rank = {limit}").selectExpr("call_id", "relevance AS scouted")
-        probes = Probes.of(_pruned(bounded.join(last_hits, "call_id", "left")))
-    return _best_hits(weights, probes, limit)
+    asked = asked_terms(index, questions, terms)
+    return _by_length(index, asked, limit, among, lambda short: _exact_hits(index, short, limit, among))
 
 
 def approximate_hits(
@@ -62,30 +59,26 @@ def approximate_hits(
 ) -> DataFrame:
     """Nearly the best documents per question, as many as :func:`top_hits` gives and with their true relevance.
 
-    Documents are looked for only under the rarest terms, which together carry ``share`` of the question's
-    inverse document frequency. The other terms still count towards the documents found. The rule is the same at
-    every size and needs only the vocabulary, so no score bounds are worked out and nothing is scouted.
+    A short question's documents are looked for only under its rarest terms, which together carry ``share`` of its
+    inverse document frequency, or more if :func:`audited_share` finds that too little. The other terms still count
+    towards the documents found. No few terms decide a long question, so those get their exact hits.
     """
-    asked = asked_terms(index, questions)
-    return _best_hits(_term_weights(index, asked, None), _rarest_probes(index, asked, limit, share), limit)
 
+    def under_rarest_terms(short: DataFrame) -> DataFrame:
+        probes = _rarest_probes(index, short, limit, max(share, audited_share(index, short, limit)))
+        return _best_hits(term_weights(index, short), probes, limit)
 
-def facet_counts(index: SearchIndex, questions: DataFrame, documents: DataFrame, facet: str = "category") -> DataFrame:
-    """For each question, how many documents of each ``facet`` value hold any of its terms.
+    return _by_length(index, asked_terms(index, questions), limit, None, under_rarest_terms)
 
-    A document is counted by the probe of the commonest asked term that it holds, so the counts add up. Most
-    other probes can tell from the document's one commonest term that it is not theirs, before any shuffle.
-    """
-    asked = asked_terms(index, questions)
-    postings = materialize(asked_postings(index, asked).select("term", "df", "id"))
-    probes = Probes.of(asked, share_commonest=True)
-    summary = F.collect_list("term").alias("held"), F.max_by("term", "df").alias("commonest")
-    held = materialize(postings.groupBy("id").agg(*summary).join(documents.select("id", facet), "id"))
-    candidates = probes.meet(postings.join(held.select("id", "commonest"), "id")).select("probe", "id", "commonest")
-    unsettled = probes.describe(candidates, held.drop("commonest"), "NOT array_contains(commoner, commonest)")
-    found = unsettled.where("NOT arrays_overlap(held, commoner)")
-    per_probe = found.select("probe", "id", facet).distinct().groupBy("probe", facet).count()
-    return probes.share_out(per_probe).groupBy("call_id", facet).agg(F.sum("count").alias("doc_count"))
+
+def audited_share(index: SearchIndex, asked: DataFrame, limit: int) -> float:
+    """The least share of rarest terms under which enough of the exact hits of a sample of questions are found."""
+    drawn = asked.select("call_id").distinct().orderBy(F.xxhash64("call_id")).limit(AUDITED_QUESTIONS)
+    sample = materialize(_with_onset(index, asked.join(drawn, "call_id", "left_semi"), limit))
+    wanted = _exact_hits(index, sample, limit, None).join(sample, "call_id")
+    held = wanted.join(asked_postings(index, sample).select("term", "id"), ["term", "id"])
+    onsets = held.groupBy("call_id", "id").agg(F.min("onset").alias("onset"))
+    return onsets.selectExpr(f"percentile_disc({AUDITED_RECALL}) WITHIN GROUP (ORDER BY onset)").first()[0] or 0.0
 
 
 def idf_sql(index: SearchIndex) -> str:
@@ -93,7 +86,7 @@ def idf_sql(index: SearchIndex) -> str:
     return f"ln(1 + ({index.document_count}D - df + 0.5D) / (df + 0.5D))"
 
 
-def _term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None) -> DataFrame:
+def term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """What each asked term adds to the relevance of each document that holds it."""
     postings = asked_postings(index, asked)
     if among is not None:
@@ -103,6 +96,35 @@ def _term_weights(index: SearchIndex, asked: DataFrame, among: DataFrame | None)
     return postings.selectExpr("term", "df", "id", weight)
 
 
+def _by_length(
+    index: SearchIndex,
+    asked: DataFrame,
+    limit: int,
+    among: DataFrame | None,
+    search_short: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The hits of the short questions, together with the exact ones of the long questions."""
+
+    def search_long(long: DataFrame) -> DataFrame | None:
+        return None if long.isEmpty() else block_hits(term_weights(index, long, among), long, limit).hits
+
+    steps = [lambda: search_short(asked.where("NOT is_long")), lambda: search_long(asked.where("is_long"))]
+    short_hits, long_hits = side_by_side(asked.sparkSession, lambda step: step(), steps)
+    return short_hits if long_hits is None else short_hits.union(long_hits)
+
+
+def _exact_hits(index: SearchIndex, asked: DataFrame, limit: int, among: DataFrame | None) -> DataFrame:
+    """Prune by what single terms assure. If much work remains, scout the rarest terms first for a higher bar."""
+    weights = materialize(term_weights(index, asked, among))
+    bounded = lookup_join(asked, _term_bounds(weights, limit), "term")
+    probes = Probes.of(_pruned(bounded.withColumn("scouted", F.lit(0.0))))
+    if probes.postings_met > SCOUTING_FROM * index.document_count * index.mean_length:
+        first_hits = _best_hits(weights, _rarest_probes(index, asked, limit, SCOUTED_SHARE), limit, scouting=True)
+        last_hits = first_hits.where(f"hit_rank = {limit}").selectExpr("call_id", "relevance AS scouted")
+        probes = Probes.of(_pruned(bounded.join(last_hits, "call_id", "left")))
+    return _best_hits(weights, probes, limit)
+
+
 def _term_bounds(weights: DataFrame, limit: int) -> DataFrame:
     """Each term's ``best`` weight, and the relevance that it alone has ``assured`` for a full list of hits."""
     heaviest = top_per_group(weights, "term", [F.desc("weight")], limit).groupBy("term")
@@ -118,12 +140,16 @@ def _pruned(bounded: DataFrame) -> DataFrame:
     return bounded.selectExpr("*", f"{bar} AS bar", f"sum(best) OVER ({UP_TO_TERM}) < {bar} AS dispensable")
 
 
+def _with_onset(index: SearchIndex, asked: DataFrame, limit: int) -> DataFrame:
+    """Add each term's ``onset``: the share of its question that the rarer terms carry, or 0 if none can fill a list."""
+    idf = idf_sql(index)
+    rarer = f"1 - sum({idf}) OVER ({UP_TO_TERM}) / sum({idf}) OVER ({WHOLE_QUESTION})"
+    return asked.withColumn("onset", F.expr(f"if(lead(df, 1, 0) OVER ({UP_TO_TERM}) >= {limit}, round({rarer}, 9), 0)"))
+
+
 def _rarest_probes(index: SearchIndex, asked: DataFrame, limit: int, share: float) -> Probes:
     """Probes for the rarest terms, until they carry ``share`` of the question and one of them can fill its list."""
-    idf = idf_sql(index)
-    outweighed = f"sum({idf}) OVER ({UP_TO_TERM}) <= {1 - share!r}D * sum({idf}) OVER ({WHOLE_QUESTION})"
-    filled = f"lead(df, 1, 0) OVER ({UP_TO_TERM}) >= {limit}"
-    return Probes.of(asked.selectExpr("*", f"{outweighed} AND {filled} AS dispensable"))
+    return Probes.of(_with_onset(index, asked, limit).withColumn("dispensable", F.col("onset") > share))
 
 
 def _best_hits(weights: DataFrame, probes: Probes, limit: int, scouting: bool = False) -> DataFrame:
@@ -131,21 +157,16 @@ def _best_hits(weights: DataFrame, probes: Probes, limit: int, scouting: bool =
 
     A document is scored in full by the probe of the rarest asked term that it holds, and too low by any
     other. So if it misses that probe's best ``limit``, it cannot be among the question's either. Commoner terms
-    are looked up only for the documents whose other terms give them a chance, and when ``scouting`` only for
-    those that lead by them.
+    are looked up only for the documents whose own term gives them a chance, and when ``scouting`` only for
+    those that lead by it.
     """
     commonest_first = "transform(sort_array(collect_list(struct(df, term, weight)), false), x -> (x.term, x.weight))"
     held = weights.groupBy("id").agg(F.expr(f"map_from_entries({commonest_first}) AS held"))
-    own = probes.meet(weights).where("weight >= needed").groupBy("probe", "id").agg(F.sum("weight").alias("weight"))
+    own = probes.meet(weights).where("weight >= needed").select("probe", "id", "weight")
     if scouting:
         own = top_per_group(own, "probe", [F.desc("weight"), "id"], SCOUTED_PER_HIT * limit).drop("position")
     relevance = "aggregate(array_intersect(map_keys(held), commoner), weight, (total, term) -> total + held[term])"
-    scored = probes.describe(own, held, "weight >= needed").withColumn("relevance", F.expr(relevance))
-    per_probe = _ranked(scored, "probe", limit)
+    scored = probes.describe(own, held).withColumn("relevance", F.expr(relevance))
+    per_probe = ranked(scored, "probe", limit)
     offers = probes.share_out(per_probe).groupBy("call_id", "id").agg(F.max("relevance").alias("relevance"))
-    return materialize(_ranked(offers, "call_id", limit))
-
-
-def _ranked(scored: DataFrame, group: str, limit: int) -> DataFrame:
-    order = [F.round("relevance", RANK_DECIMALS).desc(), "id"]
-    return top_per_group(scored, group, order, limit, "hit_rank").select(group, "hit_rank", "id", "relevance")
+    return materialize(ranked(offers, "call_id", limit))

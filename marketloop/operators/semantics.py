@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.postings import SearchIndex
 from marketloop.operators.probes import asked_terms
-from marketloop.operators.retrieval import RANK_DECIMALS, idf_sql
+from marketloop.operators.ranking import RANK_DECIMALS
+from marketloop.operators.retrieval import idf_sql
 from marketloop.sources.scratch import materialize
 
 # A term in a single document says nothing about which words belong together.

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.operators import corpus
-from marketloop.operators.postings import SearchIndex, term_counts
+from marketloop.operators.postings import SearchIndex, term_counts, term_places
 from marketloop.operators.spreading import spread
+from marketloop.plans import freshness
+from marketloop.sources.bucketed import ROWS_PER_BUCKET, Buckets
 from marketloop.sources.csv_files import read_records
 from marketloop.sources.datasets import small_frame
 from marketloop.sources.keyed import KeyedTable
@@ -60,6 +62,13 @@ def index_markdown(store: Store, folder: str, name: str = FILE_DOCUMENTS) -> Dat
     return documents.read()
 
 
+def bucket_documents(
+    store: Store, documents: DataFrame, name: str = CORPUS, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> Buckets:
+    """Store a corpus for serving, as ``<name>_buckets``: the texts of some hits are then read without the others."""
+    return Buckets.write(store[f"{name}_buckets"], documents, "id", rows_per_bucket)
+
+
 class StoredIndex:
     """An inverted index that an upload changes without rewriting it.
 
@@ -67,18 +76,27 @@ class StoredIndex:
     and their earlier postings again with ``sign`` -1, so the vocabulary is a running sum over the ledger.
     Each document also has one entry without a term, by which documents are counted even if they have no words.
     Every file is sorted by term, so a search for a few terms reads only their pages.
+
+    With ``positions``, a rebuild also stores where each term stands, which phrases need. They are a column of their
+    own that other searches do not read. An index that has them keeps them through uploads and rebuilds.
     """
 
-    def __init__(self, store: Store, name: str = CORPUS):
-        self.ledger = store[f"{name}_postings"]
-        self.vocabulary = store[f"{name}_vocabulary"]
-        self.statistics = store[f"{name}_statistics"]
+    def __init__(self, store: Store, name: str = CORPUS, positions: bool = False):
+        self.store, self.name, self.positions = store, name, positions
+        self.tables = [f"{name}_{part}" for part in ("postings", "vocabulary", "statistics")]
+        self.ledger, self.vocabulary, self.statistics = (store[table] for table in self.tables)
 
     def rebuild(self, documents: DataFrame) -> SearchIndex:
         """Index exactly these documents, dropping the history of earlier uploads."""
-        self.ledger.replace(self._entries(documents).sortWithinPartitions("term"))
+        self.ledger.replace(self._entries(documents, self.positions).sortWithinPartitions("term"))
         return self._summed()
 
+    def refresh(self) -> SearchIndex:
+        """Rebuild the index from the stored corpus of its name, unless it was built from that as it is now."""
+        inputs = dict.fromkeys(self.tables, freshness.table_states(self.store, self.name))
+        freshness.refresh(self.store, inputs, lambda _: self.rebuild(corpus_table(self.store, self.name).read()))
+        return self.open()
+
     def upload(self, documents: DataFrame) -> SearchIndex:
         """Index new and edited documents, which must have distinct ids."""
         if not self.ledger.exists():
@@ -90,12 +108,14 @@ class StoredIndex:
     def open(self) -> SearchIndex:
         """The index as stored, ready to search."""
         document_count, mean_length = self.statistics.read().first()
-        postings = self._live().where("term IS NOT NULL").select("term", "id", "tf", "doc_length")
+        postings = self._live().where("term IS NOT NULL").drop("upload_no", "sign")
         vocabulary = self.vocabulary.read().where("term IS NOT NULL")
         return SearchIndex(postings, vocabulary, document_count, mean_length, sorted_by_term=True)
 
-    def _entries(self, documents: DataFrame) -> DataFrame:
-        entries = term_counts(spread(documents, "id")).unionByName(documents.select("id"), allowMissingColumns=True)
+    def _entries(self, documents: DataFrame, positions: bool = False) -> DataFrame:
+        positions = positions or (self.ledger.exists() and "places" in self.ledger.read([]).columns)
+        postings = (term_places if positions else term_counts)(spread(documents, "id"))
+        entries = postings.unionByName(documents.select("id"), allowMissingColumns=True)
         return entries.selectExpr("*", f"{self.ledger.version().number + 1}L AS upload_no", "1 AS sign")
 
     def _live(self) -> DataFrame:
@@ -104,7 +124,7 @@ class StoredIndex:
         if len(parts) == 1:
             return added
         withdrawn = self.ledger.read(parts[1:]).where("sign = -1 AND term IS NULL")
-        return added.join(withdrawn, ["id", "upload_no"], "left_anti")
+        return added.join(withdrawn, ["id", "upload_no"], "left_anti").select(added.columns)
 
     def _summed(self) -> SearchIndex:
         def frequencies(entries: DataFrame) -> DataFrame:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloop.operators import assessment, prompts, retrieval, semantics
+from marketloop.operators import assessment, facets, prompts, retrieval, semantics
 from marketloop.operators.corpus import DocumentFilter
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.postings import SearchIndex
+from marketloop.plans.indexing import bucket_documents
 from marketloop.queries.agents import QUESTIONS_SQL
 from marketloop.queries.corpus import CORPUS_SQL, LOW_SCORED_REVIEWS, SEARCH_POSTINGS_SQL
 from marketloop.queries.inputs import Inputs
+from marketloop.session import side_by_side
 from marketloop.sources.scratch import materialize
+from marketloop.sources.store import Store
 
 
 def search_topk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +40,15 @@ def filtered_search(spark: SparkSession, data_dir: str, wanted: DocumentFilter =
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every question, the number of matching documents per category."""
     questions, documents, index = Inputs(spark, data_dir).searchable()
-    return retrieval.facet_counts(index, questions, documents)
+    return facets.facet_counts(index, questions, documents)
 
 
 def search_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every question's hits as the context text for a language model."""
+    """Every question's hits as the context text for a language model, fetched from the buckets that hold them."""
     questions, documents, index = Inputs(spark, data_dir).searchable()
-    contexts = prompts.with_context(questions, retrieval.top_hits(index, questions), documents)
-    return contexts.select("call_id", "hit_count", "context")
+    steps = [lambda: retrieval.top_hits(index, questions), lambda: bucket_documents(Store.temporary(spark), documents)]
+    hits, corpus = side_by_side(spark, lambda step: step(), steps)
+    return prompts.with_context(questions, hits, corpus.holding(hits)).select("call_id", "hit_count", "context")
 
 
 def semantic_rerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketloop.functions.text import is_blank, strip
 from marketloop.operators import corpus, logs
 from marketloop.operators.prompts import with_context
 from marketloop.operators.retrieval import top_hits
 from marketloop.plans.advisor import BLANK_QUESTIONS
 from marketloop.plans.indexing import StoredIndex
+from marketloop.sources.bucketed import Buckets
 from marketloop.sources.keyed import KeyedTable
 from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
 from marketloop.streaming.runner import start_batches
+from marketloop.streaming.state import Insert, start_inserts
 
 REVIEW_CORPUS = "review_corpus"
 CONTEXTS = "question_contexts"
+QUESTION_INSERTS = "question_inserts"
 CONTEXT_SCHEMA = "call_id bigint, question string, hit_count int, context string"
 
 
@@ -40,18 +45,24 @@ def indexed_reviews(store: Store) -> DataFrame:
 
 
 def serve_questions(
-    calls: DataFrame, store: Store, documents: DataFrame, stored: StoredIndex, every: str | None = None
+    calls: DataFrame, store: Store, documents: Buckets, stored: StoredIndex, every: str | None = None
 ) -> StreamingQuery:
     """Append search context for each advisor question to ``question_contexts``, once per ``call_id``.
 
-    The index is a stored one, so a batch only reads the vocabulary, and the postings of the terms that it asks for.
+    A batch reads the vocabulary, the postings of the terms that it asks for and the buckets in which its hits lie;
+    see :func:`marketloop.plans.indexing.bucket_documents`. The calls served are remembered in the stream's state.
     """
-    contexts, index = store[CONTEXTS].create(CONTEXT_SCHEMA), stored.open()
-
-    def serve(batch: DataFrame, _: int) -> None:
-        store[BLANK_QUESTIONS].append_missing(logs.blank_questions(batch), "call_id")
-        new = materialize(contexts.missing(logs.questions(batch).select("call_id", "question"), "call_id"))
-        if not new.isEmpty():
-            contexts.append(with_context(new, top_hits(index, new), documents))
-
-    return start_batches(calls, store, CONTEXTS, serve, every)
+    index = stored.open()
+    store[CONTEXTS].create(CONTEXT_SCHEMA)
+
+    def served(batch: DataFrame) -> DataFrame:
+        new = materialize(logs.questions(batch).select("call_id", "question"))
+        hits = top_hits(index, new)
+        return with_context(new, hits, documents.holding(hits))
+
+    to_advisor, blank = F.col("kind") == "advisor", is_blank(strip("question"))
+    inserts = [
+        Insert(CONTEXTS, "call_id", to_advisor & ~blank, served),
+        Insert(BLANK_QUESTIONS, "call_id", to_advisor & blank, logs.blank_questions),
+    ]
+    return start_inserts(calls, store, QUESTION_INSERTS, inserts, every)

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from marketloop.operators import probes
+from marketloop.operators.block_search import block_hits
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.ordering import first_per_key, top_per_group
 from marketloop.operators.postings import SearchIndex, term_counts
-from marketloop.plans.indexing import StoredIndex, corpus_table
+from marketloop.operators.retrieval import term_weights
+from marketloop.plans.indexing import StoredIndex, bucket_documents, corpus_table
 from marketloop.queries import registry
 from marketloop.session import split_hot_keys
 from marketloop.sources.scratch import materialize
@@ -80,7 +82,7 @@ def test_a_few_terms_are_pushed_into_the_scan_of_a_stored_index(spark, store, no
     assert re.search(r"PushedFilters: .*In\(term, \[lamp,rug\]\)", plan(probes.asked_postings(index, asked)))
 
 
-def test_a_few_hits_are_pushed_into_the_scan_of_a_large_sorted_corpus(spark, store, nothing_is_small):
+def test_a_few_keys_are_pushed_into_the_scan_of_a_large_sorted_table(spark, store, nothing_is_small):
     corpus = corpus_table(store)
     corpus.upsert(records.documents(spark, {"c": "sofa", "a": "lamp", "b": "rug"}).coalesce(1))
     wanted = matching_rows(corpus.read(), 10**9, spark.sql("VALUES 'b', 'b' AS hits(id)"), "id")
@@ -88,6 +90,20 @@ def test_a_few_hits_are_pushed_into_the_scan_of_a_large_sorted_corpus(spark, sto
     assert re.search(r"PushedFilters: .*EqualTo\(id,b\)", plan(wanted)) and wanted.count() == 1
 
 
+def test_the_context_is_read_from_the_buckets_of_the_hits(spark, data_dir, nothing_is_small):
+    planned = plan(registry.by_name()["search_context"](spark, data_dir("sf0.001")))
+    assert re.search(r"corpus_buckets.*PartitionFilters: \[bucket#\d+ IN", planned)
+
+
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_a_lookup_reads_as_much_from_a_large_bucketed_corpus_as_from_a_small_one(spark, store, size):
+    corpus = bucket_documents(store, spark.range(size).selectExpr("id", "id * 2 AS content"), rows_per_bucket=100)
+    hits = spark.sql("VALUES 7, 7, 1500, -1 AS hits(id)")
+    assert corpus.count == size // 100 and corpus.holding(hits).count() < 400
+    assert sorted(hits.join(corpus.holding(hits), "id").collect()) == [(7, 14), (7, 14), (1500, 3000)]
+    assert corpus.holding(hits.limit(0)).count() == 0
+
+
 def test_more_questions_with_common_words_cause_no_more_work_on_those_words(spark):
     index = SearchIndex.of(records.documents(spark, {str(n): f"the item rare{n}" for n in range(500)}))
     asked = probes.asked_terms(index, records.questions(spark, *(f"the item rare{n}" for n in range(500))))
@@ -95,11 +111,11 @@ def test_more_questions_with_common_words_cause_no_more_work_on_those_words(spar
     assert unpruned.meet(probes.asked_postings(index, asked)).count() == unpruned.postings_met == index.postings.count()
 
 
-def test_long_questions_share_their_common_words_and_skip_any_number_of_them(spark):
+def test_any_number_of_common_words_can_be_skipped(spark):
     common = " ".join(f"common{n}" for n in range(64))
     index = SearchIndex.of(records.documents(spark, {str(n): f"{common} rare{n}" for n in range(50)}))
     asked = probes.asked_terms(index, records.questions(spark, *(f"{common} rare{n}" for n in range(50))))
-    assert probes.Probes.of(asked, share_commonest=True).postings_met == index.postings.count()
+    assert block_hits(term_weights(index, asked), asked, 1).postings_met == 50
     assert probes.Probes.of(asked.selectExpr("*", "df > 1 AS dispensable")).postings_met == 50
 
 

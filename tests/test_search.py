@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketloop.operators import probes, retrieval
+from marketloop.operators import block_search, facets, probes, retrieval
 from marketloop.operators.postings import SearchIndex
+from marketloop.operators.ranking import ranked
 from marketloop.operators.semantics import semantic_rerank
 from marketloop.plans.indexing import StoredIndex
 from marketloop.queries import search
@@ -67,7 +68,7 @@ def either_route(request, monkeypatch):
     monkeypatch.setattr(retrieval, "SCOUTING_FROM", 0 if large else math.inf)
     monkeypatch.setattr(probes, "MAX_BROADCAST_BYTES", 0 if large else math.inf)
     monkeypatch.setattr(probes, "POSTINGS_PER_SLICE", 50)
-    monkeypatch.setattr(probes, "SINGLE_TERMS", 2 if large else probes.SINGLE_TERMS)
+    monkeypatch.setattr(facets, "COMMON_PER_BUCKET", 40 if large else facets.COMMON_PER_BUCKET)
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,27 @@ def test_top_hits_are_exact(index, questions, limit, either_route):
     assert rows(retrieval.top_hits(index, questions, limit)) == hits_by_hand(limit)
 
 
+@pytest.mark.parametrize("limit, block, shard", [(1, 1, 10**6), (10, 4, 500), (10, 32, 20)])
+def test_the_search_by_blocks_is_exact_for_any_tiling(index, questions, monkeypatch, limit, block, shard):
+    monkeypatch.setattr(block_search, "DOCUMENTS_PER_BLOCK", block)
+    monkeypatch.setattr(block_search, "POSTINGS_PER_SHARD", shard)
+    monkeypatch.setattr(block_search, "TERMS_PER_LOT", 300)
+    asked = probes.asked_terms(index, questions)
+    assert rows(block_search.block_hits(retrieval.term_weights(index, asked), asked, limit).hits) == hits_by_hand(limit)
+
+
+def test_long_questions_get_their_exact_hits_from_a_fraction_of_the_postings(spark, data_dir):
+    inputs = Inputs(spark, data_dir("sf0.01"))
+    index = SearchIndex.of(inputs["documents"].selectExpr("doc_id AS id", "'' AS title", "text AS content"))
+    turns = inputs["conversations"].selectExpr("xxhash64(text) AS call_id", "text AS question").distinct()
+    asked = probes.asked_terms(index, turns)
+    weights = retrieval.term_weights(index, asked)
+    every_pair = asked.join(weights, "term").groupBy("call_id", "id").agg(F.sum("weight").alias("relevance"))
+    found = block_search.block_hits(weights, asked, 10)
+    assert rows(found.hits) == [(*hit[:3], pytest.approx(hit[3])) for hit in rows(ranked(every_pair, "call_id", 10))]
+    assert 0 < found.postings_scouted + found.postings_met < sum(column(asked, "df")) / 4
+
+
 def test_a_stored_index_gives_the_same_hits_after_an_edit(spark, store, documents, questions):
     stored = StoredIndex(store)
     stored.rebuild(records.documents(spark, dict.fromkeys(list(TEXTS)[::2], "w0 stale")))
@@ -104,7 +126,23 @@ def test_a_filter_applies_before_the_cut(index, questions, documents, either_rou
 
 def test_facets_count_each_matching_document_once(index, questions, documents, either_route):
     counts = Counter((call_id, CATEGORIES[key]) for call_id, scores in RELEVANCE.items() for key in scores)
-    assert rows(retrieval.facet_counts(index, questions, documents)) == sorted((*key, n) for key, n in counts.items())
+    assert rows(facets.facet_counts(index, questions, documents)) == sorted((*key, n) for key, n in counts.items())
+
+
+def test_facets_add_up_over_buckets_and_null_is_a_value(spark):
+    """Values of all sizes span three buckets, and a rare term falls both on and beside the common ones."""
+    words = "concat_ws(' ', if(id % 2 = 0, 'even', NULL), if(id % 3 = 0, 'third', NULL), 'n' || id % 33333) AS content"
+    documents = spark.range(70_000).selectExpr("id", "'' AS title", words, "nullif(int(log2(id + 1)), 15) AS size")
+    asked = ["even", "third even", "n1", "n1 n2 even", "even n2 n1", "third n3", "none"]
+    expected = Counter(
+        (call_id, None if (size := int(math.log2(key + 1))) == 15 else size)
+        for call_id, question in enumerate(asked, 1)
+        for key in range(70_000)
+        if {*question.split()} & {"even" * (key % 2 == 0), "third" * (key % 3 == 0), f"n{key % 33333}"}
+    )
+    counts = facets.facet_counts(SearchIndex.of(documents), records.questions(spark, *asked), documents, "size")
+    assert {(call_id, size): count for call_id, size, count in counts.collect()} == expected
+    assert "bitmap_or_agg" in counts._jdf.queryExecution().executedPlan().toString()
 
 
 def share_of_good_hits(approximate, exact):
@@ -124,10 +162,21 @@ def test_approximate_hits_are_complete_truly_scored_and_mostly_the_best(index, q
 def test_approximate_hits_are_the_same_on_every_route(index, questions, monkeypatch):
     usual = rows(retrieval.approximate_hits(index, questions), "call_id", "hit_rank", "id")
     monkeypatch.setattr(retrieval, "SCOUTING_FROM", 0)
-    monkeypatch.setattr(probes, "SINGLE_TERMS", 2)
+    monkeypatch.setattr(probes, "MAX_BROADCAST_BYTES", 0)
     assert rows(retrieval.approximate_hits(index, questions), "call_id", "hit_rank", "id") == usual
 
 
+def test_the_audit_widens_a_share_that_would_miss_the_best_documents(spark, monkeypatch):
+    """The rarest word stands in long documents only, which lose to short ones that hold both other words."""
+    texts = {f"a{n}": f"rare {'padding ' * 60}" for n in range(10)} | {f"b{n}": "red lamp" for n in range(40)}
+    index = SearchIndex.of(records.documents(spark, texts | {f"c{n}": "other" for n in range(150)}))
+    asked = records.questions(spark, "rare red lamp")
+    exact = rows(retrieval.top_hits(index, asked))
+    assert share_of_good_hits(rows(retrieval.approximate_hits(index, asked)), exact) == 1
+    monkeypatch.setattr(retrieval, "audited_share", lambda *_: 0)
+    assert share_of_good_hits(rows(retrieval.approximate_hits(index, asked)), exact) == 0
+
+
 def test_approximate_hits_on_the_shop_corpus(spark, data_dir):
     with connect(data_dir("sf0.01")) as duck:
         exact = sorted(duck.sql(search.SEARCH_TOPK_SQL).fetchall())

@@ -8,11 +8,12 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marketloop.operators import loading
 from marketloop.operators.keywords import standard_rules
 from marketloop.plans.advisor import BLANK_QUESTIONS
-from marketloop.plans.indexing import StoredIndex
+from marketloop.plans.indexing import StoredIndex, bucket_documents
 from marketloop.plans.marts import refresh_sales_summary, running_sales_summary
 from marketloop.sources.store import Store, Table
 from marketloop.streaming import agents, orders, search, signals
@@ -89,6 +90,54 @@ def test_orders_are_inserted_once_and_faulty_records_set_aside_once(spark, store
     assert rows(store[orders.REJECTED_ORDERS].read(), "line_no", "faults") == [(3, [("customer_id", "missing", "")])]
 
 
+def test_a_batch_that_is_stored_but_not_committed_is_not_inserted_again(spark, store, feed, run):
+    stream = feed("raw_orders").send(records.raw_orders(spark, {}, {"order_id": None}))
+    run(lambda: orders.load_orders(stream, store), orders.REJECTED_ORDERS)
+    assert store["orders"].row_count() == store[orders.REJECTED_ORDERS].row_count() == 1
+
+
+def test_orders_that_another_job_has_stored_count_as_inserted(spark, store, feed, run, stop_before):
+    def placed(status, *ids):
+        return records.raw_orders(spark, *({"order_id": key, "order_status": status} for key in ids))
+
+    def start():
+        return orders.load_orders(arriving.stream, store)
+
+    arriving = feed("raw_orders")
+    store["orders"].replace(loading.load_orders(placed("reloaded", "a", "b")))
+    arriving.send(placed("streamed", "a", "c"), placed("streamed", "b"))
+    run(start)
+
+    # Two more are stored while a batch that holds one of them waits to be replayed.
+    arriving.send(placed("streamed", "d", "f"), placed("streamed", "a"), placed("streamed", "e"))
+    stop_before("orders", error=ConnectionError)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    store["orders"].append(loading.load_orders(placed("added", "d", "e")))
+    run(start)
+    statuses = ["reloaded", "reloaded", "streamed", "added", "added", "streamed"]
+    assert rows(store["orders"].read(), "order_id", "order_status") == list(zip("abcdef", statuses))
+
+
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, store, feed, monkeypatch):
+    arriving, reads, read = feed("raw_orders"), [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table, *parts: reads.append(table.folder) or read(table, *parts))
+    template = records.raw_orders(spark, {})
+
+    def loaded(first, last):
+        numbered = template.withColumn("line_no", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last))))
+        query = orders.load_orders(arriving.send(numbered.withColumn("order_id", F.expr("md5('' || line_no)"))), store)
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        return query.lastProgress.numInputRows, state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]
+
+    loaded(1, 10_000)
+    early = loaded(9_001, 14_000)
+    loaded(14_001, 100_000)
+    assert loaded(99_001, 104_000) == early and early[1] == 4000
+    assert reads == [] and store["orders"].row_count() == 104_000
+
+
 def test_an_item_counts_once_whether_it_comes_before_or_after_its_order(spark, store, feed, run):
     placed, sold, new_year = feed("raw_orders"), feed("raw_order_items"), date(2024, 1, 1)
 
@@ -110,16 +159,23 @@ def test_an_item_counts_once_whether_it_comes_before_or_after_its_order(spark, s
     assert rows(orders.waiting_items(store), "order_id", "order_count") == [("never", 1)]
 
 
-def test_a_batch_looks_orders_up_once_and_leaves_other_waiting_items_alone(spark, store, feed, run, monkeypatch):
-    lookups, matching = [], Table.matching
-    monkeypatch.setattr(Table, "matching", lambda *arguments: lookups.append(1) or matching(*arguments))
+def test_a_batch_reads_no_earlier_order_and_leaves_other_waiting_items_alone(spark, store, feed, run, monkeypatch):
+    frames, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda *arguments: frames.append(read(*arguments)) or frames[-1])
     waiting = records.raw_items(spark, *({"order_id": f"early{number}"} for number in range(20)))
     sold = feed("raw_order_items").send(waiting, records.raw_items(spark, {"line_no": 21}))
     run(lambda: orders.summarise_sales(feed("raw_orders").stream, sold, store))
-    assert len(lookups) == 2
+    assert not any(orders.ORDER_LEDGER in path for frame in frames for path in frame.inputFiles())
     assert list(store[orders.ORDER_LEDGER].version().parts.values()) == [20, 1]
 
 
+def test_the_order_that_came_first_keeps_its_items_even_against_a_lower_line(spark, store, feed, run):
+    first, repeat = records.raw_orders(spark, {"line_no": 9}), records.raw_orders(spark, {"order_status": "late"})
+    sold = feed("raw_order_items").send(records.raw_items(spark, {}), records.raw_items(spark, {"line_no": 2}))
+    run(lambda: orders.summarise_sales(feed("raw_orders").send(first, repeat), sold, store))
+    assert rows(orders.streamed_sales_summary(store), "order_status", "order_count") == [("delivered", 2)]
+
+
 def test_the_last_edit_of_a_review_wins_whenever_it_arrives(spark, store, feed, run):
     edits = [(5, "Newest"), (2, "Stale"), (9, "No comment")]
     batches = (records.raw_reviews(spark, {"line_no": n, "review_comment_message": text}) for n, text in edits)
@@ -134,7 +190,8 @@ def test_a_question_is_served_once(spark, store, feed, run):
     index.rebuild(documents)
     first = records.calls(spark, {"question": " lamp "}, {"question": "\t"}, {"question": "sofa"})
     stream = feed("agent_calls").send(first, first)
-    run(lambda: search.serve_questions(stream, store, documents, index), search.CONTEXTS)
+    corpus = bucket_documents(store, documents)
+    run(lambda: search.serve_questions(stream, store, corpus, index), search.CONTEXTS)
     assert rows(store[search.CONTEXTS].read()) == [
         (1, "lamp", 1, "[review]  | category=review | score=4.0\nA lamp"),
         (3, "sofa", 0, "No relevant documents found."),
