@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloop import schemas
-from marketloop.operators import logs, retrieval
+from marketloop.operators import logs, phrases, retrieval
 from marketloop.operators.answers import quoted_answers
 from marketloop.operators.corpus import translate_categories
 from marketloop.operators.keywords import standard_rules
@@ -19,6 +19,7 @@ from marketloop.operators.opportunities import USUAL_LISTING, flatten
 from marketloop.operators.retail_sample import product_dimension
 from marketloop.plans import advisor, analyst, indexing, sales_team
 from marketloop.plans.cycle import run_cycle
+from marketloop.plans.document_folder import refresh_documents
 from marketloop.plans.extract import extract_order_tables, reload_database
 from marketloop.plans.marts import build_marts, refresh_sales_summary
 from marketloop.plans.reload import reload_tables
@@ -78,7 +79,7 @@ def reload(
     names: ShopFiles = ShopFiles(),
     single_line: bool = False,
 ) -> DataFrame:
-    """Replace the order tables from CSV files. With --single-line no cell may span lines, and large files are split."""
+    """Replace the order tables from CSV files. With --single-line no cell may span lines, which saves a pass."""
     return reload_tables(store, data_folder, strict, names, multiline=not single_line)
 
 
@@ -87,21 +88,29 @@ def index(
 ) -> DataFrame:
     """Upsert the product and review files into a corpus and rebuild its search index."""
     report = indexing.index_shop_files(store, data_folder, corpus, names)
-    indexing.StoredIndex(store, corpus).rebuild(indexing.corpus_table(store, corpus).read())
+    indexing.StoredIndex(store, corpus, positions=True).rebuild(indexing.corpus_table(store, corpus).read())
     return report
 
 
 def index_markdown(spark: SparkSession, folder: str, store: Store, corpus: str = indexing.FILE_DOCUMENTS) -> DataFrame:
     """Upsert a folder of Markdown files into a corpus and rebuild its search index."""
     documents = indexing.index_markdown(store, folder, corpus)
-    indexing.StoredIndex(store, corpus).rebuild(documents)
+    indexing.StoredIndex(store, corpus, positions=True).rebuild(documents)
     return documents.select("file_name", "title")
 
 
+def refresh_markdown(spark: SparkSession, folder: str, store: Store, corpus: str = indexing.FILE_DOCUMENTS) -> str:
+    """Bring a corpus and its search index in step with a folder of Markdown files, reading only the changed ones."""
+    read, skipped, removed = refresh_documents(store, folder, corpus)
+    indexing.StoredIndex(store, corpus, positions=True).refresh()
+    return f"{read} files read, {skipped} skipped, {removed} documents removed"
+
+
 def search(spark: SparkSession, store: Store, question: str, corpus: str = indexing.CORPUS, top: int = 10) -> DataFrame:
-    """Find the most relevant documents for one question."""
+    """Find the most relevant documents for one question. Words in quotation marks count only as an exact phrase."""
     asked = small_frame(spark, [(1, question)], "call_id bigint, question string")
-    hits = retrieval.top_hits(indexing.StoredIndex(store, corpus).open(), asked, top)
+    find = phrases.phrase_hits if phrases.QUOTATION_MARK in question else retrieval.top_hits
+    hits = find(indexing.StoredIndex(store, corpus).open(), asked, top)
     found = hits.join(indexing.corpus_table(store, corpus).read(), "id")
     return found.select("hit_rank", "relevance", "title", "content").orderBy("hit_rank")
 
@@ -205,7 +214,7 @@ def cycle(
     names: ShopFiles = ShopFiles(),
     single_line: bool = False,
 ) -> DataFrame:
-    """Run the whole loop from the shop files to the results for the next question."""
+    """Run the whole loop from the shop files to the results for the next question, rebuilding only what changed."""
     return run_cycle(transactional, analytical, data_folder, calls, cycle_no, names, multiline=not single_line)
 
 
@@ -303,9 +312,9 @@ def _from_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMMANDS = (
-    query, land, reload, index, index_markdown, search, answer, write_back, ask, analyse, recent_insights,
-    recent_results, sync, extract, load_database, marts, refresh, tables, sql, cycle, sample, opportunities, rules,
-    signals, digest, stream,
+    query, land, reload, index, index_markdown, refresh_markdown, search, answer, write_back, ask, analyse,
+    recent_insights, recent_results, sync, extract, load_database, marts, refresh, tables, sql, cycle, sample,
+    opportunities, rules, signals, digest, stream,
 )
 
 

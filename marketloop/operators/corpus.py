@@ -138,6 +138,14 @@ def with_upload_change(after: DataFrame, before: DataFrame, upload: DataFrame) -
     return after.join(changes, "id", "left").fillna("kept", ["change"])
 
 
+def document_changes(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
+    """Every document of either state as it is ``after``, with its ``change``; a deleted one has nothing but its key."""
+    change = """CASE WHEN earlier IS NULL THEN 'inserted' WHEN content IS NULL THEN 'deleted'
+        WHEN earlier = sha2(content, 256) THEN 'kept' ELSE 'replaced' END"""
+    compared = after.join(before.select(key, F.sha2("content", 256).alias("earlier")), key, "full")
+    return compared.withColumn("change", F.expr(change)).drop("earlier")
+
+
 @dataclass(frozen=True)
 class DocumentFilter:
     """Conditions on document fields, all of which must hold. Text is compared exactly; score bounds are inclusive."""

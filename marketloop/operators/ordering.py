@@ -18,12 +18,12 @@ def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return _one_per_key(rows, key, order, F.min_by)
 
 
-def last_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+def last_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     """Each key's row with the greatest ``order``. Every task reduces its own rows before the shuffle."""
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, key: str, order: str, pick: Callable[[str, str], Column]) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: str, order: Column | str, pick: Callable[..., Column]) -> DataFrame:
     """One aggregate per column, rather than one over a struct, lets Spark prune unused columns."""
     picks = [pick(name, order).alias(name) for name in rows.columns if name != key]
     return rows.groupBy(key).agg(*picks).select(rows.columns)

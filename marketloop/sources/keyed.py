@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,8 @@ class KeyedTable:
     A batch is only appended, and reading settles the keys that several batches hold. The row with the
     greatest ``newest_by`` wins, whichever came first; by default the later upload wins. The table is
     rewritten once the later batches outweigh the first, so each row is rewritten only a few times.
-    Every file is sorted by the key, so a lookup of a few keys reads only their pages.
+    Every file is sorted by the key, so a lookup of a few keys reads only their pages. A removal is a
+    row like any other, marked by a negative upload number, until a rewrite drops it with what it removed.
     """
 
     def __init__(self, table: Table, key: str, newest_by: str = UPLOAD_NO):
@@ -33,10 +34,15 @@ class KeyedTable:
         self.table.create(schema, {KEYED_BY: [self.key, self.newest_by]})
         return self
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace rows, which must have distinct keys, and return their number."""
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> int:
+        """Insert or replace rows and drop the keys of ``removed``, all distinct, in one step; return how many."""
         if self.newest_by == UPLOAD_NO:
-            rows = rows.withColumn(UPLOAD_NO, F.lit(self.table.version().number + 1).cast("bigint"))
+            upload_no = F.lit(self.table.version().number + 1).cast("bigint")
+            rows = rows.withColumn(UPLOAD_NO, upload_no)
+            if removed is not None:
+                rows = rows.unionByName(removed.select(self.key, (-upload_no).alias(UPLOAD_NO)), True)
+        elif removed is not None:
+            raise ValueError("Keys can be removed only from a table in which the later upload wins")
         count = self.create(rows.schema).table.append(rows.sortWithinPartitions(self.key))
         sizes = list(self.table.version().parts.values())
         if len(sizes) >= MIN_PARTS_TO_COMPACT and sum(sizes[1:]) >= sizes[0]:
@@ -45,13 +51,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._settled().drop(UPLOAD_NO)
+        return self._current().drop(UPLOAD_NO)
 
     def compact(self) -> None:
         """Rewrite the table without its superseded rows."""
-        self.table.replace(self._settled().sortWithinPartitions(self.key), self.table.version().notes)
+        self.table.replace(self._current().sortWithinPartitions(self.key), self.table.version().notes)
 
-    def _settled(self) -> DataFrame:
+    def _current(self) -> DataFrame:
+        if self.newest_by == UPLOAD_NO:
+            return self._settled(F.abs(UPLOAD_NO)).where(F.col(UPLOAD_NO) > 0)
+        return self._settled(F.col(self.newest_by))
+
+    def _settled(self, recency: Column) -> DataFrame:
         parts = list(self.table.version().parts)
         base = self.table.read(parts[:1])
         if len(parts) <= 1:
@@ -59,5 +70,5 @@ class KeyedTable:
         later = self.table.read(parts[1:])
         touched = later.select(self.key)
         contested = base.join(touched, self.key, "left_semi").unionByName(later)
-        winners = last_per_key(contested, self.key, self.newest_by)
+        winners = last_per_key(contested, self.key, recency)
         return base.join(touched, self.key, "left_anti").unionByName(winners).select(base.columns)

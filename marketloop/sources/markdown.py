@@ -15,6 +15,14 @@ from marketloop.sources.datasets import small_frame
 # (?d) makes the line feed the only line ending.
 HEADING_LINE = r"(?md)^# .*"
 
+# What tells one state of a file from another without reading it.
+FILE_STATE = ("metadata_storage_path", "file_bytes", "modified_at")
+
+
+def list_markdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name``, ``id`` and ``FILE_STATE`` of every non-empty ``*.md`` file. No file is opened."""
+    return _visible(spark, folder).drop("content").unionByName(_identified(_hidden(spark, folder)))
+
 
 def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
     """One document per non-empty ``*.md`` file, titled by its first top-level heading or else its name.
@@ -22,37 +30,55 @@ def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
     The id comes from the file name, so it stays the same when the folder is read again or moved. The
     documents also have the fields of the shop corpus, so they can be filtered and put into prompts alike.
     """
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(files.literal_pattern(folder))
-    found = listed.where("length > 0").select("path", "content")
-    if hidden := files.matching(spark, f"{files.literal_pattern(folder)}/[_.]*.md"):
-        found = found.union(_read_hidden(spark, folder, hidden))
-    texts = found.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS content", "path")
-    heading = F.substr(F.regexp_substr("content", F.lit(HEADING_LINE)), F.lit(3))
-    return texts.select(
-        "file_name",
-        stable_id("file_name").alias("id"),
-        F.coalesce(strip(heading), "file_name").alias("title"),
-        "content",
-        F.col("path").alias("metadata_storage_path"),
-        F.lit("file").alias("doc_type"),
-        F.lit("file").alias("category"),
-        F.lit(0.0).alias("score"),
-        F.col("file_name").alias("source_file"),
-    )
+    documents, hidden = _documents(_visible(spark, folder)), _hidden(spark, folder)
+    if hidden.isEmpty():
+        return documents
+    return documents.union(read_listed(_identified(hidden).repartition(spark.sparkContext.defaultParallelism), folder))
 
 
-def _read_hidden(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
-    """Spark's readers skip names that start with an underscore or a dot, such as ``_index.md``, so tasks read those."""
-    system, directory = files.for_tasks(spark, folder)
+def read_listed(listed: DataFrame, folder: str) -> DataFrame:
+    """The documents of just these rows of :func:`list_markdown`. A file that is gone or empty by now has none."""
+    system, directory = files.for_tasks(listed.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                entry = system.get_file_info(f"{directory}/{path.rpartition('/')[2]}")
+            for row, name in enumerate(batch["file_name"].to_pylist()):
+                entry = system.get_file_info(f"{directory}/{name}")
                 if entry.is_file and entry.size:
                     with system.open_input_file(entry.path) as source:
-                        yield pa.record_batch({"path": [path], "content": [source.read()]})
+                        yield batch[row : row + 1].append_column("content", pa.array([source.read()]))
+
+    return _documents(listed.mapInArrow(read, listed.withColumn("content", F.lit(None).cast("binary")).schema))
+
+
+def _visible(spark: SparkSession, folder: str) -> DataFrame:
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(files.literal_pattern(folder))
+    return _identified(found.select("path", "length", "modificationTime", "content").toDF(*FILE_STATE, "content"))
 
-    tasks = min(len(paths), spark.sparkContext.defaultParallelism)
-    work = small_frame(spark, zip(paths), "path string").repartition(tasks)
-    return work.mapInArrow(read, "path string, content binary")
+
+def _hidden(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's readers skip names that start with an underscore or a dot, such as ``_index.md``, so tasks read those."""
+    found = files.statuses(spark, f"{files.literal_pattern(folder)}/[_.]*.md")
+    listed = small_frame(spark, found, "path string, size long, millis long")
+    return listed.select("path", "size", F.timestamp_millis("millis")).toDF(*FILE_STATE)
+
+
+def _identified(found: DataFrame) -> DataFrame:
+    name = F.substring_index("metadata_storage_path", "/", -1)
+    return found.where("file_bytes > 0").withColumns({"file_name": name, "id": stable_id(name)})
+
+
+def _documents(found: DataFrame) -> DataFrame:
+    content = F.col("content").cast("string")
+    heading = F.substr(F.regexp_substr(content, F.lit(HEADING_LINE)), F.lit(3))
+    return found.select(
+        "file_name",
+        "id",
+        F.coalesce(strip(heading), "file_name").alias("title"),
+        content.alias("content"),
+        *FILE_STATE,
+        F.lit("file").alias("doc_type"),
+        F.lit("file").alias("category"),
+        F.lit(0.0).alias("score"),
+        F.col("file_name").alias("source_file"),
+    )

@@ -56,6 +56,15 @@ def test_markdown_files_can_be_searched(run, tmp_path):
     assert "Returns" in run("search", tmp_path / "store", "refunds", "--corpus", "notes")
 
 
+def test_a_refreshed_folder_is_searched_by_phrase(run, tmp_path):
+    (tmp_path / "returns.md").write_text("# Returns\nRefunds take a week.")
+    (tmp_path / "rota.md").write_text("# Rota\nEach week, take refunds in turn.")
+    store = tmp_path / "store"
+    assert run("refresh-markdown", tmp_path, store) == "2 files read, 0 skipped, 0 documents removed\n"
+    printed = run("search", store, '"refunds take"', "--corpus", "file_documents")
+    assert "Returns" in printed and "Rota" not in printed
+
+
 def test_a_digest_from_crm_pages(run, tmp_path):
     (tmp_path / "pages").mkdir()
     page = {"value": [{"opportunityid": "1", "name": "Depot", "statecode": 0, "notes": "Globex also bid."}]}
