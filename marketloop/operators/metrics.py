@@ -1,4 +1,4 @@
-"""Revenue, orders and delivery for every period and every status, category, seller and product."""
+"""Revenue, orders, delivery and their rates for every period and every status, category, seller and so on."""
 
 from __future__ import annotations
 
@@ -13,6 +13,13 @@ from marketloop.sources.scratch import materialize
 
 KEY = ["dimension", "member", "period"]
 SUMS = ("revenue", "order_count", "deliveries", "on_time", "timed", "days")
+COUNTS = {
+    "order_count": "count(*)",
+    "canceled_count": "count_if(canceled)",
+    "deliveries": "count(late)",
+    "late_count": "count_if(late)",
+}
+PERIODS = "explode(array_compact(array('all', left(month, 4), month))) AS period"
 
 # An item counts for its category, seller and product, and without a member for its order as a whole.
 ITEM_MEMBERS = "stack(4, 'category', category, 'seller_id', seller_id, 'product_id', product_id, NULL, NULL)"
@@ -26,8 +33,7 @@ def business_metrics(orders: DataFrame, items: DataFrame, categories: DataFrame)
     earlier, and the member's rank from either end, ties by member. An order counts once for each member that it
     has items of; one without items counts only overall and for its status, and one without a date only in ``all``.
     """
-    periods = "explode(array_compact(array('all', left(month, 4), month))) AS period"
-    monthly = _monthly_sums(orders, items, categories).selectExpr("*", periods)
+    monthly = _monthly_sums(orders, items, categories).selectExpr("*", PERIODS)
     sums = materialize(monthly.groupBy(KEY).agg(*(F.sum(name).alias(name) for name in SUMS)))
 
     ranked = sums.withColumn("contest", F.concat_ws(" ", "dimension", "period"))
@@ -50,6 +56,41 @@ def business_metrics(orders: DataFrame, items: DataFrame, categories: DataFrame)
     )
 
 
+def order_rates(orders: DataFrame, items: DataFrame, payments: DataFrame, categories: DataFrame) -> DataFrame:
+    """The shares of canceled orders and of late deliveries per ``dimension``, ``member`` and purchase ``period``.
+
+    An order counts overall, and once for each seller, category and payment type that it has. The counts stand beside
+    the shares, since a rank does not care how few they are: members are ranked from the highest share, ties by member.
+    One without deliveries has neither a late share nor a rank for it. An undated order counts only in ``all``.
+    """
+    of_item = "stack(2, 'seller_id', seller_id, 'category', category)"
+    sold = with_category(items, categories).selectExpr("order_id", of_item)
+    paid = payments.selectExpr("order_id", "'payment_type' AS dimension", "payment_type AS member")
+    outcomes = purchase_calendar(orders).select(
+        "order_id",
+        F.col("purchase_month").alias("month"),
+        F.expr("order_status = 'canceled' AS canceled"),
+        F.when(is_delivered(), ~is_on_time()).alias("late"),
+    )
+    overall = outcomes.withColumns({"dimension": F.lit("all"), "member": F.lit("all")})
+    members = lookup_join(paid.union(sold).distinct(), outcomes, "order_id").unionByName(overall)
+    by_month = members.groupBy("dimension", "member", "month")
+    monthly = by_month.agg(*(F.expr(count).alias(name) for name, count in COUNTS.items()))
+    counts = monthly.selectExpr("*", PERIODS).groupBy(KEY).agg(*(F.sum(name).alias(name) for name in COUNTS))
+
+    ranked = materialize(
+        counts.selectExpr(
+            "*",
+            "100 * canceled_count / order_count AS canceled_pct",
+            "try_divide(100 * late_count, deliveries) AS late_pct",
+            "dimension || ' ' || period AS contest",
+        )
+    )
+    for rank, share in (("canceled_rank", "canceled_pct"), ("late_rank", "late_pct")):
+        ranked = number_within(ranked, "contest", [F.desc(share), "member"], rank, "members").drop("members")
+    return ranked.withColumn("late_rank", F.expr("if(deliveries > 0, late_rank, NULL)")).drop("contest")
+
+
 def _monthly_sums(orders: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
     """An order lies in one month, so these counts of distinct orders simply add up to those of longer periods."""
     entries = with_category(items, categories).selectExpr("order_id", "price", f"{ITEM_MEMBERS} AS (dimension, member)")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.operators import delivery, loading, metrics, payments, sales, sellers, usage
+from marketloop.operators.loading import ITEMS, ORDERS, PAYMENTS
 from marketloop.plans.sync import INSIGHTS, SYNCED_TABLES
 from marketloop.session import side_by_side
 from marketloop.sources.catalog import Catalog
@@ -16,14 +19,23 @@ from marketloop.sources.totals import catch_up
 
 logger = logging.getLogger(__name__)
 
-MARTS = (
-    "sales_summary",
-    "delivery_performance",
-    "payment_analysis",
-    "top_sellers",
-    "top_products",
-    "agent_interaction_stats",
-)
+
+class Mart(NamedTuple):
+    """An analytical table: what builds it from its source tables, and their names."""
+
+    build: Callable[..., DataFrame]
+    sources: tuple[str, ...]
+
+
+MARTS = {
+    "sales_summary": Mart(sales.sales_summary, (ORDERS.table, ITEMS.table)),
+    "delivery_performance": Mart(delivery.delivery_performance, (ORDERS.table,)),
+    "payment_analysis": Mart(payments.payment_analysis, (PAYMENTS.table,)),
+    "top_sellers": Mart(sellers.top_sellers, (ITEMS.table,)),
+    "top_products": Mart(sales.top_products, (ITEMS.table,)),
+    "agent_interaction_stats": Mart(usage.agent_interaction_stats, (INSIGHTS,)),
+}
+ORDER_RATES = "order_rates"
 BUSINESS_METRICS = "business_metrics"
 DELIVERED_ITEMS = "delivered_items"
 RUNNING_SUMMARY = "running_sales_summary"
@@ -35,31 +47,38 @@ def build_marts(store: Store | Catalog) -> DataFrame:
 
     Without an insight table, the agent statistics are left out. Previews of the marts go to the log.
     """
-    orders, items, paid = (store[name].read() for name in loading.ORDER_TABLES)
-    builders = {
-        "sales_summary": lambda: sales.sales_summary(orders, items),
-        "delivery_performance": lambda: delivery.delivery_performance(orders),
-        "payment_analysis": lambda: payments.payment_analysis(paid),
-        "top_sellers": lambda: sellers.top_sellers(items),
-        "top_products": lambda: sales.top_products(items),
-    }
-    if store[INSIGHTS].exists():
-        builders["agent_interaction_stats"] = lambda: usage.agent_interaction_stats(store[INSIGHTS].read())
-    side_by_side(store.spark, lambda name: store[name].replace(builders[name]()), builders)
-    side_by_side(store.spark, _log_preview, previews(store).items())
-
-    involved = [name for name in SYNCED_TABLES if store[name].exists()] + list(builders)
+    wanted = [name for name, mart in MARTS.items() if INSIGHTS not in mart.sources or store[INSIGHTS].exists()]
+    write_marts(store, wanted)
+    involved = [name for name in SYNCED_TABLES if store[name].exists()] + wanted
     role = F.when(F.col("table_name").isin(*MARTS), "derived").otherwise("source")
     counts = row_counts({name: store[name].read() for name in involved})
     return counts.select("table_name", role.alias("table_role"), "row_count")
 
 
+def write_marts(store: Store | Catalog, names: Sequence[str]) -> None:
+    """Replace just the named marts, side by side, and log the previews; the marts that are not named must exist."""
+
+    def write(name: str) -> None:
+        store[name].replace(MARTS[name].build(*(store[source].read() for source in MARTS[name].sources)))
+
+    side_by_side(store.spark, write, names)
+    side_by_side(store.spark, _log_preview, [preview for preview in previews(store).items() if preview[0] in names])
+
+
 def publish_metrics(store: Store | Catalog, orders: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
     """Replace the table of comparisons by period, status, category, seller and product, and return it."""
     store[BUSINESS_METRICS].replace(metrics.business_metrics(orders, items, categories))
     return store[BUSINESS_METRICS].read()
 
 
+def publish_rates(
+    store: Store | Catalog, orders: DataFrame, items: DataFrame, paid: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Replace the table of canceled and late shares by period, seller, category and payment type, and return it."""
+    store[ORDER_RATES].replace(metrics.order_rates(orders, items, paid, categories))
+    return store[ORDER_RATES].read()
+
+
 def previews(store: Store | Catalog) -> dict[str, DataFrame]:
     """A glance at the stored marts: newest sales and delivery rows, payment methods and the best products."""
     best_products = store["top_products"].read().where("revenue_rank <= 10").orderBy("revenue_rank")
@@ -84,9 +103,9 @@ def refresh_sales_summary(store: Store, raw_items: DataFrame) -> DataFrame:
     so a record counts once however often it comes, and the summary then takes in just the new ledger rows.
     """
     ledger = store[DELIVERED_ITEMS]
-    items = ledger.missing(loading.valid_records(raw_items, loading.ITEMS), "line_no").dropDuplicates(["line_no"])
+    items = ledger.missing(loading.valid_records(raw_items, ITEMS), "line_no").dropDuplicates(["line_no"])
     units = items.selectExpr("line_no", "order_id", "1L AS order_count", "price AS revenue", "freight_value AS freight")
-    ledger.append(sales.with_order_day(units, store[loading.ORDERS.table].read()).drop("order_id"))
+    ledger.append(sales.with_order_day(units, store[ORDERS.table].read()).drop("order_id"))
     catch_up(store[RUNNING_SUMMARY], ledger, sales.SUMMARY_KEYS, sales.daily_sums, sales.with_summary_figures)
     return running_sales_summary(store)
 

@@ -38,6 +38,7 @@ DISPLAY_ORDER = {
     "top_sellers": "-total_revenue seller_id",
     "seller_scorecard": "-total_revenue seller_id",
     "business_metrics": "dimension -period top_rank",
+    "order_rates": "dimension -period canceled_rank",
     "delivery_performance": "month",
     "delivery_trend": "month",
     "delivery_percentiles": "month",

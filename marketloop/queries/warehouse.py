@@ -30,6 +30,13 @@ def business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.publish_metrics(Store.temporary(spark), inputs.orders(), inputs.valid_items(), inputs.categories())
 
 
+def order_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the shares of canceled orders and late deliveries per period, seller, category and payment type."""
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.orders(), inputs.valid_items(), inputs.valid_payments(), inputs.categories()
+    return marts.publish_rates(Store.temporary(spark), *tables)
+
+
 def sync_tables(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = (*sync.SYNCED_TABLES, "refunds"), runs: int = 2
 ) -> DataFrame:
@@ -149,3 +156,22 @@ SELECT dimension, member, period, revenue::DOUBLE AS total_revenue, order_count,
        row_number() OVER (PARTITION BY dimension, period ORDER BY revenue DESC, member) AS top_rank,
        row_number() OVER (PARTITION BY dimension, period ORDER BY revenue, member) AS bottom_rank
 FROM sums s"""
+
+ORDER_RATES_SQL = f"""
+WITH members AS (SELECT order_id, 'all' AS dimension, 'all' AS member FROM ({loading.LOAD_ORDERS_SQL})
+                 UNION SELECT order_id, 'seller_id', seller_id FROM ({loading.VALID_ITEMS_SQL})
+                 UNION SELECT order_id, 'category', coalesce(category, 'unknown')
+                 FROM ({loading.VALID_ITEMS_SQL}) LEFT JOIN ({corpus.TRANSLATE_CATEGORIES_SQL}) USING (product_id)
+                 UNION SELECT order_id, 'payment_type', payment_type FROM ({loading.LOAD_PAYMENTS_SQL})),
+     periods AS (SELECT order_id, order_status, unnest(['all', purchase_month[:4], purchase_month]) AS period
+                 FROM ({sales.PURCHASE_CALENDAR_SQL})),
+     rates AS (SELECT dimension, member, period, count(*) AS order_count,
+                      count(*) FILTER (order_status = 'canceled') AS canceled_count, count(on_time) AS deliveries,
+                      count(*) FILTER (NOT on_time) AS late_count, 100 * canceled_count / order_count AS canceled_pct,
+                      100 * late_count / nullif(deliveries, 0) AS late_pct
+               FROM members JOIN periods USING (order_id) LEFT JOIN ({delivery.DELIVERY_FACTS_SQL}) USING (order_id)
+               WHERE period IS NOT NULL GROUP BY dimension, member, period)
+SELECT *, row_number() OVER (PARTITION BY dimension, period ORDER BY canceled_pct DESC, member) AS canceled_rank,
+       if(late_pct IS NULL, NULL,
+          row_number() OVER (PARTITION BY dimension, period ORDER BY late_pct DESC NULLS LAST, member)) AS late_rank
+FROM rates"""
