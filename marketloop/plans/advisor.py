@@ -88,7 +88,8 @@ def _consume_into(
     results, table = result_log(store), store[name]
     for consumer in CONSUMERS:
         _flag_last_write(store[consumer], results)
-    if table.append(build(table.missing(questions, "call_id"), results.pending())):
+    new = table.missing(questions, "call_id")
+    if not (table.exists() and new.isEmpty()) and table.append(build(new, results.pending())):
         _flag_last_write(table, results)
     return table.read()
 

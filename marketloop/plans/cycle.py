@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketloop.operators.loading import ORDER_TABLES
+from marketloop.operators.loading import ITEMS, ORDER_TABLES, ORDERS, PAYMENTS
 from marketloop.plans import advisor, analyst
-from marketloop.plans.indexing import StoredIndex, corpus_table, index_shop_files
-from marketloop.plans.marts import MARTS, build_marts
-from marketloop.plans.reload import reload_tables
+from marketloop.plans.freshness import file_states, refresh, table_states
+from marketloop.plans.indexing import CORPUS, StoredIndex, corpus_table, index_shop_files
+from marketloop.plans.marts import MARTS, write_marts
+from marketloop.plans.reload import QUARANTINE, reload_tables
 from marketloop.plans.sync import INSIGHTS, create_copies, sync_tables
 from marketloop.session import side_by_side
 from marketloop.sources.outbox import insight_log, result_log
@@ -25,45 +27,81 @@ def run_cycle(
     names: ShopFiles = ShopFiles(),
     multiline: bool = True,
 ) -> DataFrame:
-    """Run one cycle and return the final ``row_count`` of every ``item`` that it keeps.
+    """Run one cycle, and return for every ``item`` that it keeps whether it was ``refreshed`` and its ``row_count``.
 
     The shop files are loaded and indexed, the advisor's questions are answered, orders and insights are
-    synced, the marts are rebuilt and the analyst's results are written back. Last, the newest results are
-    put by for the next question. Every stage reads what the earlier ones stored and is safe to repeat, so
-    after a stop the cycle is simply run again under the same ``cycle_no``. Turn ``multiline`` off if no cell of
-    the order files spans lines; each file can then be read by many tasks.
-    """
-    spark = transactional.spark
-    documents = corpus_table(transactional)
+    synced, the marts are built and the analyst's results are written back. Last, the newest results are
+    put by for the next question, once per ``cycle_no``.
 
-    def load_orders() -> None:
-        reload_tables(transactional, data_folder, names=names, multiline=multiline)
+    The first run does all of that. A later one finds out what has changed, by :mod:`marketloop.plans.freshness`, and
+    writes only the tables that depend on it or are missing; the logs take only the calls that they lack. After a stop
+    the cycle is simply run again. Turn ``multiline`` off if no cell of the order files spans lines.
+    """
+    insights, results = insight_log(transactional), result_log(transactional)
+    tables = {
+        **{name: analytical[name] for name in (*ORDER_TABLES, *MARTS)},
+        "corpus": transactional[CORPUS],
+        "prompts": transactional[advisor.PROMPTS],
+        "agent_insights": insights.log,
+        "synced_insights": analytical[INSIGHTS],
+        "analytical_results": results.log,
+        "next_enrichment": transactional[advisor.NEXT_ENRICHMENT],
+    }
+    is_first = not tables["next_enrichment"].exists()
+    before = {item: table.version().parts for item, table in tables.items()}
 
     def serve_advisor() -> None:
-        index_shop_files(transactional, data_folder, names=names)
-        documents.compact()
-        corpus = documents.read()
-        advisor.answer_questions(transactional, calls, corpus, StoredIndex(transactional).rebuild(corpus))
-
-    side_by_side(spark, lambda stage: stage(), [load_orders, serve_advisor])
+        _refresh_corpus(transactional, data_folder, names)
+        index = StoredIndex(transactional).refresh()
+        advisor.answer_questions(transactional, calls, corpus_table(transactional).read(), index)
 
-    create_copies(transactional, analytical)
-    if failed := sync_tables(transactional, analytical).where("status = 'error'").collect():
-        raise RuntimeError(f"Could not sync {[row.table_name for row in failed]}")
-    build_marts(analytical)
+    stages = [lambda: _refresh_orders(transactional, data_folder, names, multiline), serve_advisor]
+    side_by_side(transactional.spark, lambda stage: stage(), stages)
+    _refresh_analytical(transactional, analytical)
     analyst.append_results(transactional, calls)
     put_by = advisor.put_by_results(transactional, cycle_no)
 
-    insights, results = insight_log(transactional), result_log(transactional)
-    items = {
-        **{name: analytical[name].read() for name in (*ORDER_TABLES, *MARTS)},
-        "corpus": documents.read(),
-        "prompts": transactional[advisor.PROMPTS].read(),
-        "agent_insights": insights.log.read(),
-        "synced_insights": analytical[INSIGHTS].read(),
-        "analytical_results": results.log.read(),
+    written = [item for item, table in tables.items() if is_first or table.version().parts != before[item]]
+    counts = row_counts({
+        **{item: table.read() for item, table in tables.items()},
+        "corpus": corpus_table(transactional).read(),
         "next_enrichment": put_by.selectExpr("explode(result_ids)"),
         "pending_insights": insights.pending(),
         "pending_results": results.pending(),
-    }
-    return row_counts(items).withColumnRenamed("table_name", "item")
+    })
+    item = F.col("table_name")
+    return counts.select(item.alias("item"), item.isin(written).alias("refreshed"), "row_count")
+
+
+def _refresh_orders(store: Store, folder: str, names: ShopFiles, multiline: bool) -> None:
+    """Items and payments depend on the order files too, which decide whether they are orphans."""
+    datasets = names.orders, names.items, names.payments
+    orders, items, paid = (file_states(store.spark, folder, dataset) for dataset in datasets)
+    inputs = {ORDERS.table: orders, ITEMS.table: orders | items, PAYMENTS.table: orders | paid}
+
+    def reload(stale: list[str]) -> None:
+        in_part = store[QUARANTINE].exists() and stale != [QUARANTINE]
+        reload_tables(store, folder, names=names, multiline=multiline, tables=stale if in_part else ORDER_TABLES)
+
+    refresh(store, {**inputs, QUARANTINE: orders | items | paid}, reload)
+
+
+def _refresh_corpus(store: Store, folder: str, names: ShopFiles) -> None:
+    def upload(_: list[str]) -> None:
+        index_shop_files(store, folder, names=names)
+        corpus_table(store).compact()
+
+    inputs = file_states(store.spark, folder, names.products, names.translations, names.reviews)
+    refresh(store, {CORPUS: inputs}, upload)
+
+
+def _refresh_analytical(source: Store, target: Store) -> None:
+    def sync(tables: list[str]) -> None:
+        if failed := sync_tables(source, target, tables).where("status = 'error'").collect():
+            raise RuntimeError(f"Could not sync {[row.table_name for row in failed]}")
+
+    create_copies(source, target)
+    copies = {name: table_states(source, name) for name in ORDER_TABLES}
+    side_by_side(source.spark, lambda stage: stage(), [lambda: refresh(target, copies, sync), lambda: sync([INSIGHTS])])
+    marts = {name: table_states(target, *mart.sources) for name, mart in MARTS.items()}
+    refresh(target, marts, lambda stale: write_marts(target, stale))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.operators import loading
-from marketloop.operators.loading import ITEMS, ORDERS, PAYMENTS, Layout
+from marketloop.operators.loading import ITEMS, ORDER_TABLES, ORDERS, PAYMENTS, Layout
 from marketloop.operators.ordering import first_per_key
 from marketloop.session import side_by_side
 from marketloop.sources.csv_files import read_records
@@ -76,40 +77,55 @@ def reload_tables(
     names: ShopFiles = ShopFiles(),
     multiline: bool = True,
     order_layout: Layout = ORDERS,
+    tables: Collection[str] = ORDER_TABLES,
 ) -> DataFrame:
-    """Replace the order, item and payment tables from a folder of CSV files; see :func:`replace_order_tables`."""
-    prefixes = (names.orders, names.items, names.payments)
-    raw = [read_records(store.spark, data_folder, prefix, multiline) for prefix in prefixes]
+    """Replace the order, item and payment ``tables`` from a folder of CSV files; see :func:`replace_order_tables`."""
+    prefixes = zip(ORDER_TABLES, (names.orders, names.items, names.payments))
+    read = partial(read_records, store.spark, data_folder, multiline=multiline)
+    raw = [read(prefix) if table in tables else None for table, prefix in prefixes]
     return replace_order_tables(store, *raw, strict=strict, order_layout=order_layout)
 
 
 def replace_order_tables(
     store: Store,
-    raw_orders: DataFrame,
-    raw_items: DataFrame,
-    raw_payments: DataFrame,
+    raw_orders: DataFrame | None,
+    raw_items: DataFrame | None,
+    raw_payments: DataFrame | None,
     strict: bool = False,
     order_layout: Layout = ORDERS,
 ) -> DataFrame:
     """Replace the three tables from raw records and report where every record went.
 
     All records are checked before any table changes. Invalid and orphan records go to the quarantine table,
-    whole and with their faults. With ``strict`` they also stop the job, and the old tables stay.
+    whole and with their faults. With ``strict`` they also stop the job, and the old tables stay. A table whose
+    records are ``None`` stays as an earlier reload left it, and so do its records in quarantine.
     """
     spark = store.spark
-    orders = _Checked.of(raw_orders, order_layout)
-    known_ids = orders.records.groupBy("order_id").agg(F.max("valid").alias("order_loaded"))
-    inputs = ((raw_items, ITEMS), (raw_payments, PAYMENTS))
+    orders = [] if raw_orders is None else [_Checked.of(raw_orders, order_layout)]
+    order_records = orders[0].records if orders else _stored_order_ids(store, order_layout)
+    known_ids = order_records.groupBy("order_id").agg(F.max("valid").alias("order_loaded"))
+    inputs = [given for given in ((raw_items, ITEMS), (raw_payments, PAYMENTS)) if given[0] is not None]
     children = side_by_side(spark, lambda given: _Checked.of(*given, known_ids), inputs)
 
-    checked = [orders, *children]
-    rejected = store[QUARANTINE].replace(reduce(DataFrame.unionByName, (part.rejected() for part in checked)))
-    if strict and rejected:
+    checked = [*orders, *children]
+    rejects = [part.rejected() for part in checked]
+    if len(checked) < len(ORDER_TABLES) and store[QUARANTINE].exists():
+        replaced = F.col("table_name").isin([part.layout.table for part in checked])
+        rejects.append(store[QUARANTINE].read().where(~replaced))
+    store[QUARANTINE].replace(reduce(DataFrame.unionByName, rejects))
+    if strict and (rejected := sum(part.counts["invalid"] + part.counts["orphan"] for part in checked)):
         raise RejectedRecords(f"{rejected} records cannot be loaded; see {store[QUARANTINE].folder}")
 
     contents = [
-        first_per_key(orders.accepted(), "order_id", "line_no").drop("line_no"),
+        *(first_per_key(part.accepted(), "order_id", "line_no").drop("line_no") for part in orders),
         *side_by_side(spark, lambda part: loading.with_serial_ids(part.accepted()), children),
     ]
     report = [part.report(store[part.layout.table].replace(rows)) for part, rows in zip(checked, contents)]
     return small_frame(spark, report, REPORT_SCHEMA)
+
+
+def _stored_order_ids(store: Store, layout: Layout) -> DataFrame:
+    """The ``order_id`` of each order that the last reload kept or rejected, and whether it was ``valid``."""
+    rejected = store[QUARANTINE].read().where(F.col("table_name") == layout.table)
+    loaded = store[layout.table].read().selectExpr("order_id", "true AS valid")
+    return loaded.union(rejected.selectExpr("get_json_object(record, '$.order_id')", "false"))

@@ -87,7 +87,7 @@ def test_the_cycle_gives_the_same_counts_however_often_it_stops(spark, store, an
     for _ in range(2):
         with pytest.raises(Stopped):
             run_cycle(store, analytical, str(tmp_path), calls)
-    assert dict(rows(run_cycle(store, analytical, str(tmp_path), calls))) == {
+    assert dict(rows(run_cycle(store, analytical, str(tmp_path), calls), "item", "row_count")) == {
         **{"orders": 1, "order_items": 2, "order_payments": 0, "corpus": 2, "prompts": 2},
         **{"agent_insights": 8, "synced_insights": 7, "pending_insights": 0},
         **{"sales_summary": 1, "delivery_performance": 1, "payment_analysis": 0},
