@@ -7,7 +7,7 @@ answer, so more questions cause no more passes. No list of figures is cut short
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,13 +24,18 @@ from marketloop.operators.requests import (
     SCOPE,
     TIME_UNITS,
     category_words,
+    measure_is,
     with_requests,
 )
 from marketloop.operators.sales import UNLISTED_CATEGORY, purchase_calendar
 from marketloop.sources.scratch import materialize
 
-CUT = ["measure", "dimension", "subject", "of_status", "dated"]
+CUT = ["measure", "dimension", "subject", "by_status", "dated"]
 OF_ITEMS = ("category", "seller", "product")
+FIGURE = ["period", "label", "figure", "amount", "step", "part_period", "counted", "out_of"]
+
+# An answer spells out the counts behind up to this many rates. Those of more are in the rows of its figures.
+RATES_SPELT_OUT = 60
 
 # The first day that a scope covers. A period of more steps than there are days on record covers them all.
 SINCE_SQL = """greatest(first_day, CASE recent_unit
@@ -53,7 +58,13 @@ TREND_SQL = """if(whole < 2, format_string('There are too few whole %ss for a tr
         concat_ws(' and ', first_part, nullif(last_part, first_part))))"""
 EXTREMES_SQL = """format_string('The highest is %,.2f (%s) and the lowest %,.2f (%s).',
     -high.figure, high.label, low.figure, low.label)"""
+COMPARISON_SQL = """format_string('The %s was %s in %s and %s in %s', matter,
+        nvl(format_number(was, 2), 'not known'), earlier, nvl(format_number(became, 2), 'not known'), later)
+    || nvl2(change, format_string(', a change of %+,.2f%s', change, nvl2(basis, ' points', '')), '')
+    || if(change IS NULL OR was = 0, '.', format_string(' (%+,.1f%%).', try_divide(100 * change, abs(was))))
+    || nvl(' Only partly covered: ' || first_part || nvl(' and ' || nullif(last_part, first_part), '') || '.', '')"""
 ANSWER_SQL = f"""CASE
+    WHEN shape = 'comparison' THEN {COMPARISON_SQL}
     WHEN shape = 'total' THEN format_string('The %s is %,.2f.', matter, low.figure)
     WHEN shape = 'share' THEN format_string('Of the %s, %.1f%% use more than %.0f instalments.',
         replace(matter, 'number of ', ''), low.figure, number)
@@ -62,15 +73,17 @@ ANSWER_SQL = f"""CASE
     WHEN shape = 'breakdown' THEN format_string('The %s by %s has %,d figure%s. %s',
         matter, dimension, figures, plural, {EXTREMES_SQL})
     ELSE format_string('The %s by %s: the %,d %s of %,d%s. %s', matter, dimension, figures, shape, members,
-        if(share IS NULL, '', format_string(', with %.1f%% of the total', share)), {EXTREMES_SQL}) END"""
+        if(share IS NULL, '', format_string(', with %.1f%% of the total', share)), {EXTREMES_SQL}) END
+    || nvl(' Counted: ' || basis || '.', '')"""
 
 
 class Answers(NamedTuple):
     """``texts`` has one row per call: ``question``, ``status``, ``answer``, ``figure_count`` and ``trend``.
 
     ``figures`` has one row per call and ``label``, with ``status``, ``figure``, its ``share_pct`` of the total and
-    whether it is of a ``part_period``. A call without figures has one row, without a label. ``status`` is
-    ``answered``, ``no_data`` if the tables hold nothing on the matter, or ``not_understood``.
+    whether it is of a ``part_period``; behind a rate stand so many ``counted`` ``out_of`` so many. A call without
+    figures has one row, without a label. ``status`` is ``answered``, ``no_data`` if the tables hold nothing on the
+    matter, or ``not_understood``.
     """
 
     texts: DataFrame
@@ -88,7 +101,8 @@ def answer_business_questions(
     """Answer each ``call_id``'s ``question``; :mod:`marketloop.operators.requests` lists what can be asked.
 
     Periods such as "the last 3 months" end with the newest day on record. A ranking without a number has ten
-    places. ``trend`` is the least-squares change per step of a series, over the steps that are wholly covered.
+    places, or one if it asks for a single member. A member or period with orders, but none of the status asked for,
+    has a count of 0. ``trend`` is the least-squares change per step of a series, over the steps wholly covered.
     """
     asked = with_requests(questions, categories)
     requests = asked.where("understood").select(REQUEST).distinct()
@@ -106,7 +120,9 @@ def answer_business_questions(
             "nvl(figure_count, 0) AS figure_count",
             "trend",
         ),
-        calls.join(figures, REQUEST, "left").select("call_id", "status", "label", "figure", "share_pct", "part_period"),
+        calls.join(figures, REQUEST, "left").select(
+            "call_id", "status", "label", "figure", "share_pct", "part_period", "counted", "out_of"
+        ),
     )
 
 
@@ -120,6 +136,7 @@ def as_replies(texts: DataFrame) -> DataFrame:
 def _sources(
     orders: DataFrame, items: DataFrame, payments: DataFrame, categories: DataFrame, insights: DataFrame
 ) -> dict[str, DataFrame]:
+    """The rows that measures are taken over. Every order is also a sale of nothing, so that its period has a figure."""
     dated = purchase_calendar(orders).select(
         "order_id",
         "order_status",
@@ -132,7 +149,7 @@ def _sources(
     sold = lookup_join(lookup_join(items, named, "product_id", "left"), dated, "order_id")
     return {
         "orders": dated,
-        "sales": sold.fillna(UNLISTED_CATEGORY, ["category"]),
+        "sales": sold.fillna(UNLISTED_CATEGORY, ["category"]).unionByName(dated, allowMissingColumns=True),
         "payments": lookup_join(payments, dated, "order_id"),
         "insights": insights.withColumn("day", utc_date("created_at")),
     }
@@ -143,25 +160,31 @@ def _cells(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
 
     The kinds of scope are collected; there are no more of them than measures, dimensions and filters can combine to.
     """
-    kinds = scopes.selectExpr("measure", "dimension", "subject <> ''", "of_status <> ''", "dated").distinct().collect()
+    kinds = scopes.selectExpr("measure", "dimension", "subject <> ''", "by_status", "dated").distinct().collect()
     entries = defaultdict(list)
     for name, dimension, by_subject, by_status, dated in kinds or [("orders", "", False, False, False)]:
-        source = MEASURES[name].source
-        once_per_order = source == "orders" and (by_subject or dimension in OF_ITEMS)
-        entries["sales" if once_per_order else source, once_per_order].append(f"""struct(
+        measure = MEASURES[name]
+        source = measure.source
+        amount = measure.amount if dimension or measure.averaged else f"nvl({measure.amount}, 0)"
+        if source == "orders" and (by_subject or dimension in (*OF_ITEMS, "payment method")):
+            source = "payments" if dimension == "payment method" else "sales"
+        entries[source, source != measure.source or name == "order_value"].append(f"""struct(
             '{name}' AS measure, '{dimension}' AS dimension, {"nullif(subject, '')" if by_subject else "''"} AS subject,
-            {"order_status" if by_status else "''"} AS of_status, {dated} AS dated, if({dated}, day, NULL) AS day,
-            string({DIMENSIONS[dimension].label if dimension else "'total'"}) AS label,
-            cast({MEASURES[name].amount} AS decimal(12, 2)) AS amount)""")
+            {by_status} AS by_status, {"order_status" if by_status else "''"} AS status, {dated} AS dated,
+            if({dated}, day, NULL) AS day, string({DIMENSIONS[dimension].label if dimension else "'all'"}) AS label,
+            cast({amount} AS decimal(12, 2)) AS amount)""")
+    cell = [*CUT, "status", "label", "day"]
 
-    def listed(source: str, once_per_order: bool) -> DataFrame:
-        every = f"inline(array({', '.join(entries[source, once_per_order])}))"
-        if once_per_order:
-            return sources[source].selectExpr("order_id", every).distinct().drop("order_id")
-        return sources[source].selectExpr(every)
+    def listed(source: str, per_order: bool) -> DataFrame:
+        every = f"inline(array({', '.join(entries[source, per_order])}))"
+        if not per_order:
+            return sources[source].selectExpr(every)
+        of_order = F.expr("if(measure = 'order_value', sum(amount), max(amount)) AS amount")
+        return sources[source].selectExpr("order_id", every).groupBy("order_id", *cell).agg(of_order).drop("order_id")
 
-    amounts = reduce(DataFrame.union, (listed(*key) for key in entries)).dropna(subset=["subject", "label", "amount"])
-    return amounts.groupBy(*CUT, "label", "day").agg(F.sum("amount").alias("amount"), F.count("*").alias("rows"))
+    amounts = reduce(DataFrame.unionByName, (listed(*key) for key in entries))
+    known = amounts.dropna(subset=["subject", "label", "amount"])
+    return known.groupBy(cell).agg(F.sum("amount").alias("amount"), F.count("*").alias("rows"))
 
 
 def _scope_figures(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
@@ -177,20 +200,24 @@ def _scope_figures(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFram
             "int(least(recent, nvl(datediff(last_day, first_day), 0) + 1)) AS steps",
             "make_date(nullif(year, 0), greatest(month, 1), 1) AS named_start",
             f"recent_unit <> '' OR year > 0 OR dimension IN {TIME_UNITS} AS dated",
-        ).selectExpr(*SCOPE, "dated", f"{SINCE_SQL} AS since", f"{UNTIL_SQL} AS until")
+        ).selectExpr(*SCOPE, "of_status <> '' AS by_status", "dated", f"{SINCE_SQL} AS since", f"{UNTIL_SQL} AS until")
     )
     covered = _cells(bounded, sources).join(bounded, CUT).where("NOT dated OR day BETWEEN since AND until")
-    sums = covered.groupBy(*SCOPE, "since", "until", "label").agg(F.sum("amount"), F.sum("rows"))
-    amount, mean = F.col("sum(amount)"), F.col("sum(amount)").cast("double") / F.col("sum(rows)")
-    averaged = F.col("measure").isin([name for name, measure in MEASURES.items() if measure.averaged])
-    figure = F.when(F.col("measure") == "on_time", F.round(mean * 100, 1)).when(averaged, mean).otherwise(amount)
+    sums = covered.groupBy(*SCOPE, "since", "until", "label").agg(
+        F.expr("sum(if(status = of_status, amount, 0)) AS amount"),
+        F.expr("sum(if(status = of_status OR measure = 'status_rate', rows, NULL)) AS rows"),
+    )
+    amount, rows, is_rate = F.col("amount").cast("double"), F.col("rows"), measure_is("rate_of")
+    figure = F.when(F.col("measure") == "on_time", F.round(amount / rows * 100, 1)).when(is_rate, 100 * amount / rows)
     valued = sums.withColumns({
-        "figure": figure,
-        "amount": F.when(~averaged, amount),
+        "figure": figure.when(measure_is("averaged"), amount / rows).otherwise(amount),
+        "amount": F.when(~measure_is("averaged"), F.col("amount")),
+        "counted": F.when(is_rate, amount.cast("long")),
+        "out_of": F.when(is_rate, rows),
         "start": F.expr(f"date(if(dimension IN {TIME_UNITS}, label, NULL))"),
     })
     return materialize(
-        valued.selectExpr(
+        valued.where("figure IS NOT NULL").selectExpr(
             *SCOPE,
             "if(recent_unit <> '' OR year > 0, ' from ' || since || ' to ' || until, '') AS period",
             "CASE dimension WHEN 'month' THEN left(label, 7) WHEN 'year' THEN left(label, 4) ELSE label END AS label",
@@ -198,6 +225,8 @@ def _scope_figures(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFram
             "amount",
             f"{STEP_SQL} AS step",
             f"nvl(start < since OR {PERIOD_END_SQL} > until, false) AS part_period",
+            "counted",
+            "out_of",
         )
     )
 
@@ -214,33 +243,66 @@ def _chosen(requests: DataFrame, figures: DataFrame) -> DataFrame:
 
     everything = requests.where(~is_ranking).join(figures, SCOPE)
     shares = everything.where("shape = 'share'").groupBy(*REQUEST, "period").agg(
-        F.expr("100 * sum(if(try_cast(label AS double) > number, figure, 0)) / sum(figure) AS figure")
+        F.expr("bigint(sum(if(try_cast(label AS double) > number, amount, 0))) AS counted"),
+        F.expr("bigint(sum(amount)) AS out_of"),
     )
-    single = shares.selectExpr("*", "'share' AS label", "NULL AS amount", "NULL AS step", "false AS part_period")
-    listed = everything.where("shape <> 'share'")
-    parts = (part.select("shape", "number", *figures.columns) for part in (leading, listed, single))
-    chosen = lookup_join(reduce(DataFrame.union, parts), totals, SCOPE)
-    return chosen.withColumn("share_pct", F.expr("try_divide(100 * double(amount), total)"))
+    single = shares.selectExpr("*", "'share' AS label", "100 * counted / out_of AS figure")
+    listed = everything.where("shape NOT IN ('share', 'comparison')")
+    parts = [part.select(*REQUEST, *FIGURE) for part in (leading, listed)] + [single, _compared(requests, figures)]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    chosen = lookup_join(together.fillna({"period": "", "part_period": False}), totals, SCOPE, "left")
+    share = F.expr("if(shape = 'comparison', NULL, try_divide(100 * double(amount), total))")
+    few = F.least("members", F.when(is_ranking | (F.col("shape") == "comparison"), F.col("number"))) <= RATES_SPELT_OUT
+    return chosen.withColumns({
+        "share_pct": share,
+        "figure": F.when(F.col("as_share"), share).otherwise(F.col("figure")),
+        "spelt_out": few | (F.col("shape") == "share"),
+    }).where("figure IS NOT NULL")
+
+
+def _compared(requests: DataFrame, figures: DataFrame) -> DataFrame:
+    """The two periods of each comparison and their ``change``. A sum over nothing is 0; a mean is unknown."""
+    ends = requests.where("shape = 'comparison'").withColumn("label", F.explode(F.array("earlier", "later")))
+    amount = F.when(~measure_is("averaged"), F.coalesce("amount", F.lit(0)))
+    filled = {"amount": amount, "figure": F.coalesce("figure", amount)}
+    known = ends.join(figures, [*SCOPE, "label"], "left").withColumns(filled).where("figure IS NOT NULL")
+    exact, plain = (F.expr(f"sum(if(label = later, {name}, -{name}))") for name in ("amount", "figure"))
+    changes = known.groupBy(REQUEST).agg(F.when(F.count("*") == 2, F.coalesce(exact, plain)).alias("figure"))
+    return known.unionByName(changes.withColumn("label", F.lit("change")), allowMissingColumns=True)
 
 
 def _texts(figures: DataFrame) -> DataFrame:
     """Each request's ``answer``, made of nothing but aggregates of its figures."""
-    summed = figures.groupBy(*REQUEST, "period", "members").agg(
+    whose, unit = F.expr("if(shape IN ('total', 'share'), '', label || ', ')"), _of_measure("rate_of")
+    counts = F.format_string("%s%,d of %,d %s", whose, "counted", "out_of", F.coalesce(unit, "measure"))
+    worded = figures.withColumn("counts", F.when(F.col("out_of") > 0, counts))
+    summed = worded.groupBy(*REQUEST, "period", "members").agg(
         F.expr("count(*) AS figures"),
-        F.expr("min(struct(-figure AS figure, label)) AS high"),
-        F.expr("min(struct(figure, label)) AS low"),
+        F.expr("min(struct(-figure AS figure, label, counts)) AS high"),
+        F.expr("min(struct(figure, label, counts)) AS low"),
+        F.expr("sort_array(collect_list(counts) FILTER (WHERE spelt_out)) AS counts"),
         F.expr("sum(share_pct) AS share"),
         F.expr("min(label) AS first_label"),
         F.expr("max(label) AS last_label"),
         F.expr("min(label) FILTER (WHERE part_period) AS first_part"),
         F.expr("max(label) FILTER (WHERE part_period) AS last_part"),
         F.expr("count_if(NOT part_period) AS whole"),
-        F.expr("regr_slope(figure, step) FILTER (WHERE NOT part_period) AS trend"),
+        F.expr("regr_slope(figure, step) FILTER (WHERE NOT part_period AND shape IN ('series', 'newest')) AS trend"),
+        F.expr("max(figure) FILTER (WHERE label = earlier) AS was"),
+        F.expr("max(figure) FILTER (WHERE label = later) AS became"),
+        F.expr("max(figure) FILTER (WHERE label = 'change') AS change"),
     )
-    title = F.create_map(*(F.lit(part) for name, measure in MEASURES.items() for part in (name, measure.title)))
+    title = F.concat(F.expr("if(as_share, 'percentage of the ', '')"), _of_measure("title"))
     filters = "if(of_status = '', '', ' (status ' || of_status || ')') || if(subject = '', '', ' for ' || subject)"
     described = summed.withColumns({
-        "matter": F.concat(title[F.col("measure")], F.expr(filters), "period"),
+        "matter": F.concat(title, F.expr(filters), "period"),
         "plural": F.expr("if(figures = 1, '', 's')"),
+        "basis": F.expr("nvl(nullif(array_join(counts, '; '), ''), high.counts || '; ' || low.counts)"),
     })
     return described.selectExpr(*REQUEST, f"{ANSWER_SQL} AS answer", "figures AS figure_count", "trend")
+
+
+def _of_measure(field: str) -> Column:
+    """That field of a row's ``measure``."""
+    entries = (F.lit(part) for name, measure in MEASURES.items() for part in (name, getattr(measure, field)))
+    return F.create_map(*entries)[F.col("measure")]

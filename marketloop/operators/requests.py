@@ -12,13 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.functions.text import strip, tokens
+from marketloop.functions.text import or_default, strip, tokens
 from marketloop.operators.joins import lookup_join
 from marketloop.sources.scratch import materialize, materialize_measured
 
 
 class Measure(NamedTuple):
-    """A figure: the sum of ``amount`` over the rows of a source, or its mean if ``averaged``."""
+    """A figure: the sum of ``amount`` over the rows of a source, or its mean if ``averaged``.
+
+    A rate is such a mean in percent, and ``rate_of`` says what its rows are.
+    """
 
     wording: str
     title: str
@@ -26,6 +29,7 @@ class Measure(NamedTuple):
     amount: str = "1"
     averaged: bool = False
     lower_is_better: bool = False
+    rate_of: str | None = None
 
 
 class Dimension(NamedTuple):
@@ -38,28 +42,37 @@ class Dimension(NamedTuple):
 
 
 MEAN = "((average|mean) )?"
+IS_LATE = "if(delivered, if(on_time, 0, 1), NULL)"
 
 # The first entry whose wording occurs in the question applies.
 MEASURES = {
     "on_time": Measure(
         r"(deliver\w* )?on time( deliver\w*)?( percentage| rate)?|delivery performance|punctuality",
-        "on-time percentage", "orders", "if(delivered, if(on_time, 1, 0), NULL)", averaged=True,
+        "on-time percentage", "orders", f"1 - {IS_LATE}", averaged=True, rate_of="deliveries",
     ),
+    "late_rate": Measure(
+        "late rate", "percentage of late deliveries", "orders", IS_LATE,
+        averaged=True, lower_is_better=True, rate_of="deliveries",
+    ),
+    "status_rate": Measure("order rate", "percentage of orders", "orders", averaged=True, rate_of="orders"),
+    "order_value": Measure("(average|mean) (order|basket) value", "mean order value", "sales", "price", averaged=True),
     "late": Measure(
-        r"deliver\w* late|late deliveries",
-        "number of late deliveries", "orders", "if(delivered, if(on_time, 0, 1), NULL)", lower_is_better=True,
+        r"deliver\w* late|(how many |number of )?late deliveries", "number of late deliveries", "orders", IS_LATE,
+        lower_is_better=True,
     ),
     "delivery_days": Measure(
         rf"{MEAN}delivery (times?|days)|how long (does|did) delivery take",
         "mean of delivery days", "orders", "if(delivered, delivery_days, NULL)", averaged=True, lower_is_better=True,
     ),
-    "total_freight": Measure("total freight", "total freight", "sales", "freight_value", lower_is_better=True),
+    "total_freight": Measure("total freight", "total freight", "sales", "nvl(freight_value, 0)", lower_is_better=True),
     "freight": Measure(
         f"{MEAN}freight", "mean freight per unit", "sales", "freight_value", averaged=True, lower_is_better=True
     ),
     "price": Measure(f"{MEAN}(item )?prices?", "mean price", "sales", "price", averaged=True),
-    "units": Measure("(how many |number of )?(units|items)( were)?( sold)?", "number of units sold", "sales"),
-    "revenue": Measure("(total )?(revenue|sales)|earn(s|ed)?|sells?", "revenue", "sales", "price"),
+    "units": Measure(
+        "(how many |number of )?(units|items)( were)?( sold)?", "number of units sold", "sales", "nvl2(price, 1, 0)"
+    ),
+    "revenue": Measure("(total )?(revenue|sales)|earn(s|ed)?|sells?", "revenue", "sales", "nvl(price, 0)"),
     "orders": Measure("(how many |number of )?orders|order counts?", "number of orders", "orders"),
     "paid": Measure("(total )?payment value", "payment value", "payments", "payment_value"),
     "payments": Measure("(how many |number of )?payments|how many pay", "number of payments", "payments"),
@@ -71,16 +84,16 @@ OF_ORDERS = ("sales", "orders", "payments")
 DATED = (*OF_ORDERS, "insights")
 
 DIMENSIONS = {
-    "day": Dimension("daily|(by|per|each) day", "day", DATED),
-    "week": Dimension("weekly|(by|per|each) week", "trunc(day, 'week')", DATED),
-    "month": Dimension("monthly|(by|per|each) month", "trunc(day, 'month')", DATED),
-    "year": Dimension("yearly|annual|(by|per|each) year", "trunc(day, 'year')", DATED),
+    "day": Dimension("daily|days?", "day", DATED),
+    "week": Dimension("weekly|weeks?", "trunc(day, 'week')", DATED),
+    "month": Dimension("monthly|months?", "trunc(day, 'month')", DATED),
+    "year": Dimension("yearly|annual|years?", "trunc(day, 'year')", DATED),
     "category": Dimension("(product )?categor(y|ies)", "category", ("sales", "orders"), "revenue"),
     "seller": Dimension("sellers?", "seller_id", ("sales", "orders"), "revenue"),
     "product": Dimension("products?", "product_id", ("sales", "orders"), "revenue"),
     "status": Dimension("(order )?status(es)?", "order_status", OF_ORDERS, "orders"),
     "payment method": Dimension(
-        "payment (methods?|types?|mix)( (is|are) used)?", "payment_type", ("payments",), "payments"
+        "payment (methods?|types?|mix)( (is|are) used)?", "payment_type", ("payments", "orders"), "payments"
     ),
     "instalments": Dimension("install?ments", "payment_installments", ("payments",), "payments"),
     "agent": Dimension("agents?( (is|are|was|were) (used|asked)| use)?", "agent_name", ("insights",), "questions"),
@@ -94,10 +107,35 @@ DIRECTIONS = {
 }
 STATUSES = {name: name for name in ("delivered", "shipped", "unavailable", "invoiced", "processing")}
 STATUSES["canceled"] = "cancell?ed"
+UNWANTED_STATUSES = ("canceled", "unavailable")
+
+RATE = "(?:share|percentage|proportion|rate)"
+WERE = "(?: (?:is|are|was|were))?"
+LATE_ONES = f"(?:orders|deliveries){WERE}(?: delivered)? late"
+STATUS = "|".join(STATUSES.values())
+
+# Phrases that name a measure in a roundabout way, and what they come to. They are replaced in this order.
+REWORDINGS = {
+    f"{RATE} of (?:late deliveries|{LATE_ONES})|late(?: delivery)? {RATE}": "late rate",
+    f"{RATE} of (?:on time deliveries|(?:orders|deliveries){WERE}(?: delivered)? on time)": "punctuality",
+    f"{RATE} of (?:({STATUS}) orders|orders{WERE} ({STATUS}))": "$1$2 order rate",
+    f"cancell?ation {RATE}": "canceled order rate",
+    LATE_ONES: "late deliveries",
+    "(?:sells?|sold) (most|least) often": "units $1",
+}
 
 MONTHS = "january february march april may june july august september october november december".split()
 RECENT = rf"\b(?:last|past) (?:(\d+) )?({'|'.join(TIME_UNITS)})s?\b"
-NAMED_PERIOD = rf"\b(?:in|of|for|during) (?:({'|'.join(MONTHS)}) )?((?:19|20)\d\d)\b"
+PERIOD = rf"(?:({'|'.join(MONTHS)}) )?(?!0000)(\d{{4}})\b"
+TWO_PERIODS = rf"\b(?:(?:in|of|for) )?{PERIOD} (?:and|with|versus|vs) (?:in )?{PERIOD}"
+
+# Without a preposition, a number is taken for a year only if it looks like one and cannot be a number of places.
+BARE_YEAR = rf"(?<!which |top |bottom |the )(?=(?:{'|'.join(MONTHS)}) |(?:19|20)\d\d\b(?! sellers| products| days))"
+NAMED_PERIOD = rf"\b(?:(?:in|of|for|during) |{BARE_YEAR}){PERIOD}"
+
+# A ranking whose members are named in the singular has one place.
+MEMBER = "day|week|month|year|seller|product(?! categories)|category|payment (?:method|type)|agent"
+SINGULAR = rf"\b(?:which|what|best|worst|top) (?:{MEMBER})\b"
 THRESHOLD = r"\b(?:uses? )?(?:more than|over|above) (\d+)(?= install?ments)"
 TREND = r"\b(?:trends?|changed?|rising|falling|growing|over time)\b"
 FILLERS = """
@@ -117,7 +155,12 @@ CATEGORY_OPENING = r"\A(show weekly revenue|is freight rising) for(?![\p{L}\p{N}
 
 # What decides a request's figures, and what picks from them. No column is null, so that requests can be joined.
 SCOPE = ["measure", "dimension", "subject", "of_status", "recent", "recent_unit", "year", "month"]
-REQUEST = [*SCOPE, "shape", "number"]
+REQUEST = [*SCOPE, "shape", "number", "as_share", "earlier", "later"]
+
+
+def measure_is(quality: str) -> Column:
+    """Whether a row's ``measure`` has that field of :class:`Measure` set."""
+    return F.col("measure").isin([name for name, measure in MEASURES.items() if getattr(measure, quality)])
 
 
 def category_words(column: str) -> str:
@@ -128,9 +171,10 @@ def category_words(column: str) -> str:
 def with_requests(questions: DataFrame, categories: DataFrame) -> DataFrame:
     """Each ``call_id`` and ``question`` with the columns of ``REQUEST``, and whether it was ``understood``.
 
-    ``shape`` is ``total``, ``breakdown``, ``series``, ``newest`` (a series' last figures), ``highest``, ``lowest``
-    or ``share`` (of what lies above ``number``). ``subject`` is the category asked about, or empty for all; a
-    question that must name one but does not gets a lone underscore, which is no category's name.
+    ``shape`` is ``total``, ``breakdown``, ``series``, ``newest`` (a series' last figures), ``highest``, ``lowest``,
+    ``share`` (of what lies above ``number``) or ``comparison`` (of the periods ``earlier`` and ``later``). Figures are
+    wanted ``as_share`` of their total if the question says so. ``subject`` is the category asked about, or empty for
+    all; a question that must name one but does not gets a lone underscore, which is no category's name.
     """
     named = _with_subject(questions.select("call_id", "question", F.lower(strip("question")).alias("text")), categories)
     meant = F.expr("if(subject = '', text, replace(text, 'for ' || subject, ' '))")
@@ -139,12 +183,16 @@ def with_requests(questions: DataFrame, categories: DataFrame) -> DataFrame:
         meant = F.when(F.col("text").rlike(whole), F.regexp_replace("text", whole, meaning)).otherwise(meant)
     lacking = (F.col("subject") == "") & F.col("text").rlike(CATEGORY_OPENING)
     subject = F.when(lacking, "_").otherwise(F.col("subject"))
-    asked = named.withColumns({"rest": F.array_join(tokens(meant), " "), "subject": subject})
+    rest = F.array_join(tokens(meant), " ")
+    for phrase, meaning in {**REWORDINGS, f"compare(?=.*{TWO_PERIODS})": ""}.items():
+        rest = F.regexp_replace(rest, rf"\b(?:{phrase})\b", meaning)
+    asked = named.withColumns({"rest": rest, "subject": subject}).withColumn("single", F.col("rest").rlike(SINGULAR))
 
     asked = _take_groups(asked, RECENT, "recent", "recent_unit")
-    asked = _take_groups(asked, NAMED_PERIOD, "month", "year")
     asked = _take_groups(asked, THRESHOLD, "above")
     asked = _take_groups(asked, r"\bnewest (\d+)\b", "newest")
+    asked = _take_groups(asked, TWO_PERIODS, "one_month", "one_year", "other_month", "other_year")
+    asked = _take_groups(asked, NAMED_PERIOD, "month", "year")
     asked = _take_phrase(asked, "measure", {name: measure.wording for name, measure in MEASURES.items()})
     asked = _take_phrase(asked, "dimension", {name: dimension.wording for name, dimension in DIMENSIONS.items()})
     asked = _take_phrase(asked, "direction", DIRECTIONS)
@@ -186,33 +234,48 @@ def _take_phrase(asked: DataFrame, column: str, wordings: Mapping[str, str]) ->
 def _interpreted(asked: DataFrame) -> DataFrame:
     """Fill in what goes without saying, and decide whether the parts make a request that is served."""
     usual = F.create_map(*(F.lit(part) for name, entry in DIMENSIONS.items() for part in (name, entry.usual_measure)))
-    over_time = F.col("rest").rlike(rf"{TREND}|\bshow\b")
-    step = F.when(over_time, F.expr("if(recent_unit IN ('day', 'week'), recent_unit, 'month')"))
+    one, other = (_period_label(f"{side}_year", f"{side}_month") for side in ("one", "other"))
+    over_time = F.col("rest").rlike(rf"{TREND}|\bshow\b") & F.col("direction").isNull()
+    step = F.when(one != "", F.expr("if(one_month = '', 'year', 'month')"))
+    step = step.when(over_time, F.expr("if(recent_unit IN ('day', 'week'), recent_unit, 'month')"))
     complete = asked.withColumns({
         "measure": F.coalesce("measure", usual[F.col("dimension")]),
         "dimension": F.coalesce("dimension", step, F.lit("")),
+        "earlier": F.least(one, other),
+        "later": F.greatest(one, other),
+        "comparable": (one != other) & (F.length(one) == F.length(other)) & F.col("dimension").isNull(),
     })
-    lower_is_better = F.col("measure").isin([name for name, measure in MEASURES.items() if measure.lower_is_better])
     shape = f"""CASE
+        WHEN later <> '' AND concat(above, newest, recent_unit, year) <> '' THEN NULL
+        WHEN later <> '' THEN if(comparable AND plain, 'comparison', NULL)
         WHEN above <> '' THEN if(measure = 'payments' AND dimension = 'instalments' AND plain, 'share', NULL)
-        WHEN dimension IN {TIME_UNITS} THEN if(plain, if(newest = '', 'series', 'newest'), NULL)
+        WHEN dimension IN {TIME_UNITS} AND plain THEN if(newest = '', 'series', 'newest')
         WHEN newest <> '' THEN NULL
         WHEN plain THEN if(dimension = '', 'total', 'breakdown')
         WHEN dimension = '' THEN NULL
         WHEN direction IN ('best', 'worst') THEN if((direction = 'best') = lower_is_better, 'lowest', 'highest')
         ELSE direction END"""
-    hints = {"lower_is_better": lower_is_better, "plain": F.expr("direction IS NULL AND count = ''")}
+    unwanted = F.col("measure").isin("orders", "status_rate") & or_default("of_status").isin(*UNWANTED_STATUSES)
+    hints = {
+        "lower_is_better": measure_is("lower_is_better") | unwanted,
+        "plain": F.expr("direction IS NULL AND count = ''"),
+        "as_share": F.col("rest").rlike(r"\bshares?\b") & (F.col("above") == ""),
+    }
     shaped = complete.withColumns(hints).withColumn("shape", F.expr(shape))
     served = [f"{name}/" for name in MEASURES]
     for by, dimension in DIMENSIONS.items():
         served += [f"{name}/{by}" for name, measure in MEASURES.items() if measure.source in dimension.sources]
+    by_category = F.concat("measure", F.lit("/category")).isin(served) & (F.col("dimension") != "payment method")
+    adds_up = ~measure_is("averaged") & F.expr("measure <> 'late' AND of_status = '' AND shape <> 'comparison'")
     understood = (
         F.concat_ws("/", "measure", "dimension").isin(served)
         & (F.trim(F.regexp_replace("rest", rf"{TREND}|\b(?:{'|'.join(FILLERS)})\b", "")) == "")
-        & (F.col("dimension").isin(*TIME_UNITS) | ~F.col("rest").rlike(TREND))
+        & (F.col("shape").isin("series", "newest", "comparison") | ~F.col("rest").rlike(TREND))
         & ((F.col("shape") != "total") | ~F.col("rest").rlike(r"\b(shares?|which|breakdown)\b"))
-        & ((F.col("subject") == "") | F.concat("measure", F.lit("/category")).isin(served))
-        & F.expr("shape <> '' AND (recent_unit = '' OR year = '') AND (of_status = '' OR measure <> 'questions')")
+        & ((F.col("subject") == "") | by_category)
+        & (~F.col("as_share") | adds_up)
+        & F.expr("shape <> '' AND (recent_unit = '' OR year = '')")
+        & F.expr("if(of_status = '', measure <> 'status_rate', measure <> 'questions')")
     )
     return shaped.fillna("", ["measure", "of_status", "shape"]).select(
         "call_id",
@@ -226,6 +289,18 @@ def _interpreted(asked: DataFrame) -> DataFrame:
         F.expr("nvl(try_cast(recent AS double), 1) AS recent"),
         "recent_unit",
         F.expr("nvl(try_cast(year AS int), 0) AS year"),
-        F.array_position(F.lit(MONTHS), F.col("month")).cast("int").alias("month"),
-        F.expr("nvl(try_cast(concat(above, newest, count) AS double), 10) AS number"),
+        _month_number("month").alias("month"),
+        F.expr("nvl(try_cast(concat(above, newest, count) AS double), if(single, 1, 10)) AS number"),
+        "as_share",
+        "earlier",
+        "later",
     )
+
+
+def _month_number(name: str) -> Column:
+    return F.array_position(F.lit(MONTHS), F.col(name)).cast("int")
+
+
+def _period_label(year: str, month: str) -> Column:
+    """A named year as ``yyyy``, or with its month as ``yyyy-MM``; empty if none was named."""
+    return F.when(F.col(month) == "", F.col(year)).otherwise(F.format_string("%s-%02d", year, _month_number(month)))

@@ -24,7 +24,7 @@ EXPECTED = {
     "How did on-time delivery change over the last 3 months?": {"2024-01": 100, "2024-02": 0, "2024-04": 100},
     "On-time delivery trend in the last 3 months?": {"2024-02": 0, "2024-04": 100},
     "What are the delivery performance trends by month?": {"2024-01": 100, "2024-02": 0, "2024-04": 100},
-    "What is the average delivery time?": {"total": 60.5},
+    "What is the average delivery time?": {"all": 60.5},
     "Which sellers deliver late most often?": {"s1": 1, "s2": 0},
     "Which 1 seller has the best delivery time?": {"s2": 30},
     "Is freight rising for Desk Lighting? Kindly elaborate for sellers in 2022.": {"2024-01": 2, "2024-02": 5},
@@ -36,18 +36,44 @@ EXPECTED = {
     "Show revenue over the last 2 years": {"2024-01": 20, "2024-02": 10, "2024-04": 70},
     "Show revenue over the last 57 days": {"2024-02-05": 10, "2024-04-01": 70},
     "Show revenue for the last 1 month": {"2024-04": 70},
-    "What was revenue in 2024?": {"total": 100},
-    "What was revenue for desk lighting in January 2024?": {"total": 20},
+    "What was revenue in 2024?": {"all": 100},
+    "What was revenue for desk lighting in January 2024?": {"all": 20},
     "Yearly orders": {"2022": 1, "2024": 3},
-    "How many orders were cancelled?": {"total": 2},
+    "How many orders were cancelled?": {"all": 2},
     "Orders by status": {"delivered": 3, "canceled": 2},
-    "How many orders for desk lighting?": {"total": 2},
+    "How many orders for desk lighting?": {"all": 2},
     "WHICH 1 SELLERS EARN MOST?": {"s2": 70},
     "Which 2 sellers earn least?": {"small0000": 0.01, "small0001": 0.01},
     "Which 99999999999 sellers earn most?": {"s2": 70, "s1": 30, **SMALL_SELLERS},
     "Best products for desk lighting": {"p1": 30},
     "Which categories sell best?": {"unknown": 70, "desk_lighting": 30, "Desk": 11},
     "Which agent is used most?": {"guide": 2},
+    "Compare revenue in 2022 and 2024": {"2022": 11, "2024": 100, "change": 89},
+    "Compare orders in 2024 with 2023": {"2023": 0, "2024": 3, "change": 3},
+    "Revenue in January 2024 versus February 2024": {"2024-01": 20, "2024-02": 10, "change": -10},
+    "Compare the average order value in 2022 and 2023": {"2022": 11},
+    "Compare the cancellation rate in 2022 and 2024": {"2022": 100, "2024": 0, "change": -100},
+    "Which month had the highest revenue?": {"2024-04": 70},
+    "Which 2 months had the lowest revenue in 2024?": {"2024-02": 10, "2024-01": 20},
+    "Which year had the fewest orders?": {"2022": 1},
+    "How many orders were delivered late?": {"all": 1},
+    "How many orders were delivered late in 2022?": {"all": 0},
+    "What is the average order value?": {"all": 111 / 4},
+    "Average order value by category": {"desk_lighting": 15, "Desk": 11, "unknown": 70},
+    "What share of orders were canceled?": {"all": 40},
+    "What is the share of canceled orders by year?": {"2022": 100, "2024": 0},
+    "What is the share of canceled orders by category?": {"desk_lighting": 0, "Desk": 100, "unknown": 0},
+    "What is the share of late deliveries by payment type?": {"voucher": 0, "card": 0},
+    "Which seller has the worst cancellation rate?": {"small0000": 100},
+    "Which 3 sellers have the fewest canceled orders?": {"s1": 0, "s2": 0, "small0000": 1},
+    "Which 3 sellers have the highest share of late deliveries?": {"s1": 50, "s2": 0},
+    "Which 1 sellers have the lowest share of late deliveries in 2024?": {"s2": 0},
+    "Which 2 products sell most often?": {"p2": 1100, "p1": 3},
+    "Which product sells least often?": {"unlisted": 1},
+    "Top sellers 2024": {"s2": 70, "s1": 30},
+    "Top 2024 sellers": {"s2": 70, "s1": 30, **SMALL_SELLERS},
+    "Share of revenue by seller in 2024": {"s2": 70, "s1": 30},
+    "Share of orders by status": {"delivered": 60, "canceled": 40},
 }
 UNANSWERED = {
     "Is freight rising for kites?": "no_data",
@@ -65,7 +91,15 @@ UNANSWERED = {
     "Revenue in 2022 in 2024": "not_understood",
     "Revenue in the last quarter": "not_understood",
     "How many orders were not delivered?": "not_understood",
-    "What share of orders were canceled?": "not_understood",
+    "Which month had the highest revenue in 2023?": "no_data",
+    "What is the share of late deliveries in 2022?": "no_data",
+    "Which month had the highest revenue change?": "not_understood",
+    "Compare revenue": "not_understood",
+    "Compare revenue in 2024 and 2024": "not_understood",
+    "Compare revenue in 2022 and March 2024": "not_understood",
+    "Compare revenue by seller in 2022 and 2024": "not_understood",
+    "Share of canceled revenue by seller": "not_understood",
+    "Orders for desk lighting by payment type": "not_understood",
     "Payments for desk lighting": "not_understood",
 }
 
@@ -138,11 +172,27 @@ def test_wording(answered):
         "What is the average delivery time?": "The mean of delivery days is 60.50.",
         "How many pay in over 5000 installments?": "Of the payments, 0.0% use more than 5000 instalments.",
         "WHICH 1 SELLERS EARN MOST?": "The revenue by seller: the 1 highest of 1,102, with 63.1% of the total.",
+        "Compare revenue in 2022 and 2024": (
+            "The revenue was 11.00 in 2022 and 100.00 in 2024, a change of +89.00 (+809.1%). Only partly covered: 2024."
+        ),
+        "Compare orders in 2024 with 2023": (
+            "The number of orders was 0.00 in 2023 and 3.00 in 2024, a change of +3.00. "
+        ),
+        "Compare the average order value in 2022 and 2023": (
+            "The mean order value was 11.00 in 2022 and not known in 2023."
+        ),
     }
     for question, wording in wordings.items():
         assert answered[question][0].answer.startswith(wording)
 
 
+def test_a_rate_comes_with_the_counts_behind_it(answered):
+    text, figures = answered["Which 3 sellers have the highest share of late deliveries?"]
+    assert sorted((row.label, row.counted, row.out_of) for row in figures) == [("s1", 1, 2), ("s2", 0, 1)]
+    assert text.answer.endswith("Counted: s1, 1 of 2 deliveries; s2, 0 of 1 deliveries.")
+    assert answered["What share of orders were canceled?"][0].answer.endswith("is 40.00. Counted: 2 of 5 orders.")
+
+
 @pytest.mark.parametrize("dataset", ["given", "rough"])
 def test_the_standard_questions_are_answered_from_the_loaded_tables(spark, datasets, dataset):
     figures = answers.answer_analytics_questions(spark, datasets[dataset])
