@@ -4,9 +4,10 @@ A text within ``k`` edits of a passage of ``m`` characters shares at least ``m -
 and all of those lie on ``k + 1`` neighbouring diagonals (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters
 for Finding All Epsilon-Matches over a Given Length", 2006). Each item is therefore indexed once, the count of
 shared q-grams slides along overlapping bands of diagonals, and only the passages that reach the bound in a band are
-aligned there. The filter loses no match.
+kept. One shared phrase is enough for that, so each region of a band is counted once more with q-grams of half the
+length, whose bound is far higher. What remains is aligned. Neither count loses a match.
 
-The benchmark's index travels to the documents, which are not shuffled.
+The benchmark's index is built once and travels to the documents, which are not shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,9 +34,16 @@ OPENINGS_PER_PASS = 4096
 BANDS_PER_PASS = 2048
 ROWS_PER_PRUNING = 16
 
+# The passages of a band that begin within this many characters are counted again together.
+REGION_CHARS = 64
+
+# A longer run of one character, such as a ruled line, is filler rather than evidence, and is cut to this length.
+RUN_CHARS = 8
+LONG_RUN = re.compile(rf"((.)\2{{{RUN_CHARS - 1}}})\2+")
+
 # Thai, Lao, Japanese and Chinese are written without spaces, so each of their characters counts as a word.
 LETTER = r"[^\W\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]"
-WORD, INSIDE_WORD = re.compile(rf"{LETTER}+|\S"), re.compile(rf"(?<={LETTER}){LETTER}")
+INSIDE_WORD = re.compile(rf"(?<={LETTER}){LETTER}")
 
 
 def match_benchmark(
@@ -46,33 +54,34 @@ def match_benchmark(
     gram_chars: int = 8,
     passage_chars: int = 100,
     quote_chars: int = 59,
-    min_chars: int = 30,
-    index_chars: int = 2_000_000,
+    word_chars: int = 10,
+    index_chars: int = 16_000_000,
 ) -> DataFrame:
     """Add ``matches`` to every row: the ``item_id``, ``start``, ``chars`` and least ``edits`` of passages found.
 
-    Texts are compared case-folded, with each run of white space as one space; ``start`` is a passage's place in
-    its item in that form. An item's passages are its equal parts and every stretch of ``passage_chars`` or
-    ``quote_chars`` characters, wherever it begins (see :func:`passage_spans`). A passage is found if some stretch
-    of the text is within ``edit_percent`` of its length in edits; one too short to keep a q-gram under that many
-    edits gets as many as do keep one. Of the overlapping passages found, a few that cover the quotation are listed.
-    Items below ``min_chars`` would match by chance with edits, so they must occur exactly and as whole words.
-    A benchmark beyond ``index_chars`` is searched in parts of about that size.
-
-    Null and empty texts match nothing, and nothing matches an empty benchmark. Repeated documents stay
-    repeated, repeated items count once, and ids may be null. Other columns pass through; ``matches`` is replaced.
+    Texts are compared as :func:`normalised`; ``start`` is a passage's place in its item in that form. An item's
+    passages are its equal parts and every stretch of ``passage_chars`` or ``quote_chars`` characters, wherever it
+    begins (see :func:`passage_spans`). A passage of any length is found if some stretch of the text is within
+    ``edit_percent`` of that length in edits; items too short to keep a q-gram of ``gram_chars`` under so many are
+    indexed by shorter ones. Of the overlapping passages found, a few that cover the quotation are listed.
+    Items below ``word_chars`` would occur inside other words by chance, so they must stand exactly, as whole words.
+    An index takes about 15 bytes a character, and a benchmark beyond ``index_chars`` is searched in parts of that size.
+
+    Null and empty texts match nothing, nothing matches an empty benchmark, and no rows give no rows. A text is held
+    whole in one task, at some 30 bytes a character. Repeated documents stay repeated, repeated items count once, and
+    ids may be null. Other columns pass through; ``matches`` is replaced.
     """
-    if not 0 <= edit_percent * gram_chars < 100 or not 0 < gram_chars <= min(min_chars, passage_chars, quote_chars):
-        raise ValueError("gram_chars must fit into every passage, and gram_chars * edit_percent stay below 100")
+    if not 0 <= edit_percent < 100 or min(gram_chars, passage_chars, quote_chars) < 1:
+        raise ValueError("edit_percent must be from 0 to 99, and all lengths positive")
     forms = benchmark.select(F.col("item_id").cast("long"), mapped(_normalised, "string", whole_text()).alias("text"))
     items, seen = measured(forms.distinct(), chars=F.sum(F.length("text")))
     indexes = -(-(seen["chars"] or 0) // index_chars)
     cut = partial(passage_spans, passage_chars=passage_chars, quote_chars=quote_chars)
-    indexed = partial(PassageIndex, gram_chars=gram_chars, edit_percent=edit_percent, cut=cut)
 
     def search(number: int) -> Column:
         own = items.where("text <> ''").where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number).toArrow()
-        return mapped(partial(_search, own, min_chars, indexed), MATCHES, whole_text())
+        indexed = _indexed(own, gram_chars, edit_percent, cut)
+        return mapped(partial(_search, indexed, word_chars), MATCHES, whole_text())
 
     if indexes <= 1:
         return docs.withColumn("matches", F.sort_array(search(0)) if indexes else F.array().cast(MATCHES))
@@ -104,8 +113,8 @@ def matched_chars(matches: Column | str = "matches") -> Column:
 
 
 def normalised(text: str) -> str:
-    """The form in which texts are compared."""
-    return " ".join(text.casefold().split())
+    """The form in which texts are compared: case-folded, with single spaces and no long run of one character."""
+    return _all_normalised([text])[0]
 
 
 def passage_spans(length: int, passage_chars: int, quote_chars: int | None = None) -> np.ndarray:
@@ -127,30 +136,48 @@ class PassageIndex:
     """Where each q-gram occurs in some normalised items. Colliding hashes only add candidates.
 
     ``cut`` gives the ordered spans of the passages for an item's length; without it each item is one passage.
-    Passages are numbered through all items, and described by their ``owners``, ``starts`` and ``lengths``.
+    Passages are numbered through all items. Items of one length share their table of spans, so the index holds a few
+    numbers per character but none per passage.
     """
 
     def __init__(
         self, items: list[str], gram_chars: int, edit_percent: int, cut: Callable[[int], np.ndarray] | None = None
     ):
         sizes = np.array(list(map(len, items)))
-        offsets, bounds = offsets_of(sizes)[:-1], [cut(size) if cut else [(0, size)] for size in sizes.tolist()]
-        counts, bounds = list(map(len, bounds)), np.concatenate(bounds)
-        self.owners = np.repeat(np.arange(len(items), dtype=np.int32), counts)
-        self.starts, self.lengths = bounds[:, 0].copy(), bounds[:, 1] - bounds[:, 0]
-        self._budgets = np.minimum(self.lengths * edit_percent // 100, self.lengths // gram_chars - 1)
-        self._gram_chars, self._needed = gram_chars, self.lengths - gram_chars + 1 - self._budgets * gram_chars
-        self._least_needed = np.repeat(np.minimum.reduceat(self._needed, offsets_of(counts)[:-1]), sizes)
-        self._stripe, self._longest = max(int(self._budgets.max()), 1), int(self.lengths.max())
-        self._characters, self._firsts = code_points("".join(items)), offsets[self.owners] + self.starts
-
-        places = spans(offsets, sizes - gram_chars + 1)
-        self._bits = min(len(places).bit_length() + 4, 23)
+        kinds, self._kinds = np.unique(sizes, return_inverse=True)
+        tables = [cut(size) if cut else [(0, size)] for size in kinds.tolist()]
+        counts, bounds = np.array(list(map(len, tables))), np.concatenate(tables)
+        table_starts = offsets_of(counts)[:-1]
+        self._keys = np.repeat(np.arange(len(kinds)), counts) << 32 | bounds[:, 0]
+        self._lengths, self._numbers = bounds[:, 1] - bounds[:, 0], offsets_of(counts[self._kinds])
+        self._row_shifts = self._numbers[:-1] - table_starts[self._kinds]
+
+        self._gram_chars, self._longest = gram_chars, int(self._lengths.max())
+        lengths = np.arange(self._longest + 1)
+        self._budgets = np.minimum(lengths * edit_percent // 100, lengths // gram_chars - 1)
+        self._needed = lengths - gram_chars + 1 - self._budgets * gram_chars
+        least = np.minimum.reduceat(self._needed[self._lengths], table_starts)
+        self._least_needed = np.repeat(least.astype(np.min_scalar_type(least.max()))[self._kinds], sizes)
+        self._stripe = max(int(self._budgets[-1]), 1)
+        self._characters, self._offsets = code_points("".join(items)), offsets_of(sizes)
+
+        places = spans(self._offsets[:-1], sizes - gram_chars + 1).astype(np.int32)
+        self._bits = min(len(places).bit_length() + 4, 24)
         slots = gram_slots(self._characters, gram_chars, self._bits)[places]
         self._places = places[np.argsort(slots)]
         self._slot_starts = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
         self._occupied = np.diff(self._slot_starts) > 0
 
+    def item(self, number: int) -> str:
+        """One of the items."""
+        return self._characters[self._offsets[number] : self._offsets[number + 1]].tobytes().decode("utf-32-le")
+
+    def described(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each passage's item, its start there and its length."""
+        owners = np.searchsorted(self._numbers, passages, "right") - 1
+        rows = passages - self._row_shifts[owners]
+        return owners, self._keys[rows] & 0xFFFFFFFF, self._lengths[rows]
+
     def find(self, texts: list[str]) -> dict[tuple[int, int], int]:
         """The least number of edits for each pair of text and passage that match.
 
@@ -160,30 +187,35 @@ class PassageIndex:
         characters = code_points(gap + gap.join(texts) + gap)
         borders = offsets_of([len(gap) + len(text) for text in texts])[1:] + len(gap) // 2
         found = {}
-        for passages, diagonals in self._promising_bands(characters):
-            unsure, ends = self._compared(characters, passages, diagonals)
+        for candidates in self._candidates(characters):
+            passages, _, lengths, _ = candidates
+            unsure, ends = self._compared(characters, *candidates[1:])
             edits = np.zeros(len(passages), np.int64)
             if unsure.any():
-                edits[unsure], ends[unsure] = self._aligned(characters, passages[unsure], diagonals[unsure])
-            close = edits <= self._budgets[passages]
+                edits[unsure], ends[unsure] = self._aligned(characters, *candidates[1:, unsure])
+            close = edits <= self._budgets[lengths]
             pairs = zip(np.searchsorted(borders, ends[close]).tolist(), passages[close].tolist())
             for pair, count in zip(pairs, edits[close].tolist()):
                 found[pair] = min(count, found.get(pair, count))
         return found
 
-    def _promising_bands(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band, two stripes wide, that holds enough of the passage's q-grams."""
+    def _candidates(self, characters: np.ndarray) -> Iterator[np.ndarray]:
+        """The bands, two stripes wide, that pass both counts for a passage.
+
+        Each is a column: the passage, its first place in the items, its length, and where the band begins in the text.
+        """
         shift = len(self._characters) + self._stripe
         for places, diagonals in self._hits(characters):
             cells = (diagonals + shift) // self._stripe << 32 | places
-            for passages, bands in self._slid(np.sort(np.concatenate([cells, cells - (1 << 32)]))):
-                order = np.argsort(self.lengths[passages], kind="stable")
-                for start in range(0, len(order), BANDS_PER_PASS):
-                    some = order[start : start + BANDS_PER_PASS]
-                    yield passages[some], bands[some] * self._stripe - shift + self._firsts[passages[some]]
+            for candidates in self._slid(np.sort(np.concatenate([cells, cells - (1 << 32)]))):
+                candidates[3] = candidates[3] * self._stripe - shift + candidates[1]
+                kept = candidates[:, self._recounted(characters, *candidates[1:])]
+                kept = kept[:, np.argsort(kept[2], kind="stable")]
+                for start in range(0, kept.shape[1], BANDS_PER_PASS):
+                    yield kept[:, start : start + BANDS_PER_PASS]
 
-    def _slid(self, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and bands that reach the bound, given the hits as sorted cells of band and place.
+    def _slid(self, cells: np.ndarray) -> Iterator[np.ndarray]:
+        """The passages, first places, lengths and bands that reach the bound, given the hits as sorted cells.
 
         A hit opens the passages that begin after the hit before it. One of those has enough hits if the hit
         that lies the needed number further on is still in its band and within its length.
@@ -193,12 +225,43 @@ class PassageIndex:
         openings = np.flatnonzero(reach <= self._longest - self._gram_chars)
         for start in range(0, len(openings), OPENINGS_PER_PASS):
             hits = openings[start : start + OPENINGS_PER_PASS]
+            owners = np.searchsorted(self._offsets, places[hits], "right") - 1
             behind = np.minimum(np.where(hits > 0, cells[hits] - cells[hits - 1], self._longest), self._longest)
-            first, stop = np.searchsorted(self._firsts, [places[hits] - behind, places[hits]], "right")
-            passages, hits = spans(first, stop - first), np.repeat(hits, stop - first)
-            room = self._firsts[passages] + self.lengths[passages] - self._gram_chars - places[hits]
-            enough = padded.take(hits + self._needed[passages] - 1, mode="clip") - cells[hits] <= room
-            yield passages[enough], cells[hits[enough]] >> 32
+            keys = (self._kinds[owners] << 32) + places[hits] - self._offsets[owners]
+            first, stop = np.searchsorted(self._keys, [keys - behind, keys], "right")
+            rows, (hits, owners) = spans(first, stop - first), np.repeat([hits, owners], stop - first, axis=1)
+            firsts, lengths = self._offsets[owners] + (self._keys[rows] & 0xFFFFFFFF), self._lengths[rows]
+            room = firsts + lengths - self._gram_chars - places[hits]
+            enough = padded.take(hits + self._needed[lengths] - 1, mode="clip") - cells[hits] <= room
+            if enough.any():
+                passages = rows + self._row_shifts[owners]
+                yield np.stack([passages, firsts, lengths, cells[hits] >> 32]).compress(enough, axis=1)
+
+    def _recounted(
+        self, characters: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """Whether each passage also has enough q-grams of half the length in its band.
+
+        Every region is compared with its band once, and a running sum then gives the count of each passage in it.
+        """
+        size, width, shifts = max(self._gram_chars // 2, 1), 2 * self._stripe, diagonals - firsts
+        bounds = run_bounds(shifts << 32 | firsts // REGION_CHARS)
+        regions, lows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), firsts[bounds[:-1]]
+        starts = firsts - lows[regions]
+        reach = int((starts + lengths).max())
+        places = lows[:, None] + np.arange(reach + width)
+
+        def grams(source: np.ndarray, at: np.ndarray) -> np.ndarray:
+            slots = gram_slots(source.take(at.ravel(), mode="clip"), size, 16).astype(np.uint16)
+            return np.pad(slots, (0, size - 1)).reshape(at.shape)
+
+        wanted, text = grams(self._characters, places[:, :reach]), grams(characters, places + shifts[bounds[:-1], None])
+        shared = np.zeros(wanted.shape, bool)
+        for diagonal in range(width):
+            shared |= text[:, diagonal : diagonal + reach] == wanted
+        before = np.pad(shared, ((0, 0), (1, 0))).cumsum(1, dtype=np.int32)
+        counts = before[regions, starts + lengths - size + 1] - before[regions, starts]
+        return counts >= lengths - size + 1 - self._budgets[lengths] * size
 
     def _hits(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The place in the items and diagonal of every shared q-gram, in portions that overlap by the longest match."""
@@ -216,35 +279,34 @@ class PassageIndex:
             start = stop
 
     def _compared(
-        self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, characters: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Whether each passage differs from the text where its first q-gram lies in its band, and where it ends there.
 
         Most passages of a quotation do not, and need no alignment.
         """
-        width, lengths = 2 * self._stripe, self.lengths[passages]
-        rows = np.arange(lengths.max())[:, None]
-        wanted = self._characters.take(self._firsts[passages] + rows, mode="clip")
+        width, rows = 2 * self._stripe, np.arange(lengths.max())[:, None]
+        wanted = self._characters.take(firsts + rows, mode="clip")
         text = characters.take(diagonals + np.arange(width + self._gram_chars)[:, None], mode="clip")
         fits = np.all([text[row : row + width] == wanted[row] for row in range(self._gram_chars)], 0)
         starts = diagonals + fits.argmax(0)
         return ((characters.take(starts + rows, mode="clip") != wanted) & (rows < lengths)).any(0), starts + lengths
 
     def _aligned(
-        self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, characters: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's least edit distance within its band, widened by the budget, and where that alignment ends.
 
         A run of inserted characters is made of jumps by powers of two, which reach as far as any budget does.
         Costs never fall, so an alignment that exceeds every budget on all diagonals is not carried on.
         """
-        budget, lengths = int(self._budgets[passages].max()), self.lengths[passages]
+        budget = int(self._budgets[lengths].max())
         width, lowest = 2 * (self._stripe + budget), diagonals - budget
         text = characters.take(lowest + np.arange(lengths.max() + width)[:, None], mode="clip")
-        wanted = self._characters.take(self._firsts[passages] + np.arange(lengths.max())[:, None], mode="clip")
+        wanted = self._characters.take(firsts + np.arange(lengths.max())[:, None], mode="clip")
         jumps = [1 << power for power in range(budget.bit_length())]
-        costs, final = np.zeros((2, width, len(passages)), np.min_scalar_type(self._longest + self._stripe))
-        final, live = final + budget + 1, np.arange(len(passages))
+        costs, final = np.zeros((2, width, len(firsts)), np.min_scalar_type(self._longest + self._stripe))
+        final, live = final + budget + 1, np.arange(len(firsts))
         for row in range(lengths.max()):
             above, costs = costs, costs + (text[row : row + width] != wanted[row])
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
@@ -260,23 +322,32 @@ class PassageIndex:
         return final.min(0), lowest + lengths + final.argmin(0)
 
 
-class PhraseIndex:
-    """Short normalised items, filed under their longest word."""
+def _indexed(
+    items: pa.Table, gram_chars: int, edit_percent: int, cut: Callable[[int], np.ndarray]
+) -> list[tuple[list[int | None], PassageIndex]]:
+    """The ids and index of the items of each length of q-gram. Halving it keeps those few, and most items have one."""
+
+    @cache
+    def fitting_gram(length: int) -> int:
+        lengths, size = np.diff(cut(length)), gram_chars
+        while (lengths // size <= lengths * edit_percent // 100).any():
+            size //= 2
+        return size
+
+    groups = defaultdict(lambda: ([], []))
+    for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
+        ids, texts = groups[fitting_gram(len(text))]
+        ids.append(item_id)
+        texts.append(text)
+    return [(ids, PassageIndex(texts, size, edit_percent, cut)) for size, (ids, texts) in groups.items()]
 
-    def __init__(self, phrases: list[str]):
-        self._by_word = defaultdict(list)
-        for number, phrase in enumerate(phrases):
-            self._by_word[max(WORD.findall(phrase), key=len)].append((number, phrase))
 
-    def find(self, text: str) -> Iterator[int]:
-        """The phrases that occur in the text exactly, neither beginning nor ending inside a word."""
-        for word in self._by_word.keys() & WORD.findall(text) if self._by_word else ():
-            for number, phrase in self._by_word[word]:
-                start = text.find(phrase)
-                while start >= 0 and (INSIDE_WORD.match(text, start) or INSIDE_WORD.match(text, start + len(phrase))):
-                    start = text.find(phrase, start + 1)
-                if start >= 0:
-                    yield number
+def _holds_words(text: str, words: str) -> bool:
+    """Whether they occur exactly, neither beginning nor ending inside a word."""
+    start = text.find(words)
+    while start >= 0 and (INSIDE_WORD.match(text, start) or INSIDE_WORD.match(text, start + len(words))):
+        start = text.find(words, start + 1)
+    return start >= 0
 
 
 def _covering(starts: np.ndarray, lengths: np.ndarray, edits: np.ndarray) -> Iterator[int]:
@@ -299,27 +370,36 @@ def _quotations(index: PassageIndex, texts: list[str]) -> Iterator[list[int]]:
     pairs, edits = np.array(list(found), np.int64).reshape(-1, 2), np.fromiter(found.values(), np.int64)
     order = np.lexsort(pairs.T[::-1])
     rows, picks = pairs[order].T
-    matches = np.column_stack([rows, index.owners[picks], index.starts[picks], index.lengths[picks], edits[order]])
-    for start, stop in pairwise(run_bounds(rows << 32 | index.owners[picks])):
+    matches = np.column_stack([rows, *index.described(picks), edits[order]])
+    for start, stop in pairwise(run_bounds(rows << 32 | matches[:, 1])):
         yield from (matches[start + best].tolist() for best in _covering(*matches[start:stop, 2:].T))
 
 
+def _all_normalised(texts: list[str]) -> list[str]:
+    """Long runs are rare and slow to match, so the texts that have one are first picked out in bulk."""
+    forms = [" ".join(text.casefold().split()) for text in texts]
+    characters = code_points("\n".join(forms))
+    repeats = np.flatnonzero(characters[1:] == characters[:-1])
+    runs = repeats[: 1 - RUN_CHARS][repeats[RUN_CHARS - 1 :] - repeats[: 1 - RUN_CHARS] == RUN_CHARS - 1]
+    for row in np.unique(np.searchsorted(offsets_of([len(form) + 1 for form in forms]), runs, "right") - 1):
+        forms[row] = LONG_RUN.sub(r"\1", forms[row])
+    return forms
+
+
 def _normalised(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in arrays:
-        yield pa.array(map(normalised, texts.to_pylist()), pa.string())
+        yield pa.array(_all_normalised(texts.to_pylist()), pa.string())
 
 
 def _search(
-    items: pa.Table, min_chars: int, indexed: Callable[[list[str]], PassageIndex], arrays: Iterator[pa.Array]
+    indexed: list[tuple[list[int | None], PassageIndex]], word_chars: int, arrays: Iterator[pa.Array]
 ) -> Iterator[pa.Array]:
-    short, long = [], []
-    for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
-        (short if len(text) < min_chars else long).append((item_id, text))
-    phrases, passages = PhraseIndex([text for _, text in short]), indexed([text for _, text in long]) if long else None
     match = pa.struct({"item_id": pa.int64(), "start": pa.int32(), "chars": pa.int32(), "edits": pa.int32()})
     for chunk in sized_chunks(arrays, CHUNK_BYTES):
-        texts = list(map(normalised, chunk.to_pylist()))
-        matches = [{(short[item][0], 0, len(short[item][1]), 0) for item in phrases.find(text)} for text in texts]
-        for row, item, *described in _quotations(passages, texts) if passages else ():
-            matches[row].add((long[item][0], *described))
+        texts = _all_normalised(chunk.to_pylist())
+        matches = [set() for _ in texts]
+        for ids, index in indexed:
+            for row, item, *described in _quotations(index, texts):
+                if len(whole := index.item(item)) >= word_chars or _holds_words(texts[row], whole):
+                    matches[row].add((ids[item], *described))
         yield pa.array(map(list, matches), pa.list_(match))

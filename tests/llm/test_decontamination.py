@@ -127,14 +127,38 @@ def test_a_short_quotation_is_found_wherever_it_begins(spark):
     assert rows(drop_contaminated(documents(spark, edited), benchmark)) == []
 
 
-def test_short_items_are_found_exactly_and_as_whole_words(spark):
-    benchmark = small_frame(spark, [(1, "What is 7 x 8?"), (2, "red fox"), (3, "漢字")], BENCHMARK)
-    quoting = ["so WHAT is\n7 x 8?56", "a bred fox, a (red fox)", "これは漢字です"]
-    clean = ["somewhat is 7 x 8?", "what is 7 x 9?", "red foxes, a bred fox", "漢 字"]
+def test_items_of_every_length_get_their_edit_budget_and_no_more(spark):
+    draw = random.Random(6)
+    items = {length: "".join(prose(draw, length))[:length] for length in range(10, 45)}
+    texts = [
+        f"<{corrupted(draw, item, length // 10 + extra, ['drop', 'swap', 'add'])}>"
+        for length, item in items.items()
+        for extra in (0, 0, 1)
+    ]
+    expected = [
+        [(key, 0, key, edits) for key, item in items.items() if (edits := least_edits(item, text)) <= key // 10]
+        for text in texts
+    ]
+    matched = match_benchmark(documents(spark, texts), small_frame(spark, items.items(), BENCHMARK))
+    assert rows(matched, "doc_id", "matches") == list(enumerate(expected)) and expected.count([]) > 20
+
+
+def test_the_shortest_items_must_stand_as_whole_words(spark):
+    benchmark = small_frame(spark, [(1, "7 x 8?"), (2, "red fox"), (3, "漢字"), (4, "q")], BENCHMARK)
+    quoting = ["so WHAT is\n7 X 8?56", "a bred fox, a (red fox)", "これは漢字です", "q"]
+    clean = ["what is 17 x 8?", "what is 7 x 9?", "red foxes, a bred fox", "漢 字", "quite"]
     kept = drop_contaminated(documents(spark, clean + quoting), benchmark)
     assert rows(kept, "doc_id", "text") == list(enumerate(clean))
 
 
+def test_a_run_of_one_character_is_no_evidence_and_its_length_does_not_hide_an_item(spark):
+    item = "The capital of the northern province, founded on the river, is {}."
+    benchmark = small_frame(spark, [(1, item.format("_" * 60))], BENCHMARK)
+    texts = ["Name: " + "_" * 60, "_" * 2_000_000, item.format("_" * 60), item.format("_" * 9)]
+    assert rows(drop_contaminated(documents(spark, texts), benchmark), "doc_id") == [(0,), (1,)]
+    assert [len(decontamination.normalised("a" * length)) for length in (0, 7, 8, 9, 99)] == [0, 7, 8, 8, 8]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, ["a", "a", None], [1, 1, None])
     assert rows(drop_contaminated(docs, small_frame(spark, [], BENCHMARK))) == rows(docs)
