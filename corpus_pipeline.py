@@ -23,7 +23,11 @@ from marketloop.sources.scratch import scratch_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in a recognised language. Null texts and texts without a letter go."""
+    """Keep the documents in one of the languages that ``lang`` names.
+
+    Null texts, texts without a letter, other languages and encoded data go. Repeated rows share their fate, and a tie
+    between languages does not matter.
+    """
     docs = spread(docs, "doc_id")
     return keep_identified(docs, fit_language_model(docs.where(~held_out(5))))
 
@@ -37,12 +41,19 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the folder's benchmark. Null and empty texts stay."""
+    """Keep the documents that hold no passage of the folder's benchmark. Null and empty texts stay.
+
+    Each row is judged by its text alone, so repeated rows share their fate and nothing can tie.
+    """
     return drop_contaminated(docs, read_dataset(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ``ids``, their number, and a digest of their decoded text. Null counts as empty."""
+    """Each document's packed token ``ids``, their number, and a digest of their decoded text. Null counts as empty.
+
+    ``doc_id``, ``lang`` and ``source`` are needed and passed on. Repeated rows stay repeated, and of pairs with equal
+    rank the leftmost merges first.
+    """
     coded = encode_texts(docs, BytePairCodec(tokenizer_file(TOKENIZER)), decode=True)
     return coded.selectExpr("doc_id", "lang", "source", "n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 
@@ -58,7 +69,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, freeing each stage's own steps when it ends.
 
-    Extra columns reach the last stage unchanged, whatever their names. No documents give no rows.
+    Extra columns reach the last stage unchanged, whatever their names. No documents give no rows. Every stage
+    holds a text whole in one task, at up to some dozens of times its size.
     """
     docs = read_dataset(spark, sf_dir, "documents")
     for name, stage in STAGES:

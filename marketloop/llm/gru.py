@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network that gives every byte of a text a class.
 
 The unit is that of Cho et al. (2014). Input is a matrix of symbols with one row per position and one column
-per window of text. Both directions advance in the same loop, as the leading axis of the state.
+per window of text. Both directions advance in the same loop, as the leading axis of the state. Each starts
+from its ``entry`` state, by default zero, so a window can go on where its neighbour ended.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ PADDING = 256
 SYMBOLS = PADDING + 1
 
 UPDATE, RESET, CANDIDATE = range(3)
+BOTH_WAYS, BACKWARDS = slice(0, 2), slice(1, 2)
 
 
 class Network(NamedTuple):
@@ -38,12 +40,26 @@ class Network(NamedTuple):
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """Each class's probability by position and window; 0 at padding."""
-        return self._classes(self._states(symbols), symbols)
+        return self.labelled(symbols)[0]
 
-    def gradients(self, symbols: np.ndarray, classes: np.ndarray) -> Network:
-        """Of the mean cross-entropy per byte, given each window's class, by backpropagation through time."""
+    def labelled(self, symbols: np.ndarray, entry: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`probabilities`, and the state in which the forward direction leaves each window."""
+        states = self._states(symbols, entry)
+        return self._classes(states, symbols), states[0, -1]
+
+    def read_backwards(self, symbols: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """The state in which the backward direction leaves each window."""
+        return self._states(symbols, entry[None], ways=BACKWARDS)[0, -1]
+
+    def gradients(self, symbols: np.ndarray, classes: np.ndarray, carry: np.ndarray | None = None) -> Network:
+        """Of the mean cross-entropy per byte, given each window's class, by backpropagation through time.
+
+        ``carry`` holds the entry states, and receives those in which the windows are left.
+        """
         tape = []
-        states = self._states(symbols, tape)
+        states = self._states(symbols, None if carry is None else carry.copy(), tape)
+        if carry is not None:
+            carry[:] = states[:, -1]
         filled = symbols != PADDING
         errors = self._classes(states, symbols)
         errors -= (np.arange(len(self.bias))[:, None, None] == classes) & filled
@@ -70,12 +86,15 @@ class Network(NamedTuple):
         outputs = by_direction @ states.reshape(2, symbols.size, -1)
         return Network(inputs, recurrent, outputs, by_direction[0].sum(1, keepdims=True))
 
-    def _states(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _states(
+        self, symbols: np.ndarray, entry: np.ndarray | None, tape: list | None = None, ways: slice = BOTH_WAYS
+    ) -> np.ndarray:
         """States by direction, step, window and unit. ``tape`` receives what the backward pass needs."""
-        states = np.empty((2, *symbols.shape, self.inputs.shape[2]), self.inputs.dtype)
-        state = np.zeros_like(states[:, 0])
-        for time, rows in enumerate(_input_rows(symbols)):
-            given, recalled = self.inputs.take(rows, axis=1), state @ self.recurrent
+        recurrent = self.recurrent[:, ways]
+        states = np.empty((recurrent.shape[1], *symbols.shape, self.inputs.shape[2]), self.inputs.dtype)
+        state = np.zeros_like(states[:, 0]) if entry is None else entry
+        for time, rows in enumerate(_input_rows(symbols)[:, ways]):
+            given, recalled = self.inputs.take(rows, axis=1), state @ recurrent
             gates = 0.5 + 0.5 * np.tanh(0.5 * (given[:CANDIDATE] + recalled[:CANDIDATE]))
             candidate = np.tanh(given[CANDIDATE] + gates[RESET] * recalled[CANDIDATE])
             if tape is not None:

@@ -1,14 +1,21 @@
 """Language identification with a bidirectional gated recurrent network over bytes.
 
-A lower-cased text is cut into windows of equal length, so that hundreds of windows advance together however
-long their documents are. The network labels every byte, and a document's probabilities are the mean over all
-of its bytes. Prediction is a plain map without a shuffle.
+The network labels every byte of a lower-cased text, and a document's probabilities are the mean over all of its bytes.
+Prediction is a plain map without a shuffle.
+
+Texts are cut into windows, so that hundreds advance together however long their documents are, and the state is carried
+from window to window in both directions. A long text is begun in several lanes at once. Each lane then runs on into the
+next, replacing its guesses, until the two agree; so the result is that of one pass over the whole text.
+
+A classifier gives even a hex dump one of its languages. To tell those that it has not learnt, the model also knows
+how surprising each pair of bytes is in the ones that it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.llm.arrays import flattened, sized_chunks, spans
+from marketloop.llm.byte_pairs import BytePairs
 from marketloop.llm.fitting import balanced_sample, minimise
 from marketloop.llm.gru import PADDING, Network
 from marketloop.llm.steps import mapped, whole_text
@@ -28,27 +36,42 @@ WINDOWS_PER_UPDATE = 128
 WINDOWS_PER_PASS = 512
 CHUNK_BYTES = 4 << 20
 
+# A lane has this many windows, or more where a text would else have more than the second number of lanes.
+WINDOWS_PER_LANE, MAX_LANES = 64, 256
+
+# States that differ by no more than this in any unit agree.
+STATE_TOLERANCE = 1e-4
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages that were learnt, and the network that tells them apart."""
+    """The languages that were learnt, the network that tells them apart, and the byte pairs that are usual in them."""
 
     languages: tuple[str, ...]
-    network: Network | None
+    network: Network | None = None
+    pairs: BytePairs | None = None
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
         """Each text's probability per language: the mean over all its bytes."""
-        data, offsets = flattened(pc.utf8_lower(texts), np.uint8)
+        data, offsets = _lowered_bytes(texts)
         lengths = np.diff(offsets)
         counts = -(-lengths // WINDOW_BYTES)
         owners = np.repeat(np.arange(len(texts)), counts)
-        starts = offsets[owners] + WINDOW_BYTES * spans(np.zeros_like(counts), counts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), WINDOWS_PER_PASS):
-            part = slice(first, first + WINDOWS_PER_PASS)
-            labelled = self.network.probabilities(_windows(data, starts[part], offsets[owners[part] + 1]))
-            np.add.at(sums, owners[part], labelled.sum(1).T)
-        return sums / np.maximum(lengths, 1)[:, None]
+        starts, ends = offsets[owners] + WINDOW_BYTES * spans(np.zeros_like(counts), counts), offsets[owners + 1]
+        sums, units = np.zeros((len(owners), len(self.languages))), self.network.inputs.shape[2]
+
+        def backwards(from_end: np.ndarray, entry: np.ndarray) -> np.ndarray:
+            return self.network.read_backwards(_windows(data, starts[-1 - from_end], ends[-1 - from_end]), entry)
+
+        def forwards(due: np.ndarray, entry: np.ndarray) -> np.ndarray:
+            labels, left = self.network.labelled(_windows(data, starts[due], ends[due]), np.stack([entry, behind[due]]))
+            sums[due] = labels.sum(1).T
+            return left
+
+        behind = _carried(counts[::-1], units, backwards)[::-1]
+        _carried(counts, units, forwards)
+        totals = np.column_stack([np.bincount(owners, column, len(texts)) for column in sums.T])
+        return totals / np.maximum(lengths, 1)[:, None]
 
     def predictions(self, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Each text's likeliest ``language``, the first on a tie, with its probability as ``score``."""
@@ -57,6 +80,12 @@ class LanguageModel:
             best = pa.array(self.languages).take(pooled.argmax(1))
             yield pa.StructArray.from_arrays([best, pooled.max(1).round(6).clip(0, 1)], ["language", "score"])
 
+    def recognises(self, min_score: float, max_surprise: float, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Whether each text is written like the languages that were learnt, and likely enough in one of them."""
+        for texts in sized_chunks(arrays, CHUNK_BYTES):
+            usual = self.pairs.relative_surprise(*_lowered_bytes(texts)) <= max_surprise
+            yield pa.array(usual & (self.pooled(texts).max(1) >= min_score))
+
 
 def fit_language_model(
     labelled: DataFrame,
@@ -72,7 +101,8 @@ def fit_language_model(
 
     The network is fitted on a bounded sample: up to ``examples_per_language`` documents of each language and
     ``max_examples`` in all, each with ``example_chars`` characters from a pseudo-random place. Eight ``units``
-    per direction suit a handful of languages; raise them and ``updates`` for more.
+    per direction suit a handful of languages; raise them and ``updates`` for more. A training window starts afresh,
+    after its own text or after another one, so the network learns both to remember and to notice a change of language.
     """
     text = whole_text()
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - example_chars + 1, F.lit(1))) + 1
@@ -80,40 +110,50 @@ def fit_language_model(
     excerpts = usable.select("lang", F.substring(text, start.cast("int"), example_chars).alias("text"))
     sample = balanced_sample(excerpts, "lang", examples_per_language, max_examples)
     if not len(sample):
-        return LanguageModel((), None)
+        return LanguageModel(())
 
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    data, offsets = flattened(pc.utf8_lower(sample["text"].chunk(0)), np.uint8)
+    data, offsets = _lowered_bytes(sample["text"].chunk(0))
     lengths, draws = np.diff(offsets), np.random.default_rng(seed)
     chances = lengths / np.bincount(classes, lengths)[classes] / len(languages)
     network = Network.random(units, len(languages), draws)
+    picks = draws.choice(len(sample), WINDOWS_PER_UPDATE, p=chances)
+    carry = np.zeros((2, WINDOWS_PER_UPDATE, units), np.float32)
 
     def gradients() -> Network:
-        picks = draws.choice(len(sample), WINDOWS_PER_UPDATE, p=chances)
+        lots = draws.random(WINDOWS_PER_UPDATE)
+        picks[:] = np.where(lots < 2 / 3, draws.choice(len(sample), WINDOWS_PER_UPDATE, p=chances), picks)
+        carry[:, lots < 1 / 3] = 0
         starts = offsets[picks] + draws.integers(lengths[picks])
-        return network.gradients(_windows(data, starts, offsets[picks + 1]), classes[picks])
+        return network.gradients(_windows(data, starts, offsets[picks + 1]), classes[picks], carry)
 
     minimise(network, gradients, updates, rate=0.06)
-    return LanguageModel(tuple(languages), network)
+    return LanguageModel(tuple(languages), network, BytePairs.fit(data, offsets, classes))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` to every row, judged from the whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every text if the model has learnt no
-    language. Repeated rows stay repeated. Other columns pass through; those with the two names are replaced.
+    language. A text is held whole in one task, at a few times its size. Repeated rows stay repeated, and no rows give
+    no rows. Other columns pass through; those with the two names are replaced.
     """
     best = _prediction(model)
     return docs.withColumns({"lang_pred": best["language"], "score": best["score"]})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, max_surprise: float = 1.5
+) -> DataFrame:
     """The rows, unchanged, whose text has a letter and a language with a probability of ``min_score`` or more.
 
-    A model that has learnt no language cannot doubt one, so it rejects only the texts without a letter.
+    A text whose bytes are over ``max_surprise`` times as surprising as is usual in the learnt languages is in none of
+    them. A model that has learnt no language cannot doubt one, so it rejects only the texts without a letter.
     """
     lettered = docs.where(_has_letter())
-    return lettered.where(_prediction(model)["score"] >= min_score) if model.languages else lettered
+    if not model.languages:
+        return lettered
+    return lettered.where(mapped(partial(model.recognises, min_score, max_surprise), "boolean", whole_text()))
 
 
 def _prediction(model: LanguageModel) -> Column:
@@ -128,6 +168,29 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _lowered_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return flattened(pc.utf8_lower(texts), np.uint8)
+
+
+def _carried(counts: np.ndarray, units: int, advance: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The state in which each window is entered, for texts of ``counts`` windows each, one after the other.
+
+    ``advance`` runs over some windows from their entry states and gives the states in which it leaves them. Its last
+    run over a window is from the true one.
+    """
+    places = np.append(spans(np.zeros_like(counts), counts), 0)
+    lanes = np.repeat(np.maximum(-(-counts // MAX_LANES), WINDOWS_PER_LANE), counts)
+    entries, due = np.full((len(places), units), np.inf, np.float32), np.flatnonzero(places[:-1] % lanes == 0)
+    entries[due] = 0
+    while len(due):
+        portions = np.array_split(due, -(-len(due) // WINDOWS_PER_PASS))
+        left = np.concatenate([advance(portion, entries[portion]) for portion in portions])
+        goes_on = (places[due + 1] > 0) & (np.abs(left - entries[due + 1]).max(1) > STATE_TOLERANCE)
+        due = due[goes_on] + 1
+        entries[due] = left[goes_on]
+    return entries[:-1]
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The bytes from each start on, one window per column, padded from that window's end."""
     places = starts + np.arange(WINDOW_BYTES)[:, None]

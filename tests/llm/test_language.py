@@ -1,13 +1,17 @@
 """The recurrent network against its definition, and language identification on made-up languages."""
 
+import base64
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from marketloop.llm import language as language_id
 from marketloop.llm.gru import PADDING, SYMBOLS, Network
 from marketloop.llm.language import fit_language_model, identify_languages, keep_identified
-from marketloop.sources.datasets import small_frame
+from marketloop.sources.datasets import read_dataset, small_frame
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents
 from tests.support import column, rows
 
@@ -72,11 +76,38 @@ def test_unseen_texts_are_judged_by_all_of_their_bytes(spark, model):
     assert long[1:] == ("back", pytest.approx(0.75, abs=0.05))
 
 
+@pytest.mark.parametrize("lane", [1, 3, 64])
+def test_pooled_probabilities_equal_those_of_one_plain_pass_over_each_whole_text(model, monkeypatch, lane):
+    monkeypatch.setattr(language_id, "WINDOWS_PER_LANE", lane)
+    draw = random.Random(6)
+    mixed = " ".join(speak(draw, language, draw.randint(1, 90)) for language in draw.choices(list(SYLLABLES), k=25))
+    texts = [mixed, "a", "", "abc " * 16, mixed[:65], f"abc{' ' * 900}fed{'7' * 900}"]
+    whole = [np.array([*text.encode(), PADDING])[:, None] for text in texts]
+    expected = [model.network.probabilities(symbols).sum((1, 2)) / max(len(symbols) - 1, 1) for symbols in whole]
+    assert model.pooled(pa.array(texts)) == pytest.approx(np.array(expected), abs=1e-4)
+
+
+def test_unknown_languages_and_encoded_data_are_rejected_and_the_corpus_stays(spark, data_dir):
+    corpus, noise = read_dataset(spark, data_dir("sf0.01"), "documents"), random.Random(7).randbytes(90)
+    model = fit_language_model(corpus.where("doc_id % 2 = 0"))
+    foreign = [
+        "Вчера мы долго гуляли по старому городу и говорили о книгах.",
+        "昨天我们在老城区散步了很久，还谈论了许多书。",
+        "مشينا أمس طويلا في المدينة القديمة وتحدثنا عن الكتب.",
+        "Wczoraj długo spacerowaliśmy po starym mieście i rozmawialiśmy o książkach.",
+        noise.hex(),
+        noise.hex(" "),
+        base64.b64encode(noise).decode(),
+    ]
+    assert column(keep_identified(documents(spark, foreign), model), "text") == []
+    assert keep_identified(corpus, model).count() >= 0.995 * corpus.where(r"text RLIKE r'\pL'").count()
+
+
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     docs, lettered = documents(spark, ODD_TEXTS), [any(map(str.isalpha, text or "")) for text in ODD_TEXTS]
     for key, language, score in rows(identify_languages(docs, model), "doc_id", "lang_pred", "score"):
         assert language in SYLLABLES and 0 < score <= 1 if lettered[key] else (language, score) == ("und", 0)
-    assert column(keep_identified(docs, model, min_score=0), "doc_id") == np.flatnonzero(lettered).tolist()
+    assert column(keep_identified(docs, model, 0, math.inf), "doc_id") == np.flatnonzero(lettered).tolist()
 
 
 def test_a_text_in_no_one_language_is_rejected_and_other_rows_stay_unchanged(spark, model):
