@@ -20,8 +20,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, **options: floa
 
     Vectors with equal labels are linked if their cosine, in double precision, is at least ``threshold``. The
     component is named by its least id, and that vector is kept. Equal vectors enter the search once, however
-    many they are, and count as links of each other. ``options`` are those of :class:`Descent`. The recall is
-    null if there is no link between distinct vectors to measure it on.
+    many they are, and count as links of each other. ``options`` are those of :class:`Descent`. Where links are
+    rare, the recall is that for planted pairs right at the threshold.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or has no label;
     nor with vectors of another length. Rows without an id link with nothing either, have no component and are

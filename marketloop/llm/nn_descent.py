@@ -21,26 +21,17 @@ that have a member among their neighbours.
 from __future__ import annotations
 
 import math
-import warnings
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloop.llm.contraction import linked_roots
+from marketloop.llm.recall_audit import Audit
 from marketloop.llm.steps import mapped, measured, stored
-from marketloop.llm.vector_tasks import (
-    TREE_DEPTH,
-    link_counts,
-    paired_cosines,
-    plane_sides,
-    proposals,
-    true_links,
-    unit_vectors,
-)
+from marketloop.llm.vector_tasks import TREE_DEPTH, link_counts, paired_cosines, plane_sides, proposals
 from marketloop.operators.joins import lookup_join
 from marketloop.sources.datasets import small_frame
 
@@ -54,8 +45,8 @@ CORE_MARGIN = 1e-9
 # Even shallow trees are planted in this number, which gives the lists near misses to start from.
 MIN_TREES = 8
 
-# The audit's draws grow until their vectors, which travel to every task, take about this much room.
-PROBE_BYTES = 16 << 20
+# The trees are only just enough for the wanted recall, so a sample of planted pairs may fall short of it by chance.
+STANDARD_ERRORS = 3
 
 
 class Links(NamedTuple):
@@ -63,12 +54,11 @@ class Links(NamedTuple):
 
     Links within a ``core`` are not among the pairs. For each ``node`` of one, ``cores`` gives the number of those
     ``links`` and the ``linked_copies`` at their other ends. A core is named by a node of its component.
-    The recall is ``None`` if the audit met no link to measure it on.
     """
 
     pairs: DataFrame
     cores: DataFrame
-    recall: float | None
+    recall: float
 
 
 @dataclass(frozen=True)
@@ -77,10 +67,10 @@ class Descent:
 
     An attempt plants new trees and refines the graph until a pass adds less than ``settled_share`` to the links.
     Unless ``trees`` fixes their number, a pair at the threshold shares a leaf with a probability of ``min_recall``.
-    About ``audit_size`` nodes are compared with all others by brute force, and then more, until ``audit_linked``
-    of those outside the cores have a link or none is left. While the recall of the first draw, or that of the
-    probes outside the cores, is below ``min_recall``, another attempt follows with twice the trees. Falling short
-    after the last one gives a warning.
+    ``audit_size`` nodes, and as many outside the cores, are compared with all others by brute force. If fewer than
+    ``audit_linked`` of the latter have a link, planted pairs count too; see :mod:`marketloop.llm.recall_audit`. While
+    the recall is below ``min_recall``, another attempt follows with twice the trees. If the last one falls short and
+    ``finish_exactly`` is on, every block that has several leaves is compared in full, tile by tile.
     The first trees give a node up to ``cluster_size`` links each, and clusters larger than that get a core.
     """
 
@@ -96,6 +86,7 @@ class Descent:
     audit_linked: int = 200
     min_recall: float = 0.98
     max_attempts: int = 5
+    finish_exactly: bool = True
 
     def links(self, nodes: DataFrame) -> Links:
         """Search a stored table of distinct ``node``, ``block`` and ``vector``, with the ``copies`` of each.
@@ -103,9 +94,9 @@ class Descent:
         Vectors are finite and not zero, and are compared only within a block, where they have one length.
         """
         graph, cores = (small_frame(nodes.sparkSession, [], schema) for schema in (f"{EDGES}, place int", CORES))
-        forests, seen = measured(self._forests(nodes), nodes=F.sum("count"), trees=F.max("trees"))
+        forests, seen = measured(self._forests(nodes), trees=F.max("trees"))
         if not seen["rows"]:
-            return Links(graph.drop("place"), cores, None)
+            return Links(graph.drop("place"), cores, 1.0)
 
         # Overfull leaves meet only in parts until the cores are known, which spares a cluster most of its tiles.
         leaves = stored(_leaves(nodes, forests, seen["trees"], 0))
@@ -119,7 +110,7 @@ class Descent:
             guests = self._whole_leaves(lookup_join(leaves, overfull.select("meeting"), "meeting"), cores)
             graph, found = self._refined(graph, nodes, cores, guests)
 
-        audits = self._audits(nodes, cores, seen["nodes"])
+        audit = Audit.draw(nodes, cores, forests, self.threshold, self.audit_size)
         for attempt in range(self.max_attempts):
             if attempt:
                 guests = self._whole_leaves(_leaves(nodes, forests, seen["trees"], attempt), cores)
@@ -129,30 +120,24 @@ class Descent:
                 graph, found = self._refined(graph, nodes, cores, self._neighbourhoods(graph, cores, turn))
                 if found - before <= self.settled_share * found:
                     break
-            pairs = graph.where(F.col("cosine") >= self.threshold).where("nvl(core <> other_core, true)")
-            recall = min((_recall(pairs, cores, expected) for expected in audits if expected), default=None)
-            if recall is None or recall >= self.min_recall:
+            recall, enough = self._audited(audit, graph, cores, attempt + 1)
+            if enough:
                 break
-        else:
-            warnings.warn(f"The neighbour graph reached a recall of only {recall:.3f}", stacklevel=2)
-        return Links(pairs.select("node", "other", "cosine"), cores, recall)
-
-    def _audits(self, nodes: DataFrame, cores: DataFrame, count: int) -> tuple[dict[int, int], dict[int, int]]:
-        """The true number of links of each probe that has any: in the first draw, and outside the cores in all draws."""
-        placed, ticket = nodes.join(cores.select("node", "core"), "node", "left"), F.pmod(F.xxhash64("node"), count)
-        first, outside, start, size = {}, {}, 0, self.audit_size
-        while start < count and (not start or len(outside) < self.audit_linked):
-            drawn = placed.where(ticket.between(start, start + size - 1))
-            probes = (drawn.where("core IS NULL") if start else drawn).toArrow().combine_chunks()
-            drawn_before, start, size = start, start + size, 4 * size
-            if len(probes):
-                counted = nodes.mapInArrow(partial(true_links, probes, self.threshold), "node long, links long")
-                links = dict(counted.groupBy("node").sum("links").collect())
-                free = probes["node"].filter(probes["core"].is_null()).to_pylist()
-                first = first if drawn_before else links
-                outside |= {node: links[node] for node in free if node in links}
-                size = min(size, max(PROBE_BYTES * len(probes) // probes.nbytes, self.audit_size))
-        return first, outside
+        if not enough and self.finish_exactly:
+            divided = lookup_join(nodes, forests.where("depth > 0"), "block").selectExpr("block AS meeting", "node")
+            graph, _ = self._refined(graph, nodes, cores, self._whole_leaves(divided, cores))
+            recall = audit.recall(self._pairs(graph), cores)
+        return Links(self._pairs(graph), cores, recall)
+
+    def _pairs(self, graph: DataFrame) -> DataFrame:
+        links = graph.where(F.col("cosine") >= self.threshold).where("nvl(core <> other_core, true)")
+        return links.select("node", "other", "cosine")
+
+    def _audited(self, audit: Audit, graph: DataFrame, cores: DataFrame, attempts: int) -> tuple[float, bool]:
+        """The recall so far, and whether it is enough."""
+        recall, rare = audit.recall(self._pairs(graph), cores), len(audit.outside) < self.audit_linked
+        planted, error = audit.planted_recall(self.threshold, attempts) if rare else (1.0, 0.0)
+        return min(recall, planted), min(recall, planted + STANDARD_ERRORS * error) >= self.min_recall
 
     def _cores(self, graph: DataFrame, nodes: DataFrame) -> DataFrame:
         """The members of each large cluster that lie within the threshold's angle of its mean, with their links."""
@@ -285,12 +270,3 @@ def _gathered(guests: DataFrame) -> DataFrame:
 def _with_cores(graph: DataFrame, cores: DataFrame) -> DataFrame:
     edges, cores = graph.select("node", "other", "cosine", "place"), cores.select("node", "core")
     return edges.join(cores, "node", "left").join(cores.toDF("other", "other_core"), "other", "left")
-
-
-def _recall(pairs: DataFrame, cores: DataFrame, expected: dict[int, int]) -> float:
-    """The share of the probes' true links that were found, over all links or per probe, whichever is less."""
-    links = cores.select("node", "links").union(pairs.selectExpr("node", "1L"))
-    found = dict(links.where(f"node IN ({', '.join(map(str, expected))})").groupBy("node").sum("links").collect())
-    hits = {node: min(found.get(node, 0), count) for node, count in expected.items()}
-    per_probe = sum(hits[node] / count for node, count in expected.items()) / len(expected)
-    return min(per_probe, sum(hits.values()) / sum(expected.values()))

@@ -37,15 +37,18 @@ def paired_cosines(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(np.nan_to_num(cosines, nan=NO_SIMILARITY))
 
 
-def plane_sides(trees: int, seed: int, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def tree_sides(units: np.ndarray, trees: int, seed: int) -> np.ndarray:
     """For each vector and tree, one bit per plane. The planes pass through the origin, so only angles matter."""
+    draws, bits = np.random.default_rng(seed), 1 << np.arange(TREE_DEPTH)
+    return np.column_stack([(units @ draws.normal(size=(units.shape[1], TREE_DEPTH)) > 0) @ bits for _ in range(trees)])
+
+
+def plane_sides(trees: int, seed: int, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The :func:`tree_sides` of vectors of any lengths."""
     for vectors in arrays:
         sides = np.zeros((len(vectors), trees), np.int64)
         for rows, units in unit_vectors(vectors):
-            draws = np.random.default_rng(seed)
-            for tree in range(trees):
-                above = units @ draws.normal(size=(units.shape[1], TREE_DEPTH)) > 0
-                sides[rows, tree] = above @ (1 << np.arange(TREE_DEPTH))
+            sides[rows] = tree_sides(units, trees, seed)
         yield pa.ListArray.from_arrays(trees * np.arange(len(vectors) + 1), sides.ravel())
 
 

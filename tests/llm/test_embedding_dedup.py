@@ -7,12 +7,14 @@ import pytest
 
 from marketloop.llm.embedding_dedup import near_duplicate_vectors
 from marketloop.llm.nn_descent import Descent
+from marketloop.llm.recall_audit import Audit
 from marketloop.llm.steps import stored
 from marketloop.sources.datasets import small_frame
 from tests.llm.corpus import cluttered, least_reachable
 from tests.support import rows
 
-FEW_TREES = {"trees": 2, "leaf_size": 16, "max_attempts": 1}
+ONE_ATTEMPT = {"max_attempts": 1, "finish_exactly": False}
+FEW_TREES = {"trees": 2, "leaf_size": 16, **ONE_ATTEMPT}
 
 
 def as_nodes(spark, vectors):
@@ -61,8 +63,7 @@ def cloud(spark):
 
 def test_the_audit_measures_what_trees_alone_miss(cloud):
     nodes, true = cloud
-    with pytest.warns(UserWarning, match="recall of only"):
-        links, _, recall = Descent(0.93, **FEW_TREES, max_passes=0).links(nodes)
+    links, _, recall = Descent(0.93, **FEW_TREES, max_passes=0).links(nodes)
     found = set(rows(links, "node", "other"))
     assert found < true and recall < 0.9
     assert recall == pytest.approx(len(found) / len(true), abs=0.03)
@@ -107,22 +108,27 @@ def with_partners(vectors, count, cosine):
 )
 def test_the_first_trees_find_isolated_pairs_at_the_threshold(spark, offset, options):
     vectors = with_partners(offset + np.random.default_rng(5).normal(size=(1800, 64)), 500, 0.931)
-    pairs = Descent(0.93, **options, max_passes=0, max_attempts=1).links(as_nodes(spark, vectors)).pairs
+    pairs = Descent(0.93, **options, **ONE_ATTEMPT, max_passes=0).links(as_nodes(spark, vectors)).pairs
     assert pairs.where("other = node + 1800").count() >= 0.97 * 500
 
 
-def test_the_audit_draws_until_it_has_met_rare_pairs_and_a_core_does_not_hide_their_loss(spark):
+def test_a_small_audit_notices_the_loss_of_rare_pairs_beside_a_core_and_they_are_then_found_exactly(spark):
     draws = np.random.default_rng(6)
     lone = with_partners(draws.normal(size=(600, 24)), 10, 0.935)
     nodes = as_nodes(spark, np.vstack([lone, 1 + draws.normal(0, 0.02, (1200, 24))]))
-    with pytest.warns(UserWarning, match="recall of only"):
-        pairs, cores, recall = Descent(0.93, **FEW_TREES, max_passes=0, audit_size=20).links(nodes)
-    assert cores.count() >= 1100
-    assert recall == pytest.approx(pairs.where("other = node + 600 AND node < 10").count() / 10)
-
-
-def test_there_is_no_recall_without_a_link_to_measure_it_on(spark):
-    listed = [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)]
-    table = small_frame(spark, listed, "vec_id long, embedding array<double>, label int")
-    found = stored(near_duplicate_vectors(table, 0.93))
-    assert rows(found, "vec_id", "audited_recall") == [(1, None), (2, None)]
+    short, finished = (
+        Descent(0.93, **FEW_TREES | {"finish_exactly": finish}, max_passes=0, audit_size=40, tile_size=256).links(nodes)
+        for finish in (False, True)
+    )
+    assert short.cores.count() >= 1100 and short.recall < 0.9 and finished.recall == 1
+    planted = "other = node + 600 AND node < 10"
+    assert short.pairs.where(planted).count() < finished.pairs.where(planted).count() == 10
+
+
+def test_a_table_without_near_copies_costs_one_bounded_draw_and_still_has_a_recall(spark, monkeypatch):
+    audits, draw = [], Audit.draw
+    monkeypatch.setattr(Audit, "draw", lambda *arguments: audits.append(draw(*arguments)) or audits[-1])
+    nodes = as_nodes(spark, np.random.default_rng(7).normal(size=(3000, 64)))
+    pairs, _, recall = Descent(0.93, leaf_size=8, tile_size=64, audit_size=300).links(nodes)
+    assert pairs.count() == 0 and 0.95 <= recall < 1
+    assert [len(audit.free) for audit in audits] == [300]
