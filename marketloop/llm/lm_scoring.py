@@ -2,15 +2,15 @@
 
 Such a model fits no single machine, so each block of documents gets only the part that its own text can reach.
 A block sends each of its distinct n-grams once, with its training count, to the shard that owns the n-gram's
-64-bit fingerprint. The shard answers with the corpus totals. The block then builds its automaton and runs
-over it. A frequent n-gram costs one entry per block, so no shard runs hot, and nothing is broadcast.
+64-bit fingerprint. The shard answers with the corpus totals; :mod:`marketloop.llm.count_exchange` carries both. The
+block then builds its automaton and runs over it. A frequent n-gram costs one entry per block, so no shard runs hot,
+and nothing is broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.llm.arrays import (
-    compressed,
-    decompressed,
-    each_row,
-    extended,
-    fingerprints,
-    offsets_of,
-    run_bounds,
-    sized_batches,
-    split_words,
-)
+from marketloop.llm.arrays import compressed, decompressed, each_row, extended, fingerprints, sized_batches, split_words
 from marketloop.llm.automaton import END, BackoffAutomaton, Level
+from marketloop.llm.count_exchange import REQUESTS, exchange, messages, route, totals_in
 from marketloop.llm.steps import measured, task_count
 
 # The fingerprints of what stands before a text and of the token that closes it.
 BEGINNING_PRINT, END_PRINT = np.uint64(1), np.uint64(2)
 
 BLOCKS = "doc_ids array<long>, training array<boolean>, prints binary, tokens binary, n_tokens long"
-REQUESTS = "block long, shard long, gaps binary, counts binary"
-ANSWERS = "block long, shard long, counts binary, occurrences long, kinds long"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -51,25 +40,27 @@ def score_documents(
     added_count: float = 0.1,
     block_bytes: int = 4 << 20,
     shard_grams: int = 2_000_000,
+    fan_out: int = 256,
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and give every whole ``text`` its log10 probability.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. Single words get
     ``added_count`` added, and so does the unknown word. ``priors`` holds the smoothing strength for pairs, triples
-    and so on, and thereby sets the model's order.
+    and so on, and thereby sets the model's order. No block sends more than ``fan_out`` messages per length of n-gram.
 
     Returns ``doc_id``, ``held_out`` (not used for training), ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (by single words alone) and ``score``. A null text counts as empty and is just
     an end. A null ``training`` counts as false; without any training, all scores are 0. Repeated rows are each
-    learnt and scored, and ids may be null. Other columns are ignored, and no rows give no rows.
+    learnt and scored, and ids may be null. Other columns are ignored, and no rows give no rows. A text longer than
+    ``block_bytes`` is a block of its own, held whole in one task.
     """
-    if min([added_count, *priors]) <= 0:
-        raise ValueError("added_count and all priors must be positive")
+    if min([added_count, *priors]) <= 0 or fan_out < 2:
+        raise ValueError("added_count and all priors must be positive, and fan_out at least 2")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     cut = texts.mapInArrow(partial(_blocks, block_bytes), BLOCKS).withColumn("block", F.monotonically_increasing_id())
     blocks, corpus = measured(cut, tokens=F.sum("n_tokens"))
-    shards = task_count(docs, corpus["tokens"] or 0, shard_grams)
-    answers, totals = zip(*(_corpus_counts(blocks, length, shards) for length in range(1, len(priors) + 2)))
+    hops, fan = route(task_count(docs, corpus["tokens"] or 0, shard_grams), fan_out)
+    answers, totals = zip(*(_corpus_counts(blocks, length, hops, fan) for length in range(1, len(priors) + 2)))
     learnt, vocabulary = totals[0]["occurrences"], totals[0]["kinds"]
 
     def by_block(rows: DataFrame):
@@ -81,11 +72,9 @@ def score_documents(
     return by_block(blocks).cogroup(by_block(reduce(DataFrame.union, answers))).applyInArrow(score, SCORES)
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> tuple[DataFrame, dict[str, int]]:
+def _corpus_counts(blocks: DataFrame, length: int, hops: int, fan: int) -> tuple[DataFrame, dict[str, int]]:
     """The corpus count of each block's n-grams of one length, and their ``occurrences`` and ``kinds`` in all."""
-    requests = blocks.drop("doc_ids").mapInArrow(partial(_requests, length, shards), REQUESTS)
-    answers = requests.repartition(shards, "shard").groupBy("shard").applyInArrow(_answers, ANSWERS)
-    answers, totals = measured(answers, occurrences=F.sum("occurrences"), kinds=F.sum("kinds"))
+    answers, totals = exchange(blocks.drop("doc_ids").mapInArrow(partial(_requests, length, fan), REQUESTS), hops, fan)
     return answers.select("block", F.lit(length).alias("length"), "shard", "counts"), totals
 
 
@@ -119,38 +108,15 @@ def _gram_prints(prints: np.ndarray, offsets: np.ndarray, length: int) -> np.nda
     return grams
 
 
-def _requests(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and shard: ascending fingerprints, as the gaps between them, and their training counts."""
+def _requests(length: int, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams with their training counts."""
     for block in each_row(batches):
         prints, tokens, offsets = _unpacked(block)
         grams = _gram_prints(prints[tokens], offsets, length)
         distinct, counts = np.unique(grams, return_counts=True)
         unused, times = np.unique(grams[~np.repeat(block["training"], np.diff(offsets))], return_counts=True)
         counts[np.searchsorted(distinct, unused)] -= times
-        owners = ((distinct >> np.uint64(32)).view(np.int64) * shards) >> 32
-        parts = [slice(*bounds) for bounds in pairwise(run_bounds(owners))]
-        yield pa.record_batch({
-            "block": [block["block"]] * len(parts),
-            "shard": [owners[part.start] for part in parts],
-            "gaps": [compressed(np.diff(distinct[part], prepend=np.uint64(0))) for part in parts],
-            "counts": [compressed(counts[part]) for part in parts],
-        })
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    """Replace a shard's counts by their totals. Its first row also reports the shard's own sums."""
-    asked = [np.cumsum(decompressed(gaps)) for gaps in requests["gaps"].to_pylist()]
-    _, kinds = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate(list(map(decompressed, requests["counts"].to_pylist())))
-    totals = np.bincount(kinds, counts).astype(np.int64)
-    bounds, once = pairwise(offsets_of(list(map(len, asked)))), np.arange(len(requests)) == 0
-    return pa.table({
-        "block": requests["block"],
-        "shard": requests["shard"],
-        "counts": [compressed(totals[kinds[start:stop]]) for start, stop in bounds],
-        "occurrences": once * totals.sum(),
-        "kinds": once * np.count_nonzero(totals),
-    })
+        yield messages(block["block"], distinct, counts, ranges)
 
 
 def _scored(
@@ -159,8 +125,7 @@ def _scored(
     prints, tokens, offsets = _unpacked(block)
 
     def corpus_counts(length: int) -> np.ndarray:
-        parts = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")["counts"].to_pylist()
-        return np.concatenate(list(map(decompressed, parts))).view(np.int64)
+        return totals_in(answers.filter(pc.equal(answers["length"], length)))
 
     def level(length: int, prior: float) -> Level:
         _, grams = np.unique(_gram_prints(prints[tokens], offsets, length), return_inverse=True)

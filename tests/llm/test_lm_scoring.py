@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketloop.llm.count_exchange import messages, route
 from marketloop.llm.lm_scoring import score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, words
 from tests.support import rows
@@ -33,18 +35,30 @@ def by_formula(texts, trains, priors):
         yield not used, len(endings), known, histories[()], pytest.approx(base, 1e-10), pytest.approx(score, 1e-10)
 
 
-@pytest.mark.parametrize("priors", [(), (5, 2), (3, 2, 1)], ids=["words", "triples", "quadruples"])
-def test_scores_follow_the_formula_across_blocks_and_shards(spark, priors):
+@pytest.mark.parametrize(
+    "priors, routing",
+    [((), {}), ((5, 2), {}), ((3, 2, 1), {}), ((5,), {"fan_out": 2, "shard_grams": 4000})],
+    ids=["words", "triples", "quadruples", "pairs through relays"],
+)
+def test_scores_follow_the_formula_across_blocks_and_shards(spark, priors, routing):
     draw, vocabulary = random.Random(1), [f"w{number}" for number in range(300)]
     weights = [1 / (number + 1) ** 1.5 for number in range(300)]
     lengths = [draw.randint(0, 60) for _ in range(200)] + [20_000]
     texts = [" ".join(draw.choices(vocabulary, weights, k=length)) for length in lengths] + 2 * ODD_TEXTS
     training = F.expr("if(doc_id % 7 = 0, NULL, doc_id % 5 > 0)")
-    scored = score_documents(documents(spark, texts), training, priors=priors, block_bytes=5000)
+    scored = score_documents(documents(spark, texts), training, priors=priors, block_bytes=5000, **routing)
     expected = by_formula(texts, [key % 7 and key % 5 for key in range(len(texts))], priors)
     assert rows(scored) == [(key, *row) for key, row in enumerate(expected)]
 
 
+@pytest.mark.parametrize("shards, expected_hops", [(67, 1), (6_700, 2), (100_000, 3), (13_000_000, 3)])
+def test_a_block_sends_a_bounded_number_of_messages_however_many_shards_there_are(shards, expected_hops):
+    hops, fan = route(shards, 256)
+    prints = np.unique(np.random.default_rng(1).integers(0, 2**64, 50_000, np.uint64))
+    assert len(messages(0, prints, np.ones(len(prints), int), fan)) == fan <= 256
+    assert hops == expected_hops and shards <= fan**hops < 1.1 * shards
+
+
 def test_without_training_every_row_scores_zero(spark):
     scored = score_documents(documents(spark, ["a b", "a b", None], [1, 1, None]), F.lit(False), priors=[1])
     assert rows(scored) == [(None, True, 1, 0, 0, 0, 0), (1, True, 3, 0, 0, 0, 0), (1, True, 3, 0, 0, 0, 0)]
