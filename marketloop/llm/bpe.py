@@ -132,7 +132,8 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, *, decode: bool = False)
     """Add the ``ids`` of each whole ``text``, as little-endian unsigned 32-bit integers, and their number ``n_tokens``.
 
     With ``decode``, the same pass also adds the text ``decoded`` from the ids. A null text counts as empty and
-    has no ids. Repeated rows stay repeated. Other columns pass through; those with these names are replaced.
+    has no ids; a very long one is held whole in one task, with its ids. Repeated rows stay repeated, and no rows give
+    no rows. Other columns pass through; those with these names are replaced.
     """
     if decode:
         both = mapped(lambda texts: codec.decoded(codec.encoded(texts)), "ids binary, decoded string", whole_text())

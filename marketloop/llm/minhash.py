@@ -45,7 +45,7 @@ def near_duplicates(
 
     Null and blank texts have an empty set and link with nothing. Rows without an id link with nothing either,
     have no component and are kept. Of rows that share an id, the one with the greatest text counts. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. A very long text is held whole in one task, with its shingles.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100 or bands < 2 or bands % 2 or band_rows < 1:
         raise ValueError("Sizes must be positive, min_percent at most 100, and the number of bands even")

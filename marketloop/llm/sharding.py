@@ -29,7 +29,8 @@ def assign_shards(docs: DataFrame, shards: int, *, lot_groups: int = LOT_GROUPS)
     The size is the text's UTF-8 bytes plus one for a separator. Slots count from 0 within a shard, by id.
     Null texts have size 1 and no checksum, and form one group, apart from the empty texts. Every row gets a
     slot of its own, also if its id is repeated or null. A group is never divided, so one that is larger than
-    a fair share makes its shard larger. Other columns are ignored, and no rows give no rows.
+    a fair share makes its shard larger. Other columns are ignored, and no rows give no rows. A text of any length is
+    read once, and only its size and digests are shuffled.
     """
     checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
     rows = stored(docs.select("doc_id", checksum, *_size_and_digest(docs)))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -26,17 +29,17 @@ BROADCAST_IDS = 1_000_000
 # The rows of one key are dealt over up to this many tasks of a salted join.
 SALTS = 1024
 
+# Per session, the cleanup setting as each of the writes under way has found it. The first is the session's own.
+_settings_found, _settings_lock = defaultdict(list), threading.Lock()
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared storage, free the shuffle files behind it, and go on from the copy."""
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP)
+    folder = scratch_folder(spark, "step")
     _limit_batches(spark)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(spark):
         rows.write.options(**ROW_GROUPS).parquet(folder)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -109,6 +112,19 @@ def task_count(rows: DataFrame, amount: int, per_task: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-amount // per_task))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup on until the last of the session's concurrent writes has ended."""
+    with _settings_lock:
+        _settings_found[spark].append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(SHUFFLE_CLEANUP, _settings_found[spark].pop())
+
+
 def _broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if count <= BROADCAST_IDS else ids
 

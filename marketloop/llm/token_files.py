@@ -72,6 +72,7 @@ def write_token_files(
 
     A null text counts as empty and gives just the end id. Every row is written: those without a ``doc_id``
     come first, and those that share one are ordered by the ``xxhash64`` of their text. Other columns are ignored.
+    A very long text is held whole in one task, with its ids.
     No rows give no files and an empty manifest. Only one count per id and one per task are collected.
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_path)

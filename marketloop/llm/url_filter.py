@@ -87,7 +87,8 @@ def judge_urls(
     longer host. Without one, ``rule`` is null and a chance above ``threshold`` blocks.
 
     A URL that is null or has no ``://`` has an empty host and path, and gets the model's verdict for no evidence.
-    Repeated rows stay repeated. Other columns pass through; those with these names are replaced.
+    A URL of any length is judged whole. Repeated rows stay repeated, and no rows give no rows. Other columns pass
+    through; those with these names are replaced.
     """
     rules = rules or {}
     if not {*rules.values()} <= {ALLOW, BLOCK}:

@@ -79,6 +79,7 @@ def write_archives(
     Null html and a null URL count as empty. White space and characters beyond ASCII in URLs are percent-encoded.
     A page without an id is written, and can revisit but not be revisited. Rows that share an id each get a record,
     unless URL, time and html are equal too. Other columns are ignored, and no rows give no archives and an empty index.
+    A very long page is held whole in one task, beside its compressed copy.
     """
     spark = pages.sparkSession
     if files.exists(spark, f"{folder}/index"):

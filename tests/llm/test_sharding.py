@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -30,6 +31,25 @@ def test_differencing_by_hand(weights, loads, expected):
     assert sums(weights, loads) == expected
 
 
+def naive_sums(weights, parts):
+    partials = [[weight] + [0] * (parts - 1) for weight in weights]
+    while len(partials) > 1:
+        *partials, second, first = sorted(partials, key=np.ptp)
+        partials.append(np.add(sorted(first), sorted(second, reverse=True)))
+    return sorted(partials[0])
+
+
+@pytest.mark.parametrize("parts", [2, 3, 4])
+def test_differencing_equals_its_naive_form_and_stays_near_the_best_of_all_partitions(parts):
+    draw = random.Random(parts)
+    for _ in range(20):
+        weights = [draw.randint(1, 10**9) for _ in range(draw.randint(1, 6))]
+        best = min(np.bincount(choice, weights).max() for choice in product(range(parts), repeat=len(weights)))
+        assert best <= sums(weights, [0] * parts)[-1] <= (4 / 3 - 1 / (3 * parts)) * best
+        many = [draw.randint(1, 10**12) for _ in range(40)]
+        assert sums(many, [0] * parts) == naive_sums(many, parts)
+
+
 def test_differencing_is_tighter_than_filling_the_lightest_shard():
     draw, differenced, greedy = random.Random(1), 0, 0
     for _ in range(20):
@@ -61,6 +81,11 @@ def test_lots_level_out_a_heavy_group(spark, copies, level_shards):
     assert all(len(shards) == 1 for shards in homes.values())
 
 
+def test_a_very_long_text_gets_a_shard_of_its_own(spark):
+    placed = rows(assign_shards(documents(spark, ["é" * 4_000_000, *map(str, range(30))]), 3), "size", "shard")
+    assert placed[-1][0] == 8_000_001 and [shard for _, shard in placed].count(placed[-1][1]) == 1
+
+
 def test_rows_with_repeated_or_missing_ids_each_get_a_slot(spark):
     placed = rows(assign_shards(documents(spark, ["a", "a", "a"], [1, 1, None]), 3), "doc_id", "slot")
     assert placed == [(None, 0), (1, 1), (1, 2)]

@@ -1,7 +1,9 @@
 """URL rules by hand, and the model on addresses that it has not seen. All addresses are made up."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from marketloop.llm.url_filter import fit_url_model, judge_urls
@@ -54,3 +56,40 @@ def test_the_model_judges_unseen_addresses_by_host_and_path_and_yields_to_rules(
     judged = rows(verdicts, "rule", "blocked", "verdict", "block_chance")
     assert sum(blocked == (verdict == "block") for _, blocked, verdict, _ in judged) >= 0.98 * len(judged)
     assert judged[-1][:3] == ("poker.example.org/", False, "allow") and judged[-1][3] > 0.5
+
+
+def plain_features(host, path):
+    """Each n-gram of three to five characters, by its field and hash slot."""
+    features = Counter()
+    for place, field in enumerate([f"^{host}$", f"^{path}$"]):
+        grams = [field[at : at + size] for size in (3, 4, 5) for at in range(len(field) - size + 1)]
+        for gram in grams:
+            hashed = len(gram)
+            for letter in gram:
+                hashed = (hashed ^ ord(letter)) * 0x9E3779B1 % 2**32
+            features[place, hashed >> 15] += len(grams) ** -0.5
+    return features
+
+
+def test_chances_equal_those_of_a_dense_regression_solved_by_newtons_method(spark):
+    draw = random.Random(2)
+    addresses = [(f"{site}.org", f"/{page}") for site, page in (prose(draw, 2, "abé") for _ in range(50))]
+    blocked = np.array(["ab" in host for host, _ in addresses])
+    sparse = [plain_features(*address) for address in addresses]
+    slots = sorted(set().union(*sparse))
+    matrix = np.array([[1, *(features[slot] for slot in slots)] for features in sparse])
+    taught, weights, penalty = matrix[:40], np.zeros(matrix.shape[1]), np.diag([0] + [0.01] * len(slots))
+    for _ in range(10):
+        chances = 1 / (1 + np.exp(-taught @ weights))
+        gradient = taught.T @ (chances - blocked[:40]) / 40 + penalty @ weights
+        weights -= np.linalg.solve((taught.T * chances * (1 - chances)) @ taught / 40 + penalty, gradient)
+
+    listed = [(f"http://{host}{path}", label) for (host, path), label in zip(addresses, blocked.tolist())]
+    model = fit_url_model(small_frame(spark, listed[:40], LABELLED), penalty=0.01)
+    found = dict(rows(judge_urls(small_frame(spark, listed, LABELLED), model), "url", "block_chance"))
+    assert [found[url] for url, _ in listed] == pytest.approx(1 / (1 + np.exp(-matrix @ weights)), abs=1e-5)
+
+
+def test_no_rows_give_no_rows(spark):
+    nothing = small_frame(spark, [], LABELLED)
+    assert rows(judge_urls(nothing, fit_url_model(nothing), RULES)) == []
