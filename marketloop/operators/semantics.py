@@ -7,7 +7,8 @@ Martinsson and Tropp, 2011): each matrix product is a join and a sum, and only a
 is ever collected.
 
 A few dozen dimensions cannot tell one brand or product code from another. Meaning is therefore weighed term
-by term: a document that holds an asked term covers it fully, and one that only comes close covers it in part.
+by term: a document earns credit for holding an asked term, and further credit for being about it. So one that
+only comes close still counts, and one that dwells on the subject beats one that mentions it in passing.
 """
 
 from __future__ import annotations
@@ -30,20 +31,25 @@ MIN_DOCUMENTS = 2
 # A term in more than this share of the documents belongs to their template, and says nothing about meaning either.
 TEMPLATE_SHARE = 0.2
 
-# What closeness in meaning earns at most, where the term itself earns 1.
+# What closeness in meaning earns at most, where holding the term earns 1.
 MEANING_CREDIT = 0.5
 
-# The weight of keyword relevance, relative to the question's best hit, beside the share of the question covered.
+# The weight of keyword relevance, relative to the question's best hit, beside the mean credit of its terms.
 KEYWORD_WEIGHT = 0.2
 
 
 def semantic_rerank(
-    index: SearchIndex, questions: DataFrame, hits: DataFrame, dimensions: int = 32, passes: int = 1
+    index: SearchIndex,
+    questions: DataFrame,
+    hits: DataFrame,
+    dimensions: int = 64,
+    passes: int = 1,
+    meaning_credit: float = MEANING_CREDIT,
 ) -> DataFrame:
-    """Each question's ``hits`` in a new order, mainly by ``similarity``: the share of the question that they cover.
+    """Each question's ``hits`` in a new order, mainly by ``similarity``: their share of the credit to be had.
 
-    Terms weigh by the square of their inverse document frequency, so the subject of a question leads. A term that
-    a document lacks is covered by the cosine between their vectors. The keyword rank is kept as ``keyword_rank``.
+    Terms weigh by the square of their inverse document frequency, so the subject of a question leads. Closeness in
+    meaning is the cosine between the vectors of term and document. The keyword rank is kept as ``keyword_rank``.
     """
     axes = [f"axis_{number}" for number in range(dimensions)]
     telling = index.postings_with_df().where(F.col("df").between(MIN_DOCUMENTS, TEMPLATE_SHARE * index.document_count))
@@ -57,15 +63,16 @@ def semantic_rerank(
     pairs = hits.join(asked_terms(index, questions), "call_id").join(held, ["term", "id"], "left")
     pairs = lookup_join(pairs, found.select("id", F.array(axes).alias("found")), "id", "left")
     pairs = pairs.join(terms.select("term", F.array(axes).alias("asked")), "term", "left")
-    closeness = MEANING_CREDIT * _cosine(_gram(terms, axes), "asked", "found")
+    closeness = meaning_credit * _cosine(_gram(terms, axes), "asked", "found")
     weighed = pairs.withColumns({
-        "covered": F.when(F.col("tf").isNotNull(), 1.0).otherwise(closeness),
+        "covered": (F.col("tf").isNotNull().cast("double") + closeness) / (1 + meaning_credit),
         "weight": F.expr(f"pow({idf_sql(index)}, 2)"),
     })
     compared = weighed.groupBy("call_id", "id", F.col("hit_rank").alias("keyword_rank"), "relevance").agg(
         F.expr(f"round(sum(weight * covered) / sum(weight), {RANK_DECIMALS}) AS similarity")
     )
-    merit = f"similarity + {KEYWORD_WEIGHT}D * relevance / max(relevance) OVER (PARTITION BY call_id)"
+    by_keywords = f"{KEYWORD_WEIGHT}D * relevance / max(relevance) OVER (PARTITION BY call_id)"
+    merit = f"{1 + meaning_credit}D * similarity + {by_keywords}"
     return compared.selectExpr("*", f"round({merit}, {RANK_DECIMALS}) AS merit").selectExpr(
         "call_id",
         "row_number() OVER (PARTITION BY call_id ORDER BY merit DESC, keyword_rank) AS hit_rank",

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketloop.operators import block_search, facets, probes, retrieval
+from marketloop.operators import assessment, block_search, facets, probes, retrieval
 from marketloop.operators.postings import SearchIndex
 from marketloop.operators.ranking import ranked
 from marketloop.operators.semantics import semantic_rerank
@@ -203,7 +203,7 @@ def test_reranking_finds_the_same_topic_in_another_language(spark):
     assert sum(hit.hit_rank == 1 for hit in right) >= 8
 
 
-def test_a_held_term_counts_fully_and_another_by_its_cosine_in_the_span_of_the_documents(spark):
+def test_a_term_counts_for_being_held_and_by_its_cosine_in_the_span_of_the_documents(spark):
     texts = {"a": "red red lamp", "b": "red rug wool", "c": "lamp rug wool unique", **dict.fromkeys("defghij", "")}
     index, asked = SearchIndex.of(records.documents(spark, texts)), records.questions(spark, "red rug")
     found = semantic_rerank(index, asked, retrieval.top_hits(index, asked), dimensions=12)
@@ -211,7 +211,7 @@ def test_a_held_term_counts_fully_and_another_by_its_cosine_in_the_span_of_the_d
     # Columns: red, lamp, rug, wool. Each is in two documents, so their idf cancels out.
     matrix = np.array([[1 + math.log(2), 1, 0, 0], [1, 0, 1, 1], [0, 1, 1, 1]])
     cosines = matrix / np.linalg.norm(matrix, axis=1)[:, None] / np.linalg.norm(np.linalg.pinv(matrix) @ matrix, axis=0)
-    expected = [(1 + 0.5 * cosines[0, 2]) / 2, 1, (1 + 0.5 * cosines[2, 0]) / 2]
+    expected = ((matrix > 0) + 0.5 * cosines)[:, [0, 2]].mean(1) / 1.5
     assert column(found, "similarity", "id") == pytest.approx(expected, abs=1e-5)
 
 
@@ -224,9 +224,15 @@ def test_reranking_keeps_the_named_brand_first_more_often_than_keywords_do(spark
     assert sum(new == 1 for new, _ in naming) > sum(old == 1 for _, old in naming)
 
 
-def test_reranking_agrees_better_with_the_assessors(spark, data_dir):
-    plain, reranked = (search.search_quality(spark, data_dir("sf0.01"), reranked) for reranked in (False, True))
-    assert sum(column(reranked, "ndcg")) > sum(column(plain, "ndcg"))
+def test_reranking_agrees_better_with_the_assessors_than_keywords_and_than_itself_without_meaning(spark, data_dir):
+    inputs = Inputs(spark, data_dir("sf0.01"))
+    calls, documents, index = inputs.searchable()
+    asked = assessment.distinct_questions(calls)
+    by_words = semantic_rerank(index, asked, retrieval.top_hits(index, asked), dimensions=2, meaning_credit=0)
+    relevant = assessment.relevant_documents(inputs["relevance_labels"], documents)
+    plain, reranked = (search.search_quality(spark, inputs.data_dir, reranked) for reranked in (False, True))
+    rivals = plain, assessment.ranking_quality(asked, by_words, relevant)
+    assert sum(column(reranked, "ndcg")) > max(sum(column(rival, "ndcg")) for rival in rivals)
 
 
 def test_reranking_keeps_every_hit(spark, data_dir):
