@@ -8,7 +8,7 @@ Retrieval Using Block-Max Indexes", 2011).
 
 Documents are dealt into shards and questions into lots, and each shard meets each lot in one task. Both are of bounded
 size, and a common term is spread over all shards. The tasks run twice: first they scout for good documents under the
-rare terms, whose tenth best over all shards sets the bar, and then they find every document that reaches it.
+rare terms, the best of which over all shards set the bar, and then they find every document that reaches it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,15 +31,18 @@ send_with_tasks(__name__)
 
 POSTINGS_PER_SHARD = 300_000
 TERMS_PER_LOT = 1_000_000
-DOCUMENTS_PER_BLOCK = 32
+DOCUMENTS_PER_BLOCK = 16
 
 # A term in at least this share of a shard's documents is common. Its weights are also kept by document, so that they
 # can be looked up; that takes at most 1 / COMMON_SHARE numbers per posting.
-COMMON_SHARE = 1 / 32
+COMMON_SHARE = 1 / 64
 
 # Scouting scores this many of a shard's documents in full for each hit that is wanted.
 SCOUTED_PER_HIT = 3
 
+# A few tiles are hashed over up to this many partitions, so that hardly two of them have to share a task.
+SPARE_PARTITIONS = 64
+
 
 class BlockHits(NamedTuple):
     """The ``hits``, and how many pairs of a question and a posting were walked to scout and then to search."""
@@ -141,11 +144,13 @@ def _ranges(starts: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (starts[picks + 1] - lengths.cumsum())[places] + np.arange(len(places)), places
 
 
-def _dealt(rows: DataFrame, key: str, **sides: int):
+def _dealt(rows: DataFrame, key: str, **sides: int) -> GroupedData:
     """Group rows by tile: their ``key`` decides on the first of the two sides, and they are copied along the other."""
     (own, choices), (other, copies) = sides.items()
     placed = rows.withColumn(own, F.expr(f"int(pmod(xxhash64({key}), {choices}))"))
-    return placed.withColumn(other, F.expr(f"explode(sequence(0, {copies - 1}))")).groupBy("shard", "lot")
+    tiled = placed.withColumn(other, F.expr(f"explode(sequence(0, {copies - 1}))"))
+    tiles = choices * copies
+    return tiled.repartition(max(tiles, min(tiles**2, SPARE_PARTITIONS)), "shard", "lot").groupBy("shard", "lot")
 
 
 def _offers(postings: pa.Table, lot: pa.Table, find: Callable, limit: int) -> pa.Table:

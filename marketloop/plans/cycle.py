@@ -92,7 +92,7 @@ def _refresh_corpus(store: Store, folder: str, names: ShopFiles) -> None:
         corpus_table(store).compact()
 
     inputs = file_states(store.spark, folder, names.products, names.translations, names.reviews)
-    refresh(store, {CORPUS: inputs}, upload)
+    refresh(store, dict.fromkeys([CORPUS, f"{CORPUS}_rejected"], inputs), upload)
 
 
 def _refresh_analytical(source: Store, target: Store) -> None:

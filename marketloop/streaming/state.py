@@ -104,15 +104,14 @@ def start_inserts(
 
 
 def _take(table: Table, job: str, insert: Insert, batch: DataFrame, batch_no: int) -> None:
-    if (progress := _progress(table, job)).batch >= batch_no:
+    progress, claims = _progress(table, job), batch.where(F.col("target") == insert.table).select("claim")
+    if progress.batch >= batch_no or claims.isEmpty():
         return
     records = batch.where("target IS NULL").select("record.*").where(insert.wanted)
-    claims = batch.where(F.col("target") == insert.table).select("claim")
     new = records.join(claims, F.col(insert.key).cast("string") == F.col("claim"), "left_semi")
     if batch_no <= progress.unsure_until:
         new = table.missing(new, insert.key)
-    if not claims.isEmpty():
-        table.append(insert.rows(new), {job: progress._replace(version=table.version().number + 1, batch=batch_no)})
+    table.append(insert.rows(new), {job: progress._replace(version=table.version().number + 1, batch=batch_no)})
 
 
 def _progress(table: Table, job: str) -> _Progress:
