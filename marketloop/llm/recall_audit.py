@@ -58,7 +58,7 @@ class Audit:
         return float(min(shares))
 
     def planted_recall(self, threshold: float, attempts: int) -> tuple[float, float]:
-        """The share of imagined partners that shared a leaf with their probe in some attempt, and its standard error."""
+        """The share of imagined partners that met their probe in a leaf of some attempt, and its standard error."""
         draws, met = np.random.default_rng([1, 0, 1]), np.zeros(len(self.free), bool)
         for rows, units in unit_vectors(self.free["vector"].combine_chunks()):
             aside = draws.normal(size=units.shape)
