@@ -1,11 +1,11 @@
 """Cutting large CSV files into records in parallel, although their cells may hold line breaks.
 
 A line break ends a record if an even number of quotation marks stands before it, which a task in the middle of a file
-cannot know. So each range of bytes is first surveyed for both cases, and counts its marks. A running sum of the counts
+cannot know. So each range of bytes is first examined for both cases, and counts its marks. A running sum of the counts
 then tells every range which case is its own, and with that where its first record begins (Ge et al., "Speculative
 Distributed CSV Data Parsing for Big Data Analytics", 2019, describe this two-pass form too).
 
-The rule holds only where every mark belongs to a quoted cell. The survey checks that as well, and a file with a stray
+The rule holds only where every mark belongs to a quoted cell. The first pass checks that too, and a file with a stray
 mark or mixed line endings is left to be read in one piece.
 """
 
@@ -31,7 +31,7 @@ QUOTE, COMMA, RETURN, LINE_FEED = b'",\r\n'
 RANGES = "uri string, name string, start long, stop long"
 
 # The arrays have one entry for a range that begins outside a quoted cell, and one for a range that begins inside.
-SURVEYS = f"{RANGES}, marks long, borders array<long>, regular array<boolean>"
+EXAMINED = f"{RANGES}, marks long, borders array<long>, regular array<boolean>"
 
 EARLIER_RANGES = "PARTITION BY name ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -51,9 +51,9 @@ def split_records(
     )
     tasks = -(-sum(file.size for file in found) // split_bytes)
     work = ranges.selectExpr("uri", "name", "start", f"least(start + {split_bytes}, size) AS stop").repartition(tasks)
-    surveys = work.mapInArrow(partial(_surveys, system, directory, ending), SURVEYS)
+    examined = work.mapInArrow(partial(_examined, system, directory, ending), EXAMINED)
 
-    cased = surveys.selectExpr("*", f"int(nvl(sum(marks) OVER ({EARLIER_RANGES}), 0) % 2) AS inside")
+    cased = examined.selectExpr("*", f"int(nvl(sum(marks) OVER ({EARLIER_RANGES}), 0) % 2) AS inside")
     settled = materialize(
         cased.selectExpr(
             "uri",
@@ -71,7 +71,7 @@ def split_records(
     return spans.repartition(tasks).mapInArrow(cut, "uri string, start long, record binary"), refused
 
 
-def survey(framed: bytes, ending: bytes) -> tuple[int, list[int | None], list[bool]]:
+def examine(framed: bytes, ending: bytes) -> tuple[int, list[int | None], list[bool]]:
     """For a range with two more bytes on each side: its marks, and in each case its first border and regularity."""
     data = np.frombuffer(framed, np.uint8)
     marks, feeds, returns = (np.flatnonzero(data[2:-2] == byte) + 2 for byte in (QUOTE, LINE_FEED, RETURN))
@@ -90,14 +90,14 @@ def survey(framed: bytes, ending: bytes) -> tuple[int, list[int | None], list[bo
     return len(marks), borders, regular
 
 
-def _surveys(
+def _examined(
     system: fs.FileSystem, directory: str, ending: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for span in (row for batch in batches for row in batch.to_pylist()):
         start, size, before = span["start"], span["stop"] - span["start"], min(span["start"], 2)
         with system.open_input_file(f"{directory}/{span['name']}") as file:
             framed = b"\n" * (2 - before) + file.read_at(before + size + 2, start - before)
-        marks, borders, regular = survey(framed.ljust(size + 4, b","), ending)
+        marks, borders, regular = examine(framed.ljust(size + 4, b","), ending)
         placed = pa.array([[border and start + border for border in borders]], pa.list_(pa.int64()))
         found = {"marks": [marks], "borders": placed, "regular": [regular]}
         yield pa.record_batch({name: [value] for name, value in span.items()} | found)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketloop.sources.csv_files import find_csv, read_csv, read_records
-from marketloop.sources.csv_ranges import split_records, survey
+from marketloop.sources.csv_ranges import examine, split_records
 from tests.support import rows
 
 LETTERS = 'ab,,""\\\r\n\n #é\t\0📦﻿'
@@ -29,7 +29,7 @@ def test_a_range_finds_the_next_border_wherever_it_begins(cells, ending):
     records = [record(one, ending) for one in cells]
     data, borders = b"".join(records), list(accumulate(map(len, records)))
     for start in range(len(data)):
-        marks, found, regular = survey((b"\n\n" + data + b",,")[start:], ending.encode())
+        marks, found, regular = examine((b"\n\n" + data + b",,")[start:], ending.encode())
         inside = data[:start].count(b'"') % 2
         assert marks == data[start:].count(b'"') and regular[inside]
         assert start + found[inside] == min(border for border in borders if border > start)
