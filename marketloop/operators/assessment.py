@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.operators.ordering import top_per_group
+from marketloop.operators.ranking import RANK_DECIMALS
 from marketloop.operators.retrieval import HITS_PER_QUESTION
 from marketloop.sources.scratch import materialize
 
@@ -50,3 +54,24 @@ def ranking_quality(questions: DataFrame, hits: DataFrame, relevant: DataFrame)
         "nvl(1 / first_relevant, 0) AS reciprocal_rank",
         "nvl(gain / ideal_gain, 0) AS ndcg",
     )
+
+
+def compared(qualities: Mapping[str, DataFrame], baseline: str) -> DataFrame:
+    """The mean :func:`ranking_quality` of each named ranking of the same questions, numbered in order by ``step``.
+
+    ``ndcg_gain`` is the mean lead over the ``baseline``, and ``gain_error`` its standard error, null for a single
+    question. Both are taken question by question, so hard and easy ones do not blur them. No questions give no rows.
+    """
+    named = (
+        quality.withColumns({"step": F.lit(step), "ranking": F.lit(name)})
+        for step, (name, quality) in enumerate(qualities.items())
+    )
+    paired = reduce(DataFrame.union, named).join(qualities[baseline].selectExpr("question", "ndcg AS bar"), "question")
+    return paired.withColumn("gain", F.expr("ndcg - bar")).groupBy("step", "ranking").agg(
+        F.count("*").alias("question_count"),
+        *(F.avg(measure).alias(measure) for measure in ("recall", "reciprocal_rank", "ndcg")),
+        F.expr("avg(gain) AS ndcg_gain"),
+        F.expr("stddev(gain) / sqrt(count(*)) AS gain_error"),
+        F.expr(f"count_if(round(gain, {RANK_DECIMALS}) > 0) AS better_count"),
+        F.expr(f"count_if(round(gain, {RANK_DECIMALS}) < 0) AS worse_count"),
+    )

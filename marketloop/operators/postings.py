@@ -46,6 +46,11 @@ def term_places(documents: DataFrame) -> DataFrame:
     )
 
 
+def vocabulary_of(postings: DataFrame) -> DataFrame:
+    """Each ``term`` with the number of its documents (``df``) and of its occurrences (``total_tf``)."""
+    return postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """Postings, the vocabulary (``term``, ``df``, ``total_tf``) and the two corpus figures that BM25 needs."""
@@ -62,9 +67,8 @@ class SearchIndex:
         seen = Observation()
         counted = spread(documents, "id").observe(seen, F.expr("count(*) AS documents"))
         postings, totals = materialize_measured(term_counts(counted), tokens=F.sum("tf"))
-        vocabulary = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
         document_count = seen.get["documents"]
-        return cls(postings, vocabulary, document_count, (totals["tokens"] or 0) / max(document_count, 1))
+        return cls(postings, vocabulary_of(postings), document_count, (totals["tokens"] or 0) / max(document_count, 1))
 
     def postings_with_df(self) -> DataFrame:
         """The postings, each with its term's document frequency."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloop import schemas
-from marketloop.operators import corpus, loading, logs
+from marketloop.operators import corpus, loading, logs, subjects
 from marketloop.operators.opportunities import flatten
 from marketloop.operators.postings import SearchIndex
 from marketloop.session import side_by_side
@@ -64,6 +64,10 @@ class Inputs:
         questions, documents = side_by_side(self.spark, materialize, [self.questions(), self.documents()])
         return questions, documents, SearchIndex.of(documents)
 
+    def product_links(self, documents: DataFrame) -> DataFrame:
+        """The product that each review of the corpus is about, by its order."""
+        return subjects.product_links(corpus.current_reviews(self["raw_reviews"]), self.valid_items(), documents)
+
     def opportunities(self) -> DataFrame:
         """The flattened CRM records."""
         return flatten(self["crm_opportunities"])

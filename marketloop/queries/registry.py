@@ -48,6 +48,10 @@ DISPLAY_ORDER = {
     "agent_interaction_stats": "-total_queries agent_name",
     "category_facets": "facet_rank",
     "search_topk": "call_id hit_rank",
+    "product_subjects": "product_id subject_rank",
+    "linked_search": "call_id hit_rank",
+    "learnt_rerank": "call_id hit_rank",
+    "ranking_comparison": "step",
     "search_quality": "ndcg -call_count question",
     "signal_counts": "type_ord",
     "competitor_mentions": "-total_signals keyword",

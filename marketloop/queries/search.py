@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloop.operators import assessment, facets, prompts, retrieval, semantics
+from marketloop.operators import assessment, facets, prompts, retrieval, semantics, subjects
 from marketloop.operators.corpus import DocumentFilter
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.postings import SearchIndex
 from marketloop.plans.indexing import bucket_documents
+from marketloop.plans.relevance import GradedSearch
 from marketloop.queries.agents import QUESTIONS_SQL
 from marketloop.queries.corpus import CORPUS_SQL, LOW_SCORED_REVIEWS, SEARCH_POSTINGS_SQL
 from marketloop.queries.inputs import Inputs
+from marketloop.queries.loading import VALID_ITEMS_SQL
 from marketloop.session import side_by_side
 from marketloop.sources.scratch import materialize
 from marketloop.sources.store import Store
 
+# Grades given before this day teach the reranker, and the questions graded later judge it.
+GRADES_CUTOFF = date(2024, 11, 1)
+
 
 def search_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant documents for every question, by BM25."""
@@ -70,9 +77,42 @@ def search_quality(spark: SparkSession, data_dir: str, reranked: bool = False) -
     return assessment.ranking_quality(questions, hits, relevant)
 
 
-MATCHES_SQL = rf"""
-WITH postings AS MATERIALIZED ({SEARCH_POSTINGS_SQL}),
-     sized AS (SELECT *, (SELECT count(*) FROM ({CORPUS_SQL})) AS n, sum(tf) OVER () AS tokens FROM postings),
+def product_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five terms that most set each reviewed product apart, such as its brand and its name in each language."""
+    inputs = Inputs(spark, data_dir)
+    documents = materialize(inputs.documents())
+    return subjects.product_subjects(SearchIndex.of(documents), inputs.product_links(documents))
+
+
+def linked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant documents for every question, where a review also stands for what its buyer bought."""
+    inputs = Inputs(spark, data_dir)
+    questions, documents, index = inputs.searchable()
+    return retrieval.top_hits(subjects.linked_index(index, inputs.product_links(documents)), questions)
+
+
+def learnt_rerank(spark: SparkSession, data_dir: str, cutoff: date = GRADES_CUTOFF) -> DataFrame:
+    """The ten of every question's linked hits that assessors should grade highest, going by their earlier grades."""
+    calls, graded = _graded_search(Inputs(spark, data_dir), cutoff)
+    return graded.hits(calls)
+
+
+def ranking_comparison(spark: SparkSession, data_dir: str, cutoff: date = GRADES_CUTOFF) -> DataFrame:
+    """Keyword, linked and learnt rankings side by side, on the questions first graded from ``cutoff`` on."""
+    calls, graded = _graded_search(Inputs(spark, data_dir), cutoff)
+    return graded.comparison(calls)
+
+
+def _graded_search(inputs: Inputs, cutoff: date) -> tuple[DataFrame, GradedSearch]:
+    calls, documents, index = inputs.searchable()
+    return calls, GradedSearch(documents, index, inputs.product_links(documents), inputs["relevance_labels"], cutoff)
+
+
+SIZED_POSTINGS_SQL = f"""
+SELECT *, (SELECT count(*) FROM ({CORPUS_SQL})) AS n, sum(tf) OVER () AS tokens FROM ({SEARCH_POSTINGS_SQL})"""
+
+# Follows a WITH clause that names the postings "sized".
+RELEVANCE_SQL = rf"""
      asked AS (SELECT DISTINCT call_id, unnest(regexp_extract_all(lower(question), '[\pL\pN]+')) AS term
                FROM ({QUESTIONS_SQL}))
 SELECT call_id, id,
@@ -80,10 +120,45 @@ SELECT call_id, id,
            AS relevance
 FROM asked JOIN sized USING (term) GROUP BY call_id, id"""
 
+MATCHES_SQL = f"WITH sized AS MATERIALIZED ({SIZED_POSTINGS_SQL}), {RELEVANCE_SQL}"
+
 HIT_RANK = "(row_number() OVER (PARTITION BY call_id ORDER BY round(relevance, 6) DESC, id))::INTEGER AS hit_rank"
 
 SEARCH_TOPK_SQL = f"SELECT call_id, {HIT_RANK}, id, relevance FROM ({MATCHES_SQL}) QUALIFY hit_rank <= 10"
 
+PRODUCT_LINKS_SQL = f"""
+WITH main AS (SELECT order_id, product_id FROM ({VALID_ITEMS_SQL}) GROUP BY order_id, product_id
+              QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY sum(price) DESC, product_id) = 1),
+     known AS MATERIALIZED (SELECT id FROM ({CORPUS_SQL})),
+     reviewed AS (SELECT left(sha256('review|' || coalesce(review_id, '') || '|' || order_id), 32) AS id, product_id
+                  FROM raw_reviews JOIN main USING (order_id)),
+     indexed AS (FROM reviewed SEMI JOIN known USING (id))
+FROM (FROM indexed UNION SELECT left(sha256('product|' || product_id), 32), product_id FROM indexed)
+SEMI JOIN known USING (id)"""
+
+PRODUCT_SUBJECTS_SQL = f"""
+WITH linked AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS document_count FROM ({PRODUCT_LINKS_SQL})),
+     counted AS (SELECT product_id, term, document_count, document_count::DOUBLE * df / n AS expected,
+                        count(*) AS mentions
+                 FROM linked JOIN ({SIZED_POSTINGS_SQL}) USING (id) GROUP BY ALL)
+SELECT product_id,
+       (row_number() OVER (PARTITION BY product_id ORDER BY round(evidence, 6) DESC, term))::INTEGER AS subject_rank,
+       term, mentions, document_count, evidence
+FROM (SELECT *, mentions * ln(mentions / expected) - mentions + expected AS evidence FROM counted)
+WHERE mentions > expected AND evidence >= 4 QUALIFY subject_rank <= 5"""
+
+LINKED_POSTINGS_SQL = f"""
+WITH own AS MATERIALIZED ({SIZED_POSTINGS_SQL}),
+     inherited AS (SELECT term, id, 0.5::DOUBLE AS tf
+                   FROM ({PRODUCT_LINKS_SQL}) JOIN ({PRODUCT_SUBJECTS_SQL}) USING (product_id))
+SELECT *, count(*) OVER (PARTITION BY term) AS df
+FROM (SELECT term, id, sum(tf) AS tf FROM (FROM inherited UNION ALL SELECT term, id, tf FROM own) GROUP BY term, id)
+JOIN (SELECT DISTINCT id, doc_length, n, tokens FROM own) USING (id)"""
+
+LINKED_SEARCH_SQL = f"""
+SELECT call_id, {HIT_RANK}, id, relevance FROM (WITH sized AS MATERIALIZED ({LINKED_POSTINGS_SQL}), {RELEVANCE_SQL})
+QUALIFY hit_rank <= 10"""
+
 FILTERED_SEARCH_SQL = f"""
 SELECT call_id, {HIT_RANK}, id, relevance, score FROM ({MATCHES_SQL}) JOIN ({CORPUS_SQL}) USING (id)
 WHERE doc_type = 'review' AND score BETWEEN 1 AND 2 QUALIFY hit_rank <= 10"""
