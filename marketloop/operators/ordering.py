@@ -12,6 +12,12 @@ from marketloop.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Up to this limit, Spark by default cuts each task's part of a group before the shuffle.
+EARLY_CUT_ROWS = 1000
+
+# Beyond it, a group is first cut in this many lots.
+CUT_LOTS = 1024
+
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Each key's row with the least ``order``. Every task reduces its own rows before the shuffle."""
@@ -40,10 +46,18 @@ def top_per_group(
     """Each group's first ``limit`` rows, numbered from 1.
 
     Spark applies a filter on the row number before the shuffle as well, so a task sends at most ``limit``
-    rows of a group, however large the group is.
+    rows of a group, however large the group is. It does not for a high limit, so then the rows are dealt into lots
+    by their hash, and only each lot's first ones meet.
     """
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= limit)
+
+    def cut(frame: DataFrame, *keys: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return frame.withColumn(name, place).where(F.col(name) <= limit)
+
+    keys = [group] if isinstance(group, str) else group
+    if limit > EARLY_CUT_ROWS:
+        rows = cut(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(CUT_LOTS)))
+    return cut(rows, *keys)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "position", after: int = 0) -> DataFrame:

@@ -48,6 +48,14 @@ def test_top_per_group(spark):
     assert rows(top_per_group(frame, "low", [F.desc("id")], 2), "id", "position") == [(7, 2), (8, 1), (9, 1)]
 
 
+@pytest.mark.parametrize("limit, guard", [(1000, "1000, Partial"), (1001, "pmod(xxhash64")])
+def test_a_large_group_is_cut_before_it_meets_in_one_task_whatever_the_limit(spark, limit, guard):
+    frame = spark.range(0, 9000, 1, 4).selectExpr("id", "id < 8999 AS low")
+    best = top_per_group(frame, "low", [F.desc("id")], limit)
+    assert rows(best, "id", "position") == [*((n, 8999 - n) for n in range(8999 - limit, 8999)), (8999, 1)]
+    assert guard in best._jdf.queryExecution().executedPlan().toString()
+
+
 def roots_by_flooding(links):
     root = {node: node for link in links for node in link}
     while unsettled := [(a, b) for a, b in links if root[a] != root[b]]:
