@@ -14,6 +14,9 @@ from marketloop.models.learning import WordModel, fitted, training_set, with_wor
 # The penalty on word weights, in texts.
 PRIOR_TEXTS = 3
 
+# Each label takes a weight per word slot, so this bounds the model, which every task gets, to 32 MB.
+MAX_LABELS = 256
+
 
 @dataclass(frozen=True)
 class SignalTypeModel(WordModel):
@@ -28,7 +31,9 @@ class SignalTypeModel(WordModel):
     def fit(cls, reviewed: DataFrame) -> SignalTypeModel:
         """Learn from texts that have a ``reviewed_type``."""
         examples, seen = training_set(with_word_features(reviewed, "text").select("features", "reviewed_type"))
-        labels = sorted(label for (label,) in examples.select("reviewed_type").distinct().collect())
+        labels = sorted(label for (label,) in examples.select("reviewed_type").distinct().take(MAX_LABELS + 1))
+        if len(labels) > MAX_LABELS:
+            raise ValueError(f"reviewed_type has over {MAX_LABELS} values; it should name types, not hold free text")
         if len(labels) < 2:
             return cls(labels, None)
         label = (F.array_position(F.lit(labels), F.col("reviewed_type")) - 1).cast("double")

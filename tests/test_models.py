@@ -140,3 +140,9 @@ def test_signal_types_can_be_many(spark):
     texts = table(spark, "work_texts", 3 * [{"text": f"word{n}", "reviewed_type": f"type{n}"} for n in range(101)])
     model = SignalTypeModel.fit(texts.coalesce(1))
     assert column(model.score(table(spark, "work_texts", [{"text": "word100"}])), "predicted_type") == ["type100"]
+
+
+def test_free_text_is_refused_as_signal_types(spark):
+    texts = spark.range(5000).selectExpr("'hello' AS text", "concat('note ', id) AS reviewed_type")
+    with pytest.raises(ValueError, match="over 256 values"):
+        SignalTypeModel.fit(texts)
