@@ -2,7 +2,8 @@
 
 Vectors are only ever compared in *meetings*: small sets that are brought to one task. The first meetings are
 the leaves of random hyperplane trees. After that each node hosts one for its neighbours in both directions,
-which joins neighbours of neighbours while a vector is shuffled once per meeting rather than once per pair.
+which joins neighbours of neighbours while a vector is shuffled once per meeting rather than once per pair. A meeting
+is held again only if it has a new guest, so a later pass moves vectors only where the graph has changed.
 
 A pair without other neighbours is found by the trees or not at all. A plane through the origin parts two vectors with
 a probability of their angle over pi (Charikar, 2002), so each block gets as many trees as their depth calls for.
@@ -111,13 +112,15 @@ class Descent:
             graph, found = self._refined(graph, nodes, cores, guests)
 
         audit = Audit.draw(nodes, cores, forests, self.threshold, self.audit_size)
+        met = None
         for attempt in range(self.max_attempts):
             if attempt:
                 guests = self._whole_leaves(_leaves(nodes, forests, seen["trees"], attempt), cores)
                 graph, found = self._refined(graph, nodes, cores, guests)
             for turn in range(attempt * self.max_passes, (attempt + 1) * self.max_passes):
-                before = found
-                graph, found = self._refined(graph, nodes, cores, self._neighbourhoods(graph, cores, turn))
+                invited = stored(self._neighbourhoods(graph, cores, turn))
+                guests, met, before = with_newcomers(invited, met), invited, found
+                graph, found = self._refined(graph, nodes, cores, guests)
                 if found - before <= self.settled_share * found:
                     break
             recall, enough = self._audited(audit, graph, cores, attempt + 1)
@@ -254,6 +257,14 @@ class Descent:
         return graph, seen["links"]
 
 
+def with_newcomers(invited: DataFrame, met: DataFrame | None) -> DataFrame:
+    """All guests of the meetings that have a new one. In any other, every two have ``met`` and been compared."""
+    if met is None:
+        return invited
+    changed = invited.join(met, ["meeting", "node", "part"], "left_anti").select("meeting").distinct()
+    return invited.join(changed, "meeting", "left_semi")
+
+
 def _leaves(nodes: DataFrame, forests: DataFrame, most_trees: int, attempt: int) -> DataFrame:
     """Meetings of the nodes that lie on the same sides of random planes. Each attempt doubles a block's trees."""
     sides = mapped(partial(plane_sides, most_trees << attempt, attempt), "array<long>", F.col("vector"))

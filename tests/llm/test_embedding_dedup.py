@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from marketloop.llm import nn_descent
 from marketloop.llm.embedding_dedup import near_duplicate_vectors
-from marketloop.llm.nn_descent import Descent
+from marketloop.llm.nn_descent import Descent, with_newcomers
 from marketloop.llm.recall_audit import Audit
 from marketloop.llm.steps import stored
 from marketloop.sources.datasets import small_frame
@@ -76,6 +77,21 @@ def test_neighbours_of_neighbours_find_the_rest(cloud):
     assert found <= true and len(found) >= 0.98 * len(true) and recall >= 0.98
 
 
+def test_skipping_meetings_without_a_new_guest_saves_work_and_loses_no_link(cloud, monkeypatch):
+    shares, search = [], Descent(0.99, **FEW_TREES, max_passes=3, settled_share=-1)
+
+    def counted(invited, met):
+        guests = with_newcomers(invited, met)
+        shares.append(guests.count() / invited.count())
+        return guests
+
+    monkeypatch.setattr(nn_descent, "with_newcomers", counted)
+    sparing = rows(search.links(cloud[0]).pairs, "node", "other")
+    monkeypatch.setattr(nn_descent, "with_newcomers", lambda invited, _: invited)
+    assert sparing and sparing == rows(search.links(cloud[0]).pairs, "node", "other")
+    assert shares[0] == 1 and shares[-1] < 0.5
+
+
 @pytest.mark.parametrize("spread", [0.08, 0.24], ids=["all linked", "partly linked"])
 def test_a_core_counts_its_links_without_listing_them_and_its_fringe_is_linked_exactly(spark, spread):
     draws = np.random.default_rng(3)
