@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloop.llm.steps import measured, stored
+from marketloop.llm.steps import measured, salted_join, stored
 from marketloop.operators.ordering import number_within
 
 LOT_GROUPS = 4096
@@ -30,11 +30,12 @@ def assign_shards(docs: DataFrame, shards: int, *, lot_groups: int = LOT_GROUPS)
     Null texts have size 1 and no checksum, and form one group, apart from the empty texts. Every row gets a
     slot of its own, also if its id is repeated or null. A group is never divided, so one that is larger than
     a fair share makes its shard larger. Other columns are ignored, and no rows give no rows. A text of any length is
-    read once, and only its size and digests are shuffled.
+    read once, and only its size and digests are shuffled, those of a common text to many tasks.
     """
     checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
     rows = stored(docs.select("doc_id", checksum, *_size_and_digest(docs)))
-    sharded = stored(rows.join(_group_shards(rows, shards, lot_groups), "digest").drop("digest"))
+    placed = _group_shards(rows, shards, lot_groups)
+    sharded = stored(salted_join(rows, placed, "digest", F.xxhash64("doc_id")).drop("digest"))
     numbered = number_within(sharded, "shard", ["doc_id", "text_crc32"], "place", "places")
     return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "place - 1 AS slot")
 
