@@ -7,8 +7,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from marketloop.llm import lm_scoring, minhash, token_files, warc
+from marketloop.llm import clustering, lm_scoring, minhash, secret_scan, token_files, warc, whitening
 from marketloop.llm.tokenizing import tokenizer_file
+from marketloop.sources.store import Store
 from tests.llm.corpus import documents, prose
 from tests.support import rows
 
@@ -32,6 +33,26 @@ def grouped(docs, _):
     return minhash.near_duplicates(docs)
 
 
+def embedded(docs):
+    return docs.selectExpr("doc_id AS vec_id", "transform(sequence(1, 4), axis -> hash(text, axis) % 99) AS embedding")
+
+
+def whitened(docs, _):
+    found = whitening.whiten(embedded(docs), whitening.fit_whitening(embedded(docs)))
+    return found.selectExpr("vec_id", "transform(whitened, entry -> round(entry, 6)) AS whitened")
+
+
+def clustered(docs, _):
+    centroids = clustering.fit_centroids(embedded(docs), "embedding", 4, clusters=3, rounds=1)
+    return clustering.assign_clusters(embedded(docs), centroids, "embedding")
+
+
+def searched(docs, folder):
+    # A made-up secret at the end of each text.
+    leaking = docs.withColumn("text", F.expr("concat(text, ' token=', md5(text))"))
+    return secret_scan.scan_secrets(leaking, Store(docs.sparkSession, folder)["ledger"]).rows
+
+
 @pytest.mark.parametrize(
     "job, module, step",
     [
@@ -39,8 +60,11 @@ def grouped(docs, _):
         (tokenised, token_files, "_written"),
         (scored, lm_scoring, "_blocks"),
         (grouped, minhash, "_sketches"),
+        (whitened, whitening, "_centred_products"),
+        (clustered, clustering, "_cluster_sums"),
+        (searched, secret_scan, "_scanned"),
     ],
-    ids=["archives", "token files", "scores", "near duplicates"],
+    ids=["archives", "token files", "scores", "near duplicates", "whitening", "clusters", "secrets"],
 )
 def test_a_repeated_task_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch, job, module, step):
     draw = random.Random(1)
