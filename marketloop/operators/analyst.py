@@ -25,6 +25,7 @@ from marketloop.operators.requests import (
     TIME_UNITS,
     category_words,
     measure_is,
+    period_unit,
     with_requests,
 )
 from marketloop.operators.sales import UNLISTED_CATEGORY, purchase_calendar
@@ -32,9 +33,10 @@ from marketloop.sources.scratch import materialize
 
 CUT = ["measure", "dimension", "subject", "by_status", "dated"]
 OF_ITEMS = ("category", "seller", "product")
-FIGURE = ["period", "label", "figure", "amount", "step", "part_period", "counted", "out_of"]
+BEHIND_FIGURE = ["counted", "out_of", "earlier_figure", "later_figure"]
+FIGURE = ["period", "label", "figure", "amount", "step", "part_period", *BEHIND_FIGURE]
 
-# An answer spells out the counts behind up to this many rates. Those of more are in the rows of its figures.
+# An answer spells out what is behind up to this many rates or changes. For more, that is in the rows of its figures.
 RATES_SPELT_OUT = 60
 
 # The first day that a scope covers. A period of more steps than there are days on record covers them all.
@@ -42,14 +44,15 @@ SINCE_SQL = """greatest(first_day, CASE recent_unit
     WHEN 'day' THEN date_sub(last_day, steps - 1)
     WHEN 'week' THEN date_sub(trunc(last_day, 'week'), 7 * (steps - 1))
     WHEN 'month' THEN add_months(trunc(last_day, 'month'), 1 - steps)
+    WHEN 'quarter' THEN add_months(trunc(last_day, 'quarter'), 3 * (1 - steps))
     WHEN 'year' THEN add_months(trunc(last_day, 'month'), 1 - 12 * steps)
     ELSE named_start END)"""
-UNTIL_SQL = "least(last_day, date_sub(add_months(named_start, if(month = 0, 12, 1)), 1))"
 
-PERIOD_END_SQL = """CASE dimension WHEN 'day' THEN start WHEN 'week' THEN date_add(start, 6)
-    WHEN 'month' THEN last_day(start) ELSE last_day(add_months(start, 11)) END"""
+LABEL_SQL = """CASE dimension WHEN 'month' THEN left(label, 7) WHEN 'year' THEN left(label, 4)
+    WHEN 'quarter' THEN left(label, 5) || 'Q' || quarter(start) ELSE label END"""
 STEP_SQL = """CASE dimension WHEN 'day' THEN unix_date(start) WHEN 'week' THEN unix_date(start) / 7
-    WHEN 'month' THEN 12 * year(start) + month(start) ELSE year(start) END"""
+    WHEN 'month' THEN 12 * year(start) + month(start) WHEN 'quarter' THEN 4 * year(start) + quarter(start)
+    ELSE year(start) END"""
 
 TREND_SQL = """if(whole < 2, format_string('There are too few whole %ss for a trend.', dimension), format_string(
     'The least-squares line through the %d whole %ss is %s (%+,.2f per %s).', whole, dimension,
@@ -74,16 +77,16 @@ ANSWER_SQL = f"""CASE
         matter, dimension, figures, plural, {EXTREMES_SQL})
     ELSE format_string('The %s by %s: the %,d %s of %,d%s. %s', matter, dimension, figures, shape, members,
         if(share IS NULL, '', format_string(', with %.1f%% of the total', share)), {EXTREMES_SQL}) END
-    || nvl(' Counted: ' || basis || '.', '')"""
+    || nvl(if(base = '', ' Counted: ', ' In detail: ') || basis || '.', '')"""
 
 
 class Answers(NamedTuple):
     """``texts`` has one row per call: ``question``, ``status``, ``answer``, ``figure_count`` and ``trend``.
 
     ``figures`` has one row per call and ``label``, with ``status``, ``figure``, its ``share_pct`` of the total and
-    whether it is of a ``part_period``; behind a rate stand so many ``counted`` ``out_of`` so many. A call without
-    figures has one row, without a label. ``status`` is ``answered``, ``no_data`` if the tables hold nothing on the
-    matter, or ``not_understood``.
+    whether it is of a ``part_period``. Behind a rate stand so many ``counted`` ``out_of`` so many, and behind a
+    member's change its ``earlier_figure`` and ``later_figure``. A call without figures has one row, without a label.
+    ``status`` is ``answered``, ``no_data`` if the tables hold nothing on the matter, or ``not_understood``.
     """
 
     texts: DataFrame
@@ -103,11 +106,12 @@ def answer_business_questions(
     Periods such as "the last 3 months" end with the newest day on record. A ranking without a number has ten
     places, or one if it asks for a single member. A member or period with orders, but none of the status asked for,
     has a count of 0. ``trend`` is the least-squares change per step of a series, over the steps wholly covered.
+    Members that "grew most" are ranked by the difference between two periods, not by its percentage.
     """
     asked = with_requests(questions, categories)
     requests = asked.where("understood").select(REQUEST).distinct()
     sources = _sources(orders, items, payments, categories, insights)
-    figures = materialize(_chosen(requests, _scope_figures(requests.select(SCOPE).distinct(), sources)))
+    figures = materialize(_chosen(requests, _all_figures(requests.select(SCOPE).distinct(), sources)))
     status = "CASE WHEN NOT understood THEN 'not_understood' WHEN answer IS NULL THEN 'no_data' ELSE 'answered' END"
     asked = asked.withColumn("shape", F.expr("if(understood, shape, '')"))
     calls = materialize(lookup_join(asked, _texts(figures), REQUEST, "left").withColumn("status", F.expr(status)))
@@ -121,7 +125,7 @@ def answer_business_questions(
             "trend",
         ),
         calls.join(figures, REQUEST, "left").select(
-            "call_id", "status", "label", "figure", "share_pct", "part_period", "counted", "out_of"
+            "call_id", "status", "label", "figure", "share_pct", "part_period", *BEHIND_FIGURE
         ),
     )
 
@@ -187,21 +191,55 @@ def _cells(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     return known.groupBy(cell).agg(F.sum("amount").alias("amount"), F.count("*").alias("rows"))
 
 
-def _scope_figures(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
-    """Every figure of every scope."""
+def _all_figures(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of every scope. One with a ``base`` is worked out from the plain scopes of its two periods."""
+    pairs = scopes.where("base <> ''").selectExpr("*", "struct(*) AS scope", "explode(array(base, opening)) AS side")
+    sides = pairs.withColumns({"opening": F.col("side"), "closing": F.col("side"), "base": F.lit("")})
+    bounded = _bounded(scopes.where("base = ''").union(sides.select(SCOPE)).distinct(), sources)
+    figures = _scope_figures(bounded, sources)
+    return figures.unionByName(materialize(_changes(sides.join(bounded, SCOPE), figures)), allowMissingColumns=True)
+
+
+def _first_day(label: str) -> str:
+    """SQL for the day on which the period with a label begins; null for an empty label."""
+    quarter, month = f"try_cast(right({label}, 1) AS int)", f"try_cast(right({label}, 2) AS int)"
+    first = f"CASE {period_unit(label)} WHEN 'year' THEN 1 WHEN 'quarter' THEN 3 * {quarter} - 2 ELSE {month} END"
+    return f"make_date(try_cast(left({label}, 4) AS int), {first}, 1)"
+
+
+def _last_day(start: str, unit: str) -> str:
+    """SQL for the day on which a period of a time unit ends."""
+    months = f"CASE {unit} WHEN 'month' THEN 0 WHEN 'quarter' THEN 2 ELSE 11 END"
+    longer = f"last_day(add_months({start}, {months}))"
+    return f"CASE {unit} WHEN 'day' THEN {start} WHEN 'week' THEN date_add({start}, 6) ELSE {longer} END"
+
+
+def _bounded(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Each scope with the days ``since`` and ``until`` which it runs, and whether it is ``cut_short`` by the records."""
     spans = [
         sources[name].selectExpr(f"{name == 'insights'} AS of_agents", "min(day) AS first_day", "max(day) AS last_day")
         for name in ("orders", "insights")
     ]
     spanned = scopes.selectExpr("*", "measure = 'questions' AS of_agents").join(spans[0].union(spans[1]), "of_agents")
-    bounded = materialize(
+    return materialize(
         spanned.selectExpr(
             "*",
             "int(least(recent, nvl(datediff(last_day, first_day), 0) + 1)) AS steps",
-            "make_date(nullif(year, 0), greatest(month, 1), 1) AS named_start",
-            f"recent_unit <> '' OR year > 0 OR dimension IN {TIME_UNITS} AS dated",
-        ).selectExpr(*SCOPE, "of_status <> '' AS by_status", "dated", f"{SINCE_SQL} AS since", f"{UNTIL_SQL} AS until")
+            f"{_first_day('opening')} AS named_start",
+            f"{_last_day(_first_day('closing'), period_unit('closing'))} AS named_end",
+        ).selectExpr(
+            *SCOPE,
+            "of_status <> '' AS by_status",
+            f"recent_unit <> '' OR opening <> '' OR dimension IN {TIME_UNITS} AS dated",
+            f"{SINCE_SQL} AS since",
+            "least(last_day, named_end) AS until",
+            "named_start < first_day OR named_end > last_day AS cut_short",
+        )
     )
+
+
+def _scope_figures(bounded: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of every scope without a ``base``."""
     covered = _cells(bounded, sources).join(bounded, CUT).where("NOT dated OR day BETWEEN since AND until")
     sums = covered.groupBy(*SCOPE, "since", "until", "label").agg(
         F.expr("sum(if(status = of_status, amount, 0)) AS amount"),
@@ -219,18 +257,39 @@ def _scope_figures(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFram
     return materialize(
         valued.where("figure IS NOT NULL").selectExpr(
             *SCOPE,
-            "if(recent_unit <> '' OR year > 0, ' from ' || since || ' to ' || until, '') AS period",
-            "CASE dimension WHEN 'month' THEN left(label, 7) WHEN 'year' THEN left(label, 4) ELSE label END AS label",
+            "if(recent_unit <> '' OR opening <> '', ' from ' || since || ' to ' || until, '') AS period",
+            f"{LABEL_SQL} AS label",
             "figure",
             "amount",
             f"{STEP_SQL} AS step",
-            f"nvl(start < since OR {PERIOD_END_SQL} > until, false) AS part_period",
+            f"nvl(start < since OR {_last_day('start', 'dimension')} > until, false) AS part_period",
             "counted",
             "out_of",
         )
     )
 
 
+def _changes(sides: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each member's change between the two ``sides`` of a ``scope``. A sum over nothing is 0; a mean is unknown."""
+    short = "nullif(array_join(sort_array(collect_list(side) FILTER (WHERE cut_short)), ' and '), '')"
+    period = f"' from ' || min(side) || ' to ' || max(side) || nvl(' (only partly covered: ' || {short} || ')', '')"
+    worded = sides.join(sides.groupBy("scope").agg(F.expr(period).alias("stretch")), "scope")
+    nothing = F.max(F.when(~measure_is("averaged"), 0.0))
+    members = worded.join(figures, SCOPE).groupBy("scope", "stretch", "label").agg(
+        F.coalesce(F.expr("max(figure) FILTER (WHERE side = scope.base)"), nothing).alias("earlier_figure"),
+        F.coalesce(F.expr("max(figure) FILTER (WHERE side <> scope.base)"), nothing).alias("later_figure"),
+        F.expr("double(sum(if(side = scope.base, -amount, amount))) AS exact"),
+    )
+    return members.selectExpr(
+        "scope.*",
+        "stretch AS period",
+        "label",
+        "nvl(exact, later_figure - earlier_figure) AS figure",
+        "earlier_figure",
+        "later_figure",
+    ).where("figure IS NOT NULL")
+
+
 def _chosen(requests: DataFrame, figures: DataFrame) -> DataFrame:
     """The figures that each request asks for. A scope is ranked once per direction, over as many tasks as it takes."""
     totals = figures.groupBy(SCOPE).agg(F.sum("amount").cast("double").alias("total"), F.count("*").alias("members"))
@@ -275,7 +334,9 @@ def _texts(figures: DataFrame) -> DataFrame:
     """Each request's ``answer``, made of nothing but aggregates of its figures."""
     whose, unit = F.expr("if(shape IN ('total', 'share'), '', label || ', ')"), _of_measure("rate_of")
     counts = F.format_string("%s%,d of %,d %s", whose, "counted", "out_of", F.coalesce(unit, "measure"))
-    worded = figures.withColumn("counts", F.when(F.col("out_of") > 0, counts))
+    moved = F.expr("""format_string('%s, from %,.2f to %,.2f', label, earlier_figure, later_figure)
+        || if(earlier_figure = 0, '', format_string(' (%+,.1f%%)', try_divide(100 * figure, abs(earlier_figure))))""")
+    worded = figures.withColumn("counts", F.when(F.col("out_of") > 0, counts).when(F.col("base") != "", moved))
     summed = worded.groupBy(*REQUEST, "period", "members").agg(
         F.expr("count(*) AS figures"),
         F.expr("min(struct(-figure AS figure, label, counts)) AS high"),
@@ -292,7 +353,8 @@ def _texts(figures: DataFrame) -> DataFrame:
         F.expr("max(figure) FILTER (WHERE label = later) AS became"),
         F.expr("max(figure) FILTER (WHERE label = 'change') AS change"),
     )
-    title = F.concat(F.expr("if(as_share, 'percentage of the ', '')"), _of_measure("title"))
+    aspect = F.expr("CASE WHEN as_share THEN 'percentage of the ' WHEN base <> '' THEN 'change in the ' ELSE '' END")
+    title = F.concat(aspect, _of_measure("title"))
     filters = "if(of_status = '', '', ' (status ' || of_status || ')') || if(subject = '', '', ' for ' || subject)"
     described = summed.withColumns({
         "matter": F.concat(title, F.expr(filters), "period"),

@@ -60,6 +60,7 @@ MEASURES = {
         r"deliver\w* late|(how many |number of )?late deliveries", "number of late deliveries", "orders", IS_LATE,
         lower_is_better=True,
     ),
+    "punctual": Measure("punctual deliveries", "number of on-time deliveries", "orders", f"1 - {IS_LATE}"),
     "delivery_days": Measure(
         rf"{MEAN}delivery (times?|days)|how long (does|did) delivery take",
         "mean of delivery days", "orders", "if(delivered, delivery_days, NULL)", averaged=True, lower_is_better=True,
@@ -79,7 +80,7 @@ MEASURES = {
     "questions": Measure("(how many |number of )?questions( were)?( asked)?", "number of questions", "insights"),
 }
 
-TIME_UNITS = ("day", "week", "month", "year")
+TIME_UNITS = ("day", "week", "month", "quarter", "year")
 OF_ORDERS = ("sales", "orders", "payments")
 DATED = (*OF_ORDERS, "insights")
 
@@ -87,6 +88,7 @@ DIMENSIONS = {
     "day": Dimension("daily|days?", "day", DATED),
     "week": Dimension("weekly|weeks?", "trunc(day, 'week')", DATED),
     "month": Dimension("monthly|months?", "trunc(day, 'month')", DATED),
+    "quarter": Dimension("quarterly|quarters?", "trunc(day, 'quarter')", DATED),
     "year": Dimension("yearly|annual|years?", "trunc(day, 'year')", DATED),
     "category": Dimension("(product )?categor(y|ies)", "category", ("sales", "orders"), "revenue"),
     "seller": Dimension("sellers?", "seller_id", ("sales", "orders"), "revenue"),
@@ -112,29 +114,52 @@ UNWANTED_STATUSES = ("canceled", "unavailable")
 RATE = "(?:share|percentage|proportion|rate)"
 WERE = "(?: (?:is|are|was|were))?"
 LATE_ONES = f"(?:orders|deliveries){WERE}(?: delivered)? late"
+PUNCTUAL_ONES = f"(?:on time deliveries|(?:orders|deliveries){WERE}(?: delivered)? on time)"
 STATUS = "|".join(STATUSES.values())
+RISE = "(?:growth|grow|grew|rise|rose|increased?)"
+FALL = "(?:fall|fell|drop|dropped|declined?|decreased?)"
+ORDINALS = ("first", "second", "third", "fourth")
 
 # Phrases that name a measure in a roundabout way, and what they come to. They are replaced in this order.
 REWORDINGS = {
     f"{RATE} of (?:late deliveries|{LATE_ONES})|late(?: delivery)? {RATE}": "late rate",
-    f"{RATE} of (?:on time deliveries|(?:orders|deliveries){WERE}(?: delivered)? on time)": "punctuality",
+    f"{RATE} of {PUNCTUAL_ONES}": "punctuality",
+    f"(?:how many|number of) {PUNCTUAL_ONES}": "punctual deliveries",
+    f"(most|fewest) {PUNCTUAL_ONES}": "$1 punctual deliveries",
     f"{RATE} of (?:({STATUS}) orders|orders{WERE} ({STATUS}))": "$1$2 order rate",
     f"cancell?ation {RATE}": "canceled order rate",
     LATE_ONES: "late deliveries",
     "(?:sells?|sold) (most|least) often": "units $1",
+    "(?:sells?|sold) (?:the )?(most|least|fewest) (?:units|items)": "units $1",
+    "how much freight": "total freight",
+    **{f"(?:the )?{ordinal} quarter(?: of)?": f"q{number}" for number, ordinal in enumerate(ORDINALS, 1)},
+    r"(\d{4}) (q[1-4])(?! \d{4})": "$2 $1",
+    rf"(?:largest|highest)((?: \w+){{0,2}}) {FALL}|{FALL} (?:the )?most": "growth lowest$1",
+    RISE: "growth",
 }
 
 MONTHS = "january february march april may june july august september october november december".split()
 RECENT = rf"\b(?:last|past) (?:(\d+) )?({'|'.join(TIME_UNITS)})s?\b"
-PERIOD = rf"(?:({'|'.join(MONTHS)}) )?(?!0000)(\d{{4}})\b"
+PART_OF_YEAR = "|".join([*MONTHS, "q[1-4]"])
+PERIOD = rf"(?:({PART_OF_YEAR}) )?(?!0000)(\d{{4}})\b"
 TWO_PERIODS = rf"\b(?:(?:in|of|for) )?{PERIOD} (?:and|with|versus|vs) (?:in )?{PERIOD}"
 
-# Without a preposition, a number is taken for a year only if it looks like one and cannot be a number of places.
-BARE_YEAR = rf"(?<!which |top |bottom |the )(?=(?:{'|'.join(MONTHS)}) |(?:19|20)\d\d\b(?! sellers| products| days))"
+# This is all the time from one period to another, unless the question is about the change between the two.
+STRETCH = rf"\b(?:from(?= \S+(?: \S+)? to )|between) {PERIOD} (?:to|and) {PERIOD}"
+
+# Without a preposition, a number is taken for a year only if it looks like one and is no count, bound or name.
+BEFORE_NUMBERS = "which|top|bottom|the|over|with|have|has|had|(?:of|for) (?:product|seller)"
+BARE_YEAR = rf"(?<!(?:{BEFORE_NUMBERS}) )(?=(?:{PART_OF_YEAR}) |(?:19|20)\d\d\b(?! sellers| products| days))"
 NAMED_PERIOD = rf"\b(?:(?:in|of|for|during) |{BARE_YEAR}){PERIOD}"
 
+# Known words that ask for something else: the size of single records, or members with a given figure.
+MISLEADING = (
+    rf"\b(?:(?:largest|smallest|best|worst|top|bottom|leading)(?: \d+)?(?: (?:{STATUS}))?"
+    r" (?:orders|payments|items|units|questions)|(?:highest|lowest) payments|an? \w+(?: \w+)? of \d+)\b"
+)
+
 # A ranking whose members are named in the singular has one place.
-MEMBER = "day|week|month|year|seller|product(?! categories)|category|payment (?:method|type)|agent"
+MEMBER = f"{'|'.join(TIME_UNITS)}|seller|product(?! categories)|category|payment (?:method|type)|agent"
 SINGULAR = rf"\b(?:which|what|best|worst|top) (?:{MEMBER})\b"
 THRESHOLD = r"\b(?:uses? )?(?:more than|over|above) (\d+)(?= install?ments)"
 TREND = r"\b(?:trends?|changed?|rising|falling|growing|over time)\b"
@@ -154,7 +179,7 @@ STANDARD_OPENINGS = {
 CATEGORY_OPENING = r"\A(show weekly revenue|is freight rising) for(?![\p{L}\p{N}])"
 
 # What decides a request's figures, and what picks from them. No column is null, so that requests can be joined.
-SCOPE = ["measure", "dimension", "subject", "of_status", "recent", "recent_unit", "year", "month"]
+SCOPE = ["measure", "dimension", "subject", "of_status", "recent", "recent_unit", "opening", "closing", "base"]
 REQUEST = [*SCOPE, "shape", "number", "as_share", "earlier", "later"]
 
 
@@ -168,6 +193,11 @@ def category_words(column: str) -> str:
     return f"replace(lower({column}), '_', ' ')"
 
 
+def period_unit(label: str) -> str:
+    """SQL for what a period's label stands for: a year (2024), a quarter (2024-Q3) or a month (2024-07)."""
+    return f"CASE WHEN length({label}) = 4 THEN 'year' WHEN {label} LIKE '%Q_' THEN 'quarter' ELSE 'month' END"
+
+
 def with_requests(questions: DataFrame, categories: DataFrame) -> DataFrame:
     """Each ``call_id`` and ``question`` with the columns of ``REQUEST``, and whether it was ``understood``.
 
@@ -175,6 +205,9 @@ def with_requests(questions: DataFrame, categories: DataFrame) -> DataFrame:
     ``share`` (of what lies above ``number``) or ``comparison`` (of the periods ``earlier`` and ``later``). Figures are
     wanted ``as_share`` of their total if the question says so. ``subject`` is the category asked about, or empty for
     all; a question that must name one but does not gets a lone underscore, which is no category's name.
+
+    Named periods give the labels of the ``opening`` and the ``closing`` one. With a ``base`` period, each member's
+    figure is its change since then.
     """
     named = _with_subject(questions.select("call_id", "question", F.lower(strip("question")).alias("text")), categories)
     meant = F.expr("if(subject = '', text, replace(text, 'for ' || subject, ' '))")
@@ -184,15 +217,19 @@ def with_requests(questions: DataFrame, categories: DataFrame) -> DataFrame:
     lacking = (F.col("subject") == "") & F.col("text").rlike(CATEGORY_OPENING)
     subject = F.when(lacking, "_").otherwise(F.col("subject"))
     rest = F.array_join(tokens(meant), " ")
-    for phrase, meaning in {**REWORDINGS, f"compare(?=.*{TWO_PERIODS})": ""}.items():
+    for phrase, meaning in {**REWORDINGS, f"compare(?=.*{TWO_PERIODS})": "change"}.items():
         rest = F.regexp_replace(rest, rf"\b(?:{phrase})\b", meaning)
-    asked = named.withColumns({"rest": rest, "subject": subject}).withColumn("single", F.col("rest").rlike(SINGULAR))
+    marks = {"single": SINGULAR, "misleading": MISLEADING, "contrasts": r"\b(?:changed?|growth|versus|vs)\b"}
+    asked = named.withColumns({"rest": rest, "subject": subject})
+    asked = asked.withColumns({name: F.col("rest").rlike(pattern) for name, pattern in marks.items()})
 
     asked = _take_groups(asked, RECENT, "recent", "recent_unit")
     asked = _take_groups(asked, THRESHOLD, "above")
     asked = _take_groups(asked, r"\bnewest (\d+)\b", "newest")
-    asked = _take_groups(asked, TWO_PERIODS, "one_month", "one_year", "other_month", "other_year")
-    asked = _take_groups(asked, NAMED_PERIOD, "month", "year")
+    asked = _take_periods(asked, STRETCH, "opening", "closing")
+    asked = _take_periods(asked, TWO_PERIODS, "one", "other")
+    asked = _take_periods(asked, NAMED_PERIOD, "named")
+    asked = materialize(_with_periods(_take_groups(asked, r"\b(growth)\b", "growth")))
     asked = _take_phrase(asked, "measure", {name: measure.wording for name, measure in MEASURES.items()})
     asked = _take_phrase(asked, "dimension", {name: dimension.wording for name, dimension in DIMENSIONS.items()})
     asked = _take_phrase(asked, "direction", DIRECTIONS)
@@ -223,6 +260,13 @@ def _take_groups(asked: DataFrame, pattern: str, *names: str) -> DataFrame:
     return asked.withColumns({**groups, "rest": _without_first(pattern)})
 
 
+def _take_periods(asked: DataFrame, pattern: str, *names: str) -> DataFrame:
+    """Move the first match out of ``rest``, with the labels of its periods into the named columns."""
+    parts = [f"{name}_{piece}" for name in names for piece in ("part", "year")]
+    labels = {name: _period_label(f"{name}_year", f"{name}_part") for name in names}
+    return _take_groups(asked, pattern, *parts).withColumns(labels).drop(*parts)
+
+
 def _take_phrase(asked: DataFrame, column: str, wordings: Mapping[str, str]) -> DataFrame:
     """Move the first of the wordings that occurs out of ``rest``, and put its name into a column; else null."""
     patterns = {name: rf"\b(?:{wording})\b" for name, wording in wordings.items()}
@@ -231,23 +275,37 @@ def _take_phrase(asked: DataFrame, column: str, wordings: Mapping[str, str]) ->
     return asked.withColumn(column, found).withColumn("rest", F.coalesce(*cuts, "rest"))
 
 
+def _with_periods(asked: DataFrame) -> DataFrame:
+    """Settle which periods are covered and which compared. A year's growth is that since the year before."""
+    pair = """CASE WHEN opening <> '' AND contrasts THEN array(opening, closing)
+        WHEN growth <> '' AND length(named) = 4 THEN array(lpad(try_cast(named AS int) - 1, 4, '0'), named)
+        ELSE array(one, other) END"""
+    paired = asked.withColumns({"earlier": F.array_min(F.expr(pair)), "later": F.array_max(F.expr(pair))})
+    return paired.withColumns({
+        "periods": F.size(F.array_remove(F.array("recent_unit", "opening", "one", "named"), "")),
+        **{end: F.expr(f"if(later = '', {end} || named, '')") for end in ("opening", "closing")},
+    })
+
+
 def _interpreted(asked: DataFrame) -> DataFrame:
     """Fill in what goes without saying, and decide whether the parts make a request that is served."""
     usual = F.create_map(*(F.lit(part) for name, entry in DIMENSIONS.items() for part in (name, entry.usual_measure)))
-    one, other = (_period_label(f"{side}_year", f"{side}_month") for side in ("one", "other"))
     over_time = F.col("rest").rlike(rf"{TREND}|\bshow\b") & F.col("direction").isNull()
-    step = F.when(one != "", F.expr("if(one_month = '', 'year', 'month')"))
-    step = step.when(over_time, F.expr("if(recent_unit IN ('day', 'week'), recent_unit, 'month')"))
+    step = F.when(F.col("later") != "", F.expr(period_unit("later")))
+    step = step.when(over_time, F.expr("if(recent_unit IN ('day', 'week', 'quarter'), recent_unit, 'month')"))
+    comparable = F.expr(f"earlier <> later AND {period_unit('earlier')} = {period_unit('later')}")
+    by_member = comparable & F.col("contrasts") & ~F.col("dimension").isin(*TIME_UNITS)
     complete = asked.withColumns({
         "measure": F.coalesce("measure", usual[F.col("dimension")]),
         "dimension": F.coalesce("dimension", step, F.lit("")),
-        "earlier": F.least(one, other),
-        "later": F.greatest(one, other),
-        "comparable": (one != other) & (F.length(one) == F.length(other)) & F.col("dimension").isNull(),
+        "comparable": comparable & F.col("dimension").isNull(),
+        "base": F.when(by_member, F.col("earlier")).otherwise(""),
+        **{end: F.when(by_member, F.col("later")).otherwise(F.col(end)) for end in ("opening", "closing")},
     })
     shape = f"""CASE
-        WHEN later <> '' AND concat(above, newest, recent_unit, year) <> '' THEN NULL
-        WHEN later <> '' THEN if(comparable AND plain, 'comparison', NULL)
+        WHEN if(later = '', growth, concat(above, newest)) <> '' THEN NULL
+        WHEN later <> '' AND base = '' THEN if(comparable AND plain, 'comparison', NULL)
+        WHEN base <> '' AND growth = '' AND NOT plain THEN NULL
         WHEN above <> '' THEN if(measure = 'payments' AND dimension = 'instalments' AND plain, 'share', NULL)
         WHEN dimension IN {TIME_UNITS} AND plain THEN if(newest = '', 'series', 'newest')
         WHEN newest <> '' THEN NULL
@@ -266,15 +324,15 @@ def _interpreted(asked: DataFrame) -> DataFrame:
     for by, dimension in DIMENSIONS.items():
         served += [f"{name}/{by}" for name, measure in MEASURES.items() if measure.source in dimension.sources]
     by_category = F.concat("measure", F.lit("/category")).isin(served) & (F.col("dimension") != "payment method")
-    adds_up = ~measure_is("averaged") & F.expr("measure <> 'late' AND of_status = '' AND shape <> 'comparison'")
+    adds_up = ~measure_is("averaged") & F.expr("measure NOT IN ('late', 'punctual') AND of_status = '' AND later = ''")
     understood = (
         F.concat_ws("/", "measure", "dimension").isin(served)
         & (F.trim(F.regexp_replace("rest", rf"{TREND}|\b(?:{'|'.join(FILLERS)})\b", "")) == "")
-        & (F.col("shape").isin("series", "newest", "comparison") | ~F.col("rest").rlike(TREND))
+        & (F.col("shape").isin("series", "newest") | (F.col("later") != "") | ~F.col("rest").rlike(TREND))
         & ((F.col("shape") != "total") | ~F.col("rest").rlike(r"\b(shares?|which|breakdown)\b"))
         & ((F.col("subject") == "") | by_category)
         & (~F.col("as_share") | adds_up)
-        & F.expr("shape <> '' AND (recent_unit = '' OR year = '')")
+        & F.expr("shape <> '' AND periods <= 1 AND NOT misleading")
         & F.expr("if(of_status = '', measure <> 'status_rate', measure <> 'questions')")
     )
     return shaped.fillna("", ["measure", "of_status", "shape"]).select(
@@ -288,8 +346,9 @@ def _interpreted(asked: DataFrame) -> DataFrame:
         "shape",
         F.expr("nvl(try_cast(recent AS double), 1) AS recent"),
         "recent_unit",
-        F.expr("nvl(try_cast(year AS int), 0) AS year"),
-        _month_number("month").alias("month"),
+        "opening",
+        "closing",
+        "base",
         F.expr("nvl(try_cast(concat(above, newest, count) AS double), if(single, 1, 10)) AS number"),
         "as_share",
         "earlier",
@@ -297,10 +356,8 @@ def _interpreted(asked: DataFrame) -> DataFrame:
     )
 
 
-def _month_number(name: str) -> Column:
-    return F.array_position(F.lit(MONTHS), F.col(name)).cast("int")
-
-
-def _period_label(year: str, month: str) -> Column:
-    """A named year as ``yyyy``, or with its month as ``yyyy-MM``; empty if none was named."""
-    return F.when(F.col(month) == "", F.col(year)).otherwise(F.format_string("%s-%02d", year, _month_number(month)))
+def _period_label(year: str, part: str) -> Column:
+    """A named year as ``yyyy``, or with its quarter or month as ``yyyy-Qn`` or ``yyyy-MM``; empty if none was named."""
+    month = F.array_position(F.lit(MONTHS), F.col(part))
+    within = F.when(month > 0, F.format_string("%02d", month)).when(F.col(part) != "", F.upper(part))
+    return F.concat_ws("-", year, within)

@@ -74,6 +74,30 @@ EXPECTED = {
     "Top 2024 sellers": {"s2": 70, "s1": 30, **SMALL_SELLERS},
     "Share of revenue by seller in 2024": {"s2": 70, "s1": 30},
     "Share of orders by status": {"delivered": 60, "canceled": 40},
+    "How much freight did we have for desk lighting in 2024?": {"all": 9},
+    "How many orders were delivered on time?": {"all": 2},
+    "Which 2 sellers have the most on-time deliveries?": {"s1": 1, "s2": 1},
+    "Which seller sells the most units?": {"s1": 3},
+    "Quarterly revenue": {"2022-Q1": 11, "2024-Q1": 30, "2024-Q2": 70},
+    "Revenue in the last quarter": {"all": 70},
+    "Show revenue over the last 2 quarters": {"2024-Q1": 30, "2024-Q2": 70},
+    "What was revenue in Q1 2024?": {"all": 30},
+    "Orders in the second quarter of 2024": {"all": 1},
+    "Which quarter had the most orders?": {"2024-Q1": 2},
+    "Compare revenue in 2024-Q1 and 2024-Q2": {"2024-Q1": 30, "2024-Q2": 70, "change": 40},
+    "What was revenue from February 2024 to April 2024?": {"all": 80},
+    "Monthly revenue between 2022 and January 2024": {"2022-01": 11, "2024-01": 20},
+    "How did revenue change from 2022 to 2024?": {"2022": 11, "2024": 100, "change": 89},
+    "Compare revenue between 2022 and 2024": {"2022": 11, "2024": 100, "change": 89},
+    "How much did orders grow in 2024?": {"2023": 0, "2024": 3, "change": 3},
+    "Compare revenue by seller in 2022 and 2024": {"s2": 70, "s1": 30, **dict.fromkeys(SMALL_SELLERS, -0.01)},
+    "Compare orders by status in 2022 and 2024": {"delivered": 3, "canceled": -1},
+    "Which 2 categories grew most from 2022 to 2024?": {"unknown": 70, "desk_lighting": 30},
+    "Which category fell most between 2022 and 2024?": {"Desk": -11},
+    "Which seller had the largest drop in orders from Q1 2024 to Q2 2024?": {"s1": -2},
+    "Which seller had the highest revenue growth in 2024?": {"s2": 70},
+    "Compare the share of late deliveries by seller in January 2024 and February 2024": {"s1": 100},
+    "Freight by product in January 2024 versus February 2024": {"p1": 3},
 }
 UNANSWERED = {
     "Is freight rising for kites?": "no_data",
@@ -89,7 +113,7 @@ UNANSWERED = {
     "Monthly revenue by seller": "not_understood",
     "Which sellers have rising revenue?": "not_understood",
     "Revenue in 2022 in 2024": "not_understood",
-    "Revenue in the last quarter": "not_understood",
+    "Revenue in the last decade": "not_understood",
     "How many orders were not delivered?": "not_understood",
     "Which month had the highest revenue in 2023?": "no_data",
     "What is the share of late deliveries in 2022?": "no_data",
@@ -97,7 +121,24 @@ UNANSWERED = {
     "Compare revenue": "not_understood",
     "Compare revenue in 2024 and 2024": "not_understood",
     "Compare revenue in 2022 and March 2024": "not_understood",
-    "Compare revenue by seller in 2022 and 2024": "not_understood",
+    "Compare revenue in Q1 2024 and March 2024": "not_understood",
+    "Compare revenue by month in 2022 and 2024": "not_understood",
+    "Compare the top 3 sellers in 2022 and 2024": "not_understood",
+    "Compare the share of revenue by seller in 2022 and 2024": "not_understood",
+    "Compare the average price by seller in 2022 and 2024": "no_data",
+    "Revenue by seller in 2022 and 2024": "not_understood",
+    "Which sellers changed most from 2022 to 2024?": "not_understood",
+    "Which sellers grew most?": "not_understood",
+    "Which sellers grew most in March 2024?": "not_understood",
+    "Which sellers had the highest growth rate in 2024?": "not_understood",
+    "Revenue from 2022 to 2024 in the last 3 months": "not_understood",
+    "Which 3 sellers have the largest orders?": "not_understood",
+    "Which payment method has the highest payments?": "not_understood",
+    "What are the 3 smallest payments by month?": "not_understood",
+    "Sellers with over 2000 orders": "not_understood",
+    "Which sellers have 2024 orders?": "not_understood",
+    "Which products have a price of 2024?": "not_understood",
+    "What is the revenue of product 2024?": "not_understood",
     "Share of canceled revenue by seller": "not_understood",
     "Orders for desk lighting by payment type": "not_understood",
     "Payments for desk lighting": "not_understood",
@@ -193,6 +234,15 @@ def test_a_rate_comes_with_the_counts_behind_it(answered):
     assert answered["What share of orders were canceled?"][0].answer.endswith("is 40.00. Counted: 2 of 5 orders.")
 
 
+def test_a_change_comes_with_both_figures_and_names_a_part_period(answered):
+    text, figures = answered["Which category fell most between 2022 and 2024?"]
+    assert [(row.label, row.earlier_figure, row.later_figure) for row in figures] == [("Desk", 11, 0)]
+    assert text.answer.startswith(
+        "The change in the revenue from 2022 to 2024 (only partly covered: 2024) by category: the 1 lowest of 3."
+    )
+    assert text.answer.endswith("In detail: Desk, from 11.00 to 0.00 (-100.0%).")
+
+
 @pytest.mark.parametrize("dataset", ["given", "rough"])
 def test_the_standard_questions_are_answered_from_the_loaded_tables(spark, datasets, dataset):
     figures = answers.answer_analytics_questions(spark, datasets[dataset])
