@@ -121,11 +121,12 @@ def _columns(header: str) -> StructType:
 
 
 def _parsed(records: DataFrame, header: str) -> DataFrame:
-    """Each record is given a first cell to spare, as the parser treats the beginning of its input specially."""
+    """Each record is given a cell to spare at both ends, as the parser treats the ends of its input specially."""
     options = {name: str(value) for name, value in {**DIALECT, **LOSSLESS_READING, "header": False}.items()}
-    cells = F.from_csv(F.expr("'0,' || string(record)"), _columns(f"_spare,{header}").toDDL(), options)
+    columns = _columns(f"_before,{header}").add("_after", StringType())
+    cells = F.from_csv(F.expr("'0,' || string(record) || ','"), columns.toDDL(), options)
     place = F.expr("struct(uri AS file_path, start AS file_block_start, 0L AS record) AS _place")
-    return records.select(cells.alias("cells"), place).select("cells.*", "_place").drop("_spare")
+    return records.select(cells.alias("cells"), place).select("cells.*", "_place").drop("_before", "_after")
 
 
 def _scan(spark: SparkSession, header: str, paths: Sequence[str], multiline: bool) -> DataFrame:

@@ -1,12 +1,15 @@
 """Cutting large CSV files into records in parallel, although their cells may hold line breaks.
 
-A line break ends a record if an even number of quotation marks stands before it, which a task in the middle of a file
-cannot know. So each range of bytes is first examined for both cases, and counts its marks. A running sum of the counts
-then tells every range which case is its own, and with that where its first record begins (Ge et al., "Speculative
-Distributed CSV Data Parsing for Big Data Analytics", 2019, describe this two-pass form too).
+A line break ends a record unless it stands in a quoted cell, which a task in the middle of a file cannot know. So each
+range of bytes is first examined for both cases, and says in which case it leaves the next range. A prefix scan of those
+answers then tells every range which case is its own, and with that where its first record begins (Ge et al.,
+"Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019, describe this two-pass form too).
 
-The rule holds only where every mark belongs to a quoted cell. The first pass checks that too, and a file with a stray
-mark or mixed line endings is left to be read in one piece.
+Counting quotation marks is not enough for that, since a stray one, as in ``5" disk``, opens nothing. What counts are
+runs of an odd number of marks. In a quoted cell such a run closes it; elsewhere it opens one only at a cell's start.
+
+Where lines end with two bytes, Spark's reader has ways of its own with half a line ending and with text after a closing
+mark. Such a file is left to be read in one piece, and so is one whose last quoted cell is never closed.
 """
 
 from __future__ import annotations
@@ -28,10 +31,12 @@ send_with_tasks(__name__)
 
 QUOTE, COMMA, RETURN, LINE_FEED = b'",\r\n'
 
+PEEK_BYTES = 4096
+
 RANGES = "uri string, name string, start long, stop long"
 
 # The arrays have one entry for a range that begins outside a quoted cell, and one for a range that begins inside.
-EXAMINED = f"{RANGES}, marks long, borders array<long>, regular array<boolean>"
+EXAMINED = f"{RANGES}, ends_inside array<int>, borders array<long>, regular array<boolean>"
 
 EARLIER_RANGES = "PARTITION BY name ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -53,14 +58,18 @@ def split_records(
     work = ranges.selectExpr("uri", "name", "start", f"least(start + {split_bytes}, size) AS stop").repartition(tasks)
     examined = work.mapInArrow(partial(_examined, system, directory, ending), EXAMINED)
 
-    cased = examined.selectExpr("*", f"int(nvl(sum(marks) OVER ({EARLIER_RANGES}), 0) % 2) AS inside")
+    # A range keeps its case, flips it, or ends alike in both. Flips count from the last range of that third kind.
+    counted = examined.selectExpr("*", f"nvl(sum(ends_inside[0]) OVER ({EARLIER_RANGES}), 0) AS flips")
+    forgotten = f"nvl(max(if(ends_inside[0] = ends_inside[1], flips, 0)) OVER ({EARLIER_RANGES}), 0)"
+    cased = counted.selectExpr("*", f"int((flips - {forgotten}) % 2) AS inside")
     settled = materialize(
         cased.selectExpr(
             "uri",
             "name",
             "borders[inside] AS start",
             "max(stop) OVER (PARTITION BY name) AS size",
-            "every(regular[inside]) OVER (PARTITION BY name) AND sum(marks) OVER (PARTITION BY name) % 2 = 0 AS sound",
+            """every(regular[inside]) OVER (PARTITION BY name)
+                AND max_by(ends_inside[inside], stop) OVER (PARTITION BY name) = 0 AS sound""",
         )
     )
     refused = {f"{folder}/{name}" for (name,) in settled.where("NOT sound").select("name").distinct().collect()}
@@ -71,35 +80,61 @@ def split_records(
     return spans.repartition(tasks).mapInArrow(cut, "uri string, start long, record binary"), refused
 
 
-def examine(framed: bytes, ending: bytes) -> tuple[int, list[int | None], list[bool]]:
-    """For a range with two more bytes on each side: its marks, and in each case its first border and regularity."""
-    data = np.frombuffer(framed, np.uint8)
-    marks, feeds, returns = (np.flatnonzero(data[2:-2] == byte) + 2 for byte in (QUOTE, LINE_FEED, RETURN))
-    may_open = np.isin(data[marks - 1], (QUOTE, COMMA, LINE_FEED))
-    may_close = np.isin(data[marks + 1], (QUOTE, COMMA, ending[0]))
-    if len(ending) == 2:
-        odd_breaks = np.append(returns[data[returns + 1] != LINE_FEED], feeds[data[feeds - 1] != RETURN])
-    else:
-        odd_breaks = returns
+class QuotedCells:
+    """Where some bytes are quoted, given whether they begin ``inside`` a cell. ``closings`` follow a closing mark."""
+
+    def __init__(self, data: np.ndarray, inside: bool) -> None:
+        starts, stops = np.flatnonzero(np.diff(data == QUOTE, prepend=False, append=False)).reshape(-1, 2).T
+        may_open, odd = np.isin(data[starts - 1], (COMMA, LINE_FEED)) | (starts == 0), (stops - starts) % 2 == 1
+        flips = inside + odd.cumsum()
+        forgotten = np.maximum.accumulate(np.where(odd & ~may_open, flips, 0))
+        self._runs, self._inside = starts, np.append(inside, (flips - forgotten) % 2 == 1)
+        self.closings = stops[(self._inside[:-1] | may_open) & ~self._inside[1:]]
+
+    def cover(self, places: np.ndarray | int) -> np.ndarray:
+        """Whether each of the places, none of which holds a mark, lies in a quoted cell."""
+        return self._inside[np.searchsorted(self._runs, places)]
 
-    borders, regular = [], []
-    for inside in (0, 1):
-        ends, unquoted = (places[np.searchsorted(marks, places) % 2 == inside] for places in (feeds, odd_breaks))
-        borders.append(int(ends[0]) - 1 if len(ends) else None)
-        regular.append(bool(may_open[inside::2].all() and may_close[1 - inside :: 2].all() and not len(unquoted)))
-    return len(marks), borders, regular
+
+def examine(file: pa.NativeFile, start: int, stop: int, ending: bytes) -> Iterator[tuple[int, int | None, bool]]:
+    """For each case of a range: whether it ends inside a quoted cell, its first border, and its regularity.
+
+    A run of marks belongs whole to the range in which it begins.
+    """
+    own = file.read_at(stop - start + 1, start - 1) if start else b"\n" + file.read_at(stop, 0)
+    own = own.lstrip(b'"').rjust(len(own))
+    further = _marks_from(file, stop) if own.endswith(b'"') else 0
+    data = np.frombuffer(own + b'"' * (further % 2) + file.read_at(2, stop + further).ljust(2, b","), np.uint8)
+    feeds, returns = (np.flatnonzero(data[1:-2] == byte) + 1 for byte in (LINE_FEED, RETURN))
+    halves = np.append(returns[data[returns + 1] != LINE_FEED], feeds[data[feeds - 1] != RETURN])
+    for inside in (False, True):
+        cells = QuotedCells(data[:-2], inside)
+        ends = feeds[~cells.cover(feeds)]
+        tidy = cells.cover(halves).all() and np.isin(data[cells.closings], (COMMA, RETURN)).all()
+        border = start + int(ends[0]) if len(ends) else None
+        yield int(cells.cover(len(data) - 2)), border, len(ending) == 1 or bool(tidy)
+
+
+def _marks_from(file: pa.NativeFile, start: int) -> int:
+    """The length of the run of marks that goes on at a byte."""
+    for place in range(start, file.size(), PEEK_BYTES):
+        piece = file.read_at(PEEK_BYTES, place)
+        if rest := piece.lstrip(b'"'):
+            return place + len(piece) - len(rest) - start
+    return file.size() - start
 
 
 def _examined(
     system: fs.FileSystem, directory: str, ending: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for span in (row for batch in batches for row in batch.to_pylist()):
-        start, size, before = span["start"], span["stop"] - span["start"], min(span["start"], 2)
         with system.open_input_file(f"{directory}/{span['name']}") as file:
-            framed = b"\n" * (2 - before) + file.read_at(before + size + 2, start - before)
-        marks, borders, regular = examine(framed.ljust(size + 4, b","), ending)
-        placed = pa.array([[border and start + border for border in borders]], pa.list_(pa.int64()))
-        found = {"marks": [marks], "borders": placed, "regular": [regular]}
+            ends_inside, borders, regular = zip(*examine(file, span["start"], span["stop"], ending))
+        found = {
+            "ends_inside": pa.array([ends_inside], pa.list_(pa.int32())),
+            "borders": pa.array([borders], pa.list_(pa.int64())),
+            "regular": [regular],
+        }
         yield pa.record_batch({name: [value] for name, value in span.items()} | found)
 
 
@@ -110,8 +145,8 @@ def _records(
     for span in (row for batch in batches for row in batch.to_pylist()):
         with system.open_input_file(f"{directory}/{span['name']}") as file:
             data = np.frombuffer(file.read_at(span["stop"] - span["start"], span["start"]), np.uint8)
-        marks, feeds = (np.flatnonzero(data == byte) for byte in (QUOTE, LINE_FEED))
-        borders = feeds[np.searchsorted(marks, feeds) % 2 == 0] + 1
+        feeds = np.flatnonzero(data == LINE_FEED)
+        borders = feeds[~QuotedCells(data, inside=False).cover(feeds)] + 1
         cuts = np.column_stack([np.append(0, borders), np.append(borders - len(ending), len(data))])
         pieces = pa.Array.from_buffers(pa.large_binary(), cuts.size - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         filled = np.flatnonzero(cuts[:, 0] < cuts[:, 1])

@@ -3,15 +3,16 @@
 import csv
 import io
 import random
-from itertools import accumulate
+from itertools import accumulate, product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketloop.sources.csv_files import find_csv, read_csv, read_records
-from marketloop.sources.csv_ranges import examine, split_records
+from marketloop.sources.csv_ranges import PEEK_BYTES, examine, split_records
 from tests.support import rows
 
 LETTERS = 'ab,,""\\\r\n\n #é\t\0📦﻿'
@@ -28,11 +29,34 @@ def record(cells, ending):
 def test_a_range_finds_the_next_border_wherever_it_begins(cells, ending):
     records = [record(one, ending) for one in cells]
     data, borders = b"".join(records), list(accumulate(map(len, records)))
+    file = pa.BufferReader(data)
     for start in range(len(data)):
-        marks, found, regular = examine((b"\n\n" + data + b",,")[start:], ending.encode())
-        inside = data[:start].count(b'"') % 2
-        assert marks == data[start:].count(b'"') and regular[inside]
-        assert start + found[inside] == min(border for border in borders if border > start)
+        inside = next(examine(file, 0, start, ending.encode()))[0]
+        following = min(border for border in borders if border > start)
+        assert list(examine(file, start, len(data), ending.encode()))[inside] == (0, following, True)
+
+
+def plain_borders(text):
+    """Where the standard library's reader ends each record, but for one that the end of the text cuts off."""
+    lines = io.StringIO(f"{text}x", newline="")
+    return [lines.tell() for _ in csv.reader(lines)][:-1]
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=500)
+@given(st.text('a,"""\n', max_size=40), st.integers(1, 9))
+def test_ranges_hand_on_the_right_case_whatever_stray_marks_they_hold(text, size):
+    file, borders, inside = pa.BufferReader(text.encode()), plain_borders(text), 0
+    for start in range(0, len(text), size):
+        stop = min(start + size, len(text))
+        inside, found, _ = list(examine(file, start, stop, b"\n"))[inside]
+        assert found == min((border for border in borders if start < border <= stop), default=None)
+
+
+@pytest.mark.parametrize("marks", [3 * PEEK_BYTES, 3 * PEEK_BYTES + 1])
+def test_a_long_run_of_marks_counts_in_the_range_where_it_begins(marks):
+    file = pa.BufferReader(b"a," + b'"' * marks + b"\n")
+    assert [case[0] for case in examine(file, 0, 5, b"\n")] == [marks % 2, 1 - marks % 2]
+    assert [case[0] for case in examine(file, 5, 10, b"\n")] == [0, 1]
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
@@ -54,12 +78,24 @@ def test_a_large_file_gives_the_same_rows_in_the_same_order_from_many_tasks(spar
     assert per_task.where("count > 1").count() >= 4
 
 
-def test_a_file_whose_marks_or_line_endings_are_irregular_is_read_in_one_piece(spark, tmp_path):
-    flaws = {"sound": "", "inch": '5" disk,1\n', "after": '"a"b,1\n', "mixed": "a,1\r\n", "open": 'a,"1\n'}
-    sound = '"two\nlines",1\n' * 20
-    for name, flaw in flaws.items():
-        (tmp_path / f"{name}.csv").write_bytes(f"a,b\n{sound}{flaw}{sound * (name != 'open')}".encode())
+@pytest.mark.parametrize("ending, letters", [("\n", 'a," \r\n'), ("\r\n", 'a" ')])
+def test_stray_marks_do_not_keep_a_file_in_one_task(spark, tmp_path, ending, letters):
+    flaws = ("".join(flaw) for size in range(6) for flaw in product(letters, repeat=size))
+    lead = "" if ending == "\n" else "x"
+    lines = ["a,b,c", *(f'{lead}{flaw}{ending}5" disk,1{ending}"two\nlines"' for flaw in flaws)]
+    (tmp_path / "data.csv").write_bytes(data := ending.join(lines).encode())
+    folder, size = str(tmp_path), len(data) // 23
+    assert split_records(spark, find_csv(spark, folder), lines[0] + ending, size)[1] == set()
+    assert rows(read_records(spark, folder, split_bytes=size)) == rows(read_records(spark, folder))
+
+
+@pytest.mark.parametrize("ending, whole", [("\n", ["open"]), ("\r\n", ["open", "after", "mixed"])])
+def test_a_file_that_splitting_could_change_is_read_in_one_piece(spark, tmp_path, ending, whole):
+    flaws = {"sound": "", "inch": f'5" disk,1{ending}', "after": f'1,"a"b{ending}', "open": f'a,"1{ending}'}
+    sound = f'"two\nlines",1{ending}' * 20
+    for name, flaw in {**flaws, "mixed": "a,1\r\nb,2\n"}.items():
+        (tmp_path / f"{name}.csv").write_bytes(f"a,b{ending}{sound}{flaw}{sound * (name != 'open')}".encode())
     folder = str(tmp_path)
-    _, refused = split_records(spark, find_csv(spark, folder), "a,b\n", 250)
-    assert {path.rpartition("/")[2] for path in refused} == {f"{name}.csv" for name in flaws if name != "sound"}
+    _, refused = split_records(spark, find_csv(spark, folder), f"a,b{ending}", 250)
+    assert {path.rpartition("/")[2] for path in refused} == {f"{name}.csv" for name in whole}
     assert rows(read_records(spark, folder, split_bytes=250)) == rows(read_records(spark, folder))
