@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from marketloop.llm.arrays import sized_batches
 from marketloop.llm.secret_rules import STANDARD_RULES, SecretRule
-from marketloop.llm.steps import id_set, salted_join, stored, whole_text
+from marketloop.llm.steps import salted_join, stored, whole_text
+from marketloop.llm.wide_joins import sparse_join
 from marketloop.sources.store import Table
 
 FOUND = "array<struct<rule_version: string, start: int, end: int>>"
@@ -81,13 +82,13 @@ def _record(addressed: DataFrame, work: DataFrame, ledger: Table, rules: list[Se
     """Do the work that is due, append it to the ledger, and return the number of its blobs and pairs.
 
     Most rows are due for the same: everything in a first run, nothing in a later one, one rule after an edit. Only
-    the exceptions are joined to the texts, which so stay where they are while the exceptions are few.
+    the exceptions are joined to the texts, so a history that is known already is not shuffled for the new blobs' sake.
     """
     tallies = stored(work.groupBy("due").count())
     if tallies.where(F.col("due").contains("1")).isEmpty():
         return 0, 0
     usual = tallies.orderBy(F.desc("count"), "due").first()["due"]
-    marked = addressed.join(id_set(work.where(F.col("due") != usual)), ["blob", "holder"], "left")
+    marked = sparse_join(addressed, work.where(F.col("due") != usual), ["blob", "holder"])
     wanted = marked.fillna(usual, ["due"]).where(F.col("due").contains("1")).select("blob", "due", "text")
     scanned, seen = wanted.mapInArrow(partial(_scanned, rules), LEDGER).dropDuplicates(["blob"]), Observation()
     blobs = ledger.append(scanned.observe(seen, F.sum(F.size("rule_versions")).alias("pairs")))
