@@ -46,7 +46,8 @@ def fit_centroids(
 
     Centroids start as the vectors with the least SHA-256 of ``<seed>:<key>``, in that order; rows without a key come
     last, and rows with the same one go by their vectors. A round assigns every vector to its nearest centroid and
-    moves each centroid to the mean of its vectors, rounded down. One without vectors stays.
+    moves each centroid to the mean of its vectors, rounded down. One without vectors stays. Once a round moves none,
+    no later one would, so those are not run.
 
     A vector is left out if it is null, has another length, or holds a null or an entry too large for exact distances.
     Repeated rows each count. Fewer vectors than ``clusters`` give as many centroids, so no rows give none.
@@ -60,7 +61,9 @@ def fit_centroids(
     first = points.orderBy(draw.asc_nulls_last(), "vector").limit(clusters).toArrow()
     centroids = matrix_of(first["vector"].combine_chunks(), dimensions, np.int64)
     for _ in range(rounds if len(centroids) else 0):
-        centroids = _moved(points.select("vector"), centroids)
+        before, centroids = centroids, _moved(points.select("vector"), centroids)
+        if np.array_equal(before, centroids):
+            break
     return centroids
 
 

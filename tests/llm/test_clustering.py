@@ -54,6 +54,13 @@ def test_clusters_equal_those_of_plain_k_means(spark, reach):
         assert (members, inertia) == (len(distances), sum(distances) if sum(distances) < 2**63 else None)
 
 
+def test_no_more_rounds_are_run_once_the_centroids_have_settled(spark, monkeypatch):
+    listed, passes, move = list(enumerate([[0], [2], [4], [100], [102]])), [], clustering._moved
+    monkeypatch.setattr(clustering, "_moved", lambda *given: passes.append(1) or move(*given))
+    centroids = fit_centroids(table(spark, listed), "embedding", 1, clusters=2, rounds=50)
+    assert centroids.tolist() == centroids_by_hand(listed, 2, 50) and len(passes) <= 4
+
+
 def test_blocks_of_any_size_give_the_same_distances(monkeypatch):
     points, centroids = np.random.default_rng(2).integers(-9, 9, (2, 50, 6))
     monkeypatch.setattr(clustering, "DISTANCES_PER_BLOCK", 170)
