@@ -18,7 +18,7 @@ from marketloop.llm.minhash import near_duplicates
 from marketloop.llm.secret_rules import BASE_RULES
 from marketloop.llm.secret_scan import scan_secrets
 from marketloop.llm.sharding import assign_shards
-from marketloop.llm.steps import stored
+from marketloop.llm.steps import salted_join, stored
 from marketloop.llm.token_files import read_token_files, write_token_files
 from marketloop.llm.tokenizing import tokenizer_file
 from marketloop.llm.vectors import quantised
@@ -128,7 +128,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     payload = ["payload_bytes", "payload_digest"]
     responses = read.where("record_type = 'response'")
     targets = responses.selectExpr("record_id AS refers_to_id", "page_id AS refers_to", *payload)
-    revisits = read.where("record_type = 'revisit'").drop(*payload).join(targets, "refers_to_id", "left")
+    referring = read.where("record_type = 'revisit'").drop(*payload)
+    revisits = salted_join(referring, targets, "refers_to_id", F.xxhash64("position"))
     resolved = responses.unionByName(revisits, allowMissingColumns=True)
     return resolved.select("page_id", *payload, "record_type", "refers_to", F.col("position").alias("index_position"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloop.llm.steps import measured, salted_join, stored
+from marketloop.llm.wide_joins import balanced_join
 from marketloop.operators.ordering import number_within
 
 LOT_GROUPS = 4096
@@ -34,7 +35,7 @@ def assign_shards(docs: DataFrame, shards: int, *, lot_groups: int = LOT_GROUPS)
     """
     checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
     rows = stored(docs.select("doc_id", checksum, *_size_and_digest(docs)))
-    placed = _group_shards(rows, shards, lot_groups)
+    placed = _group_shards(rows, shards, lot_groups).drop("bytes")
     sharded = stored(salted_join(rows, placed, "digest", F.xxhash64("doc_id")).drop("digest"))
     numbered = number_within(sharded, "shard", ["doc_id", "text_crc32"], "place", "places")
     return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "place - 1 AS slot")
@@ -44,10 +45,12 @@ def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
     """Write the rows, with all their columns, as :func:`assign_shards` places them: to ``shard=N`` in a new folder.
 
     A shard is as many Parquet files as its size takes, in the order of the ids. A column ``shard`` is replaced.
+    The copies of a common text go through many tasks.
     """
     size, digest = _size_and_digest(docs)
     placed = _group_shards(docs.select(size, digest), shards, LOT_GROUPS)
-    sharded = docs.drop("shard").join(placed, digest == placed["digest"]).drop(placed["digest"])
+    packed = docs.drop("shard").select(F.struct("*").alias("row"), digest)
+    sharded = balanced_join(packed, placed, "digest", F.xxhash64("row.doc_id")).select("row.*", "shard")
     ranged = sharded.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id")
     ranged.write.partitionBy("shard").parquet(folder)
 
@@ -87,7 +90,7 @@ def _size_and_digest(docs: DataFrame) -> tuple[Column, Column]:
 def _group_shards(rows: DataFrame, shards: int, lot_groups: int) -> DataFrame:
     if shards < 1:
         raise ValueError("At least one shard is needed")
-    return _placed(rows.groupBy("digest").agg(F.sum("size").alias("bytes")), shards, lot_groups).drop("bytes")
+    return _placed(rows.groupBy("digest").agg(F.sum("size").alias("bytes")), shards, lot_groups)
 
 
 def _placed(groups: DataFrame, shards: int, lot_groups: int) -> DataFrame:

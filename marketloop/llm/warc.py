@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketloop.llm.arrays import each_row, sized_batches
 from marketloop.llm.capture_index import merge_runs, sort_keys, url_key
 from marketloop.llm.steps import id_set, stored, task_count, whole_text
+from marketloop.llm.wide_joins import balanced_join
 from marketloop.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -40,6 +41,9 @@ GZIP = 31
 CHUNK_BYTES = 4 << 20
 ARCHIVE_RECORDS = 100_000
 
+# About the bytes of a record's headers, which even an empty payload costs.
+RECORD_OVERHEAD = 500
+
 # Records that begin in the same stretch of an archive are fetched with one read.
 STRETCH_BYTES = 4 << 20
 READ_BYTES_PER_TASK = 128 << 20
@@ -79,7 +83,7 @@ def write_archives(
     Null html and a null URL count as empty. White space and characters beyond ASCII in URLs are percent-encoded.
     A page without an id is written, and can revisit but not be revisited. Rows that share an id each get a record,
     unless URL, time and html are equal too. Other columns are ignored, and no rows give no archives and an empty index.
-    A very long page is held whole in one task, beside its compressed copy.
+    A very long page is held whole in one task, beside its compressed copy. A common payload's pages go to many tasks.
     """
     spark = pages.sparkSession
     if files.exists(spark, f"{folder}/index"):
@@ -96,8 +100,10 @@ def write_archives(
     captures = _without_repeats(given).withColumns(derived)
     large = captures.where(F.octet_length("payload") >= min_revisit_bytes)
     original = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "captured_at", "url")))
-    contents = large.groupBy("content").agg(original.alias("original"), F.count("*").alias("copies"))
-    decided = captures.join(stored(contents.where("copies > 1").drop("copies")), "content", "left")
+    weight = F.sum(F.octet_length("payload").cast("long") + RECORD_OVERHEAD).alias("bytes")
+    contents = large.groupBy("content").agg(original.alias("original"), F.count("*").alias("copies"), weight)
+    repeated = contents.where("copies > 1").drop("copies")
+    decided = balanced_join(captures, repeated, "content", F.xxhash64("page_id", "captured_at", "url"))
     write = partial(_archived, *files.for_tasks(spark, f"{folder}/archives"), uuid.uuid4(), archive_bytes, level)
     runs = decided.mapInArrow(write, from_arrow_schema(CAPTURE).add("rank", "long"))
     merge_runs(runs).write.parquet(f"{folder}/index")

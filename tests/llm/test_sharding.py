@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from marketloop.llm import wide_joins
 from marketloop.llm.sharding import assign_shards, differencing, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import rows
@@ -91,7 +92,9 @@ def test_rows_with_repeated_or_missing_ids_each_get_a_slot(spark):
     assert placed == [(None, 0), (1, 1), (1, 2)]
 
 
-def test_written_shards_hold_the_assigned_rows(spark, tmp_path):
+@pytest.mark.parametrize("bytes_per_salt", [wide_joins.BYTES_PER_SALT, 5], ids=["light groups", "heavy groups"])
+def test_written_shards_hold_the_assigned_rows(spark, tmp_path, monkeypatch, bytes_per_salt):
+    monkeypatch.setattr(wide_joins, "BYTES_PER_SALT", bytes_per_salt)
     docs = documents(spark, 2 * ODD_TEXTS)
     write_shards(docs, str(tmp_path / "shards"), 3)
     written = spark.read.parquet(str(tmp_path / "shards"))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketloop.llm import warc
+from marketloop.llm import warc, wide_joins
 from marketloop.llm.capture_index import capture_histories, loser_tree_merge, merge_runs, url_key
 from marketloop.sources.datasets import small_frame
 from tests.llm.corpus import ODD_TEXTS, cluttered
@@ -61,6 +61,15 @@ def crawl(spark, tmp_path_factory):
     return pages, folder, warc.write_archives(table, str(folder), min_revisit_bytes=4, archive_bytes=4000)
 
 
+def test_the_pages_of_a_common_payload_are_written_by_many_tasks(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(wide_joins, "BYTES_PER_SALT", 2000)
+    pages = spark.range(900).selectExpr("id AS page_id", "string(id) AS url", "if(id % 3 = 0, NULL, url) AS html")
+    captures = rows(warc.write_archives(pages, str(tmp_path)), "page_id", "record_type", "archive")
+    assert [key for key, kind, _ in captures if kind == "revisit"] == list(range(3, 900, 3))
+    assert len(captures) == 900 and max(Counter(archive for *_, archive in captures).values()) < 180
+
+
 def test_records_come_back_with_each_payload_stored_once(crawl):
     pages, folder, index = crawl
     read = warc.read_records(index, str(folder))
