@@ -32,6 +32,7 @@ DISPLAY_ORDER = {
     "sales_summary": "purchase_date order_status",
     "monthly_sales": "month category order_status",
     "monthly_sales_by_region": "month category region",
+    "revenue_bridge": "-period -total_revenue category",
     "product_revenue": "-total_revenue product_id",
     "top_products": "revenue_rank",
     "category_top_products": "category category_rank",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloop.operators import sales, sellers
+from marketloop.operators import bridge, sales, sellers
 from marketloop.queries.corpus import TRANSLATE_CATEGORIES_SQL
 from marketloop.queries.delivery import DELIVERY_FACTS_SQL
 from marketloop.queries.inputs import Inputs
@@ -46,6 +46,12 @@ def monthly_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales_by_region(**{name: inputs[name] for name in star})
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue since a year earlier, split into new and lost products, volume, mix, price."""
+    inputs = Inputs(spark, data_dir)
+    return bridge.revenue_bridge(inputs.orders(), inputs.valid_items(), inputs.categories())
+
+
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and mean price of every product sold, without the cost of ranking them."""
     return sales.product_revenue(Inputs(spark, data_dir).items())
@@ -115,6 +121,30 @@ LEFT JOIN part ON l_partkey = p_partkey LEFT JOIN customer ON o_custkey = c_cust
 LEFT JOIN nation ON c_nationkey = n_nationkey LEFT JOIN region ON n_regionkey = r_regionkey
 GROUP BY 1, 2, 3"""
 
+REVENUE_BRIDGE_SQL = f"""
+WITH sold AS MATERIALIZED (
+         SELECT product_id, date_trunc('month', purchase_date) AS month, (100 * price::DECIMAL(18, 2))::BIGINT AS cents
+         FROM ({SOLD_UNITS_SQL})),
+     sides AS (SELECT *, true AS later FROM sold
+               UNION ALL SELECT product_id, month + INTERVAL 1 YEAR, cents, false FROM sold),
+     dated AS (SELECT *, unnest([strftime(month, '%Y-%m'), strftime(month, '%Y')]) AS period FROM sides
+               WHERE month IN (SELECT month FROM sides GROUP BY month HAVING count(DISTINCT later) = 2)),
+     products AS (
+         SELECT period, product_id, count(*) FILTER (later) AS units, count(*) FILTER (NOT later) AS old_units,
+                sum(if(later, cents, 0)) AS became, sum(if(later, 0, cents)) AS was, units * old_units > 0 AS steady
+         FROM dated GROUP BY 1, 2),
+     sums AS (
+         SELECT period, coalesce(category, 'unknown') AS category, sum(was) AS earlier, sum(became) AS total,
+                sum(if(steady, was, 0)) AS kept, sum(if(steady, became, 0)) AS kept_now,
+                coalesce(sum(units) FILTER (steady) * kept // sum(old_units) FILTER (steady), 0) AS at_old_mix,
+                coalesce(sum(units * was // nullif(old_units, 0)), 0) AS at_old_prices
+         FROM products LEFT JOIN ({TRANSLATE_CATEGORIES_SQL}) USING (product_id) GROUP BY 1, 2)
+SELECT period, category, earlier / 100 AS earlier_revenue, (total - kept_now) / 100 AS new_products,
+       (kept - earlier) / 100 AS lost_products, (at_old_mix - kept) / 100 AS volume_effect,
+       (at_old_prices - at_old_mix) / 100 AS mix_effect, (kept_now - at_old_prices) / 100 AS price_effect,
+       total / 100 AS total_revenue
+FROM sums"""
+
 PRODUCT_REVENUE_SQL = f"""
 SELECT product_id, count(*) AS times_sold, sum(price)::DOUBLE AS total_revenue, total_revenue / times_sold AS avg_price
 FROM ({LOAD_ORDER_ITEMS_SQL}) GROUP BY product_id"""
