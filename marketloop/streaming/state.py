@@ -8,7 +8,7 @@ from there.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -30,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
+CLAIMS = "target string, claim string"
+
 
 def start_stateful(
     stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame, int], object], every: str | None
@@ -50,16 +52,29 @@ def start_stateful(
 
 @dataclass(frozen=True)
 class Insert:
-    """A table that takes each ``key`` once. ``rows`` makes one row per key of the records that are ``wanted`` there."""
+    """A table that takes each ``key`` once. ``rows`` makes one row per key of the records that are ``wanted`` there.
+
+    The state cannot unlearn a key. Once the table has lost some, its keys are therefore held in a new ``generation``.
+    """
 
     table: str
     key: str
     wanted: Column
     rows: Callable[[DataFrame], DataFrame]
+    generation: int = 0
+
+    @property
+    def target(self) -> str:
+        """The name under which the state holds this generation of the table's keys."""
+        return f"{self.table}/{self.generation}" if self.generation else self.table
 
     def claims(self, rows: DataFrame) -> DataFrame:
-        """The rows' keys in the form in which the state holds those of all tables."""
-        return rows.select(F.lit(self.table).alias("target"), F.col(self.key).cast("string").alias("claim"))
+        """The rows' keys in the form in which the state holds those of all tables.
+
+        Both columns are made nullable, as else the state's schema would depend on which sources a batch has read.
+        """
+        claim = F.struct(F.lit(self.target).alias("target"), F.col(self.key).cast("string").alias("claim"))
+        return rows.select(F.inline_outer(F.array(claim)))
 
 
 class _Progress(NamedTuple):
@@ -71,40 +86,65 @@ class _Progress(NamedTuple):
     version: int = 0
     batch: int = -1
     unsure_until: int = -1
+    generation: int = 0
 
 
 def start_inserts(
     records: DataFrame, store: Store, job: str, inserts: Sequence[Insert], every: str | None
 ) -> StreamingQuery:
-    """Append to each table the rows of the keys that it has never had, without reading it.
+    """Append to each table the rows of the keys that it lacks, without reading it.
 
     The state only tells which keys are new. The records themselves pass beside it, so ``rows`` sees all those of a new
     key and can choose among them. Each table notes its last batch as it takes it, so a replay adds nothing.
 
     If another job has written to a table since the stream last ran, its keys are read once and fed into the state.
-    A key that such a job removes stays known.
+    A key that such a job has removed is inserted when it comes again.
     """
-    known_keys, next_batch = f"{progress_folder(store, job)}-known-keys", _next_batch(store, job)
+    known_keys = f"{progress_folder(store, job)}-known-keys"
     files.make_folder(store.spark, known_keys)
     for insert in inserts:
         if not (table := store[insert.table]).exists():
             table.create(insert.rows(records).schema)
-        if not next_batch or _progress(table, job).version != table.version().number:
-            if table.row_count():
-                insert.claims(table.read()).write.mode("append").parquet(known_keys)
-            table.annotate({job: _Progress(table.version().number + 1, unsure_until=next_batch)})
+    inserts = [_caught_up(insert, store, job, known_keys) for insert in inserts]
 
     def take(batch: DataFrame, batch_no: int) -> None:
         side_by_side(store.spark, lambda insert: _take(store[insert.table], job, insert, batch, batch_no), inserts)
 
-    stored = store.spark.readStream.schema("target string, claim string").parquet(files.literal_pattern(known_keys))
+    stored = store.spark.readStream.schema(CLAIMS).parquet(files.literal_pattern(known_keys))
     claims = reduce(DataFrame.union, (insert.claims(records.where(insert.wanted)) for insert in inserts), stored)
     both = records.select(F.struct("*").alias("record")).unionByName(claims.dropDuplicates(), allowMissingColumns=True)
     return start_stateful(both, store, job, take, every)
 
 
+def _caught_up(insert: Insert, store: Store, job: str, known_keys: str) -> Insert:
+    """The insert in its present generation. If its table has changed meanwhile, its keys go into ``known_keys``."""
+    table, next_batch = store[insert.table], _next_batch(store, job)
+    progress, version = _progress(table, job), table.version().number
+    if next_batch and progress.version == version:
+        return replace(insert, generation=progress.generation)
+    if next_batch or files.matching(store.spark, f"{files.literal_pattern(known_keys)}/part-*"):
+        claimed = _all_claims(store, job, known_keys).where(F.substring_index("target", "/", 1) == insert.table)
+        (latest,) = claimed.selectExpr("nvl(max(try_cast(split_part(target, '/', 2) AS long)), 0)").first()
+        insert = replace(insert, generation=latest)
+        lost = claimed.where(F.col("target") == insert.target).join(insert.claims(table.read()), "claim", "left_anti")
+        insert = insert if lost.isEmpty() else replace(insert, generation=latest + 1)
+    if table.row_count():
+        insert.claims(table.read()).write.mode("append").parquet(known_keys)
+    table.annotate({job: _Progress(version + 1, unsure_until=next_batch, generation=insert.generation)})
+    return insert
+
+
+def _all_claims(store: Store, job: str, known_keys: str) -> DataFrame:
+    """The keys that the state held after its last finished batch, and those that are on their way into it."""
+    spark, checkpoint = store.spark, progress_folder(store, job)
+    fed = spark.read.schema(CLAIMS).parquet(files.literal_pattern(known_keys))
+    if not files.matching(spark, f"{files.literal_pattern(checkpoint)}/commits/[0-9]*"):
+        return fed
+    return fed.unionByName(spark.read.format("statestore").load(checkpoint).select("key.*"))
+
+
 def _take(table: Table, job: str, insert: Insert, batch: DataFrame, batch_no: int) -> None:
-    progress, claims = _progress(table, job), batch.where(F.col("target") == insert.table).select("claim")
+    progress, claims = _progress(table, job), batch.where(F.col("target") == insert.target).select("claim")
     if progress.batch >= batch_no or claims.isEmpty():
         return
     records = batch.where("target IS NULL").select("record.*").where(insert.wanted)

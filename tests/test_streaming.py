@@ -17,7 +17,7 @@ from marketloop.plans.indexing import StoredIndex, bucket_documents
 from marketloop.plans.marts import refresh_sales_summary, running_sales_summary
 from marketloop.sources.store import Store, Table
 from marketloop.streaming import agents, orders, search, signals
-from marketloop.streaming.runner import read_stream
+from marketloop.streaming.runner import progress_folder, read_stream
 from tests import records
 from tests.support import column, rows, table, utc
 
@@ -119,6 +119,27 @@ def test_orders_that_another_job_has_stored_count_as_inserted(spark, store, feed
     assert rows(store["orders"].read(), "order_id", "order_status") == list(zip("abcdef", statuses))
 
 
+def test_an_order_that_a_reload_has_removed_is_inserted_when_it_comes_again(spark, store, feed, run):
+    incoming = feed("raw_orders")
+
+    def placed(status, *ids):
+        return records.raw_orders(spark, *({"order_id": key, "order_status": status} for key in ids))
+
+    def deliver(*batches):
+        stream = incoming.send(*batches)
+        run(lambda: orders.load_orders(stream, store))
+        return spark.read.format("statestore").load(progress_folder(store, orders.ORDER_INSERTS)).count()
+
+    assert deliver(placed("first", "a", "b")) == 2
+    store["orders"].replace(loading.load_orders(placed("reloaded", "a", "b", "c")))
+    assert deliver(placed("ignored", "a")) == 3
+
+    store["orders"].replace(loading.load_orders(placed("kept", "c")))
+    deliver(placed("ignored", "c"), placed("back", "a", "c"))
+    deliver(placed("later", "a", "b", "c"))
+    assert rows(store["orders"].read(), "order_id", "order_status") == [("a", "back"), ("b", "later"), ("c", "kept")]
+
+
 def test_a_batch_reads_no_more_after_ten_times_the_history(spark, store, feed, monkeypatch):
     arriving, reads, read = feed("raw_orders"), [], Table.read
     monkeypatch.setattr(Table, "read", lambda table, *parts: reads.append(table.folder) or read(table, *parts))
