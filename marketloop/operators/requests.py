@@ -132,6 +132,7 @@ REWORDINGS = {
     "(?:sells?|sold) (most|least) often": "units $1",
     "(?:sells?|sold) (?:the )?(most|least|fewest) (?:units|items)": "units $1",
     "how much freight": "total freight",
+    f"how much{WERE}(?: the| our)? payments": "payment value",
     **{f"(?:the )?{ordinal} quarter(?: of)?": f"q{number}" for number, ordinal in enumerate(ORDINALS, 1)},
     r"(\d{4}) (q[1-4])(?! \d{4})": "$2 $1",
     rf"(?:largest|highest)((?: \w+){{0,2}}) {FALL}|{FALL} (?:the )?most": "growth lowest$1",
@@ -145,7 +146,8 @@ PERIOD = rf"(?:({PART_OF_YEAR}) )?(?!0000)(\d{{4}})\b"
 TWO_PERIODS = rf"\b(?:(?:in|of|for) )?{PERIOD} (?:and|with|versus|vs) (?:in )?{PERIOD}"
 
 # This is all the time from one period to another, unless the question is about the change between the two.
-STRETCH = rf"\b(?:from(?= \S+(?: \S+)? to )|between) {PERIOD} (?:to|and) {PERIOD}"
+LIKELY_PERIOD = rf"(?=(?:{PART_OF_YEAR}) |19|20){PERIOD}"
+STRETCH = rf"\b(?:from(?= \S+(?: \S+)? to )|between) {LIKELY_PERIOD} (?:to|and) {LIKELY_PERIOD}"
 
 # Without a preposition, a number is taken for a year only if it looks like one and is no count, bound or name.
 BEFORE_NUMBERS = "which|top|bottom|the|over|with|have|has|had|(?:of|for) (?:product|seller)"
@@ -153,16 +155,23 @@ BARE_YEAR = rf"(?<!(?:{BEFORE_NUMBERS}) )(?=(?:{PART_OF_YEAR}) |(?:19|20)\d\d\b(
 NAMED_PERIOD = rf"\b(?:(?:in|of|for|during) |{BARE_YEAR}){PERIOD}"
 
 # Known words that ask for something else: the size of single records, or members with a given figure.
-MISLEADING = (
-    rf"\b(?:(?:largest|smallest|best|worst|top|bottom|leading)(?: \d+)?(?: (?:{STATUS}))?"
-    r" (?:orders|payments|items|units|questions)|(?:highest|lowest) payments|an? \w+(?: \w+)? of \d+)\b"
-)
+FOREMOST = "(?:largest|smallest|best|worst|top|bottom|leading)"
+MISLEADING = "|".join([
+    rf"\b{FOREMOST}(?: \d+)?(?: (?:{STATUS}))? (?:orders|payments|items|units|questions)\b",
+    r"\b(?:(?:highest|lowest) payments|(?:best|worst) prices?)\b",
+    r"\ban? \w+(?: \w+)? of \d",
+    r"\b(?:with|have|has|had) \w+(?: \w+)? (?:between|from) \d",
+])
+
+# The members meant here lead by their usual measure. Ranking by one measure and reporting another is not served.
+OF_LEADERS = rf"\b(?:of|for|do|does|did) (?:the |our )?(?:\d+ )?{FOREMOST}\b"
 
 # A ranking whose members are named in the singular has one place.
 MEMBER = f"{'|'.join(TIME_UNITS)}|seller|product(?! categories)|category|payment (?:method|type)|agent"
 SINGULAR = rf"\b(?:which|what|best|worst|top) (?:{MEMBER})\b"
 THRESHOLD = r"\b(?:uses? )?(?:more than|over|above) (\d+)(?= install?ments)"
 TREND = r"\b(?:trends?|changed?|rising|falling|growing|over time)\b"
+CONTRAST = r"\b(?:changed?|growth|versus|vs)\b"
 FILLERS = """
     a an are breakdown by did do does each for give had has have how in is list me much of our over per please s
     share shares show tell the there was we were what which with
@@ -219,7 +228,7 @@ def with_requests(questions: DataFrame, categories: DataFrame) -> DataFrame:
     rest = F.array_join(tokens(meant), " ")
     for phrase, meaning in {**REWORDINGS, f"compare(?=.*{TWO_PERIODS})": "change"}.items():
         rest = F.regexp_replace(rest, rf"\b(?:{phrase})\b", meaning)
-    marks = {"single": SINGULAR, "misleading": MISLEADING, "contrasts": r"\b(?:changed?|growth|versus|vs)\b"}
+    marks = {"single": SINGULAR, "misleading": MISLEADING, "of_leaders": OF_LEADERS, "contrasts": CONTRAST}
     asked = named.withColumns({"rest": rest, "subject": subject})
     asked = asked.withColumns({name: F.col("rest").rlike(pattern) for name, pattern in marks.items()})
 
@@ -331,7 +340,8 @@ def _interpreted(asked: DataFrame) -> DataFrame:
         & (F.col("shape").isin("series", "newest") | (F.col("later") != "") | ~F.col("rest").rlike(TREND))
         & ((F.col("shape") != "total") | ~F.col("rest").rlike(r"\b(shares?|which|breakdown)\b"))
         & ((F.col("subject") == "") | by_category)
-        & (~F.col("as_share") | adds_up)
+        & (~F.col("as_share") | (adds_up & F.expr(f"subject = '' OR dimension NOT IN {TIME_UNITS}")))
+        & (~F.col("of_leaders") | F.col("measure").eqNullSafe(usual[F.col("dimension")]))
         & F.expr("shape <> '' AND periods <= 1 AND NOT misleading")
         & F.expr("if(of_status = '', measure <> 'status_rate', measure <> 'questions')")
     )

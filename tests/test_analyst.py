@@ -75,6 +75,8 @@ EXPECTED = {
     "Share of revenue by seller in 2024": {"s2": 70, "s1": 30},
     "Share of orders by status": {"delivered": 60, "canceled": 40},
     "How much freight did we have for desk lighting in 2024?": {"all": 9},
+    "How much were the payments?": {"all": 44},
+    "What is the revenue of the top 2 sellers?": {"s2": 70, "s1": 30},
     "How many orders were delivered on time?": {"all": 2},
     "Which 2 sellers have the most on-time deliveries?": {"s1": 1, "s2": 1},
     "Which seller sells the most units?": {"s1": 3},
@@ -136,6 +138,12 @@ UNANSWERED = {
     "Which payment method has the highest payments?": "not_understood",
     "What are the 3 smallest payments by month?": "not_understood",
     "Sellers with over 2000 orders": "not_understood",
+    "Sellers with orders between 2000 and 2050": "not_understood",
+    "Seller revenue from 1500 to 2500": "not_understood",
+    "Which product has the best price?": "not_understood",
+    "What is the delivery time of the top 3 sellers?": "not_understood",
+    "How many orders did the top seller have?": "not_understood",
+    "Share of revenue for desk lighting by year": "not_understood",
     "Which sellers have 2024 orders?": "not_understood",
     "Which products have a price of 2024?": "not_understood",
     "What is the revenue of product 2024?": "not_understood",
