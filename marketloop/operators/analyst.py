@@ -215,7 +215,7 @@ def _last_day(start: str, unit: str) -> str:
 
 
 def _bounded(scopes: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
-    """Each scope with the days ``since`` and ``until`` which it runs, and whether it is ``cut_short`` by the records."""
+    """Each scope with its days, ``since`` and ``until``, and whether it is ``cut_short`` by the records."""
     spans = [
         sources[name].selectExpr(f"{name == 'insights'} AS of_agents", "min(day) AS first_day", "max(day) AS last_day")
         for name in ("orders", "insights")
