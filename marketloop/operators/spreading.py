@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from marketloop.sources import files
@@ -25,3 +27,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
         return rows
     size = sum(files.size(spark, uri) for uri in inputs)
     return rows.repartition(cores, key) if TINY_INPUT < size < cores * AMPLE_INPUT_PER_CORE else rows
+
+
+def portioned(rows: DataFrame, key: str, portions: float) -> DataFrame:
+    """Partition rows by ``key`` if they are several ``portions``, each as much as one task should hold in memory."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(portions), cores), key) if portions > 1 else rows

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketloop.operators import corpus
 from marketloop.operators.postings import SearchIndex, term_counts, term_places
-from marketloop.operators.spreading import spread
+from marketloop.operators.spreading import portioned, spread
 from marketloop.plans import freshness
 from marketloop.sources.bucketed import ROWS_PER_BUCKET, Buckets
 from marketloop.sources.csv_files import read_records
@@ -21,6 +21,13 @@ from marketloop.sources.totals import catch_up
 CORPUS = "corpus"
 FILE_DOCUMENTS = "file_documents"
 
+# A task sorts the postings of about this much text, or this many stored ones. Spark would size the tasks by compressed
+# bytes, and postings take a hundred times those in memory.
+TEXT_BYTES_PER_TASK, POSTINGS_PER_TASK = 8 << 20, 1_000_000
+
+# The ids of an upload are broadcast up to this many, and the stored postings stay where they are.
+MAX_BROADCAST_IDS = 250_000
+
 
 def corpus_table(store: Store, name: str = CORPUS) -> KeyedTable:
     """A stored set of documents, in which a later upload replaces a document of the same id."""
@@ -88,7 +95,8 @@ class StoredIndex:
 
     def rebuild(self, documents: DataFrame) -> SearchIndex:
         """Index exactly these documents, dropping the history of earlier uploads."""
-        self.ledger.replace(self._entries(documents, self.positions).sortWithinPartitions("term"))
+        entries = self._entries(documents, _extent(documents).text_bytes, self.positions)
+        self.ledger.replace(entries.sortWithinPartitions("term"))
         return self._summed()
 
     def refresh(self) -> SearchIndex:
@@ -101,8 +109,13 @@ class StoredIndex:
         """Index new and edited documents, which must have distinct ids."""
         if not self.ledger.exists():
             return self.rebuild(documents)
-        withdrawn = self._live().join(documents.select("id"), "id", "left_semi").withColumn("sign", F.lit(-1))
-        self.ledger.append(self._entries(documents).unionByName(withdrawn).sortWithinPartitions("term"))
+        (count, text_bytes), live, ids = _extent(documents), self._live(), documents.select("id")
+        if count <= MAX_BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        else:
+            live = portioned(live, "id", self.ledger.row_count() / POSTINGS_PER_TASK)
+        withdrawn = live.join(ids, "id", "left_semi").withColumn("sign", F.lit(-1))
+        self.ledger.append(self._entries(documents, text_bytes).unionByName(withdrawn).sortWithinPartitions("term"))
         return self._summed()
 
     def open(self) -> SearchIndex:
@@ -112,9 +125,10 @@ class StoredIndex:
         vocabulary = self.vocabulary.read().where("term IS NOT NULL")
         return SearchIndex(postings, vocabulary, document_count, mean_length, sorted_by_term=True)
 
-    def _entries(self, documents: DataFrame, positions: bool = False) -> DataFrame:
+    def _entries(self, documents: DataFrame, text_bytes: int, positions: bool = False) -> DataFrame:
         positions = positions or (self.ledger.exists() and "places" in self.ledger.read([]).columns)
-        postings = (term_places if positions else term_counts)(spread(documents, "id"))
+        dealt = portioned(spread(documents, "id"), "id", text_bytes / TEXT_BYTES_PER_TASK)
+        postings = (term_places if positions else term_counts)(dealt)
         entries = postings.unionByName(documents.select("id"), allowMissingColumns=True)
         return entries.selectExpr("*", f"{self.ledger.version().number + 1}L AS upload_no", "1 AS sign")
 
@@ -137,3 +151,8 @@ class StoredIndex:
         )
         self.statistics.replace(figures)
         return self.open()
+
+
+def _extent(documents: DataFrame) -> Row:
+    text_bytes = "nvl(sum(octet_length(concat_ws(' ', title, content))), 0) AS text_bytes"
+    return documents.selectExpr("count(*) AS documents", text_bytes).first()

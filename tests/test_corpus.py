@@ -1,6 +1,7 @@
 """Rendering, storing and indexing search documents."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloop.operators import corpus
 from marketloop.operators.corpus import DocumentFilter
@@ -108,3 +109,15 @@ def test_an_updated_index_equals_a_fresh_one_after_stops_and_repeats(spark, stor
         index.upload(records.documents(spark, upload))
     index.upload(records.documents(spark, upload))
     assert contents(StoredIndex(store).open()) == contents(SearchIndex.of(records.documents(spark, first | upload)))
+
+
+def test_a_task_sorts_only_its_portion_of_the_postings(spark, store, monkeypatch):
+    for name, size in {"TEXT_BYTES_PER_TASK": 1000, "POSTINGS_PER_TASK": 300, "MAX_BROADCAST_IDS": 0}.items():
+        monkeypatch.setattr(f"marketloop.plans.indexing.{name}", size)
+    first, upload = ({str(n): f"{word} lamp n{n}" for n in range(2000)} for word in ("old", "new"))
+    index = StoredIndex(store)
+    for texts in (first, upload):
+        index.upload(records.documents(spark, texts).coalesce(1))
+    postings = index.ledger.read().where("term IS NOT NULL").withColumn("file", F.input_file_name())
+    assert max(column(postings.groupBy("file").count(), "count")) < 1000
+    assert contents(index.open()) == contents(SearchIndex.of(records.documents(spark, upload)))
