@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +22,25 @@ HEADING_LINE = r"(?md)^# .*"
 # What tells one state of a file from another without reading it.
 FILE_STATE = ("metadata_storage_path", "file_bytes", "modified_at")
 
+LISTING = "path string, size long, millis long"
+
+# A mounted folder is listed by up to this many tasks. Each passes over all names, and looks up only its share of them.
+MAX_LISTING_TASKS = 32
+
+# Tasks hand on this many entries of a listing, or about this many bytes of content, at a time.
+BATCH_FILES, BATCH_BYTES = 10_000, 4 << 20
+
+# Spark's reader makes a split of as few as 32 small files, and every task reports back. A task takes this many splits.
+SPLITS_PER_TASK = 64
+
 
 def list_markdown(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``id`` and ``FILE_STATE`` of every non-empty ``*.md`` file. No file is opened."""
+    """The ``file_name``, ``id`` and ``FILE_STATE`` of every non-empty ``*.md`` file. No file is opened.
+
+    Tasks list a folder of a mounted file system. Any other is listed by Spark, which holds the listing in its driver.
+    """
+    if _is_mounted(spark, folder):
+        return _identified(_listed_by_tasks(spark, folder))
     return _visible(spark, folder).drop("content").unionByName(_identified(_hidden(spark, folder)))
 
 
@@ -30,6 +50,8 @@ def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
     The id comes from the file name, so it stays the same when the folder is read again or moved. The
     documents also have the fields of the shop corpus, so they can be filtered and put into prompts alike.
     """
+    if _is_mounted(spark, folder):
+        return read_listed(list_markdown(spark, folder).repartition(spark.sparkContext.defaultParallelism), folder)
     documents, hidden = _documents(_visible(spark, folder)), _hidden(spark, folder)
     if hidden.isEmpty():
         return documents
@@ -42,24 +64,59 @@ def read_listed(listed: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, contents, size = [], [], 0
             for row, name in enumerate(batch["file_name"].to_pylist()):
                 entry = system.get_file_info(f"{directory}/{name}")
                 if entry.is_file and entry.size:
                     with system.open_input_file(entry.path) as source:
-                        yield batch[row : row + 1].append_column("content", pa.array([source.read()]))
+                        contents.append(source.read())
+                    rows.append(row)
+                    size += entry.size
+                if rows and (size >= BATCH_BYTES or row == len(batch) - 1):
+                    yield batch.take(rows).append_column("content", pa.array(contents))
+                    rows, contents, size = [], [], 0
 
     return _documents(listed.mapInArrow(read, listed.withColumn("content", F.lit(None).cast("binary")).schema))
 
 
+def _is_mounted(spark: SparkSession, folder: str) -> bool:
+    scheme, _, path = files.qualified(spark, folder).partition(":")
+    return scheme == "file" and os.path.isdir(path)
+
+
+def _listed_by_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    location, tasks = files.qualified(spark, folder), min(spark.sparkContext.defaultParallelism, MAX_LISTING_TASKS)
+
+    def states(share: int) -> Iterator[dict]:
+        with os.scandir(location.removeprefix("file:").encode()) as entries:
+            for entry in entries:
+                if zlib.crc32(entry.name) % tasks == share and entry.name.endswith(b".md") and entry.is_file():
+                    with suppress(FileNotFoundError):
+                        state, path = entry.stat(), f"file:{entry.path.decode(errors='replace')}"
+                        yield {"path": path, "size": state.st_size, "millis": state.st_mtime_ns // 1_000_000}
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (state for batch in batches for share in batch["id"].to_pylist() for state in states(share))
+        while some := list(islice(found, BATCH_FILES)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    return _file_states(spark.range(0, tasks, 1, tasks).mapInArrow(listed, LISTING))
+
+
 def _visible(spark: SparkSession, folder: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(files.literal_pattern(folder))
-    return _identified(found.select("path", "length", "modificationTime", "content").toDF(*FILE_STATE, "content"))
+    tasks = max(spark.sparkContext.defaultParallelism, found.rdd.getNumPartitions() // SPLITS_PER_TASK)
+    states = found.select("path", "length", "modificationTime", "content").toDF(*FILE_STATE, "content")
+    return _identified(states.coalesce(tasks))
 
 
 def _hidden(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's readers skip names that start with an underscore or a dot, such as ``_index.md``, so tasks read those."""
     found = files.statuses(spark, f"{files.literal_pattern(folder)}/[_.]*.md")
-    listed = small_frame(spark, found, "path string, size long, millis long")
+    return _file_states(small_frame(spark, found, LISTING))
+
+
+def _file_states(listed: DataFrame) -> DataFrame:
     return listed.select("path", "size", F.timestamp_millis("millis")).toDF(*FILE_STATE)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from marketloop.plans import document_folder
 from marketloop.plans.indexing import FILE_DOCUMENTS, corpus_table, index_markdown
-from marketloop.sources.markdown import read_markdown
+from marketloop.sources.markdown import list_markdown, read_markdown
 from tests.support import Stopped, rows
 
 
@@ -74,3 +74,20 @@ def test_an_empty_folder_gives_an_empty_table_and_a_missing_one_removes_nothing(
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         refresh(store, tmp_path / "unmounted")
     assert len(stored(store)) == 7
+
+
+@pytest.mark.parametrize("scan", [list_markdown, read_markdown])
+def test_many_small_files_do_not_make_many_tasks(spark, tmp_path, scan):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        (tmp_path / f"{number}.md").write_text("note")
+    found = scan(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() <= cores
+    assert rows(found, "file_name") == sorted((f"{number}.md",) for number in range(100 * cores))
+
+
+@pytest.mark.parametrize("scan", [list_markdown, read_markdown])
+def test_tasks_find_the_same_files_and_states_as_sparks_reader(spark, folder, monkeypatch, scan):
+    by_tasks = rows(scan(spark, str(folder)))
+    monkeypatch.setattr("marketloop.sources.markdown._is_mounted", lambda *_: False)
+    assert len(by_tasks) == 7 and by_tasks == rows(scan(spark, str(folder)))
