@@ -14,7 +14,7 @@ from marketloop.operators.logs import OLDEST_FIRST, SYNCED_COLUMNS
 from marketloop.operators.ordering import number_rows
 from marketloop.session import side_by_side
 from marketloop.sources import files
-from marketloop.sources.csv_files import read_typed, write_csv
+from marketloop.sources.csv_files import read_compressed, read_typed, write_csv
 from marketloop.sources.datasets import small_frame
 from marketloop.sources.outbox import Outbox, insight_log
 from marketloop.sources.scratch import scratch_folder
@@ -58,15 +58,17 @@ def sync_tables(
     The order tables replace their copies, while pending insights are appended and then flagged. The status
     is ``success``, ``empty`` (nothing to copy, so the copy is left alone), ``skipped`` (not a table that is
     synced) or ``error``. A table that fails does not hold up the others.
+
+    Exports in an ``export_folder`` are plain files. Without one they are not kept, and are compressed.
     """
-    spark = source.spark
+    spark, compressed = source.spark, not export_folder
     export_folder = export_folder or scratch_folder(spark, "exports")
 
     def sync(name: str) -> tuple:
         if name not in SYNCED_TABLES:
             return name, "skipped", 0, 0
         try:
-            copied = _copy(source, target[name], name, files.new_folder(export_folder, name))
+            copied = _copy(source, target[name], name, files.new_folder(export_folder, name), compressed)
             status = "success" if copied else "empty"
         except Exception:
             logger.exception("Could not sync %s", name)
@@ -76,12 +78,12 @@ def sync_tables(
     return small_frame(spark, side_by_side(spark, sync, dict.fromkeys(tables or SYNCED_TABLES)), SYNC_REPORT)
 
 
-def _copy(source: Store, copy: Table, name: str, export: str) -> int:
+def _copy(source: Store, copy: Table, name: str, export: str, compressed: bool) -> int:
     log = insight_log(source)
     rows = log.pending().select(*SYNCED_COLUMNS) if name == INSIGHTS else source[name].read().drop(*SURROGATE_COLUMNS)
-    if not write_csv(rows, export):
+    if not write_csv(rows, export, compressed=compressed):
         return 0
-    exported = read_typed(source.spark, export, rows.schema)
+    exported = (read_compressed if compressed else read_typed)(source.spark, export, rows.schema)
     return deliver(log, exported, copy) if name == INSIGHTS else copy.replace(exported)
 
 

@@ -35,11 +35,19 @@ FEW_FILES = 256
 
 SPLIT_BYTES = 32 << 20
 
+# A compressed file is read by one task, so its length is limited.
+COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 1_000_000}
 
-def write_csv(rows: DataFrame, folder: str, null_text: str = "", time_format: str = EXACT_TIME_FORMAT) -> int:
-    """Write rows to a new folder, a header in each file and times in UTC, and return their number."""
-    written = Observation()
-    writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**DIALECT, timeZone="UTC")
+
+def write_csv(
+    rows: DataFrame, folder: str, null_text: str = "", time_format: str = EXACT_TIME_FORMAT, compressed: bool = False
+) -> int:
+    """Write rows to a new folder, a header in each file and times in UTC, and return their number.
+
+    Files that are ``compressed`` are read back with :func:`read_compressed`.
+    """
+    written, options = Observation(), {**DIALECT, **(COMPRESSED if compressed else {})}
+    writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**options, timeZone="UTC")
     writer.csv(folder, lineSep="\n", nullValue=null_text, timestampFormat=time_format)
     return written.get["rows"]
 
@@ -80,6 +88,13 @@ def read_typed(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return read_csv(spark, folder).select([_typed(field) for field in as_struct(schema)])
 
 
+def read_compressed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """:func:`read_typed` for the compressed files that :func:`write_csv` made of rows with just this schema."""
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(schema.names)
+    return _scan(spark, header.getvalue(), [folder], multiline=True).select([_typed(field) for field in schema])
+
+
 def _read_placed(spark: SparkSession, folder: str, prefix: str, multiline: bool, split_bytes: int) -> DataFrame:
     """Spark would apply one file's column order to all, so each distinct header line gets its own scan."""
     found, by_header = {file.path: file for file in find_csv(spark, folder, prefix)}, defaultdict(list)

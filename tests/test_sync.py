@@ -96,3 +96,13 @@ def test_the_cycle_gives_the_same_counts_however_often_it_stops(spark, store, an
     }
     run_cycle(store, analytical, str(tmp_path), calls)
     assert column(result_log(store).pending(), "id") == list(range(1, 8))
+
+
+def test_exports_that_are_not_kept_are_compressed_and_lose_nothing(spark, store, log, tmp_path, monkeypatch):
+    monkeypatch.setattr(sync, "scratch_folder", lambda *_: str(tmp_path / "passing [1]"))
+    store["orders"].replace(log.read().selectExpr("question", "answer", "created_at", "string(NULL) AS note"))
+    for name, folder, suffix in [("passing [1]", None, ".gz"), ("kept", str(tmp_path / "kept"), ".csv")]:
+        target = Store.temporary(spark)
+        assert rows(sync.sync_tables(store, target, ["orders"], folder)) == [("orders", "success", 7, 7)]
+        assert rows(target["orders"].read()) == rows(store["orders"].read())
+        assert {file.suffix for file in (tmp_path / name).glob("*/part-*")} == {suffix}
