@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloop.functions.cells import AMOUNT, OPTIONAL_TIME, REQUIRED_TEXT, WHOLE_NUMBER, CellType
 from marketloop.operators.joins import lookup_join
-from marketloop.operators.ordering import first_per_key, number_rows
+from marketloop.operators.ordering import first_per_key, number_in_place, number_rows
 
 
 @dataclass(frozen=True)
@@ -140,9 +140,10 @@ def of_orders(records: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup_join(records, orders.select("order_id"), "order_id", "left_semi").select(records.columns)
 
 
-def with_serial_ids(records: DataFrame) -> DataFrame:
-    """Give records an ``id`` that counts from 1 in file order."""
-    return number_rows(records, ["line_no"], "id").select("line_no", "id", *records.drop("line_no").columns)
+def with_serial_ids(records: DataFrame, stored: bool = False) -> DataFrame:
+    """Give records an ``id`` that counts from 1 in file order. ``stored`` ones are read twice instead of sorted."""
+    numbered = number_in_place(records, "line_no", "id") if stored else number_rows(records, ["line_no"], "id")
+    return numbered.select("line_no", "id", *records.drop("line_no").columns)
 
 
 def order_ids(raw_orders: DataFrame, layout: Layout = ORDERS) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloop.sources.scratch import materialize
+from marketloop.sources.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
 
@@ -18,6 +18,9 @@ EARLY_CUT_ROWS = 1000
 # Beyond it, a group is first cut in this many lots.
 CUT_LOTS = 1024
 
+# Bitmaps and hashes of keys are broadcast up to this many words of 64 bits.
+MAX_BROADCAST_WORDS = 2_000_000
+
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Each key's row with the least ``order``. Every task reduces its own rows before the shuffle."""
@@ -29,6 +32,17 @@ def last_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def first_in_place(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """:func:`first_per_key` for stored rows. While few keys repeat, only the rows whose key's hash does are moved."""
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    repeated, seen = materialize_measured(repeated, words=F.count("*"))
+    if seen["words"] > MAX_BROADCAST_WORDS:
+        return first_per_key(rows, key, order)
+    single, contested = (hashed.join(F.broadcast(repeated), "_hash", how).drop("_hash") for how in ("anti", "semi"))
+    return single.union(first_per_key(contested, key, order))
+
+
 def _one_per_key(rows: DataFrame, key: str, order: Column | str, pick: Callable[..., Column]) -> DataFrame:
     """One aggregate per column, rather than one over a struct, lets Spark prune unused columns."""
     picks = [pick(name, order).alias(name) for name in rows.columns if name != key]
@@ -78,6 +92,26 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position", after: in
     return ranged.withColumn(name, number).drop("_range", "_id")
 
 
+def number_in_place(rows: DataFrame, key: str, name: str = "position") -> DataFrame:
+    """:func:`number_rows` by a whole number, for rows that are cheaper to read twice than to move.
+
+    The keys are marked in a bitmap, and a row's number is the count of marks up to its own. Where keys repeat, are
+    null or make too large a bitmap, the rows are sorted after all.
+    """
+    word, bit = F.expr(f"shiftright(bigint({key}), 6) AS _word"), f"shiftleft(1L, int(bigint({key}) & 63))"
+    marks = rows.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits"), F.expr("count(*) AS size"))
+    marks, seen = materialize_measured(marks, words=F.count("*"), distinct=F.expr("every(bit_count(_bits) <=> size)"))
+    if not seen["distinct"] or seen["words"] > MAX_BROADCAST_WORDS:
+        return number_rows(rows, [key], name)
+    paged = marks.withColumn("page", F.shiftright("_word", 12))
+    pages = paged.groupBy("page").agg(F.sum("size").alias("size"))
+    starts = pages.selectExpr("page", "sum(size) OVER (ORDER BY page) - size AS start")
+    before = "start + sum(size) OVER (PARTITION BY page ORDER BY _word) - size AS _before"
+    counted = paged.join(F.broadcast(starts), "page").selectExpr("_word", "_bits", before)
+    number = F.expr(f"_before + bit_count(_bits & ~shiftleft(-1L, int(bigint({key}) & 63))) + 1")
+    return rows.select("*", word).join(F.broadcast(counted), "_word").select(*rows.columns, number.alias(name))
+
+
 def number_within(rows: DataFrame, group: str, order: Order, name: str, size_name: str) -> DataFrame:
     """Number the rows of each non-null group from 1 and add the group's size. Large groups span many tasks."""
     numbered = number_rows(rows, [group, *order], name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from marketloop.operators import loading
 from marketloop.operators.loading import ITEMS, ORDER_TABLES, ORDERS, PAYMENTS, Layout
-from marketloop.operators.ordering import first_per_key
+from marketloop.operators.ordering import first_in_place
 from marketloop.session import side_by_side
 from marketloop.sources.csv_files import read_records
 from marketloop.sources.datasets import small_frame
-from marketloop.sources.scratch import materialize_measured
+from marketloop.sources.scratch import materialize, materialize_measured
 from marketloop.sources.shop_files import ShopFiles
 from marketloop.sources.store import Store
 
@@ -24,6 +24,9 @@ QUARANTINE = "rejected_records"
 REPORT_SCHEMA = """table_name string, rows_read bigint, rows_invalid bigint, rows_duplicate bigint,
     rows_orphan bigint, rows_loaded bigint"""
 
+# The ids of the orders that are not loaded are broadcast while they measure no more than this.
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 class RejectedRecords(ValueError):
     """A strict reload met invalid or orphan records. They are listed in the quarantine table."""
@@ -31,26 +34,17 @@ class RejectedRecords(ValueError):
 
 @dataclass(frozen=True)
 class _Checked:
-    """One file's raw records with ``valid`` and the orphan ``cause``, and how many there are of each sort."""
+    """One file's raw records with ``valid`` and the orphan ``cause``, and how many were read and invalid."""
 
     layout: Layout
     records: DataFrame
     counts: Counter
 
     @classmethod
-    def of(cls, raw: DataFrame, layout: Layout, known_ids: DataFrame | None = None) -> _Checked:
+    def of(cls, raw: DataFrame, layout: Layout) -> _Checked:
         records = layout.complete(raw).select("line_no", *layout.columns, layout.is_valid().alias("valid"))
-        if known_ids is None:
-            records = records.withColumn("cause", F.expr("string(NULL)"))
-        else:
-            records = loading.with_orphan_cause(records, known_ids)
-        records, counts = materialize_measured(
-            records,
-            read=F.count("*"),
-            invalid=F.expr("count_if(NOT valid)"),
-            orphan=F.expr("count_if(valid AND cause IS NOT NULL)"),
-        )
-        return cls(layout, records, Counter(counts))
+        records, counts = materialize_measured(records, read=F.count("*"), invalid=F.expr("count_if(NOT valid)"))
+        return cls(layout, records.withColumn("cause", F.expr("string(NULL)")), Counter(counts))
 
     def accepted(self) -> DataFrame:
         return self.layout.typed(self.records.where("valid AND cause IS NULL"))
@@ -65,9 +59,9 @@ class _Checked:
             whole.alias("record"),
         )
 
-    def report(self, loaded: int) -> tuple:
-        read, invalid, orphan = (self.counts[name] for name in ("read", "invalid", "orphan"))
-        return self.layout.table, read, invalid, read - invalid - orphan - loaded, orphan, loaded
+    def report(self, loaded: int, quarantined: Counter) -> tuple:
+        read, invalid, rejected = self.counts["read"], self.counts["invalid"], quarantined[self.layout.table]
+        return self.layout.table, read, invalid, read - rejected - loaded, rejected - invalid, loaded
 
 
 def reload_tables(
@@ -103,9 +97,8 @@ def replace_order_tables(
     spark = store.spark
     orders = [] if raw_orders is None else [_Checked.of(raw_orders, order_layout)]
     order_records = orders[0].records if orders else _stored_order_ids(store, order_layout)
-    known_ids = order_records.groupBy("order_id").agg(F.max("valid").alias("order_loaded"))
     inputs = [given for given in ((raw_items, ITEMS), (raw_payments, PAYMENTS)) if given[0] is not None]
-    children = side_by_side(spark, lambda given: _Checked.of(*given, known_ids), inputs)
+    children = _traced(side_by_side(spark, lambda given: _Checked.of(*given), inputs), order_records)
 
     checked = [*orders, *children]
     rejects = [part.rejected() for part in checked]
@@ -113,17 +106,39 @@ def replace_order_tables(
         replaced = F.col("table_name").isin([part.layout.table for part in checked])
         rejects.append(store[QUARANTINE].read().where(~replaced))
     store[QUARANTINE].replace(reduce(DataFrame.unionByName, rejects))
-    if strict and (rejected := sum(part.counts["invalid"] + part.counts["orphan"] for part in checked)):
+    quarantined = Counter(dict(store[QUARANTINE].read().groupBy("table_name").count().collect()))
+    if strict and (rejected := sum(quarantined[part.layout.table] for part in checked)):
         raise RejectedRecords(f"{rejected} records cannot be loaded; see {store[QUARANTINE].folder}")
 
     contents = [
-        *(first_per_key(part.accepted(), "order_id", "line_no").drop("line_no") for part in orders),
-        *side_by_side(spark, lambda part: loading.with_serial_ids(part.accepted()), children),
+        *(first_in_place(part.accepted(), "order_id", "line_no").drop("line_no") for part in orders),
+        *side_by_side(spark, lambda part: loading.with_serial_ids(part.accepted(), stored=True), children),
     ]
-    report = [part.report(store[part.layout.table].replace(rows)) for part, rows in zip(checked, contents)]
+    report = [part.report(store[part.layout.table].replace(rows), quarantined) for part, rows in zip(checked, contents)]
     return small_frame(spark, report, REPORT_SCHEMA)
 
 
+def _traced(children: list[_Checked], order_records: DataFrame) -> list[_Checked]:
+    """Give the orphans among items and payments their ``cause``.
+
+    Only the distinct order ids are shuffled. While few of them lack a loaded order, the records stay where they are.
+    """
+    if not children:
+        return []
+    named = (part.records.selectExpr("order_id", "boolean(NULL) AS valid") for part in children)
+    ids = reduce(DataFrame.union, named, order_records.select("order_id", "valid")).groupBy("order_id")
+    unloaded = ids.agg(F.max("valid").alias("loaded")).where("loaded IS NOT TRUE")
+    causes = unloaded.selectExpr("order_id", "if(loaded IS NULL, 'order_unknown', 'order_invalid') AS cause")
+    causes, seen = materialize_measured(causes, size=F.expr("nvl(sum(octet_length(order_id) + 32), 0)"))
+
+    def traced(records: DataFrame) -> DataFrame:
+        if seen["size"] <= MAX_BROADCAST_BYTES:
+            return records.join(F.broadcast(causes), "order_id", "left")
+        return materialize(records.join(causes, "order_id", "left"))
+
+    return [replace(part, records=traced(part.records.drop("cause"))) for part in children]
+
+
 def _stored_order_ids(store: Store, layout: Layout) -> DataFrame:
     """The ``order_id`` of each order that the last reload kept or rejected, and whether it was ``valid``."""
     rejected = store[QUARANTINE].read().where(F.col("table_name") == layout.table)

@@ -31,6 +31,9 @@ MAX_PUSHED_KEYS = 1000
 # Above this many folders, an append also merges the small ones.
 MAX_PARTS = 30
 
+# Spark's default codec leaves hexadecimal ids at their full size. One that the session sets itself holds.
+CODEC_SETTING, CODEC = "spark.sql.parquet.compression.codec", "zstd"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -163,7 +166,8 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> tuple[str, int]:
         part, written = files.new_folder(self.folder, "part"), Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(part, partitionBy=partition_by)
+        writer = rows.observe(written, F.expr("count(*) AS rows")).write
+        writer.parquet(part, partitionBy=partition_by, compression=self.spark.conf.get(CODEC_SETTING, CODEC))
         if self.retention:
             self.retention.own_folders.add(part)
         return part.rpartition("/")[2], written.get["rows"]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketloop.session import build_session
 from marketloop.sources.store import Store, Table
@@ -58,6 +60,22 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch, configure):
+    """The keys and the columns of every shuffle that a test's writes plan, where no table counts as small."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    planned, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        for columns, keys in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan):
+            planned.append(tuple(set(re.findall(r"(\w+)#", names)) for names in (keys, columns)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return planned
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """Makes the next write to each named table stop after its files are written but before they are published."""

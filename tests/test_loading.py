@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from marketloop.operators import loading
-from marketloop.plans.reload import QUARANTINE, RejectedRecords, reload_tables
+from marketloop.plans.reload import QUARANTINE, RejectedRecords, reload_tables, replace_order_tables
 from tests import records
 from tests.support import Stopped, rows, utc
 
@@ -85,3 +85,19 @@ def test_a_strict_reload_keeps_the_old_tables_but_allows_repeats(spark, store, s
     (shop_files / "raw_order_items.csv").write_text("order_id,product_id,seller_id\n")
     reload_tables(store, str(shop_files), strict=True)
     assert (rows(store["orders"].read(), "order_id"), store[QUARANTINE].row_count()) == ([("a",)], 0)
+
+
+def test_a_reload_shuffles_no_item_or_payment(spark, store, shuffles):
+    children = (raw(spark, {}, {"order_id": "unknown"}, {}) for raw in (records.raw_items, records.raw_payments))
+    replace_order_tables(store, records.raw_orders(spark, {}), *children)
+    assert rows(store["order_items"].read(), "line_no", "id") == [(1, 1), (3, 2)]
+    assert shuffles and not any({"price", "payment_value"} & columns for _, columns in shuffles)
+
+
+def test_a_reload_gives_the_same_tables_when_nothing_can_be_broadcast(store, shop_files, monkeypatch):
+    reload_tables(store, str(shop_files))
+    usual = [rows(store[name].read()) for name in store.names()]
+    monkeypatch.setattr("marketloop.plans.reload.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("marketloop.operators.ordering.MAX_BROADCAST_WORDS", 0)
+    assert rows(reload_tables(store, str(shop_files))) == REPORT
+    assert [rows(store[name].read()) for name in store.names()] == usual

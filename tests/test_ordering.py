@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloop.operators.components import component_roots
-from marketloop.operators.ordering import first_per_key, last_per_key, number_rows, number_within, top_per_group
+from marketloop.operators.ordering import (
+    first_per_key,
+    last_per_key,
+    number_in_place,
+    number_rows,
+    number_within,
+    top_per_group,
+)
 from marketloop.sources.datasets import small_frame
 from tests.support import column, rows
 
@@ -71,3 +78,11 @@ def test_components_of_chains_stars_and_random_links(spark):
     links += [(2999, n) for n in range(2000, 2100)] + [(5000, 5000), (1, 0)]
     links += [(draw.randrange(3000, 3400), draw.randrange(3000, 3400)) for _ in range(250)]
     assert rows(component_roots(small_frame(spark, links, "a int, b int"))) == roots_by_flooding(links)
+
+
+@pytest.mark.parametrize("more", [[], [5], [None]], ids=["distinct", "repeated", "null"])
+def test_numbering_in_place_equals_sorting(spark, more):
+    keys = [*range(-130, 130), *random.Random(1).sample(range(200, 10**6), 500), -(2**63), 2**63 - 1, *more]
+    numbered = number_in_place(small_frame(spark, zip(keys), "key long").repartition(3), "key")
+    ordered = sorted(keys, key=lambda key: (key is not None, key))
+    assert rows(numbered, "position", "key") == list(enumerate(ordered, 1))
