@@ -35,8 +35,9 @@ SHORT_TERMS = 16
 # Up to this many asked terms become a filter on the scan, which then skips most of a sorted index.
 MAX_PUSHED_TERMS = 500
 
-# Probes that measure no more than this are broadcast, and the postings stay where they are.
+# Probes or asked terms that measure no more than this are broadcast, and the postings stay where they are.
 MAX_BROADCAST_BYTES = 32 << 20
+PROBE_BYTES = "128 + 16 * size(commoner) + octet_length(concat_ws('', commoner, term))"
 
 # Otherwise a term's postings meet its probes in slices of about this size. Adaptive execution cannot see that
 # join's skew, because it judges by input and a common term's postings are multiplied by its probes.
@@ -56,11 +57,15 @@ def asked_terms(index: SearchIndex, questions: DataFrame, terms: Column | None =
 def asked_postings(index: SearchIndex, asked: DataFrame) -> DataFrame:
     """The postings of the :func:`asked_terms`, each with its term's ``df``.
 
-    The asked terms were written down, so if they are few, the index is filtered without a shuffle.
+    The distinct terms are measured first, so however many questions repeat them, the index is filtered without a
+    shuffle while they are small.
     """
     terms, postings = asked.select("term", "df").distinct(), index.postings
-    if index.sorted_by_term and len(few := terms.take(MAX_PUSHED_TERMS + 1)) <= MAX_PUSHED_TERMS:
-        postings = postings.where(F.col("term").isin(sorted(row.term for row in few)))
+    count, size = terms.selectExpr("count(*)", "nvl(sum(octet_length(term) + 32), 0)").first()
+    if index.sorted_by_term and count <= MAX_PUSHED_TERMS:
+        postings = postings.where(F.col("term").isin(sorted(row.term for row in terms.collect())))
+    if size <= MAX_BROADCAST_BYTES:
+        return postings.join(F.broadcast(terms), "term")
     return lookup_join(postings, terms, "term")
 
 
@@ -89,13 +94,25 @@ class Probes:
             f"bar - (sum(best) OVER ({UP_TO_TERM}) - best) AS needed",
         ).where("NOT dispensable")
         probe = "unhex(sha1(concat_ws(' ', commoner, term))) AS probe"
-        uses = materialize(lined.selectExpr("call_id", probe, "term", "df", "commoner", "needed"))
+        uses = materialize(lined.selectExpr("call_id", probe, "term", "df", "commoner", "needed", "bar"))
         alike = (F.first(name).alias(name) for name in ("term", "df", "commoner"))
-        shared = uses.groupBy("probe").agg(F.min("needed").alias("needed"), *alike)
-        row_bytes = "128 + 16 * size(commoner) + octet_length(concat_ws('', commoner, term))"
-        distinct, seen = materialize_measured(shared, postings=F.sum("df"), size=F.expr(f"sum({row_bytes})"))
+        shared = uses.groupBy("probe").agg(F.min("needed").alias("needed"), F.min("bar").alias("bar"), *alike)
+        distinct, seen = materialize_measured(shared, postings=F.sum("df"), size=F.expr(f"sum({PROBE_BYTES})"))
         return cls(distinct, uses.select("call_id", "probe"), seen["postings"] or 0, seen["size"] or 0)
 
+    def divided(self) -> tuple[DataFrame, Probes | None]:
+        """As many ``distinct`` probes of the commonest terms as can be broadcast, and the others if there are any."""
+        if self.size_in_bytes <= MAX_BROADCAST_BYTES:
+            return self.distinct, None
+        magnitude = F.floor(4 * F.log2("df"))
+        left = sorted(self.distinct.groupBy(magnitude).agg(F.sum("df"), F.expr(f"sum({PROBE_BYTES})")).collect())
+        room = MAX_BROADCAST_BYTES
+        while left[-1][2] <= room:
+            room -= left.pop()[2]
+        magnitudes, postings, sizes = zip(*left)
+        rare = magnitude <= magnitudes[-1]
+        return self.distinct.where(~rare), Probes(self.distinct.where(rare), self.uses, sum(postings), sum(sizes))
+
     def meet(self, postings: DataFrame) -> DataFrame:
         """Pair each of the :func:`asked_postings` with every ``probe`` of its term, and the weight ``needed`` there."""
         terms = self.distinct.select("probe", "term", "df", "needed")
@@ -108,11 +125,11 @@ class Probes:
         return sliced.join(per_slice.hint("merge"), ["term", "slice"]).drop("slice")
 
     def describe(self, candidates: DataFrame, documents: DataFrame) -> DataFrame:
-        """Add to pairs of ``probe`` and ``id`` the probe's ``commoner`` terms and the document's columns.
+        """Add to pairs of ``probe`` and ``id`` the probe's ``commoner`` terms and ``bar``, and the document's columns.
 
         While the probes are small, their term lists are broadcast and never shuffled.
         """
-        details = self.distinct.select("probe", "commoner")
+        details = self.distinct.select("probe", "commoner", "bar")
         if self.size_in_bytes > MAX_BROADCAST_BYTES:
             return lookup_join(candidates.join(details, "probe"), documents, "id")
         return lookup_join(candidates, documents, "id").join(F.broadcast(details), "probe")

@@ -159,14 +159,27 @@ def _best_hits(weights: DataFrame, probes: Probes, limit: int, scouting: bool =
     other. So if it misses that probe's best ``limit``, it cannot be among the question's either. Commoner terms
     are looked up only for the documents whose own term gives them a chance, and when ``scouting`` only for
     those that lead by it.
+
+    Pairs of a probe and a document grow with the product of both tables. So the probes of common terms come to the
+    documents, and a pair that misses the bar is dropped where it is made, before anything is sorted or shuffled.
     """
-    commonest_first = "transform(sort_array(collect_list(struct(df, term, weight)), false), x -> (x.term, x.weight))"
-    held = weights.groupBy("id").agg(F.expr(f"map_from_entries({commonest_first}) AS held"))
-    own = probes.meet(weights).where("weight >= needed").select("probe", "id", "weight")
+    listed = weights.groupBy("id").agg(F.expr("sort_array(collect_list(struct(df, term, weight)), false) AS entries"))
+    documents = listed.selectExpr("*", "map_from_arrays(entries.term, entries.weight) AS held")
+
+    def shuffled(some: Probes, postings: DataFrame) -> DataFrame:
+        own = some.meet(postings).where("weight >= needed").select("probe", "id", "weight")
+        return some.describe(own, documents.drop("entries"))
+
     if scouting:
-        own = top_per_group(own, "probe", [F.desc("weight"), "id"], SCOUTED_PER_HIT * limit).drop("position")
+        pairs = shuffled(probes, top_per_group(weights, "term", [F.desc("weight"), "id"], SCOUTED_PER_HIT * limit))
+    else:
+        common, rare = probes.divided()
+        postings = documents.selectExpr("id", "held", "inline_outer(entries)")
+        met = postings.join(F.broadcast(common.drop("df")), "term").where("weight >= needed")
+        pairs = met.select("probe", "id", "weight", "held", "commoner", "bar")
+        if rare:
+            pairs = pairs.unionByName(shuffled(rare, weights))
     relevance = "aggregate(array_intersect(map_keys(held), commoner), weight, (total, term) -> total + held[term])"
-    scored = probes.describe(own, held).withColumn("relevance", F.expr(relevance))
-    per_probe = ranked(scored, "probe", limit)
+    per_probe = ranked(pairs.withColumn("relevance", F.expr(relevance)).where("relevance >= bar"), "probe", limit)
     offers = probes.share_out(per_probe).groupBy("call_id", "id").agg(F.max("relevance").alias("relevance"))
     return materialize(ranked(offers, "call_id", limit))

@@ -236,3 +236,18 @@ def test_reranking_keeps_every_hit(spark, data_dir):
     assert rows(reranked, "call_id", "keyword_rank", "id") == exact
     assert rows(reranked, "call_id", "hit_rank") == [hit[:2] for hit in exact]
     assert all(-1 <= similarity <= 1 for similarity in column(reranked, "similarity"))
+
+
+def test_neither_the_index_nor_unscored_pairs_are_shuffled(spark, index, shuffles):
+    hits = retrieval.top_hits(index, records.questions(spark, QUESTIONS[0]))
+    assert rows(hits) == [hit for hit in hits_by_hand(10) if hit[0] == 1]
+    assert shuffles and not any("tf" in columns or {"probe", "id", "weight"} <= columns for _, columns in shuffles)
+
+
+def test_hits_are_exact_when_only_the_probes_of_common_terms_fit_a_broadcast(index, questions, monkeypatch):
+    monkeypatch.setattr(probes, "MAX_BROADCAST_BYTES", 8000)
+    planned = probes.Probes.of(probes.asked_terms(index, questions).where("NOT is_long"))
+    common, rare = planned.divided()
+    assert min(column(common, "df")) > max(column(rare.distinct, "df"))
+    assert 0 < planned.size_in_bytes - rare.size_in_bytes <= 8000
+    assert rows(retrieval.top_hits(index, questions)) == hits_by_hand(10)
