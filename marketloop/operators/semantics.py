@@ -3,8 +3,8 @@
 Words that keep the same company get similar vectors even if they never meet in one document. That also
 links the reviews' languages, through the brands, headings and scores that they share. The vectors span the
 leading singular subspace of the term-document matrix, found by randomised subspace iteration (Halko,
-Martinsson and Tropp, 2011): each matrix product is a join and a sum, and only a square of the vector length
-is ever collected.
+Martinsson and Tropp, 2011). The matrix is multiplied in blocks of documents, so a term's vector travels once per
+block and not once per posting, and only a square of the vector length is ever collected.
 
 A few dozen dimensions cannot tell one brand or product code from another. Meaning is therefore weighed term
 by term: a document that holds an asked term covers it fully, and one that only comes close covers it in part.
@@ -12,17 +12,23 @@ by term: a document that holds an asked term covers it fully, and one that only
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketloop.operators.joins import lookup_join
 from marketloop.operators.postings import SearchIndex
 from marketloop.operators.probes import asked_terms
 from marketloop.operators.ranking import RANK_DECIMALS
 from marketloop.operators.retrieval import idf_sql
-from marketloop.sources.scratch import materialize
+from marketloop.operators.spreading import portioned
+from marketloop.sources.scratch import materialize, materialize_measured
 
 # A term in a single document says nothing about which words belong together.
 MIN_DOCUMENTS = 2
@@ -36,6 +42,12 @@ MEANING_CREDIT = 0.5
 # The weight of keyword relevance, relative to the question's best hit, beside the share of the question covered.
 KEYWORD_WEIGHT = 0.2
 
+# An entry of the matrix is this figure of a posting, times its term's inverse document frequency.
+STRENGTH = "(1 + ln(tf)) / sqrt(doc_length)"
+
+# A task multiplies the documents that hold about this many tokens at a time.
+TOKENS_PER_BLOCK = 750_000
+
 
 def semantic_rerank(
     index: SearchIndex, questions: DataFrame, hits: DataFrame, dimensions: int = 32, passes: int = 1
@@ -46,15 +58,13 @@ def semantic_rerank(
     a document lacks is covered by the cosine between their vectors. The keyword rank is kept as ``keyword_rank``.
     """
     axes = [f"axis_{number}" for number in range(dimensions)]
-    telling = index.postings_with_df().where(F.col("df").between(MIN_DOCUMENTS, TEMPLATE_SHARE * index.document_count))
-    strength = f"(1 + ln(tf)) * {idf_sql(index)} / sqrt(doc_length) AS strength"
-    matrix = materialize(telling.selectExpr("term", "id", strength))
-    terms = _term_vectors(matrix, axes, passes)
+    terms = _term_vectors(index, axes, passes)
 
     ids = hits.select("id").distinct()
-    found = _product(matrix.join(ids, "id", "left_semi"), terms, "term", "id", axes)
-    held = index.postings.join(ids, "id", "left_semi").select("term", "id", "tf")
-    pairs = hits.join(asked_terms(index, questions), "call_id").join(held, ["term", "id"], "left")
+    of_hits = index.postings.select("term", "id", "tf", "doc_length").join(ids, "id", "left_semi")
+    held, seen = materialize_measured(of_hits, tokens=F.sum("tf"))
+    found = _product(held, seen["tokens"] or 0, terms, axes, "id")
+    pairs = hits.join(asked_terms(index, questions), "call_id").join(held.drop("doc_length"), ["term", "id"], "left")
     pairs = lookup_join(pairs, found.select("id", F.array(axes).alias("found")), "id", "left")
     pairs = pairs.join(terms.select("term", F.array(axes).alias("asked")), "term", "left")
     closeness = MEANING_CREDIT * _cosine(_gram(terms, axes), "asked", "found")
@@ -76,18 +86,46 @@ def semantic_rerank(
     )
 
 
-def _term_vectors(matrix: DataFrame, axes: list[str], passes: int) -> DataFrame:
+def _term_vectors(index: SearchIndex, axes: list[str], passes: int) -> DataFrame:
     """Start from a fixed random sign per document and axis, then go to the documents and back ``passes`` times."""
-    signed = [F.expr(f"sum(if(xxhash64(seed, {n}) < 0, -strength, strength)) AS {axis}") for n, axis in enumerate(axes)]
-    terms = matrix.withColumn("seed", F.xxhash64("id")).groupBy("term").agg(*signed)
-    for _ in range(passes):
-        terms = _product(matrix, _product(matrix, terms, "term", "id", axes), "id", "term", axes)
-    return materialize(terms)
+    telling = index.vocabulary.where(F.col("df").between(MIN_DOCUMENTS, TEMPLATE_SHARE * index.document_count))
+    rarities = materialize(telling.selectExpr("term", f"{idf_sql(index)} AS idf"))
 
+    def weighed(sums: DataFrame) -> DataFrame:
+        return materialize(sums.join(rarities, "term").selectExpr("term", "idf", *(f"idf * {a} AS {a}" for a in axes)))
 
-def _product(matrix: DataFrame, vectors: DataFrame, over: str, per: str, axes: list[str]) -> DataFrame:
-    sums = [F.expr(f"sum(strength * {axis}) AS {axis}") for axis in axes]
-    return lookup_join(matrix, vectors, over).groupBy(per).agg(*sums)
+    signed = [F.expr(f"sum(if(xxhash64(seed, {n}) < 0, -strength, strength)) AS {axis}") for n, axis in enumerate(axes)]
+    seeded = index.postings.selectExpr("term", "xxhash64(id) AS seed", f"{STRENGTH} AS strength")
+    terms = weighed(seeded.groupBy("term").agg(*signed))
+    for _ in range(passes):
+        parts = _product(index.postings, index.document_count * index.mean_length, terms, axes, "term")
+        terms = weighed(parts.groupBy("term").agg(*(F.sum(axis).alias(axis) for axis in axes)))
+    return terms
+
+
+def _product(postings: DataFrame, tokens: float, terms: DataFrame, axes: list[str], per: str) -> DataFrame:
+    """The documents' vectors ``per`` id, or per term and block the sum of those, yet to be multiplied by its idf."""
+
+    def multiplied(cells: pa.Table, vectors: pa.Table) -> pa.Table:
+        cells = cells.filter(pc.is_in(cells["term"], vectors["term"]))
+        ids = pc.unique(cells["id"])
+        term = pc.index_in(cells["term"], vectors["term"]).to_numpy()
+        document = pc.index_in(cells["id"], ids).to_numpy()
+        strength, idf, product = cells["strength"].to_numpy(), vectors["idf"].to_numpy(), {}
+        for axis in axes:
+            sums = np.bincount(document, strength * (idf * vectors[axis].to_numpy())[term], len(ids))
+            if per == "term":
+                sums = np.bincount(term, strength * sums[document], len(vectors))
+            product[axis] = sums.astype(np.float64)
+        return pa.table({per: vectors["term"] if per == "term" else ids, **product})
+
+    blocks = max(math.ceil(tokens / TOKENS_PER_BLOCK), 1)
+    block = f"int(pmod(xxhash64(id), {blocks})) AS block"
+    cells = postings.selectExpr(block, "term", "id", f"{STRENGTH} AS strength")
+    vectors = terms.join(postings.selectExpr(block, "term").distinct(), "term")
+    cells, vectors = (portioned(rows, "block", blocks).groupBy("block") for rows in (cells, vectors))
+    schema = StructType([postings.schema[per], *(terms.schema[axis] for axis in axes)])
+    return cells.cogroup(vectors).applyInArrow(multiplied, schema.toNullable())
 
 
 def _gram(vectors: DataFrame, axes: list[str]) -> np.ndarray:

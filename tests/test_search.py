@@ -251,3 +251,12 @@ def test_hits_are_exact_when_only_the_probes_of_common_terms_fit_a_broadcast(ind
     assert min(column(common, "df")) > max(column(rare.distinct, "df"))
     assert 0 < planned.size_in_bytes - rare.size_in_bytes <= 8000
     assert rows(retrieval.top_hits(index, questions)) == hits_by_hand(10)
+
+
+def test_term_vectors_travel_by_block_and_give_the_same_order_for_any_blocks(index, questions, monkeypatch, shuffles):
+    hits = retrieval.top_hits(index, questions.where("call_id <= 20"))
+    shuffles.clear()
+    in_one = rows(semantic_rerank(index, questions, hits, dimensions=4))
+    assert shuffles and not any(keys == {"term"} and "id" in columns for keys, columns in shuffles)
+    monkeypatch.setattr("marketloop.operators.semantics.TOKENS_PER_BLOCK", 300)
+    assert rows(semantic_rerank(index, questions, hits, dimensions=4)) == in_one
