@@ -53,7 +53,7 @@ class GradedSearch:
             "shared_words_learnt": lambda: RelevanceModel.fit(examples, max_cues=0).rerank(tried),
             "word_pairs_learnt": lambda: RelevanceModel.fit(examples).rerank(tried),
         }
-        relevant = relevant_documents(self.labels, self.documents)
+        relevant = relevant_documents(self.labels.join(unseen, "question", "left_semi"), self.documents)
 
         def assessed(name: str) -> tuple[str, DataFrame]:
             return name, materialize(ranking_quality(unseen, rankings[name](), relevant))

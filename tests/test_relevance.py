@@ -134,3 +134,14 @@ def test_each_step_agrees_better_with_the_assessors_of_later_questions(spark, da
     assert len({step.question_count for step in steps}) == 1
     assert keywords.ndcg < linked.ndcg < shared_words.ndcg < word_pairs.ndcg
     assert linked.ndcg_gain > 3 * linked.gain_error and word_pairs.ndcg_gain > 3 * word_pairs.gain_error
+
+
+def test_a_large_linked_index_keeps_each_documents_postings_together(spark, monkeypatch, shuffles):
+    texts = {f"d{n}": f"review {f'brand{n % 20}' * (n < 160)}" for n in range(200)}
+    index = SearchIndex.of(records.documents(spark, texts))
+    links = small_frame(spark, [(f"d{n}", f"p{n % 20}") for n in range(200)], LINKS)
+    usual = rows(subjects.linked_index(index, links).postings)
+    shuffles.clear()
+    monkeypatch.setattr(subjects, "TOKENS_PER_TASK", 100)
+    assert len(usual) == 400 and rows(subjects.linked_index(index, links).postings) == usual
+    assert shuffles and not any("term" in keys and {"id", "product_id"} & keys for keys, _ in shuffles)
