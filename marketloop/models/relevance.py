@@ -45,16 +45,26 @@ def candidates(
 
     Those are the distinct words ``asked`` and ``written``, the ``lead`` (relevance as a share of the question's best),
     and the ``coverage`` (the share of the question's terms held, each weighed by its squared rarity).
+    A list of words takes several times the room of its text, so texts are cut into words only after the last join.
     """
     hits = top_hits(index, questions, depth).withColumnRenamed("hit_rank", "search_rank")
     asked, rarity = asked_terms(index, questions), f"pow({idf_sql(index)}, 2)"
-    held = lookup_join(hits.join(asked, "call_id"), asked_postings(index, asked).drop("df"), ["term", "id"], "left")
-    coverage = F.expr(f"sum({rarity} * least(nvl(tf, 0), 1)) / sum({rarity})").alias("coverage")
-    lead = F.expr("relevance / max(relevance) OVER (PARTITION BY call_id)")
-    measured = held.groupBy(hits.columns).agg(coverage).withColumn("lead", lead)
-    wording = questions.select("call_id", F.array_distinct(tokens("question")).alias("asked"))
-    texts = documents.select("id", F.array_distinct(tokens(F.concat_ws(" ", "title", "content"))).alias("written"))
-    return materialize(measured.join(wording, "call_id").join(texts.join(hits, "id", "left_semi"), "id"))
+    of_hits = asked_postings(index, asked).join(hits.select("id").distinct(), "id").groupBy("id")
+    held = of_hits.agg(F.expr("map_from_entries(collect_list(struct(term, least(tf, 1)))) AS held"))
+    terms = F.expr(f"sort_array(collect_list(struct(term, {rarity} AS rarity))) AS terms")
+    texts = documents.select("id", F.concat_ws(" ", "title", "content").alias("text")).join(held, "id")
+    wording = questions.select("call_id", "question").join(asked.groupBy("call_id").agg(terms), "call_id")
+    covered = "aggregate(terms, 0D, (total, x) -> total + x.rarity * nvl(try_element_at(held, x.term), 0))"
+    led = hits.withColumn("lead", F.expr("relevance / max(relevance) OVER (PARTITION BY call_id)"))
+    measured = lookup_join(led, texts, "id").join(wording, "call_id").select(
+        "id",
+        *hits.drop("id").columns,
+        F.expr(f"{covered} / aggregate(terms, 0D, (total, x) -> total + x.rarity) AS coverage"),
+        "lead",
+        F.array_distinct(tokens("question")).alias("asked"),
+        F.array_distinct(tokens("text")).alias("written"),
+    )
+    return materialize(measured)
 
 
 @dataclass(frozen=True)

@@ -145,3 +145,11 @@ def test_a_large_linked_index_keeps_each_documents_postings_together(spark, monk
     monkeypatch.setattr(subjects, "TOKENS_PER_TASK", 100)
     assert len(usual) == 400 and rows(subjects.linked_index(index, links).postings) == usual
     assert shuffles and not any("term" in keys and {"id", "product_id"} & keys for keys, _ in shuffles)
+
+
+def test_candidates_get_their_words_after_the_last_shuffle_and_keep_them_as_examples(shop, shuffles):
+    graded, _, questions, _ = shop
+    found = candidates(graded.index, questions, graded.documents)
+    assert shuffles and not any("written" in columns or keys == {"term", "id"} for keys, columns in shuffles)
+    examples = graded.examples(questions, found)
+    assert examples.count() == 160 and examples.select(found.columns).exceptAll(found).isEmpty()
