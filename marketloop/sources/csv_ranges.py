@@ -33,6 +33,9 @@ QUOTE, COMMA, RETURN, LINE_FEED = b'",\r\n'
 
 PEEK_BYTES = 4096
 
+# A task works through its range in pieces of this size, since the work on a piece takes many times its bytes.
+PIECE_BYTES = 1 << 20
+
 RANGES = "uri string, name string, start long, stop long"
 
 # The arrays have one entry for a range that begins outside a quoted cell, and one for a range that begins inside.
@@ -124,12 +127,23 @@ def _marks_from(file: pa.NativeFile, start: int) -> int:
     return file.size() - start
 
 
+def _examine_in_pieces(file: pa.NativeFile, start: int, stop: int, ending: bytes) -> list[tuple[int, int | None, bool]]:
+    """:func:`examine` for a range of any size. Each piece begins in the case in which the one before has ended."""
+    cases = [(0, None, True), (1, None, True)]
+    for place in range(start, stop, PIECE_BYTES):
+        piece = list(examine(file, place, min(place + PIECE_BYTES, stop), ending))
+        for case, (inside, border, regular) in enumerate(cases):
+            ends_inside, next_border, still_regular = piece[inside]
+            cases[case] = ends_inside, border or next_border, regular and still_regular
+    return cases
+
+
 def _examined(
     system: fs.FileSystem, directory: str, ending: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for span in (row for batch in batches for row in batch.to_pylist()):
         with system.open_input_file(f"{directory}/{span['name']}") as file:
-            ends_inside, borders, regular = zip(*examine(file, span["start"], span["stop"], ending))
+            ends_inside, borders, regular = zip(*_examine_in_pieces(file, span["start"], span["stop"], ending))
         found = {
             "ends_inside": pa.array([ends_inside], pa.list_(pa.int32())),
             "borders": pa.array([borders], pa.list_(pa.int64())),
@@ -141,17 +155,33 @@ def _examined(
 def _records(
     system: fs.FileSystem, directory: str, ending: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Spans begin at a border. Their records and line endings alternate, so every second piece is a record."""
+    """A piece's records and line endings alternate, so every second part is a record."""
     for span in (row for batch in batches for row in batch.to_pylist()):
         with system.open_input_file(f"{directory}/{span['name']}") as file:
-            data = np.frombuffer(file.read_at(span["stop"] - span["start"], span["start"]), np.uint8)
+            for start, data, borders in _pieces(file, span["start"], span["stop"]):
+                cuts = np.column_stack([np.append(0, borders), np.append(borders - len(ending), len(data))])
+                buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+                parts = pa.Array.from_buffers(pa.large_binary(), cuts.size - 1, buffers)
+                filled = np.flatnonzero(cuts[:, 0] < cuts[:, 1])
+                yield pa.record_batch({
+                    "uri": pa.repeat(span["uri"], len(filled)),
+                    "start": start + cuts[filled, 0],
+                    "record": parts.take(2 * filled).cast(pa.binary()),
+                })
+
+
+def _pieces(file: pa.NativeFile, start: int, stop: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a span that begins at a border into pieces of whole records, each with its start and the borders in it."""
+    size = PIECE_BYTES
+    while start < stop:
+        data = np.frombuffer(file.read_at(min(size, stop - start), start), np.uint8)
         feeds = np.flatnonzero(data == LINE_FEED)
         borders = feeds[~QuotedCells(data, inside=False).cover(feeds)] + 1
-        cuts = np.column_stack([np.append(0, borders), np.append(borders - len(ending), len(data))])
-        pieces = pa.Array.from_buffers(pa.large_binary(), cuts.size - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        filled = np.flatnonzero(cuts[:, 0] < cuts[:, 1])
-        yield pa.record_batch({
-            "uri": pa.repeat(span["uri"], len(filled)),
-            "start": span["start"] + cuts[filled, 0],
-            "record": pieces.take(2 * filled).cast(pa.binary()),
-        })
+        if start + size >= stop:
+            yield start, data, borders
+            return
+        if len(borders):
+            yield start, data[: borders[-1]], borders
+            start, size = start + int(borders[-1]), PIECE_BYTES
+        else:
+            size *= 2

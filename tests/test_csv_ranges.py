@@ -3,14 +3,17 @@
 import csv
 import io
 import random
+import tracemalloc
 from itertools import accumulate, product
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 from pyspark.sql import functions as F
 
+from marketloop.sources import csv_ranges
 from marketloop.sources.csv_files import find_csv, read_csv, read_records
 from marketloop.sources.csv_ranges import PEEK_BYTES, examine, split_records
 from tests.support import rows
@@ -99,3 +102,28 @@ def test_a_file_that_splitting_could_change_is_read_in_one_piece(spark, tmp_path
     _, refused = split_records(spark, find_csv(spark, folder), f"a,b{ending}", 250)
     assert {path.rpartition("/")[2] for path in refused} == {f"{name}.csv" for name in whole}
     assert rows(read_records(spark, folder, split_bytes=250)) == rows(read_records(spark, folder))
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=300)
+@given(st.text('a,"""\r\n\n', min_size=1, max_size=40), st.integers(1, 9), st.sampled_from([b"\n", b"\r\n"]))
+def test_working_in_pieces_finds_what_the_whole_range_gives(text, size, ending):
+    file = pa.BufferReader(text.encode())
+    ((_, _, borders),) = csv_ranges._pieces(file, 0, len(text))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_ranges, "PIECE_BYTES", size)
+        assert csv_ranges._examine_in_pieces(file, 0, len(text), ending) == list(examine(file, 0, len(text), ending))
+        pieces = list(csv_ranges._pieces(file, 0, len(text)))
+    assert b"".join(data.tobytes() for _, data, _ in pieces) == text.encode()
+    assert [start + border for start, _, found in pieces for border in found] == list(borders)
+
+
+@pytest.mark.parametrize("step, count", [("_examined", 1), ("_records", 320_000)])
+def test_a_task_holds_only_a_fraction_of_its_range(tmp_path, step, count):
+    size = (tmp_path / "data.csv").write_bytes(record(["two\nlines", "x" * 87], "\n") * 320_000)
+    span = pa.record_batch({"uri": ["data"], "name": ["data.csv"], "start": [0], "stop": [size]})
+    tracemalloc.start()
+    try:
+        assert sum(map(len, getattr(csv_ranges, step)(fs.LocalFileSystem(), str(tmp_path), b"\n", [span]))) == count
+        assert tracemalloc.get_traced_memory()[1] < size / 2
+    finally:
+        tracemalloc.stop()
