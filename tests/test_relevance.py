@@ -153,3 +153,10 @@ def test_candidates_get_their_words_after_the_last_shuffle_and_keep_them_as_exam
     assert shuffles and not any("written" in columns or keys == {"term", "id"} for keys, columns in shuffles)
     examples = graded.examples(questions, found)
     assert examples.count() == 160 and examples.select(found.columns).exceptAll(found).isEmpty()
+
+
+def test_items_are_narrowed_to_reviewed_orders_before_they_are_summed(spark, shuffles):
+    items = loading.valid_records(records.raw_items(spark, {}, {"order_id": "silent"}), loading.ITEMS)
+    reviews = small_frame(spark, [("r1", "o1")], "id string, order_id string")
+    assert rows(subjects.product_links(reviews, items, reviews)) == [("r1", "p1")]
+    assert next(keys for keys, columns in shuffles if "product_id" in columns) == {"order_id"}
